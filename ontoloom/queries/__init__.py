@@ -3,3 +3,22 @@
 Queries that write do so to a new folder below ``spark.checkpoint.dir``. To choose the folder, call the job in
 :mod:`ontoloom.plans`, :mod:`ontoloom.instances` or :mod:`ontoloom.streaming` that the query is made of.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ontoloom.queries import bindings, catalogs, conversions, deployments, files, instances, ontologies, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (files, catalogs, ontologies, bindings, conversions, deployments, instances, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions.text import folded
 from ontoloom.sources.catalog_exports import parse_snapshots
+from ontoloom.sources.tables import read_lines
 
 TABLES_PER_DOCUMENT = 20_000
 
@@ -50,5 +51,5 @@ def write_snapshots(catalog: DataFrame, path: str, lakehouses: DataFrame | None
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The catalog that :func:`write_snapshots` wrote to ``path``."""
-    rows = parse_snapshots(spark.read.schema("body string, lakehouse_id long").text(path), "lakehouse_id")
+    rows = parse_snapshots(read_lines(spark, path, "lakehouse_id").withColumnRenamed("line", "body"), "lakehouse_id")
     return rows.select("lakehouse_id", "table_schema", "table_name", "ordinal", "column_name", "data_type")

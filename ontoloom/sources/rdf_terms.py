@@ -18,10 +18,10 @@ STANDARD_NAMESPACES = {
 
 # Terminals of the W3C Turtle and N-Triples grammars, as patterns that both Java and Python understand.
 NAME_START = (
-    "A-Za-zÀ-ÖØ-öø-˿Ͱ-ͽͿ-῿‌‍⁰-↏"
-    "Ⰰ-⿯、-퟿豈-﷏ﷰ-�\U00010000-\U000effff"
+    "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02ff\u0370-\u037d\u037f-\u1fff\u200c\u200d\u2070-\u218f"
+    "\u2c00-\u2fef\u3001-\ud7ff\uf900-\ufdcf\ufdf0-\ufffd\U00010000-\U000effff"
 )
-NAME_PART = NAME_START + "_\\-0-9·̀-ͯ‿⁀"
+NAME_PART = NAME_START + "_\\-0-9\u00b7\u0300-\u036f\u203f\u2040"
 # Only escapes that name a character: surrogates must come in pairs, and U+10FFFF is the last code point.
 UNICODE_ESCAPE = (
     r"\\u(?i:(?!d[89a-f])[0-9a-f]{4})"

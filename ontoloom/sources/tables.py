@@ -1,6 +1,7 @@
 """A folder of Parquet tables, and the schemas of the tables that the jobs take as input."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ontoloom.storage import filesystem
 
@@ -65,6 +66,15 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
 
+def read_lines(spark: SparkSession, path: str, folder_per: str | None = None) -> DataFrame:
+    """Each ``line`` of the text files at ``path``, with the id in its folder's name if there is a ``folder_per`` id."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    if folder_per is None:
+        return lines
+    # Without any lines there are no folders for Spark to take the column from.
+    return lines.withColumn(folder_per, (F.col(folder_per) if folder_per in lines.columns else F.lit(None)).cast("long"))
+
+
 def _on_every_core(scan: DataFrame) -> DataFrame:
     """``scan`` with at least one partition per core. Large tables have that already and aren't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
