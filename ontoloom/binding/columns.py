@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, RUN
-from ontoloom.binding.matching import table_columns
 from ontoloom.functions.names import is_plain_label
 from ontoloom.ontology.vocabulary import with_human_name
 from ontoloom.operators.naming import names_by_trial
@@ -12,13 +11,13 @@ from ontoloom.operators.tables import union_all
 
 
 def unmapped_columns(
-    entities: DataFrame, properties: DataFrame, foreign_keys: DataFrame, catalog: DataFrame, acronyms: DataFrame
+    entities: DataFrame, properties: DataFrame, foreign_keys: DataFrame, index: DataFrame, acronyms: DataFrame
 ) -> DataFrame:
     """The columns of the entities' tables that nothing is bound to, with the ``wanted_name`` of a property for each."""
     taken = union_all(*(rows.where("reason is null").select(*CLASS, "column_name") for rows in (properties, foreign_keys)))
     left_over = (
         entities.select(*CLASS, "entity", "table", "include_unmapped_columns")
-        .join(table_columns(catalog), "table")
+        .join(index.select("table", "ordinal", "column_name", "physical_type", "data_type"), "table")
         .join(taken, [*CLASS, "column_name"], "left_anti")
         .drop("table")
         .distinct()

@@ -1,6 +1,6 @@
 """Binding each data property to a column of its class's table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS
@@ -10,26 +10,23 @@ from ontoloom.operators.sequential import decide_in_order
 
 PROPERTY_ORDER = ["label", "iri"]
 
+# A property's reason, or else the label and the column that it claims.
+_CLAIM = """
+    case when array_contains(earlier.claimed_label, this.label_key) then ('DUPLICATE_PROPERTY_NAME', null, null)
+         when this.obstacle is not null then (string(this.obstacle), null, null)
+         when array_contains(earlier.column_name, this.wanted_column) then ('DUPLICATE_COLUMN', null, null)
+         else (null, string(this.label_key), string(this.wanted_column)) end"""
+
 
 def match_properties(data_properties: DataFrame, classes: DataFrame, index: DataFrame) -> DataFrame:
     """Each data property with the outcome of matching its label and physical name against its class's table."""
     context = classes.select(*CLASS, "table", "column_naming", "case_sensitive", "fuzzy_columns", "skip_missing_columns")
     candidates = F.expr(
-        """array_distinct(array_compact(
-            if(column_naming = 'physical', array(physical_name, label), array(label, physical_name))))"""
+        "array_except(if(column_naming = 'physical', array(physical_name, label), array(label, physical_name)), array(null))"
     )
     properties = data_properties.select("ontology_id", "class_iri", "iri", "label", "physical_name", "declared_type")
     wishes = properties.join(context, ["ontology_id", "class_iri"]).withColumn("candidates", candidates)
-    return match_columns(wishes.drop("column_naming"), index)
-
-
-def _claim(earlier: Column, row: Column) -> Column:
-    reason = (
-        F.when(F.array_contains(earlier["claimed_label"], row["label_key"]), "DUPLICATE_PROPERTY_NAME")
-        .when(row["obstacle"].isNotNull(), row["obstacle"])
-        .when(F.array_contains(earlier["column_name"], row["wanted_column"]), "DUPLICATE_COLUMN")
-    )
-    return F.struct(reason, F.when(reason.isNull(), row["label_key"]), F.when(reason.isNull(), row["wanted_column"]))
+    return match_columns(wishes.drop("column_naming"), ["iri"], 2, index)
 
 
 def bind_properties(matches: DataFrame) -> DataFrame:
@@ -62,8 +59,8 @@ def bind_properties(matches: DataFrame) -> DataFrame:
     )
     # Most properties share neither with any other, and are decided in a group of their own.
     grouped = proposals.withColumn("alone", F.when(~shares_label & ~shares_column, F.col("iri")))
-    decision = "struct<reason: string, claimed_label: string, column_name: string>"
-    decided = decide_in_order(grouped, [*CLASS, "alone"], PROPERTY_ORDER, _claim, decision)
+    fields = "reason: string, claimed_label: string, column_name: string"
+    decided = decide_in_order(grouped, [*CLASS, "alone"], PROPERTY_ORDER, _CLAIM, fields)
     return decided.drop("alone", "obstacle", "claimed_label").selectExpr(
         "*",
         "if(reason is null, coalesce(matched_type, declared_type), null) as data_type",

@@ -1,33 +1,34 @@
 """Tiered matching of candidate names against the columns of a table."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, TABLE
 from ontoloom.functions.names import alphanumerics
-from ontoloom.functions.text import folded, non_empty
+from ontoloom.functions.text import Text, folded
 from ontoloom.functions.types import logical_type
 
-MATCH_COLUMNS = ["match_status", "matched_column", "matched_type", "physical_type", "closest"]
-
-
-def _spelling(name: Column) -> Column:
-    """The forms of a name that the three tiers compare."""
-    return F.struct(name.alias("exact"), folded(name).alias("caseless"), non_empty(alphanumerics(name)).alias("bare"))
 
+def _with_spellings(rows: DataFrame, names: Sequence[Text], prefix: str) -> DataFrame:
+    """Add the ``caseless``, ``bare`` and ``normal`` form of each name, and repeat each row for every join ``key``.
 
-def _lookalike_keys(spelling: Column) -> Column:
-    """Join keys, of which two names share at least one if they match in any tier.
-
-    There is almost always just one. Folding can create ASCII letters, though, as it does for ``Straße``.
+    Two names that match in any tier share a key. That is almost always just the normal form, but folding can create
+    ASCII letters, as it does for ``Straße``, and some names have none.
     """
-    caseless_key = F.coalesce(non_empty(alphanumerics(spelling["caseless"])), spelling["caseless"])
-    return F.array_distinct(F.array(caseless_key, F.coalesce(F.lower(spelling["bare"]), caseless_key)))
+    forms, keys = {}, []
+    for place, name in enumerate(names):
+        caseless, bare = f"{prefix}{place}_caseless", f"{prefix}{place}_bare"
+        forms |= {caseless: folded(name), bare: alphanumerics(name)}
+        keys += [f"nullif(lower({bare}), '')", rf"coalesce(nullif(regexp_replace({caseless}, r'\P{{Alnum}}', ''), ''), {caseless})"]
+    return rows.withColumns(forms).withColumn("key", F.expr(f"explode(array_except(array({', '.join(keys)}), array(null)))"))
 
 
 def table_columns(catalog: DataFrame) -> DataFrame:
-    """The catalog's columns by ``table``, with their ``physical_type`` and logical ``data_type``. Repeats stay."""
-    return catalog.where("column_name is not null").select(
+    """The catalog's distinct columns by ``table``, with their ``physical_type`` and logical ``data_type``."""
+    columns = catalog.where("column_name is not null").select(*TABLE, "ordinal", "column_name", "data_type").distinct()
+    return columns.select(
         F.struct(*TABLE).alias("table"),
         "ordinal",
         "column_name",
@@ -37,55 +38,57 @@ def table_columns(catalog: DataFrame) -> DataFrame:
 
 
 def column_index(catalog: DataFrame) -> DataFrame:
-    """Per ``table`` and join ``key``, the ``lookalikes``: the columns whose names differ only in case and punctuation."""
-    spelled = table_columns(catalog).withColumn("spelling", _spelling(F.col("column_name")))
-    entry = F.struct("ordinal", "spelling", "data_type", "physical_type")
-    keyed = spelled.select("table", entry.alias("entry"), F.explode(_lookalike_keys(F.col("spelling"))).alias("key"))
-    return keyed.groupBy("table", "key").agg(F.collect_set("entry").alias("lookalikes"))
+    """The catalog's columns with their spellings, once per join key."""
+    return _with_spellings(table_columns(catalog), ["column_name"], "column")
+
 
+def match_columns(wishes: DataFrame, identity: Sequence[str], width: int, index: DataFrame) -> DataFrame:
+    """Match the ``candidates``, at most ``width``, of each wish against its ``table``.
 
-def match_columns(wishes: DataFrame, index: DataFrame) -> DataFrame:
-    """Match the ``candidates`` of each of the distinct ``wishes`` against its ``table``, adding ``MATCH_COLUMNS``.
+    ``identity`` tells the wishes of a class apart. They gain ``match_status``, the ``matched_column`` with its
+    ``matched_type`` and ``physical_type``, and for a miss the ``closest`` name; all are null without a table.
 
     The tiers are: identical, equal but for case, and equal but for case and punctuation. The first tier with hits
     decides, through its first candidate with hits. One equi-join fetches the few columns that could match in any
-    tier, so the work doesn't grow with the width of the table. Without a table, all added columns are null.
+    tier, so the work doesn't grow with the width of the table.
     """
-    spelled = wishes.withColumn("spellings", F.transform("candidates", _spelling))
-    keys = F.array_distinct(F.flatten(F.transform("spellings", _lookalike_keys)))
-    near = (
-        spelled.withColumn("key", F.explode_outer(keys))
-        .join(index, ["table", "key"], "left")
-        .repartition(*CLASS)
-        .groupBy(*spelled.columns)
-        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(lookalikes)))) as near"))
+    # Tier -> when candidate number {0} hits a column, and when such a hit is in the wrong case to be accepted.
+    tiers = {
+        "exact": ("get(candidates, {0}) = column_name", "false"),
+        "case": ("wish{0}_caseless = column0_caseless", "case_sensitive"),
+        "fuzzy": (
+            "lower(wish{0}_bare) = lower(column0_bare) and column0_bare != ''",
+            "fuzzy_columns and case_sensitive and wish{0}_bare != column0_bare",
+        ),
+    }
+    attempts = " ".join(
+        f"when {hits} then struct({rank * width + place} as turn, {wrong_case} as wrong_case, '{tier}' as tier)".format(place)
+        for rank, (tier, (hits, wrong_case)) in enumerate(tiers.items())
+        for place in range(width)
     )
-    attempts = ", ".join(
-        f"transform(spellings, name -> struct('{tier}' as tier, name.bare, filter(near, c -> {equal}) as hits))"
-        for tier, equal in {
-            "exact": "c.spelling.exact = name.exact",
-            "case": "c.spelling.caseless = name.caseless",
-            "fuzzy": "lower(c.spelling.bare) = lower(name.bare)",
-        }.items()
+    spelled = _with_spellings(wishes, [F.get("candidates", place) for place in range(width)], "wish")
+    pairs = spelled.join(index, ["table", "key"], "left").selectExpr(
+        *wishes.columns, f"case {attempts} end as attempt", "struct(ordinal, column_name, data_type, physical_type) as hit"
     )
-    decided = near.select("*", F.expr(f"inline_outer(slice(filter(concat({attempts}), a -> size(a.hits) > 0), 1, 1))"))
-    judged = decided.withColumn(
-        "eligible", F.expr("filter(hits, c -> tier != 'fuzzy' or not case_sensitive or c.spelling.bare = bare)")
-    ).withColumn(
-        "match_status",
-        F.expr(
-            """case when table is null then null
-                    when tier is null or tier = 'fuzzy' and not fuzzy_columns then 'not_found'
-                    when size(eligible) > 1 and tier != 'exact' then 'ambiguous'
-                    when size(eligible) = 0 or tier = 'case' and case_sensitive then 'case_mismatch'
-                    else tier end"""
-        ),
+
+    # The frame of a wish's first row holds exactly the hits of the attempt that decides.
+    deciding = f"over (partition by {', '.join([*CLASS, *identity])} order by attempt nulls last)"
+    ranked = pairs.repartition(*CLASS).selectExpr(
+        "* except (hit)", f"row_number() {deciding} as place", f"min(hit) {deciding} as first_hit", f"max(hit) {deciding} as last_hit"
+    )
+    judged = ranked.where("place = 1").selectExpr(
+        "*",
+        """case when table is null then null
+                when attempt is null or attempt.tier = 'fuzzy' and not fuzzy_columns then 'not_found'
+                when attempt.wrong_case and (attempt.tier = 'fuzzy' or first_hit = last_hit) then 'case_mismatch'
+                when first_hit.column_name != last_hit.column_name then 'ambiguous'
+                else attempt.tier end as match_status""",
     )
-    return judged.withColumn("chosen", F.expr("if(match_status = tier, eligible[0], null)")).selectExpr(
+    return judged.selectExpr("*", "if(match_status = attempt.tier, first_hit, null) as chosen").selectExpr(
         *wishes.columns,
         "match_status",
-        "chosen.spelling.exact as matched_column",
+        "chosen.column_name as matched_column",
         "chosen.data_type as matched_type",
         "chosen.physical_type",
-        "if(match_status in ('case_mismatch', 'not_found'), hits[0].spelling.exact, null) as closest",
+        "if(attempt is not null and match_status in ('case_mismatch', 'not_found'), first_hit.column_name, null) as closest",
     )

@@ -80,7 +80,7 @@ class BoundModel:
     @stage
     def unmapped_columns(self) -> DataFrame:
         foreign_keys = self.foreign_keys
-        return columns.unmapped_columns(self.bound_entities, self.data_properties, foreign_keys, self.catalog, self.source.acronyms)
+        return columns.unmapped_columns(self.bound_entities, self.data_properties, foreign_keys, self.column_index, self.source.acronyms)
 
     @stage
     def columns(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """From object properties to relationships: their ends, their foreign-key columns and their names."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, RUN
@@ -16,6 +16,26 @@ LINK_ORDER = ["local_name", "iri"]
 _END_FIELDS = "entity local_name reason primary_key table key_property key_column key_type key_names".split()
 _SWITCHES = """column_naming case_sensitive fuzzy_columns skip_missing_columns fk_properties
     one_relationship_per_pair""".split()
+_WISH = ["iri", "is_spare"]
+
+# If an earlier foreign key of the class has a column that this one could mean, a relationship shares that column
+# and a spare key is dropped. Otherwise the foreign key's own choice stands.
+_SHARE_OR_OWN = """
+    transform(
+        array(get(filter(earlier, e -> e.reason is null and this.may_share and (
+            array_contains(this.candidates, e.column_name) or this.is_spare and e.column_name = this.own.column_name
+        )), 0)),
+        shared -> struct(
+            coalesce(shared.column_name, this.own.column_name),
+            coalesce(shared.data_type, this.own.data_type),
+            if(shared is null, this.own.match_status, null),
+            case when this.is_spare then if(shared is null, null, 'TAKEN')
+                 when shared is null and this.own.fault is not null then this.own.fault
+                 when coalesce(shared.data_type, this.own.data_type) != this.key_type then 'FK_TYPE_MISMATCH'
+                 when this.one_relationship_per_pair
+                     and exists(earlier, e -> e.reason is null and e.linked_iri = this.range_iri)
+                     then 'DUPLICATE_RELATIONSHIP_PAIR' end,
+            this.range_iri))[0]"""
 
 
 def check_links(object_properties: DataFrame, runs: DataFrame, entities: DataFrame) -> DataFrame:
@@ -68,62 +88,33 @@ def check_links(object_properties: DataFrame, runs: DataFrame, entities: DataFra
 
 
 def _with_owner(wishes: DataFrame, properties: DataFrame) -> DataFrame:
-    """Add the ``owner``: the first bound data property that has ``fk`` as its physical name, else the first whose
-    column is a candidate. Also add whether a data property has ``taken`` a candidate or the matched column."""
-    bound = properties.where("reason is null").withColumn("physical_key", folded("physical_name"))
-    by_name = bound.selectExpr(
+    """Add the data property that is the foreign key's ``owner``, and whether one has ``taken`` a column it could use.
+
+    The owner is the first bound property with ``fk`` as its physical name, else the first whose column is a candidate.
+    """
+    known_as = properties.where("reason is null").withColumn("physical_key", folded("physical_name")).selectExpr(
         *CLASS,
         "struct(label, iri, column_name, data_type) as property",
-        "inline(array(struct(false as by_column, physical_key as probe), struct(true as by_column, column_name as probe)))",
+        "stack(2, false, physical_key, true, column_name) as (by_column, probe)",
     )
-    probes = F.expr(
-        """inline(concat(
-            array(struct(false as by_column, physical_key as probe)),
-            transform(array_compact(array_union(candidates, array(matched_column))),
-                      name -> struct(true as by_column, name as probe))))"""
+    probes = wishes.selectExpr(
+        "*", "posexplode(concat(array(physical_key), array_union(candidates, array(matched_column)))) as (place, probe)"
     )
-    return (
-        wishes.select("*", probes)
-        .join(by_name, [*CLASS, "by_column", "probe"], "left")
-        .groupBy(*wishes.columns)
-        .agg(
-            F.expr(
-                """min(if(property is not null and (not by_column or array_contains(candidates, probe)),
-                          struct(by_column, property), null)).property as owner"""
-            ),
-            F.expr("bool_or(by_column and property is not null) as taken"),
-        )
+    found = probes.withColumn("by_column", F.col("place") > 0).join(known_as, [*CLASS, "by_column", "probe"], "left")
+    of_wish = f"over (partition by {', '.join([*CLASS, *_WISH])})"
+    owns = "property is not null and place <= size(candidates)"
+    described = found.repartition(*CLASS).selectExpr(
+        *wishes.columns,
+        "place",
+        f"(min(if({owns}, struct(by_column, property), null)) {of_wish}).property as owner",
+        f"bool_or(by_column and property is not null) {of_wish} as taken",
     )
+    return described.where("place = 0")
 
 
-def _bind_relationship(earlier: Column, row: Column) -> Column:
-    accepted = F.filter(earlier, lambda other: other["reason"].isNull())
-    exposed = F.filter(accepted, lambda other: row["fk_properties"] & F.array_contains(row["candidates"], other["column_name"]))
-    reusable = F.transform(exposed, lambda other: other.withField("match_status", F.lit(None).cast("string")))
-    choices = F.array_compact(F.concat(F.array(row["via_owner"]), reusable, F.array(row["via_table"])))
-
-    def judge(choice: Column) -> Column:
-        repeated = row["one_relationship_per_pair"] & F.array_contains(accepted["linked_iri"], row["range_iri"])
-        fault = F.when(choice["data_type"] != row["key_type"], "FK_TYPE_MISMATCH").when(repeated, "DUPLICATE_RELATIONSHIP_PAIR")
-        return choice.withField("reason", F.coalesce(choice["reason"], fault)).withField("linked_iri", row["range_iri"])
-
-    return F.transform(F.slice(choices, 1, 1), judge)[0]
-
-
-def _recover_column(earlier: Column, row: Column) -> Column:
-    claimed = F.array_compact(F.transform(earlier, lambda other: F.when(other["reason"].isNull(), other["column_name"])))
-    free = ~row["taken"] & ~F.arrays_overlap(claimed, F.array_append(row["candidates"], row["matched_column"]))
-    return F.when(row["matched_type"].isNotNull() & free, row["via_table"])
-
-
-def bind_foreign_keys(links: DataFrame, names: DataFrame, properties: DataFrame, index: DataFrame) -> DataFrame:
-    """The ``column_name`` and ``data_type`` of each foreign key in its source class, with a ``reason`` if it is unfit.
-
-    A relationship uses the column of a data property if one fits, else that of an earlier relationship, else the
-    one matched in the table, else a guess. Afterwards come the rows marked ``is_spare``: columns that join
-    conditions name, that exist in the table and that nothing has taken.
-    """
-    roles = links.selectExpr(
+def _proposals(links: DataFrame, names: DataFrame, properties: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``own`` choice of column for each foreign key and spare foreign key, as if its class had no others."""
+    roles = links.where("coalesce(fk, spare_fk) is not null").selectExpr(
         *RUN,
         "domain_iri as class_iri",
         *LINK_ORDER,
@@ -135,28 +126,36 @@ def bind_foreign_keys(links: DataFrame, names: DataFrame, properties: DataFrame,
         "target.entity as to_entity",
         "target.key_column as to_column",
         "target.key_type",
-        "inline(array(struct(false as is_spare, fk), struct(true as is_spare, spare_fk as fk)))",
+        "stack(2, false, fk, true, spare_fk) as (is_spare, fk)",
     )
     wishes = with_foreign_key_candidates(roles.join(names, ["ontology_id", "fk"]))
-    decision = "struct<column_name: string, data_type: string, match_status: string, reason: string, linked_iri: string>"
-    options = _with_owner(match_columns(wishes, index), properties).selectExpr(
-        "* except (match_status, owner, table)",
-        f"cast(if(owner is null, null, struct(owner.column_name, owner.data_type, null, null, null)) as {decision}) as via_owner",
-        f"""cast(struct(
-                coalesce(matched_column, candidates[0]),
-                coalesce(matched_type, key_type),
-                match_status,
-                case when match_status = 'ambiguous' then 'FK_COLUMN_UNRESOLVED'
-                     when skip_missing_columns and match_status in ('case_mismatch', 'not_found') then 'FK_COLUMN_UNRESOLVED'
-                     when matched_column is not null and matched_type is null then 'UNSUPPORTED_COLUMN_TYPE' end,
-                null) as {decision}) as via_table""",
+    options = _with_owner(match_columns(wishes, _WISH, 3, index), properties)
+    return options.where("not is_spare or matched_type is not null and not taken").selectExpr(
+        *wishes.drop("table", "physical_key").columns,
+        "physical_type",
+        "fk_properties and owner is null as may_share",
+        """struct(
+            coalesce(owner.column_name, matched_column, candidates[0]) as column_name,
+            coalesce(owner.data_type, matched_type, key_type) as data_type,
+            if(owner is null, match_status, null) as match_status,
+            case when owner is not null or match_status is null then null
+                 when matched_column is not null then if(matched_type is null, 'UNSUPPORTED_COLUMN_TYPE', null)
+                 when match_status = 'ambiguous' or skip_missing_columns then 'FK_COLUMN_UNRESOLVED'
+            end as fault) as own""",
     )
 
-    def decide(earlier: Column, row: Column) -> Column:
-        return F.when(row["is_spare"], _recover_column(earlier, row)).otherwise(_bind_relationship(earlier, row))
 
-    decided = decide_in_order(options, CLASS, ["is_spare", *LINK_ORDER], decide, decision)
-    return decided.where("column_name is not null").drop("via_owner", "via_table", "linked_iri", "taken")
+def bind_foreign_keys(links: DataFrame, names: DataFrame, properties: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``column_name`` and ``data_type`` of each foreign key in its source class, with a ``reason`` if it is unfit.
+
+    A relationship uses the column of a data property if one fits, else that of an earlier relationship, else the
+    one matched in the table, else a guess. Afterwards come the rows marked ``is_spare``: columns that join
+    conditions name, that exist in the table and that nothing has taken.
+    """
+    fields = "column_name: string, data_type: string, match_status: string, reason: string, linked_iri: string"
+    proposals = _proposals(links, names, properties, index)
+    decided = decide_in_order(proposals, CLASS, ["is_spare", *LINK_ORDER], _SHARE_OR_OWN, fields)
+    return decided.where("not is_spare or reason is null").drop("own", "may_share", "candidates", "linked_iri")
 
 
 def name_relationships(foreign_keys: DataFrame) -> DataFrame:

@@ -46,29 +46,31 @@ def describe_resources(triples: DataFrame, requests: DataFrame) -> DataFrame:
     This is the only shuffle of the triples. Its aggregates have a fixed size and combine inside each task, so
     neither repeated triples nor a huge ontology or subject make a group grow.
     """
-    stated = with_term(triples, requests).select(
-        "ontology_id",
-        F.col("s").alias("iri"),
-        F.expr(
-            """case when p = 'rdf:type' then if(s_kind = 'iri' and o_kind = 'iri', 'a ' || o, null)
-                    when startswith(p, 'rdfs:') then p
-                    else ':' || term end as field"""
-        ),
-        "o",
-        F.expr("o_kind = 'iri' as is_link"),
+    fields = list(dict.fromkeys([*_LINKS.values(), *_VALUES.values(), *_FLAGS.values()]))
+    # Fields travel as small numbers, which the aggregates below compare much faster than text.
+    number = {field: place for place, field in enumerate(fields, 1)}
+    field = F.expr(
+        """case when p = 'rdf:type' then if(s_kind = 'iri' and o_kind = 'iri', 'a ' || o, null)
+                when startswith(p, 'rdfs:') then p
+                else ':' || term end"""
     )
-    wanted = stated.where(F.col("field").isin(*_VALUES.values(), *_LINKS.values(), *_FLAGS.values()))
-    used_as_type = triples.where("p = 'rdf:type' and o_kind = 'iri'").selectExpr(
-        "ontology_id", "o as iri", "'type of' as field"
+    stated = with_term(triples, requests).withColumn("field", F.array_position(F.lit(fields), field))
+    facts = union_all(
+        stated.select(
+            "ontology_id",
+            F.col("s").alias("iri"),
+            "field",
+            F.when(F.col("field").isin([number[each] for each in _VALUES.values()]), non_empty(trimmed("o"))).alias("value"),
+            F.expr(f"if(o_kind = 'iri' and p in {tuple(_LINKS.values())}, o, null) as link"),
+        ),
+        triples.where("p = 'rdf:type' and o_kind = 'iri'").selectExpr("ontology_id", "o as iri", f"{number['type of']} as field"),
     )
-    facts = union_all(wanted.withColumn("value", non_empty(trimmed("o"))), used_as_type)
     aggregates = [
-        *(f"min(value) filter (where field = '{field}') as {name}" for name, field in _VALUES.items()),
-        *(f"min(link) filter (where field = '{field}') as {name}" for name, field in _LINKS.items()),
-        *(f"bool_or(field = '{field}') as {name}" for name, field in _FLAGS.items()),
+        *(f"min(value) filter (where field = {number[field]}) as {name}" for name, field in _VALUES.items()),
+        *(f"min(link) filter (where field = {number[field]}) as {name}" for name, field in _LINKS.items()),
+        *(f"bool_or(field <=> {number[field]}) as {name}" for name, field in _FLAGS.items()),
     ]
-    linked = facts.withColumn("link", F.expr("if(is_link and startswith(field, 'rdfs:'), o, null)"))
-    return linked.groupBy("ontology_id", "iri").agg(*map(F.expr, aggregates))
+    return facts.groupBy("ontology_id", "iri").agg(*map(F.expr, aggregates))
 
 
 def _label() -> Column:

@@ -46,7 +46,7 @@ class SourceModel:
 
     @stage
     def acronyms(self) -> DataFrame:
-        return vocabulary.label_acronyms(self.classes, self.data_properties)
+        return materialize(vocabulary.label_acronyms(self.classes, self.data_properties), "acronyms")
 
     @stage
     def foreign_key_names(self) -> DataFrame:

@@ -57,6 +57,6 @@ def with_foreign_key_candidates(rows: DataFrame) -> DataFrame:
     in_order = F.expr(
         """if(column_naming = 'physical', array(fk, known_label, human_name), array(known_label, human_name, fk))"""
     )
-    candidates = F.array_distinct(F.array_remove(F.array_compact(in_order), ""))
+    candidates = F.array_except(in_order, F.lit([None, ""]))
     named = rows.withColumns({"candidates": candidates, "property_name": F.coalesce("known_label", "human_name")})
     return named.drop("known_label", "human_name")

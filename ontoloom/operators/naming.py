@@ -19,7 +19,7 @@ LARGEST_SMALL_FAMILY = 256
 
 
 def _family(separator: str) -> Column:
-    return F.regexp_replace(F.lower("wanted_name"), rf"(?:{re.escape(separator)}[0-9]++)++\z", "")
+    return F.regexp_replace(F.lower("wanted_name"), rf"(?:{re.escape(separator)}\d++)++\z", "")
 
 
 def unique_names(rows: DataFrame, scope: Sequence[str], order: Sequence[str], separator: str) -> DataFrame:
@@ -31,18 +31,11 @@ def unique_names(rows: DataFrame, scope: Sequence[str], order: Sequence[str], se
 
 def names_by_trial(rows: DataFrame, scope: Sequence[str], order: Sequence[str], separator: str) -> DataFrame:
     """Add ``name`` by trying the numbered forms one by one: a single step, but only fit for small families."""
-
-    def choose(earlier: Column, row: Column) -> Column:
-        wanted = row["wanted_name"]
-        forms = F.transform(
-            F.sequence(F.lit(1), F.size(earlier) + 1),
-            lambda number: F.when(number == 1, wanted).otherwise(F.concat(wanted, F.lit(separator), number.cast("string"))),
-        )
-        free = F.filter(forms, lambda form: ~F.array_contains(earlier["_taken"], F.lower(form)))
-        return F.get(F.transform(F.slice(free, 1, 1), lambda name: F.struct(name, F.lower(name))), 0)
-
-    rivals = [*scope, _family(separator)]
-    return decide_in_order(rows, rivals, order, choose, "struct<name: string, _taken: string>").drop("_taken")
+    first_free = f"""struct(array_except(
+        transform(sequence(1, size(earlier) + 1), n -> lower(this.wanted_name) || if(n = 1, '', '{separator}' || n)),
+        earlier._taken)[0])"""
+    decided = decide_in_order(rows, [*scope, _family(separator)], order, first_free, "_taken: string")
+    return decided.selectExpr(*rows.columns, "wanted_name || substr(_taken, length(lower(wanted_name)) + 1) as name")
 
 
 def names_by_counting(rows: DataFrame, scope: Sequence[str], order: Sequence[str], separator: str) -> DataFrame:
@@ -65,20 +58,19 @@ def names_by_counting(rows: DataFrame, scope: Sequence[str], order: Sequence[str
     turns = materialize(running_count(union_all(queued, onlookers), [*scope, "_queue"], order, is_member, "_turn"), "turns")
     members = turns.where(is_member)
 
-    def reserve(earlier: Column, wish: Column) -> Column:
-        skipped = F.filter(earlier, lambda other: other["kept"] & (other["stem"] == wish["_queue"]) & (other["number"] < wish["_number"]))
-        stem_lost = F.exists(earlier, lambda other: ~other["kept"] & (other["form"] == wish["_queue"]))
-        kept = wish["_number"] > wish["_turn"] + F.size(skipped) + stem_lost.cast("int")
-        return F.struct(wish["_queue"], wish["_number"], F.concat_ws(separator, wish["_queue"], wish["_number"]), kept)
-
     wishes = (
         turns.where(~is_member)
         .groupBy(*scope, "_queue", "_number")
         .agg(F.min(F.struct(*order)).alias("_first"), F.min("_turn").alias("_turn"), F.col("_queue").alias("wanted_name"))
         .join(members.select(*scope, "_queue").distinct(), [*scope, "_queue"], "left_semi")
     )
-    decision = "struct<stem: string, number: long, form: string, kept: boolean>"
-    decided = decide_in_order(wishes, [*scope, _family(separator)], ["_first"], reserve, decision)
+    # By then the queue has used a number per turn, skipped those kept by others, and skipped 1 if it lost its stem.
+    decision = f"""struct(this._queue, this._number, this._queue || '{separator}' || this._number,
+        this._number > this._turn
+            + size(filter(earlier, e -> e.kept and e.stem = this._queue and e.number < this._number))
+            + int(exists(earlier, e -> not e.kept and e.form = this._queue)))"""
+    fields = "stem: string, number: long, form: string, kept: boolean"
+    decided = decide_in_order(wishes, [*scope, _family(separator)], ["_first"], decision, fields)
     unavailable = (
         decided.selectExpr(*scope, "if(kept, stem, form) as _queue", "if(kept, number, 1L) as number")
         .groupBy(*scope, "_queue")

@@ -1,6 +1,6 @@
 """First come, first served: rules where a row's outcome depends on the outcomes of earlier rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +10,21 @@ from ontoloom.storage.scratch import materialize
 
 
 def decide_in_order(
-    rows: DataFrame,
-    rivals: Sequence[Column | str],
-    order: Sequence[str],
-    decide: Callable[[Column, Column], Column],
-    decision_type: str,
+    rows: DataFrame, rivals: Sequence[Column | str], order: Sequence[str], decision: str, fields: str
 ) -> DataFrame:
-    """Add the fields of ``decide(earlier, row)`` to each row, going through each group of rivals in ``order``.
+    """Add the ``fields`` of a ``decision`` to each row, going through each group of ``rivals`` in ``order``.
 
-    ``earlier`` is the array of the decisions made so far in the group, each a struct of ``decision_type``.
-    A group is held in one array, so ``rivals`` must cut the rows down to the few that can affect each other.
-    For groups of any size see :func:`first_come_pairs`.
+    ``decision`` is SQL for a struct. It sees the row as ``this`` and the array of the group's decisions so far as
+    ``earlier``. A group is held in one array, so ``rivals`` must cut the rows down to the few that can affect each
+    other. For groups of any size see :func:`first_come_pairs`.
     """
-    row = F.struct(*order, *[name for name in rows.columns if name not in order])
-    decisions = F.aggregate(
-        "_rows",
-        F.array().cast(f"array<{decision_type}>"),
-        lambda earlier, current: F.concat(earlier, F.array(decide(earlier, current).cast(decision_type))),
-    )
-    groups = rows.groupBy(*rivals).agg(F.sort_array(F.collect_list(row)).alias("_rows"))
-    decided = groups.select(F.inline(F.arrays_zip("_rows", decisions)).alias("_row", "_decision"))
+    row = ", ".join([*order, *(name for name in rows.columns if name not in order)])
+    decisions = f"""aggregate(
+        _rows,
+        cast(array() as array<struct<{fields}>>),
+        (earlier, this) -> concat(earlier, array(cast({decision} as struct<{fields}>))))"""
+    groups = rows.groupBy(*rivals).agg(F.expr(f"sort_array(collect_list(struct({row}))) as _rows"))
+    decided = groups.selectExpr(f"inline(arrays_zip(_rows, {decisions})) as (_row, _decision)")
     return decided.select("_row.*", "_decision.*")
 
 
