@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ontoloom.binding.keys import CLASS, RUN
 from ontoloom.functions.names import is_plain_label
 from ontoloom.ontology.vocabulary import with_human_name
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.naming import names_by_trial
 from ontoloom.operators.tables import union_all
 
@@ -17,7 +18,7 @@ def unmapped_columns(
     taken = union_all(*(rows.where("reason is null").select(*CLASS, "column_name") for rows in (properties, foreign_keys)))
     left_over = (
         entities.select(*CLASS, "entity", "table", "include_unmapped_columns")
-        .join(index.select("table", "ordinal", "column_name", "physical_type", "data_type"), "table")
+        .transform(skew_join, index.select("table", "ordinal", "column_name", "physical_type", "data_type"), "table")
         .join(taken, [*CLASS, "column_name"], "left_anti")
         .drop("table")
         .distinct()

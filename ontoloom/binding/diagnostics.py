@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ontoloom.binding.entities import KEY_REASONS
 from ontoloom.binding.keys import CLASS, RUN
 from ontoloom.binding.model import BoundModel
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 
 # The tables below give each code's explanation. A name in braces stands for that column of the row concerned.
@@ -102,7 +103,7 @@ def _skipped_properties(model: BoundModel) -> DataFrame:
     entries = faulty.withColumn("entry", F.struct("turn", "cascades"))
     label = [*RUN, "entity", "label_key"]
     first_entries = entries.groupBy(*label).agg(F.min("entry").alias("first_entry"))
-    logged = entries.join(first_entries, label).where("not cascades or entry = first_entry")
+    logged = skew_join(entries, first_entries, label).where("not cascades or entry = first_entry")
     return logged.withColumn("reason", F.expr("if(cascades, 'ENTITY_SKIPPED', reason)"))
 
 

@@ -7,6 +7,7 @@ from ontoloom.binding.keys import CLASS, RUN
 from ontoloom.functions.names import normal_form
 from ontoloom.functions.text import folded
 from ontoloom.functions.types import KEY_TYPES
+from ontoloom.operators.joins import skew_join
 
 DEFAULT_SCHEMA = "dbo"
 
@@ -64,5 +65,5 @@ def bind_entities(classes: DataFrame, properties: DataFrame) -> DataFrame:
         "table_name": F.expr("if(accepted, hit.table_name, physical_table)"),
     }
     is_bound = F.col("reason").isNull()
-    judged = checked.join(owners, [*RUN, "entity_key"], "left").withColumn("reason", reason)
+    judged = skew_join(checked, owners, [*RUN, "entity_key"], "left").withColumn("reason", reason)
     return judged.select(*classes.columns, "turn", "reason", *(F.when(is_bound, value).alias(name) for name, value in binding.items()))

@@ -9,6 +9,7 @@ from ontoloom.binding.keys import CLASS, TABLE
 from ontoloom.functions.names import alphanumerics
 from ontoloom.functions.text import Text, folded
 from ontoloom.functions.types import logical_type
+from ontoloom.operators.joins import skew_join
 
 
 def _with_spellings(rows: DataFrame, names: Sequence[Text], prefix: str) -> DataFrame:
@@ -67,7 +68,7 @@ def match_columns(wishes: DataFrame, identity: Sequence[str], width: int, index:
         for place in range(width)
     )
     spelled = _with_spellings(wishes, [F.get("candidates", place) for place in range(width)], "wish")
-    pairs = spelled.join(index, ["table", "key"], "left").selectExpr(
+    pairs = skew_join(spelled, index, ["table", "key"], "left").selectExpr(
         *wishes.columns, f"case {attempts} end as attempt", "struct(ordinal, column_name, data_type, physical_type) as hit"
     )
 

@@ -8,6 +8,7 @@ from ontoloom.binding.model import BoundModel
 from ontoloom.functions.identifiers import stable_id
 from ontoloom.functions.text import Text, collapsed
 from ontoloom.ontology.annotations import cleaned
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import last_per_key, union_all
 
 # The annotations that every foreign-key property gets, in display order, and the columns that supply them.
@@ -43,7 +44,7 @@ def foreign_key_descriptions(model: BoundModel) -> DataFrame:
     """The ``description`` of each foreign-key property, where the request wants descriptions."""
     text = "concat_ws(' ', 'Foreign key to ' || target_name || ' (' || target_key || ').', comment) as description"
     wanted = model.runs.where("property_descriptions")
-    return _foreign_key_properties(model).selectExpr(*COLUMN, text).join(wanted, RUN, "left_semi")
+    return _foreign_key_properties(model).selectExpr(*COLUMN, text).transform(skew_join, wanted, RUN, "left_semi")
 
 
 def foreign_key_annotations(model: BoundModel) -> DataFrame:
@@ -64,7 +65,7 @@ def described_properties(model: BoundModel) -> DataFrame:
     comments = (
         model.source.data_properties.where("comment is not null")
         .select("ontology_id", "class_iri", F.col("iri").alias("source_iri"), F.lit("data").alias("origin"), "comment")
-        .join(wanted, "ontology_id", "left_semi")
+        .transform(skew_join, wanted, "ontology_id", "left_semi")
     )
     return (
         model.columns.where("exposed")
@@ -79,7 +80,7 @@ def property_annotations(model: BoundModel) -> DataFrame:
     """The ``name`` and ``value`` of the annotations of data and foreign-key properties, by entity and column."""
     stated = model.source.annotations.where("kind = 'property'").selectExpr("ontology_id", "iri as source_iri", "name", "value")
     data_columns = model.columns.where("origin = 'data'").select(*COLUMN, "source_iri")
-    return union_all(data_columns.join(stated, ["ontology_id", "source_iri"]).drop("source_iri"), foreign_key_annotations(model))
+    return union_all(skew_join(data_columns, stated, ["ontology_id", "source_iri"]).drop("source_iri"), foreign_key_annotations(model))
 
 
 def entity_annotations(model: BoundModel) -> DataFrame:
@@ -90,7 +91,7 @@ def entity_annotations(model: BoundModel) -> DataFrame:
 
 def with_model_name(rows: DataFrame, model: BoundModel) -> DataFrame:
     """Add ``model_name``, the name of the row's ontology."""
-    return rows.join(model.source.headers.selectExpr("ontology_id", "name as model_name"), "ontology_id")
+    return skew_join(rows, model.source.headers.selectExpr("ontology_id", "name as model_name"), "ontology_id")
 
 
 def lineage_id(kind: str, *names: Text) -> Column:

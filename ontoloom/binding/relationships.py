@@ -8,6 +8,7 @@ from ontoloom.binding.matching import match_columns
 from ontoloom.functions.names import normal_form, safe_identifier
 from ontoloom.functions.text import folded
 from ontoloom.ontology.vocabulary import with_foreign_key_candidates
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.naming import unique_names
 from ontoloom.operators.sequential import decide_in_order
 
@@ -45,9 +46,9 @@ def check_links(object_properties: DataFrame, runs: DataFrame, entities: DataFra
     exposing as a property even if the relationship itself is skipped.
     """
     end = F.struct(*_END_FIELDS, folded("physical_table").alias("table_key"))
-    links = object_properties.join(runs.select(*RUN, *_SWITCHES, "allow_self_relationships"), "ontology_id")
+    links = skew_join(object_properties, runs.select(*RUN, *_SWITCHES, "allow_self_relationships"), "ontology_id")
     for role, iri in (("source", "domain_iri"), ("target", "range_iri")):
-        links = links.join(entities.select(*RUN, F.col("class_iri").alias(iri), end.alias(role)), [*RUN, iri], "left")
+        links = skew_join(links, entities.select(*RUN, F.col("class_iri").alias(iri), end.alias(role)), [*RUN, iri], "left")
 
     sides = {
         "left_key": folded("left_table"),
@@ -128,7 +129,7 @@ def _proposals(links: DataFrame, names: DataFrame, properties: DataFrame, index:
         "target.key_type",
         "stack(2, false, fk, true, spare_fk) as (is_spare, fk)",
     )
-    wishes = with_foreign_key_candidates(roles.join(names, ["ontology_id", "fk"]))
+    wishes = with_foreign_key_candidates(skew_join(roles, names, ["ontology_id", "fk"]))
     options = _with_owner(match_columns(wishes, _WISH, 3, index), properties)
     return options.where("not is_spare or matched_type is not null and not taken").selectExpr(
         *wishes.drop("table", "physical_key").columns,

@@ -11,6 +11,7 @@ from ontoloom.functions.names import normal_form
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import POLICIES, VALIDATION_SWITCHES
 from ontoloom.operators.graphs import shortest_paths
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
 
@@ -73,12 +74,12 @@ def table_coverage(model: BoundModel) -> DataFrame:
 def version_changes(model: BoundModel) -> DataFrame:
     """The properties that each ontology adds, removes or binds differently from the one it replaces."""
     ontologies = model.source.ontologies
-    versions = ontologies.select("ontology_id", "replaces_id").join(
+    versions = ontologies.select("ontology_id", "replaces_id").transform(skew_join,
         ontologies.selectExpr("ontology_id as replaces_id"), "replaces_id", "left_semi"
     )
     properties = model.columns.where("exposed").select(*RUN, "entity", "name", F.struct("column_name", "data_type", "is_key").alias("new"))
-    new = properties.join(versions, "ontology_id", "left_semi")
-    old = properties.withColumnsRenamed({"ontology_id": "replaces_id", "new": "old"}).join(versions, "replaces_id")
+    new = skew_join(properties, versions, "ontology_id", "left_semi")
+    old = properties.withColumnsRenamed({"ontology_id": "replaces_id", "new": "old"}).transform(skew_join, versions, "replaces_id")
     return (
         new.join(old, [*RUN, "entity", "name"], "full")
         .where("old is distinct from new")
@@ -110,7 +111,7 @@ def suggest_columns(model: BoundModel) -> DataFrame:
     free = (
         unplaced.select(*CLASS, "table")
         .distinct()
-        .join(table_columns(model.catalog), "table")
+        .transform(skew_join, table_columns(model.catalog), "table")
         .join(matches.selectExpr(*CLASS, "matched_column as column_name"), [*CLASS, "column_name"], "left_anti")
         .select(*CLASS, "ordinal", "column_name", normal_form("column_name").alias("column_form"))
         .withColumn("size", F.length("column_form"))

@@ -9,6 +9,7 @@ from ontoloom.binding.model import BoundModel
 from ontoloom.functions.identifiers import percent_encoded
 from ontoloom.functions.text import Text
 from ontoloom.functions.types import literal_type
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.session import concurrently
 from ontoloom.storage.scratch import materialize
@@ -28,7 +29,7 @@ def _iri(name: Text) -> Column:
 def with_export_name(properties: DataFrame, model: BoundModel) -> DataFrame:
     """Add ``export_name``: the property's name or, if ``is_shared`` with another, ``ENTITY__NAME``."""
     shared = model.columns.where("exposed").groupBy(*RUN, "name").agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
-    return properties.join(shared, [*RUN, "name"], "left").withColumn("export_name", F.expr("if(is_shared, entity || '__' || name, name)"))
+    return skew_join(properties, shared, [*RUN, "name"], "left").withColumn("export_name", F.expr("if(is_shared, entity || '__' || name, name)"))
 
 
 def iri_collisions(model: BoundModel) -> DataFrame:

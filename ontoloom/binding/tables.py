@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions.names import is_plain_label, safe_identifier
 from ontoloom.functions.text import folded, or_empty
+from ontoloom.operators.joins import skew_join
 
 _SELECTION_LISTS = ("include_entities", "exclude_entities", "subject_areas")
 
@@ -25,7 +26,7 @@ def select_entities(classes: DataFrame, requests: DataFrame) -> DataFrame:
                 when size(subject_areas) > 0 and array_contains(subject_areas, area) is not true then 'other_area'
                 else 'selected' end"""
     )
-    named = classes.join(options, "ontology_id").withColumn("entity", entity)
+    named = skew_join(classes, options, "ontology_id").withColumn("entity", entity)
     return named.withColumns(known_as).withColumn("verdict", verdict).drop(*known_as, *_SELECTION_LISTS)
 
 
@@ -41,7 +42,7 @@ def look_up_tables(classes: DataFrame, catalog: DataFrame) -> DataFrame:
         F.collect_set(table).alias("namesakes"),
         F.collect_set(F.when(F.col("column_name").isNotNull(), table)).alias("readable"),
     )
-    joined = classes.withColumn("table_key", folded("physical_table")).join(namesakes, ["lakehouse_id", "table_key"], "left")
+    joined = classes.withColumn("table_key", folded("physical_table")).transform(skew_join, namesakes, ["lakehouse_id", "table_key"], "left")
 
     # Lower is better. The hits are the searched tables that share the best rank.
     ranked = joined.withColumn(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import TABLE
 from ontoloom.functions.types import logical_type
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.session import concurrently
 from ontoloom.sources import catalog_exports, delta_log
@@ -23,7 +24,7 @@ def catalog_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
     def side(catalog: DataFrame, other: DataFrame, name: str) -> DataFrame:
         data_type = F.coalesce(logical_type("data_type"), F.lit("unsupported"))
-        shared = catalog.join(other.select("lakehouse_id").distinct(), "lakehouse_id", "left_semi")
+        shared = skew_join(catalog, other.select("lakehouse_id").distinct(), "lakehouse_id", "left_semi")
         return shared.select(*TABLE, "column_name", data_type.alias(name))
 
     columns = (

@@ -9,6 +9,7 @@ from ontoloom.binding.keys import TABLE
 from ontoloom.functions.names import normal_form
 from ontoloom.functions.text import non_empty
 from ontoloom.operators.graphs import connected_components
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.similarity import similar_sets
 from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
@@ -40,9 +41,9 @@ def table_families(catalog: DataFrame) -> DataFrame:
     tables, sets = _layouts(catalog)
     links = similar_sets(sets, MIN_SIMILARITY).selectExpr("left_id as node", "right_id as neighbour")
     components = connected_components(sets.selectExpr("set_id as node"), links, []).selectExpr("node as set_id", "component")
-    members = tables.join(components.join(sets, "set_id"), "set_id")
+    members = skew_join(tables, components.join(sets, "set_id"), "set_id")
     families = members.groupBy("component").agg(F.min("table").alias("first"), F.count("*").alias("family_size"))
-    return members.join(families.where("family_size > 1"), "component").selectExpr(
+    return skew_join(members, families.where("family_size > 1"), "component").selectExpr(
         "table.*",
         "first.lakehouse_id as first_lakehouse",
         "first.table_schema as first_schema",
@@ -60,14 +61,14 @@ def similar_table_pairs(catalog: DataFrame) -> DataFrame:
     """
     tables, sets = _layouts(catalog)
     slicing = sets.select("set_id", F.ceil(F.col("copies") / TABLES_PER_SLICE).alias("slices"))
-    sliced = tables.join(slicing, "set_id").withColumn("slice", F.pmod(F.xxhash64("table"), "slices"))
+    sliced = skew_join(tables, slicing, "set_id").withColumn("slice", F.pmod(F.xxhash64("table"), "slices"))
     equal = sets.where("copies > 1").selectExpr("set_id as left_id", "set_id as right_id", "1d as similarity")
 
     pairs = union_all(equal, similar_sets(sets, MIN_SIMILARITY))
     for side in ("left", "right"):
         pairs = (
             pairs.withColumn("set_id", F.col(f"{side}_id"))
-            .join(slicing, "set_id")
+            .transform(skew_join, slicing, "set_id")
             .withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
             .repartition("set_id", "slice")
             .join(sliced.select("set_id", "slice", F.col("table").alias(f"{side}_table")), ["set_id", "slice"])

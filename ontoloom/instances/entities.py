@@ -12,6 +12,7 @@ from ontoloom.functions.rules import all_matches
 from ontoloom.functions.types import SPARK_TYPES, logical_type_of
 from ontoloom.instances.bindings import Entity
 from ontoloom.operators.digests import ordered_digest
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import column, union_all
 from ontoloom.sinks.tables import write_csv, write_table
 from ontoloom.storage.scratch import materialize
@@ -82,7 +83,7 @@ def with_surrogate_key(rows: DataFrame, key_columns: Sequence[str]) -> DataFrame
 def with_rows_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Add ``rows_with_key``: how many rows have this one's ``key``; null for rows without a key."""
     counts = rows.groupBy(key).agg(F.count("*").alias("rows_with_key"))
-    return union_all(rows.where(F.isnull(key)), rows.join(counts, key))
+    return union_all(rows.where(F.isnull(key)), skew_join(rows, counts, key))
 
 
 def snapshot_changes(entity: Entity, old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.instances.bindings import Relationship, TableSource
 from ontoloom.operators.graphs import chain_ends
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import column, union_all
 
 
@@ -17,7 +18,7 @@ def edges(tables: TableSource, relationships: Sequence[Relationship]) -> DataFra
         source, target = relationship.source, relationship.target
         starts = tables[source.table].select(column(source.key).alias("from_key"), column(relationship.from_column).alias("value"))
         ends = tables[target.table].select(column(target.key).alias("to_key"), column(relationship.target_column).alias("value"))
-        found = starts.dropna().distinct().join(ends.dropna().distinct(), "value").select(
+        found = starts.dropna().distinct().transform(skew_join, ends.dropna().distinct(), "value").select(
             F.lit(relationship.name).alias("relationship"), F.col("from_key").cast("string"), F.col("to_key").cast("string")
         )
         return found if relationship.target_column == target.key else found.distinct()

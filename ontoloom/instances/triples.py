@@ -11,6 +11,7 @@ from ontoloom.functions.identifiers import percent_decoded
 from ontoloom.functions.types import LITERAL_TYPES, SPARK_TYPES, logical_type_of
 from ontoloom.instances.bindings import Entity, Relationship, TableSource
 from ontoloom.instances.entities import instance_iri, namespace_of, property_types
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import column, union_all
 from ontoloom.storage.scratch import materialize
 
@@ -53,7 +54,7 @@ class InstanceGraph:
         def links(relationship: Relationship) -> DataFrame:
             targets = relationship.target_values(tables, relationship.from_column)
             link = statement(self._iri(relationship.name), instance_iri(self.model, relationship.target, column(relationship.from_column)))
-            return current.join(targets, relationship.from_column, "left_semi").select(subject, F.inline(F.array(link)))
+            return skew_join(current, targets, relationship.from_column, "left_semi").select(subject, F.inline(F.array(link)))
 
         literals = [
             statement(self._iri(name), _lexical_form(column(entity.properties[name]), logical), LITERAL_TYPES[logical])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions.text import collapsed, folded, non_empty, trimmed
 from ontoloom.ontology.headers import with_term
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import last_per_key, union_all
 
 # The annotations that are listed first, in this order. All others follow by name.
@@ -34,7 +35,7 @@ def permitted_values(triples: DataFrame, requests: DataFrame, resources: DataFra
     )
     named = resources.selectExpr("ontology_id", "iri as o", "coalesce(enumeration_value, label) as member_name")
     value = F.when(F.col("o_kind") == "literal", non_empty(trimmed("o"))).otherwise(F.col("member_name"))
-    return members.join(named, ["ontology_id", "o"], "left").select("ontology_id", "iri", value.alias("value")).distinct()
+    return skew_join(members, named, ["ontology_id", "o"], "left").select("ontology_id", "iri", value.alias("value")).distinct()
 
 
 def value_lists(values: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def cleaned(annotations: DataFrame, requests: DataFrame) -> DataFrame:
     )
     kept = (
         annotations.where("value is not null")
-        .join(wishes, "ontology_id")
+        .transform(skew_join, wishes, "ontology_id")
         .where(F.expr("kind = 'class' or property_annotations") & ~F.array_contains("unwanted", folded("name")))
     )
     return kept.withColumn("value", collapsed("value")).select(*annotations.columns)

@@ -7,6 +7,7 @@ from ontoloom.functions.names import local_name, safe_identifier
 from ontoloom.functions.text import list_items, non_empty, replaced, trimmed
 from ontoloom.functions.types import declared_type
 from ontoloom.ontology.headers import with_term
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 
 # Column of the resource table -> the predicate that fills it. A leading colon stands for the namespace.
@@ -98,7 +99,7 @@ def extract_data_properties(resources: DataFrame, classes: DataFrame, triples: D
         triples.where("p = 'rdfs:domain'")
         .selectExpr("ontology_id", "o as class_iri", "s as iri")
         .distinct()
-        .join(classes, ["ontology_id", "class_iri"], "left_semi")
+        .transform(skew_join, classes, ["ontology_id", "class_iri"], "left_semi")
     )
     properties = resources.where("is_data_property").select(
         "ontology_id",
@@ -109,7 +110,7 @@ def extract_data_properties(resources: DataFrame, classes: DataFrame, triples: D
         "comment",
         F.regexp_replace(local_name("range"), r"\Axsd:", "").alias("xsd_range"),
     )
-    return domains.join(properties.withColumn("declared_type", declared_type(F.col("xsd_range"))), ["ontology_id", "iri"])
+    return skew_join(domains, properties.withColumn("declared_type", declared_type(F.col("xsd_range"))), ["ontology_id", "iri"])
 
 
 def extract_object_properties(resources: DataFrame, classes: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def extract_object_properties(resources: DataFrame, classes: DataFrame) -> DataF
         """if(endswith(local_name, ending) and local_name != ending,
               left(local_name, length(local_name) - length(ending)), local_name)"""
     )
-    named = with_join_parts(resources).join(ranges, ["ontology_id", "range_iri"], "left")
+    named = with_join_parts(resources).transform(skew_join, ranges, ["ontology_id", "range_iri"], "left")
     return named.withColumn("base_name", safe_identifier(replaced(stem, {"_": ""}), "Rel")).drop("ending")
 
 

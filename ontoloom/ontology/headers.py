@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions.names import local_name, safe_identifier
 from ontoloom.functions.text import non_empty, or_empty, trimmed
+from ontoloom.operators.joins import skew_join
 
 # The annotation whose declaration gives the namespace away.
 _TELLTALE = "physicalClassName"
@@ -53,4 +54,4 @@ def with_term(triples: DataFrame, requests: DataFrame) -> DataFrame:
     """The triples of ontologies that have a namespace, with ``term``: the rest of a predicate that lies in it."""
     namespaces = requests.where("namespace is not null").select("ontology_id", "namespace")
     term = F.expr("case when startswith(p, namespace) then substr(p, length(namespace) + 1) end")
-    return triples.join(namespaces, "ontology_id").withColumn("term", term)
+    return skew_join(triples, namespaces, "ontology_id").withColumn("term", term)

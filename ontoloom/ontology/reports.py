@@ -8,6 +8,7 @@ from ontoloom.functions.text import collapsed, non_empty, or_empty, trimmed
 from ontoloom.ontology.headers import declares
 from ontoloom.ontology.model import SourceModel
 from ontoloom.operators.graphs import connected_components
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 
 # Glossary predicate -> the column that it fills, the spelling that its literals must have, and the column's type.
@@ -25,7 +26,7 @@ def left_behind(source: SourceModel) -> DataFrame:
     individuals = (
         source.triples.where("p = 'rdf:type' and s_kind = 'iri' and o_kind = 'iri'")
         .selectExpr("ontology_id", "o as iri", "s")
-        .join(meta_classes, ["ontology_id", "iri"], "left_semi")
+        .transform(skew_join, meta_classes, ["ontology_id", "iri"], "left_semi")
         .distinct()
     )
     placed = source.data_properties.selectExpr("ontology_id", "iri", "true as has_class").distinct()
@@ -49,10 +50,10 @@ def glossary(triples: DataFrame) -> DataFrame:
     """Named individuals as typed rows. Literals that don't fit their type are counted in ``invalid_values``."""
     is_individual = declares("owl:NamedIndividual")
     is_label, is_field = F.col("p") == "rdfs:label", local_name("p").isin(*GLOSSARY_FIELDS)
-    individuals = triples.where(is_individual).select("ontology_id", "s")
+    individuals = triples.where(is_individual).select("ontology_id", "s").distinct()
     statements = (
         triples.where(is_individual | ((F.col("o_kind") == "literal") & (is_label | is_field)))
-        .join(individuals, ["ontology_id", "s"], "left_semi")
+        .transform(skew_join, individuals, ["ontology_id", "s"], "left_semi")
         .select("ontology_id", F.col("s").alias("iri"), "p", trimmed("o").alias("text"))
         .distinct()
     )
@@ -116,5 +117,5 @@ def class_islands(source: SourceModel) -> DataFrame:
     nodes = source.classes.selectExpr("ontology_id", "class_iri as node")
     links = source.resources.where("is_object_property").selectExpr("ontology_id", "domain_iri as node", "range_iri as neighbour")
     for end in ("node", "neighbour"):
-        links = links.join(nodes.withColumnRenamed("node", end), ["ontology_id", end], "left_semi")
+        links = skew_join(links, nodes.withColumnRenamed("node", end), ["ontology_id", end], "left_semi")
     return connected_components(nodes, links, ["ontology_id"]).withColumnRenamed("node", "iri")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions.names import capitalised, words
 from ontoloom.functions.text import folded
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 
 _ACRONYM = r"\A(?=.*\p{IsUppercase})[\p{L}&&[^\p{IsLowercase}\p{IsTitlecase}]]{2,}\z"
@@ -39,7 +40,7 @@ def with_human_name(rows: DataFrame, name: Column, acronyms: DataFrame) -> DataF
     """
     by_word = rows.select("*", F.posexplode_outer(words(name)).alias("_place", "_word"))
     known = acronyms.selectExpr("ontology_id", "acronym as _upper", "acronym as _acronym")
-    spelled = by_word.withColumn("_upper", F.upper("_word")).join(known, ["ontology_id", "_upper"], "left")
+    spelled = by_word.withColumn("_upper", F.upper("_word")).transform(skew_join, known, ["ontology_id", "_upper"], "left")
     word = F.struct("_place", F.coalesce("_acronym", capitalised(F.col("_word"))).alias("text"))
     return spelled.groupBy(*rows.columns).agg(F.array_join(F.sort_array(F.collect_list(word))["text"], " ").alias("human_name"))
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ontoloom.operators.joins import skew_join
 from ontoloom.storage.scratch import materialize
 
 # How much more a label's own feature frequencies count than the overall ones that smooth them (Jelinek and Mercer).
@@ -27,7 +28,7 @@ def predict_labels(items: DataFrame, keys: Sequence[str], features: DataFrame, e
 
     lift = (F.col("uses") / F.col("label_uses")) / (F.col("feature_uses") / all_uses)
     model = (
-        counts.join(counts.groupBy("label").agg(F.sum("uses").alias("label_uses")).join(priors, "label"), "label")
+        skew_join(counts, counts.groupBy("label").agg(F.sum("uses").alias("label_uses")).join(priors, "label"), "label")
         .join(counts.groupBy("feature").agg(F.sum("uses").alias("feature_uses")), "feature")
         .select(
             "feature",
@@ -37,13 +38,13 @@ def predict_labels(items: DataFrame, keys: Sequence[str], features: DataFrame, e
         )
     )
     best = (
-        features.join(model, "feature")
+        skew_join(features, model, "feature")
         .groupBy(*keys, "label")
         .agg((F.max("prior") + F.sum("evidence")).alias("score"))
         .groupBy(*keys)
         .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted"))
     )
-    return items.join(best, list(keys), "left").withColumn("predicted", F.coalesce("predicted", commonest))
+    return skew_join(items, best, list(keys), "left").withColumn("predicted", F.coalesce("predicted", commonest))
 
 
 def held_out_accuracy(predictions: DataFrame, known: str, predicted: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
 
@@ -27,17 +28,17 @@ def connected_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str
         merge = links.groupBy(*scope, "node").agg(F.min(F.least(own, other))["id"].alias("merged"))
         merges.append(merge)
         for end in ("node", "neighbour"):
-            moved = links.join(merge.withColumnRenamed("node", end), [*scope, end])
+            moved = skew_join(links, merge.withColumnRenamed("node", end), [*scope, end])
             links = moved.drop(end).withColumnRenamed("merged", end)
 
     # Composing from the last, smallest pass backwards touches the whole graph only once.
     *earlier, roots = [nodes.withColumn("merged", F.col("node")), *merges]
     for merge in reversed(earlier):
-        onward = merge.join(roots.selectExpr(*scope, "node as merged", "merged as root"), [*scope, "merged"], "left")
+        onward = skew_join(merge, roots.selectExpr(*scope, "node as merged", "merged as root"), [*scope, "merged"], "left")
         roots = onward.selectExpr(*scope, "node", "coalesce(root, merged) as merged")
     roots = materialize(roots, "components")
     components = roots.groupBy(*scope, "merged").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return roots.join(components, [*scope, "merged"]).drop("merged")
+    return skew_join(roots, components, [*scope, "merged"]).drop("merged")
 
 
 def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -58,7 +59,7 @@ def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         onward = strides.selectExpr(*scope, "source as via", "target", "steps as more")
         extended = (
             frontier.withColumnRenamed("target", "via")
-            .join(onward, [*scope, "via"])
+            .transform(skew_join, onward, [*scope, "via"])
             .where("source != target")
             .groupBy(*pair)
             .agg(F.expr("min(struct(steps + more as steps, first_edge)) as best"))
@@ -79,7 +80,7 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     chain, all that are still open are circular.
     """
     nodes = materialize(nodes, "nodes")
-    linked = nodes.join(nodes.selectExpr("node as parent", "true as has_parent"), "parent", "left")
+    linked = skew_join(nodes, nodes.selectExpr("node as parent", "true as has_parent"), "parent", "left")
     pointers = linked.selectExpr(
         "node",
         "case when parent is null then 'rooted' when has_parent is null then 'orphaned' end as status",
@@ -94,5 +95,5 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
             return union_all(done, *settled, still_open.selectExpr("node", "'cycle' as status"))
         settled.append(done)
         ahead = union_all(still_open, *settled).selectExpr("node as via", "status", "last", "depth as more")
-        jumps = still_open.selectExpr("node", "last as via", "depth").join(ahead, "via")
+        jumps = still_open.selectExpr("node", "last as via", "depth").transform(skew_join, ahead, "via")
         pointers = jumps.selectExpr("node", "status", "last", "depth + more as depth")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.ranking import running_count
 from ontoloom.operators.sequential import decide_in_order
 from ontoloom.operators.tables import union_all
@@ -78,4 +79,4 @@ def names_by_counting(rows: DataFrame, scope: Sequence[str], order: Sequence[str
     )
     number = F.expr("coalesce(aggregate(_unavailable, _turn, (at, taken) -> at + if(taken <= at, 1, 0)), _turn)")
     name = F.concat_ws(separator, "wanted_name", F.when(number > 1, number))
-    return members.join(unavailable, [*scope, "_queue"], "left").select(*rows.columns, name.alias("name"))
+    return skew_join(members, unavailable, [*scope, "_queue"], "left").select(*rows.columns, name.alias("name"))

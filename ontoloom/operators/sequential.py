@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import first_per_key, union_all
 from ontoloom.storage.scratch import materialize
 
@@ -45,7 +46,7 @@ def first_come_pairs(claims: DataFrame, scope: Sequence[str], left: str, right:
         winners = materialize(winners, "granted-claims")
         granted.append(winners)
         for side in (left, right):
-            open_claims = open_claims.join(winners, [*scope, side], "left_anti")
+            open_claims = skew_join(open_claims, winners, [*scope, side], "left_anti")
         open_claims = materialize(open_claims, "claims")
         if open_claims.isEmpty():
             return union_all(*granted).select(*claims.columns)

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ontoloom.operators.joins import skew_join
 from ontoloom.storage.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     above, below = threshold.numerator, threshold.denominator
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     by_rarity = (
-        tokens.join(tokens.groupBy("token").count(), "token")
+        skew_join(tokens, tokens.groupBy("token").count(), "token")
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(struct(count, token))).token as tokens"), F.count("*").alias("size"))
     )
@@ -37,15 +38,15 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # If the signature holds the first two shared tokens, ``room`` is the most that the sets can have in common.
     candidates = (
         side(signatures, "left")
-        .join(side(signatures, "right"), "signature")
+        .transform(skew_join, side(signatures, "right"), "signature")
         .where(f"left_id < right_id and least(left_room, right_room) * {above + below} >= (left_size + right_size) * {above}")
         .select("left_id", "right_id")
         .distinct()
     )
     contents = sets.selectExpr("set_id as id", "tokens")
     return (
-        candidates.join(side(contents, "left"), "left_id")
-        .join(side(contents, "right"), "right_id")
+        skew_join(candidates, side(contents, "left"), "left_id")
+        .transform(skew_join, side(contents, "right"), "right_id")
         .withColumn("shared", F.size(F.array_intersect("left_tokens", "right_tokens")))
         .withColumn("either", F.expr("size(left_tokens) + size(right_tokens) - shared"))
         .where(f"shared * {below} >= either * {above}")

@@ -34,9 +34,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, even if it holds spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def expand_rows(rows: DataFrame, expand: Callable[[Iterable[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

@@ -14,6 +14,7 @@ from ontoloom.functions.rules import first_match
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import OPTION_NAMES, VALIDATION_SWITCHES
 from ontoloom.operators.digests import unordered_digest
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.publishing.rendering import DEFAULT_SOURCE, render_fragments
 from ontoloom.session import concurrently, stage
@@ -113,7 +114,7 @@ class Conversion:
         if schema:
             writers.append(lambda: write_ntriples(schema_triples(self.model), f"{folder}/schema", "ontology_id"))
         if self.catalog is not None:
-            used = self.catalog.join(self.model.runs, "lakehouse_id", "left_semi")
+            used = skew_join(self.catalog, self.model.runs.select("lakehouse_id").distinct(), "lakehouse_id", "left_semi")
             writers.append(lambda: write_snapshots(used, f"{folder}/catalog"))
         report, *_ = concurrently(self.spark, *writers)
         return report

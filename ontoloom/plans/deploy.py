@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.binding.diagnostics import blocks_publication
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.plans.convert import Conversion
 from ontoloom.publishing import envelopes, folders
@@ -29,7 +30,7 @@ def _with_outcome(builds: DataFrame, turn: Column) -> DataFrame:
     """Add the ``outcome``: a build's ``obstacle``, if any. Of the others that aim at one item, the last by ``turn`` wins."""
     aimed = builds.withColumns({"aim": F.struct(*_NAME, "live_id"), "turn": turn})
     winners = aimed.where("obstacle is null").groupBy("aim").agg(F.max("turn").alias("last_turn"))
-    return aimed.join(winners, "aim", "left").selectExpr(
+    return skew_join(aimed, winners, "aim", "left").selectExpr(
         *builds.columns,
         """case when obstacle is not null then obstacle
                 when turn < last_turn then 'superseded'
@@ -45,7 +46,7 @@ def _publish(builds: DataFrame, files: DataFrame, new_folders: DataFrame, live:
     """
     carried = carried_tags(builds.where("live_id is not null").select(PAIR), files, live.files)
     items = builds.withColumn("definition_id", F.coalesce("live_id", F.xxhash64(*_NAME)))
-    own_files = files.withColumnRenamed("definition_id", "build_id").join(items.select(*PAIR, "definition_id", "display_name"), "build_id")
+    own_files = files.withColumnRenamed("definition_id", "build_id").transform(skew_join, items.select(*PAIR, "definition_id", "display_name"), "build_id")
     published = envelopes.with_display_name(with_carried_tags(own_files, carried)).select(FILE_COLUMNS)
     store.upsert(Workspaces(items, published, new_folders), live)
     return carried
@@ -67,9 +68,9 @@ def _judge_builds(builds: DataFrame, files: DataFrame, live: Workspaces) -> Data
     ).otherwise(F.col("found_folder_id"))
     return (
         gated.join(resolved, "definition_id", "left")
-        .join(_namesakes(live.items), _NAME, "left")
+        .transform(skew_join, _namesakes(live.items), _NAME, "left")
         .withColumn("place", F.struct(*_NAME, "found_folder_id"))
-        .join(alone_in_folder, "place", "left")
+        .transform(skew_join, alone_in_folder, "place", "left")
         .withColumn("target", F.expr("case when candidates = 1 then first when status in ('root', 'found') then alone end"))
         .withColumn("asked_folder_id", asked_folder)
         .selectExpr(
@@ -125,8 +126,8 @@ def _judge_conversions(conversion: Conversion, lakehouses: DataFrame, live: Work
     return (
         conversion.requests.selectExpr("ontology_id", "name as display_name", "lakehouse_id", "refusal")
         .join(states, "ontology_id", "left")
-        .join(lakehouses.select("lakehouse_id", "workspace_id"), "lakehouse_id", "left")
-        .join(_namesakes(live.items), _NAME, "left")
+        .transform(skew_join, lakehouses.select("lakehouse_id", "workspace_id"), "lakehouse_id", "left")
+        .transform(skew_join, _namesakes(live.items), _NAME, "left")
         .selectExpr(
             "ontology_id as build_id",
             *_NAME,
@@ -162,7 +163,7 @@ def convert_and_publish(
 
     decided, fragments = concurrently(store.spark, decide, lambda: render_fragments(conversion.model, lakehouses, source_formula))
     published = decided.where(_PUBLISHED)
-    wanted = fragments.join(published.selectExpr("build_id as ontology_id"), "ontology_id", "left_semi")
+    wanted = skew_join(fragments, published.selectExpr("build_id as ontology_id"), "ontology_id", "left_semi")
     files = materialize(assemble_files(wanted).withColumnRenamed("ontology_id", "definition_id"), "definition-files")
     _publish(published, files, live.folders.limit(0), live, store)
 

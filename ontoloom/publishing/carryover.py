@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.sequential import first_come_pairs
 from ontoloom.sources.definition_text import path_order, tagged_objects
 
@@ -15,12 +16,12 @@ def namesake_pairs(definitions: DataFrame) -> DataFrame:
         definitions.where(F.col("stage") == stage).select("workspace_id", "display_name", F.col("definition_id").alias(f"{stage}_id"))
         for stage in ("build", "live")
     )
-    return builds.join(live, ["workspace_id", "display_name"]).select(PAIR)
+    return skew_join(builds, live, ["workspace_id", "display_name"]).select(PAIR)
 
 
 def for_side(rows: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
     """``rows`` of definitions, once for every pair in which their definition is the given ``side``."""
-    return rows.withColumnRenamed("definition_id", side).join(pairs, side)
+    return rows.withColumnRenamed("definition_id", side).transform(skew_join, pairs, side)
 
 
 def carried_tags(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def carried_tags(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame
     """
 
     def objects(files: DataFrame, side: str) -> DataFrame:
-        involved = files.join(pairs.select(F.col(side).alias("definition_id")), "definition_id", "left_semi")
+        involved = skew_join(files, pairs.select(F.col(side).alias("definition_id")), "definition_id", "left_semi")
         return for_side(tagged_objects(involved), pairs, side)
 
     place = [*PAIR, "file_path", "object_path"]
@@ -50,7 +51,7 @@ def _swaps_by_line(files: DataFrame, carried: DataFrame) -> DataFrame:
     file = [*PAIR, "file_path"]
     sizes = carried.groupBy(PAIR).agg(F.collect_set(F.length("new_tag")).alias("sizes"))
     stretches = (
-        files.join(sizes, PAIR)
+        skew_join(files, sizes, PAIR)
         .select(*file, "sizes", F.posexplode(F.split("body", "\n")).alias("line_index", "line"))
         .where("octet_length(line) >= array_min(sizes)")
         .withColumn("word", F.explode(F.split("line", r"\s")))
@@ -60,7 +61,7 @@ def _swaps_by_line(files: DataFrame, carried: DataFrame) -> DataFrame:
         .selectExpr(*file, "line_index", "substr(word, start, size) as new_tag")
     )
     lines = (
-        stretches.join(carried.select(*PAIR, "new_tag", "old_tag"), [*PAIR, "new_tag"])
+        skew_join(stretches, carried.select(*PAIR, "new_tag", "old_tag"), [*PAIR, "new_tag"])
         .repartition(*file)
         .groupBy(*file, "line_index")
         .agg(F.expr("map_from_entries(sort_array(collect_set(struct(new_tag, old_tag)), false)) as tags"))

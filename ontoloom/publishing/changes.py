@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ontoloom.binding.entities import DEFAULT_SCHEMA
 from ontoloom.binding.keys import TABLE
 from ontoloom.functions.types import logical_type
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.publishing.carryover import PAIR, carried_tags, for_side, with_carried_tags
 from ontoloom.sources.definition_text import column_bindings, name_in_folder
@@ -75,11 +76,11 @@ def audit_bindings(items: DataFrame, files: DataFrame, catalog: DataFrame) -> Da
     known = catalog.fillna({"table_schema": DEFAULT_SCHEMA})
     tables = known.groupBy(TABLE).agg((F.count("column_name") > 0).alias("is_readable"))
     columns = known.groupBy(*TABLE, "column_name").agg(F.collect_set(logical_type("data_type")).alias("types"))
-    bindings = column_bindings(files.join(items, "definition_id", "left_semi"))
+    bindings = column_bindings(skew_join(files, items, "definition_id", "left_semi"))
     return (
-        bindings.join(items.select("definition_id", "lakehouse_id"), "definition_id")
-        .join(tables, TABLE, "left")
-        .join(columns, [*TABLE, "column_name"], "left")
+        skew_join(bindings, items.select("definition_id", "lakehouse_id"), "definition_id")
+        .transform(skew_join, tables, TABLE, "left")
+        .transform(skew_join, columns, [*TABLE, "column_name"], "left")
         .selectExpr(
             *bindings.columns,
             """case when is_readable is null then 'table_missing'

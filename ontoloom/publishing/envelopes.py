@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ontoloom.functions.text import replaced
+from ontoloom.operators.joins import skew_join
 from ontoloom.sources.definition_text import path_order
 
 
@@ -33,7 +34,7 @@ def with_display_name(files: DataFrame) -> DataFrame:
 
 def request_parts(builds: DataFrame, files: DataFrame) -> DataFrame:
     """Each file of the ``builds`` as the ``payload`` that a publish request carries."""
-    named = with_display_name(files.join(builds.select("definition_id", "display_name"), "definition_id"))
+    named = with_display_name(skew_join(files, builds.select("definition_id", "display_name"), "definition_id"))
     return named.select(
         F.col("definition_id").alias("build_id"),
         "file_path",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.functions.text import folded, trimmed
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
 
@@ -32,7 +33,7 @@ def folder_paths(folders: DataFrame) -> DataFrame:
             "workspace_id", "folder_id as next_id", "struct(visited, names, next_id, ending) as rest"
         )
         finished.append(walks.where("ending is not null"))
-        longer = unfinished.join(onward, ["workspace_id", "next_id"], "left").withColumn(
+        longer = skew_join(unfinished, onward, ["workspace_id", "next_id"], "left").withColumn(
             "all_visited", F.expr("coalesce(array_union(visited, rest.visited), visited)")
         )
         walks = longer.selectExpr(
@@ -65,7 +66,7 @@ def _descend(walks: DataFrame, children: DataFrame) -> DataFrame:
                     when size(children) = 1 then map_values(children)[0]
                     else try_element_at(children, segments[matched]) end as child"""
     return (
-        placed.join(children, "place", "left")
+        skew_join(placed, children, "place", "left")
         .selectExpr("*", child)
         .selectExpr(
             "* except (place, children, child, folder_id, matched, status)",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.session import concurrently
 from ontoloom.sinks.tables import write_table
@@ -43,7 +44,7 @@ class ItemStore:
         if current is None:
             return None
         items = self.spark.read.parquet(f"{current}/items")
-        files = self._from_every_version("files").join(items, ["definition_id", "version"], "left_semi")
+        files = self._from_every_version("files").transform(skew_join, items, ["definition_id", "version"], "left_semi")
         return Workspaces(items, files.select(FILE_COLUMNS), self.spark.read.parquet(f"{current}/folders"))
 
     def backups(self) -> DataFrame:
@@ -60,7 +61,7 @@ class ItemStore:
         """
         stored = self.read()
         unseen = live.items if stored is None else live.items.join(stored.items, "definition_id", "left_anti")
-        unseen_files = live.files.join(unseen, "definition_id", "left_semi").select(FILE_COLUMNS)
+        unseen_files = skew_join(live.files, unseen, "definition_id", "left_semi").select(FILE_COLUMNS)
         known_files = unseen_files if stored is None else union_all(unseen_files, stored.files)
 
         with self.versions.new_version() as path:
@@ -68,8 +69,8 @@ class ItemStore:
             def stamped(rows: DataFrame, columns: list[str]) -> DataFrame:
                 return rows.select(*columns, F.lit(path.rpartition("/")[2]).alias("version"))
 
-            replaced = known_files.join(changes.items, "definition_id", "left_semi")
-            files = union_all(changes.files, unseen_files.join(changes.items, "definition_id", "left_anti"))
+            replaced = skew_join(known_files, changes.items, "definition_id", "left_semi")
+            files = union_all(changes.files, skew_join(unseen_files, changes.items, "definition_id", "left_anti"))
             items = [stamped(changes.items, ITEM_COLUMNS), *([stored.items] if stored else []), stamped(live.items, ITEM_COLUMNS)]
             folders = [*([stored.folders] if stored else []), live.folders, changes.folders]
             concurrently(

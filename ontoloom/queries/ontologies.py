@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ontoloom.binding.tables import select_entities
 from ontoloom.ontology import annotations, elements, headers, reports, vocabulary
 from ontoloom.ontology.model import SourceModel
+from ontoloom.operators.joins import skew_join
 from ontoloom.plans.predict import predict_subject_areas
 from ontoloom.sources.tables import Tables
 from ontoloom.storage.scratch import fresh_path
@@ -89,14 +90,14 @@ def humanize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable name for every column name in each ontology's lakehouse, using the ontology's acronyms."""
     tables = Tables(spark, data_dir)
     names = tables["catalog_columns"].select("lakehouse_id", "column_name").dropna().distinct()
-    columns = names.join(tables["ontologies"], "lakehouse_id").select("ontology_id", "column_name")
+    columns = skew_join(names, tables["ontologies"], "lakehouse_id").select("ontology_id", "column_name")
     return vocabulary.with_human_name(columns, F.col("column_name"), source_model(tables).acronyms)
 
 
 def fk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column that a join condition mentions, the column names to try, in order, and its property name."""
     source = source_model(Tables(spark, data_dir))
-    named = vocabulary.with_foreign_key_candidates(source.foreign_key_names.join(source.ontologies, "ontology_id"))
+    named = vocabulary.with_foreign_key_candidates(skew_join(source.foreign_key_names, source.ontologies, "ontology_id"))
     candidates = (f"get(candidates, {index}) as candidate_{index + 1}" for index in range(3))
     return named.selectExpr("ontology_id", "fk", *candidates, "property_name")
 

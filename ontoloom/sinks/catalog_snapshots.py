@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoloom.functions.text import folded
+from ontoloom.operators.joins import skew_join
 from ontoloom.sources.catalog_exports import parse_snapshots
 from ontoloom.sources.tables import read_lines
 
@@ -41,7 +42,7 @@ def write_snapshots(catalog: DataFrame, path: str, lakehouses: DataFrame | None
             sql_endpoint as sqlEndpoint, schema_enabled as schemaEnabled"""
     entry = "struct(table_schema as schema, table_name as name, if(size(columns) > 0, columns, null) as columns)"
     documents = (
-        tables.join(headers, "lakehouse_id")
+        skew_join(tables, headers, "lakehouse_id")
         .withColumn("document", F.expr("struct(lakehouse_id, pmod(xxhash64(table_schema, table_name), documents) as part)"))
         .groupBy("document", F.expr(f"struct({identity}) as lakehouse"))
         .agg(F.expr(f"sort_array(collect_list({entry})) as tables"))
