@@ -1,6 +1,6 @@
 """From object properties to relationships: their ends, their foreign-key columns and their names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, RUN
@@ -92,6 +92,7 @@ def _with_owner(wishes: DataFrame, properties: DataFrame) -> DataFrame:
     """Add the data property that is the foreign key's ``owner``, and whether one has ``taken`` a column it could use.
 
     The owner is the first bound property with ``fk`` as its physical name, else the first whose column is a candidate.
+    A spare key has no owner, since it is only wanted for a column of its own.
     """
     known_as = properties.where("reason is null").withColumn("physical_key", folded("physical_name")).selectExpr(
         *CLASS,
@@ -102,15 +103,17 @@ def _with_owner(wishes: DataFrame, properties: DataFrame) -> DataFrame:
         "*", "posexplode(concat(array(physical_key), array_union(candidates, array(matched_column)))) as (place, probe)"
     )
     found = probes.withColumn("by_column", F.col("place") > 0).join(known_as, [*CLASS, "by_column", "probe"], "left")
-    of_wish = f"over (partition by {', '.join([*CLASS, *_WISH])})"
-    owns = "property is not null and place <= size(candidates)"
-    described = found.repartition(*CLASS).selectExpr(
-        *wishes.columns,
-        "place",
-        f"(min(if({owns}, struct(by_column, property), null)) {of_wish}).property as owner",
-        f"bool_or(by_column and property is not null) {of_wish} as taken",
+    of_wish = Window.partitionBy(*CLASS, *_WISH).orderBy("place")
+    whole = of_wish.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    owns = "not is_spare and property is not null and place <= size(candidates)"
+    described = found.repartition(*CLASS).withColumns(
+        {
+            "owner": F.expr(f"min(if({owns}, struct(by_column, property), null))").over(whole)["property"],
+            "taken": F.expr("bool_or(by_column and property is not null)").over(whole),
+            "is_first": F.row_number().over(of_wish) == 1,
+        }
     )
-    return described.where("place = 0")
+    return described.where("is_first")
 
 
 def _proposals(links: DataFrame, names: DataFrame, properties: DataFrame, index: DataFrame) -> DataFrame:

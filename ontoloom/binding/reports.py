@@ -134,3 +134,24 @@ def reachable_entities(model: BoundModel) -> DataFrame:
     return shortest_paths(edges, RUN).selectExpr(
         *RUN, "source as from_entity", "target as to_entity", "steps as joins", "first_edge as first_relationship"
     )
+
+
+def entity_sizes(model: BoundModel) -> DataFrame:
+    """Each entity with its table and key, its properties by origin, those that were skipped, and its relationships."""
+    members = union_all(
+        model.columns.where("exposed").select(*CLASS, "origin"),
+        model.data_properties.where("reason is not null").selectExpr(*CLASS, "true as is_skipped"),
+        model.foreign_keys.where("not is_spare and reason is null").selectExpr(
+            *RUN, "stack(2, class_iri, true, range_iri, false) as (class_iri, is_source)"
+        ),
+    )
+    counts = {
+        "properties": "count(origin)",
+        "foreign_key_properties": "count_if(origin = 'fk')",
+        "unmapped_properties": "count_if(origin = 'unmapped')",
+        "skipped_properties": "count_if(is_skipped)",
+        "outgoing_relationships": "count_if(is_source)",
+        "incoming_relationships": "count_if(not is_source)",
+    }
+    sizes = members.groupBy(CLASS).agg(*(F.expr(f"{count} as {name}") for name, count in counts.items()))
+    return model.bound_entities.join(sizes, CLASS).select(*RUN, "entity", "table_schema", "table_name", "key_property", *counts)

@@ -1,6 +1,6 @@
 """The options of a conversion. A request table has them as columns, so each ontology can have its own."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ def policy_switches(policy: str) -> dict[str, bool]:
 class BindOptions:
     """One set of options for all the ontologies of a job. The README explains each."""
 
+    display_name: str | None = None
+    vocab_ns: str | None = None
     search_schemas: tuple[str, ...] = ()
     include_entities: tuple[str, ...] = ()
     exclude_entities: tuple[str, ...] = ()
@@ -39,21 +41,24 @@ class BindOptions:
     allow_any_key_type: bool = False
     property_descriptions: bool = True
     property_annotations: bool = True
-    entity_naming: str = "local"
-    column_naming: str = "label"
+    entity_naming: str = field(default="local", metadata={"choices": ("local", "label")})
+    column_naming: str = field(default="label", metadata={"choices": ("label", "physical")})
 
     def __post_init__(self):
-        if self.entity_naming not in ("local", "label"):
-            raise ValueError(f"entity_naming must be local or label, not {self.entity_naming!r}")
-        if self.column_naming not in ("label", "physical"):
-            raise ValueError(f"column_naming must be label or physical, not {self.column_naming!r}")
+        for option in fields(self):
+            value, choices = getattr(self, option.name), option.metadata.get("choices")
+            if choices and value not in choices:
+                raise ValueError(f"{option.name} must be {' or '.join(choices)}, not {value!r}")
 
     def as_columns(self) -> dict[str, Column]:
+        """The ``OPTION_NAMES`` as columns of a request table."""
+        values = {name: getattr(self, name) for name in OPTION_NAMES}
         return {
             name: F.lit(value) if isinstance(value, bool | str) else F.lit(list(value)).cast("array<string>")
-            for name, value in asdict(self).items()
+            for name, value in values.items()
         }
 
 
-OPTION_NAMES = list(asdict(BindOptions()))
+# The options that steer binding, as opposed to those that override what an ontology says about itself.
+OPTION_NAMES = [each.name for each in fields(BindOptions) if each.default is not None]
 STRICT = BindOptions(**policy_switches("strict"))

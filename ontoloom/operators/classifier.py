@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.operators.joins import skew_join
+from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
 
 # How much more a label's own feature frequencies count than the overall ones that smooth them (Jelinek and Mercer).
@@ -21,21 +22,19 @@ def predict_labels(items: DataFrame, keys: Sequence[str], features: DataFrame, e
     from, repeated as often as it should count. An item without a known feature gets the commonest label.
     """
     weighted = materialize(examples.groupBy(*keys, "label").agg(F.count("*").alias("weight")), "examples")
-    priors = weighted.groupBy("label").agg(F.sum("weight").alias("examples"))
-    counts = materialize(features.join(weighted, list(keys)).groupBy("feature", "label").agg(F.sum("weight").alias("uses")), "counts")
-    commonest = priors.agg(F.min_by("label", F.struct(-F.col("examples"), "label"))).scalar()
-    all_uses = counts.agg(F.sum("uses")).scalar()
-
-    lift = (F.col("uses") / F.col("label_uses")) / (F.col("feature_uses") / all_uses)
-    model = (
-        skew_join(counts, counts.groupBy("label").agg(F.sum("uses").alias("label_uses")).join(priors, "label"), "label")
-        .join(counts.groupBy("feature").agg(F.sum("uses").alias("feature_uses")), "feature")
-        .select(
-            "feature",
-            "label",
-            (F.log("examples") * _MILLIONTHS).cast("long").alias("prior"),
-            (F.log1p(lift * _OWN_FREQUENCY_WEIGHT) * _MILLIONTHS).cast("long").alias("evidence"),
-        )
+    counts = features.join(weighted, list(keys)).groupBy("feature", "label").agg(F.sum("weight").alias("uses"))
+    counts = materialize(counts, "feature-counts")
+    totals = union_all(weighted, counts).groupBy("label").agg(F.sum("weight").alias("examples"), F.sum("uses").alias("label_uses"))
+    labels = materialize(totals, "labels")
+    commonest, all_uses = labels.selectExpr("min_by(label, struct(-examples, label))", "sum(label_uses)").first()
+
+    lift = (F.col("uses") / F.col("label_uses")) / (F.col("feature_uses") / F.lit(all_uses))
+    model = skew_join(counts, labels, "label").withColumn("feature_uses", F.sum("uses").over(Window.partitionBy("feature")))
+    model = model.select(
+        "feature",
+        "label",
+        (F.log("examples") * _MILLIONTHS).cast("long").alias("prior"),
+        (F.log1p(lift * _OWN_FREQUENCY_WEIGHT) * _MILLIONTHS).cast("long").alias("evidence"),
     )
     best = (
         skew_join(features, model, "feature")
@@ -44,7 +43,7 @@ def predict_labels(items: DataFrame, keys: Sequence[str], features: DataFrame, e
         .groupBy(*keys)
         .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted"))
     )
-    return skew_join(items, best, list(keys), "left").withColumn("predicted", F.coalesce("predicted", commonest))
+    return skew_join(items, best, list(keys), "left").withColumn("predicted", F.coalesce("predicted", F.lit(commonest)))
 
 
 def held_out_accuracy(predictions: DataFrame, known: str, predicted: str) -> DataFrame:

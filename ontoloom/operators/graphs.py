@@ -10,6 +10,9 @@ from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
 
+# How many tables of results a long search piles up before it writes them as one, to keep its plans small.
+_PASSES_PER_COMPACTION = 8
+
 
 def connected_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each ``node`` with the smallest node (``component``) and the ``component_size`` of its component.
@@ -53,7 +56,9 @@ def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     known = strides = frontier = materialize(direct, "paths")
     edge_count = frontier_size = frontier.count()
     reach = stride = 1
-    while frontier_size:
+    for passes in count(1):
+        if not frontier_size:
+            return known
         if frontier_size <= edge_count:
             strides, stride = known, reach
         onward = strides.selectExpr(*scope, "source as via", "target", "steps as more")
@@ -69,7 +74,8 @@ def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         known, reach = union_all(known, found), reach + stride
         frontier = found.where(F.col("steps") == reach)
         frontier_size = frontier.count()
-    return known
+        if passes % _PASSES_PER_COMPACTION == 0:
+            known = materialize(known, "paths")
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:

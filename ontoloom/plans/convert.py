@@ -1,5 +1,6 @@
 """Conversion: bind a batch of ontologies, and write the result with its logs and a report."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from ontoloom.binding.schema_graph import schema_triples
 from ontoloom.functions.rules import first_match
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import OPTION_NAMES, VALIDATION_SWITCHES
+from ontoloom.ontology.standard_terms import with_full_terms
 from ontoloom.operators.digests import unordered_digest
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
@@ -36,6 +38,16 @@ BINDING_TABLES = {
 }
 
 
+@dataclass(frozen=True, kw_only=True)
+class Outputs:
+    """What a conversion writes besides its logs, the catalog it used and its report."""
+
+    bindings: bool = True
+    schema: bool = True
+    # Spell out standard terms such as ``rdf:type`` in the schema triples, as other RDF tools expect.
+    full_iris: bool = False
+
+
 def write_binding_table(model: BoundModel, name: str, folder: str) -> DataFrame:
     """Write one of the ``BINDING_TABLES`` to ``folder`` and return it."""
     if name == "properties":
@@ -104,21 +116,25 @@ class Conversion:
     def findings(self) -> DataFrame:
         return materialize(diagnostics.findings(self.model), "findings")
 
-    def write(self, folder: str, *, bindings: bool = True, schema: bool = True) -> DataFrame:
+    def write(self, folder: str, outputs: Outputs) -> DataFrame:
         """Write the conversion to an unused ``folder`` and return its report, which has a row per request."""
         writers = [
-            lambda: self._write_report(folder, bindings),
+            lambda: self._write_report(folder, outputs.bindings),
             lambda: write_skip_log(self.skips.drop("policy"), folder),
             lambda: write_csv(self.findings.drop("policy"), f"{folder}/findings_csv"),
         ]
-        if schema:
-            writers.append(lambda: write_ntriples(schema_triples(self.model), f"{folder}/schema", "ontology_id"))
+        if outputs.schema:
+            writers.append(lambda: self._write_schema(f"{folder}/schema", outputs.full_iris))
         if self.catalog is not None:
             used = skew_join(self.catalog, self.model.runs.select("lakehouse_id").distinct(), "lakehouse_id", "left_semi")
             writers.append(lambda: write_snapshots(used, f"{folder}/catalog"))
         report, *_ = concurrently(self.spark, *writers)
         return report
 
+    def _write_schema(self, folder: str, full_iris: bool) -> None:
+        triples = schema_triples(self.model)
+        write_ntriples(with_full_terms(triples) if full_iris else triples, folder, "ontology_id")
+
     def _write_bindings(self, folder: str) -> DataFrame:
         """Write the binding tables and return each ontology's fingerprint of what was written."""
         tables = concurrently(self.spark, *(partial(write_binding_table, self.model, name, folder) for name in BINDING_TABLES))
@@ -146,27 +162,17 @@ class Conversion:
 
 
 def convert(
-    ontologies: DataFrame,
-    triples: DataFrame,
-    catalog: DataFrame | None,
-    output: str,
-    *,
-    bindings: bool = True,
-    schema: bool = True,
+    ontologies: DataFrame, triples: DataFrame, catalog: DataFrame | None, output: str, outputs: Outputs = Outputs()
 ) -> DataFrame:
-    """Convert every ontology under its own options into a new version of ``output``, and return the report.
-
-    ``bindings`` and ``schema`` choose whether binding tables and schema triples are written. The skip and finding
-    logs, the catalog that was used and the report always are.
-    """
+    """Convert every ontology under its own options into a new version of ``output``, and return the report."""
     with VersionedFolder(triples.sparkSession, output).new_version() as folder:
-        return Conversion(ontologies, triples, catalog).write(folder, bindings=bindings, schema=schema)
+        return Conversion(ontologies, triples, catalog).write(folder, outputs)
 
 
 def convert_without_catalog(ontologies: DataFrame, triples: DataFrame, output: str) -> DataFrame:
     """:func:`convert` as if no request had a lakehouse, guessing tables, columns and types from the ontology."""
     unverified = {"lakehouse_id": F.lit(None).cast("long"), **{switch: F.lit(False) for switch in VALIDATION_SWITCHES}}
-    return convert(ontologies.withColumns(unverified), triples, None, output, schema=False)
+    return convert(ontologies.withColumns(unverified), triples, None, output, Outputs(schema=False))
 
 
 def render_definitions(

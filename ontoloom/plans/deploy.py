@@ -11,8 +11,8 @@ from ontoloom.publishing import envelopes, folders
 from ontoloom.publishing.carryover import PAIR, carried_tags, with_carried_tags
 from ontoloom.publishing.changes import entity_changes
 from ontoloom.publishing.gate import with_verdict
-from ontoloom.publishing.rendering import DEFAULT_SOURCE, assemble_files, render_fragments
-from ontoloom.publishing.store import FILE_COLUMNS, ItemStore, Workspaces
+from ontoloom.publishing.rendering import DEFAULT_SOURCE, as_definition_files, render_fragments
+from ontoloom.publishing.store import ItemStore, Workspaces
 from ontoloom.session import concurrently
 from ontoloom.storage.scratch import materialize
 from ontoloom.storage.versions import VersionedFolder
@@ -47,7 +47,7 @@ def _publish(builds: DataFrame, files: DataFrame, new_folders: DataFrame, live:
     carried = carried_tags(builds.where("live_id is not null").select(PAIR), files, live.files)
     items = builds.withColumn("definition_id", F.coalesce("live_id", F.xxhash64(*_NAME)))
     own_files = files.withColumnRenamed("definition_id", "build_id").transform(skew_join, items.select(*PAIR, "definition_id", "display_name"), "build_id")
-    published = envelopes.with_display_name(with_carried_tags(own_files, carried)).select(FILE_COLUMNS)
+    published = envelopes.with_display_name(with_carried_tags(own_files, carried))
     store.upsert(Workspaces(items, published, new_folders), live)
     return carried
 
@@ -164,7 +164,7 @@ def convert_and_publish(
     decided, fragments = concurrently(store.spark, decide, lambda: render_fragments(conversion.model, lakehouses, source_formula))
     published = decided.where(_PUBLISHED)
     wanted = skew_join(fragments, published.selectExpr("build_id as ontology_id"), "ontology_id", "left_semi")
-    files = materialize(assemble_files(wanted).withColumnRenamed("ontology_id", "definition_id"), "definition-files")
+    files = materialize(as_definition_files(wanted), "definition-files")
     _publish(published, files, live.folders.limit(0), live, store)
 
     fates = entity_changes(published.select(PAIR), files, live.files)

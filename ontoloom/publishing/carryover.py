@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.sequential import first_come_pairs
-from ontoloom.sources.definition_text import path_order, tagged_objects
+from ontoloom.sources.definition_text import in_pieces, path_order, tagged_objects
 
 PAIR = ["build_id", "live_id"]
 
+_TEXT = [*PAIR, "file_path", "piece"]
+
 
 def namesake_pairs(definitions: DataFrame) -> DataFrame:
     """Each build with every live item that has its name in its workspace."""
@@ -35,7 +37,7 @@ def carried_tags(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame
         return for_side(tagged_objects(involved), pairs, side)
 
     place = [*PAIR, "file_path", "object_path"]
-    turn = F.struct(~F.col("file_path").startswith("tables/"), path_order(), "line_no")
+    turn = F.struct(~F.col("file_path").startswith("tables/"), path_order(), "piece", "line_no")
     new = objects(build_files, "build_id").select(*place, F.col("tag").alias("new_tag"), turn.alias("turn"))
     old = objects(live_files, "live_id").select(*place, F.col("tag").alias("old_tag"))
     claims = new.join(old, place).where("new_tag != old_tag")
@@ -45,32 +47,37 @@ def carried_tags(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame
 def _swaps_by_line(files: DataFrame, carried: DataFrame) -> DataFrame:
     """Per file, ``swaps``: for each line up to the last that mentions a carried tag, the mapping of those it does.
 
-    A large item has too many tags to hand to each of its files. Instead, every stretch of a line that has no white
-    space and the length of one of the pair's tags is looked up by a join.
+    A large item has too many tags to hand to each of its files. Instead a join looks up every stretch of a word that
+    could be one: it has the length of some of the pair's tags, and sorts between the first and the last of those.
     """
-    file = [*PAIR, "file_path"]
-    sizes = carried.groupBy(PAIR).agg(F.collect_set(F.length("new_tag")).alias("sizes"))
+    shapes = (
+        carried.groupBy(*PAIR, F.length("new_tag").alias("size"))
+        .agg(F.min("new_tag").alias("first_tag"), F.max("new_tag").alias("last_tag"))
+        .groupBy(PAIR)
+        .agg(F.collect_list(F.struct("size", "first_tag", "last_tag")).alias("shapes"), F.min("size").alias("shortest"))
+    )
     stretches = (
-        skew_join(files, sizes, PAIR)
-        .select(*file, "sizes", F.posexplode(F.split("body", "\n")).alias("line_index", "line"))
-        .where("octet_length(line) >= array_min(sizes)")
+        skew_join(files, shapes, PAIR)
+        .select(*_TEXT, "shapes", "shortest", F.posexplode(F.split("body", "\n")).alias("line_index", "line"))
+        .where("octet_length(line) >= shortest")
         .withColumn("word", F.explode(F.split("line", r"\s")))
-        .withColumn("size", F.explode("sizes"))
+        .select("*", F.inline("shapes"))
         .where("length(word) >= size")
         .withColumn("start", F.expr("explode(sequence(1, length(word) - size + 1))"))
-        .selectExpr(*file, "line_index", "substr(word, start, size) as new_tag")
+        .withColumn("new_tag", F.expr("substr(word, start, size)"))
+        .where("new_tag between first_tag and last_tag")
     )
     lines = (
         skew_join(stretches, carried.select(*PAIR, "new_tag", "old_tag"), [*PAIR, "new_tag"])
-        .repartition(*file)
-        .groupBy(*file, "line_index")
+        .repartition(*_TEXT)
+        .groupBy(*_TEXT, "line_index")
         .agg(F.expr("map_from_entries(sort_array(collect_set(struct(new_tag, old_tag)), false)) as tags"))
     )
-    edits = lines.groupBy(file).agg(
+    edits = lines.groupBy(_TEXT).agg(
         F.expr("array_sort(collect_list(struct(line_index, tags)), (a, b) -> a.line_index - b.line_index) as edits")
     )
     return edits.selectExpr(
-        *file,
+        *_TEXT,
         """flatten(transform(edits, (edit, i) -> concat(
             array_repeat(cast(null as map<string, string>), edit.line_index - coalesce(get(edits, i - 1).line_index + 1, 0)),
             array(edit.tags)))) as swaps""",
@@ -91,5 +98,6 @@ def _swapped(line: Column, tags: Column) -> Column:
 def with_carried_tags(files: DataFrame, carried: DataFrame) -> DataFrame:
     """The build ``files`` of each pair, with every occurrence of a ``new_tag`` in the ``body`` replaced."""
     rewritten = F.array_join(F.zip_with(F.split("body", "\n"), "swaps", _swapped), "\n")
-    with_swaps = files.join(_swaps_by_line(files, carried), [*PAIR, "file_path"], "left")
+    pieces = in_pieces(files)
+    with_swaps = pieces.join(_swaps_by_line(pieces, carried), _TEXT, "left")
     return with_swaps.withColumn("body", F.coalesce(rewritten, "body")).drop("swaps")

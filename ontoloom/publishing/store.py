@@ -1,6 +1,7 @@
 """The store of published items."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.session import concurrently
 from ontoloom.sinks.tables import write_table
+from ontoloom.sources.definition_text import PIECE, in_pieces, joined_pieces
 from ontoloom.sources.tables import SCHEMAS
 from ontoloom.storage.versions import VersionedFolder
 
 ITEM_COLUMNS = ["definition_id", "workspace_id", "display_name", "lakehouse_id", "folder_id"]
-FILE_COLUMNS = ["definition_id", "file_path", "body"]
 
-_STORED_FILES = f"{SCHEMAS['definition_files']}, version string"
+_FILE_COLUMNS = [*PIECE, "body"]
+_FILE_SCHEMA = f"{SCHEMAS['definition_files']}, piece string, version string"
 
 
 @dataclass(frozen=True)
@@ -39,50 +41,50 @@ class ItemStore:
         self.versions = VersionedFolder(spark, root)
 
     def read(self) -> Workspaces | None:
-        """What the store holds, or None before its first deployment."""
+        """What the store holds, or None before its first deployment. Large files may come in pieces."""
         current = self.versions.current()
         if current is None:
             return None
         items = self.spark.read.parquet(f"{current}/items")
-        files = self._from_every_version("files").transform(skew_join, items, ["definition_id", "version"], "left_semi")
-        return Workspaces(items, files.select(FILE_COLUMNS), self.spark.read.parquet(f"{current}/folders"))
+        files = skew_join(self._from_every_version("files"), items, ["definition_id", "version"], "left_semi")
+        return Workspaces(items, files.select(_FILE_COLUMNS), self.spark.read.parquet(f"{current}/folders"))
 
     def backups(self) -> DataFrame:
         """The files of every item that was ever replaced, with the ``version`` that replaced them."""
-        return self._from_every_version("backups")
+        return joined_pieces(self._from_every_version("backups"))
 
     def _from_every_version(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_STORED_FILES).parquet(*(f"{path}/{table}" for path in self.versions.history()))
+        return self.spark.read.schema(_FILE_SCHEMA).parquet(*(f"{path}/{table}" for path in self.versions.history()))
 
     def upsert(self, changes: Workspaces, live: Workspaces) -> None:
         """Add the changed items and new folders. An item replaces the one with its id, with all its files.
 
         Whatever ``live`` has that the store lacks is taken over unchanged, so the first deployment fills the store.
         """
-        stored = self.read()
-        unseen = live.items if stored is None else live.items.join(stored.items, "definition_id", "left_anti")
-        unseen_files = skew_join(live.files, unseen, "definition_id", "left_semi").select(FILE_COLUMNS)
-        known_files = unseen_files if stored is None else union_all(unseen_files, stored.files)
+        stored = self.read() or Workspaces(live.items.limit(0), live.files.limit(0), live.folders.limit(0))
+        unseen = live.items.join(stored.items, "definition_id", "left_anti")
 
         with self.versions.new_version() as path:
-
-            def stamped(rows: DataFrame, columns: list[str]) -> DataFrame:
-                return rows.select(*columns, F.lit(path.rpartition("/")[2]).alias("version"))
-
-            replaced = skew_join(known_files, changes.items, "definition_id", "left_semi")
-            files = union_all(changes.files, skew_join(unseen_files, changes.items, "definition_id", "left_anti"))
-            items = [stamped(changes.items, ITEM_COLUMNS), *([stored.items] if stored else []), stamped(live.items, ITEM_COLUMNS)]
-            folders = [*([stored.folders] if stored else []), live.folders, changes.folders]
-            concurrently(
-                self.spark,
-                lambda: write_table(stamped(replaced, FILE_COLUMNS), f"{path}/backups"),
-                lambda: write_table(stamped(files, FILE_COLUMNS), f"{path}/files"),
-                lambda: write_table(_overlaid(items, "definition_id", "workspace_id", "display_name"), f"{path}/items"),
-                lambda: write_table(_overlaid(folders, "folder_id", "workspace_id"), f"{path}/folders"),
-            )
-
-
-def _overlaid(layers: list[DataFrame], key: str, *identity: str) -> DataFrame:
+            version = F.lit(path.rpartition("/")[2]).alias("version")
+
+            def files_of(items: DataFrame, files: DataFrame) -> DataFrame:
+                return skew_join(in_pieces(files), items, "definition_id", "left_semi").select(*_FILE_COLUMNS, version)
+
+            replaced, kept = (unseen.join(changes.items, "definition_id", how) for how in ("left_semi", "left_anti"))
+            tables = {
+                "backups": union_all(files_of(replaced, live.files), files_of(changes.items, stored.files)),
+                "files": union_all(files_of(kept, live.files), in_pieces(changes.files).select(*_FILE_COLUMNS, version)),
+                "items": _overlaid(
+                    [changes.items.select(*ITEM_COLUMNS, version), stored.items, unseen.select(*ITEM_COLUMNS, version)],
+                    "definition_id",
+                    ["workspace_id", "display_name"],
+                ),
+                "folders": _overlaid([stored.folders, live.folders, changes.folders], "folder_id", ["workspace_id"]),
+            }
+            concurrently(self.spark, *(partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items()))
+
+
+def _overlaid(layers: list[DataFrame], key: str, identity: list[str]) -> DataFrame:
     """Per ``key``, the row of the first layer that has one. Fails if one key stands for different ``identity``."""
     rows = union_all(*(layer.withColumn("layer", F.lit(depth)) for depth, layer in enumerate(layers)))
     row, same = F.min_by(F.struct(*layers[0].columns), "layer"), F.min(F.struct(*identity)) == F.max(F.struct(*identity))

@@ -157,3 +157,8 @@ def column_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which entities can be reached from which along bound foreign keys, and with how few joins."""
     return reports.reachable_entities(_model(spark, data_dir)).drop("policy")
+
+
+def entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bound entity's table and key, and how many properties and relationships it kept and lost."""
+    return reports.entity_sizes(_model(spark, data_dir)).drop("policy")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ontoloom.plans import deploy
-from ontoloom.publishing import carryover, changes, folders, gate
+from ontoloom.publishing import carryover, changes, consistency, folders, gate
 from ontoloom.publishing.store import ItemStore, Workspaces
 from ontoloom.sources.definition_text import tagged_objects
 from ontoloom.sources.tables import Tables, empty_table
@@ -20,7 +20,7 @@ def _live_items(tables: Tables) -> DataFrame:
 
 def definition_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects in every definition file, with their lineage tags."""
-    return tagged_objects(Tables(spark, data_dir)["definition_files"])
+    return tagged_objects(Tables(spark, data_dir)["definition_files"]).drop("piece")
 
 
 def definition_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,8 @@ def convert_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = (tables[name] for name in ("ontologies", "triples", "catalog_columns", "lakehouses"))
     live = Workspaces(_live_items(tables), tables["definition_files"], empty_table(spark, "workspace_folders"))
     return deploy.convert_and_publish(*inputs, live, ItemStore(spark, fresh_path(spark, "store")))
+
+
+def definition_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each definition that point to a table, column, entity or other object that it doesn't have."""
+    return consistency.dangling_pointers(Tables(spark, data_dir)["definition_files"])

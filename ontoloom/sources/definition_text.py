@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions.text import replaced, trimmed
 
-FILE = ["definition_id", "file_path"]
+# A row of text is a whole file or, for a file that grows with its model, a ``piece`` made of whole top-level objects.
+PIECE = ["definition_id", "file_path", "piece"]
 
 # The kinds of object that a line can open.
 OBJECT_KINDS = "table column entity property entityRelationship expression namespace relationship partition".split()
@@ -15,6 +16,17 @@ _TAG_LINE = r"(?U)\A\t++lineageTag:\s*+(\S++)\s*+\z"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
+def in_pieces(files: DataFrame) -> DataFrame:
+    """``files`` with the column ``piece``, by which the pieces of a file sort. A whole file is its own only piece."""
+    return files if "piece" in files.columns else files.withColumn("piece", F.lit(""))
+
+
+def joined_pieces(pieces: DataFrame) -> DataFrame:
+    """Whole files, each with its ``body`` in one value."""
+    file = [name for name in pieces.columns if name not in ("piece", "body")]
+    return pieces.groupBy(file).agg(F.expr("array_join(sort_array(collect_list(struct(piece, body))).body, '') as body"))
+
+
 def path_order() -> Column:
     """Sorts file paths segment by segment, so that ``tables/x`` comes before ``tables.txt``."""
     return F.split("file_path", "/")
@@ -29,7 +41,7 @@ def name_in_folder(folder: str) -> Column:
 def _outline(files: DataFrame) -> DataFrame:
     """The ``header`` and ``tag`` lines of each file, with the ``depth`` of the object that each is about."""
     line = F.col("line")
-    lines = files.select(*FILE, F.posexplode(F.split(replaced("body", {"\r": ""}), "\n")).alias("index", "line"))
+    lines = in_pieces(files).select(*PIECE, F.posexplode(F.split(replaced("body", {"\r": ""}), "\n")).alias("index", "line"))
     is_tag = line.contains("lineageTag:") & line.rlike(_TAG_LINE)
     marked = lines.where(is_tag | line.rlike(_HEADER_LINE))
     tagged = marked.withColumn("tag", F.when(is_tag, F.regexp_extract(line, _TAG_LINE, 1)))
@@ -38,7 +50,7 @@ def _outline(files: DataFrame) -> DataFrame:
     kind, quoted, bare = (F.regexp_extract(line, _HEADER_LINE, group) for group in (1, 2, 3))
     tabs = F.length(line) - F.length(F.ltrim(line, F.lit("\t")))
     return tagged.select(
-        *FILE,
+        *PIECE,
         (F.col("index") + 1).alias("line_no"),
         F.when(is_header, tabs).otherwise(tabs - 1).alias("depth"),
         F.when(is_header, F.concat(kind, F.lit(" "), replaced(quoted, {"''": "'"}), bare)).alias("header"),
@@ -53,7 +65,7 @@ def tagged_objects(files: DataFrame) -> DataFrame:
     every line is copied to the levels where it matters, and a running window per level finds those headers.
     """
     depth, is_header = F.col("depth"), F.col("header").isNotNull()
-    in_file = Window.partitionBy(*FILE).orderBy("line_no")
+    in_file = Window.partitionBy(*PIECE).orderBy("line_no")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     outline = _outline(files).withColumns(
         {
@@ -64,15 +76,15 @@ def tagged_objects(files: DataFrame) -> DataFrame:
     relevant = F.filter("levels", lambda level: F.when(is_header, level >= depth).otherwise(level <= depth))
     by_level = outline.where("depth = open_depth").withColumn("level", F.explode(relevant))
 
-    in_level = Window.partitionBy(*FILE, "level").orderBy("line_no").rowsBetween(*_SO_FAR)
+    in_level = Window.partitionBy(*PIECE, "level").orderBy("line_no").rowsBetween(*_SO_FAR)
     enclosing = F.last(F.when(is_header, F.struct(depth, "header")), ignorenulls=True).over(in_level)
     tag_lines = (
         by_level.withColumn("enclosing", enclosing)
         .where(~is_header)
-        .groupBy(*FILE, "line_no", "tag")
+        .groupBy(*PIECE, "line_no", "tag")
         .agg(F.array_join(F.sort_array(F.collect_set("enclosing"))["header"], "/").alias("object_path"))
     )
-    return tag_lines.groupBy(*FILE, "object_path").agg(
+    return tag_lines.groupBy(*PIECE, "object_path").agg(
         F.max_by("tag", "line_no").alias("tag"), F.min("line_no").alias("line_no")
     )
 

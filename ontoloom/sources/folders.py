@@ -59,7 +59,9 @@ def read_folder(spark: SparkSession, folder: str, owner: str, worth_reading: Col
 
 
 def _text_files(spark: SparkSession, folder: str, owner: str) -> DataFrame:
-    return read_folder(spark, folder, owner).withColumn("body", F.try_validate_utf8(F.col("body").cast("string")))
+    """The files with their ``body`` as text, or null if it isn't UTF-8. Jobs use them repeatedly, so they are read once."""
+    text = F.try_validate_utf8(F.col("body").cast("string"))
+    return materialize(read_folder(spark, folder, owner).withColumn("body", text), "files")
 
 
 def read_ontology_files(spark: SparkSession, folder: str) -> DataFrame:

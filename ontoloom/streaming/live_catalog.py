@@ -33,7 +33,7 @@ class LiveCatalog:
     def _refresh(self, files: DataFrame, batch_id: int) -> None:
         arrived = log_evidence(files, self.lakehouses)
         self.evidence.merge(arrived, batch_id)
-        affected = self.evidence.unmerged().join(arrived.select("table").distinct(), "table", "left_semi")
+        affected = self.evidence.unmerged(batch_id).join(arrived.select("table").distinct(), "table", "left_semi")
         self.schemas.merge(_as_of(affected, batch_id), batch_id)
 
     def start(self, every: str | None = None) -> StreamingQuery:

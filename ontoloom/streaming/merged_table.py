@@ -43,14 +43,15 @@ class MergedTable:
         with self._segment(batch_id + 1).new_version() as path:
             self.combine(union_all(rows, self._scan(absorbed)) if absorbed else rows).write.parquet(f"{path}/rows")
 
-    def unmerged(self) -> DataFrame:
-        """The rows of the segments in use, in which a key may still occur once per segment."""
-        numbers = map(int, reversed(filesystem.child_names(self.spark, self.folder)))
-        return self._scan(_segments(next((number for number in numbers if self._segment(number).current()), 0)))
+    def unmerged(self, batch_id: int) -> DataFrame:
+        """The rows up to and including a batch, in which a key may still occur once per segment."""
+        return self._scan(_segments(batch_id + 1))
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self.combine(self.unmerged())
+        numbers = map(int, reversed(filesystem.child_names(self.spark, self.folder)))
+        segments = _segments(next((number for number in numbers if self._segment(number).current()), 0))
+        return self._scan(segments) if len(segments) == 1 else self.combine(self._scan(segments))
 
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:

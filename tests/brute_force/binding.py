@@ -410,6 +410,13 @@ class Binding(Ontology):
                     queue.extend((further, joins + 1, first) for _, further in steps[end])
                     yield start, end, joins, first
 
+    def entity_summary_rows(self):
+        for c in self.entities:
+            origins = Counter(each.origin for each in c.columns.values() if each.exposed)
+            skipped = sum(bool(p.reason) for p in c.properties)
+            ends = sum(link.source is c for link in self.relationships), sum(link.target is c for link in self.relationships)
+            yield c.entity, *self.table_of(c), c.id.label, origins.total(), origins["fk"], origins["unmapped"], skipped, *ends
+
     def report(self) -> dict:
         """The exit code and the counts of a conversion."""
         options, origins = self.options, Counter(each.origin for _, each in self.exposed())

@@ -26,7 +26,7 @@ def request(ontology_id: int, **changes) -> dict:
     """A request with the default options, apart from ``changes``."""
     options = {name: list(value) if isinstance(value, tuple) else value for name, value in asdict(BindOptions()).items()}
     identity = dict(ontology_id=ontology_id, display_name=None, lakehouse_id=None, replaces_id=None, vocab_ns=NAMESPACE)
-    return identity | options | changes
+    return options | identity | changes
 
 
 def triple(ontology_id: int, s: str, p: str, o: str, o_kind: str | None = None) -> dict:

@@ -7,13 +7,19 @@ from pathlib import Path
 
 import pytest
 
+from ontoloom.cli import main
+from ontoloom.instances.conversion_output import ConversionOutput
+from ontoloom.instances.entities import typed_rows
+from ontoloom.instances.relationships import edges
 from ontoloom.ontology.options import STRICT, BindOptions, policy_switches
 from ontoloom.plans.convert import convert, read_binding_table, render_definitions
 from ontoloom.plans.convert_files import convert_folders
 from ontoloom.plans.deploy import convert_and_publish
 from ontoloom.publishing.changes import audit_bindings
+from ontoloom.publishing.consistency import dangling_pointers
 from ontoloom.publishing.store import ItemStore, Workspaces
 from ontoloom.queries import conversions, deployments
+from ontoloom.sources.definition_text import joined_pieces
 from ontoloom.sources.folders import read_definition_files
 from ontoloom.sources.rdf_terms import TRIPLE_COLUMNS
 from ontoloom.sources.tables import SCHEMAS, Tables
@@ -141,6 +147,7 @@ def test_rendered_definitions_read_back_as_the_bound_model(spark, data_root, tmp
     files = read_definition_files(spark, f"{tmp_path}/v000001/definitions")
     assert_same_rows(files.selectExpr("definition_id", "file_path", "sha2(body, 256)"), tuples(manifest, "ontology_id", "file_path", "sha256"))
     assert_same_rows(conversions.definition_render(spark, data_dir), tuples(manifest))
+    assert_same_rows(dangling_pointers(files), [])
 
     known = {row["lakehouse_id"] for row in read_rows(data_dir, "lakehouses")}
     models = [each for each in _sample_models(data_dir) if each.options.lakehouse_id in known]
@@ -183,7 +190,7 @@ def test_publishing_a_conversion_keeps_the_item_and_its_tags(spark, tmp_path):
     assert tuples(store.read().items, "definition_id", "folder_id") == [(1, 4)]
     assert dict(tuples(store.backups(), "file_path", "body")) == old_files
 
-    files = dict(tuples(store.read().files, "file_path", "body"))
+    files = dict(tuples(joined_pieces(store.read().files), "file_path", "body"))
     assert "entities/Gone.tmdl" not in files and json.loads(files[".platform"])["metadata"]["displayName"] == "Fleet"
     assert files["relationships.tmdl"] == "relationship Van_ParksAt_Depot\r\n\tfromColumn: Van.'Home Id'\r\n\ttoColumn: Depot.'Depot Id'\r\n\r\n"
     assert list(filter(None, files["entities/Depot.tmdl"].split("\r\n"))) == [
@@ -246,3 +253,28 @@ def test_empty_input_gives_an_empty_result(spark, tmp_path, query):
 def test_unknown_naming_options_are_refused():
     with pytest.raises(ValueError, match="column_naming"):
         BindOptions(column_naming="local")
+
+
+def test_written_bindings_run_on_the_bound_tables(spark, tmp_path):
+    convert(*_fleet(spark, skip_missing_columns=True), str(tmp_path))
+    fleet = ConversionOutput(spark, str(tmp_path), ontology_id=1)
+    van, parks_at = fleet.entity("Van"), fleet.relationship("VanParksAt")
+    tables = {
+        "`dbo`.`vans`": spark.createDataFrame([("A 1", 7, "red"), ("B 2", 8, None)], "Plate string, `Home Id` long, other string"),
+        "`dbo`.`depots`": spark.createDataFrame([(7,), (7,), (None,)], "`Depot Id` int"),
+    }
+    assert dicts(typed_rows(van, tables[van.table])) == [{"Home Id": 7, "Plate": "A 1"}, {"Home Id": 8, "Plate": "B 2"}]
+    assert_same_rows(edges(tables, [parks_at]), [("VanParksAt", "A 1", "7")])
+    with pytest.raises(KeyError, match="Lorry"):
+        fleet.entity("Lorry")
+
+
+def test_command_line_conversion_of_files(spark, tmp_path, capsys):
+    (tmp_path / "in/1").mkdir(parents=True)
+    (tmp_path / "in/1/fleet.ttl").write_text("PREFIX : <urn:t#> PREFIX owl: <owl:> PREFIX rdfs: <rdfs:>" + _FLEET)
+    flags = ["--only", "schema", "--full-iris", "--display-name", "Yard", "--exclude-entities", "vans"]
+    assert main(["convert-files", f"{tmp_path}/in", f"{tmp_path}/out", *flags]) == 0
+    assert capsys.readouterr().out == "exit_code 0: 1\n"
+    lines = _lines(tmp_path, "out/v000001/schema/*")
+    assert any(line.endswith('<http://www.w3.org/2000/01/rdf-schema#label> "Yard" .') for line in lines)
+    assert not any("#Van>" in line for line in lines) and not (tmp_path / "out/v000001/bindings").exists()
