@@ -12,10 +12,12 @@ from ontoloom.operators.tables import union_all
 
 
 def unmapped_columns(
-    entities: DataFrame, properties: DataFrame, foreign_keys: DataFrame, index: DataFrame, acronyms: DataFrame
+    foreign_keys: DataFrame, properties: DataFrame, entities: DataFrame, index: DataFrame, acronyms: DataFrame
 ) -> DataFrame:
     """The columns of the entities' tables that nothing is bound to, with the ``wanted_name`` of a property for each."""
-    taken = union_all(*(rows.where("reason is null").select(*CLASS, "column_name") for rows in (properties, foreign_keys)))
+    taken = union_all(
+        *(rows.where("reason is null").select(*CLASS, "column_name") for rows in (properties, foreign_keys))
+    )
     left_over = (
         entities.select(*CLASS, "entity", "table", "include_unmapped_columns")
         .transform(skew_join, index.select("table", "ordinal", "column_name", "physical_type", "data_type"), "table")
@@ -33,7 +35,9 @@ def unmapped_columns(
     ).drop("human_name")
 
 
-def entity_columns(entities: DataFrame, properties: DataFrame, foreign_keys: DataFrame, unmapped: DataFrame) -> DataFrame:
+def entity_columns(
+    foreign_keys: DataFrame, properties: DataFrame, entities: DataFrame, unmapped: DataFrame
+) -> DataFrame:
     """One row per entity and column, with its ``origin`` and, if it is ``exposed`` as a property, a unique ``name``.
 
     Data properties come first, then the foreign keys of relationships, spare foreign keys and unmapped columns.
@@ -84,4 +88,6 @@ def check_entity_columns(columns: DataFrame) -> None:
         .first()
     )
     if faulty:
-        raise ValueError(f"entity {faulty.entity} of ontology {faulty.ontology_id} needs one key and unique property names")
+        raise ValueError(
+            f"entity {faulty.entity} of ontology {faulty.ontology_id} needs one key and unique property names"
+        )

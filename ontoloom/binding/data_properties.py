@@ -12,18 +12,21 @@ PROPERTY_ORDER = ["label", "iri"]
 
 # A property's reason, or else the label and the column that it claims.
 _CLAIM = """
-    case when array_contains(earlier.claimed_label, this.label_key) then ('DUPLICATE_PROPERTY_NAME', null, null)
-         when this.obstacle is not null then (string(this.obstacle), null, null)
-         when array_contains(earlier.column_name, this.wanted_column) then ('DUPLICATE_COLUMN', null, null)
-         else (null, string(this.label_key), string(this.wanted_column)) end"""
+    case when array_contains(earlier.claimed_label, this.label_key)
+             then struct('DUPLICATE_PROPERTY_NAME' as reason, null as label, null as column_name)
+         when this.obstacle is not null then struct(this.obstacle as reason, null as label, null as column_name)
+         when array_contains(earlier.column_name, this.wanted_column)
+             then struct('DUPLICATE_COLUMN' as reason, null as label, null as column_name)
+         else struct(null as reason, this.label_key as label, this.wanted_column as column_name) end"""
 
 
 def match_properties(data_properties: DataFrame, classes: DataFrame, index: DataFrame) -> DataFrame:
     """Each data property with the outcome of matching its label and physical name against its class's table."""
-    context = classes.select(*CLASS, "table", "column_naming", "case_sensitive", "fuzzy_columns", "skip_missing_columns")
-    candidates = F.expr(
-        "array_except(if(column_naming = 'physical', array(physical_name, label), array(label, physical_name)), array(null))"
+    context = classes.select(
+        *CLASS, "table", "column_naming", "case_sensitive", "fuzzy_columns", "skip_missing_columns"
     )
+    names = F.expr("if(column_naming = 'physical', array(physical_name, label), array(label, physical_name))")
+    candidates = F.array_except(names, F.lit([None]))
     properties = data_properties.select("ontology_id", "class_iri", "iri", "label", "physical_name", "declared_type")
     wishes = properties.join(context, ["ontology_id", "class_iri"]).withColumn("candidates", candidates)
     return match_columns(wishes.drop("column_naming"), ["iri"], 2, index)

@@ -84,7 +84,10 @@ def _detail(code: str, explanations: dict[str, str]) -> str:
 
     def filled(template: str) -> str:
         pieces = template.replace("}", "{").split("{")
-        return ", ".join(f"string({piece})" if index % 2 else "'%s'" % piece.replace("'", r"\'") for index, piece in enumerate(pieces))
+        return ", ".join(
+            f"string({piece})" if index % 2 else "'%s'" % piece.replace("'", r"\'")
+            for index, piece in enumerate(pieces)
+        )
 
     branches = " ".join(f"when '{name}' then concat_ws('', {filled(text)})" for name, text in explanations.items())
     return f"case {code} {branches} end as detail"
@@ -96,7 +99,9 @@ def _skipped_properties(model: BoundModel) -> DataFrame:
     The latter are only logged for labels that haven't been logged under the same entity name before.
     """
     classes = model.entities.where("reason is distinct from 'FILTERED_OUT'")
-    properties = model.data_properties.join(classes.selectExpr(*CLASS, "entity", "turn", "reason as class_reason"), CLASS)
+    properties = model.data_properties.join(
+        classes.selectExpr(*CLASS, "entity", "turn", "reason as class_reason"), CLASS
+    )
     faulty = properties.withColumn(
         "cascades", F.expr(f"reason is null or class_reason is not null and class_reason not in {KEY_REASONS}")
     ).where("class_reason is not null or not cascades")
@@ -118,8 +123,18 @@ def skips(model: BoundModel) -> DataFrame:
     return union_all(
         log(model.foreign_keys, "relationship", _FOREIGN_KEY_SKIPS, *link),
         log(model.links, "relationship", _LINK_SKIPS, *link),
-        log(model.entities, "entity", _ENTITY_SKIPS, "class_iri", "class_iri as source_iri", "entity", "entity as name"),
-        log(_skipped_properties(model), "property", _PROPERTY_SKIPS, "class_iri", "iri as source_iri", "entity", "label as name"),
+        log(
+            model.entities, "entity", _ENTITY_SKIPS, "class_iri", "class_iri as source_iri", "entity", "entity as name"
+        ),
+        log(
+            _skipped_properties(model),
+            "property",
+            _PROPERTY_SKIPS,
+            "class_iri",
+            "iri as source_iri",
+            "entity",
+            "label as name",
+        ),
     )
 
 
@@ -153,7 +168,9 @@ def findings(model: BoundModel) -> DataFrame:
         log(model.bound_entities, "entity", _TABLE_FINDINGS, "entity", "entity", table_codes),
         log(properties, "property", _PROPERTY_FINDINGS, "entity", "label", "notes"),
         log(model.columns.where("exposed"), "property", _COLUMN_FINDINGS, "entity", column_name, column_codes),
-        log(unsupported, "property", _UNMAPPED_FINDINGS, "entity", "column_name", "array('UNMAPPED_COLUMN_UNSUPPORTED')"),
+        log(
+            unsupported, "property", _UNMAPPED_FINDINGS, "entity", "column_name", "array('UNMAPPED_COLUMN_UNSUPPORTED')"
+        ),
         log(foreign_keys, "relationship", _FOREIGN_KEY_FINDINGS, "from_entity", "base_name", foreign_key_codes),
         log(renamed, "relationship", _RELATIONSHIP_FINDINGS, "''", "base_name", "array('RELATIONSHIP_RENAMED')"),
     )
@@ -178,7 +195,9 @@ def summarise_skips(log: DataFrame) -> DataFrame:
 def summarise_findings(log: DataFrame) -> DataFrame:
     """Findings per code and, as code ``ALL``, in total, with the ontologies that they concern and block."""
     per_ontology = (
-        log.select("ontology_id", blocks_publication().alias("blocks"), F.explode(F.array("code", F.lit("ALL"))).alias("code"))
+        log.select(
+            "ontology_id", blocks_publication().alias("blocks"), F.explode(F.array("code", F.lit("ALL"))).alias("code")
+        )
         .groupBy("code", "ontology_id")
         .agg(F.count("*").alias("findings"), F.bool_or("blocks").alias("blocked"))
     )

@@ -29,7 +29,7 @@ _BINDING_FAULT = f"""
          when key.data_type not in {KEY_TYPES} and not allow_any_key_type then 'KEY_TYPE_UNSUPPORTED' end"""
 
 
-def bind_entities(classes: DataFrame, properties: DataFrame) -> DataFrame:
+def bind_entities(properties: DataFrame, classes: DataFrame) -> DataFrame:
     """Give each class its key and table, or the ``reason`` of the first rule that it fails.
 
     An entity name goes to the first class that passes all other rules. ``key_names`` holds the normal forms by
@@ -60,10 +60,14 @@ def bind_entities(classes: DataFrame, properties: DataFrame) -> DataFrame:
         "key_property": F.col("key.label"),
         "key_column": F.col("key.column_name"),
         "key_type": F.col("key.data_type"),
-        "key_names": F.transform(F.array_compact(F.array("key.label", "key.column_name", "key.physical_name")), normal_form),
+        "key_names": F.transform(
+            F.array_compact(F.array("key.label", "key.column_name", "key.physical_name")), normal_form
+        ),
         "table_schema": F.expr(f"coalesce(if(accepted, hit.table_schema, get(search_schemas, 0)), '{DEFAULT_SCHEMA}')"),
         "table_name": F.expr("if(accepted, hit.table_name, physical_table)"),
     }
     is_bound = F.col("reason").isNull()
     judged = skew_join(checked, owners, [*RUN, "entity_key"], "left").withColumn("reason", reason)
-    return judged.select(*classes.columns, "turn", "reason", *(F.when(is_bound, value).alias(name) for name, value in binding.items()))
+    return judged.select(
+        *classes.columns, "turn", "reason", *(F.when(is_bound, value).alias(name) for name, value in binding.items())
+    )

@@ -2,45 +2,73 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, TABLE
 from ontoloom.functions.names import alphanumerics
-from ontoloom.functions.text import Text, folded
+from ontoloom.functions.text import folded, non_empty
 from ontoloom.functions.types import logical_type
 from ontoloom.operators.joins import skew_join
 
+_STATUS = """
+    case when table is null then null
+         when attempt is null or attempt.tier = 'fuzzy' and not fuzzy_columns then 'not_found'
+         when attempt.wrong_case and (attempt.tier = 'fuzzy' or first_hit = last_hit) then 'case_mismatch'
+         when first_hit != last_hit then 'ambiguous'
+         else attempt.tier end"""
 
-def _with_spellings(rows: DataFrame, names: Sequence[Text], prefix: str) -> DataFrame:
-    """Add the ``caseless``, ``bare`` and ``normal`` form of each name, and repeat each row for every join ``key``.
 
-    Two names that match in any tier share a key. That is almost always just the normal form, but folding can create
-    ASCII letters, as it does for ``Straße``, and some names have none.
+def _spelling(name: Column) -> Column:
+    """The forms of a name that the three tiers compare."""
+    return F.struct(name.alias("exact"), folded(name).alias("caseless"), alphanumerics(name).alias("bare"))
+
+
+def _join_keys(spellings: Sequence[Column]) -> Column:
+    """One row per key of the ``spellings``. Two names that match in any tier share a key.
+
+    A name almost always has just one, its normal form. But folding can create ASCII letters, as it does for
+    ``Straße``, and some names have none.
     """
-    forms, keys = {}, []
-    for place, name in enumerate(names):
-        caseless, bare = f"{prefix}{place}_caseless", f"{prefix}{place}_bare"
-        forms |= {caseless: folded(name), bare: alphanumerics(name)}
-        keys += [f"nullif(lower({bare}), '')", rf"coalesce(nullif(regexp_replace({caseless}, r'\P{{Alnum}}', ''), ''), {caseless})"]
-    return rows.withColumns(forms).withColumn("key", F.expr(f"explode(array_except(array({', '.join(keys)}), array(null)))"))
+    plain = [non_empty(F.lower(name["bare"])) for name in spellings]
+    caseless = [F.coalesce(non_empty(alphanumerics(name["caseless"])), name["caseless"]) for name in spellings]
+    return F.explode(F.array_except(F.array(*plain, *caseless), F.lit([None])))
 
 
-def table_columns(catalog: DataFrame) -> DataFrame:
-    """The catalog's distinct columns by ``table``, with their ``physical_type`` and logical ``data_type``."""
+def _first_attempt(candidates: Sequence[Column], column: Column) -> Column:
+    """The first attempt that hits ``column``: its ``turn``, its ``tier``, and whether in the ``wrong_case``."""
+    picky = F.col("case_sensitive")
+    attempts = [
+        *(("exact", name["exact"] == column["exact"], F.lit(False)) for name in candidates),
+        *(("case", name["caseless"] == column["caseless"], picky) for name in candidates),
+        *(
+            (
+                "fuzzy",
+                (F.lower(name["bare"]) == F.lower(column["bare"])) & (name["bare"] != ""),
+                picky & F.col("fuzzy_columns") & (name["bare"] != column["bare"]),
+            )
+            for name in candidates
+        ),
+    ]
+    outcomes = (
+        F.when(hits, F.struct(F.lit(turn).alias("turn"), wrong_case.alias("wrong_case"), F.lit(tier).alias("tier")))
+        for turn, (tier, hits, wrong_case) in enumerate(attempts)
+    )
+    return F.coalesce(*outcomes)
+
+
+def column_index(catalog: DataFrame) -> DataFrame:
+    """The catalog's distinct columns by ``table``, with their types and ``spelling``, once per join ``key``."""
     columns = catalog.where("column_name is not null").select(*TABLE, "ordinal", "column_name", "data_type").distinct()
-    return columns.select(
+    described = columns.select(
         F.struct(*TABLE).alias("table"),
         "ordinal",
         "column_name",
         F.col("data_type").alias("physical_type"),
         logical_type("data_type").alias("data_type"),
+        _spelling(F.col("column_name")).alias("spelling"),
     )
-
-
-def column_index(catalog: DataFrame) -> DataFrame:
-    """The catalog's columns with their spellings, once per join key."""
-    return _with_spellings(table_columns(catalog), ["column_name"], "column")
+    return described.withColumn("key", _join_keys([F.col("spelling")]))
 
 
 def match_columns(wishes: DataFrame, identity: Sequence[str], width: int, index: DataFrame) -> DataFrame:
@@ -53,43 +81,29 @@ def match_columns(wishes: DataFrame, identity: Sequence[str], width: int, index:
     decides, through its first candidate with hits. One equi-join fetches the few columns that could match in any
     tier, so the work doesn't grow with the width of the table.
     """
-    # Tier -> when candidate number {0} hits a column, and when such a hit is in the wrong case to be accepted.
-    tiers = {
-        "exact": ("get(candidates, {0}) = column_name", "false"),
-        "case": ("wish{0}_caseless = column0_caseless", "case_sensitive"),
-        "fuzzy": (
-            "lower(wish{0}_bare) = lower(column0_bare) and column0_bare != ''",
-            "fuzzy_columns and case_sensitive and wish{0}_bare != column0_bare",
-        ),
-    }
-    attempts = " ".join(
-        f"when {hits} then struct({rank * width + place} as turn, {wrong_case} as wrong_case, '{tier}' as tier)".format(place)
-        for rank, (tier, (hits, wrong_case)) in enumerate(tiers.items())
-        for place in range(width)
-    )
-    spelled = _with_spellings(wishes, [F.get("candidates", place) for place in range(width)], "wish")
-    pairs = skew_join(spelled, index, ["table", "key"], "left").selectExpr(
-        *wishes.columns, f"case {attempts} end as attempt", "struct(ordinal, column_name, data_type, physical_type) as hit"
+    spellings = {f"spelling_{place}": _spelling(F.get("candidates", place)) for place in range(width)}
+    candidates = [F.col(name) for name in spellings]
+    keyed = wishes.withColumns(spellings).withColumn("key", _join_keys(candidates))
+    pairs = skew_join(keyed, index, ["table", "key"], "left").select(
+        *wishes.columns,
+        _first_attempt(candidates, F.col("spelling")).alias("attempt"),
+        F.expr("struct(ordinal, column_name, data_type, physical_type) as hit"),
     )
 
-    # The frame of a wish's first row holds exactly the hits of the attempt that decides.
-    deciding = f"over (partition by {', '.join([*CLASS, *identity])} order by attempt nulls last)"
-    ranked = pairs.repartition(*CLASS).selectExpr(
-        "* except (hit)", f"row_number() {deciding} as place", f"min(hit) {deciding} as first_hit", f"max(hit) {deciding} as last_hit"
-    )
-    judged = ranked.where("place = 1").selectExpr(
-        "*",
-        """case when table is null then null
-                when attempt is null or attempt.tier = 'fuzzy' and not fuzzy_columns then 'not_found'
-                when attempt.wrong_case and (attempt.tier = 'fuzzy' or first_hit = last_hit) then 'case_mismatch'
-                when first_hit.column_name != last_hit.column_name then 'ambiguous'
-                else attempt.tier end as match_status""",
-    )
-    return judged.selectExpr("*", "if(match_status = attempt.tier, first_hit, null) as chosen").selectExpr(
-        *wishes.columns,
-        "match_status",
-        "chosen.column_name as matched_column",
-        "chosen.data_type as matched_type",
-        "chosen.physical_type",
-        "if(attempt is not null and match_status in ('case_mismatch', 'not_found'), first_hit.column_name, null) as closest",
+    # The window frame of a wish's first row holds exactly the hits of the attempt that decides.
+    deciding = Window.partitionBy(*CLASS, *identity).orderBy(F.asc_nulls_last("attempt"))
+    summary = {"place": F.row_number(), "first_hit": F.min("hit"), "last_hit": F.max("hit")}
+    return (
+        pairs.repartition(*CLASS)
+        .withColumns({name: value.over(deciding) for name, value in summary.items()})
+        .where("place = 1")
+        .withColumn("match_status", F.expr(_STATUS))
+        .selectExpr(
+            *wishes.columns,
+            "match_status",
+            "if(match_status = attempt.tier, first_hit.column_name, null) as matched_column",
+            "if(match_status = attempt.tier, first_hit.data_type, null) as matched_type",
+            "if(match_status = attempt.tier, first_hit.physical_type, null) as physical_type",
+            "if(match_status not in (attempt.tier, 'ambiguous'), first_hit.column_name, null) as closest",
+        )
     )

@@ -78,15 +78,26 @@ def described_properties(model: BoundModel) -> DataFrame:
 
 def property_annotations(model: BoundModel) -> DataFrame:
     """The ``name`` and ``value`` of the annotations of data and foreign-key properties, by entity and column."""
-    stated = model.source.annotations.where("kind = 'property'").selectExpr("ontology_id", "iri as source_iri", "name", "value")
+    stated = model.source.annotations.where("kind = 'property'").selectExpr(
+        "ontology_id", "iri as source_iri", "name", "value"
+    )
     data_columns = model.columns.where("origin = 'data'").select(*COLUMN, "source_iri")
-    return union_all(skew_join(data_columns, stated, ["ontology_id", "source_iri"]).drop("source_iri"), foreign_key_annotations(model))
+    return union_all(
+        skew_join(data_columns, stated, ["ontology_id", "source_iri"]).drop("source_iri"),
+        foreign_key_annotations(model),
+    )
 
 
 def entity_annotations(model: BoundModel) -> DataFrame:
     """The ``name`` and ``value`` of the annotations of each entity."""
-    stated = model.source.annotations.where("kind = 'class'").selectExpr("ontology_id", "iri as class_iri", "name", "value")
-    return model.bound_entities.select(*RUN, "class_iri", "entity").join(stated, ["ontology_id", "class_iri"]).drop("class_iri")
+    stated = model.source.annotations.where("kind = 'class'").selectExpr(
+        "ontology_id", "iri as class_iri", "name", "value"
+    )
+    return (
+        model.bound_entities.select(*RUN, "class_iri", "entity")
+        .join(stated, ["ontology_id", "class_iri"])
+        .drop("class_iri")
+    )
 
 
 def with_model_name(rows: DataFrame, model: BoundModel) -> DataFrame:
@@ -111,6 +122,10 @@ def lineage_ids(model: BoundModel) -> DataFrame:
             "entity",
             "array('column', entity, column_name) as identity",
         ).where("name is not null"),
-        model.relationships.selectExpr(*RUN, "'relationship' as kind", "'' as entity", "name", "array('relationship', name) as identity"),
+        model.relationships.selectExpr(
+            *RUN, "'relationship' as kind", "'' as entity", "name", "array('relationship', name) as identity"
+        ),
+    )
+    return with_model_name(elements, model).select(
+        *RUN, "kind", "entity", "name", stable_id("model_name", "identity").alias("lineage_id")
     )
-    return with_model_name(elements, model).select(*RUN, "kind", "entity", "name", stable_id("model_name", "identity").alias("lineage_id"))

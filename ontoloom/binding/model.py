@@ -1,5 +1,7 @@
 """The bound model of a batch of ontologies, as tables that are computed on first use."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from ontoloom.binding import columns, data_properties, entities, matching, relat
 from ontoloom.binding.keys import RUN
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import OPTION_NAMES
-from ontoloom.session import concurrently, stage
-from ontoloom.storage.scratch import materialize
+from ontoloom.session import concurrently
+from ontoloom.storage.stages import stage, stored_stage
 
 
 def as_requested(requests: DataFrame) -> DataFrame:
@@ -20,75 +22,79 @@ class BoundModel:
     """Binds the ontologies of ``source`` to the tables in ``catalog``.
 
     ``runs`` has a row per ontology and policy to bind, with its lakehouse and options; by default every ontology
-    is bound as requested. Tables that several later steps read are written to shared storage once, and steps that
-    don't depend on each other run side by side.
+    is bound as requested. Asking for a table runs just the steps it needs, side by side where they are independent.
     """
 
     def __init__(self, source: SourceModel, catalog: DataFrame, runs: DataFrame | None = None):
+        if runs is None:
+            runs = as_requested(source.ontologies)
         self.spark = source.spark
         self.source = source
         self.catalog = catalog
-        self.runs = (as_requested(source.ontologies) if runs is None else runs).select(*RUN, "lakehouse_id", *OPTION_NAMES)
+        self.runs = runs.select(*RUN, "lakehouse_id", *OPTION_NAMES)
 
-    @stage
+    @stored_stage
     def column_index(self) -> DataFrame:
-        return materialize(matching.column_index(self.catalog), "column-index")
+        return matching.column_index(self.catalog)
 
-    @stage
+    @stored_stage
     def classes(self) -> DataFrame:
         """Every class with its entity name, its selection verdict and the outcome of looking up its table."""
-        selected = tables.select_entities(self.source.classes, self.runs)
-        return materialize(tables.look_up_tables(selected, self.catalog), "classes")
+        return tables.look_up_tables(tables.select_entities(self.source.classes, self.runs), self.catalog)
 
     @stage
     def matches(self) -> DataFrame:
         """Every data property with the column that its names match."""
-        inputs = concurrently(self.spark, lambda: self.source.data_properties, lambda: self.classes, lambda: self.column_index)
-        return data_properties.match_properties(*inputs)
+        properties, classes, index = concurrently(
+            self.spark, lambda: self.source.data_properties, lambda: self.classes, lambda: self.column_index
+        )
+        return data_properties.match_properties(properties, classes, index)
 
-    @stage
+    @stored_stage
     def data_properties(self) -> DataFrame:
         """Every data property with its column or the reason it has none, whatever becomes of its class."""
-        return materialize(data_properties.bind_properties(self.matches), "property-bindings")
+        return data_properties.bind_properties(self.matches)
 
-    @stage
+    @stored_stage
     def entities(self) -> DataFrame:
         """Every class with its key and table, or the reason it is skipped."""
-        properties = self.data_properties
-        return materialize(entities.bind_entities(self.classes, properties), "entities")
+        return entities.bind_entities(self.data_properties, self.classes)
 
     @stage
     def bound_entities(self) -> DataFrame:
         return self.entities.where("reason is null")
 
-    @stage
+    @stored_stage
     def links(self) -> DataFrame:
         """Every object property with its checked ends and join condition."""
-        ends = self.entities
-        return materialize(relationships.check_links(self.source.object_properties, self.runs, ends), "links")
+        ends, declared = concurrently(self.spark, lambda: self.entities, lambda: self.source.object_properties)
+        return relationships.check_links(declared, self.runs, ends)
 
-    @stage
+    @stored_stage
     def foreign_keys(self) -> DataFrame:
         """The source columns of the links that passed their checks, and the spare foreign-key columns."""
         links, names = concurrently(self.spark, lambda: self.links, lambda: self.source.foreign_key_names)
-        return materialize(relationships.bind_foreign_keys(links, names, self.data_properties, self.column_index), "foreign-keys")
+        return relationships.bind_foreign_keys(links, names, self.data_properties, self.column_index)
 
-    @stage
+    @stored_stage
     def relationships(self) -> DataFrame:
-        return materialize(relationships.name_relationships(self.foreign_keys), "relationships")
+        return relationships.name_relationships(self.foreign_keys)
 
     @stage
     def unmapped_columns(self) -> DataFrame:
-        foreign_keys = self.foreign_keys
-        return columns.unmapped_columns(self.bound_entities, self.data_properties, foreign_keys, self.column_index, self.source.acronyms)
+        """The columns of the entities' tables that nothing is bound to."""
+        return columns.unmapped_columns(
+            self.foreign_keys, self.data_properties, self.bound_entities, self.column_index, self.source.acronyms
+        )
 
-    @stage
+    @stored_stage
     def columns(self) -> DataFrame:
         """Every column of every entity. Those marked ``exposed`` are the entity's properties."""
-        unmapped = self.unmapped_columns
-        return materialize(columns.entity_columns(self.bound_entities, self.data_properties, self.foreign_keys, unmapped), "columns")
+        return columns.entity_columns(
+            self.foreign_keys, self.data_properties, self.bound_entities, self.unmapped_columns
+        )
 
-    def complete(self) -> "BoundModel":
+    def complete(self) -> Self:
         """Compute the whole model now, which is quicker than asking for its last tables one after another."""
         concurrently(self.spark, lambda: self.columns, lambda: self.relationships)
         return self

@@ -48,7 +48,9 @@ def check_links(object_properties: DataFrame, runs: DataFrame, entities: DataFra
     end = F.struct(*_END_FIELDS, folded("physical_table").alias("table_key"))
     links = skew_join(object_properties, runs.select(*RUN, *_SWITCHES, "allow_self_relationships"), "ontology_id")
     for role, iri in (("source", "domain_iri"), ("target", "range_iri")):
-        links = skew_join(links, entities.select(*RUN, F.col("class_iri").alias(iri), end.alias(role)), [*RUN, iri], "left")
+        links = skew_join(
+            links, entities.select(*RUN, F.col("class_iri").alias(iri), end.alias(role)), [*RUN, iri], "left"
+        )
 
     sides = {
         "left_key": folded("left_table"),
@@ -124,6 +126,7 @@ def _proposals(links: DataFrame, names: DataFrame, properties: DataFrame, index:
         *LINK_ORDER,
         *_SWITCHES,
         "base_name",
+        "comment",
         "range_iri",
         "source.entity as from_entity",
         "source.table",
@@ -165,7 +168,7 @@ def bind_foreign_keys(links: DataFrame, names: DataFrame, properties: DataFrame,
 def name_relationships(foreign_keys: DataFrame) -> DataFrame:
     """The bound relationships, each with a ``name`` and a ``table_relationship`` name that are unique in its run."""
     bound = foreign_keys.where("not is_spare and reason is null").selectExpr(
-        *RUN, *LINK_ORDER, "base_name", "from_entity", "to_entity", "column_name as from_column", "to_column"
+        *RUN, *LINK_ORDER, "base_name", "comment", "from_entity", "to_entity", "column_name as from_column", "to_column"
     )
     wanted = F.posexplode(F.array("base_name", safe_identifier("local_name", "Rel"))).alias("series", "wanted_name")
     named = unique_names(bound.select("*", wanted), [*RUN, "series"], LINK_ORDER, "_")

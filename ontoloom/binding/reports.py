@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ontoloom.binding import diagnostics
 from ontoloom.binding.keys import CLASS, RUN, TABLE
-from ontoloom.binding.matching import table_columns
 from ontoloom.binding.model import BoundModel
 from ontoloom.functions.names import normal_form
 from ontoloom.ontology.model import SourceModel
@@ -29,7 +28,10 @@ def run_counts(model: BoundModel, skips: DataFrame, findings: DataFrame) -> Data
         model.data_properties.selectExpr(*RUN, "true as data_properties"),
         model.links.selectExpr(*RUN, "true as object_properties"),
         model.columns.where("exposed").selectExpr(
-            *RUN, "true as properties", "origin = 'fk' as foreign_key_properties", "origin = 'unmapped' as unmapped_properties"
+            *RUN,
+            "true as properties",
+            "origin = 'fk' as foreign_key_properties",
+            "origin = 'unmapped' as unmapped_properties",
         ),
         model.relationships.selectExpr(*RUN, "true as relationships"),
         skips.selectExpr(*RUN, "true as skipped"),
@@ -61,7 +63,9 @@ def table_coverage(model: BoundModel) -> DataFrame:
         users.select(*TABLE, "ontology_id"),
     )
     distinct = mentions.groupBy(*TABLE, "column_name", "ontology_id").agg(
-        F.bool_or("is_real").alias("is_real"), F.bool_or("is_bound").alias("is_bound"), F.count("ontology_id").alias("entities")
+        F.bool_or("is_real").alias("is_real"),
+        F.bool_or("is_bound").alias("is_bound"),
+        F.count("ontology_id").alias("entities"),
     )
     return distinct.groupBy(*TABLE).agg(
         F.expr("count_if(is_real and column_name is not null) as column_count"),
@@ -73,13 +77,13 @@ def table_coverage(model: BoundModel) -> DataFrame:
 
 def version_changes(model: BoundModel) -> DataFrame:
     """The properties that each ontology adds, removes or binds differently from the one it replaces."""
-    ontologies = model.source.ontologies
-    versions = ontologies.select("ontology_id", "replaces_id").transform(skew_join,
-        ontologies.selectExpr("ontology_id as replaces_id"), "replaces_id", "left_semi"
-    )
-    properties = model.columns.where("exposed").select(*RUN, "entity", "name", F.struct("column_name", "data_type", "is_key").alias("new"))
+    existing = model.source.ontologies.selectExpr("ontology_id as replaces_id")
+    versions = skew_join(model.source.ontologies, existing, "replaces_id").select("ontology_id", "replaces_id")
+    binding = F.struct("column_name", "data_type", "is_key")
+    properties = model.columns.where("exposed").select(*RUN, "entity", "name", binding.alias("new"))
+    replaced = properties.withColumnsRenamed({"ontology_id": "replaces_id", "new": "old"})
     new = skew_join(properties, versions, "ontology_id", "left_semi")
-    old = properties.withColumnsRenamed({"ontology_id": "replaces_id", "new": "old"}).transform(skew_join, versions, "replaces_id")
+    old = skew_join(replaced, versions, "replaces_id")
     return (
         new.join(old, [*RUN, "entity", "name"], "full")
         .where("old is distinct from new")
@@ -111,7 +115,7 @@ def suggest_columns(model: BoundModel) -> DataFrame:
     free = (
         unplaced.select(*CLASS, "table")
         .distinct()
-        .transform(skew_join, table_columns(model.catalog), "table")
+        .transform(skew_join, model.column_index, "table")
         .join(matches.selectExpr(*CLASS, "matched_column as column_name"), [*CLASS, "column_name"], "left_anti")
         .select(*CLASS, "ordinal", "column_name", normal_form("column_name").alias("column_form"))
         .withColumn("size", F.length("column_form"))
@@ -125,7 +129,9 @@ def suggest_columns(model: BoundModel) -> DataFrame:
         .groupBy(*CLASS, "iri")
         .agg(F.min(F.struct("distance", "ordinal", "column_name")).alias("best"))
     )
-    return unplaced.join(best, [*CLASS, "iri"], "left").selectExpr(*CLASS, "iri", "best.column_name as suggestion", "best.distance")
+    return unplaced.join(best, [*CLASS, "iri"], "left").selectExpr(
+        *CLASS, "iri", "best.column_name as suggestion", "best.distance"
+    )
 
 
 def reachable_entities(model: BoundModel) -> DataFrame:
@@ -154,4 +160,6 @@ def entity_sizes(model: BoundModel) -> DataFrame:
         "incoming_relationships": "count_if(not is_source)",
     }
     sizes = members.groupBy(CLASS).agg(*(F.expr(f"{count} as {name}") for name, count in counts.items()))
-    return model.bound_entities.join(sizes, CLASS).select(*RUN, "entity", "table_schema", "table_name", "key_property", *counts)
+    return model.bound_entities.join(sizes, CLASS).select(
+        *RUN, "entity", "table_schema", "table_name", "key_property", *counts
+    )

@@ -28,8 +28,15 @@ def _iri(name: Text) -> Column:
 
 def with_export_name(properties: DataFrame, model: BoundModel) -> DataFrame:
     """Add ``export_name``: the property's name or, if ``is_shared`` with another, ``ENTITY__NAME``."""
-    shared = model.columns.where("exposed").groupBy(*RUN, "name").agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
-    return skew_join(properties, shared, [*RUN, "name"], "left").withColumn("export_name", F.expr("if(is_shared, entity || '__' || name, name)"))
+    shared = (
+        model.columns.where("exposed")
+        .groupBy(*RUN, "name")
+        .agg((F.count("*") > 1).alias("is_shared"))
+        .where("is_shared")
+    )
+    return skew_join(properties, shared, [*RUN, "name"], "left").withColumn(
+        "export_name", F.expr("if(is_shared, entity || '__' || name, name)")
+    )
 
 
 def iri_collisions(model: BoundModel) -> DataFrame:
@@ -64,13 +71,20 @@ def schema_triples(model: BoundModel) -> DataFrame:
     )
     entities = model.bound_entities
     ontologies = metadata.with_model_name(entities.select(*RUN).distinct(), model)
-    relationships = model.relationships.join(model.links.select(*RUN, "iri", "comment"), [*RUN, "iri"])
-    annotated = metadata.property_annotations(model).join(properties.select(*metadata.COLUMN, "export_name"), metadata.COLUMN)
+    annotated = metadata.property_annotations(model).join(
+        properties.select(*metadata.COLUMN, "export_name"), metadata.COLUMN
+    )
 
     triples = union_all(
         _statements(ontologies, _base(), {"rdf:type": F.lit("owl:Ontology"), "rdfs:label": "model_name"}),
-        _statements(entities, _iri("entity"), {"rdf:type": F.lit("owl:Class"), "rdfs:label": "entity", "rdfs:comment": "comment"}),
-        _statements(entities.withColumn("synonym", F.explode("synonyms")), _iri("entity"), {"skos:altLabel": "synonym"}),
+        _statements(
+            entities,
+            _iri("entity"),
+            {"rdf:type": F.lit("owl:Class"), "rdfs:label": "entity", "rdfs:comment": "comment"},
+        ),
+        _statements(
+            entities.withColumn("synonym", F.explode("synonyms")), _iri("entity"), {"skos:altLabel": "synonym"}
+        ),
         _statements(
             properties,
             _iri("export_name"),
@@ -84,7 +98,7 @@ def schema_triples(model: BoundModel) -> DataFrame:
             },
         ),
         _statements(
-            relationships,
+            model.relationships,
             _iri("name"),
             {
                 "rdf:type": F.lit("owl:ObjectProperty"),
@@ -103,7 +117,9 @@ def schema_triples(model: BoundModel) -> DataFrame:
 
 def graph_sizes(triples: DataFrame) -> DataFrame:
     """Per ontology: its distinct triples, the elements that they declare, and the characters in their literals."""
-    kinds = {"classes": "owl:Class", "data_properties": "owl:DatatypeProperty", "object_properties": "owl:ObjectProperty"}
+    kinds = {
+        "classes": "owl:Class", "data_properties": "owl:DatatypeProperty", "object_properties": "owl:ObjectProperty"
+    }
     return (
         triples.select("ontology_id", "s", "p", "o", "o_kind")
         .distinct()

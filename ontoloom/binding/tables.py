@@ -9,6 +9,17 @@ from ontoloom.operators.joins import skew_join
 
 _SELECTION_LISTS = ("include_entities", "exclude_entities", "subject_areas")
 
+# The namesakes in the schemas that a request searches, best first. The hits are those that share the best rank.
+_SEARCHED_TABLES = """
+    sort_array(filter(
+        transform(namesakes, t -> struct(
+            struct(
+                t.table_name != physical_table as other_case,
+                zeroifnull(array_position(transform(search_schemas, s -> lower(s)), lower(t.table_schema))) as place,
+                if(size(search_schemas) > 0, t.table_schema, null) as spelling) as rank,
+            t as table)),
+        t -> size(search_schemas) = 0 or t.table.table_schema is null or t.rank.place > 0))"""
+
 
 def select_entities(classes: DataFrame, requests: DataFrame) -> DataFrame:
     """Add the request's options, the class's ``entity`` name, and the ``verdict`` of the selection lists."""
@@ -42,23 +53,12 @@ def look_up_tables(classes: DataFrame, catalog: DataFrame) -> DataFrame:
         F.collect_set(table).alias("namesakes"),
         F.collect_set(F.when(F.col("column_name").isNotNull(), table)).alias("readable"),
     )
-    joined = classes.withColumn("table_key", folded("physical_table")).transform(skew_join, namesakes, ["lakehouse_id", "table_key"], "left")
-
-    # Lower is better. The hits are the searched tables that share the best rank.
-    ranked = joined.withColumn(
-        "searched",
-        F.expr(
-            """filter(
-                transform(namesakes, t -> struct(
-                    struct(
-                        t.table_name != physical_table as other_case,
-                        zeroifnull(array_position(transform(search_schemas, s -> lower(s)), lower(t.table_schema)))
-                            as listed_at,
-                        if(size(search_schemas) > 0, t.table_schema, null) as spelling) as rank,
-                    t as table)),
-                t -> size(search_schemas) = 0 or t.table.table_schema is null or t.rank.listed_at > 0)"""
-        ),
-    ).withColumn("best", F.expr("filter(searched, t -> t.rank = array_min(searched).rank).table"))
+    keyed = classes.withColumn("table_key", folded("physical_table"))
+    ranked = (
+        skew_join(keyed, namesakes, ["lakehouse_id", "table_key"], "left")
+        .withColumn("searched", F.expr(_SEARCHED_TABLES))
+        .withColumn("best", F.expr("filter(searched, t -> t.rank = searched[0].rank).table"))
+    )
     found = ranked.selectExpr(
         "*",
         "if(size(best) = 1, best[0], null) as hit",
@@ -69,7 +69,9 @@ def look_up_tables(classes: DataFrame, catalog: DataFrame) -> DataFrame:
                 when size(best) = 1 then if(best[0].table_name = physical_table, 'found', 'case')
                 else 'not_found' end as table_status""",
     )
-    judged = found.withColumn("accepted", F.expr("table_status = 'found' or table_status = 'case' and not case_sensitive"))
+    judged = found.withColumn(
+        "accepted", F.expr("table_status = 'found' or table_status = 'case' and not case_sensitive")
+    )
     return judged.withColumn("usable", F.expr("accepted and array_contains(readable, hit)")).selectExpr(
         *classes.columns,
         "table_status",

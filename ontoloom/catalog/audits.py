@@ -38,7 +38,9 @@ def confusable_columns(catalog: DataFrame) -> DataFrame:
             "normal_name",
             F.size("spellings").cast("long").alias("name_count"),
             F.array_join("spellings", "|").alias("names"),
-            F.size(F.array_distinct(F.transform("spellings", lambda name: safe_identifier(name, "X")))).cast("long").alias("identifier_count"),
+            F.size(F.array_distinct(F.transform("spellings", lambda name: safe_identifier(name, "X"))))
+            .cast("long")
+            .alias("identifier_count"),
         )
     )
 

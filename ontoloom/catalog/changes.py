@@ -35,7 +35,9 @@ def catalog_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     # Null if the side lacks the table, false if it has the table but not its columns.
     readable = {
-        f"{name}_readable": F.max(F.expr(f"if({name}_type is null, null, column_name is not null)")).over(Window.partitionBy(TABLE))
+        f"{name}_readable": F.max(F.expr(f"if({name}_type is null, null, column_name is not null)")).over(
+            Window.partitionBy(TABLE)
+        )
         for name in ("old", "new")
     }
     changes = columns.withColumns(readable).withColumn(
@@ -50,7 +52,9 @@ def catalog_differences(old: DataFrame, new: DataFrame) -> DataFrame:
                     when old_type != new_type then 'type_changed' end"""
         ),
     )
-    column, old_type, new_type = (f"if(startswith(change, 'table'), null, {name}) as {name}" for name in ("column_name", "old_type", "new_type"))
+    column, old_type, new_type = (
+        f"if(startswith(change, 'table'), null, {name}) as {name}" for name in ("column_name", "old_type", "new_type")
+    )
     return changes.where("change is not null").selectExpr(*TABLE, column, "change", old_type, new_type).distinct()
 
 
@@ -61,7 +65,9 @@ def export_drift(exports: DataFrame, lakehouses: DataFrame, lake_files: DataFram
         lambda: materialize(catalog_exports.parse_exports(exports).where("error is null"), "exports"),
         lambda: materialize(delta_log.harvest_columns(lake_files, lakehouses), "catalog"),
     )
-    return catalog_differences(catalog_exports.as_catalog(catalog_exports.newest_only(usable)), delta_log.as_catalog(harvested))
+    return catalog_differences(
+        catalog_exports.as_catalog(catalog_exports.newest_only(usable)), delta_log.as_catalog(harvested)
+    )
 
 
 def _with_previous(schemas: DataFrame) -> DataFrame:
@@ -77,7 +83,9 @@ def _with_previous(schemas: DataFrame) -> DataFrame:
         .select("log", "block", F.lag("last").over(Window.partitionBy("log").orderBy("block")).alias("handover"))
         .where("handover is not null")
     )
-    in_block = blocks.withColumn("previous", F.lag("commit").over(Window.partitionBy("log", "block").orderBy("commit.version")))
+    in_block = blocks.withColumn(
+        "previous", F.lag("commit").over(Window.partitionBy("log", "block").orderBy("commit.version"))
+    )
     return in_block.join(handovers, ["log", "block"], "left").withColumn("previous", F.coalesce("previous", "handover"))
 
 
@@ -91,7 +99,9 @@ def schema_changes(lake_files: DataFrame) -> DataFrame:
         F.explode(F.array_compact(F.array(fields))).alias("fields"),
     )
     first_of_each_name = "filter(fields, (field, i) -> array_position(fields.name, field.name) = i + 1)"
-    schemas = commits.selectExpr("log", "size(fields) as width", f"struct(version, {first_of_each_name} as fields) as commit")
+    schemas = commits.selectExpr(
+        "log", "size(fields) as width", f"struct(version, {first_of_each_name} as fields) as commit"
+    )
     compared = _with_previous(materialize(schemas.distinct(), "schemas")).selectExpr(
         "*",
         "array_size(array_intersect(commit.fields.name, previous.fields.name)) as same_name",

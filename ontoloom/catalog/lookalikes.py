@@ -40,7 +40,9 @@ def table_families(catalog: DataFrame) -> DataFrame:
     """
     tables, sets = _layouts(catalog)
     links = similar_sets(sets, MIN_SIMILARITY).selectExpr("left_id as node", "right_id as neighbour")
-    components = connected_components(sets.selectExpr("set_id as node"), links, []).selectExpr("node as set_id", "component")
+    components = connected_components(sets.selectExpr("set_id as node"), links, []).selectExpr(
+        "node as set_id", "component"
+    )
     members = skew_join(tables, components.join(sets, "set_id"), "set_id")
     families = members.groupBy("component").agg(F.min("table").alias("first"), F.count("*").alias("family_size"))
     return skew_join(members, families.where("family_size > 1"), "component").selectExpr(

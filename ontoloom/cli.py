@@ -41,7 +41,9 @@ def _outputs(args: argparse.Namespace) -> convert.Outputs:
 
 
 def _live(tables: Tables) -> Workspaces:
-    return Workspaces(tables["definitions"].where("stage = 'live'"), tables["definition_files"], tables["workspace_folders"])
+    return Workspaces(
+        tables["definitions"].where("stage = 'live'"), tables["definition_files"], tables["workspace_folders"]
+    )
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -67,7 +69,9 @@ def _convert_files(spark: SparkSession, args: argparse.Namespace) -> int:
 def _render(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write each bound ontology as a folder of definition files."""
     tables = Tables(spark, args.tables)
-    written = convert.render_definitions(*(tables[name] for name in _MODEL_TABLES), tables["lakehouses"], args.output, args.source)
+    written = convert.render_definitions(
+        *(tables[name] for name in _MODEL_TABLES), tables["lakehouses"], args.output, args.source
+    )
     print(f"files: {written.count()}")
     return convert.EXIT_OK
 
@@ -92,7 +96,9 @@ def _deploy(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the waiting builds to a store."""
     tables = Tables(spark, args.tables)
     builds = tables["definitions"].where("stage = 'build'")
-    return _publication_exit_code(deploy.deploy(builds, tables["definition_files"], _live(tables), ItemStore(spark, args.store)))
+    return _publication_exit_code(
+        deploy.deploy(builds, tables["definition_files"], _live(tables), ItemStore(spark, args.store))
+    )
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> int:

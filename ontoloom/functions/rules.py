@@ -18,9 +18,3 @@ def first_match(rules: Mapping[str, Column]) -> Column:
 def all_matches(rules: Mapping[str, Column]) -> Column:
     """The array of every outcome whose condition holds, in the order given."""
     return F.array_compact(F.array(*[F.when(condition, outcome) for outcome, condition in rules.items()]))
-
-
-def by_outcome(outcome: str, values: Mapping[str, Column]) -> Column:
-    """The value that belongs to the outcome in column ``outcome``; null if none is listed."""
-    actual = F.col(outcome)
-    return F.coalesce(*[F.when(actual == listed, value) for listed, value in values.items()])

@@ -18,7 +18,9 @@ def _rows_per_value(tables: TableSource, relationship: Relationship) -> DataFram
     sources = tables[relationship.source.table].select(column(relationship.from_column), F.lit(True))
     targets = tables[relationship.target.table].select(column(relationship.target_column), F.lit(False))
     both = sources.union(targets).toDF("value", "is_source")
-    return both.groupBy("value").agg(F.expr("count_if(is_source) as sources"), F.expr("count_if(not is_source) as targets"))
+    return both.groupBy("value").agg(
+        F.expr("count_if(is_source) as sources"), F.expr("count_if(not is_source) as targets")
+    )
 
 
 def orphans(tables: TableSource, relationships: Sequence[Relationship]) -> DataFrame:
@@ -35,7 +37,12 @@ def orphans(tables: TableSource, relationships: Sequence[Relationship]) -> DataF
             f"min(string(value)) filter (where {is_orphan}) as first_orphan",
         )
     ]
-    return union_all(*(_rows_per_value(tables, each).select(F.lit(each.name).alias("relationship"), *measures) for each in relationships))
+    return union_all(
+        *(
+            _rows_per_value(tables, each).select(F.lit(each.name).alias("relationship"), *measures)
+            for each in relationships
+        )
+    )
 
 
 def cardinalities(tables: TableSource, relationships: Sequence[Relationship]) -> DataFrame:

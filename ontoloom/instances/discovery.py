@@ -40,7 +40,9 @@ def _column_statistics(rows: DataFrame) -> DataFrame:
 
 def key_candidates(tables: TableSource, names: Sequence[str]) -> DataFrame:
     """For each string or integer column of the named tables, from one scan: its nulls and its ``uniqueness``."""
-    statistics = union_all(*(_column_statistics(tables[name]).select(F.lit(name).alias("table_name"), "*") for name in names))
+    statistics = union_all(
+        *(_column_statistics(tables[name]).select(F.lit(name).alias("table_name"), "*") for name in names)
+    )
     return statistics.withColumn("uniqueness", F.expr("try_divide(least(distinct_estimate, row_count), row_count)"))
 
 
@@ -71,7 +73,9 @@ def foreign_key_candidates(tables: TableSource, source: Entity, targets: Sequenc
             .groupBy("source_column", "hash")
             .agg(F.expr("if(bool_or(in_source), int(bool_or(not in_source)), null) as is_contained"))
         )
-        every_column = rows.sparkSession.range(1).select(F.explode(F.lit(names).cast("array<string>")).alias("source_column"))
+        every_column = rows.sparkSession.range(1).select(
+            F.explode(F.lit(names).cast("array<string>")).alias("source_column")
+        )
         return (
             union_all(values, every_column)
             .groupBy("source_column")

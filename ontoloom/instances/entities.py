@@ -33,14 +33,21 @@ def property_types(entity: Entity, rows: DataFrame) -> dict[str, str]:
 def typed_rows(entity: Entity, rows: DataFrame) -> DataFrame:
     """The entity's properties, under their own names and in their logical types, for every row."""
     types = property_types(entity, rows)
-    return rows.select([column(entity.properties[name]).cast(SPARK_TYPES[logical]).alias(name) for name, logical in types.items()])
+    return rows.select(
+        [column(entity.properties[name]).cast(SPARK_TYPES[logical]).alias(name) for name, logical in types.items()]
+    )
 
 
 def write_entity(entity: Entity, rows: DataFrame, output: str) -> DataFrame:
     """Write the ``entity`` table and a log of the properties it had to leave out to a new version of ``output``."""
     typed = typed_rows(entity, rows)
     skips = [
-        {"entity": entity.name, "name": name, "reason": "UNSUPPORTED_COLUMN_TYPE", "detail": rows.schema[source].simpleString()}
+        {
+            "entity": entity.name,
+            "name": name,
+            "reason": "UNSUPPORTED_COLUMN_TYPE",
+            "detail": rows.schema[source].simpleString(),
+        }
         for name, source in entity.properties.items()
         if name not in typed.columns
     ]
@@ -56,17 +63,27 @@ def namespace_of(model: str) -> str:
 
 
 def instance_iri(model: str, entity: Entity, key: Column) -> Column:
-    return F.concat(F.lit(namespace_of(model)), percent_encoded(F.lit(entity.name)), F.lit("/"), percent_encoded(key.cast("string")))
+    return F.concat(
+        F.lit(namespace_of(model)), percent_encoded(F.lit(entity.name)), F.lit("/"), percent_encoded(key.cast("string"))
+    )
 
 
 def identify_instances(model: str, entity: Entity, rows: DataFrame) -> DataFrame:
-    """Each distinct key with a repeatable ``instance_id`` and ``iri``. Raises ``ValueError`` if two keys share either."""
+    """Each distinct key with a repeatable ``instance_id`` and ``iri``. Fails if two keys share either."""
     key = column(entity.key)
     counted = rows.where(key.isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
     instance_id = stable_id(F.lit(model), F.lit("instance"), F.lit(entity.name), key.cast("string"))
-    identified = counted.select(key, instance_id.alias("instance_id"), instance_iri(model, entity, key).alias("iri"), "row_count")
+    identified = counted.select(
+        key, instance_id.alias("instance_id"), instance_iri(model, entity, key).alias("iri"), "row_count"
+    )
     identified = materialize(identified, "instance-ids")
-    shared = identified.selectExpr("explode(array(instance_id, iri)) as name").groupBy("name").count().where("count > 1").first()
+    shared = (
+        identified.selectExpr("explode(array(instance_id, iri)) as name")
+        .groupBy("name")
+        .count()
+        .where("count > 1")
+        .first()
+    )
     if shared:
         raise ValueError(f"several instances of {entity.name} are called {shared['name']}")
     return identified
@@ -90,7 +107,9 @@ def snapshot_changes(entity: Entity, old: DataFrame, new: DataFrame, columns: Se
     """The instances that differ between two sets of rows: their ``change`` and their ``changed_columns``."""
 
     def snapshot(rows: DataFrame, name: str) -> DataFrame:
-        return entity.current_rows(rows, *columns).select(column(entity.key), F.struct(*map(column, columns)).alias(name))
+        return entity.current_rows(rows, *columns).select(
+            column(entity.key), F.struct(*map(column, columns)).alias(name)
+        )
 
     before, after = F.col("before"), F.col("after")
     differing = all_matches({name: ~before[name].eqNullSafe(after[name]) for name in columns})
@@ -111,10 +130,15 @@ def fingerprint_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A row's own digest picks its bucket, so buckets are even, and comparing them shows where two tables differ.
     """
-    cells = [F.concat(F.coalesce(F.concat(F.lit("V"), column(name).cast("string")), F.lit("N")), F.lit("\0")) for name in columns]
+    cells = [
+        F.concat(F.coalesce(F.concat(F.lit("V"), column(name).cast("string")), F.lit("N")), F.lit("\0"))
+        for name in columns
+    ]
     digests = rows.groupBy(F.sha2(F.concat(*cells), 256).alias("digest")).count()
     bucketed = digests.withColumn("bucket", F.substring("digest", 1, _BUCKET_DIGITS))
-    buckets = materialize(ordered_digest(bucketed, ["bucket"], ["digest"], F.col("digest"), copies=F.col("count")), "buckets")
+    buckets = materialize(
+        ordered_digest(bucketed, ["bucket"], ["digest"], F.col("digest"), copies=F.col("count")), "buckets"
+    )
     whole = buckets.selectExpr(
         "'all'",
         "zeroifnull(sum(row_count))",

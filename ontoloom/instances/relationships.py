@@ -16,10 +16,16 @@ def edges(tables: TableSource, relationships: Sequence[Relationship]) -> DataFra
 
     def edges_of(relationship: Relationship) -> DataFrame:
         source, target = relationship.source, relationship.target
-        starts = tables[source.table].select(column(source.key).alias("from_key"), column(relationship.from_column).alias("value"))
-        ends = tables[target.table].select(column(target.key).alias("to_key"), column(relationship.target_column).alias("value"))
+        starts = tables[source.table].select(
+            column(source.key).alias("from_key"), column(relationship.from_column).alias("value")
+        )
+        ends = tables[target.table].select(
+            column(target.key).alias("to_key"), column(relationship.target_column).alias("value")
+        )
         found = starts.dropna().distinct().transform(skew_join, ends.dropna().distinct(), "value").select(
-            F.lit(relationship.name).alias("relationship"), F.col("from_key").cast("string"), F.col("to_key").cast("string")
+            F.lit(relationship.name).alias("relationship"),
+            F.col("from_key").cast("string"),
+            F.col("to_key").cast("string"),
         )
         return found if relationship.target_column == target.key else found.distinct()
 
@@ -27,7 +33,7 @@ def edges(tables: TableSource, relationships: Sequence[Relationship]) -> DataFra
 
 
 def roll_up(tables: TableSource, path: Sequence[Relationship], measure: str, labels: Mapping[str, str]) -> DataFrame:
-    """Follow a ``path`` of many-to-one relationships, and total the column ``measure`` of its first table by ``labels``.
+    """Follow a ``path`` of many-to-one relationships, and total a ``measure`` of its first table by ``labels``.
 
     ``labels`` maps the names of entities on the path to the columns to group by. The result has those columns, the
     ``total``, and ``ENTITY_count`` for each entity that a relationship starts from. Rows are summed up per foreign key
@@ -51,4 +57,6 @@ def hierarchy(tables: TableSource, parent: Relationship) -> DataFrame:
     entity = parent.source
     current = entity.current_rows(tables[entity.table], parent.from_column)
     ends = chain_ends(current.select(column(entity.key).alias("node"), column(parent.from_column).alias("parent")))
-    return ends.select(F.col("node").alias(entity.key), "status", F.col("last").alias("root_key"), F.col("depth").cast("int"))
+    return ends.select(
+        F.col("node").alias(entity.key), "status", F.col("last").alias("root_key"), F.col("depth").cast("int")
+    )

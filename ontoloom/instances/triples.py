@@ -49,18 +49,30 @@ class InstanceGraph:
 
         def statement(predicate: str, value: Column, datatype: str | None = None) -> Column:
             kind = F.lit("literal" if datatype else "iri")
-            return F.struct(F.lit(predicate).alias("p"), value.alias("o"), kind.alias("o_kind"), F.lit(datatype).cast("string").alias("datatype"))
+            return F.struct(
+                F.lit(predicate).alias("p"),
+                value.alias("o"),
+                kind.alias("o_kind"),
+                F.lit(datatype).cast("string").alias("datatype"),
+            )
 
         def links(relationship: Relationship) -> DataFrame:
             targets = relationship.target_values(tables, relationship.from_column)
-            link = statement(self._iri(relationship.name), instance_iri(self.model, relationship.target, column(relationship.from_column)))
-            return skew_join(current, targets, relationship.from_column, "left_semi").select(subject, F.inline(F.array(link)))
+            link = statement(
+                self._iri(relationship.name),
+                instance_iri(self.model, relationship.target, column(relationship.from_column)),
+            )
+            return skew_join(current, targets, relationship.from_column, "left_semi").select(
+                subject, F.inline(F.array(link))
+            )
 
         literals = [
             statement(self._iri(name), _lexical_form(column(entity.properties[name]), logical), LITERAL_TYPES[logical])
             for name, logical in types.items()
         ]
-        own = current.select(subject, F.inline(F.array(statement("rdf:type", F.lit(self._iri(entity.name))), *literals)))
+        own = current.select(
+            subject, F.inline(F.array(statement("rdf:type", F.lit(self._iri(entity.name))), *literals))
+        )
         return union_all(own.where("o is not null"), *map(links, self.relationships))
 
     def to_rows(self, triples: DataFrame, like: DataFrame) -> DataFrame:
@@ -76,5 +88,7 @@ class InstanceGraph:
         }
         types = {name: logical_type_of(like.schema[name].dataType) for name in texts}
         is_instance = F.bool_or((F.col("p") == "rdf:type") & (F.col("o") == self._iri(self.entity.name)))
-        row = F.struct(*(text.cast(SPARK_TYPES[types[name]]).alias(name) for name, text in texts.items() if types[name]))
+        row = F.struct(
+            *(text.cast(SPARK_TYPES[types[name]]).alias(name) for name, text in texts.items() if types[name])
+        )
         return triples.groupBy("s").agg(F.when(is_instance, row).alias("row")).where("row is not null").select("row.*")

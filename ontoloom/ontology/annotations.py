@@ -25,7 +25,9 @@ def stated_annotations(triples: DataFrame, requests: DataFrame) -> DataFrame:
     return named.groupBy("ontology_id", "iri", "name").agg(F.min(non_empty(trimmed("o"))).alias("value"))
 
 
-def permitted_values(triples: DataFrame, requests: DataFrame, resources: DataFrame, data_properties: DataFrame) -> DataFrame:
+def permitted_values(
+    triples: DataFrame, requests: DataFrame, resources: DataFrame, data_properties: DataFrame
+) -> DataFrame:
     """The distinct permitted ``value`` of each enumerated property; null for members that don't name one."""
     members = (
         with_term(triples.where(F.col("p").endswith("hasEnumerationValue")), requests)
@@ -35,7 +37,11 @@ def permitted_values(triples: DataFrame, requests: DataFrame, resources: DataFra
     )
     named = resources.selectExpr("ontology_id", "iri as o", "coalesce(enumeration_value, label) as member_name")
     value = F.when(F.col("o_kind") == "literal", non_empty(trimmed("o"))).otherwise(F.col("member_name"))
-    return skew_join(members, named, ["ontology_id", "o"], "left").select("ontology_id", "iri", value.alias("value")).distinct()
+    return (
+        skew_join(members, named, ["ontology_id", "o"], "left")
+        .select("ontology_id", "iri", value.alias("value"))
+        .distinct()
+    )
 
 
 def value_lists(values: DataFrame) -> DataFrame:
@@ -52,7 +58,9 @@ def cleaned(annotations: DataFrame, requests: DataFrame) -> DataFrame:
     The column ``kind`` tells those of a ``class`` from those of a property.
     """
     wishes = requests.select(
-        "ontology_id", "property_annotations", F.transform(F.array_compact("annotation_exclude"), folded).alias("unwanted")
+        "ontology_id",
+        "property_annotations",
+        F.transform(F.array_compact("annotation_exclude"), folded).alias("unwanted"),
     )
     kept = (
         annotations.where("value is not null")
@@ -77,10 +85,14 @@ def element_annotations(
     """
     element = ["ontology_id", "iri"]
     class_labels = classes.selectExpr("ontology_id", "class_iri as iri", "'label' as name", "label as value")
-    lists = enumerations.where("value_list != ''").selectExpr(*element, "'enumerationValues' as name", "value_list as value")
+    lists = enumerations.where("value_list != ''").selectExpr(
+        *element, "'enumerationValues' as name", "value_list as value"
+    )
     offers = union_all(
         class_labels.selectExpr("*", "'class' as kind", "0 as weight"),
-        stated.where("name != 'synonyms'").join(class_labels, element, "left_semi").selectExpr("*", "'class' as kind", "1 as weight"),
+        stated.where("name != 'synonyms'")
+        .join(class_labels, element, "left_semi")
+        .selectExpr("*", "'class' as kind", "1 as weight"),
         stated.join(data_properties, element, "left_semi").selectExpr("*", "'property' as kind", "1 as weight"),
         lists.selectExpr("*", "'property' as kind", "2 as weight"),
     )

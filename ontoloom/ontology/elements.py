@@ -1,5 +1,8 @@
 """Classes, data properties and object properties. Where a value is stated twice, the smallest counts."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,29 +13,23 @@ from ontoloom.ontology.headers import with_term
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 
-# Column of the resource table -> the predicate that fills it. A leading colon stands for the namespace.
-_VALUES = {
-    "label": "rdfs:label",
-    "comment": "rdfs:comment",
-    "range": "rdfs:range",
-    "physical_table": ":physicalClassName",
-    "primary_key": ":primaryKey",
-    "subject_area": ":subjectArea",
-    "synonyms": ":synonyms",
-    "physical_name": ":physicalDataPropertyName",
-    "sql_type": ":sqlDataType",
-    "enumeration_value": ":enumerationValue",
-    "join_condition": ":joinCondition",
-    "cardinality": ":cardinality",
-}
+# The columns of the resource table, and what fills them: the value of a standard predicate, the IRI that one leads
+# to, the value of an annotation in the ontology's namespace, or whether the resource is declared to be of a type.
+_STANDARD_VALUES = {"label": "rdfs:label", "comment": "rdfs:comment", "range": "rdfs:range"}
 _LINKS = {"domain_iri": "rdfs:domain", "range_iri": "rdfs:range"}
-# Flag -> the type or predicate that sets it.
-_FLAGS = {
-    "is_class": "a owl:Class",
-    "is_data_property": "a owl:DatatypeProperty",
-    "is_object_property": "a owl:ObjectProperty",
-    "is_enumerated": ":hasEnumerationValue",
-    "has_instances": "type of",
+_ANNOTATIONS = {
+    "physical_table": "physicalClassName",
+    "primary_key": "primaryKey",
+    "subject_area": "subjectArea",
+    "synonyms": "synonyms",
+    "physical_name": "physicalDataPropertyName",
+    "sql_type": "sqlDataType",
+    "enumeration_value": "enumerationValue",
+    "join_condition": "joinCondition",
+    "cardinality": "cardinality",
+}
+_TYPES = {
+    "is_class": "owl:Class", "is_data_property": "owl:DatatypeProperty", "is_object_property": "owl:ObjectProperty"
 }
 
 _SQL_NAME = r"[\p{L}\p{N}_$#]++"
@@ -44,34 +41,45 @@ JOIN_PARTS = ["left_table", "left_column", "right_table", "right_column"]
 def describe_resources(triples: DataFrame, requests: DataFrame) -> DataFrame:
     """One wide row per resource (``iri``), with everything single-valued that extraction needs.
 
-    This is the only shuffle of the triples. Its aggregates have a fixed size and combine inside each task, so
-    neither repeated triples nor a huge ontology or subject make a group grow.
+    The aggregates have a fixed size and combine inside each task, so neither repeated triples nor a huge ontology or
+    subject make a group grow. Most triples have standard predicates, and are shuffled only in that combined form;
+    just the declarations and annotations have to meet their ontology's namespace first.
     """
-    fields = list(dict.fromkeys([*_LINKS.values(), *_VALUES.values(), *_FLAGS.values()]))
-    # Fields travel as small numbers, which the aggregates below compare much faster than text.
-    number = {field: place for place, field in enumerate(fields, 1)}
-    field = F.expr(
-        """case when p = 'rdf:type' then if(s_kind = 'iri' and o_kind = 'iri', 'a ' || o, null)
-                when startswith(p, 'rdfs:') then p
-                else ':' || term end"""
-    )
-    stated = with_term(triples, requests).withColumn("field", F.array_position(F.lit(fields), field))
-    facts = union_all(
-        stated.select(
+    predicate = F.col("p")
+    standard_predicates = [*_STANDARD_VALUES.values(), *_LINKS.values()]
+    terms = [*_ANNOTATIONS.values(), "hasEnumerationValue"]
+    # Fields travel as small numbers, which the aggregates compare much faster than text.
+    fields = list(dict.fromkeys([*standard_predicates, "rdf:type", *_TYPES.values(), *terms]))
+
+    def facts(rows: DataFrame, iri: str, field: str) -> DataFrame:
+        return rows.select(
             "ontology_id",
-            F.col("s").alias("iri"),
-            "field",
-            F.when(F.col("field").isin([number[each] for each in _VALUES.values()]), non_empty(trimmed("o"))).alias("value"),
-            F.expr(f"if(o_kind = 'iri' and p in {tuple(_LINKS.values())}, o, null) as link"),
-        ),
-        triples.where("p = 'rdf:type' and o_kind = 'iri'").selectExpr("ontology_id", "o as iri", f"{number['type of']} as field"),
+            F.expr(iri).alias("iri"),
+            F.array_position(F.lit(fields), F.expr(field)).alias("field"),
+            F.when(~predicate.isin("rdf:type", "rdfs:domain"), non_empty(trimmed("o"))).alias("value"),
+            F.when(predicate.isin(*_LINKS.values()) & (F.col("o_kind") == "iri"), F.col("o")).alias("link"),
+        )
+
+    def smallest(column: str, columns: dict[str, str]) -> list[str]:
+        return [
+            f"min({column}) filter (where field = {fields.index(key) + 1}) as {name}" for name, key in columns.items()
+        ]
+
+    is_typing = F.expr("p = 'rdf:type' and o_kind = 'iri'")
+    is_declaration = is_typing & (F.col("s_kind") == "iri") & F.col("o").isin(*_TYPES.values())
+    standard = triples.where(predicate.isin(standard_predicates) | is_typing)
+    specific = with_term(triples.where(reduce(or_, map(predicate.endswith, terms), is_declaration)), requests)
+    all_facts = union_all(
+        facts(standard, iri="if(p = 'rdf:type', o, s)", field="p"),
+        facts(specific, iri="s", field="if(p = 'rdf:type', o, term)"),
     )
+    flags = {**_TYPES, "has_instances": "rdf:type", "is_enumerated": "hasEnumerationValue"}
     aggregates = [
-        *(f"min(value) filter (where field = {number[field]}) as {name}" for name, field in _VALUES.items()),
-        *(f"min(link) filter (where field = {number[field]}) as {name}" for name, field in _LINKS.items()),
-        *(f"bool_or(field <=> {number[field]}) as {name}" for name, field in _FLAGS.items()),
+        *smallest("value", _STANDARD_VALUES | _ANNOTATIONS),
+        *smallest("link", _LINKS),
+        *(f"bool_or(field <=> {fields.index(key) + 1}) as {name}" for name, key in flags.items()),
     ]
-    return facts.groupBy("ontology_id", "iri").agg(*map(F.expr, aggregates))
+    return all_facts.groupBy("ontology_id", "iri").agg(*map(F.expr, aggregates))
 
 
 def _label() -> Column:
@@ -110,7 +118,9 @@ def extract_data_properties(resources: DataFrame, classes: DataFrame, triples: D
         "comment",
         F.regexp_replace(local_name("range"), r"\Axsd:", "").alias("xsd_range"),
     )
-    return skew_join(domains, properties.withColumn("declared_type", declared_type(F.col("xsd_range"))), ["ontology_id", "iri"])
+    return skew_join(
+        domains, properties.withColumn("declared_type", declared_type(F.col("xsd_range"))), ["ontology_id", "iri"]
+    )
 
 
 def extract_object_properties(resources: DataFrame, classes: DataFrame) -> DataFrame:

@@ -27,7 +27,10 @@ def with_namespace(ontologies: DataFrame, triples: DataFrame) -> DataFrame:
     found = (
         triples.where(is_header | is_telltale)
         .groupBy("ontology_id")
-        .agg(F.min(F.when(is_header, subject)).alias("ontology_iri"), F.min(F.when(~is_header, subject)).alias("telltale"))
+        .agg(
+            F.min(F.when(is_header, subject)).alias("ontology_iri"),
+            F.min(F.when(~is_header, subject)).alias("telltale"),
+        )
     )
     namespace = F.coalesce(
         non_empty("vocab_ns"),
@@ -37,17 +40,22 @@ def with_namespace(ontologies: DataFrame, triples: DataFrame) -> DataFrame:
     return ontologies.join(found, "ontology_id", "left").withColumn("namespace", namespace).drop("telltale")
 
 
-def with_name(requests: DataFrame, triples: DataFrame) -> DataFrame:
+def stated_labels(triples: DataFrame) -> DataFrame:
+    """Every ``label`` of every resource (``iri``)."""
+    labels = triples.where("p = 'rdfs:label'")
+    return labels.select("ontology_id", F.col("s").alias("iri"), non_empty(trimmed("o")).alias("label"))
+
+
+def with_name(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ontology's ``label``, and the ``name`` of its item: the one asked for, else made from the label."""
-    labels = (
-        triples.where("p = 'rdfs:label'")
-        .selectExpr("ontology_id", "s as ontology_iri", "o")
+    own_labels = (
+        labels.withColumnRenamed("iri", "ontology_iri")
         .join(requests, ["ontology_id", "ontology_iri"], "left_semi")
         .groupBy("ontology_id")
-        .agg(F.min(non_empty(trimmed("o"))).alias("label"))
+        .agg(F.min("label").alias("label"))
     )
     name = F.coalesce(non_empty("display_name"), safe_identifier(or_empty("label"), "Ontology"))
-    return requests.join(labels, "ontology_id", "left").withColumn("name", name)
+    return requests.join(own_labels, "ontology_id", "left").withColumn("name", name)
 
 
 def with_term(triples: DataFrame, requests: DataFrame) -> DataFrame:

@@ -3,69 +3,64 @@
 from pyspark.sql import DataFrame
 
 from ontoloom.ontology import annotations, elements, headers, vocabulary
-from ontoloom.session import concurrently, stage
-from ontoloom.storage.scratch import materialize
+from ontoloom.session import concurrently
+from ontoloom.storage.stages import stage, stored_stage
 
 
 class SourceModel:
-    """The classes, properties and annotations of the ``ontologies`` whose statements are in ``triples``.
-
-    Tables that several later steps read are written to shared storage once.
-    """
+    """The classes, properties and annotations of the ``ontologies`` whose statements are in ``triples``."""
 
     def __init__(self, ontologies: DataFrame, triples: DataFrame):
         self.spark = triples.sparkSession
         self.ontologies = ontologies
         self.triples = triples
 
-    @stage
+    @stored_stage
     def requests(self) -> DataFrame:
         """The ontologies with their options and ``namespace``."""
-        return materialize(headers.with_namespace(self.ontologies, self.triples), "requests")
+        return headers.with_namespace(self.ontologies, self.triples)
 
     @stage
     def headers(self) -> DataFrame:
         """The requests with their ``label`` and item ``name``."""
-        return headers.with_name(self.requests, self.triples)
+        return headers.with_name(self.requests, self.resources)
 
-    @stage
+    @stored_stage
     def resources(self) -> DataFrame:
-        return materialize(elements.describe_resources(self.triples, self.requests), "resources")
+        return elements.describe_resources(self.triples, self.requests)
 
     @stage
     def classes(self) -> DataFrame:
         return elements.extract_classes(self.resources)
 
-    @stage
+    @stored_stage
     def data_properties(self) -> DataFrame:
-        return materialize(elements.extract_data_properties(self.resources, self.classes, self.triples), "data-properties")
+        return elements.extract_data_properties(self.resources, self.classes, self.triples)
 
     @stage
     def object_properties(self) -> DataFrame:
         return elements.extract_object_properties(self.resources, self.classes)
 
-    @stage
+    @stored_stage
     def acronyms(self) -> DataFrame:
-        return materialize(vocabulary.label_acronyms(self.classes, self.data_properties), "acronyms")
+        return vocabulary.label_acronyms(self.classes, self.data_properties)
 
-    @stage
+    @stored_stage
     def foreign_key_names(self) -> DataFrame:
         links, labels = elements.with_join_parts(self.resources), vocabulary.modal_labels(self.data_properties)
-        return materialize(vocabulary.foreign_key_names(links, labels, self.acronyms), "foreign-key-names")
+        return vocabulary.foreign_key_names(links, labels, self.acronyms)
 
     @stage
     def permitted_values(self) -> DataFrame:
         return annotations.permitted_values(self.triples, self.requests, self.resources, self.data_properties)
 
-    @stage
+    @stored_stage
     def stated_annotations(self) -> DataFrame:
-        return materialize(annotations.stated_annotations(self.triples, self.requests), "stated-annotations")
+        return annotations.stated_annotations(self.triples, self.requests)
 
-    @stage
+    @stored_stage
     def annotations(self) -> DataFrame:
         """The cleaned annotations of classes and data properties."""
         stated, values = concurrently(self.spark, lambda: self.stated_annotations, lambda: self.permitted_values)
-        chosen = annotations.element_annotations(
-            stated, self.classes, self.data_properties, annotations.value_lists(values), self.requests
-        )
-        return materialize(chosen, "annotations")
+        lists = annotations.value_lists(values)
+        return annotations.element_annotations(stated, self.classes, self.data_properties, lists, self.requests)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.functions.names import local_name
-from ontoloom.functions.text import collapsed, non_empty, or_empty, trimmed
+from ontoloom.functions.text import collapsed, non_empty, trimmed
 from ontoloom.ontology.headers import declares
 from ontoloom.ontology.model import SourceModel
 from ontoloom.operators.graphs import connected_components
@@ -35,7 +35,9 @@ def left_behind(source: SourceModel) -> DataFrame:
         source.requests.where("namespace is not null").select("ontology_id"),
         meta_classes.select("ontology_id", local_name("iri").alias("meta_class")),
         individuals.selectExpr("ontology_id", "true as is_individual"),
-        properties.selectExpr("ontology_id", "has_class is null as lacks_class", "has_class and is_enumerated as listed"),
+        properties.selectExpr(
+            "ontology_id", "has_class is null as lacks_class", "has_class and is_enumerated as listed"
+        ),
     )
     return items.groupBy("ontology_id").agg(
         F.count("meta_class").alias("meta_classes"),
@@ -115,7 +117,9 @@ def shared_descriptions(triples: DataFrame) -> DataFrame:
 def class_islands(source: SourceModel) -> DataFrame:
     """Each class with the smallest IRI and the size of the group that object properties connect it to."""
     nodes = source.classes.selectExpr("ontology_id", "class_iri as node")
-    links = source.resources.where("is_object_property").selectExpr("ontology_id", "domain_iri as node", "range_iri as neighbour")
+    links = source.resources.where("is_object_property").selectExpr(
+        "ontology_id", "domain_iri as node", "range_iri as neighbour"
+    )
     for end in ("node", "neighbour"):
         links = skew_join(links, nodes.withColumnRenamed("node", end), ["ontology_id", end], "left_semi")
     return connected_components(nodes, links, ["ontology_id"]).withColumnRenamed("node", "iri")

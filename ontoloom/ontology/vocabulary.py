@@ -14,8 +14,14 @@ _ACRONYM = r"\A(?=.*\p{IsUppercase})[\p{L}&&[^\p{IsLowercase}\p{IsTitlecase}]]{2
 def label_acronyms(classes: DataFrame, data_properties: DataFrame) -> DataFrame:
     """The all-capital words in each ontology's labels, with the number of labels that use each."""
     labels = union_all(classes.select("ontology_id", "label"), data_properties.select("ontology_id", "label"))
-    pieces = labels.select("ontology_id", F.explode(F.array_distinct(F.split("label", r"(?U)[\s/_-]+"))).alias("acronym"))
-    return pieces.where(F.col("acronym").rlike(_ACRONYM)).groupBy("ontology_id", "acronym").agg(F.count("*").alias("label_count"))
+    pieces = labels.select(
+        "ontology_id", F.explode(F.array_distinct(F.split("label", r"(?U)[\s/_-]+"))).alias("acronym")
+    )
+    return (
+        pieces.where(F.col("acronym").rlike(_ACRONYM))
+        .groupBy("ontology_id", "acronym")
+        .agg(F.count("*").alias("label_count"))
+    )
 
 
 def modal_labels(data_properties: DataFrame) -> DataFrame:
@@ -40,9 +46,13 @@ def with_human_name(rows: DataFrame, name: Column, acronyms: DataFrame) -> DataF
     """
     by_word = rows.select("*", F.posexplode_outer(words(name)).alias("_place", "_word"))
     known = acronyms.selectExpr("ontology_id", "acronym as _upper", "acronym as _acronym")
-    spelled = by_word.withColumn("_upper", F.upper("_word")).transform(skew_join, known, ["ontology_id", "_upper"], "left")
+    spelled = by_word.withColumn("_upper", F.upper("_word")).transform(
+        skew_join, known, ["ontology_id", "_upper"], "left"
+    )
     word = F.struct("_place", F.coalesce("_acronym", capitalised(F.col("_word"))).alias("text"))
-    return spelled.groupBy(*rows.columns).agg(F.array_join(F.sort_array(F.collect_list(word))["text"], " ").alias("human_name"))
+    return spelled.groupBy(*rows.columns).agg(
+        F.array_join(F.sort_array(F.collect_list(word))["text"], " ").alias("human_name")
+    )
 
 
 def foreign_key_names(links: DataFrame, labels: DataFrame, acronyms: DataFrame) -> DataFrame:

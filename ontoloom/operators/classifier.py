@@ -24,12 +24,18 @@ def predict_labels(items: DataFrame, keys: Sequence[str], features: DataFrame, e
     weighted = materialize(examples.groupBy(*keys, "label").agg(F.count("*").alias("weight")), "examples")
     counts = features.join(weighted, list(keys)).groupBy("feature", "label").agg(F.sum("weight").alias("uses"))
     counts = materialize(counts, "feature-counts")
-    totals = union_all(weighted, counts).groupBy("label").agg(F.sum("weight").alias("examples"), F.sum("uses").alias("label_uses"))
+    totals = (
+        union_all(weighted, counts)
+        .groupBy("label")
+        .agg(F.sum("weight").alias("examples"), F.sum("uses").alias("label_uses"))
+    )
     labels = materialize(totals, "labels")
     commonest, all_uses = labels.selectExpr("min_by(label, struct(-examples, label))", "sum(label_uses)").first()
 
     lift = (F.col("uses") / F.col("label_uses")) / (F.col("feature_uses") / F.lit(all_uses))
-    model = skew_join(counts, labels, "label").withColumn("feature_uses", F.sum("uses").over(Window.partitionBy("feature")))
+    model = skew_join(counts, labels, "label").withColumn(
+        "feature_uses", F.sum("uses").over(Window.partitionBy("feature"))
+    )
     model = model.select(
         "feature",
         "label",
@@ -47,8 +53,10 @@ def predict_labels(items: DataFrame, keys: Sequence[str], features: DataFrame, e
 
 
 def held_out_accuracy(predictions: DataFrame, known: str, predicted: str) -> DataFrame:
-    """One row: the ``accuracy`` on the labelled ``held_out`` rows, and the ``baseline`` of always guessing the commonest label."""
-    labelled = predictions.selectExpr("held_out", f"{known} as label", f"{predicted} as guess").where("label is not null")
+    """One row: the ``accuracy`` on the ``held_out`` rows, and the ``baseline`` of guessing the commonest label."""
+    labelled = (
+        predictions.selectExpr("held_out", f"{known} as label", f"{predicted} as guess").where("label is not null")
+    )
     priors = labelled.where("not held_out").groupBy("label").count()
     commonest = priors.agg(F.min_by("label", F.struct(-F.col("count"), "label"))).scalar()
     return labelled.where("held_out").withColumn("commonest", commonest).selectExpr(

@@ -21,7 +21,7 @@ def ordered_digest(
     copies: Column | int = 1,
     measure: Column | int = 0,
 ) -> DataFrame:
-    """Per key: the ``sha256`` of the rows' ``content`` in ``order``, the ``row_count`` and the ``total`` of ``measure``.
+    """Per key: the ``sha256`` of all ``content`` in ``order``, the ``row_count`` and the ``total`` of ``measure``.
 
     A row stands for ``copies`` equal rows. SHA-256 can't be split, but it can be streamed: Spark sorts each group,
     spilling if it must, and the digest reads it row by row in constant memory.

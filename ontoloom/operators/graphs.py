@@ -37,10 +37,14 @@ def connected_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str
     # Composing from the last, smallest pass backwards touches the whole graph only once.
     *earlier, roots = [nodes.withColumn("merged", F.col("node")), *merges]
     for merge in reversed(earlier):
-        onward = skew_join(merge, roots.selectExpr(*scope, "node as merged", "merged as root"), [*scope, "merged"], "left")
+        onward = skew_join(
+            merge, roots.selectExpr(*scope, "node as merged", "merged as root"), [*scope, "merged"], "left"
+        )
         roots = onward.selectExpr(*scope, "node", "coalesce(root, merged) as merged")
     roots = materialize(roots, "components")
-    components = roots.groupBy(*scope, "merged").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    components = roots.groupBy(*scope, "merged").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
     return skew_join(roots, components, [*scope, "merged"]).drop("merged")
 
 
@@ -52,7 +56,9 @@ def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     at little cost. In a denser graph that would find each pair many times over, so the stride stops growing.
     """
     pair = [*scope, "source", "target"]
-    direct = edges.where("source != target").groupBy(*pair).agg(F.lit(1).alias("steps"), F.min("name").alias("first_edge"))
+    direct = (
+        edges.where("source != target").groupBy(*pair).agg(F.lit(1).alias("steps"), F.min("name").alias("first_edge"))
+    )
     known = strides = frontier = materialize(direct, "paths")
     edge_count = frontier_size = frontier.count()
     reach = stride = 1

@@ -56,13 +56,17 @@ def names_by_counting(rows: DataFrame, scope: Sequence[str], order: Sequence[str
         F.regexp_extract("_queue", numbered_form, 2).try_cast("long").alias("_number"),
     )
     is_member = F.col("_number").isNull()
-    turns = materialize(running_count(union_all(queued, onlookers), [*scope, "_queue"], order, is_member, "_turn"), "turns")
+    turns = materialize(
+        running_count(union_all(queued, onlookers), [*scope, "_queue"], order, is_member, "_turn"), "turns"
+    )
     members = turns.where(is_member)
 
     wishes = (
         turns.where(~is_member)
         .groupBy(*scope, "_queue", "_number")
-        .agg(F.min(F.struct(*order)).alias("_first"), F.min("_turn").alias("_turn"), F.col("_queue").alias("wanted_name"))
+        .agg(
+            F.min(F.struct(*order)).alias("_first"), F.min("_turn").alias("_turn"), F.col("_queue").alias("wanted_name")
+        )
         .join(members.select(*scope, "_queue").distinct(), [*scope, "_queue"], "left_semi")
     )
     # By then the queue has used a number per turn, skipped those kept by others, and skipped 1 if it lost its stem.

@@ -16,7 +16,9 @@ def running_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     """
     grouped = rows.withColumns({"_group": F.struct(*keys), "_counted": counted.cast("long")})
     # Range boundaries come from a sample, so they are fixed on storage before being used twice.
-    ranges = materialize(grouped.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    ranges = materialize(
+        grouped.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges"
+    )
 
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -25,7 +25,9 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(count, token))).token as tokens"), F.count("*").alias("size"))
     )
     signatures = (
-        by_rarity.selectExpr("set_id", "size", f"slice(tokens, 1, int(size * {below - above} div {below}) + 2) as prefix")
+        by_rarity.selectExpr(
+            "set_id", "size", f"slice(tokens, 1, int(size * {below - above} div {below}) + 2) as prefix"
+        )
         .selectExpr("*", "posexplode(prefix) as (place, second)")
         .selectExpr("*", "explode(slice(prefix, 1, place)) as first")
         .selectExpr("xxhash64(first, second) as signature", "set_id as id", "size", "size - place + 1 as room")
@@ -39,7 +41,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     candidates = (
         side(signatures, "left")
         .transform(skew_join, side(signatures, "right"), "signature")
-        .where(f"left_id < right_id and least(left_room, right_room) * {above + below} >= (left_size + right_size) * {above}")
+        .where("left_id < right_id")
+        .where(f"least(left_room, right_room) * {above + below} >= (left_size + right_size) * {above}")
         .select("left_id", "right_id")
         .distinct()
     )

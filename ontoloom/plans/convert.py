@@ -19,13 +19,13 @@ from ontoloom.operators.digests import unordered_digest
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.publishing.rendering import DEFAULT_SOURCE, render_fragments
-from ontoloom.session import concurrently, stage
+from ontoloom.session import concurrently
 from ontoloom.sinks.catalog_snapshots import write_snapshots
 from ontoloom.sinks.ntriples import write_ntriples
 from ontoloom.sinks.tables import write_csv, write_json_lines, write_sorted_table
 from ontoloom.sinks.text_files import write_text_files
 from ontoloom.sources.tables import empty_table
-from ontoloom.storage.scratch import materialize
+from ontoloom.storage.stages import stage, stored_stage
 from ontoloom.storage.versions import VersionedFolder
 
 EXIT_OK, EXIT_FAILED, EXIT_UNRESOLVED = 0, 1, 2
@@ -75,6 +75,15 @@ def write_skip_log(skips: DataFrame, folder: str) -> None:
     )
 
 
+def _with_refusal(requests: DataFrame) -> DataFrame:
+    validates = F.expr(" or ".join(VALIDATION_SWITCHES))
+    faults = {
+        "no annotation namespace could be found; set vocab_ns": F.isnull("namespace"),
+        "validation switches need a lakehouse": validates & F.isnull("lakehouse_id"),
+    }
+    return requests.withColumn("refusal", F.coalesce("refusal", first_match(faults)))
+
+
 class Conversion:
     """The binding of all valid requests among ``ontologies``. Invalid ones are reported and affect nothing else.
 
@@ -89,32 +98,24 @@ class Conversion:
             ontologies = ontologies.withColumn("refusal", F.lit(None).cast("string"))
         self.source = SourceModel(ontologies, triples)
 
-    @staticmethod
-    def _with_refusal(requests: DataFrame) -> DataFrame:
-        faults = {
-            "no annotation namespace could be found; set vocab_ns": F.isnull("namespace"),
-            "validation switches need a lakehouse": F.expr(f"lakehouse_id is null and ({' or '.join(VALIDATION_SWITCHES)})"),
-        }
-        return requests.withColumn("refusal", F.coalesce("refusal", first_match(faults)))
-
     @stage
     def requests(self) -> DataFrame:
         """Every request with its item ``name`` and, if it is invalid, its ``refusal``."""
-        return self._with_refusal(self.source.headers)
+        return _with_refusal(self.source.headers)
 
     @stage
     def model(self) -> BoundModel:
-        valid = self._with_refusal(self.source.requests).where("refusal is null")
+        valid = _with_refusal(self.source.requests).where("refusal is null")
         catalog = empty_table(self.spark, "catalog_columns") if self.catalog is None else self.catalog
         return BoundModel(self.source, catalog, as_requested(valid))
 
-    @stage
+    @stored_stage
     def skips(self) -> DataFrame:
-        return materialize(diagnostics.skips(self.model), "skips")
+        return diagnostics.skips(self.model)
 
-    @stage
+    @stored_stage
     def findings(self) -> DataFrame:
-        return materialize(diagnostics.findings(self.model), "findings")
+        return diagnostics.findings(self.model)
 
     def write(self, folder: str, outputs: Outputs) -> DataFrame:
         """Write the conversion to an unused ``folder`` and return its report, which has a row per request."""
@@ -126,18 +127,23 @@ class Conversion:
         if outputs.schema:
             writers.append(lambda: self._write_schema(f"{folder}/schema", outputs.full_iris))
         if self.catalog is not None:
-            used = skew_join(self.catalog, self.model.runs.select("lakehouse_id").distinct(), "lakehouse_id", "left_semi")
-            writers.append(lambda: write_snapshots(used, f"{folder}/catalog"))
+            writers.append(lambda: self._write_catalog(f"{folder}/catalog"))
         report, *_ = concurrently(self.spark, *writers)
         return report
 
+    def _write_catalog(self, folder: str) -> None:
+        used = self.model.runs.select("lakehouse_id").distinct()
+        write_snapshots(skew_join(self.catalog, used, "lakehouse_id", "left_semi"), folder)
+
     def _write_schema(self, folder: str, full_iris: bool) -> None:
         triples = schema_triples(self.model)
         write_ntriples(with_full_terms(triples) if full_iris else triples, folder, "ontology_id")
 
     def _write_bindings(self, folder: str) -> DataFrame:
         """Write the binding tables and return each ontology's fingerprint of what was written."""
-        tables = concurrently(self.spark, *(partial(write_binding_table, self.model, name, folder) for name in BINDING_TABLES))
+        tables = concurrently(
+            self.spark, *(partial(write_binding_table, self.model, name, folder) for name in BINDING_TABLES)
+        )
         rows = union_all(*(table.selectExpr("ontology_id", "to_json(struct(*)) as row") for table in tables))
         return unordered_digest(rows, ["ontology_id"], F.col("row")).withColumnRenamed("sha256", "bindings_sha256")
 

@@ -23,11 +23,13 @@ _PUBLISHED = "outcome in ('created', 'updated')"
 
 def _namesakes(items: DataFrame) -> DataFrame:
     """Per workspace and name, how many ``candidates`` for an update there are, and the ``first`` of them."""
-    return items.groupBy(_NAME).agg(F.count("*").alias("candidates"), F.min(F.struct("definition_id", "folder_id")).alias("first"))
+    return items.groupBy(_NAME).agg(
+        F.count("*").alias("candidates"), F.min(F.struct("definition_id", "folder_id")).alias("first")
+    )
 
 
 def _with_outcome(builds: DataFrame, turn: Column) -> DataFrame:
-    """Add the ``outcome``: a build's ``obstacle``, if any. Of the others that aim at one item, the last by ``turn`` wins."""
+    """Add the ``outcome``: the ``obstacle``, if any. Of other builds for one item, the last in ``turn`` wins."""
     aimed = builds.withColumns({"aim": F.struct(*_NAME, "live_id"), "turn": turn})
     winners = aimed.where("obstacle is null").groupBy("aim").agg(F.max("turn").alias("last_turn"))
     return skew_join(aimed, winners, "aim", "left").selectExpr(
@@ -39,14 +41,18 @@ def _with_outcome(builds: DataFrame, turn: Column) -> DataFrame:
     )
 
 
-def _publish(builds: DataFrame, files: DataFrame, new_folders: DataFrame, live: Workspaces, store: ItemStore) -> DataFrame:
+def _publish(
+    builds: DataFrame, files: DataFrame, new_folders: DataFrame, live: Workspaces, store: ItemStore
+) -> DataFrame:
     """Put the ``builds`` into the store, each in place of its ``live_id`` if it has one. Returns the carried tags.
 
     A new item's id is a hash of its workspace and name, so a rerun publishes the same item and not a second one.
     """
     carried = carried_tags(builds.where("live_id is not null").select(PAIR), files, live.files)
     items = builds.withColumn("definition_id", F.coalesce("live_id", F.xxhash64(*_NAME)))
-    own_files = files.withColumnRenamed("definition_id", "build_id").transform(skew_join, items.select(*PAIR, "definition_id", "display_name"), "build_id")
+    own_files = files.withColumnRenamed("definition_id", "build_id").transform(
+        skew_join, items.select(*PAIR, "definition_id", "display_name"), "build_id"
+    )
     published = envelopes.with_display_name(with_carried_tags(own_files, carried))
     store.upsert(Workspaces(items, published, new_folders), live)
     return carried
@@ -71,7 +77,9 @@ def _judge_builds(builds: DataFrame, files: DataFrame, live: Workspaces) -> Data
         .transform(skew_join, _namesakes(live.items), _NAME, "left")
         .withColumn("place", F.struct(*_NAME, "found_folder_id"))
         .transform(skew_join, alone_in_folder, "place", "left")
-        .withColumn("target", F.expr("case when candidates = 1 then first when status in ('root', 'found') then alone end"))
+        .withColumn(
+            "target", F.expr("case when candidates = 1 then first when status in ('root', 'found') then alone end")
+        )
         .withColumn("asked_folder_id", asked_folder)
         .selectExpr(
             "definition_id as build_id",
@@ -161,7 +169,9 @@ def convert_and_publish(
         judged = materialize(_judge_conversions(conversion, lakehouses, live), "judged-conversions")
         return materialize(_with_outcome(judged, F.col("build_id")), "outcomes")
 
-    decided, fragments = concurrently(store.spark, decide, lambda: render_fragments(conversion.model, lakehouses, source_formula))
+    decided, fragments = concurrently(
+        store.spark, decide, lambda: render_fragments(conversion.model, lakehouses, source_formula)
+    )
     published = decided.where(_PUBLISHED)
     wanted = skew_join(fragments, published.selectExpr("build_id as ontology_id"), "ontology_id", "left_semi")
     files = materialize(as_definition_files(wanted), "definition-files")
@@ -170,4 +180,6 @@ def convert_and_publish(
     fates = entity_changes(published.select(PAIR), files, live.files)
     counts = {f"entities_{fate}": F.count_if(F.col("fate") == fate) for fate in ("added", "kept", "removed")}
     totals = fates.groupBy("build_id").agg(*(count.alias(name) for name, count in counts.items()))
-    return decided.join(totals, "build_id", "left").selectExpr("build_id as ontology_id", "display_name as name", "outcome", *counts)
+    return decided.join(totals, "build_id", "left").selectExpr(
+        "build_id as ontology_id", "display_name as name", "outcome", *counts
+    )

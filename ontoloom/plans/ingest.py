@@ -22,7 +22,7 @@ def ingest_ntriples(files: DataFrame, output: str) -> DataFrame:
 
 
 def ingest_documents(files: DataFrame, output: str) -> DataFrame:
-    """The triples of the Turtle, RDF/XML and JSON-LD ``files``, and one row with the ``error`` of each rejected file."""
+    """The triples of the Turtle, RDF/XML and JSON-LD ``files``, and the ``error`` of each rejected file."""
     statements = read_documents(files).where("p is not null or error is not null").drop("vocab_ns")
     return _write_apart(statements.withColumn("rejected", F.isnotnull("error")), output, "triples")
 

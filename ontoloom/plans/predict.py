@@ -39,7 +39,9 @@ def predict_column_types(catalog: DataFrame, output: str) -> DataFrame:
 
     names = catalog.select("column_name").distinct().withColumn("form", normal_form("column_name"))
     endings = (F.concat(F.lit(f"ends {size}:"), F.right("form", F.lit(size))) for size in _ENDING_LENGTHS)
-    features = names.select("column_name", F.explode(F.array(F.concat(F.lit("is:"), F.lower("column_name")), *endings)).alias("feature"))
+    features = names.select(
+        "column_name", F.explode(F.array(F.concat(F.lit("is:"), F.lower("column_name")), *endings)).alias("feature")
+    )
 
     predicted = predict_labels(columns, ["column_name"], features, examples)
     predictions = predicted.selectExpr(*columns.columns, "coalesce(predicted, 'string') as predicted_type")
@@ -63,5 +65,7 @@ def predict_subject_areas(source: SourceModel, output: str) -> DataFrame:
     )
     examples = classes.where("known_area is not null and not held_out").selectExpr(*keys, "known_area as label")
     predicted = predict_labels(classes, keys, materialize(features.distinct(), "features"), examples)
-    predictions = predicted.selectExpr("ontology_id", "class_iri as iri", "known_area", "held_out", "predicted as predicted_area")
+    predictions = predicted.selectExpr(
+        "ontology_id", "class_iri as iri", "known_area", "held_out", "predicted as predicted_area"
+    )
     return _write_with_accuracy(predictions, "known_area", "predicted_area", output)

@@ -15,7 +15,9 @@ _TEXT = [*PAIR, "file_path", "piece"]
 def namesake_pairs(definitions: DataFrame) -> DataFrame:
     """Each build with every live item that has its name in its workspace."""
     builds, live = (
-        definitions.where(F.col("stage") == stage).select("workspace_id", "display_name", F.col("definition_id").alias(f"{stage}_id"))
+        definitions.where(F.col("stage") == stage).select(
+            "workspace_id", "display_name", F.col("definition_id").alias(f"{stage}_id")
+        )
         for stage in ("build", "live")
     )
     return skew_join(builds, live, ["workspace_id", "display_name"]).select(PAIR)
@@ -79,7 +81,7 @@ def _swaps_by_line(files: DataFrame, carried: DataFrame) -> DataFrame:
     return edits.selectExpr(
         *_TEXT,
         """flatten(transform(edits, (edit, i) -> concat(
-            array_repeat(cast(null as map<string, string>), edit.line_index - coalesce(get(edits, i - 1).line_index + 1, 0)),
+            array_repeat(null, edit.line_index - coalesce(get(edits, i - 1).line_index + 1, 0)),
             array(edit.tags)))) as swaps""",
     )
 

@@ -36,7 +36,11 @@ def entity_changes(pairs: DataFrame, build_files: DataFrame, live_files: DataFra
         return for_side(named.where("entity is not null"), pairs, side)
 
     fate = "case when count(*) = 2 then 'kept' when min(side) = 'build_id' then 'added' else 'removed' end as fate"
-    return union_all(entities(build_files, "build_id"), entities(live_files, "live_id")).groupBy(*PAIR, "entity").agg(F.expr(fate))
+    return (
+        union_all(entities(build_files, "build_id"), entities(live_files, "live_id"))
+        .groupBy(*PAIR, "entity")
+        .agg(F.expr(fate))
+    )
 
 
 def preview_updates(pairs: DataFrame, files: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def _children(folders: DataFrame) -> DataFrame:
     """Per ``place`` (workspace, parent and caseless name), each spelling with its folder, or null if it has several."""
     place = F.struct("workspace_id", "parent_id", folded("folder_name").alias("name")).alias("place")
     spellings = folders.groupBy(place, "folder_name").agg(F.expr("if(count(*) = 1, min(folder_id), null) as only"))
-    return spellings.groupBy("place").agg(F.expr("map_from_entries(collect_list(struct(folder_name, only))) as children"))
+    return spellings.groupBy("place").agg(
+        F.expr("map_from_entries(collect_list(struct(folder_name, only))) as children")
+    )
 
 
 def _descend(walks: DataFrame, children: DataFrame) -> DataFrame:
@@ -89,9 +91,16 @@ def resolve_folders(builds: DataFrame, folders: DataFrame) -> DataFrame:
     is_root = F.lower(trimmed("folder_spec")).isin(*ROOT_NAMES)
     walks = (
         builds.where("folder_spec is not null")
-        .select("definition_id", "workspace_id", "create_folder", F.when(is_root, F.array()).otherwise(segments).alias("segments"))
+        .select(
+            "definition_id",
+            "workspace_id",
+            "create_folder",
+            F.when(is_root, F.array()).otherwise(segments).alias("segments"),
+        )
         .withColumn("keys", F.transform("segments", folded))
-        .selectExpr("*", "cast(null as long) as folder_id", "0 as matched", "if(size(segments) = 0, 'root', null) as status")
+        .selectExpr(
+            "*", "cast(null as long) as folder_id", "0 as matched", "if(size(segments) = 0, 'root', null) as status"
+        )
     )
     children = materialize(_children(folders), "folder-children")
     finished = []
@@ -108,7 +117,9 @@ def resolve_folders(builds: DataFrame, folders: DataFrame) -> DataFrame:
 
 def planned_folder_id(parent: Column, segments: Column) -> Column:
     """The id of the folder to be created at ``segments`` below ``parent``; the same for all who ask for it."""
-    return F.xxhash64(F.to_json(F.struct("workspace_id", parent.alias("parent"), F.transform(segments, folded).alias("path"))))
+    return F.xxhash64(
+        F.to_json(F.struct("workspace_id", parent.alias("parent"), F.transform(segments, folded).alias("path")))
+    )
 
 
 def folders_to_create(wishes: DataFrame) -> DataFrame:
@@ -119,5 +130,7 @@ def folders_to_create(wishes: DataFrame) -> DataFrame:
     return levels.groupBy(
         planned_folder_id(found, F.slice("remaining", 1, above + 1)).alias("folder_id"),
         "workspace_id",
-        F.when(above == 0, found).otherwise(planned_folder_id(found, F.slice("remaining", 1, above))).alias("parent_id"),
+        F.when(above == 0, found)
+        .otherwise(planned_folder_id(found, F.slice("remaining", 1, above)))
+        .alias("parent_id"),
     ).agg(F.min("folder_name").alias("folder_name"))

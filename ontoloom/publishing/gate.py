@@ -8,7 +8,7 @@ from ontoloom.sources.definition_text import path_order
 
 
 def with_fingerprint(definitions: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``sha256``, over the paths and bodies of the definition's files in path order, ``file_count`` and ``byte_count``."""
+    """Add the ``sha256`` of the definition's paths and bodies in path order, ``file_count`` and ``byte_count``."""
     own_files = files.join(definitions, "definition_id", "left_semi")
     content = F.concat("file_path", F.lit("\0"), "body", F.lit("\0"))
     digests = ordered_digest(own_files, ["definition_id"], [path_order()], content, measure=F.octet_length("body"))

@@ -73,7 +73,9 @@ class ItemStore:
             replaced, kept = (unseen.join(changes.items, "definition_id", how) for how in ("left_semi", "left_anti"))
             tables = {
                 "backups": union_all(files_of(replaced, live.files), files_of(changes.items, stored.files)),
-                "files": union_all(files_of(kept, live.files), in_pieces(changes.files).select(*_FILE_COLUMNS, version)),
+                "files": union_all(
+                    files_of(kept, live.files), in_pieces(changes.files).select(*_FILE_COLUMNS, version)
+                ),
                 "items": _overlaid(
                     [changes.items.select(*ITEM_COLUMNS, version), stored.items, unseen.select(*ITEM_COLUMNS, version)],
                     "definition_id",
@@ -87,6 +89,8 @@ class ItemStore:
 def _overlaid(layers: list[DataFrame], key: str, identity: list[str]) -> DataFrame:
     """Per ``key``, the row of the first layer that has one. Fails if one key stands for different ``identity``."""
     rows = union_all(*(layer.withColumn("layer", F.lit(depth)) for depth, layer in enumerate(layers)))
-    row, same = F.min_by(F.struct(*layers[0].columns), "layer"), F.min(F.struct(*identity)) == F.max(F.struct(*identity))
+    row, same = (
+        F.min_by(F.struct(*layers[0].columns), "layer"), F.min(F.struct(*identity)) == F.max(F.struct(*identity))
+    )
     clash = F.raise_error(F.concat(F.lit(f"two different rows have the {key} "), F.col(key).cast("string")))
     return rows.groupBy(key).agg(F.when(same, row).otherwise(clash).alias("row")).select("row.*")

@@ -21,13 +21,17 @@ def _model(spark: SparkSession, data_dir: str) -> BoundModel:
 def table_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's physical table, found by exact name first and then ignoring case, in schema priority."""
     looked_up = _model(spark, data_dir).classes.where("table_status is not null")
-    return looked_up.selectExpr("ontology_id", "class_iri as iri", "table_status as status", "hits", "hit.*", "accepted", "usable")
+    return looked_up.selectExpr(
+        "ontology_id", "class_iri as iri", "table_status as status", "hits", "hit.*", "accepted", "usable"
+    )
 
 
 def column_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column that each data property matches and in which tier, or the closest name for a miss."""
     matches = _model(spark, data_dir).matches.where("table is not null")
-    return matches.selectExpr("ontology_id", "class_iri", "iri", "match_status as status", "matched_column as column_name", "closest")
+    return matches.selectExpr(
+        "ontology_id", "class_iri", "iri", "match_status as status", "matched_column as column_name", "closest"
+    )
 
 
 def property_binding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,9 @@ def fk_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(spark, lambda: model.columns, lambda: model.source.stated_annotations)
     column = ["ontology_id", "entity", "column_name"]
     return union_all(
-        metadata.foreign_key_descriptions(model).selectExpr(*column, "'description' as kind", "'' as name", "description as value"),
+        metadata.foreign_key_descriptions(model).selectExpr(
+            *column, "'description' as kind", "'' as name", "description as value"
+        ),
         metadata.foreign_key_annotations(model).selectExpr(*column, "'annotation' as kind", "name", "value"),
     )
 

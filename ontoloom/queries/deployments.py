@@ -66,7 +66,9 @@ def folder_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder that each build asks for, and the levels of its path that don't exist."""
     tables = Tables(spark, data_dir)
     resolved = folders.resolve_folders(_builds(tables), tables["workspace_folders"])
-    return resolved.selectExpr("definition_id as build_id", "status", "folder_id", "array_join(remaining, '/') as remaining")
+    return resolved.selectExpr(
+        "definition_id as build_id", "status", "folder_id", "array_join(remaining, '/') as remaining"
+    )
 
 
 def live_binding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,9 @@ def deploy_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the builds into a store of items, and tell what became of each."""
     tables = Tables(spark, data_dir)
     live = Workspaces(_live_items(tables), tables["definition_files"], tables["workspace_folders"])
-    return deploy.deploy(_builds(tables), tables["definition_files"], live, ItemStore(spark, fresh_path(spark, "store")))
+    return deploy.deploy(
+        _builds(tables), tables["definition_files"], live, ItemStore(spark, fresh_path(spark, "store"))
+    )
 
 
 def convert_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,10 +32,14 @@ def rdfxml_jsonld_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column listed in the JSON catalog snapshots, and one row for each rejected file."""
-    return ingest.ingest_snapshots(Tables(spark, data_dir)["catalog_files"], fresh_path(spark, "snapshots")).drop("error")
+    return (
+        ingest.ingest_snapshots(Tables(spark, data_dir)["catalog_files"], fresh_path(spark, "snapshots")).drop("error")
+    )
 
 
 def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the CSV column exports with its Delta type, and one row for each rejected file."""
     records = ingest.ingest_column_lists(Tables(spark, data_dir)["catalog_files"], fresh_path(spark, "column-lists"))
-    return records.select("export_id", "row_no", "table_schema", "table_name", "ordinal", "column_name", "data_type", "rejected")
+    return records.select(
+        "export_id", "row_no", "table_schema", "table_name", "ordinal", "column_name", "data_type", "rejected"
+    )

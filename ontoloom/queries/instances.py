@@ -33,7 +33,9 @@ EXPORTED_PROPERTIES = {
     "Line Count": "line_count",
     "Paperless": "paperless",
 }
-SUBSCRIBER_GRAPH = InstanceGraph(demo.NAME, replace(demo.SUBSCRIBER, properties=EXPORTED_PROPERTIES), (demo.LIVES_AT, demo.HAS_PARENT))
+SUBSCRIBER_GRAPH = InstanceGraph(
+    demo.NAME, replace(demo.SUBSCRIBER, properties=EXPORTED_PROPERTIES), (demo.LIVES_AT, demo.HAS_PARENT)
+)
 
 _DESCRIBING_COLUMNS = ["nickname", "plan_code", "home_premise_key", "billing_premise_key", "parent_key"]
 COMPARED_COLUMNS = [*_DESCRIBING_COLUMNS, "joined_on", "credit_limit", "line_count", "paperless"]
@@ -50,12 +52,16 @@ def entity_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 def relationship_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the edges of the relationships, partitioned by relationship."""
     followed = [demo.LIVES_AT, demo.BILLED_AT, demo.HAS_PARENT, demo.PLACED_BY, demo.CUSTOMER_IN, demo.SUPPLIER_IN]
-    return write_table(relationships.edges(Tables(spark, data_dir), followed), fresh_path(spark, "edges"), "relationship")
+    return write_table(
+        relationships.edges(Tables(spark, data_dir), followed), fresh_path(spark, "edges"), "relationship"
+    )
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per relationship, the foreign-key values that have no target row."""
-    checked = [demo.LIVES_AT, demo.BILLED_AT, demo.HAS_PARENT, demo.PLACED_BY, demo.LINE_OF, demo.LINE_PART, demo.EVENT_BY]
+    checked = [
+        demo.LIVES_AT, demo.BILLED_AT, demo.HAS_PARENT, demo.PLACED_BY, demo.LINE_OF, demo.LINE_PART, demo.EVENT_BY
+    ]
     return checks.orphans(Tables(spark, data_dir), checked)
 
 
@@ -78,7 +84,9 @@ def observed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def relationship_path_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines and their value by the buyer's region and nation, along four relationships."""
     path = [demo.LINE_OF, demo.PLACED_BY, demo.CUSTOMER_IN, demo.NATION_IN]
-    totals = relationships.roll_up(Tables(spark, data_dir), path, "l_extendedprice", {"Region": "r_name", "Nation": "n_name"})
+    totals = relationships.roll_up(
+        Tables(spark, data_dir), path, "l_extendedprice", {"Region": "r_name", "Nation": "n_name"}
+    )
     return totals.select("r_name", "n_name", "Line_count", "Order_count", "Customer_count", "total").toDF(
         "region", "nation", "line_count", "order_count", "customer_count", "total_price"
     )

@@ -19,20 +19,25 @@ def source_model(tables: Tables) -> SourceModel:
 def _resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resources as one lazy plan, for queries that read them once: Spark then computes only the columns used."""
     tables = Tables(spark, data_dir)
-    return elements.describe_resources(tables["triples"], headers.with_namespace(tables["ontologies"], tables["triples"]))
+    return elements.describe_resources(
+        tables["triples"], headers.with_namespace(tables["ontologies"], tables["triples"])
+    )
 
 
 def ontology_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ontology's IRI, label, annotation namespace and item name."""
     tables = Tables(spark, data_dir)
-    named = headers.with_name(headers.with_namespace(tables["ontologies"], tables["triples"]), tables["triples"])
+    requests = headers.with_namespace(tables["ontologies"], tables["triples"])
+    named = headers.with_name(requests, headers.stated_labels(tables["triples"]))
     return named.selectExpr("ontology_id", "ontology_iri as iri", "label", "namespace", "name")
 
 
 def rdf_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domain classes of every ontology, with their tables, keys and synonyms."""
     classes = elements.extract_classes(_resources(spark, data_dir)).withColumnRenamed("class_iri", "iri")
-    return classes.withColumns({"primary_key": F.array_join("primary_key", ","), "synonyms": F.array_join("synonyms", ";")})
+    return classes.withColumns(
+        {"primary_key": F.array_join("primary_key", ","), "synonyms": F.array_join("synonyms", ";")}
+    )
 
 
 def rdf_data_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +50,9 @@ def rdf_data_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rdf_object_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object property with its ends, its join condition and the name its relationship would get."""
-    described = ["local_name", "label", "domain_iri", "range_iri", "join_condition", "cardinality", "comment", "base_name"]
+    described = [
+        "local_name", "label", "domain_iri", "range_iri", "join_condition", "cardinality", "comment", "base_name"
+    ]
     return source_model(Tables(spark, data_dir)).object_properties.select("ontology_id", "iri", *described)
 
 
@@ -97,7 +104,9 @@ def humanize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def fk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column that a join condition mentions, the column names to try, in order, and its property name."""
     source = source_model(Tables(spark, data_dir))
-    named = vocabulary.with_foreign_key_candidates(skew_join(source.foreign_key_names, source.ontologies, "ontology_id"))
+    named = vocabulary.with_foreign_key_candidates(
+        skew_join(source.foreign_key_names, source.ontologies, "ontology_id")
+    )
     candidates = (f"get(candidates, {index}) as candidate_{index + 1}" for index in range(3))
     return named.selectExpr("ontology_id", "fk", *candidates, "property_name")
 
@@ -114,7 +123,9 @@ def duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's entity name, and whether the include, exclude and subject-area lists let it through."""
-    selected = select_entities(elements.extract_classes(_resources(spark, data_dir)), Tables(spark, data_dir)["ontologies"])
+    selected = select_entities(
+        elements.extract_classes(_resources(spark, data_dir)), Tables(spark, data_dir)["ontologies"]
+    )
     return selected.selectExpr("ontology_id", "class_iri as iri", "entity", "verdict")
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,16 +33,3 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def stage(compute: Callable) -> property:
-    """A property that is computed on first use and only once, even when several threads ask for it."""
-
-    def value(owner):
-        slot = vars(owner).setdefault(f"_{compute.__name__}", {"lock": Lock()})
-        with slot["lock"]:
-            if "value" not in slot:
-                slot["value"] = compute(owner)
-        return slot["value"]
-
-    return property(value, doc=compute.__doc__)

@@ -16,10 +16,14 @@ TABLES_PER_DOCUMENT = 20_000
 def restricted(catalog: DataFrame, schemas: Sequence[str] = (), tables: Sequence[str] = ()) -> DataFrame:
     """Keep the listed ``schemas``, and the columns of the listed ``tables``, ignoring case. An empty list keeps all."""
     if schemas:
-        catalog = catalog.where(F.isnull("table_schema") | F.lower("table_schema").isin([name.lower() for name in schemas]))
+        catalog = catalog.where(
+            F.isnull("table_schema") | F.lower("table_schema").isin([name.lower() for name in schemas])
+        )
     if tables:
         listed = folded("table_name").isin([name.casefold() for name in tables])
-        others = catalog.where(~listed).selectExpr("lakehouse_id", "table_schema", "table_name", "0 as ordinal").distinct()
+        others = (
+            catalog.where(~listed).selectExpr("lakehouse_id", "table_schema", "table_name", "0 as ordinal").distinct()
+        )
         catalog = catalog.where(listed).unionByName(others, allowMissingColumns=True)
     return catalog
 
@@ -30,7 +34,9 @@ def write_snapshots(catalog: DataFrame, path: str, lakehouses: DataFrame | None
     A snapshot is one JSON document. Only a lakehouse with more than ``TABLES_PER_DOCUMENT`` tables is spread over
     several, one per line and each valid by itself, so that no task has to hold it whole.
     """
-    column = "if(column_name is null, null, struct(ordinal, column_name as name, coalesce(data_type, 'string') as type))"
+    column = (
+        "if(column_name is null, null, struct(ordinal, column_name as name, coalesce(data_type, 'string') as type))"
+    )
     tables = catalog.groupBy("lakehouse_id", "table_schema", "table_name").agg(
         F.expr(f"transform(sort_array(collect_set({column})), c -> struct(c.name, c.type)) as columns")
     )
@@ -43,11 +49,15 @@ def write_snapshots(catalog: DataFrame, path: str, lakehouses: DataFrame | None
     entry = "struct(table_schema as schema, table_name as name, if(size(columns) > 0, columns, null) as columns)"
     documents = (
         skew_join(tables, headers, "lakehouse_id")
-        .withColumn("document", F.expr("struct(lakehouse_id, pmod(xxhash64(table_schema, table_name), documents) as part)"))
+        .withColumn(
+            "document", F.expr("struct(lakehouse_id, pmod(xxhash64(table_schema, table_name), documents) as part)")
+        )
         .groupBy("document", F.expr(f"struct({identity}) as lakehouse"))
         .agg(F.expr(f"sort_array(collect_list({entry})) as tables"))
     )
-    documents.selectExpr("document.lakehouse_id", "to_json(struct(lakehouse, tables))").write.partitionBy("lakehouse_id").text(path)
+    documents.selectExpr(
+        "document.lakehouse_id", "to_json(struct(lakehouse, tables))"
+    ).write.partitionBy("lakehouse_id").text(path)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

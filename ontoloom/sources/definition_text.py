@@ -24,7 +24,9 @@ def in_pieces(files: DataFrame) -> DataFrame:
 def joined_pieces(pieces: DataFrame) -> DataFrame:
     """Whole files, each with its ``body`` in one value."""
     file = [name for name in pieces.columns if name not in ("piece", "body")]
-    return pieces.groupBy(file).agg(F.expr("array_join(sort_array(collect_list(struct(piece, body))).body, '') as body"))
+    return pieces.groupBy(file).agg(
+        F.expr("array_join(sort_array(collect_list(struct(piece, body))).body, '') as body")
+    )
 
 
 def path_order() -> Column:
@@ -41,7 +43,9 @@ def name_in_folder(folder: str) -> Column:
 def _outline(files: DataFrame) -> DataFrame:
     """The ``header`` and ``tag`` lines of each file, with the ``depth`` of the object that each is about."""
     line = F.col("line")
-    lines = in_pieces(files).select(*PIECE, F.posexplode(F.split(replaced("body", {"\r": ""}), "\n")).alias("index", "line"))
+    lines = in_pieces(files).select(
+        *PIECE, F.posexplode(F.split(replaced("body", {"\r": ""}), "\n")).alias("index", "line")
+    )
     is_tag = line.contains("lineageTag:") & line.rlike(_TAG_LINE)
     marked = lines.where(is_tag | line.rlike(_HEADER_LINE))
     tagged = marked.withColumn("tag", F.when(is_tag, F.regexp_extract(line, _TAG_LINE, 1)))

@@ -23,7 +23,9 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
     levels, folders = [], spark.range(1).selectExpr("'' as path")
     while not folders.isEmpty():
         spread = folders.repartition(spark.sparkContext.defaultParallelism)
-        level = materialize(expand_rows(spread, list_each, "path string, modified_at timestamp_ntz, is_file boolean"), "listing")
+        level = materialize(
+            expand_rows(spread, list_each, "path string, modified_at timestamp_ntz, is_file boolean"), "listing"
+        )
         levels.append(level.where("is_file").drop("is_file"))
         folders = level.where("not is_file").select("path")
     return union_all(*levels)
@@ -59,7 +61,7 @@ def read_folder(spark: SparkSession, folder: str, owner: str, worth_reading: Col
 
 
 def _text_files(spark: SparkSession, folder: str, owner: str) -> DataFrame:
-    """The files with their ``body`` as text, or null if it isn't UTF-8. Jobs use them repeatedly, so they are read once."""
+    """The files, read once, with their ``body`` as text; it is null if it isn't UTF-8."""
     text = F.try_validate_utf8(F.col("body").cast("string"))
     return materialize(read_folder(spark, folder, owner).withColumn("body", text), "files")
 

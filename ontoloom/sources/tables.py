@@ -72,7 +72,9 @@ def read_lines(spark: SparkSession, path: str, folder_per: str | None = None) ->
     if folder_per is None:
         return lines
     # Without any lines there are no folders for Spark to take the column from.
-    return lines.withColumn(folder_per, (F.col(folder_per) if folder_per in lines.columns else F.lit(None)).cast("long"))
+    return lines.withColumn(
+        folder_per, (F.col(folder_per) if folder_per in lines.columns else F.lit(None)).cast("long")
+    )
 
 
 def _on_every_core(scan: DataFrame) -> DataFrame:

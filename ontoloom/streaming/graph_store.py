@@ -9,7 +9,9 @@ from ontoloom.streaming.merged_table import MergedTable, for_each_batch
 
 
 def _one_row_per_triple(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ontology_id", *TRIPLE_COLUMNS).agg(F.min("stated_at").alias("stated_at"), F.sum("received").alias("received"))
+    return rows.groupBy("ontology_id", *TRIPLE_COLUMNS).agg(
+        F.min("stated_at").alias("stated_at"), F.sum("received").alias("received")
+    )
 
 
 class GraphStore:

@@ -77,11 +77,17 @@ class IntegrityMonitor:
                 rows = rows.join(targets, rule.from_column, "left").withColumn(name, broken)
             else:
                 rows = rows.withColumn(name, ~column(rule.column).isin(*rule.values))
-        return rows.selectExpr("day_start", "changes", *(f"if({name}, changes, 0) as {name}" for name in ["null_keys", *self.rules]))
+        return rows.selectExpr(
+            "day_start", "changes", *(f"if({name}, changes, 0) as {name}" for name in ["null_keys", *self.rules])
+        )
 
     @staticmethod
     def _totals(counters: DataFrame) -> DataFrame:
-        return counters.groupBy("day_start").agg(*(F.sum(name).alias(name) for name in counters.columns if name != "day_start"))
+        return counters.groupBy("day_start").agg(
+            *(F.sum(name).alias(name) for name in counters.columns if name != "day_start")
+        )
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        return for_each_batch(self.stream, self.folder, lambda batch, batch_id: self.days.merge(self._counters(batch), batch_id), every)
+        return for_each_batch(
+            self.stream, self.folder, lambda batch, batch_id: self.days.merge(self._counters(batch), batch_id), every
+        )

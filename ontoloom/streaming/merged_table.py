@@ -36,7 +36,9 @@ class MergedTable:
         return VersionedFolder(self.spark, f"{self.folder}/{number:012d}")
 
     def _scan(self, segments: list[int]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self._segment(each).current()}/rows" for each in segments))
+        return self.spark.read.schema(self.schema).parquet(
+            *(f"{self._segment(each).current()}/rows" for each in segments)
+        )
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         absorbed = [segment for segment in _segments(batch_id) if segment not in _segments(batch_id + 1)]
@@ -54,7 +56,9 @@ class MergedTable:
         return self._scan(segments) if len(segments) == 1 else self.combine(self._scan(segments))
 
 
-def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
     """Start handling ``stream``, resuming from the checkpoint in ``folder``.
 
     The query stops once it has caught up, unless it is to look for more ``every`` so often, such as ``1 minute``.

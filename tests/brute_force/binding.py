@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import quote
 
 from ontoloom.functions.identifiers import ID_NAMESPACE
+from ontoloom.ontology.options import VALIDATION_SWITCHES
 from tests.brute_force.ontology import Ontology
 from tests.brute_force.text import (
     bare,
@@ -82,17 +83,25 @@ class Binding(Ontology):
             case_mismatch=not narrowed or (picky and tier == "case"),
         )
         if miss:
-            return SimpleNamespace(status=miss, column=None, type=None, closest=hits[0] if hits and miss in _MISSES else None)
-        return SimpleNamespace(status=tier, column=narrowed[0], type=logical(c.physical[narrowed[0]]["data_type"]), closest=None)
+            return SimpleNamespace(
+                status=miss, column=None, type=None, closest=hits[0] if hits and miss in _MISSES else None
+            )
+        return SimpleNamespace(
+            status=tier, column=narrowed[0], type=logical(c.physical[narrowed[0]]["data_type"]), closest=None
+        )
 
     @staticmethod
     def _add_column(c, column: str, data_type: str, origin: str, wanted: str, source=None, fk=None) -> None:
-        c.columns.setdefault(column, SimpleNamespace(column=column, type=data_type, origin=origin, wanted=wanted, source=source, fk=fk))
+        c.columns.setdefault(
+            column, SimpleNamespace(column=column, type=data_type, origin=origin, wanted=wanted, source=source, fk=fk)
+        )
 
     def _place_properties(self, c) -> None:
         c.columns = {}
         for p in c.properties:
-            names = [name for name in (p.label, p.physical) if name][:: -1 if self.options.column_naming == "physical" else 1]
+            names = [name for name in (p.label, p.physical) if name][
+                :: -1 if self.options.column_naming == "physical" else 1
+            ]
             p.match = match = self._match(c, names)
             p.column, p.type = (match.column, match.type) if match.column else (names[0], p.declared)
             p.reason = first_true(
@@ -159,12 +168,20 @@ class Binding(Ontology):
         source, key_type = link.source, link.target.id.type
         candidates, name = self.names_for(link.fk)
         visible = [each for each in source.columns.values() if each.origin == "data" or self.options.fk_properties]
-        owners = [each for each in visible if each.origin == "data" and (each.source.physical or "").casefold() == link.fk.casefold()]
+        owners = [
+            each
+            for each in visible
+            if each.origin == "data" and (each.source.physical or "").casefold() == link.fk.casefold()
+        ]
         owners += [each for each in visible if each.column in candidates]
         match = _NO_MATCH if owners else self._match(source, candidates)
-        chosen = owners[0] if owners else match if match.column else SimpleNamespace(column=candidates[0], type=key_type)
+        chosen = (
+            owners[0] if owners else match if match.column else SimpleNamespace(column=candidates[0], type=key_type)
+        )
         reason = first_true(
-            FK_COLUMN_UNRESOLVED=match.status == "ambiguous" or (self.options.skip_missing_columns and match.status in _MISSES),
+            FK_COLUMN_UNRESOLVED=match.status == "ambiguous" or (
+                self.options.skip_missing_columns and match.status in _MISSES
+            ),
             UNSUPPORTED_COLUMN_TYPE=chosen.type is None,
             FK_TYPE_MISMATCH=chosen.type != key_type,
             DUPLICATE_RELATIONSHIP_PAIR=self.options.one_relationship_per_pair
@@ -221,9 +238,13 @@ class Binding(Ontology):
         if column.origin == "unmapped":
             return None, {}
         if column.origin == "data":
-            return collapse(source.comment) if described and source.comment else None, self.annotations("property", source.iri)
+            return collapse(source.comment) if described and source.comment else None, self.annotations(
+                "property", source.iri
+            )
         far = source.target
-        entity, key = ("?", "?") if not far else (far.local, [*far.key, "?"][0]) if far.reason else (far.entity, far.id.label)
+        entity, key = (
+            ("?", "?") if not far else (far.local, [*far.key, "?"][0]) if far.reason else (far.entity, far.id.label)
+        )
         found = dict(physicalDataPropertyName=column.fk, classification="Foreign Key", references=f"{entity}.{key}")
         found |= dict(objectProperty=source.label) | self.stated(source.iri)
         found |= dict(joinCondition=source.condition, cardinality=source.cardinality)
@@ -244,7 +265,11 @@ class Binding(Ontology):
                 yield c.iri, c.status, ",".join(hits), *c.hit, c.accepted, bool(c.physical)
 
     def column_match_rows(self):
-        return [(p.class_iri, p.iri, p.match.status, p.match.column, p.match.closest) for p in self.properties if p.match.status]
+        return [
+            (p.class_iri, p.iri, p.match.status, p.match.column, p.match.closest)
+            for p in self.properties
+            if p.match.status
+        ]
 
     def property_binding_rows(self):
         return [(p.class_iri, p.iri, p.column, p.type, p.reason, ",".join(p.notes)) for p in self.properties]
@@ -255,7 +280,9 @@ class Binding(Ontology):
 
     def entity_binding_rows(self):
         for c in self.in_turn:
-            yield c.iri, c.entity, c.reason, *([None] * 5 if c.reason else [c.id.label, c.id.column, c.id.type, *self.table_of(c)])
+            yield c.iri, c.entity, c.reason, *(
+                [None] * 5 if c.reason else [c.id.label, c.id.column, c.id.type, *self.table_of(c)]
+            )
 
     def relationship_checks_rows(self):
         return [(link.iri, link.fault, link.fk) for link in self.links]
@@ -276,11 +303,15 @@ class Binding(Ontology):
     def bound_properties_rows(self):
         for c in self.entities:
             for p in c.columns.values():
-                yield c.entity, p.column, p.name, p.wanted, p.type, p.origin, p.exposed, p.source is c.id, p.source and p.source.iri
+                source_iri = p.source and p.source.iri
+                yield c.entity, p.column, p.name, p.wanted, p.type, p.origin, p.exposed, p.source is c.id, source_iri
 
     def convert_unverified_rows(self):
         for c in self.entities:
-            yield from ((c.entity, p.column, *self.table_of(c), p.name, p.type, p.origin, p.source is c.id) for p in c.columns.values())
+            yield from (
+                (c.entity, p.column, *self.table_of(c), p.name, p.type, p.origin, p.source is c.id)
+                for p in c.columns.values()
+            )
 
     def fk_metadata_rows(self):
         for c, each in self.exposed():
@@ -315,11 +346,24 @@ class Binding(Ontology):
         for c in self.entities:
             describe(base, {"rdf:type": "owl:Ontology"}, self.name)
             synonyms = [("skos:altLabel", synonym) for synonym in c.synonyms]
-            describe(iri(c.entity), {"rdf:type": "owl:Class"}, c.entity, c.comment, self.annotations("class", c.iri), synonyms)
+            describe(
+                iri(c.entity),
+                {"rdf:type": "owl:Class"},
+                c.entity,
+                c.comment,
+                self.annotations("class", c.iri),
+                synonyms,
+            )
         for (c, p), name in zip(self.exposed(), self.export_names()):
             datatype = "xsd:" + p.type.replace("int64", "integer")
             links = {"rdf:type": "owl:DatatypeProperty", "rdfs:domain": iri(c.entity), "rdfs:range": datatype}
-            describe(iri(name), links, p.name, *self.metadata(p), [("urn:internal:qualifiedPropertyName", "true")] * (name != p.name))
+            describe(
+                iri(name),
+                links,
+                p.name,
+                *self.metadata(p),
+                [("urn:internal:qualifiedPropertyName", "true")] * (name != p.name),
+            )
         for link, name, _ in self.named_relationships():
             ends = {"rdfs:domain": iri(link.source.entity), "rdfs:range": iri(link.target.entity)}
             describe(iri(name), {"rdf:type": "owl:ObjectProperty", **ends}, name, link.comment)
@@ -341,7 +385,9 @@ class Binding(Ontology):
             yield from (("property", c.iri, p.iri, c.entity, p.label, p.reason) for p in own)
             if c.reason:
                 yield "entity", c.iri, c.iri, c.entity, c.entity, c.reason
-                rest = [p for p in c.properties if c.verdict == "selected" and p.label.casefold() not in logged[c.entity]]
+                rest = [
+                    p for p in c.properties if c.verdict == "selected" and p.label.casefold() not in logged[c.entity]
+                ]
                 logged[c.entity] |= {p.label.casefold() for p in rest}
                 yield from (("property", c.iri, p.iri, c.entity, p.label, "ENTITY_SKIPPED") for p in rest)
         for link in self.links:
@@ -363,7 +409,12 @@ class Binding(Ontology):
             )
             yield from ((code, "property", c.entity, p.label) for p in c.properties for code in p.notes)
             for column, *_, added in c.unmapped:
-                yield from notes("property", c.entity, column, UNMAPPED_COLUMN_UNSUPPORTED=self.options.include_unmapped_columns and not added)
+                yield from notes(
+                    "property",
+                    c.entity,
+                    column,
+                    UNMAPPED_COLUMN_UNSUPPORTED=self.options.include_unmapped_columns and not added,
+                )
         for c, p in self.exposed():
             yield from notes("property", c.entity, p.name, FK_PROPERTY_ADDED=p.fk, UNMAPPED_COLUMN_ADDED=not p.source)
             yield from notes("property", c.entity, p.wanted, FK_PROPERTY_RENAMED=p.fk and p.name != p.wanted)
@@ -414,8 +465,12 @@ class Binding(Ontology):
         for c in self.entities:
             origins = Counter(each.origin for each in c.columns.values() if each.exposed)
             skipped = sum(bool(p.reason) for p in c.properties)
-            ends = sum(link.source is c for link in self.relationships), sum(link.target is c for link in self.relationships)
-            yield c.entity, *self.table_of(c), c.id.label, origins.total(), origins["fk"], origins["unmapped"], skipped, *ends
+            ends = sum(link.source is c for link in self.relationships), sum(
+                link.target is c for link in self.relationships
+            )
+            yield c.entity, *self.table_of(c), c.id.label, origins.total(), origins["fk"], origins[
+                "unmapped"
+            ], skipped, *ends
 
     def report(self) -> dict:
         """The exit code and the counts of a conversion."""
@@ -436,7 +491,7 @@ class Binding(Ontology):
             findings=len(codes),
             unresolved=sum(code.startswith("UNRESOLVED") for code in codes),
         )
-        validates = options.skip_missing_tables or options.skip_missing_columns or options.case_sensitive or options.fuzzy_columns
+        validates = any(getattr(options, switch) for switch in VALIDATION_SWITCHES)
         if self.namespace is None or (validates and not counts["verified"]):
             return dict(exit_code=1) | dict.fromkeys(counts)
         return dict(exit_code=2 if counts["unresolved"] else 0) | counts
@@ -449,4 +504,6 @@ class Binding(Ontology):
         triples = set() if exit_code == 1 else self.schema_triples_rows()
         types = Counter(o for _, p, o, _ in triples if p == "rdf:type")
         characters = sum(len(o) for _, _, o, kind in triples if kind == "literal")
-        yield exit_code, len(triples), types["owl:Class"], types["owl:DatatypeProperty"], types["owl:ObjectProperty"], characters
+        yield exit_code, len(triples), types["owl:Class"], types[
+            "owl:DatatypeProperty"
+        ], types["owl:ObjectProperty"], characters

@@ -40,15 +40,23 @@ def json_rows(export: dict) -> list[tuple]:
         for table_pos, table in enumerate(optional(snapshot, "tables", list) or [], 1):
             columns = optional(table, "columns", list) or []
             assert all(optional(each, "name", str) is not None for each in [table, *columns])
-            listed = [(at, each["name"], "string" if each.get("type") is None else each["type"]) for at, each in enumerate(columns, 1)]
-            rows += [(table_pos, at, lakehouse, table.get("schema"), table["name"], *rest, False) for at, *rest in listed or [(0, None, None)]]
+            listed = [
+                (at, each["name"], "string" if each.get("type") is None else each["type"])
+                for at, each in enumerate(columns, 1)
+            ]
+            rows += [
+                (table_pos, at, lakehouse, table.get("schema"), table["name"], *rest, False)
+                for at, *rest in listed or [(0, None, None)]
+            ]
     except AssertionError:
         return [(0, 0, *[None] * 5, True)]
     return rows
 
 
 def csv_rows(export: dict) -> list[tuple]:
-    header, *records = list(filter(None, csv.reader(io.StringIO(export["body"].removeprefix("\ufeff"), newline="")))) or [[]]
+    header, *records = (
+        list(filter(None, csv.reader(io.StringIO(export["body"].removeprefix("\ufeff"), newline="")))) or [[]]
+    )
     names = [name.lower() for name in header]
     if not {"table_name", "column_name"} <= set(names):
         return [(0, *[None] * 5, True)]
@@ -56,9 +64,20 @@ def csv_rows(export: dict) -> list[tuple]:
     rows, seen = [], Counter()
     for row_no, record in enumerate(records, 1):
         field = defaultdict(str, zip(names, record + [""] * len(names)))
-        table, data_type = (field["table_schema"] or None, field["table_name"]), trim(field["data_type"] or "string").lower()
+        table, data_type = (
+            (field["table_schema"] or None, field["table_name"]), trim(field["data_type"] or "string").lower()
+        )
         seen[table] += 1
-        rows.append((row_no, *table, seen[table], field["column_name"], renamed.get(data_type.partition("(")[0], data_type), False))
+        rows.append(
+            (
+                row_no,
+                *table,
+                seen[table],
+                field["column_name"],
+                renamed.get(data_type.partition("(")[0], data_type),
+                False,
+            )
+        )
     return rows
 
 
@@ -77,7 +96,9 @@ def export_catalog(export: dict) -> dict | None:
 
 def _schema_in(name: str, body: bytes | None) -> str | None:
     if name.endswith(".json"):
-        actions = [_member(_loads(line.decode(errors="replace")), "metaData", dict) for line in (body or b"").splitlines()]
+        actions = [
+            _member(_loads(line.decode(errors="replace")), "metaData", dict) for line in (body or b"").splitlines()
+        ]
         return _member([None, *(each for each in actions if each is not None)][-1], "schemaString", str)
     with suppress(pa.ArrowException, OSError):
         rows = pq.read_table(io.BytesIO(body or b"")).to_pylist()
@@ -87,10 +108,14 @@ def _schema_in(name: str, body: bytes | None) -> str | None:
 def _fields(log: dict[str, bytes]) -> list[tuple]:
     versioned = sorted(name for name in log if name[:20].isdigit())
     commits = [name for name in reversed(versioned) if name[20:] == ".json"]
-    parts = [name for name in versioned if name[20:].startswith(".checkpoint.") and name.endswith((".json", ".parquet"))]
+    parts = [
+        name for name in versioned if name[20:].startswith(".checkpoint.") and name.endswith((".json", ".parquet"))
+    ]
     pointer = _member(_loads(log.get("_last_checkpoint")), "version", int)
     version = max((int(name[:20]) for name in parts), key=lambda each: (each == pointer, each), default=-1)
-    order = [name for name in commits if int(name[:20]) > version] + [name for name in parts if int(name[:20]) == version] + commits
+    order = [name for name in commits if int(name[:20]) > version] + [
+        name for name in parts if int(name[:20]) == version
+    ] + commits
     schema = next(filter(None, (_schema_in(name, log[name]) for name in order)), None)
     fields = _member(_loads(schema), "fields", list) or []
     return [(field["name"], _member(field, "type", str) or field["type"]["type"]) for field in fields]
@@ -106,7 +131,10 @@ def harvested(lakehouses: list[dict], lake_files: list[dict]) -> dict[tuple, tup
             log = logs[row["lakehouse_id"], parts[1] if depth == 3 else None, parts[depth - 1]]
             if parts[depth:-1] == ["_delta_log"]:
                 log[parts[-1]] = row["body"]
-    return {table: (fields := _fields(log), None if fields else "no_schema" if log else "no_log") for table, log in logs.items()}
+    return {
+        table: (fields := _fields(log), None if fields else "no_schema" if log else "no_log")
+        for table, log in logs.items()
+    }
 
 
 def storage_catalogs(lakehouses: list[dict], lake_files: list[dict]) -> dict[int, dict]:
@@ -121,9 +149,12 @@ def differences(old: dict, new: dict):
         yield *table, None, "table_added" if table in new else "table_removed", None, None
     for table in old.keys() & new.keys():
         for column in old[table].keys() | new[table].keys() if old[table] and new[table] else []:
-            before, after = (logical(side[column]) or "unsupported" if column in side else None for side in (old[table], new[table]))
+            before, after = (
+                logical(side[column]) or "unsupported" if column in side else None for side in (old[table], new[table])
+            )
             if before != after:
-                yield *table, column, "type_changed" if before and after else "column_added" if after else "column_removed", before, after
+                change = "type_changed" if before and after else "column_added" if after else "column_removed"
+                yield *table, column, change, before, after
 
 
 def catalog_rows(catalog: dict) -> list[dict]:

@@ -99,7 +99,9 @@ class Ontology:
         found.entity = found.label if by_label else identifier(found.local, "Entity")
 
         def lists(items: list, *names: str | None) -> bool:
-            return any(item is not None and item.casefold() == (name or "").casefold() for item in items for name in names)
+            return any(
+                item is not None and item.casefold() == (name or "").casefold() for item in items for name in names
+            )
 
         names = (found.local, found.label, found.entity, found.table)
         found.verdict = first_true(
@@ -119,7 +121,8 @@ class Ontology:
 
     def _link(self, s: str) -> SimpleNamespace:
         domain, target = (
-            min((o for o, kind in self.about[s][end] if kind == "iri"), default=None) for end in ("rdfs:domain", "rdfs:range")
+            min((o for o, kind in self.about[s][end] if kind == "iri"), default=None)
+            for end in ("rdfs:domain", "rdfs:range")
         )
         stem = tail(s).removesuffix(f"_{tail(target)}") if target in self.classes else ""
         condition = self.value(s, ":joinCondition")
@@ -153,7 +156,9 @@ class Ontology:
 
     def wanted(self, annotations: dict) -> dict:
         unwanted = [name.casefold() for name in self.options.annotation_exclude if name is not None]
-        return {name: collapse(value) for name, value in annotations.items() if value and name.casefold() not in unwanted}
+        return {
+            name: collapse(value) for name, value in annotations.items() if value and name.casefold() not in unwanted
+        }
 
     def annotations(self, kind: str, s: str) -> dict:
         found = self.stated(s)

@@ -73,7 +73,9 @@ class Publishing:
         return self.live[build["workspace_id"], build["display_name"]]
 
     def pairs(self) -> list[tuple[int, int]]:
-        return [(build["definition_id"], item["definition_id"]) for build in self.builds for item in self.namesakes(build)]
+        return [
+            (build["definition_id"], item["definition_id"]) for build in self.builds for item in self.namesakes(build)
+        ]
 
     def verdict(self, build: dict) -> str:
         files = self.files[build["definition_id"]]
@@ -106,7 +108,11 @@ class Publishing:
         left = [] if trim(spec).lower() in ("root", "(root)") else list(filter(None, map(trim, spec.split("/"))))
         status, folder_id = "found" if left else "root", None
         while left and status == "found":
-            alike = [row for row in self.children[build["workspace_id"], folder_id] if row["folder_name"].casefold() == left[0].casefold()]
+            alike = [
+                row
+                for row in self.children[build["workspace_id"], folder_id]
+                if row["folder_name"].casefold() == left[0].casefold()
+            ]
             best = [row for row in alike if row["folder_name"] == left[0]] or alike
             status = first_true(found=len(best) == 1, ambiguous=best, create=build["create_folder"], missing=True)
             if status == "found":
@@ -129,7 +135,9 @@ class Publishing:
                 yield *pair, path, first_true(added=path not in old, removed=path not in new, same=equal, changed=True)
 
     def folder_resolution_rows(self):
-        return [(build["definition_id"], *self.folder(build)) for build in self.builds if build["folder_spec"] is not None]
+        return [
+            (build["definition_id"], *self.folder(build)) for build in self.builds if build["folder_spec"] is not None
+        ]
 
     def deploy_dry_run_rows(self):
         for build in self.builds:
@@ -158,5 +166,7 @@ class Publishing:
                 taken.add((build["workspace_id"], build["display_name"], target))
             update = [None] * 3
             if outcome == "updated":
-                update = [target, len(self.carried(build["definition_id"], target)), status is not None and not in_place]
+                update = [
+                    target, len(self.carried(build["definition_id"], target)), status is not None and not in_place
+                ]
             yield build["definition_id"], outcome, *update

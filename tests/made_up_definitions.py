@@ -5,9 +5,19 @@ from datetime import datetime
 
 from tests.brute_force.publishing import fingerprint
 
-_PATHS = ["tables/A.tmdl", "tables/A/b.tmdl", "tables.txt", "entities/A.tmdl", "entities/Ä.tmdl", "entityRelationships.tmdl"]
+_PATHS = [
+    "tables/A.tmdl", "tables/A/b.tmdl", "tables.txt", "entities/A.tmdl", "entities/Ä.tmdl", "entityRelationships.tmdl"
+]
 _HEADERS = [
-    *["table A", "table 'A'", "\tcolumn 'it''s'", "\tcolumn x = 1", "\tcolumn y", "\tproperty x", "\t\t\tpartition deep"],
+    *[
+        "table A",
+        "table 'A'",
+        "\tcolumn 'it''s'",
+        "\tcolumn x = 1",
+        "\tcolumn y",
+        "\tproperty x",
+        "\t\t\tpartition deep",
+    ],
     *["\t\tentity 'unclosed", "entityRelationship R", " table indented", "\tcolumn ''", "\tColumn z", "\tcolumn ="],
 ]
 _TAGS = ["t1", "t2", "t3", "t10", "t11", "a.b", "(x|y)", "$1\\", "é", "two words"]
@@ -23,13 +33,17 @@ def made_up_tables(count: int) -> dict[str, list[dict]]:
         lines = []
         for header in chance.choices(_HEADERS, k=chance.randrange(9)):
             tabs = "\t" * (header.count("\t") + pick([1] * 6 + [0, 2]))
-            lines += [header, *(f"{tabs}lineageTag:{pick(['', ' '])}{pick(_TAGS)} " for _ in range(pick([0, 1, 1, 1, 2])))]
+            lines += [
+                header, *(f"{tabs}lineageTag:{pick(['', ' '])}{pick(_TAGS)} " for _ in range(pick([0, 1, 1, 1, 2])))
+            ]
             lines += pick([[], [], ["/// see t10t1, aXb and a.b"], [" dataType: int64", "\tsourceColumn: Id"]])
         return pick(["\n", "\r\n"]).join(["table A", f"\tlineageTag: {pick(_TAGS)}", *lines])
 
     definitions, files = [], []
     for definition_id in range(count):
-        own = {path: body() for path in _PATHS if chance.random() < 0.8} | {".platform": pick(_PLATFORMS), "model.tmdl": ""}
+        own = {path: body() for path in _PATHS if chance.random() < 0.8} | {
+            ".platform": pick(_PLATFORMS), "model.tmdl": ""
+        }
         own |= {f"entities/{number}.tmdl": "\tproperty a\n" for number in range(pick([0] * 5 + [20]))}
         own = own if chance.random() < 0.95 else {}
         files += [dict(definition_id=definition_id, file_path=path, body=text) for path, text in own.items()]
@@ -56,11 +70,16 @@ def made_up_tables(count: int) -> dict[str, list[dict]]:
         dict(
             folder_id=folder_id,
             workspace_id=folder_id % workspaces,
-            parent_id=pick([None, None, folder_id + 1, *chance.choices(range(folder_id % workspaces, count, workspaces), k=4)]),
+            parent_id=pick(
+                [None, None, folder_id + 1, *chance.choices(range(folder_id % workspaces, count, workspaces), k=4)]
+            ),
             folder_name=pick(_FOLDER_NAMES),
         )
         for folder_id in range(count)
     ]
-    deep = [dict(folder_id=-level, workspace_id=0, parent_id=1 - level if level > 1 else None, folder_name="d") for level in range(1, 20)]
+    deep = [
+        dict(folder_id=-level, workspace_id=0, parent_id=1 - level if level > 1 else None, folder_name="d")
+        for level in range(1, 20)
+    ]
     definitions[0] |= dict(stage="build", workspace_id=0, folder_spec="D/" * 20)
     return dict(definitions=definitions, definition_files=files, workspace_folders=folders + deep)

@@ -24,7 +24,9 @@ _LINKS = ["Has", "has", "Has-2", "Has_2", "Has-2-2", "Has-3", "Has_Depot", "_Dep
 
 def request(ontology_id: int, **changes) -> dict:
     """A request with the default options, apart from ``changes``."""
-    options = {name: list(value) if isinstance(value, tuple) else value for name, value in asdict(BindOptions()).items()}
+    options = {
+        name: list(value) if isinstance(value, tuple) else value for name, value in asdict(BindOptions()).items()
+    }
     identity = dict(ontology_id=ontology_id, display_name=None, lakehouse_id=None, replaces_id=None, vocab_ns=NAMESPACE)
     return options | identity | changes
 
@@ -63,7 +65,9 @@ class _Maker:
             self.state(s, f":{name}", [*_TEXTS, "urn:a#Link"], 0.1)
 
     def request(self, count: int) -> dict:
-        switches = {name: self.maybe(0.7 if on else 0.35) for name, on in asdict(BindOptions()).items() if isinstance(on, bool)}
+        switches = {
+            name: self.maybe(0.7 if on else 0.35) for name, on in asdict(BindOptions()).items() if isinstance(on, bool)
+        }
         return request(
             self.id,
             **switches,
@@ -108,10 +112,10 @@ class _Maker:
     def add_link(self) -> None:
         iri = f"urn:{self.random.randrange(12)}#{self.random.choice(_LINKS)}"
         source, target = self.random.choices(list(self.tables), k=2)
-        sides = [
-            f"{self.tables[source]}.{self.random.choice(_FOREIGN_KEYS)}",
-            f"{self.random.choice([self.tables[target]] * 9 + ['other'])}.{self.random.choice(['Id', 'i_d', 'key', 'ID', 'size'])}",
-        ]
+        near_side = f"{self.tables[source]}.{self.random.choice(_FOREIGN_KEYS)}"
+        far_table = self.random.choice([self.tables[target]] * 9 + ["other"])
+        far_column = self.random.choice(["Id", "i_d", "key", "ID", "size"])
+        sides = [near_side, f"{far_table}.{far_column}"]
         self.random.shuffle(sides)
         forms = ["{} = {}"] * 8 + [" gold.{}\n={} ", "{} == {}", "{} = {} and a.b = c.d"]
         self.state(iri, "rdf:type", ["owl:ObjectProperty"])
@@ -136,11 +140,17 @@ class _Maker:
 
     def lakehouse(self) -> list[dict]:
         rows = []
-        for schema, name in dict.fromkeys((self.random.choice(_SCHEMAS), name) for name in _TABLES + _TABLES[:2] if self.maybe(0.85)):
+        for schema, name in dict.fromkeys(
+            (self.random.choice(_SCHEMAS), name) for name in _TABLES + _TABLES[:2] if self.maybe(0.85)
+        ):
             table = dict(lakehouse_id=self.id, table_schema=schema, table_name=name)
             names = ["Id", *self.random.sample(_COLUMNS, self.random.randrange(14))] if self.maybe(0.93) else []
-            types = {each: "string" if each == "Id" and self.maybe(0.7) else self.random.choice(_TYPES) for each in names}
-            columns = [dict(ordinal=self.random.randint(1, 9), column_name=each, data_type=types[each]) for each in names]
+            types = {
+                each: "string" if each == "Id" and self.maybe(0.7) else self.random.choice(_TYPES) for each in names
+            }
+            columns = [
+                dict(ordinal=self.random.randint(1, 9), column_name=each, data_type=types[each]) for each in names
+            ]
             rows += [table | column for column in columns or [dict(ordinal=0, column_name=None, data_type=None)]]
         return rows + rows[::7]
 

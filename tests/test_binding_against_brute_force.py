@@ -17,7 +17,9 @@ PER_ONTOLOGY = [name.removesuffix("_rows") for name in dir(Binding) if name.ends
 @pytest.fixture(scope="module", params=["made up", "sf0.01"])
 def data_dir(request, spark, data_root, tmp_path_factory):
     made_up = request.param == "made up"
-    folder = write_tables(tmp_path_factory.mktemp("tables"), **made_up_tables(400)) if made_up else str(data_root / request.param)
+    folder = write_tables(tmp_path_factory.mktemp("tables"), **made_up_tables(400)) if made_up else str(
+        data_root / request.param
+    )
     # The queries are all views of the same model, so they share one to save time.
     model = bindings._model(spark, folder)
     with pytest.MonkeyPatch.context() as patch:
@@ -77,7 +79,9 @@ def test_catalog_coverage(spark, data_dir):
             if entity.accepted:
                 users[each.options.lakehouse_id, *entity.hit].append((each.id, entity))
     expected = []
-    for key, rows in grouped(read_rows(data_dir, "catalog_columns"), "lakehouse_id", "table_schema", "table_name").items():
+    for key, rows in grouped(
+        read_rows(data_dir, "catalog_columns"), "lakehouse_id", "table_schema", "table_name"
+    ).items():
         names = {row["column_name"] for row in rows} - {None}
         used = {name for _, entity in users[key] for name in entity.columns}
         expected.append((*key, len(names), len(dict(users[key])), len(users[key]), len(names & used)))

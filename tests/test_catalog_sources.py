@@ -19,15 +19,32 @@ from tests.helpers import assert_same_rows, read_rows, table, tuples, write_tabl
 
 # Made-up exports, many of them deliberately broken.
 _SNAPSHOTS = [
-    '\ufeff{"lakehouse": {"lakehouseName": "L"}, "tables": [{"name": "t0", "columns": [{"name": " a "}, {"name": "b", "type": null}]}]}',
-    '{"tables": [{"name": "t1", "columns": [{"name": "a", "type": "int"}, {"name": "a", "type": "map"}]}, {"name": "t1"}]}',
-    '{"lakehouse": null, "tables": [{"schema": "s", "name": "t2", "columns": []}, {"schema": "s", "name": "t3", "columns": [{"name": "b"}]}]}',
-    *["{}", '{"tables": []}', "", "null", "[]", '{"tables": {}}', '{"tables": [null]}', '{"tables": [{"schema": "s"}]}'],
-    *['{"tables": [{"name": "t", "columns": [{"type": "int"}]}]}', '{"tables": [{"name": "t"}]', '{"tables": [{"name": "t"}]} x'],
+    '\ufeff{"lakehouse": {"lakehouseName": "L"},'
+    ' "tables": [{"name": "t0", "columns": [{"name": " a "}, {"name": "b", "type": null}]}]}',
+    '{"tables": [{"name": "t1", "columns": [{"name": "a", "type": "int"}, {"name": "a", "type": "map"}]},'
+    ' {"name": "t1"}]}',
+    '{"lakehouse": null, "tables": [{"schema": "s", "name": "t2", "columns": []},'
+    ' {"schema": "s", "name": "t3", "columns": [{"name": "b"}]}]}',
+    *[
+        "{}",
+        '{"tables": []}',
+        "",
+        "null",
+        "[]",
+        '{"tables": {}}',
+        '{"tables": [null]}',
+        '{"tables": [{"schema": "s"}]}',
+    ],
+    *[
+        '{"tables": [{"name": "t", "columns": [{"type": "int"}]}]}',
+        '{"tables": [{"name": "t"}]',
+        '{"tables": [{"name": "t"}]} x',
+    ],
     *['{"lakehouse": 3, "tables": [{"name": "t"}]}', "{'tables': []}"],
 ]
 _COLUMN_LISTS = [
-    '\ufeff"Column_Name",extra,TABLE_NAME,data_type\r\n"a,""b""\r\nc",,t0, VarChar(9) \r\n\r\na,,t1\r\na,,t1,bit,more\r\n""\r\n,',
+    '\ufeff"Column_Name",extra,TABLE_NAME,data_type\r\n"a,""b""\r\nc",,t0, VarChar(9) \r\n\r\n'
+    'a,,t1\r\na,,t1,bit,more\r\n""\r\n,',
     'table_schema,table_name,column_name,data_type\n,t0,a"b,decimal (9\ns,t0,"a"b, \rs,t0,"never closed\n,',
     "table_name,column_name,TABLE_NAME\nx,a,t1\n",
     *["table_name,column_name", "table_name,name\nt,a", " table_name,column_name\nt,a", "", "\n\n"],
@@ -64,20 +81,38 @@ def _made_up_tables() -> dict[str, list[dict]]:
         for number in range(lakehouse_id % 7):
             root = f"Tables/{'s/' * (lakehouse_id % 2)}t{number}"
             log = {f"{version:020d}.json": _actions(chance) for version in range(6)}
-            log |= {f"{version:020d}.checkpoint{part}.parquet": _parquet(chance) for version in (2, 4) for part in ("", ".1.2")}
+            log |= {
+                f"{version:020d}.checkpoint{part}.parquet": _parquet(chance)
+                for version in (2, 4)
+                for part in ("", ".1.2")
+            }
             log |= {f"{4:020d}.checkpoint.abc.json": _actions(chance), f"{9:020d}.json.tmp": _actions(chance)}
             log |= {f"_staged/{9:020d}.json": _actions(chance), "9.json": _actions(chance)}
-            log["_last_checkpoint"] = chance.choice([b'{"version":2}', b'{"version":2}', b'{"version":3}', b'{"version":2', None])
+            log["_last_checkpoint"] = chance.choice(
+                [b'{"version":2}', b'{"version":2}', b'{"version":3}', b'{"version":2', None]
+            )
             stored[lakehouse_id, f"{root}/data.parquet"] = None
             for name in chance.sample(sorted(log), chance.randrange(len(log))):
                 stored[lakehouse_id, f"{root}/_delta_log/{name}"] = log[name]
-    lake_files = [dict(lakehouse_id=key[0], file_path=key[1], body=body, modified_at=datetime(2024, 1, 1)) for key, body in stored.items()]
+    lake_files = [
+        dict(lakehouse_id=key[0], file_path=key[1], body=body, modified_at=datetime(2024, 1, 1))
+        for key, body in stored.items()
+    ]
     exports = [("a.Json", body) for body in _SNAPSHOTS] + [("a.CSV", body) for body in _COLUMN_LISTS]
     return dict(
-        lakehouses=[dict(lakehouse_id=key, workspace_id=1, lakehouse_name="L", schema_enabled=key % 2 == 1) for key in range(2, 42)],
+        lakehouses=[
+            dict(lakehouse_id=key, workspace_id=1, lakehouse_name="L", schema_enabled=key % 2 == 1)
+            for key in range(2, 42)
+        ],
         lake_files=lake_files + lake_files[::4],
         catalog_files=[
-            dict(export_id=key, lakehouse_id=chance.randrange(40), file_path=path, body=body, exported_at=datetime(2024, 1, chance.randint(1, 2)))
+            dict(
+                export_id=key,
+                lakehouse_id=chance.randrange(40),
+                file_path=path,
+                body=body,
+                exported_at=datetime(2024, 1, chance.randint(1, 2)),
+            )
             for key, (path, body) in enumerate(exports * 6)
         ],
     )
@@ -109,7 +144,9 @@ def test_csv_exports(spark, data_dir):
 def test_harvest(spark, data_dir):
     expected = []
     for key, (fields, error) in brute_force.harvested(*_storage(data_dir)).items():
-        expected += [(*key, ordinal, *field, None) for ordinal, field in enumerate(fields, 1)] or [(*key, 0, None, None, error)]
+        expected += (
+            [(*key, ordinal, *field, None) for ordinal, field in enumerate(fields, 1)] or [(*key, 0, None, None, error)]
+        )
     assert_same_rows(catalogs.catalog_harvest(spark, data_dir), expected)
 
 
@@ -134,10 +171,16 @@ def test_harvest_writes_a_snapshot_or_a_refusal_for_every_lakehouse(spark, data_
     harvest(tables["lakehouses"], tables["lake_files"], str(tmp_path))
     expected = brute_force.storage_catalogs(*_storage(data_dir))
     written = {
-        int(file.parent.name.partition("=")[2]): brute_force.export_catalog(dict(file_path="", body=file.read_text("utf-8")))
+        int(file.parent.name.partition("=")[2]): brute_force.export_catalog(
+            dict(file_path="", body=file.read_text("utf-8"))
+        )
         for file in tmp_path.glob("*/snapshots/*/part-*")
     }
-    refused = {json.loads(line)["lakehouse_id"] for file in tmp_path.glob("*/refused/part-*") for line in file.read_bytes().splitlines()}
+    refused = {
+        json.loads(line)["lakehouse_id"]
+        for file in tmp_path.glob("*/refused/part-*")
+        for line in file.read_bytes().splitlines()
+    }
     assert written == expected
     assert refused == {row["lakehouse_id"] for row in read_rows(data_dir, "lakehouses")} - expected.keys()
 
@@ -145,10 +188,18 @@ def test_harvest_writes_a_snapshot_or_a_refusal_for_every_lakehouse(spark, data_
 def test_snapshot_lists_unwanted_tables_without_columns_and_splits_large_lakehouses(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(catalog_snapshots, "TABLES_PER_DOCUMENT", 2)
     names = ["Straße", *(f"t{number}" for number in range(9))]
-    rows = [dict(lakehouse_id=1, table_schema=schema, table_name=name, ordinal=5, column_name="a") for name in names for schema in ("Gold", "raw")]
+    rows = [
+        dict(lakehouse_id=1, table_schema=schema, table_name=name, ordinal=5, column_name="a")
+        for name in names
+        for schema in ("Gold", "raw")
+    ]
     held = export_snapshots(table(spark, "catalog_columns", rows), str(tmp_path), schemas=["GOLD"], tables=["STRASSE"])
-    assert_same_rows(held, [(1, "Gold", "Straße", 1, "a", "string"), *((1, "Gold", name, 0, None, None) for name in names[1:])])
-    documents = [line for file in tmp_path.glob("*/snapshots/*/part-*") for line in file.read_text("utf-8").splitlines()]
+    assert_same_rows(
+        held, [(1, "Gold", "Straße", 1, "a", "string"), *((1, "Gold", name, 0, None, None) for name in names[1:])]
+    )
+    documents = [
+        line for file in tmp_path.glob("*/snapshots/*/part-*") for line in file.read_text("utf-8").splitlines()
+    ]
     assert len(documents) > 1 and "".join(documents).count('"columns"') == 1
 
 

@@ -37,7 +37,8 @@ _FLEET = """
 <urn:m#Depot> a owl:Class ; :physicalClassName "depots" ; :primaryKey "Depot Id" ; :synonyms "Hub; Van's Home" ;
     rdfs:comment "Where vans sleep.\\n\\n  Mostly." .
 <urn:m#Van> a owl:Class ; :physicalClassName "vans" ; :primaryKey "Plate" .
-<urn:m#id> a owl:DatatypeProperty ; rdfs:domain <urn:m#Depot> ; rdfs:label "Depot Id" ; :unit "none" ; :sqlDataType "INT" .
+<urn:m#id> a owl:DatatypeProperty ; rdfs:domain <urn:m#Depot> ; rdfs:label "Depot Id" ;
+    :unit "none" ; :sqlDataType "INT" .
 <urn:m#Plate> a owl:DatatypeProperty ; rdfs:domain <urn:m#Van> .
 <urn:m#paint> a owl:DatatypeProperty ; rdfs:domain <urn:m#Van> ; rdfs:label "Paint, \\"RAL\\"" .
 <urn:m#Van_ParksAt_Depot> a owl:ObjectProperty ; rdfs:domain <urn:m#Van> ; rdfs:range <urn:m#Depot> ;
@@ -53,7 +54,10 @@ def _triples(text: str) -> list[dict]:
 
 def _fleet(spark, **options) -> list:
     prefixes = f"PREFIX : <{NAMESPACE}> PREFIX owl: <owl:> PREFIX rdfs: <rdfs:>"
-    columns = [dict(lakehouse_id=1, table_name=name, ordinal=1, column_name=column, data_type=kind) for name, column, kind in _COLUMNS]
+    columns = [
+        dict(lakehouse_id=1, table_name=name, ordinal=1, column_name=column, data_type=kind)
+        for name, column, kind in _COLUMNS
+    ]
     return [
         table(spark, "ontologies", [request(1, lakehouse_id=1, **options), request(2, fuzzy_columns=True)]),
         table(spark, "triples", _triples(prefixes + _FLEET)),
@@ -66,43 +70,62 @@ def _lines(folder: Path, pattern: str) -> list[str]:
 
 
 def test_conversion_writes_every_output_and_a_rerun_replaces_it(spark, tmp_path):
-    good, refused = sorted(dicts(convert(*_fleet(spark, skip_missing_columns=True), str(tmp_path))), key=lambda row: row["ontology_id"])
-    assert (good["exit_code"], good["entities"], good["properties"], good["options"]["skip_missing_columns"]) == (0, 2, 3, True)
-    assert (refused["exit_code"], refused["refusal"], refused["classes"]) == (1, "validation switches need a lakehouse", None)
-    relationship = (1, "urn:m#Van_ParksAt_Depot", "VanParksAt", "Van_ParksAt_Depot", "Van", "Depot", "Home Id", "Depot Id")
+    good, refused = sorted(
+        dicts(convert(*_fleet(spark, skip_missing_columns=True), str(tmp_path))), key=lambda row: row["ontology_id"]
+    )
+    assert (
+        good["exit_code"], good["entities"], good["properties"], good["options"]["skip_missing_columns"]
+    ) == (0, 2, 3, True)
+    assert (refused["exit_code"], refused["refusal"], refused["classes"]) == (
+        1, "validation switches need a lakehouse", None
+    )
+    relationship = (
+        1, "urn:m#Van_ParksAt_Depot", "VanParksAt", "Van_ParksAt_Depot", "Van", "Depot", "Home Id", "Depot Id"
+    )
     assert_same_rows(read_binding_table(spark, str(tmp_path), "relationships"), [relationship])
 
     folder = tmp_path / "v000001"
     (skip,) = map(json.loads, _lines(folder, "skips_jsonl"))
     assert (skip["name"], skip["reason"]) == ('Paint, "RAL"', "COLUMN_NOT_FOUND")
     assert skip | {"ontology_id": "1"} in list(csv.DictReader(_lines(folder, "skips_csv")))
-    assert {"FK_PROPERTY_ADDED", "TYPE_FROM_TABLE"} <= {row["code"] for row in csv.DictReader(_lines(folder, "findings_csv"))}
+    assert {"FK_PROPERTY_ADDED", "TYPE_FROM_TABLE"} <= {
+        row["code"] for row in csv.DictReader(_lines(folder, "findings_csv"))
+    }
     assert "<urn:ontology:1#Home%20Id> <rdfs:range> <xsd:integer> ." in _lines(folder, "schema/ontology_id=1")
-    assert [each["name"] for each in json.loads(*_lines(folder, "catalog/lakehouse_id=1"))["tables"]] == ["depots", "vans"]
+    assert (
+        [each["name"] for each in json.loads(*_lines(folder, "catalog/lakehouse_id=1"))["tables"]] == ["depots", "vans"]
+    )
 
     ontologies, triples, catalog = _fleet(spark, skip_missing_columns=True)
-    assert good in dicts(convert(ontologies, triples.union(triples).repartition(3), catalog.union(catalog), str(tmp_path)))
+    assert good in dicts(
+        convert(ontologies, triples.union(triples).repartition(3), catalog.union(catalog), str(tmp_path))
+    )
     smaller = convert(*_fleet(spark, exclude_entities=["van"]), str(tmp_path))
     assert good["bindings_sha256"] not in [row["bindings_sha256"] for row in dicts(smaller)]
     assert tuples(read_binding_table(spark, str(tmp_path), "entities"), "entity") == [("Depot",)]
 
 
 def test_conversion_of_folders_with_full_vocabulary_iris(spark, tmp_path):
-    prefixes = "PREFIX : <urn:t#> PREFIX owl: <http://www.w3.org/2002/07/owl#> PREFIX rdfs: <http://www.w3.org/2000/01/rdf-schema#>"
+    prefixes = "PREFIX : <urn:t#> PREFIX owl: <http://www.w3.org/2002/07/owl#>"
+    prefixes += " PREFIX rdfs: <http://www.w3.org/2000/01/rdf-schema#>"
     contents = {
         "ontologies/1/fleet.ttl": (prefixes + _FLEET).encode(),
         "ontologies/1/cut.ttl": (prefixes + _FLEET[:-9]).encode(),
         "ontologies/1/latin.ttl": b"# \xe9",
         "ontologies/2/fleet.ttl": (prefixes + _FLEET).encode(),
-        "catalogs/1/columns.CSV": "\n".join(map(",".join, [("TABLE_NAME", "COLUMN_NAME", "DATA_TYPE"), *_COLUMNS])).encode(),
+        "catalogs/1/columns.CSV": "\n".join(
+            map(",".join, [("TABLE_NAME", "COLUMN_NAME", "DATA_TYPE"), *_COLUMNS])
+        ).encode(),
     }
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
     report = dicts(convert_folders(spark, f"{tmp_path}/ontologies", f"{tmp_path}/catalogs", STRICT, f"{tmp_path}/out"))
-    assert [(row["name"], row["relationships"], row["skipped"]) for row in report if row["exit_code"] == 0] == [("Fleet", 1, 1)]
+    assert [
+        (row["name"], row["relationships"], row["skipped"]) for row in report if row["exit_code"] == 0
+    ] == [("Fleet", 1, 1)]
     refusals = sorted(row["refusal"] for row in report if row["exit_code"] == 1)
-    assert refusals[0].startswith("line 10: expected")
+    assert refusals[0].startswith("line 11: expected")
     assert refusals[1:] == ["the file can't be read as UTF-8 text", "the lakehouse has no catalog export"]
 
 
@@ -125,27 +148,39 @@ def test_files_against_their_newest_export(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     exports = sorted(read_rows(data_dir, "catalog_files"), key=lambda row: (row["exported_at"], row["export_id"]))
     newest = {row["lakehouse_id"]: catalogs.export_catalog(row) for row in exports}
-    assert_same_rows(conversions.convert_with_catalog_file(spark, data_dir), _expected_per_file(data_dir, newest, "strict"))
+    assert_same_rows(
+        conversions.convert_with_catalog_file(spark, data_dir), _expected_per_file(data_dir, newest, "strict")
+    )
 
 
 def test_files_against_lakehouse_storage(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     stored = catalogs.storage_catalogs(read_rows(data_dir, "lakehouses"), read_rows(data_dir, "lake_files"))
-    assert_same_rows(conversions.convert_with_live_lakehouse(spark, data_dir), _expected_per_file(data_dir, stored, "default"))
+    assert_same_rows(
+        conversions.convert_with_live_lakehouse(spark, data_dir), _expected_per_file(data_dir, stored, "default")
+    )
 
 
 def _sample_models(data_dir: str) -> list[Binding]:
     triples = grouped(read_rows(data_dir, "triples"), "ontology_id")
     columns = grouped(read_rows(data_dir, "catalog_columns"), "lakehouse_id")
-    return [Binding(row, triples[row["ontology_id"]], columns[row["lakehouse_id"]]) for row in read_rows(data_dir, "ontologies")]
+    return [
+        Binding(row, triples[row["ontology_id"]], columns[row["lakehouse_id"]])
+        for row in read_rows(data_dir, "ontologies")
+    ]
 
 
 def test_rendered_definitions_read_back_as_the_bound_model(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     tables = Tables(spark, data_dir)
-    manifest = render_definitions(*(tables[name] for name in ("ontologies", "triples", "catalog_columns", "lakehouses")), str(tmp_path))
+    manifest = render_definitions(
+        *(tables[name] for name in ("ontologies", "triples", "catalog_columns", "lakehouses")), str(tmp_path)
+    )
     files = read_definition_files(spark, f"{tmp_path}/v000001/definitions")
-    assert_same_rows(files.selectExpr("definition_id", "file_path", "sha2(body, 256)"), tuples(manifest, "ontology_id", "file_path", "sha256"))
+    assert_same_rows(
+        files.selectExpr("definition_id", "file_path", "sha2(body, 256)"),
+        tuples(manifest, "ontology_id", "file_path", "sha256"),
+    )
     assert_same_rows(conversions.definition_render(spark, data_dir), tuples(manifest))
     assert_same_rows(dangling_pointers(files), [])
 
@@ -158,8 +193,12 @@ def test_rendered_definitions_read_back_as_the_bound_model(spark, data_root, tmp
         "property": "entity {0}/property {1}",
         "relationship": "entityRelationship {1}",
     }
-    expected = [(each.id, places[kind].format(*names), tag) for each in models for kind, *names, tag in each.lineage_ids_rows()]
-    tags = [(row["definition_id"], place, tag) for row in dicts(files) for place, (tag, _) in objects(row["body"]).items()]
+    expected = [
+        (each.id, places[kind].format(*names), tag) for each in models for kind, *names, tag in each.lineage_ids_rows()
+    ]
+    tags = [
+        (row["definition_id"], place, tag) for row in dicts(files) for place, (tag, _) in objects(row["body"]).items()
+    ]
     assert_same_rows([row for row in tags if not row[1].startswith(("expression", "namespace"))], expected)
 
     resolved = [each for each in models if each.report()["exit_code"] == 0]
@@ -167,7 +206,14 @@ def test_rendered_definitions_read_back_as_the_bound_model(spark, data_root, tmp
     audit = audit_bindings(table(spark, "definitions", items), files, tables["catalog_columns"])
     # The audit trims lines, so it can't find a column whose name ends in a space.
     bindings = {
-        (each.id, entity.entity, name.rstrip(), *each.table_of(entity), column.type, "column_missing" if name.endswith(" ") else "ok")
+        (
+            each.id,
+            entity.entity,
+            name.rstrip(),
+            *each.table_of(entity),
+            column.type,
+            "column_missing" if name.endswith(" ") else "ok",
+        )
         for each in resolved
         for entity in each.entities
         for name, column in entity.columns.items()
@@ -177,22 +223,32 @@ def test_rendered_definitions_read_back_as_the_bound_model(spark, data_root, tmp
 
 
 def test_publishing_a_conversion_keeps_the_item_and_its_tags(spark, tmp_path):
-    old_files = {"tables/Depot.tmdl": "table Depot\n\tcolumn 'Depot Id'\n\t\tlineageTag: kept", "entities/Gone.tmdl": ""}
+    old_files = {
+        "tables/Depot.tmdl": "table Depot\n\tcolumn 'Depot Id'\n\t\tlineageTag: kept", "entities/Gone.tmdl": ""
+    }
     old_files["entities/Depot.tmdl"] = "entity Depot\n\tlineageTag: also-kept"
     live = Workspaces(
         table(spark, "definitions", [dict(definition_id=1, workspace_id=9, display_name="Fleet", folder_id=4)]),
-        table(spark, "definition_files", [dict(definition_id=1, file_path=path, body=body) for path, body in old_files.items()]),
+        table(
+            spark,
+            "definition_files",
+            [dict(definition_id=1, file_path=path, body=body) for path, body in old_files.items()],
+        ),
         table(spark, "workspace_folders", []),
     )
     store = ItemStore(spark, str(tmp_path))
-    outcomes = convert_and_publish(*_fleet(spark, skip_missing_columns=True), table(spark, "lakehouses", [_LAKEHOUSE]), live, store)
+    outcomes = convert_and_publish(
+        *_fleet(spark, skip_missing_columns=True), table(spark, "lakehouses", [_LAKEHOUSE]), live, store
+    )
     assert_same_rows(outcomes, [(1, "Fleet", "updated", 1, 1, 1), (2, "Ontology", "failed", None, None, None)])
     assert tuples(store.read().items, "definition_id", "folder_id") == [(1, 4)]
     assert dict(tuples(store.backups(), "file_path", "body")) == old_files
 
     files = dict(tuples(joined_pieces(store.read().files), "file_path", "body"))
     assert "entities/Gone.tmdl" not in files and json.loads(files[".platform"])["metadata"]["displayName"] == "Fleet"
-    assert files["relationships.tmdl"] == "relationship Van_ParksAt_Depot\r\n\tfromColumn: Van.'Home Id'\r\n\ttoColumn: Depot.'Depot Id'\r\n\r\n"
+    assert files[
+        "relationships.tmdl"
+    ] == "relationship Van_ParksAt_Depot\r\n\tfromColumn: Van.'Home Id'\r\n\ttoColumn: Depot.'Depot Id'\r\n\r\n"
     assert list(filter(None, files["entities/Depot.tmdl"].split("\r\n"))) == [
         "/// Where vans sleep.",
         "/// Mostly.",
@@ -218,7 +274,9 @@ def test_publishing_a_conversion_keeps_the_item_and_its_tags(spark, tmp_path):
 def test_outcomes_of_converting_and_publishing_the_samples(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     workspaces = {row["lakehouse_id"]: row["workspace_id"] for row in read_rows(data_dir, "lakehouses")}
-    live = grouped([row for row in read_rows(data_dir, "definitions") if row["stage"] == "live"], "workspace_id", "display_name")
+    live = grouped(
+        [row for row in read_rows(data_dir, "definitions") if row["stage"] == "live"], "workspace_id", "display_name"
+    )
     files = grouped(read_rows(data_dir, "definition_files"), "definition_id")
     expected, taken = [], set()
     for each in sorted(_sample_models(data_dir), key=lambda model: -model.id):
@@ -236,7 +294,12 @@ def test_outcomes_of_converting_and_publishing_the_samples(spark, data_root):
         if outcome in ("created", "updated"):
             taken.add(aim)
             new = {f"entities/{entity.entity}.tmdl" for entity in each.entities}
-            old = {row["file_path"] for item in live[aim] for row in files[item["definition_id"]] if row["file_path"].startswith("entities/")}
+            old = {
+                row["file_path"]
+                for item in live[aim]
+                for row in files[item["definition_id"]]
+                if row["file_path"].startswith("entities/")
+            }
             counts = map(len, (new - old, new & old, old - new))
         expected.append((each.id, each.name, outcome, *counts))
     assert_same_rows(deployments.convert_and_deploy(spark, data_dir), expected)
@@ -244,7 +307,12 @@ def test_outcomes_of_converting_and_publishing_the_samples(spark, data_root):
 
 @pytest.mark.parametrize(
     "query",
-    [conversions.convert_schema_only, conversions.convert_with_live_lakehouse, deployments.convert_and_deploy, deployments.deploy_definitions],
+    [
+        conversions.convert_schema_only,
+        conversions.convert_with_live_lakehouse,
+        deployments.convert_and_deploy,
+        deployments.deploy_definitions,
+    ],
 )
 def test_empty_input_gives_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))).isEmpty()
@@ -260,7 +328,9 @@ def test_written_bindings_run_on_the_bound_tables(spark, tmp_path):
     fleet = ConversionOutput(spark, str(tmp_path), ontology_id=1)
     van, parks_at = fleet.entity("Van"), fleet.relationship("VanParksAt")
     tables = {
-        "`dbo`.`vans`": spark.createDataFrame([("A 1", 7, "red"), ("B 2", 8, None)], "Plate string, `Home Id` long, other string"),
+        "`dbo`.`vans`": spark.createDataFrame(
+            [("A 1", 7, "red"), ("B 2", 8, None)], "Plate string, `Home Id` long, other string"
+        ),
         "`dbo`.`depots`": spark.createDataFrame([(7,), (7,), (None,)], "`Depot Id` int"),
     }
     assert dicts(typed_rows(van, tables[van.table])) == [{"Home Id": 7, "Plate": "A 1"}, {"Home Id": 8, "Plate": "B 2"}]

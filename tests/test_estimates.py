@@ -16,7 +16,9 @@ from tests.made_up_ontologies import request, triple
 @pytest.fixture(scope="module")
 def lopsided(spark) -> dict:
     """A table whose columns have from none to 200,000 distinct values, with known shares of them in its key."""
-    columns = ["id", "id + 100000 as half", "if(id % 3 = 0, -1, id) as nearly_all", "id % 4 - 1 as few", "bigint(null) as none"]
+    columns = [
+        "id", "id + 100000 as half", "if(id % 3 = 0, -1, id) as nearly_all", "id % 4 - 1 as few", "bigint(null) as none"
+    ]
     return {"rows": spark.range(200_000).selectExpr(*columns, "if(id % 2 = 0, '', null) as blank", "0.5d as unfit")}
 
 
@@ -62,7 +64,9 @@ def _assert_beats_guessing(rows: list[dict], known: str, predicted: str, output)
     assert accuracy >= baseline + 0.2
     assert {row[predicted] for row in rows} <= set(training)
     (report,) = output.glob("*/accuracy/part-*")
-    assert json.loads(report.read_bytes()) == pytest.approx(dict(held_out_rows=len(unseen), accuracy=accuracy, baseline=baseline))
+    assert json.loads(report.read_bytes()) == pytest.approx(
+        dict(held_out_rows=len(unseen), accuracy=accuracy, baseline=baseline)
+    )
 
 
 def test_column_types(spark, data_root, tmp_path):
@@ -80,8 +84,12 @@ def test_subject_areas(spark, data_root, tmp_path):
 
 
 def test_nothing_is_learnt_from_held_out_rows(spark, tmp_path):
-    catalog = table(spark, "catalog_columns", [dict(lakehouse_id=5, table_name="t", column_name="Open Date", data_type="date")])
-    assert tuples(predict_column_types(catalog, f"{tmp_path}/types"), "known_type", "predicted_type") == [("dateTime", "string")]
+    catalog = table(
+        spark, "catalog_columns", [dict(lakehouse_id=5, table_name="t", column_name="Open Date", data_type="date")]
+    )
+    assert tuples(
+        predict_column_types(catalog, f"{tmp_path}/types"), "known_type", "predicted_type"
+    ) == [("dateTime", "string")]
     triples = [triple(5, "urn:a#Van", "rdf:type", "owl:Class"), triple(5, "urn:a#Van", ":subjectArea", "Fleet")]
     areas = ontologies.subject_area_prediction(spark, write_tables(tmp_path, ontologies=[request(5)], triples=triples))
     assert tuples(areas, "known_area", "predicted_area") == [("fleet", None)]
@@ -95,7 +103,12 @@ def test_table_families_are_the_components_of_the_similar_pairs(spark, data_root
         joined = families.get(pair[:3], {pair[:3]}) | families.get(pair[3:6], {pair[3:6]})
         families.update(dict.fromkeys(joined, joined))
     expected = [
-        (*key, *min(family, key=lambda each: (each[0], each[1] or "", each[2])), len(family), sum(key in (pair[:3], pair[3:6]) and pair[6] == 1 for pair in pairs))
+        (
+            *key,
+            *min(family, key=lambda each: (each[0], each[1] or "", each[2])),
+            len(family),
+            sum(key in (pair[:3], pair[3:6]) and pair[6] == 1 for pair in pairs),
+        )
         for key, family in families.items()
     ]
     assert_same_rows(catalogs.table_families(spark, data_dir), expected)
@@ -103,7 +116,11 @@ def test_table_families_are_the_components_of_the_similar_pairs(spark, data_root
 
 def test_every_pair_of_a_sliced_family_comes_once(spark, monkeypatch):
     monkeypatch.setattr(catalogs.lookalikes, "TABLES_PER_SLICE", 3)
-    rows = [dict(lakehouse_id=key, table_name="t", column_name=name) for key in range(20) for name in "abcdef"[: 5 + key % 2]]
+    rows = [
+        dict(lakehouse_id=key, table_name="t", column_name=name)
+        for key in range(20)
+        for name in "abcdef"[: 5 + key % 2]
+    ]
     pairs = catalogs.lookalikes.similar_table_pairs(table(spark, "catalog_columns", rows))
     expected = [(a, b, 5 / 6 if (a + b) % 2 else 1.0) for b in range(20) for a in range(b)]
     assert_same_rows(pairs.select("lakehouse_a", "lakehouse_b", "similarity"), expected)

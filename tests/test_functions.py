@@ -13,11 +13,25 @@ from ontoloom.ontology.vocabulary import with_human_name
 from tests.brute_force import text as brute_force
 from tests.helpers import assert_same_rows
 
-_SAMPLES = ["", " ", "\xa0a \r\n b\x85", "1 bad name!", "__x__y", "Größe", "a/b#c/d", "50% + *~", "𠮷", " VarChar(9) ", "decimal (9)"]
+_SAMPLES = [
+    "",
+    " ",
+    "\xa0a \r\n b\x85",
+    "1 bad name!",
+    "__x__y",
+    "Größe",
+    "a/b#c/d",
+    "50% + *~",
+    "𠮷",
+    " VarChar(9) ",
+    "decimal (9)",
+]
 
 
 def _applied(spark, function, values: list[str]):
-    return spark.createDataFrame([(value,) for value in values], "value string").select("value", function(F.col("value")))
+    return spark.createDataFrame([(value,) for value in values], "value string").select(
+        "value", function(F.col("value"))
+    )
 
 
 @pytest.mark.parametrize(
@@ -31,7 +45,10 @@ def _applied(spark, function, values: list[str]):
         (types.logical_type, brute_force.logical),
         (identifiers.percent_encoded, lambda value: quote(value, safe="")),
         (lambda value: identifiers.percent_decoded(identifiers.percent_encoded(value)), str),
-        (lambda value: identifiers.stable_id(F.lit("a"), value), lambda value: str(uuid.uuid5(identifiers.ID_NAMESPACE, f"a\x1f{value}"))),
+        (
+            lambda value: identifiers.stable_id(F.lit("a"), value),
+            lambda value: str(uuid.uuid5(identifiers.ID_NAMESPACE, f"a\x1f{value}")),
+        ),
     ],
 )
 def test_expression_agrees_with_python(spark, function, expected):
@@ -39,14 +56,18 @@ def test_expression_agrees_with_python(spark, function, expected):
 
 
 def test_case_folding_of_every_cased_character(spark):
-    letters = [letter for letter in map(chr, range(0x1F000)) if unicodedata.category(letter) not in ("Cs", "Cn", "Co", "Lo")]
+    letters = [
+        letter for letter in map(chr, range(0x1F000)) if unicodedata.category(letter) not in ("Cs", "Cn", "Co", "Lo")
+    ]
     values = [*letters, "ΟΔΟΣ ΟΔΟΣ", "Straße", "DİYARBAKIR ırmak"]
     assert_same_rows(_applied(spark, text.folded, values), [(value, value.casefold()) for value in values])
 
 
 def test_only_complete_json_of_the_right_shape_is_parsed(spark):
     broken = ['{"a": [1]', '{"a": [1]} x', '{"a": 1}', "{'a': [1]}", '[{"a": [1]}]', '{"a": [1], "b": [}', ""]
-    first = _applied(spark, lambda value: parsed_json(value, "struct<a: array<int>>")["a"][0], ['{"b": 0, "a": [1]}', *broken])
+    first = _applied(
+        spark, lambda value: parsed_json(value, "struct<a: array<int>>")["a"][0], ['{"b": 0, "a": [1]}', *broken]
+    )
     assert_same_rows(first, [('{"b": 0, "a": [1]}', 1), *((value, None) for value in broken)])
 
 

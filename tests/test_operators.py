@@ -48,7 +48,9 @@ def test_unique_names(spark, chance, many_partitions, method):
     used, expected = defaultdict(set), []
     for turn in range(2000):
         scope = chance.choice([0, chance.randrange(60), chance.randrange(60)])
-        suffixes = chance.choices(["_2", "_2", "_3", "_5", "_1", "_02", "_40", "_" + "9" * 30], k=chance.choice([0, 0, 1, 1, 2, 3]))
+        suffixes = chance.choices(
+            ["_2", "_2", "_3", "_5", "_1", "_02", "_40", "_" + "9" * 30], k=chance.choice([0, 0, 1, 1, 2, 3])
+        )
         wanted = chance.choice(["Rel", "REL", "rel", "x"]) + "".join(suffixes)
         expected.append((scope, turn, wanted, claim_name(wanted, "_", used[scope])))
     rows = spark.createDataFrame([row[:3] for row in expected], "scope int, turn int, wanted_name string")
@@ -56,7 +58,10 @@ def test_unique_names(spark, chance, many_partitions, method):
 
 
 def test_first_come_pairs(spark, chance):
-    claims = [(chance.randrange(5), chance.choice([0, chance.randrange(30)]), chance.randrange(30), turn) for turn in range(300)]
+    claims = [
+        (chance.randrange(5), chance.choice([0, chance.randrange(30)]), chance.randrange(30), turn)
+        for turn in range(300)
+    ]
     claims += [(9, (turn + 1) // 2, turn // 2, turn) for turn in range(12)]
     taken, expected = set(), []
     for scope, left, right, turn in claims:
@@ -95,7 +100,9 @@ def test_shortest_paths(spark, chance, scopes):
     best = {}
     for _ in range(40):
         for scope, source, via, name in edges:
-            onward = [(end, steps) for (other, start, end), (steps, _) in best.items() if (other, start) == (scope, via)]
+            onward = [
+                (end, steps) for (other, start, end), (steps, _) in best.items() if (other, start) == (scope, via)
+            ]
             for target, steps in [(via, 0), *onward]:
                 best[scope, source, target] = min((steps + 1, name), best.get((scope, source, target), (99,)))
     found = shortest_paths(spark.createDataFrame(edges, "scope int, source int, target int, name string"), ["scope"])
@@ -104,9 +111,13 @@ def test_shortest_paths(spark, chance, scopes):
 
 def test_similar_sets_misses_no_pair(spark, chance):
     bases = [set(chance.sample(range(60), chance.choice([6, 7, 10, 15, 40]))) for _ in range(25)]
-    variants = {frozenset(base ^ set(chance.sample([*base, *range(60, 70)], chance.randrange(5)))) for base in bases * 12}
+    variants = {
+        frozenset(base ^ set(chance.sample([*base, *range(60, 70)], chance.randrange(5)))) for base in bases * 12
+    }
     sets = list(enumerate(each for each in variants if len(each) >= 5))
-    expected = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2) if 5 * len(x & y) >= 4 * len(x | y)]
+    expected = [
+        (a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2) if 5 * len(x & y) >= 4 * len(x | y)
+    ]
     rows = spark.createDataFrame([(key, sorted(tokens)) for key, tokens in sets], "set_id int, tokens array<int>")
     assert any(similarity == 0.8 for *_, similarity in expected)
     assert_same_rows(similar_sets(rows, Fraction(4, 5)), expected)
@@ -116,13 +127,19 @@ def test_ordered_digest_streams_a_group_that_spans_many_batches(spark):
     rows = spark.range(30_000).selectExpr("if(id < 3, 'small', 'large') as key", "-id as place", "string(id) as text")
     digests = ordered_digest(rows, ["key"], ["place"], F.col("text"), copies=2).select("key", "sha256", "row_count")
     expected = [
-        (key, hashlib.sha256("".join(str(number) * 2 for number in reversed(numbers)).encode()).hexdigest(), 2 * len(numbers))
+        (
+            key,
+            hashlib.sha256("".join(str(number) * 2 for number in reversed(numbers)).encode()).hexdigest(),
+            2 * len(numbers),
+        )
         for key, numbers in (("small", range(3)), ("large", range(3, 30_000)))
     ]
     assert_same_rows(digests, expected)
 
 
 def test_unordered_digest_ignores_order_but_not_repeats(spark):
-    rows = spark.createDataFrame([(key, text) for key in ("ab", "ba", "abb", "ac") for text in key], "key string, text string")
+    rows = spark.createDataFrame(
+        [(key, text) for key in ("ab", "ba", "abb", "ac") for text in key], "key string, text string"
+    )
     digests = dict(tuples(unordered_digest(rows, ["key"], F.col("text"))))
     assert digests["ab"] == digests["ba"] and len(set(digests.values())) == 3

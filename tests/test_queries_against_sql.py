@@ -41,7 +41,10 @@ def _odd_bound_tables() -> dict[str, list[dict]]:
         for number in range(300)
     ]
     chain = [dict(change_id=key, subscriber_key=key, parent_key=key + 1, updated_at=start) for key in range(1000, 1140)]
-    ring = [dict(change_id=key, subscriber_key=key, parent_key=2000 + (key + 1) % 8, updated_at=start) for key in range(2000, 2012)]
+    ring = [
+        dict(change_id=key, subscriber_key=key, parent_key=2000 + (key + 1) % 8, updated_at=start)
+        for key in range(2000, 2012)
+    ]
     premises = [
         dict(
             record_id=number,
@@ -78,7 +81,11 @@ def _comparable(rows: list[tuple]) -> list[tuple]:
 
 @pytest.mark.parametrize("name", sql.names())
 def test_query_agrees_with_its_sql(spark, data_dir, name):
-    query = next(getattr(module, name) for module in (catalogs, deployments, instances, ontologies, streams) if hasattr(module, name))
+    query = next(
+        getattr(module, name)
+        for module in (catalogs, deployments, instances, ontologies, streams)
+        if hasattr(module, name)
+    )
     with duckdb.connect() as database:
         for path in data_dir.glob("*.parquet"):
             database.execute(f"create view {path.stem} as select * from '{path}'")

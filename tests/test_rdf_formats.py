@@ -56,12 +56,17 @@ _JSONLD = {
 
 
 def _files(spark, **bodies: str):
-    rows = [dict(file_id=key, lakehouse_id=1, file_path=f"a.{end}", body=body) for key, (end, body) in enumerate(bodies.items())]
+    rows = [
+        dict(file_id=key, lakehouse_id=1, file_path=f"a.{end}", body=body)
+        for key, (end, body) in enumerate(bodies.items())
+    ]
     return table(spark, "ontology_files", rows)
 
 
 def _objects(statements: str) -> list[tuple]:
-    return [(o, datatype, lang) for _, _, _, o, _, datatype, lang in read_turtle(f"PREFIX : <x:>\n{statements}").triples]
+    return [
+        (o, datatype, lang) for _, _, _, o, _, datatype, lang in read_turtle(f"PREFIX : <x:>\n{statements}").triples
+    ]
 
 
 def test_the_three_document_formats_give_the_same_graph():
@@ -75,7 +80,10 @@ def test_the_three_document_formats_give_the_same_graph():
 @pytest.mark.parametrize(
     ("statements", "objects"),
     [
-        (":s :p 007, -.5, 1.e3, 2.", [("007", "xsd:integer"), ("-.5", "xsd:decimal"), ("1.e3", "xsd:double"), ("2", "xsd:integer")]),
+        (
+            ":s :p 007, -.5, 1.e3, 2.",
+            [("007", "xsd:integer"), ("-.5", "xsd:decimal"), ("1.e3", "xsd:double"), ("2", "xsd:integer")],
+        ),
         (":s :p '''a\r\n''b # c''' ;; :p 'it\\'s' ; .", [("a\r\n''b # c", None), ("it's", None)]),
         (r':s :p "\\n\u00e9\ud842\udfb7\U00020BB7"^^:t, "", """""" .', [("\\né𠮷𠮷", "x:t"), ("", None)]),
         (r":s :p :a.b, :c\,%20d, :, :1.", [("x:a.b", None), ("x:c,%20d", None), ("x:", None), ("x:1", None)]),
@@ -92,7 +100,15 @@ def test_turtle_terms(statements, objects):
     "statements",
     [
         *[":s :p :o", ":s :p .", "y:s :p :o .", '"s" :p :o .', ':s :p "cut', ':s :p "a\nb" .', r':s :p "\q" .', "[] ."],
-        *[":s :p <a b> .", ":s :p ( :a .", ":s :p [ :q :o .", r':s :p "\ud800" .', ":s _:p :o .", ":s :p a .", "@PREFIX y: <y:> ."],
+        *[
+            ":s :p <a b> .",
+            ":s :p ( :a .",
+            ":s :p [ :q :o .",
+            r':s :p "\ud800" .',
+            ":s _:p :o .",
+            ":s :p a .",
+            "@PREFIX y: <y:> .",
+        ],
     ],
 )
 def test_turtle_errors_name_their_line(statements):
@@ -108,9 +124,13 @@ def test_relative_iris():
 
 
 def test_a_broken_document_is_quarantined_without_stopping_the_others(spark, tmp_path):
-    bodies = dict(txt="\ufeff" + _TURTLE, OWL=_RDFXML[:-9], jsonld='{"@context": "urn:remote"}', json='{"@id": "\\ud800"}')
+    bodies = dict(
+        txt="\ufeff" + _TURTLE, OWL=_RDFXML[:-9], jsonld='{"@context": "urn:remote"}', json='{"@id": "\\ud800"}'
+    )
     result = ingest_documents(_files(spark, **bodies, ttl="<s> <p> " + "(" * 9999), str(tmp_path))
-    assert_same_rows(result.groupBy("file_id", "rejected").count(), [(0, False, 14), *((key, True, 1) for key in range(1, 5))])
+    assert_same_rows(
+        result.groupBy("file_id", "rejected").count(), [(0, False, 14), *((key, True, 1) for key in range(1, 5))]
+    )
     assert all(error for (error,) in tuples(spark.read.parquet(f"{tmp_path}/v000001/triples/rejected=true"), "error"))
 
 
@@ -119,7 +139,9 @@ def test_ntriples_lines(spark, tmp_path):
     good = {
         "<s><p><o>.": ("s", "iri", "p", "o", "iri", None, None),
         "\t_:a.b <p> _:c. # <x> .": ("_:a.b", "bnode", "p", "_:c", "bnode", None, None),
-        r'<s\u0020> <p> " \\u0041\t\uD842\uDFB7\U0000FEFF\'"@de-CH .': ("s ", "iri", "p", " \\u0041\t𠮷\ufeff'", "literal", None, "de-CH"),
+        r'<s\u0020> <p> " \\u0041\t\uD842\uDFB7\U0000FEFF\'"@de-CH .': (
+            "s ", "iri", "p", " \\u0041\t𠮷\ufeff'", "literal", None, "de-CH"
+        ),
         '<> <p> ""^^<t> .': ("", "iri", "p", "", "literal", "t", None),
         '<s> <p> "_:# " .': ("s", "iri", "p", "_:# ", "literal", None, None),
         f'<s> <p> "{long_text}" .': ("s", "iri", "p", 'ab"' * 30_000, "literal", None, None),
@@ -128,7 +150,10 @@ def test_ntriples_lines(spark, tmp_path):
     bad += [r'<s> <p> "\x" .', r'<s> <p> "\udc00" .', r'<s> <p> "\U00110000" .', '<s> <p> "o"@en^^<t> .']
     lines = [*good, *bad]
     result = ingest_ntriples(_files(spark, NT="# header\r\n \t\r" + "\n".join(lines) + "\n"), str(tmp_path))
-    expected = [(0, no, None, *good[line], False) if line in good else (0, no, line, *[None] * 7, True) for no, line in enumerate(lines, 3)]
+    expected = [
+        (0, no, None, *good[line], False) if line in good else (0, no, line, *[None] * 7, True)
+        for no, line in enumerate(lines, 3)
+    ]
     assert_same_rows(result, expected)
 
 
@@ -136,30 +161,44 @@ def test_written_ntriples_read_back_unchanged(spark, tmp_path):
     texts = ["", ' "a" \\n\\', "\r\n\t\0\x85 ", "é𠮷\ufeff", "<a b>{|}^`", "\\u0041"]
     triples = [(f"urn:{text}", "iri", f"urn:p{text}", text, "literal", f"t:{text}", None) for text in texts]
     triples += [("_:a", "bnode", "p", "_:b", "bnode", None, None), ("s", "iri", "p", "_:x", "literal", None, "en")]
-    write_ntriples(spark.createDataFrame(triples, ", ".join(f"{name} string" for name in TRIPLE_COLUMNS)), f"{tmp_path}/out")
+    write_ntriples(
+        spark.createDataFrame(triples, ", ".join(f"{name} string" for name in TRIPLE_COLUMNS)), f"{tmp_path}/out"
+    )
     assert_same_rows(read_ntriples(spark, f"{tmp_path}/out").select(TRIPLE_COLUMNS), triples)
 
 
 def test_sample_ntriples_agree_with_the_turtle_reader(spark, data_root):
     expected = []
     for file in read_rows(data_root / "sf0.01", "ontology_files"):
-        for line_no, line in enumerate(file["body"].splitlines() if file["file_path"].lower().endswith(".nt") else [], 1):
+        for line_no, line in enumerate(
+            file["body"].splitlines() if file["file_path"].lower().endswith(".nt") else [], 1
+        ):
             try:
-                expected += [(file["file_id"], line_no, p, None if kind == "bnode" else o, *rest) for _, _, p, o, kind, *rest in read_turtle(line).triples]
+                expected += [
+                    (file["file_id"], line_no, p, None if kind == "bnode" else o, *rest)
+                    for _, _, p, o, kind, *rest in read_turtle(line).triples
+                ]
             except ValueError:
                 expected.append((file["file_id"], line_no, None, None, None, None))
     scanned = files.ntriples_scan(spark, str(data_root / "sf0.01"))
-    assert_same_rows(scanned.selectExpr("file_id", "line_no", "p", "if(o_kind = 'bnode', null, o) as o", "datatype", "lang"), expected)
+    assert_same_rows(
+        scanned.selectExpr("file_id", "line_no", "p", "if(o_kind = 'bnode', null, o) as o", "datatype", "lang"),
+        expected,
+    )
 
 
 def test_every_sample_document_is_scanned_by_one_query(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    scanned = grouped(dicts(files.turtle_scan(spark, data_dir).union(files.rdfxml_jsonld_scan(spark, data_dir))), "file_id")
+    scanned = grouped(
+        dicts(files.turtle_scan(spark, data_dir).union(files.rdfxml_jsonld_scan(spark, data_dir))), "file_id"
+    )
     documents = [row for row in read_rows(data_dir, "ontology_files") if not row["file_path"].lower().endswith(".nt")]
     assert scanned.keys() == {row["file_id"] for row in documents}
     for document in documents:
         rows = scanned[document["file_id"]]
         if not rows[0]["rejected"]:
-            assert 0 < sum(row["o"] == "owl:DatatypeProperty" for row in rows) <= document["body"].count("owl:DatatypeProperty")
+            assert 0 < sum(
+                row["o"] == "owl:DatatypeProperty" for row in rows
+            ) <= document["body"].count("owl:DatatypeProperty")
             assert all((row["s"] is None) == (row["s_kind"] == "bnode") for row in rows)
     assert sum(rows[0]["rejected"] for rows in scanned.values()) < len(documents) / 5

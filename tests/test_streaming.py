@@ -83,7 +83,9 @@ def test_live_entity(spark, data_dir, feed, run_with_a_stop, tmp_path):
 
 def test_integrity_monitor(spark, data_dir, feed, run_with_a_stop, tmp_path):
     changes, tables = feed("subscribers", demo.SUBSCRIBER_FEED_SCHEMA), Tables(spark, data_dir)
-    monitor = run_with_a_stop(lambda: IntegrityMonitor(demo.SUBSCRIBER, changes, streams.MONITORED_RULES, tables, f"{tmp_path}/store"))
+    monitor = run_with_a_stop(
+        lambda: IntegrityMonitor(demo.SUBSCRIBER, changes, streams.MONITORED_RULES, tables, f"{tmp_path}/store")
+    )
     assert_same_rows(monitor.days.read(), tuples(streams.stream_integrity_monitor(spark, data_dir)))
 
 
