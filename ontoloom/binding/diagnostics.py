@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ontoloom.binding.entities import KEY_REASONS
 from ontoloom.binding.keys import CLASS, RUN
 from ontoloom.binding.model import BoundModel
+from ontoloom.functions.rules import all_matches
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 
-# The tables below give each code's explanation. A name in braces stands for that column of the row concerned.
+# The tables below give each code's explanation. What is in braces is SQL on the row concerned.
 _ENTITY_SKIPS = {
     "FILTERED_OUT": "left out by the selection lists ({verdict})",
     "NO_PHYSICAL_TABLE": "no physicalClassName says which table holds it",
@@ -49,29 +50,34 @@ _FOREIGN_KEY_SKIPS = {
     "FK_TYPE_MISMATCH": "{column_name} holds {data_type} values, while the key of {to_entity} holds {key_type} values",
     "DUPLICATE_RELATIONSHIP_PAIR": "an earlier relationship already leads from {from_entity} to {to_entity}",
 }
+
+# Findings also have the condition under which they are made.
 _TABLE_FINDINGS = {
-    "UNRESOLVED_TABLE": "bound to {physical_table}, which the lakehouse doesn't have under that name",
-    "TABLE_CASE_RESOLVED": "{physical_table} was found as {hits}",
-    "UNRESOLVED_TABLE_SCHEMA": "the columns of {hits} couldn't be read, so they are guessed",
+    "UNRESOLVED_TABLE": ("not accepted", "bound to {physical_table}, which the lakehouse doesn't have under that name"),
+    "TABLE_CASE_RESOLVED": ("accepted and table_status = 'case'", "{physical_table} was found as {hits}"),
+    "UNRESOLVED_TABLE_SCHEMA": ("accepted and not usable", "the columns of {hits} couldn't be read and are guessed"),
 }
 _PROPERTY_FINDINGS = {
-    "UNRESOLVED_COLUMN": "bound to {wanted_column}, which the table doesn't have{'; the closest is ' || closest}",
-    "COLUMN_CASE_RESOLVED": "found as {wanted_column}, in another case",
-    "COLUMN_FUZZY_RESOLVED": "found as {wanted_column}, with other punctuation",
-    "TYPE_FROM_TABLE": "declared as {declared_type}, but the column holds {matched_type} values",
+    code: (f"array_contains(notes, '{code}')", explanation)
+    for code, explanation in {
+        "UNRESOLVED_COLUMN": "bound to {wanted_column}, which the table doesn't have{'; the closest is ' || closest}",
+        "COLUMN_CASE_RESOLVED": "found as {wanted_column}, in another case",
+        "COLUMN_FUZZY_RESOLVED": "found as {wanted_column}, with other punctuation",
+        "TYPE_FROM_TABLE": "declared as {declared_type}, but the column holds {matched_type} values",
+    }.items()
 }
-_FOREIGN_KEY_FINDINGS = {
-    "UNRESOLVED_FK_COLUMN": "{fk} is bound to {column_name}, which the table doesn't have",
-    "COLUMN_CASE_RESOLVED": "{fk} was found as {column_name}, in another case",
-    "COLUMN_FUZZY_RESOLVED": "{fk} was found as {column_name}, with other punctuation",
+_LINK_FINDINGS = {
+    "UNRESOLVED_FK_COLUMN": ("match_status in ('case_mismatch', 'not_found')", "the table has no column {column_name}"),
+    "COLUMN_CASE_RESOLVED": ("match_status = 'case'", "{fk} was found as {column_name}, in another case"),
+    "COLUMN_FUZZY_RESOLVED": ("match_status = 'fuzzy'", "{fk} was found as {column_name}, with other punctuation"),
 }
 _COLUMN_FINDINGS = {
-    "FK_PROPERTY_ADDED": "exposes the foreign key in column {column_name}",
-    "FK_PROPERTY_RENAMED": "that name was in use, so it is called {name}",
-    "UNMAPPED_COLUMN_ADDED": "exposes column {column_name}, which the ontology doesn't describe",
+    "FK_PROPERTY_ADDED": ("origin = 'fk'", "exposes the foreign key in column {column_name}"),
+    "FK_PROPERTY_RENAMED": ("origin = 'fk' and name != wanted_name", "that name was in use, so it is called {name}"),
+    "UNMAPPED_COLUMN_ADDED": ("origin = 'unmapped'", "exposes {column_name}, which the ontology doesn't describe"),
 }
-_UNMAPPED_FINDINGS = {"UNMAPPED_COLUMN_UNSUPPORTED": "not added, since type {physical_type} can't be bound"}
-_RELATIONSHIP_FINDINGS = {"RELATIONSHIP_RENAMED": "that name was in use, so it is called {name}"}
+_UNMAPPED_FINDINGS = {"UNMAPPED_COLUMN_UNSUPPORTED": ("data_type is null", "type {physical_type} can't be bound")}
+_NAME_FINDINGS = {"RELATIONSHIP_RENAMED": ("name != base_name", "that name was in use, so it is called {name}")}
 
 
 def blocks_publication() -> Column:
@@ -114,68 +120,63 @@ def _skipped_properties(model: BoundModel) -> DataFrame:
 
 def skips(model: BoundModel) -> DataFrame:
     """One row per skipped entity, property and relationship, with its ``reason`` and a ``detail`` for people."""
+    identities = {
+        "entity": ["class_iri", "class_iri as source_iri", "entity", "entity as name"],
+        "property": ["class_iri", "iri as source_iri", "entity", "label as name"],
+        "relationship": ["'' as class_iri", "iri as source_iri", "'' as entity", "base_name as name"],
+    }
+
+    def log(rows: DataFrame, kind: str, explanations: dict[str, str]) -> DataFrame:
+        detail = _detail("reason", explanations)
+        return rows.where("reason is not null").selectExpr(
+            *RUN, f"'{kind}' as kind", *identities[kind], "reason", detail
+        )
+
+    return union_all(
+        log(model.foreign_keys, "relationship", _FOREIGN_KEY_SKIPS),
+        log(model.links, "relationship", _LINK_SKIPS),
+        log(model.entities, "entity", _ENTITY_SKIPS),
+        log(_skipped_properties(model), "property", _PROPERTY_SKIPS),
+    )
 
-    def log(rows: DataFrame, kind: str, explanations: dict[str, str], *identity: str) -> DataFrame:
-        skipped = rows.where("reason is not null")
-        return skipped.selectExpr(*RUN, f"'{kind}' as kind", *identity, "reason", _detail("reason", explanations))
 
-    link = ("'' as class_iri", "iri as source_iri", "'' as entity", "base_name as name")
+def _noted(rows: DataFrame, kind: str, name: str, rules: dict[str, tuple[str, str]]) -> DataFrame:
+    """A finding for each of the ``rules`` that holds for a row, about the item that ``name`` gives."""
+    codes = all_matches({code: F.expr(condition) for code, (condition, _) in rules.items()})
+    detail = _detail("code", {code: explanation for code, (_, explanation) in rules.items()})
+    noted = rows.withColumn("code", F.explode(codes))
+    return noted.selectExpr(*RUN, "code", f"'{kind}' as kind", "entity", f"{name} as name", detail)
+
+
+def _lookup_findings(model: BoundModel) -> DataFrame:
+    """The findings about how tables and columns were found, or weren't. Only these can block publication."""
+    foreign_keys = model.foreign_keys.where("not is_spare and (reason is null or reason = 'UNSUPPORTED_COLUMN_TYPE')")
+    properties = model.data_properties.join(model.bound_entities.select(*CLASS, "entity"), CLASS)
     return union_all(
-        log(model.foreign_keys, "relationship", _FOREIGN_KEY_SKIPS, *link),
-        log(model.links, "relationship", _LINK_SKIPS, *link),
-        log(
-            model.entities, "entity", _ENTITY_SKIPS, "class_iri", "class_iri as source_iri", "entity", "entity as name"
-        ),
-        log(
-            _skipped_properties(model),
-            "property",
-            _PROPERTY_SKIPS,
-            "class_iri",
-            "iri as source_iri",
-            "entity",
-            "label as name",
-        ),
+        _noted(model.bound_entities, "entity", "entity", _TABLE_FINDINGS),
+        _noted(properties, "property", "label", _PROPERTY_FINDINGS),
+        _noted(foreign_keys.withColumnRenamed("from_entity", "entity"), "relationship", "base_name", _LINK_FINDINGS),
     )
 
 
 def findings(model: BoundModel) -> DataFrame:
     """One row per note about a bound entity, its properties or its relationships, with a ``code`` and a ``detail``."""
-
-    def log(rows: DataFrame, kind: str, explanations: dict[str, str], entity: str, name: str, codes: str) -> DataFrame:
-        noted = rows.selectExpr("*", f"explode({codes}) as code").where("code is not null")
-        return noted.selectExpr(
-            *RUN, "code", f"'{kind}' as kind", f"{entity} as entity", f"{name} as name", _detail("code", explanations)
-        )
-
     model.complete()
-    table_codes = """array(
-        case when not accepted then 'UNRESOLVED_TABLE' when not usable then 'UNRESOLVED_TABLE_SCHEMA' end,
-        case when accepted and table_status = 'case' then 'TABLE_CASE_RESOLVED' end)"""
-    foreign_key_codes = """array(
-        case when match_status in ('case_mismatch', 'not_found') then 'UNRESOLVED_FK_COLUMN'
-             when match_status = 'case' then 'COLUMN_CASE_RESOLVED'
-             when match_status = 'fuzzy' then 'COLUMN_FUZZY_RESOLVED' end)"""
-    column_codes = """array(
-        case origin when 'fk' then 'FK_PROPERTY_ADDED' when 'unmapped' then 'UNMAPPED_COLUMN_ADDED' end,
-        case when origin = 'fk' and name != wanted_name then 'FK_PROPERTY_RENAMED' end)"""
     column_name = "if(code = 'FK_PROPERTY_RENAMED', wanted_name, name)"
-
-    properties = model.data_properties.join(model.bound_entities.select(*CLASS, "entity"), CLASS)
-    foreign_keys = model.foreign_keys.where("not is_spare and (reason is null or reason = 'UNSUPPORTED_COLUMN_TYPE')")
-    unsupported = model.unmapped_columns.where("include_unmapped_columns and data_type is null")
-    renamed = model.relationships.where("name != base_name")
+    left_out = model.unmapped_columns.where("include_unmapped_columns and not added")
     return union_all(
-        log(model.bound_entities, "entity", _TABLE_FINDINGS, "entity", "entity", table_codes),
-        log(properties, "property", _PROPERTY_FINDINGS, "entity", "label", "notes"),
-        log(model.columns.where("exposed"), "property", _COLUMN_FINDINGS, "entity", column_name, column_codes),
-        log(
-            unsupported, "property", _UNMAPPED_FINDINGS, "entity", "column_name", "array('UNMAPPED_COLUMN_UNSUPPORTED')"
-        ),
-        log(foreign_keys, "relationship", _FOREIGN_KEY_FINDINGS, "from_entity", "base_name", foreign_key_codes),
-        log(renamed, "relationship", _RELATIONSHIP_FINDINGS, "''", "base_name", "array('RELATIONSHIP_RENAMED')"),
+        _lookup_findings(model),
+        _noted(model.columns.where("exposed and origin != 'data'"), "property", column_name, _COLUMN_FINDINGS),
+        _noted(left_out, "property", "column_name", _UNMAPPED_FINDINGS),
+        _noted(model.relationships.withColumn("entity", F.lit("")), "relationship", "base_name", _NAME_FINDINGS),
     )
 
 
+def unresolved_counts(model: BoundModel) -> DataFrame:
+    """The number of ``unresolved`` bindings of each run that has any."""
+    return _lookup_findings(model).where(blocks_publication()).groupBy(RUN).agg(F.count("*").alias("unresolved"))
+
+
 def summarise_skips(log: DataFrame) -> DataFrame:
     """Each ontology's skips counted by reason, by kind and in total, with the reasons ranked by frequency."""
     levels = [["ontology_id", "kind", "reason"], ["ontology_id", "kind"], ["ontology_id"]]

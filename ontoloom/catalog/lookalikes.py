@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ontoloom.binding.keys import TABLE
 from ontoloom.functions.names import normal_form
 from ontoloom.functions.text import non_empty
-from ontoloom.operators.graphs import connected_components
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.similarity import similar_sets
 from ontoloom.operators.tables import union_all
@@ -19,49 +18,39 @@ MIN_SIMILARITY = Fraction(4, 5)
 TABLES_PER_SLICE = 500
 
 
-def _layouts(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``table`` with the ``set_id`` of its column names, and the distinct sets with their number of ``copies``.
-
-    Only distinct sets are compared, so a layout that is copied a million times costs no more than any other.
-    """
+def _layouts(catalog: DataFrame) -> DataFrame:
+    """Each ``table`` that is wide enough, with the normal forms of its columns as ``tokens``, and their ``set_id``."""
     named = catalog.groupBy(F.struct(*TABLE).alias("table")).agg(
         F.sort_array(F.collect_set(non_empty(normal_form("column_name")))).alias("tokens")
     )
     wide_enough = named.where(F.size("tokens") >= MIN_COLUMNS)
-    tables = materialize(wide_enough.withColumn("set_id", F.unhex(F.sha2(F.array_join("tokens", " "), 256))), "layouts")
-    sets = tables.groupBy("set_id", "tokens").agg(F.count("*").alias("copies"))
-    return tables.select("table", "set_id"), materialize(sets, "distinct-layouts")
+    return materialize(wide_enough.withColumn("set_id", F.unhex(F.sha2(F.array_join("tokens", " "), 256))), "layouts")
 
 
-def table_families(catalog: DataFrame) -> DataFrame:
-    """Each table that has a copy or near-copy, with the first table and the size of the family that these link it to.
+def table_copies(catalog: DataFrame) -> DataFrame:
+    """Each table that has the same set of column names as another, with the first table and the size of that group.
 
-    This has one row per table, whereas the pairs of :func:`similar_table_pairs` grow with the square of a family.
+    This has one row per table, whereas the pairs of :func:`similar_table_pairs` grow with the square of a group.
     """
-    tables, sets = _layouts(catalog)
-    links = similar_sets(sets, MIN_SIMILARITY).selectExpr("left_id as node", "right_id as neighbour")
-    components = connected_components(sets.selectExpr("set_id as node"), links, []).selectExpr(
-        "node as set_id", "component"
-    )
-    members = skew_join(tables, components.join(sets, "set_id"), "set_id")
-    families = members.groupBy("component").agg(F.min("table").alias("first"), F.count("*").alias("family_size"))
-    return skew_join(members, families.where("family_size > 1"), "component").selectExpr(
+    tables = _layouts(catalog)
+    groups = tables.groupBy("set_id").agg(F.min("table").alias("first"), F.count("*").alias("group_size"))
+    return skew_join(tables, groups.where("group_size > 1"), "set_id").selectExpr(
         "table.*",
         "first.lakehouse_id as first_lakehouse",
         "first.table_schema as first_schema",
         "first.table_name as first_table",
-        "family_size",
-        "copies - 1 as exact_copies",
+        "group_size",
     )
 
 
 def similar_table_pairs(catalog: DataFrame) -> DataFrame:
     """Every pair of tables whose sets of column names have a Jaccard ``similarity`` of ``MIN_SIMILARITY`` or more.
 
-    Pairs of layouts are expanded to pairs of tables last. The copies of a layout are cut into slices for that, so the
-    rows of a large family come from many tasks.
+    Only distinct sets are compared, so a layout that is copied a million times is compared once. Pairs of sets become
+    pairs of tables last, with the copies cut into slices, so that the rows of a large group come from many tasks.
     """
-    tables, sets = _layouts(catalog)
+    tables = _layouts(catalog)
+    sets = materialize(tables.groupBy("set_id", "tokens").agg(F.count("*").alias("copies")), "distinct-layouts")
     slicing = sets.select("set_id", F.ceil(F.col("copies") / TABLES_PER_SLICE).alias("slices"))
     sliced = skew_join(tables, slicing, "set_id").withColumn("slice", F.pmod(F.xxhash64("table"), "slices"))
     equal = sets.where("copies > 1").selectExpr("set_id as left_id", "set_id as right_id", "1d as similarity")

@@ -36,8 +36,21 @@ def _publication_exit_code(outcomes: DataFrame) -> int:
     return convert.EXIT_FAILED if held_back else convert.EXIT_OK
 
 
-def _outputs(args: argparse.Namespace) -> convert.Outputs:
-    return convert.Outputs(bindings=args.only != "schema", schema=args.only != "bindings", full_iris=args.full_iris)
+def _outputs(spark: SparkSession, args: argparse.Namespace) -> convert.Outputs:
+    return convert.Outputs(
+        bindings=args.only != "schema",
+        schema=args.only != "bindings",
+        full_iris=args.full_iris,
+        lakehouses=spark.read.parquet(args.definitions) if args.definitions else None,
+        source_formula=args.source,
+    )
+
+
+def _builds(tables: Tables, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    if args.builds is None:
+        return tables["definitions"].where("stage = 'build'"), tables["definition_files"]
+    wishes = {name: getattr(args, name) for name in ("folder", "create_folder", "update_existing", "force")}
+    return deploy.read_builds(tables.spark, args.builds, **wishes)
 
 
 def _live(tables: Tables) -> Workspaces:
@@ -49,13 +62,15 @@ def _live(tables: Tables) -> Workspaces:
 def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
     """Convert the ontologies in a folder of tables, each under its own options."""
     tables = Tables(spark, args.tables)
-    return _worst_exit_code(convert.convert(*(tables[name] for name in _MODEL_TABLES), args.output, _outputs(args)))
+    return _worst_exit_code(
+        convert.convert(*(tables[name] for name in _MODEL_TABLES), args.output, _outputs(spark, args))
+    )
 
 
 def _convert_files(spark: SparkSession, args: argparse.Namespace) -> int:
     """Convert the ontology files in ONTOLOGIES/LAKEHOUSE_ID/, all under the same options."""
     given = {option.name: getattr(args, option.name) for option in fields(BindOptions)}
-    job = BindOptions(**given | dict.fromkeys(POLICIES[args.policy], True)), args.output, _outputs(args)
+    job = BindOptions(**given | dict.fromkeys(POLICIES[args.policy], True)), args.output, _outputs(spark, args)
     if args.exports:
         return _worst_exit_code(convert_files.convert_folders(spark, args.ontologies, args.exports, *job))
     files = folders.read_ontology_files(spark, args.ontologies)
@@ -86,8 +101,7 @@ def _harvest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _dry_run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write the publish request of each acceptable build, and publish nothing."""
-    tables = Tables(spark, args.tables)
-    parts = deploy.dry_run(tables["definitions"].where("stage = 'build'"), tables["definition_files"], args.output)
+    parts = deploy.dry_run(*_builds(Tables(spark, args.tables), args), args.output)
     print(f"requests: {parts.select('build_id').distinct().count()}")
     return convert.EXIT_OK
 
@@ -95,10 +109,7 @@ def _dry_run(spark: SparkSession, args: argparse.Namespace) -> int:
 def _deploy(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the waiting builds to a store."""
     tables = Tables(spark, args.tables)
-    builds = tables["definitions"].where("stage = 'build'")
-    return _publication_exit_code(
-        deploy.deploy(builds, tables["definition_files"], _live(tables), ItemStore(spark, args.store))
-    )
+    return _publication_exit_code(deploy.deploy(*_builds(tables, args), _live(tables), ItemStore(spark, args.store)))
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -146,14 +157,25 @@ def _parser() -> argparse.ArgumentParser:
     for converting in (from_tables, from_files):
         converting.add_argument("--only", choices=("bindings", "schema"), help="write just one of the two")
         converting.add_argument("--full-iris", action="store_true", help="spell out rdf:type and the like")
+        converting.add_argument("--definitions", metavar="LAKEHOUSES", help="also write deployable definitions")
 
     harvesting = command("harvest", _harvest, "lakehouses", "storage", "output")
     harvesting.add_argument("--schemas", nargs="+", default=(), metavar="NAME", help="leave out other schemas")
     harvesting.add_argument("--tables", nargs="+", default=(), metavar="NAME", help="list others without columns")
 
-    command("dry-run", _dry_run, "tables", "output")
-    command("deploy", _deploy, "tables", "store")
-    for rendering in (command("render", _render, "tables", "output"), command("release", _release, "tables", "store")):
+    previewing, deploying = (
+        command("dry-run", _dry_run, "tables", "output"), command("deploy", _deploy, "tables", "store")
+    )
+    for publishing in (previewing, deploying):
+        built = publishing.add_argument_group("to take the builds from a conversion's output instead of TABLES")
+        built.add_argument("--builds", help="that output")
+        built.add_argument("--folder", help="the workspace folder to put the items in")
+        built.add_argument("--create-folder", action="store_true", help="create its missing levels")
+        built.add_argument("--update-existing", action="store_true", help="replace items of the same name")
+        built.add_argument("--force", action="store_true", help="accept unresolved bindings and edited files")
+
+    writing, releasing = command("render", _render, "tables", "output"), command("release", _release, "tables", "store")
+    for rendering in (from_tables, from_files, writing, releasing):
         rendering.add_argument("--source", default=DEFAULT_SOURCE, help="the formula that opens a lakehouse")
 
     querying = command("query", _query, "tables")

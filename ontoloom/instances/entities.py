@@ -136,9 +136,9 @@ def fingerprint_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     digests = rows.groupBy(F.sha2(F.concat(*cells), 256).alias("digest")).count()
     bucketed = digests.withColumn("bucket", F.substring("digest", 1, _BUCKET_DIGITS))
-    buckets = materialize(
-        ordered_digest(bucketed, ["bucket"], ["digest"], F.col("digest"), copies=F.col("count")), "buckets"
-    )
+    copies = F.col("count")
+    buckets = ordered_digest(bucketed, ["bucket"], ["digest"], F.col("digest"), {"row_count": copies}, copies)
+    buckets = materialize(buckets, "buckets")
     whole = buckets.selectExpr(
         "'all'",
         "zeroifnull(sum(row_count))",

@@ -1,8 +1,9 @@
 """SHA-256 digests of groups of rows."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import groupby, repeat
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,36 +18,35 @@ def ordered_digest(
     keys: Sequence[str],
     order: Sequence[Column | str],
     content: Column,
-    *,
+    totals: Mapping[str, Column],
     copies: Column | int = 1,
-    measure: Column | int = 0,
 ) -> DataFrame:
-    """Per key: the ``sha256`` of all ``content`` in ``order``, the ``row_count`` and the ``total`` of ``measure``.
+    """Per key: the ``sha256`` of all ``content`` in ``order``, each taken ``copies`` times, and the given ``totals``.
 
-    A row stands for ``copies`` equal rows. SHA-256 can't be split, but it can be streamed: Spark sorts each group,
-    spilling if it must, and the digest reads it row by row in constant memory.
+    SHA-256 can't be split, but it can be streamed: Spark sorts each group, spilling if it must, and the digest reads
+    it row by row in constant memory.
     """
+    width = len(keys)
 
     def digest_groups(sorted_rows):
-        for key, members in groupby(sorted_rows, key=lambda row: row[:-3]):
-            digest, row_count, total = hashlib.sha256(), 0, 0
-            for *_, data, times, amount in members:
-                row_count += times
-                total += times * amount
+        for key, members in groupby(sorted_rows, key=lambda row: row[:width]):
+            digest, sums = hashlib.sha256(), repeat(0)
+            for data, times, *amounts in (row[width:] for row in members):
+                sums = list(map(add, sums, amounts))
                 for copy in repeat(data, times):
                     digest.update(copy)
-            yield *key, digest.hexdigest(), row_count, total
+            yield *key, digest.hexdigest(), *sums
 
     pieces = rows.select(
         *keys,
         F.struct(*order).alias("_order"),
         content.cast("binary").alias("_content"),
         F.lit(copies).alias("_copies"),
-        F.lit(measure).alias("_measure"),
+        *(amount.alias(name) for name, amount in totals.items()),
     )
     in_order = pieces.repartition(*keys).sortWithinPartitions(*keys, "_order").drop("_order")
-    schema = f"{rows.select(*keys).schema.toDDL()}, sha256 string, row_count long, total long"
-    return expand_rows(in_order, digest_groups, schema)
+    fields = [rows.select(*keys).schema.toDDL(), "sha256 string", *(f"{name} long" for name in totals)]
+    return expand_rows(in_order, digest_groups, ", ".join(fields))
 
 
 def unordered_digest(rows: DataFrame, keys: Sequence[str], content: Column) -> DataFrame:

@@ -18,13 +18,15 @@ from ontoloom.ontology.standard_terms import with_full_terms
 from ontoloom.operators.digests import unordered_digest
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
-from ontoloom.publishing.rendering import DEFAULT_SOURCE, render_fragments
+from ontoloom.publishing import rendering
+from ontoloom.publishing.gate import with_fingerprint
 from ontoloom.session import concurrently
 from ontoloom.sinks.catalog_snapshots import write_snapshots
 from ontoloom.sinks.ntriples import write_ntriples
-from ontoloom.sinks.tables import write_csv, write_json_lines, write_sorted_table
+from ontoloom.sinks.tables import write_csv, write_json_lines, write_sorted_table, write_table
 from ontoloom.sinks.text_files import write_text_files
 from ontoloom.sources.tables import empty_table
+from ontoloom.storage.scratch import materialize
 from ontoloom.storage.stages import stage, stored_stage
 from ontoloom.storage.versions import VersionedFolder
 
@@ -46,6 +48,9 @@ class Outputs:
     schema: bool = True
     # Spell out standard terms such as ``rdf:type`` in the schema triples, as other RDF tools expect.
     full_iris: bool = False
+    # With the table of lakehouses, deployable definitions are written too. The formula is their data source.
+    lakehouses: DataFrame | None = None
+    source_formula: str = rendering.DEFAULT_SOURCE
 
 
 def write_binding_table(model: BoundModel, name: str, folder: str) -> DataFrame:
@@ -60,11 +65,8 @@ def write_binding_table(model: BoundModel, name: str, folder: str) -> DataFrame:
 
 
 def read_binding_table(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """One of the ``BINDING_TABLES`` of the last complete conversion into ``output``."""
-    current = VersionedFolder(spark, output).current()
-    if current is None:
-        raise FileNotFoundError(f"{output} holds no complete conversion")
-    return spark.read.parquet(f"{current}/bindings/{name}")
+    """One of the ``BINDING_TABLES`` of the last complete conversion that wrote bindings to ``output``."""
+    return spark.read.parquet(f"{VersionedFolder(spark, output).newest_with('bindings')}/bindings/{name}")
 
 
 def write_skip_log(skips: DataFrame, folder: str) -> None:
@@ -126,11 +128,43 @@ class Conversion:
         ]
         if outputs.schema:
             writers.append(lambda: self._write_schema(f"{folder}/schema", outputs.full_iris))
+        if outputs.lakehouses is not None:
+            writers.append(lambda: self.write_definitions(folder, outputs.lakehouses, outputs.source_formula))
         if self.catalog is not None:
             writers.append(lambda: self._write_catalog(f"{folder}/catalog"))
         report, *_ = concurrently(self.spark, *writers)
         return report
 
+    def renderable_items(self, lakehouses: DataFrame) -> DataFrame:
+        """The ontologies that can be rendered. Everything else that rendering reads is computed meanwhile."""
+        model = self.model
+        steps = partial(rendering.renderable_items, model, lakehouses), model.complete, lambda: self.source.annotations
+        return concurrently(self.spark, *steps)[0]
+
+    def write_definitions(self, folder: str, lakehouses: DataFrame, source_formula: str) -> DataFrame:
+        """Write a folder ``definitions/ONTOLOGY_ID`` per bound ontology, and return the list of the files.
+
+        The table ``builds`` gets what the gate checks before they are published: the number of unresolved bindings
+        and the fingerprint of the files.
+        """
+        items = self.renderable_items(lakehouses)
+        fragments = rendering.render_fragments(self.model, items, source_formula)
+        files = materialize(rendering.as_definition_files(fragments), "definition-files")
+        builds = items.join(diagnostics.unresolved_counts(self.model), "ontology_id", "left").selectExpr(
+            "ontology_id as definition_id",
+            "workspace_id",
+            "model_name as display_name",
+            "lakehouse_id",
+            "int(zeroifnull(unresolved)) as report_unresolved",
+        )
+        signed = with_fingerprint(builds, files).withColumnRenamed("sha256", "report_sha256")
+        listing, _ = concurrently(
+            self.spark,
+            lambda: write_text_files(files, "definition_id", f"{folder}/definitions"),
+            lambda: write_table(signed, f"{folder}/builds"),
+        )
+        return listing.withColumnRenamed("definition_id", "ontology_id")
+
     def _write_catalog(self, folder: str) -> None:
         used = self.model.runs.select("lakehouse_id").distinct()
         write_snapshots(skew_join(self.catalog, used, "lakehouse_id", "left_semi"), folder)
@@ -175,6 +209,11 @@ def convert(
         return Conversion(ontologies, triples, catalog).write(folder, outputs)
 
 
+def convert_to_schema(ontologies: DataFrame, triples: DataFrame, catalog: DataFrame | None, output: str) -> DataFrame:
+    """:func:`convert` to schema triples alone. An ontology that is left without entities counts as failed."""
+    return convert(ontologies, triples, catalog, output, Outputs(bindings=False))
+
+
 def convert_without_catalog(ontologies: DataFrame, triples: DataFrame, output: str) -> DataFrame:
     """:func:`convert` as if no request had a lakehouse, guessing tables, columns and types from the ontology."""
     unverified = {"lakehouse_id": F.lit(None).cast("long"), **{switch: F.lit(False) for switch in VALIDATION_SWITCHES}}
@@ -187,12 +226,8 @@ def render_definitions(
     catalog: DataFrame,
     lakehouses: DataFrame,
     output: str,
-    source_formula: str = DEFAULT_SOURCE,
+    source_formula: str = rendering.DEFAULT_SOURCE,
 ) -> DataFrame:
-    """Write each bound ontology as the folder ``definitions/ONTOLOGY_ID`` in a new version of ``output``.
-
-    Returns the list of the written files.
-    """
-    fragments = render_fragments(Conversion(ontologies, triples, catalog).model, lakehouses, source_formula)
+    """Write only the deployable definitions to a new version of ``output``, and return the list of their files."""
     with VersionedFolder(triples.sparkSession, output).new_version() as folder:
-        return write_text_files(fragments, "ontology_id", f"{folder}/definitions")
+        return Conversion(ontologies, triples, catalog).write_definitions(folder, lakehouses, source_formula)

@@ -1,11 +1,10 @@
 """Publication: builds, or freshly converted ontologies, become new items or replace existing ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontoloom.binding.diagnostics import blocks_publication
+from ontoloom.binding.diagnostics import unresolved_counts
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.tables import union_all
 from ontoloom.plans.convert import Conversion
 from ontoloom.publishing import envelopes, folders
 from ontoloom.publishing.carryover import PAIR, carried_tags, with_carried_tags
@@ -14,6 +13,7 @@ from ontoloom.publishing.gate import with_verdict
 from ontoloom.publishing.rendering import DEFAULT_SOURCE, as_definition_files, render_fragments
 from ontoloom.publishing.store import ItemStore, Workspaces
 from ontoloom.session import concurrently
+from ontoloom.sources.folders import read_definition_files
 from ontoloom.storage.scratch import materialize
 from ontoloom.storage.versions import VersionedFolder
 
@@ -30,15 +30,16 @@ def _namesakes(items: DataFrame) -> DataFrame:
 
 def _with_outcome(builds: DataFrame, turn: Column) -> DataFrame:
     """Add the ``outcome``: the ``obstacle``, if any. Of other builds for one item, the last in ``turn`` wins."""
-    aimed = builds.withColumns({"aim": F.struct(*_NAME, "live_id"), "turn": turn})
+    aimed = materialize(builds.withColumns({"aim": F.struct(*_NAME, "live_id"), "turn": turn}), "judged-builds")
     winners = aimed.where("obstacle is null").groupBy("aim").agg(F.max("turn").alias("last_turn"))
-    return skew_join(aimed, winners, "aim", "left").selectExpr(
+    decided = skew_join(aimed, winners, "aim", "left").selectExpr(
         *builds.columns,
         """case when obstacle is not null then obstacle
                 when turn < last_turn then 'superseded'
                 when live_id is null then 'created'
                 else 'updated' end as outcome""",
     )
+    return materialize(decided, "outcomes")
 
 
 def _publish(
@@ -99,14 +100,35 @@ def _judge_builds(builds: DataFrame, files: DataFrame, live: Workspaces) -> Data
     )
 
 
+def read_builds(
+    spark: SparkSession,
+    output: str,
+    *,
+    folder: str | None = None,
+    create_folder: bool = False,
+    update_existing: bool = False,
+    force: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The builds that the last conversion left in ``output``, and their files as they are now, edits included."""
+    version = VersionedFolder(spark, output).newest_with("builds")
+    wishes = {
+        "folder_spec": F.lit(folder).cast("string"),
+        "create_folder": F.lit(create_folder),
+        "update_existing": F.lit(update_existing),
+        "forced": F.lit(force),
+        "saved_at": F.lit(None).cast("timestamp_ntz"),
+    }
+    builds = spark.read.parquet(f"{version}/builds").drop("file_count", "byte_count").withColumns(wishes)
+    return builds, read_definition_files(spark, f"{version}/definitions").where("body is not null")
+
+
 def deploy(builds: DataFrame, files: DataFrame, live: Workspaces, store: ItemStore) -> DataFrame:
     """Publish the ``builds``, whose files are among ``files``, and return what became of each.
 
     All are judged against ``live`` before anything is written. An updated item keeps its id and the tags of the
     objects that it still has; its old files are backed up.
     """
-    judged = materialize(_judge_builds(builds, files, live), "judged-builds")
-    decided = materialize(_with_outcome(judged, F.struct("saved_at", "build_id")), "outcomes")
+    decided = _with_outcome(_judge_builds(builds, files, live), F.struct("saved_at", "build_id"))
     published = decided.where(_PUBLISHED)
     carried = _publish(published, files, folders.folders_to_create(published), live, store)
     return decided.join(carried.groupBy("build_id").count(), "build_id", "left").selectExpr(
@@ -127,22 +149,20 @@ def dry_run(builds: DataFrame, files: DataFrame, output: str) -> DataFrame:
     return parts
 
 
-def _judge_conversions(conversion: Conversion, lakehouses: DataFrame, live: Workspaces) -> DataFrame:
-    blocked = conversion.findings.where(blocks_publication()).selectExpr("ontology_id", "true as is_blocked")
-    bound = conversion.model.bound_entities.selectExpr("ontology_id", "false as is_blocked")
-    states = union_all(bound, blocked).groupBy("ontology_id").agg(F.bool_or("is_blocked").alias("is_blocked"))
+def _judge_conversions(conversion: Conversion, items: DataFrame, live: Workspaces) -> DataFrame:
+    """Each ontology as a build, with its ``obstacle`` and the item it would replace."""
     return (
         conversion.requests.selectExpr("ontology_id", "name as display_name", "lakehouse_id", "refusal")
-        .join(states, "ontology_id", "left")
-        .transform(skew_join, lakehouses.select("lakehouse_id", "workspace_id"), "lakehouse_id", "left")
+        .join(items.select("ontology_id", "workspace_id"), "ontology_id", "left")
+        .join(unresolved_counts(conversion.model), "ontology_id", "left")
         .transform(skew_join, _namesakes(live.items), _NAME, "left")
         .selectExpr(
             "ontology_id as build_id",
             *_NAME,
             "lakehouse_id",
             """case when refusal is not null then 'failed'
-                    when is_blocked is null or workspace_id is null then 'nothing_to_deploy'
-                    when is_blocked then 'unresolved'
+                    when workspace_id is null then 'nothing_to_deploy'
+                    when unresolved > 0 then 'unresolved'
                     when candidates > 1 then 'ambiguous' end as obstacle""",
             "first.definition_id as live_id",
             "first.folder_id",
@@ -164,17 +184,12 @@ def convert_and_publish(
     Returns each ontology's ``outcome`` and how many entities its item gained, kept and lost.
     """
     conversion = Conversion(ontologies, triples, catalog)
-
-    def decide() -> DataFrame:
-        judged = materialize(_judge_conversions(conversion, lakehouses, live), "judged-conversions")
-        return materialize(_with_outcome(judged, F.col("build_id")), "outcomes")
-
-    decided, fragments = concurrently(
-        store.spark, decide, lambda: render_fragments(conversion.model, lakehouses, source_formula)
-    )
+    items = conversion.renderable_items(lakehouses)
+    decided = _with_outcome(_judge_conversions(conversion, items, live), F.col("build_id"))
     published = decided.where(_PUBLISHED)
-    wanted = skew_join(fragments, published.selectExpr("build_id as ontology_id"), "ontology_id", "left_semi")
-    files = materialize(as_definition_files(wanted), "definition-files")
+    wanted = items.join(published.selectExpr("build_id as ontology_id"), "ontology_id", "left_semi")
+    files = as_definition_files(render_fragments(conversion.model, wanted, source_formula))
+    files = materialize(files, "definition-files")
     _publish(published, files, live.folders.limit(0), live, store)
 
     fates = entity_changes(published.select(PAIR), files, live.files)

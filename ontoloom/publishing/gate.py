@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.operators.digests import EMPTY_SHA256, ordered_digest
-from ontoloom.sources.definition_text import path_order
+from ontoloom.sources.definition_text import in_pieces, path_order
+
+
+def _with_file_ends(files: DataFrame) -> DataFrame:
+    """Add whether each row ``opens`` and ``closes`` its file. A whole file does both."""
+    if "piece" not in files.columns:
+        return files.selectExpr("*", "true as opens", "true as closes")
+    in_file = "over (partition by definition_id, file_path order by piece)"
+    return files.selectExpr("*", f"lag(piece) {in_file} is null as opens", f"lead(piece) {in_file} is null as closes")
 
 
 def with_fingerprint(definitions: DataFrame, files: DataFrame) -> DataFrame:
     """Add the ``sha256`` of the definition's paths and bodies in path order, ``file_count`` and ``byte_count``."""
-    own_files = files.join(definitions, "definition_id", "left_semi")
-    content = F.concat("file_path", F.lit("\0"), "body", F.lit("\0"))
-    digests = ordered_digest(own_files, ["definition_id"], [path_order()], content, measure=F.octet_length("body"))
-    return definitions.join(digests, "definition_id", "left").select(
-        *definitions.columns,
-        F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("sha256"),
-        F.zeroifnull("row_count").alias("file_count"),
-        F.zeroifnull("total").alias("byte_count"),
-    )
+    own_files = _with_file_ends(files).join(definitions, "definition_id", "left_semi")
+    content = F.expr("if(opens, file_path || chr(0), '') || body || if(closes, chr(0), '')")
+    totals = {"file_count": F.col("opens").cast("int"), "byte_count": F.octet_length("body")}
+    digests = ordered_digest(in_pieces(own_files), ["definition_id"], [path_order(), "piece"], content, totals)
+    without_files = {"sha256": EMPTY_SHA256, "file_count": 0, "byte_count": 0}
+    return definitions.join(digests, "definition_id", "left").fillna(without_files)
 
 
 def with_verdict(builds: DataFrame, files: DataFrame) -> DataFrame:

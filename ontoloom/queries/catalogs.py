@@ -56,9 +56,9 @@ def similar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookalikes.similar_table_pairs(Tables(spark, data_dir)["catalog_columns"])
 
 
-def table_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copies and near-copies of tables grouped into families, with one row per table."""
-    return lookalikes.table_families(Tables(spark, data_dir)["catalog_columns"])
+def table_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of tables, in any lakehouse, that have the same column names; one row per table."""
+    return lookalikes.table_copies(Tables(spark, data_dir)["catalog_columns"])
 
 
 def column_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

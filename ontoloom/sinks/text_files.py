@@ -13,18 +13,18 @@ from ontoloom.storage.filesystem import as_uri
 from ontoloom.storage.scratch import materialize
 
 
-def write_text_files(fragments: DataFrame, owner: str, folder: str) -> DataFrame:
-    """Write the ``text`` of ``fragments``, in order of ``position``, to the files ``FOLDER/OWNER/FILE_PATH``.
+def write_text_files(files: DataFrame, owner: str, folder: str) -> DataFrame:
+    """Write each row's ``body``, in order of ``piece``, to the file ``FOLDER/OWNER/FILE_PATH``.
 
-    Returns each file's ``line_count``, ``byte_count`` and ``sha256``. Fragments are streamed, so a file may be larger
+    Returns each file's ``line_count``, ``byte_count`` and ``sha256``. Pieces are streamed, so a file may be larger
     than memory. It gets its name only when it is complete, so a lost or repeated task leaves no half file behind.
     """
-    uri = as_uri(fragments.sparkSession, folder)
+    uri = as_uri(files.sparkSession, folder)
 
-    def write_each(sorted_fragments):
+    def write_each(sorted_rows):
         storage, root = FileSystem.from_uri(uri)
         storage.create_dir(f"{root}/_incoming")
-        for (owner_id, file_path), pieces in groupby(sorted_fragments, key=lambda row: row[:2]):
+        for (owner_id, file_path), pieces in groupby(sorted_rows, key=lambda row: row[:2]):
             if ".." in file_path.split("/"):
                 raise ValueError(f"{file_path} leads out of its folder")
             draft, target = f"{root}/_incoming/{uuid.uuid4().hex}", f"{root}/{owner_id}/{file_path}"
@@ -39,6 +39,6 @@ def write_text_files(fragments: DataFrame, owner: str, folder: str) -> DataFrame
             storage.move(draft, target)
             yield owner_id, file_path, line_count, byte_count, digest.hexdigest()
 
-    in_order = fragments.repartition(owner, "file_path").sortWithinPartitions(owner, "file_path", "position")
+    in_order = files.repartition(owner, "file_path").sortWithinPartitions(owner, "file_path", "piece")
     schema = f"{owner} long, file_path string, line_count long, byte_count long, sha256 string"
-    return materialize(expand_rows(in_order.select(owner, "file_path", "text"), write_each, schema), "manifest")
+    return materialize(expand_rows(in_order.select(owner, "file_path", "body"), write_each, schema), "manifest")

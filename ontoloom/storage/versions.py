@@ -35,6 +35,13 @@ class VersionedFolder:
         """The path of the newest complete version, if any."""
         return next(self.history(), None)
 
+    def newest_with(self, name: str) -> str:
+        """The path of the newest complete version that holds ``name``. Raises ``FileNotFoundError`` if none does."""
+        for path in self.history():
+            if filesystem.exists(self.spark, f"{path}/{name}"):
+                return path
+        raise FileNotFoundError(f"no complete run in {self.root} wrote {name}")
+
     @contextmanager
     def new_version(self) -> Iterator[str]:
         """Yield a new folder to write to. It becomes current if the block ends without an error."""

@@ -12,11 +12,12 @@ from ontoloom.instances.conversion_output import ConversionOutput
 from ontoloom.instances.entities import typed_rows
 from ontoloom.instances.relationships import edges
 from ontoloom.ontology.options import STRICT, BindOptions, policy_switches
-from ontoloom.plans.convert import convert, read_binding_table, render_definitions
+from ontoloom.plans.convert import Outputs, convert, read_binding_table, render_definitions
 from ontoloom.plans.convert_files import convert_folders
 from ontoloom.plans.deploy import convert_and_publish
 from ontoloom.publishing.changes import audit_bindings
 from ontoloom.publishing.consistency import dangling_pointers
+from ontoloom.publishing.folders import folder_paths
 from ontoloom.publishing.store import ItemStore, Workspaces
 from ontoloom.queries import conversions, deployments
 from ontoloom.sources.definition_text import joined_pieces
@@ -348,3 +349,22 @@ def test_command_line_conversion_of_files(spark, tmp_path, capsys):
     lines = _lines(tmp_path, "out/v000001/schema/*")
     assert any(line.endswith('<http://www.w3.org/2000/01/rdf-schema#label> "Yard" .') for line in lines)
     assert not any("#Van>" in line for line in lines) and not (tmp_path / "out/v000001/bindings").exists()
+
+
+def test_rendered_builds_deploy_unless_they_were_edited(spark, tmp_path, capsys):
+    tables = write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))
+    outputs = Outputs(bindings=False, schema=False, lakehouses=table(spark, "lakehouses", [_LAKEHOUSE]))
+    convert(*_fleet(spark, skip_missing_columns=True), f"{tmp_path}/out", outputs)
+    deploy = [
+        "deploy", tables, f"{tmp_path}/store", "--builds", f"{tmp_path}/out", "--folder", "a/b", "--create-folder"
+    ]
+    assert main(deploy) == 0
+    stored = ItemStore(spark, f"{tmp_path}/store").read()
+    assert tuples(
+        stored.items.join(folder_paths(stored.folders), "folder_id"), "display_name", "path"
+    ) == [("Fleet", "a/b")]
+
+    with open(tmp_path / "out/v000001/definitions/1/model.tmdl", "a") as model:
+        model.write("ref table Lorry")
+    assert main(deploy) == 1
+    assert capsys.readouterr().out == "outcome created: 1\noutcome refused: 1\n"

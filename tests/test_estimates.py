@@ -95,26 +95,7 @@ def test_nothing_is_learnt_from_held_out_rows(spark, tmp_path):
     assert tuples(areas, "known_area", "predicted_area") == [("fleet", None)]
 
 
-def test_table_families_are_the_components_of_the_similar_pairs(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    pairs = tuples(catalogs.similar_tables(spark, data_dir))
-    families = {}
-    for pair in pairs:
-        joined = families.get(pair[:3], {pair[:3]}) | families.get(pair[3:6], {pair[3:6]})
-        families.update(dict.fromkeys(joined, joined))
-    expected = [
-        (
-            *key,
-            *min(family, key=lambda each: (each[0], each[1] or "", each[2])),
-            len(family),
-            sum(key in (pair[:3], pair[3:6]) and pair[6] == 1 for pair in pairs),
-        )
-        for key, family in families.items()
-    ]
-    assert_same_rows(catalogs.table_families(spark, data_dir), expected)
-
-
-def test_every_pair_of_a_sliced_family_comes_once(spark, monkeypatch):
+def test_every_pair_of_a_sliced_group_of_copies_comes_once(spark, monkeypatch):
     monkeypatch.setattr(catalogs.lookalikes, "TABLES_PER_SLICE", 3)
     rows = [
         dict(lakehouse_id=key, table_name="t", column_name=name)

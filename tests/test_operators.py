@@ -125,7 +125,7 @@ def test_similar_sets_misses_no_pair(spark, chance):
 
 def test_ordered_digest_streams_a_group_that_spans_many_batches(spark):
     rows = spark.range(30_000).selectExpr("if(id < 3, 'small', 'large') as key", "-id as place", "string(id) as text")
-    digests = ordered_digest(rows, ["key"], ["place"], F.col("text"), copies=2).select("key", "sha256", "row_count")
+    digests = ordered_digest(rows, ["key"], ["place"], F.col("text"), {"row_count": F.lit(2)}, copies=2)
     expected = [
         (
             key,

@@ -1,6 +1,7 @@
 """The readers and the writer of RDF files. All texts are made up, and some are deliberately broken."""
 
 import json
+from xml.sax.saxutils import escape, quoteattr
 
 import pytest
 
@@ -12,7 +13,7 @@ from ontoloom.sources.ntriples import read_ntriples
 from ontoloom.sources.rdf_terms import TRIPLE_COLUMNS, resolved
 from ontoloom.sources.rdfxml import read_rdfxml
 from ontoloom.sources.turtle import read_turtle
-from tests.helpers import assert_same_rows, dicts, grouped, read_rows, table, tuples
+from tests.helpers import assert_same_rows, dicts, grouped, read_rows, table, tuples, write_tables
 
 _TURTLE = """
 @prefix : <urn:x#> . @base <http://example.org/a/b> .
@@ -202,3 +203,27 @@ def test_every_sample_document_is_scanned_by_one_query(spark, data_root):
             ) <= document["body"].count("owl:DatatypeProperty")
             assert all((row["s"] is None) == (row["s_kind"] == "bnode") for row in rows)
     assert sum(rows[0]["rejected"] for rows in scanned.values()) < len(documents) / 5
+
+
+def test_odd_literals_survive_every_document_format(spark, tmp_path):
+    texts = ["", "  ", 'a "b" \\n\\', "line\r\nbreak\ttab", "é𠮷 <&> ]]> # ; .", "'''", "007", "x" * 20_000]
+    terms = [(text, *tags) for text in texts for tags in ((None, None), ("urn:type", None), (None, "de-CH"))]
+    turtle, xml, nodes = [], [], []
+    for text, datatype, lang in terms * 2:
+        suffix = f"^^<{datatype}>" if datatype else f"@{lang}" if lang else ""
+        turtle.append(f"<urn:x#é> <urn:x#p> {json.dumps(text)}{suffix} .")
+        attribute = f"r:datatype={quoteattr(datatype)}" if datatype else f"xml:lang={quoteattr(lang or '')}"
+        xml.append(f"<x:p {attribute}>{escape(text, {chr(13): '&#13;'})}</x:p>")
+        nodes.append({"@id": "urn:x#é", "urn:x#p": {"@value": text, "@type": datatype, "@language": lang}})
+    bodies = {
+        "a.ttl": "\n".join(turtle),
+        "a.XML": f'<r:Description xmlns:r="rdf:" xmlns:x="urn:x#" r:about="urn:x#é">{"".join(xml)}</r:Description>',
+        "a.json": json.dumps(nodes),
+    }
+    rows = [dict(file_id=key, file_path=path, body=body) for key, (path, body) in enumerate(bodies.items())]
+    data_dir = write_tables(tmp_path, ontology_files=rows)
+    triples = [("urn:x#é", "iri", "urn:x#p", text, "literal", *tags, False) for text, *tags in terms]
+    assert_same_rows(files.turtle_scan(spark, data_dir), [(0, *triple) for triple in triples])
+    assert_same_rows(
+        files.rdfxml_jsonld_scan(spark, data_dir), [(key, *triple) for key in (1, 2) for triple in triples]
+    )
