@@ -1,4 +1,4 @@
-"""The command line: one command per job. Spark's own settings come from ``spark-submit`` or its defaults."""
+"""The command line: one command per job."""
 
 import argparse
 from collections.abc import Callable, Sequence
@@ -139,6 +139,7 @@ def _add_bind_options(parser: argparse.ArgumentParser) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ontoloom")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
@@ -186,4 +187,5 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    return args.run(SparkSession.getActiveSession() or build_session("ontoloom"), args)
+    settings = dict(setting.partition("=")[::2] for setting in args.conf)
+    return args.run(SparkSession.getActiveSession() or build_session("ontoloom", settings), args)

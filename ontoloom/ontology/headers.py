@@ -35,7 +35,7 @@ def with_namespace(ontologies: DataFrame, triples: DataFrame) -> DataFrame:
     namespace = F.coalesce(
         non_empty("vocab_ns"),
         F.regexp_replace("telltale", rf"{_TELLTALE}\z", ""),
-        F.concat(F.rtrim("ontology_iri", F.lit("#/")), F.lit("#")),
+        F.expr("trim(trailing '#/' from ontology_iri) || '#'"),
     )
     return ontologies.join(found, "ontology_id", "left").withColumn("namespace", namespace).drop("telltale")
 

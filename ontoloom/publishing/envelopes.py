@@ -51,9 +51,8 @@ def write_envelopes(parts: DataFrame, path: str) -> None:
     streamed from a sort and never held in memory.
     """
     in_build = Window.partitionBy("build_id").orderBy("place")
-    head = F.expr(
-        """rtrim('}', to_json(struct(display_name as displayName, 'Ontology' as type))) || ',"definition":{"parts":['"""
-    )
+    members = F.expr("trim(trailing '}' from to_json(struct(display_name as displayName, 'Ontology' as type)))")
+    head = F.concat(members, F.lit(',"definition":{"parts":['))
     line = F.concat(
         F.when(F.lag("build_id").over(in_build).isNull(), head).otherwise(""),
         F.expr("to_json(struct(file_path as path, payload, payload_type as payloadType))"),

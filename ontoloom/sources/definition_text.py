@@ -52,7 +52,7 @@ def _outline(files: DataFrame) -> DataFrame:
 
     is_header = F.col("tag").isNull()
     kind, quoted, bare = (F.regexp_extract(line, _HEADER_LINE, group) for group in (1, 2, 3))
-    tabs = F.length(line) - F.length(F.ltrim(line, F.lit("\t")))
+    tabs = F.expr(r"octet_length(line) - octet_length(trim(leading '\t' from line))")
     return tagged.select(
         *PIECE,
         (F.col("index") + 1).alias("line_no"),
