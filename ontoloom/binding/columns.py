@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, RUN
+from ontoloom.binding.widths import gathered
 from ontoloom.functions.names import is_plain_label
 from ontoloom.ontology.vocabulary import with_human_name
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.naming import names_by_trial
+from ontoloom.operators.naming import names_by_counting, names_by_trial
 from ontoloom.operators.tables import union_all
 
 
@@ -35,16 +36,13 @@ def unmapped_columns(
     ).drop("human_name")
 
 
-def entity_columns(
-    foreign_keys: DataFrame, properties: DataFrame, entities: DataFrame, unmapped: DataFrame
-) -> DataFrame:
-    """One row per entity and column, with its ``origin`` and, if it is ``exposed`` as a property, a unique ``name``.
+def column_offers(foreign_keys: DataFrame, properties: DataFrame, unmapped: DataFrame) -> DataFrame:
+    """Every column that something would add to a class, with its ``origin``, its ``wanted_name`` and its ``turn``.
 
     Data properties come first, then the foreign keys of relationships, spare foreign keys and unmapped columns.
-    That order decides who describes a shared column and who keeps a contested name.
     """
     common = [*CLASS, "column_name", "data_type"]
-    offers = union_all(
+    return union_all(
         properties.where("reason is null").selectExpr(
             *common,
             "'data' as origin",
@@ -70,10 +68,15 @@ def entity_columns(
             "struct(2 as phase, ordinal as place, column_name as text, '' as iri) as turn",
         ),
     )
+
+
+def entity_columns(offers: DataFrame, wide: bool, entities: DataFrame) -> DataFrame:
+    """One row per entity and column, from its first offer. An ``exposed`` one has a unique ``name``."""
+    for_entities = skew_join(offers, entities.select(*CLASS, "entity", "key_column"), CLASS)
     first_offer = F.row_number().over(Window.partitionBy(*CLASS, "column_name").orderBy("turn")) == 1
-    columns = offers.repartition(*CLASS).withColumn("is_first", first_offer).where("is_first").drop("is_first")
-    named = names_by_trial(columns, [*CLASS, "exposed"], ["turn"], " ")
-    return named.join(entities.select(*CLASS, "entity", "key_column"), CLASS).selectExpr(
+    columns = gathered(for_entities, wide).withColumn("is_first", first_offer).where("is_first").drop("is_first")
+    with_names = names_by_counting if wide else names_by_trial
+    return with_names(columns, [*CLASS, "exposed"], ["turn"], " ").selectExpr(
         "* except (name, turn, key_column)", "if(exposed, name, null) as name", "column_name = key_column as is_key"
     )
 

@@ -6,33 +6,49 @@ from pyspark.sql import functions as F
 from ontoloom.binding.keys import CLASS
 from ontoloom.binding.matching import match_columns
 from ontoloom.functions.text import folded
-from ontoloom.operators.sequential import decide_in_order
+from ontoloom.operators.joins import skew_join
+from ontoloom.operators.sequential import Rule, decide_in_order, decide_in_passes
 
 PROPERTY_ORDER = ["label", "iri"]
 
-# A property's reason, or else the label and the column that it claims.
-_CLAIM = """
-    case when array_contains(earlier.claimed_label, this.label_key)
-             then struct('DUPLICATE_PROPERTY_NAME' as reason, null as label, null as column_name)
-         when this.obstacle is not null then struct(this.obstacle as reason, null as label, null as column_name)
-         when array_contains(earlier.column_name, this.wanted_column)
-             then struct('DUPLICATE_COLUMN' as reason, null as label, null as column_name)
-         else struct(null as reason, this.label_key as label, this.wanted_column as column_name) end"""
+_CLAIM_LABEL_AND_COLUMN = Rule(
+    fields="claimed_label: string, claimed_column: string, reason: string",
+    wants={"claimed_label": "array(this.label_key)", "claimed_column": "array(this.wanted_column)"},
+    decision="""struct(this.label_key, this.wanted_column,
+        case when holder.claimed_label is not null then 'DUPLICATE_PROPERTY_NAME'
+             when this.obstacle is not null then this.obstacle
+             when holder.claimed_column is not null then 'DUPLICATE_COLUMN' end)""",
+)
 
 
-def match_properties(data_properties: DataFrame, classes: DataFrame, index: DataFrame) -> DataFrame:
-    """Each data property with the outcome of matching its label and physical name against its class's table."""
+def property_wishes(data_properties: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each data property of each run, with its class's table and the ``candidates`` for its column."""
     context = classes.select(
         *CLASS, "table", "column_naming", "case_sensitive", "fuzzy_columns", "skip_missing_columns"
     )
     names = F.expr("if(column_naming = 'physical', array(physical_name, label), array(label, physical_name))")
     candidates = F.array_except(names, F.lit([None]))
     properties = data_properties.select("ontology_id", "class_iri", "iri", "label", "physical_name", "declared_type")
-    wishes = properties.join(context, ["ontology_id", "class_iri"]).withColumn("candidates", candidates)
-    return match_columns(wishes.drop("column_naming"), ["iri"], 2, index)
+    return skew_join(properties, context, ["ontology_id", "class_iri"]).withColumn("candidates", candidates)
 
 
-def bind_properties(matches: DataFrame) -> DataFrame:
+def match_properties(wishes: DataFrame, wide: bool, index: DataFrame) -> DataFrame:
+    """Add the outcome of matching each property's two candidates against its table."""
+    return match_columns(wishes, ["iri"], 2, index, wide)
+
+
+def _with_claims(proposals: DataFrame, wide: bool) -> DataFrame:
+    if wide:
+        return decide_in_passes(proposals, CLASS, PROPERTY_ORDER, _CLAIM_LABEL_AND_COLUMN)
+    shares_label, shares_column = (
+        F.count("*").over(Window.partitionBy(*CLASS, claim)) > 1 for claim in ("label_key", "wanted_column")
+    )
+    # Most properties share neither with any other, and are decided in a group of their own.
+    grouped = proposals.withColumn("alone", F.when(~shares_label & ~shares_column, F.col("iri")))
+    return decide_in_order(grouped, [*CLASS, "alone"], PROPERTY_ORDER, _CLAIM_LABEL_AND_COLUMN).drop("alone")
+
+
+def bind_properties(matches: DataFrame, wide: bool) -> DataFrame:
     """Give each matched property a ``column_name`` and ``data_type``, or a ``reason``, and its ``notes``.
 
     A property without a match keeps its first candidate as a guess, unless the request skips such misses. Within
@@ -57,15 +73,9 @@ def bind_properties(matches: DataFrame) -> DataFrame:
                end as obstacle"""
         ),
     )
-    shares_label, shares_column = (
-        F.count("*").over(Window.partitionBy(*CLASS, claim)) > 1 for claim in ("label_key", "wanted_column")
-    )
-    # Most properties share neither with any other, and are decided in a group of their own.
-    grouped = proposals.withColumn("alone", F.when(~shares_label & ~shares_column, F.col("iri")))
-    fields = "reason: string, claimed_label: string, column_name: string"
-    decided = decide_in_order(grouped, [*CLASS, "alone"], PROPERTY_ORDER, _CLAIM, fields)
-    return decided.drop("alone", "obstacle", "claimed_label").selectExpr(
-        "*",
+    return _with_claims(proposals, wide).selectExpr(
+        "* except (obstacle, claimed_label, claimed_column)",
+        "if(reason is null, wanted_column, null) as column_name",
         "if(reason is null, coalesce(matched_type, declared_type), null) as data_type",
         """if(reason not in ('UNSUPPORTED_COLUMN_TYPE', 'DUPLICATE_COLUMN'), array(), array_compact(array(
                case when match_status in ('case_mismatch', 'not_found') then 'UNRESOLVED_COLUMN'

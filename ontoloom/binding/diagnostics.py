@@ -104,10 +104,8 @@ def _skipped_properties(model: BoundModel) -> DataFrame:
 
     The latter are only logged for labels that haven't been logged under the same entity name before.
     """
-    classes = model.entities.where("reason is distinct from 'FILTERED_OUT'")
-    properties = model.data_properties.join(
-        classes.selectExpr(*CLASS, "entity", "turn", "reason as class_reason"), CLASS
-    )
+    classes = model.entities.selectExpr(*CLASS, "entity", "turn", "reason as class_reason")
+    properties = skew_join(model.data_properties, classes.where("class_reason is distinct from 'FILTERED_OUT'"), CLASS)
     faulty = properties.withColumn(
         "cascades", F.expr(f"reason is null or class_reason is not null and class_reason not in {KEY_REASONS}")
     ).where("class_reason is not null or not cascades")
@@ -151,7 +149,7 @@ def _noted(rows: DataFrame, kind: str, name: str, rules: dict[str, tuple[str, st
 def _lookup_findings(model: BoundModel) -> DataFrame:
     """The findings about how tables and columns were found, or weren't. Only these can block publication."""
     foreign_keys = model.foreign_keys.where("not is_spare and (reason is null or reason = 'UNSUPPORTED_COLUMN_TYPE')")
-    properties = model.data_properties.join(model.bound_entities.select(*CLASS, "entity"), CLASS)
+    properties = skew_join(model.data_properties, model.bound_entities.select(*CLASS, "entity"), CLASS)
     return union_all(
         _noted(model.bound_entities, "entity", "entity", _TABLE_FINDINGS),
         _noted(properties, "property", "label", _PROPERTY_FINDINGS),

@@ -2,7 +2,7 @@
 
 # One ontology bound under one policy. Runs never affect each other.
 RUN = ["ontology_id", "policy"]
-# One class in a run. Its properties and columns, as many as one table is wide, are the most that a task must hold.
+# One class in a run.
 CLASS = [*RUN, "class_iri"]
 # A physical table. Binding carries it as the struct column ``table``, in which null schemas compare as equal.
 TABLE = ["lakehouse_id", "table_schema", "table_name"]

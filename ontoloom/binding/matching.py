@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, TABLE
+from ontoloom.binding.widths import gathered
 from ontoloom.functions.names import alphanumerics
 from ontoloom.functions.text import folded, non_empty
 from ontoloom.functions.types import logical_type
@@ -71,8 +72,8 @@ def column_index(catalog: DataFrame) -> DataFrame:
     return described.withColumn("key", _join_keys([F.col("spelling")]))
 
 
-def match_columns(wishes: DataFrame, identity: Sequence[str], width: int, index: DataFrame) -> DataFrame:
-    """Match the ``candidates``, at most ``width``, of each wish against its ``table``.
+def match_columns(wishes: DataFrame, identity: Sequence[str], most: int, index: DataFrame, wide: bool) -> DataFrame:
+    """Match the ``candidates``, at ``most`` so many, of each wish against its ``table``.
 
     ``identity`` tells the wishes of a class apart. They gain ``match_status``, the ``matched_column`` with its
     ``matched_type`` and ``physical_type``, and for a miss the ``closest`` name; all are null without a table.
@@ -81,7 +82,7 @@ def match_columns(wishes: DataFrame, identity: Sequence[str], width: int, index:
     decides, through its first candidate with hits. One equi-join fetches the few columns that could match in any
     tier, so the work doesn't grow with the width of the table.
     """
-    spellings = {f"spelling_{place}": _spelling(F.get("candidates", place)) for place in range(width)}
+    spellings = {f"spelling_{place}": _spelling(F.get("candidates", place)) for place in range(most)}
     candidates = [F.col(name) for name in spellings]
     keyed = wishes.withColumns(spellings).withColumn("key", _join_keys(candidates))
     pairs = skew_join(keyed, index, ["table", "key"], "left").select(
@@ -94,7 +95,7 @@ def match_columns(wishes: DataFrame, identity: Sequence[str], width: int, index:
     deciding = Window.partitionBy(*CLASS, *identity).orderBy(F.asc_nulls_last("attempt"))
     summary = {"place": F.row_number(), "first_hit": F.min("hit"), "last_hit": F.max("hit")}
     return (
-        pairs.repartition(*CLASS)
+        gathered(pairs, wide)
         .withColumns({name: value.over(deciding) for name, value in summary.items()})
         .where("place = 1")
         .withColumn("match_status", F.expr(_STATUS))

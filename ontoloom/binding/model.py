@@ -1,5 +1,6 @@
 """The bound model of a batch of ontologies, as tables that are computed on first use."""
 
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.binding import columns, data_properties, entities, matching, relationships, tables
 from ontoloom.binding.keys import RUN
+from ontoloom.binding.widths import ClassWidths
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import OPTION_NAMES
 from ontoloom.session import concurrently
@@ -42,18 +44,27 @@ class BoundModel:
         """Every class with its entity name, its selection verdict and the outcome of looking up its table."""
         return tables.look_up_tables(tables.select_entities(self.source.classes, self.runs), self.catalog)
 
+    @stage
+    def widths(self) -> ClassWidths:
+        classes, properties = concurrently(self.spark, lambda: self.classes, lambda: self.source.data_properties)
+        return ClassWidths(classes, properties, self.source.resources)
+
     @stage
     def matches(self) -> DataFrame:
         """Every data property with the column that its names match."""
-        properties, classes, index = concurrently(
-            self.spark, lambda: self.source.data_properties, lambda: self.classes, lambda: self.column_index
+        widths, index, wishes = concurrently(
+            self.spark,
+            lambda: self.widths,
+            lambda: self.column_index,
+            lambda: data_properties.property_wishes(self.source.data_properties, self.classes),
         )
-        return data_properties.match_properties(properties, classes, index)
+        return widths.apply(partial(data_properties.match_properties, index=index), wishes)
 
     @stored_stage
     def data_properties(self) -> DataFrame:
         """Every data property with its column or the reason it has none, whatever becomes of its class."""
-        return data_properties.bind_properties(self.matches)
+        matches = self.matches
+        return self.widths.apply(data_properties.bind_properties, matches)
 
     @stored_stage
     def entities(self) -> DataFrame:
@@ -74,7 +85,8 @@ class BoundModel:
     def foreign_keys(self) -> DataFrame:
         """The source columns of the links that passed their checks, and the spare foreign-key columns."""
         links, names = concurrently(self.spark, lambda: self.links, lambda: self.source.foreign_key_names)
-        return relationships.bind_foreign_keys(links, names, self.data_properties, self.column_index)
+        bind = partial(relationships.bind_foreign_keys, properties=self.data_properties, index=self.column_index)
+        return self.widths.apply(bind, relationships.foreign_key_wishes(links, names))
 
     @stored_stage
     def relationships(self) -> DataFrame:
@@ -90,9 +102,8 @@ class BoundModel:
     @stored_stage
     def columns(self) -> DataFrame:
         """Every column of every entity. Those marked ``exposed`` are the entity's properties."""
-        return columns.entity_columns(
-            self.foreign_keys, self.data_properties, self.bound_entities, self.unmapped_columns
-        )
+        offers = columns.column_offers(self.foreign_keys, self.data_properties, self.unmapped_columns)
+        return self.widths.apply(partial(columns.entity_columns, entities=self.bound_entities), offers)
 
     def complete(self) -> Self:
         """Compute the whole model now, which is quicker than asking for its last tables one after another."""

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, RUN
 from ontoloom.binding.matching import match_columns
+from ontoloom.binding.widths import gathered
 from ontoloom.functions.names import normal_form, safe_identifier
 from ontoloom.functions.text import folded
 from ontoloom.ontology.vocabulary import with_foreign_key_candidates
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.naming import unique_names
-from ontoloom.operators.sequential import decide_in_order
+from ontoloom.operators.sequential import Rule, decide_in_order, decide_in_passes
 
 LINK_ORDER = ["local_name", "iri"]
 
@@ -21,22 +22,20 @@ _WISH = ["iri", "is_spare"]
 
 # If an earlier foreign key of the class has a column that this one could mean, a relationship shares that column
 # and a spare key is dropped. Otherwise the foreign key's own choice stands.
-_SHARE_OR_OWN = """
-    transform(
-        array(get(filter(earlier, e -> e.reason is null and this.may_share and (
-            array_contains(this.candidates, e.column_name) or this.is_spare and e.column_name = this.own.column_name
-        )), 0)),
-        shared -> struct(
-            coalesce(shared.column_name, this.own.column_name),
-            coalesce(shared.data_type, this.own.data_type),
-            if(shared is null, this.own.match_status, null),
-            case when this.is_spare then if(shared is null, null, 'TAKEN')
-                 when shared is null and this.own.fault is not null then this.own.fault
-                 when coalesce(shared.data_type, this.own.data_type) != this.key_type then 'FK_TYPE_MISMATCH'
-                 when this.one_relationship_per_pair
-                     and exists(earlier, e -> e.reason is null and e.linked_iri = this.range_iri)
-                     then 'DUPLICATE_RELATIONSHIP_PAIR' end,
-            this.range_iri))[0]"""
+_SHARE_OR_OWN = Rule(
+    fields="column_name: string, data_type: string, match_status: string, linked_iri: string, reason: string",
+    wants={"column_name": "this.sharable", "linked_iri": "array(this.range_iri)"},
+    decision="""struct(
+        coalesce(holder.column_name.column_name, this.own.column_name),
+        coalesce(holder.column_name.data_type, this.own.data_type),
+        if(holder.column_name is null, this.own.match_status, null),
+        this.range_iri,
+        case when this.is_spare then if(holder.column_name is null, null, 'TAKEN')
+             when holder.column_name is null and this.own.fault is not null then this.own.fault
+             when coalesce(holder.column_name.data_type, this.own.data_type) != this.key_type then 'FK_TYPE_MISMATCH'
+             when this.one_relationship_per_pair and holder.linked_iri is not null then 'DUPLICATE_RELATIONSHIP_PAIR'
+        end)""",
+)
 
 
 def check_links(object_properties: DataFrame, runs: DataFrame, entities: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def check_links(object_properties: DataFrame, runs: DataFrame, entities: DataFra
     )
 
 
-def _with_owner(wishes: DataFrame, properties: DataFrame) -> DataFrame:
+def _with_owner(wishes: DataFrame, properties: DataFrame, wide: bool) -> DataFrame:
     """Add the data property that is the foreign key's ``owner``, and whether one has ``taken`` a column it could use.
 
     The owner is the first bound property with ``fk`` as its physical name, else the first whose column is a candidate.
@@ -108,7 +107,7 @@ def _with_owner(wishes: DataFrame, properties: DataFrame) -> DataFrame:
     of_wish = Window.partitionBy(*CLASS, *_WISH).orderBy("place")
     whole = of_wish.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     owns = "not is_spare and property is not null and place <= size(candidates)"
-    described = found.repartition(*CLASS).withColumns(
+    described = gathered(found, wide).withColumns(
         {
             "owner": F.expr(f"min(if({owns}, struct(by_column, property), null))").over(whole)["property"],
             "taken": F.expr("bool_or(by_column and property is not null)").over(whole),
@@ -118,8 +117,8 @@ def _with_owner(wishes: DataFrame, properties: DataFrame) -> DataFrame:
     return described.where("is_first")
 
 
-def _proposals(links: DataFrame, names: DataFrame, properties: DataFrame, index: DataFrame) -> DataFrame:
-    """The ``own`` choice of column for each foreign key and spare foreign key, as if its class had no others."""
+def foreign_key_wishes(links: DataFrame, names: DataFrame) -> DataFrame:
+    """Each link's foreign key, and its spare one (``is_spare``), with the ``candidates`` for its column."""
     roles = links.where("coalesce(fk, spare_fk) is not null").selectExpr(
         *RUN,
         "domain_iri as class_iri",
@@ -135,12 +134,18 @@ def _proposals(links: DataFrame, names: DataFrame, properties: DataFrame, index:
         "target.key_type",
         "stack(2, false, fk, true, spare_fk) as (is_spare, fk)",
     )
-    wishes = with_foreign_key_candidates(skew_join(roles, names, ["ontology_id", "fk"]))
-    options = _with_owner(match_columns(wishes, _WISH, 3, index), properties)
+    return with_foreign_key_candidates(skew_join(roles, names, ["ontology_id", "fk"]))
+
+
+def _proposals(wishes: DataFrame, properties: DataFrame, index: DataFrame, wide: bool) -> DataFrame:
+    """Each foreign key's ``own`` choice of column, as if its class had no others, and the columns it would share."""
+    options = _with_owner(match_columns(wishes, _WISH, 3, index, wide), properties, wide)
     return options.where("not is_spare or matched_type is not null and not taken").selectExpr(
-        *wishes.drop("table", "physical_key").columns,
+        *wishes.drop("table", "physical_key", "candidates").columns,
         "physical_type",
-        "fk_properties and owner is null as may_share",
+        """case when is_spare then concat(candidates, array(matched_column))
+                when fk_properties and owner is null then candidates
+                else array() end as sharable""",
         """struct(
             coalesce(owner.column_name, matched_column, candidates[0]) as column_name,
             coalesce(owner.data_type, matched_type, key_type) as data_type,
@@ -152,17 +157,16 @@ def _proposals(links: DataFrame, names: DataFrame, properties: DataFrame, index:
     )
 
 
-def bind_foreign_keys(links: DataFrame, names: DataFrame, properties: DataFrame, index: DataFrame) -> DataFrame:
+def bind_foreign_keys(wishes: DataFrame, wide: bool, properties: DataFrame, index: DataFrame) -> DataFrame:
     """The ``column_name`` and ``data_type`` of each foreign key in its source class, with a ``reason`` if it is unfit.
 
     A relationship uses the column of a data property if one fits, else that of an earlier relationship, else the
     one matched in the table, else a guess. Afterwards come the rows marked ``is_spare``: columns that join
     conditions name, that exist in the table and that nothing has taken.
     """
-    fields = "column_name: string, data_type: string, match_status: string, reason: string, linked_iri: string"
-    proposals = _proposals(links, names, properties, index)
-    decided = decide_in_order(proposals, CLASS, ["is_spare", *LINK_ORDER], _SHARE_OR_OWN, fields)
-    return decided.where("not is_spare or reason is null").drop("own", "may_share", "candidates", "linked_iri")
+    decide = decide_in_passes if wide else decide_in_order
+    decided = decide(_proposals(wishes, properties, index, wide), CLASS, ["is_spare", *LINK_ORDER], _SHARE_OR_OWN)
+    return decided.where("not is_spare or reason is null").drop("own", "sharable", "linked_iri")
 
 
 def name_relationships(foreign_keys: DataFrame) -> DataFrame:

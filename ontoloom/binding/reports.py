@@ -59,7 +59,7 @@ def table_coverage(model: BoundModel) -> DataFrame:
     users = model.bound_entities.where("accepted").select(*CLASS, "lakehouse_id", "hit.*")
     mentions = union_all(
         model.catalog.selectExpr(*TABLE, "column_name", "true as is_real"),
-        users.join(columns, CLASS).selectExpr(*TABLE, "column_name", "true as is_bound"),
+        skew_join(columns, users, CLASS).selectExpr(*TABLE, "column_name", "true as is_bound"),
         users.select(*TABLE, "ontology_id"),
     )
     distinct = mentions.groupBy(*TABLE, "column_name", "ontology_id").agg(

@@ -46,12 +46,14 @@ def look_up_tables(classes: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Adds ``table_status`` (null if there is nothing to look up), the qualified names of the ``hits``, the single
     ``hit``, whether it is ``accepted`` and, having readable columns, ``usable``, and then also its ``table``.
+    It has no more columns than ``table_width``.
     """
     table = F.struct("table_schema", "table_name")
     # At most one entry per schema and spelling, however many columns and tables the lakehouse has.
     namesakes = catalog.groupBy("lakehouse_id", folded("table_name").alias("table_key")).agg(
         F.collect_set(table).alias("namesakes"),
         F.collect_set(F.when(F.col("column_name").isNotNull(), table)).alias("readable"),
+        F.count("column_name").alias("table_width"),
     )
     keyed = classes.withColumn("table_key", folded("physical_table"))
     ranked = (
@@ -79,5 +81,6 @@ def look_up_tables(classes: DataFrame, catalog: DataFrame) -> DataFrame:
         "hit",
         "accepted",
         "usable",
+        "table_width",
         "if(usable, struct(lakehouse_id, hit.table_schema, hit.table_name), null) as table",
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.ranking import running_count
-from ontoloom.operators.sequential import decide_in_order
+from ontoloom.operators.sequential import fold_in_order
 from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
 
@@ -35,7 +35,7 @@ def names_by_trial(rows: DataFrame, scope: Sequence[str], order: Sequence[str],
     first_free = f"""struct(array_except(
         transform(sequence(1, size(earlier) + 1), n -> lower(this.wanted_name) || if(n = 1, '', '{separator}' || n)),
         earlier._taken)[0])"""
-    decided = decide_in_order(rows, [*scope, _family(separator)], order, first_free, "_taken: string")
+    decided = fold_in_order(rows, [*scope, _family(separator)], order, first_free, "_taken: string")
     return decided.selectExpr(*rows.columns, "wanted_name || substr(_taken, length(lower(wanted_name)) + 1) as name")
 
 
@@ -75,7 +75,7 @@ def names_by_counting(rows: DataFrame, scope: Sequence[str], order: Sequence[str
             + size(filter(earlier, e -> e.kept and e.stem = this._queue and e.number < this._number))
             + int(exists(earlier, e -> not e.kept and e.form = this._queue)))"""
     fields = "stem: string, number: long, form: string, kept: boolean"
-    decided = decide_in_order(wishes, [*scope, _family(separator)], ["_first"], decision, fields)
+    decided = fold_in_order(wishes, [*scope, _family(separator)], ["_first"], decision, fields)
     unavailable = (
         decided.selectExpr(*scope, "if(kept, stem, form) as _queue", "if(kept, number, 1L) as number")
         .groupBy(*scope, "_queue")

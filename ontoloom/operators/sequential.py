@@ -1,6 +1,7 @@
 """First come, first served: rules where a row's outcome depends on the outcomes of earlier rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,28 @@ from ontoloom.operators.tables import first_per_key, union_all
 from ontoloom.storage.scratch import materialize
 
 
-def decide_in_order(
+@dataclass(frozen=True)
+class Rule:
+    """How to decide on a row, given what earlier rows hold.
+
+    A decision is a struct of ``fields``. One of them is ``reason``; while that is null, the decision holds the values
+    in its other fields. ``wants`` gives for some fields the SQL array of the values that the row ``this`` is after.
+    The SQL ``decision`` sees ``this`` and ``holder``, which has for each such field the first earlier decision that
+    holds one of those values, or null.
+    """
+
+    fields: str
+    wants: Mapping[str, str]
+    decision: str
+
+
+def fold_in_order(
     rows: DataFrame, rivals: Sequence[Column | str], order: Sequence[str], decision: str, fields: str
 ) -> DataFrame:
     """Add the ``fields`` of a ``decision`` to each row, going through each group of ``rivals`` in ``order``.
 
     ``decision`` is SQL for a struct. It sees the row as ``this`` and the array of the group's decisions so far as
-    ``earlier``. A group is held in one array, so ``rivals`` must cut the rows down to the few that can affect each
-    other. For groups of any size see :func:`first_come_pairs`.
+    ``earlier``. A group is held in one array, so the caller must know that the groups are small.
     """
     row = ", ".join([*order, *(name for name in rows.columns if name not in order)])
     decisions = f"""aggregate(
@@ -29,6 +44,54 @@ def decide_in_order(
     return decided.select("_row.*", "_decision.*")
 
 
+def decide_in_order(rows: DataFrame, rivals: Sequence[str], order: Sequence[str], rule: Rule) -> DataFrame:
+    """Add the fields of the ``rule``'s decisions, made one by one in each small group of ``rivals``."""
+    holders = ", ".join(
+        f"get(filter(earlier, e -> e.reason is null and array_contains({values}, e.{field})), 0) as {field}"
+        for field, values in rule.wants.items()
+    )
+    decision = f"transform(array(struct({holders})), holder -> {rule.decision})[0]"
+    return fold_in_order(rows, rivals, order, decision, rule.fields)
+
+
+def decide_in_passes(rows: DataFrame, rivals: Sequence[str], order: Sequence[str], rule: Rule) -> DataFrame:
+    """The same as :func:`decide_in_order`, for groups of any size.
+
+    Each pass decides on all rows at once, looking up the holders among the decisions of the pass before. A row is
+    right once the earlier rows it depends on are, so the decisions stop changing, after as many passes as the longest
+    chain of dependent rows is long.
+    """
+    decide = f"cast({rule.decision} as struct<{rule.fields}>)"
+    wanted = ", ".join(f"'{field}', {values}" for field, values in rule.wants.items())
+    held = ", ".join(f"'{field}', decision.{field}" for field in rule.wants)
+    holders = ", ".join(
+        f"min(if(field = '{field}' and first.turn < turn, first, null)).decision as {field}" for field in rule.wants
+    )
+    undecided = f"cast(null as struct<{rule.fields}>) as decision"
+    state = rows.selectExpr(*rivals, f"struct({', '.join(order)}) as turn", "struct(*) as this", undecided)
+    state = materialize(state, "decisions")
+    while True:
+        first_holders = (
+            state.where("decision.reason is null")
+            .selectExpr(*rivals, "struct(turn, decision) as holding", f"explode(map({held})) as (field, value)")
+            .groupBy(*rivals, "field", "value")
+            .agg(F.min("holding").alias("first"))
+        )
+        found = (
+            state.selectExpr(*rivals, "turn", f"explode(map({wanted})) as (field, wanted)")
+            .withColumn("value", F.explode_outer("wanted"))
+            .transform(skew_join, first_holders, [*rivals, "field", "value"], "left")
+            .groupBy(*rivals, "turn")
+            .agg(F.expr(f"struct({holders}) as holder"))
+        )
+        revised = state.join(found, [*rivals, "turn"]).selectExpr(
+            *rivals, "turn", "this", "decision as former", f"{decide} as decision"
+        )
+        state = materialize(revised, "decisions")
+        if state.where("decision is distinct from former").isEmpty():
+            return state.select("this.*", "decision.*")
+
+
 def first_come_pairs(claims: DataFrame, scope: Sequence[str], left: str, right: str, turn: str) -> DataFrame:
     """The claims that succeed when, in order of ``turn``, each takes its two values unless one is taken already.
 

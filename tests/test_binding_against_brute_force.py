@@ -5,8 +5,12 @@ from functools import cache
 
 import pytest
 
+from ontoloom.binding import widths
+from ontoloom.binding.model import BoundModel
+from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import POLICIES, policy_switches
 from ontoloom.queries import bindings, conversions, ontologies
+from ontoloom.sources.tables import Tables
 from tests.brute_force.binding import Binding
 from tests.helpers import assert_same_rows, grouped, read_rows, write_tables
 from tests.made_up_ontologies import made_up_tables
@@ -108,3 +112,14 @@ def test_made_up_ontologies_reach_every_reason_and_finding(spark, tmp_path):
     models = bound(write_tables(tmp_path, **made_up_tables(400)))
     assert len({(row[0], row[-1]) for each in models for row in each.skip_log_rows()}) == 31
     assert len({row[:2] for each in models for row in each.finding_log_rows()}) == 15
+
+
+def test_wide_classes_are_bound_just_like_ordinary_ones(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, **made_up_tables(400))
+    monkeypatch.setattr(widths, "ORDINARY_WIDTH", 10)
+    tables = Tables(spark, data_dir)
+    model = BoundModel(SourceModel(tables["ontologies"], tables["triples"]), tables["catalog_columns"])
+    monkeypatch.setattr(bindings, "_model", lambda *_: model)
+    for name in ("column_match", "property_binding", "foreign_key_binding", "orphan_fk_columns", "bound_properties"):
+        expected = [(each.id, *row) for each in bound(data_dir) for row in getattr(each, f"{name}_rows")()]
+        assert_same_rows(getattr(bindings, name)(spark, data_dir), expected)
