@@ -19,9 +19,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    """``path`` with its scheme and authority, so that PyArrow finds the same folder on every machine."""
     files, location = _open(spark, path)
-    return files.makeQualified(location).toUri().toASCIIString()
+    return files.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
