@@ -146,7 +146,7 @@ def _noted(rows: DataFrame, kind: str, name: str, rules: dict[str, tuple[str, st
     return noted.selectExpr(*RUN, "code", f"'{kind}' as kind", "entity", f"{name} as name", detail)
 
 
-def _lookup_findings(model: BoundModel) -> DataFrame:
+def lookup_findings(model: BoundModel) -> DataFrame:
     """The findings about how tables and columns were found, or weren't. Only these can block publication."""
     foreign_keys = model.foreign_keys.where("not is_spare and (reason is null or reason = 'UNSUPPORTED_COLUMN_TYPE')")
     properties = skew_join(model.data_properties, model.bound_entities.select(*CLASS, "entity"), CLASS)
@@ -163,7 +163,7 @@ def findings(model: BoundModel) -> DataFrame:
     column_name = "if(code = 'FK_PROPERTY_RENAMED', wanted_name, name)"
     left_out = model.unmapped_columns.where("include_unmapped_columns and not added")
     return union_all(
-        _lookup_findings(model),
+        lookup_findings(model),
         _noted(model.columns.where("exposed and origin != 'data'"), "property", column_name, _COLUMN_FINDINGS),
         _noted(left_out, "property", "column_name", _UNMAPPED_FINDINGS),
         _noted(model.relationships.withColumn("entity", F.lit("")), "relationship", "base_name", _NAME_FINDINGS),
@@ -172,7 +172,7 @@ def findings(model: BoundModel) -> DataFrame:
 
 def unresolved_counts(model: BoundModel) -> DataFrame:
     """The number of ``unresolved`` bindings of each run that has any."""
-    return _lookup_findings(model).where(blocks_publication()).groupBy(RUN).agg(F.count("*").alias("unresolved"))
+    return lookup_findings(model).where(blocks_publication()).groupBy(RUN).agg(F.count("*").alias("unresolved"))
 
 
 def summarise_skips(log: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ class BoundModel:
 
     @stored_stage
     def column_index(self) -> DataFrame:
+        """The catalog's columns, prepared for matching."""
         return matching.column_index(self.catalog)
 
     @stored_stage
@@ -46,6 +47,7 @@ class BoundModel:
 
     @stage
     def widths(self) -> ClassWidths:
+        """Which classes are too wide for one task."""
         classes, properties = concurrently(self.spark, lambda: self.classes, lambda: self.source.data_properties)
         return ClassWidths(classes, properties, self.source.resources)
 
@@ -73,6 +75,7 @@ class BoundModel:
 
     @stage
     def bound_entities(self) -> DataFrame:
+        """The classes that became entities."""
         return self.entities.where("reason is null")
 
     @stored_stage
@@ -90,6 +93,7 @@ class BoundModel:
 
     @stored_stage
     def relationships(self) -> DataFrame:
+        """The bound relationships with their unique names and join columns."""
         return relationships.name_relationships(self.foreign_keys)
 
     @stage

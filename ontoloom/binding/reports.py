@@ -20,6 +20,7 @@ COUNTS = """classes classes_with_table data_properties object_properties entitie
 
 def run_counts(model: BoundModel, skips: DataFrame, findings: DataFrame) -> DataFrame:
     """The ``COUNTS`` of every run: what it was given, what it bound and what it logged."""
+    properties = model.columns.where("exposed")
     items = union_all(
         model.runs.select(*RUN),
         model.entities.selectExpr(
@@ -27,13 +28,13 @@ def run_counts(model: BoundModel, skips: DataFrame, findings: DataFrame) -> Data
         ),
         model.data_properties.selectExpr(*RUN, "true as data_properties"),
         model.links.selectExpr(*RUN, "true as object_properties"),
-        model.columns.where("exposed").selectExpr(
+        properties.selectExpr(
             *RUN,
             "true as properties",
             "origin = 'fk' as foreign_key_properties",
             "origin = 'unmapped' as unmapped_properties",
         ),
-        model.relationships.selectExpr(*RUN, "true as relationships"),
+        model.foreign_keys.where("not is_spare and reason is null").selectExpr(*RUN, "true as relationships"),
         skips.selectExpr(*RUN, "true as skipped"),
         findings.select(*RUN, F.lit(True).alias("findings"), diagnostics.blocks_publication().alias("unresolved")),
     )
@@ -41,7 +42,7 @@ def run_counts(model: BoundModel, skips: DataFrame, findings: DataFrame) -> Data
 
 
 def compare_policies(source: SourceModel, catalog: DataFrame) -> DataFrame:
-    """The counts of every verifiable ontology under each policy. The triples are extracted only once."""
+    """What every verifiable ontology keeps and loses under each policy. The triples are extracted only once."""
     policy = F.col("policy")
     switches = {
         switch: policy.isin([name for name, turned_on in POLICIES.items() if switch in turned_on])
@@ -49,8 +50,9 @@ def compare_policies(source: SourceModel, catalog: DataFrame) -> DataFrame:
     }
     verifiable = source.requests.where("lakehouse_id is not null and namespace is not null")
     runs = verifiable.withColumn("policy", F.explode(F.lit(list(POLICIES)))).withColumns(switches)
-    model = BoundModel(source, catalog, runs).complete()
-    return run_counts(model, diagnostics.skips(model), diagnostics.findings(model))
+    model = BoundModel(source, catalog, runs)
+    counts = run_counts(model, diagnostics.skips(model), diagnostics.lookup_findings(model))
+    return counts.select(*RUN, "entities", "properties", "relationships", "skipped", "unresolved")
 
 
 def table_coverage(model: BoundModel) -> DataFrame:

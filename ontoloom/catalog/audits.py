@@ -10,6 +10,7 @@ from ontoloom.operators.ranking import numbered
 
 
 def distinct_columns(catalog: DataFrame) -> DataFrame:
+    """Each column of the catalog once, without the rows that stand for unreadable tables."""
     return catalog.where("column_name is not null").select(*TABLE, "column_name", "data_type").distinct()
 
 

@@ -186,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     settings = dict(setting.partition("=")[::2] for setting in args.conf)
     return args.run(SparkSession.getActiveSession() or build_session("ontoloom", settings), args)

@@ -25,4 +25,5 @@ def percent_encoded(text: Text) -> Column:
 
 
 def percent_decoded(text: Text) -> Column:
+    """The inverse of :func:`percent_encoded`. A plus sign stays a plus sign."""
     return F.url_decode(replaced(text, {"+": "%2B"}))

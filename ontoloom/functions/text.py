@@ -16,6 +16,7 @@ _NONCHARACTER = "\ufdd0"
 
 
 def trimmed(text: Text) -> Column:
+    """``text`` without the Unicode white space at its ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 

@@ -86,6 +86,7 @@ def delta_type(sql_type: Column) -> Column:
 
 
 def literal_type(logical: Column) -> Column:
+    """The datatype of RDF literals of a logical type."""
     return first_match({datatype: logical == name for name, datatype in LITERAL_TYPES.items()})
 
 

@@ -25,6 +25,7 @@ class ConversionOutput:
         return self.spark.table(table)
 
     def entity(self, name: str) -> Entity:
+        """The entity with its table, key and properties. Raises ``KeyError`` if there is none."""
         found = self._entities.where(F.col("entity") == name).first()
         if found is None:
             raise KeyError(f"no entity {name} was bound")
@@ -33,6 +34,7 @@ class ConversionOutput:
         return Entity(name, table, found.key_column, dict(sorted(properties.collect())))
 
     def relationship(self, name: str) -> Relationship:
+        """The relationship with both its entities. Raises ``KeyError`` if there is none."""
         found = self._relationships.where(F.col("name") == name).first()
         if found is None:
             raise KeyError(f"no relationship {name} was bound")

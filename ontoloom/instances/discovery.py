@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ontoloom.functions.types import KEY_TYPES, SPARK_TYPES, logical_type_of
 from ontoloom.instances.bindings import Entity, TableSource
 from ontoloom.operators.tables import column, union_all
+from ontoloom.storage.scratch import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -46,40 +47,41 @@ def key_candidates(tables: TableSource, names: Sequence[str]) -> DataFrame:
     return statistics.withColumn("uniqueness", F.expr("try_divide(least(distinct_estimate, row_count), row_count)"))
 
 
+def _sample_of_values(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Per ``source_column``, a sample of its distinct values: about ``SAMPLE_SIZE`` with the smallest ``hash``."""
+    # One row per column of the table.
+    estimates = dict(_column_statistics(rows).select("column_name", "distinct_estimate").collect())
+
+    def sampled(name: str) -> Column:
+        share = SAMPLE_SIZE / max(estimates[name], 1)
+        value = _hashed(name, types[name])
+        return F.struct(F.lit(name).alias("source_column"), F.when(value / 2.0**64 + 0.5 <= share, value).alias("hash"))
+
+    return materialize(rows.select(F.inline(F.array(*map(sampled, types)))).dropna().distinct(), "value-sample")
+
+
 def foreign_key_candidates(tables: TableSource, source: Entity, targets: Sequence[Entity]) -> DataFrame:
     """For each column of ``source`` and each target key of its type, the share of its values that the key contains.
 
-    The share is measured on the distinct values with the smallest hashes, about ``SAMPLE_SIZE`` per column, and the
-    keys are filtered by the same bound. Unlike intersecting two sketches, this stays accurate when a column has far
-    fewer values than the key; a column with few values is measured exactly.
+    The share is measured on a sample of the column's distinct values, which is looked up in the whole key. Unlike
+    intersecting two sketches, this stays accurate when a column has far fewer values than the key; a column with few
+    values is measured exactly.
     """
     rows = tables[source.table]
     types = {name: logical for name, logical in _key_like_columns(rows).items() if name != source.key}
-    # One row per column of the table.
-    estimates = dict(_column_statistics(rows).select("column_name", "distinct_estimate").collect())
-    bounds = {name: min(2**64 * SAMPLE_SIZE // max(estimates[name], 1), 2**64) - 2**63 - 1 for name in types}
+    sample = _sample_of_values(rows, types)
 
     def containment(target: Entity) -> DataFrame:
         logical = _key_like_columns(tables[target.table])[target.key]
         names = [name for name in types if types[name] == logical]
-
-        def sample(table: DataFrame, key: str | None) -> DataFrame:
-            probes = [F.struct(F.lit(name), _hashed(key or name, logical), F.lit(bounds[name])) for name in names]
-            typed = F.array(*probes).cast("array<struct<source_column: string, hash: long, bound: long>>")
-            return table.select(F.inline(typed), F.lit(key is None).alias("in_source")).where("hash <= bound")
-
-        values = (
-            union_all(sample(rows, None), sample(tables[target.table], target.key))
-            .groupBy("source_column", "hash")
-            .agg(F.expr("if(bool_or(in_source), int(bool_or(not in_source)), null) as is_contained"))
-        )
-        every_column = rows.sparkSession.range(1).select(
-            F.explode(F.lit(names).cast("array<string>")).alias("source_column")
-        )
+        keys = tables[target.table].select(_hashed(target.key, logical).alias("hash"), F.lit(1).alias("found"))
+        contained = keys.join(sample, "hash", "left_semi").distinct()
+        values = sample.where(F.col("source_column").isin(names)).join(contained, "hash", "left").fillna({"found": 0})
+        listed = F.explode(F.lit(names).cast("array<string>")).alias("source_column")
         return (
-            union_all(values, every_column)
+            union_all(values, rows.sparkSession.range(1).select(listed))
             .groupBy("source_column")
-            .agg(F.lit(target.key).alias("target_column"), F.avg("is_contained").alias("containment"))
+            .agg(F.lit(target.key).alias("target_column"), F.avg("found").alias("containment"))
         )
 
     proposed = F.coalesce(F.col("containment") >= MIN_CONTAINMENT, F.lit(False))

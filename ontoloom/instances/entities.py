@@ -59,10 +59,12 @@ def write_entity(entity: Entity, rows: DataFrame, output: str) -> DataFrame:
 
 
 def namespace_of(model: str) -> str:
+    """What the IRIs of a model's entities, properties and instances start with."""
     return f"urn:ontology:{model.lower()}#"
 
 
 def instance_iri(model: str, entity: Entity, key: Column) -> Column:
+    """The IRI of the instance with this ``key``."""
     return F.concat(
         F.lit(namespace_of(model)), percent_encoded(F.lit(entity.name)), F.lit("/"), percent_encoded(key.cast("string"))
     )

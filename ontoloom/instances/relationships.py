@@ -22,7 +22,7 @@ def edges(tables: TableSource, relationships: Sequence[Relationship]) -> DataFra
         ends = tables[target.table].select(
             column(target.key).alias("to_key"), column(relationship.target_column).alias("value")
         )
-        found = starts.dropna().distinct().transform(skew_join, ends.dropna().distinct(), "value").select(
+        found = skew_join(starts.dropna().distinct(), ends.dropna().distinct(), "value").select(
             F.lit(relationship.name).alias("relationship"),
             F.col("from_key").cast("string"),
             F.col("to_key").cast("string"),

@@ -27,35 +27,43 @@ class SourceModel:
 
     @stored_stage
     def resources(self) -> DataFrame:
+        """One wide row for everything that the triples describe."""
         return elements.describe_resources(self.triples, self.requests)
 
     @stage
     def classes(self) -> DataFrame:
+        """The domain classes."""
         return elements.extract_classes(self.resources)
 
     @stored_stage
     def data_properties(self) -> DataFrame:
+        """The data properties, once per class."""
         return elements.extract_data_properties(self.resources, self.classes, self.triples)
 
     @stage
     def object_properties(self) -> DataFrame:
+        """The object properties with their ends and join conditions."""
         return elements.extract_object_properties(self.resources, self.classes)
 
     @stored_stage
     def acronyms(self) -> DataFrame:
+        """The acronyms in each ontology's labels."""
         return vocabulary.label_acronyms(self.classes, self.data_properties)
 
     @stored_stage
     def foreign_key_names(self) -> DataFrame:
+        """The readable names of the columns that join conditions mention."""
         links, labels = elements.with_join_parts(self.resources), vocabulary.modal_labels(self.data_properties)
         return vocabulary.foreign_key_names(links, labels, self.acronyms)
 
     @stage
     def permitted_values(self) -> DataFrame:
+        """The values that enumerated properties permit."""
         return annotations.permitted_values(self.triples, self.requests, self.resources, self.data_properties)
 
     @stored_stage
     def stated_annotations(self) -> DataFrame:
+        """The annotations of all resources, before any are cleaned or left out."""
         return annotations.stated_annotations(self.triples, self.requests)
 
     @stored_stage

@@ -16,6 +16,7 @@ POLICIES = {
 
 
 def policy_switches(policy: str) -> dict[str, bool]:
+    """The value of every validation switch under one of the ``POLICIES``."""
     return {switch: switch in POLICIES[policy] for switch in VALIDATION_SWITCHES}
 
 

@@ -12,6 +12,8 @@ from ontoloom.storage.scratch import materialize
 
 # How many tables of results a long search piles up before it writes them as one, to keep its plans small.
 _PASSES_PER_COMPACTION = 8
+# The jumps of one pass share a single shuffle of all pointers.
+_JUMPS_PER_PASS = 3
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -88,8 +90,8 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     """Follow each ``node``'s ``parent`` to the ``last`` node of its chain, which lies ``depth`` steps away.
 
     ``status`` is ``rooted`` if that node has no parent, ``orphaned`` if its parent isn't a node, and ``cycle`` if
-    the chain never ends. Pointers double in length with each pass. Depths have no gaps, so once a pass settles no
-    chain, all that are still open are circular.
+    the chain never ends. Pointers grow fourfold with each pass. Depths have no gaps, so once a pass settles no chain,
+    all that are still open are circular.
     """
     nodes = materialize(nodes, "nodes")
     linked = skew_join(nodes, nodes.selectExpr("node as parent", "true as has_parent"), "parent", "left")
@@ -107,5 +109,8 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
             return union_all(done, *settled, still_open.selectExpr("node", "'cycle' as status"))
         settled.append(done)
         ahead = union_all(still_open, *settled).selectExpr("node as via", "status", "last", "depth as more")
-        jumps = still_open.selectExpr("node", "last as via", "depth").transform(skew_join, ahead, "via")
-        pointers = jumps.selectExpr("node", "status", "last", "depth + more as depth")
+        pointers = still_open
+        # The last node of a chain points to itself, so jumping on from there changes nothing.
+        for _ in range(_JUMPS_PER_PASS):
+            jumps = skew_join(pointers.selectExpr("node", "last as via", "depth"), ahead, "via")
+            pointers = jumps.selectExpr("node", "status", "last", "depth + more as depth")

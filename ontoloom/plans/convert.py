@@ -70,6 +70,7 @@ def read_binding_table(spark: SparkSession, output: str, name: str) -> DataFrame
 
 
 def write_skip_log(skips: DataFrame, folder: str) -> None:
+    """Write the log as CSV for people and as JSON lines for programs."""
     concurrently(
         skips.sparkSession,
         lambda: write_csv(skips, f"{folder}/skips_csv"),
@@ -107,6 +108,7 @@ class Conversion:
 
     @stage
     def model(self) -> BoundModel:
+        """The bound model of the valid requests."""
         valid = _with_refusal(self.source.requests).where("refusal is null")
         catalog = empty_table(self.spark, "catalog_columns") if self.catalog is None else self.catalog
         return BoundModel(self.source, catalog, as_requested(valid))

@@ -141,8 +141,7 @@ def finding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ontology would keep and lose under the default, skip, strict and tolerant policies."""
     tables = Tables(spark, data_dir)
-    counts = reports.compare_policies(source_model(tables), tables["catalog_columns"])
-    return counts.select("ontology_id", "policy", "entities", "properties", "relationships", "skipped", "unresolved")
+    return reports.compare_policies(source_model(tables), tables["catalog_columns"])
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ontoloom.storage.scratch import fresh_path
 
 
 def source_model(tables: Tables) -> SourceModel:
+    """The model of all the ontologies in ``tables``."""
     return SourceModel(tables["ontologies"], tables["triples"])
 
 

@@ -23,6 +23,7 @@ def write_sorted_table(rows: DataFrame, path: str, *keys: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as CSV with a header line in each file."""
     rows.write.options(**_CSV_OPTIONS).csv(path)
 
 

@@ -38,6 +38,8 @@ _SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*:")
 
 
 class Term(NamedTuple):
+    """An IRI, a blank node or a literal."""
+
     value: str
     kind: str = "iri"
     datatype: str | None = None

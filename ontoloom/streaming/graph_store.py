@@ -27,6 +27,7 @@ class GraphStore:
         self.triples = MergedTable(triples.sparkSession, f"{folder}/triples", _one_row_per_triple, self.stream)
 
     def start(self, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream. It stops once it has caught up, unless it is to run ``every`` so often."""
         return for_each_batch(self.stream, self.folder, self.triples.merge, every)
 
     def sizes(self) -> DataFrame:

@@ -37,6 +37,7 @@ class LiveCatalog:
         self.schemas.merge(_as_of(affected, batch_id), batch_id)
 
     def start(self, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream. It stops once it has caught up, unless it is to run ``every`` so often."""
         return for_each_batch(self.stream, self.folder, self._refresh, every)
 
     def tables(self) -> DataFrame:

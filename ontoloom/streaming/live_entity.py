@@ -35,6 +35,7 @@ class LiveEntity:
         )
 
     def start(self, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream. It stops once it has caught up, unless it is to run ``every`` so often."""
         return for_each_batch(self.stream, self.folder, self._upsert, every)
 
     def instances(self) -> DataFrame:
@@ -88,6 +89,7 @@ class IntegrityMonitor:
         )
 
     def start(self, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream. It stops once it has caught up, unless it is to run ``every`` so often."""
         return for_each_batch(
             self.stream, self.folder, lambda batch, batch_id: self.days.merge(self._counters(batch), batch_id), every
         )

@@ -41,6 +41,7 @@ class MergedTable:
         )
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch. Batches must come in order, and only the latest may be repeated."""
         absorbed = [segment for segment in _segments(batch_id) if segment not in _segments(batch_id + 1)]
         with self._segment(batch_id + 1).new_version() as path:
             self.combine(union_all(rows, self._scan(absorbed)) if absorbed else rows).write.parquet(f"{path}/rows")
