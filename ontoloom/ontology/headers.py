@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.functions.names import local_name, safe_identifier
-from ontoloom.functions.text import non_empty, or_empty, trimmed
+from ontoloom.functions.text import non_empty, trimmed
 from ontoloom.operators.joins import skew_join
 
 # The annotation whose declaration gives the namespace away.
@@ -47,14 +47,19 @@ def stated_labels(triples: DataFrame) -> DataFrame:
 
 
 def with_name(requests: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the ontology's ``label``, and the ``name`` of its item: the one asked for, else made from the label."""
+    """Add the ontology's ``label``, and the ``name`` of its item: the one asked for, else made from the label.
+
+    For a request that has a ``file_path``, the file's name stands in for a missing label.
+    """
     own_labels = (
         labels.withColumnRenamed("iri", "ontology_iri")
         .join(requests, ["ontology_id", "ontology_iri"], "left_semi")
         .groupBy("ontology_id")
         .agg(F.min("label").alias("label"))
     )
-    name = F.coalesce(non_empty("display_name"), safe_identifier(or_empty("label"), "Ontology"))
+    path = F.col("file_path") if "file_path" in requests.columns else F.lit("")
+    title = F.coalesce("label", F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*\z", ""))
+    name = F.coalesce(non_empty("display_name"), safe_identifier(title, "Ontology"))
     return requests.join(own_labels, "ontology_id", "left").withColumn("name", name)
 
 

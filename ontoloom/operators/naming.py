@@ -60,6 +60,8 @@ def names_by_counting(rows: DataFrame, scope: Sequence[str], order: Sequence[str
         running_count(union_all(queued, onlookers), [*scope, "_queue"], order, is_member, "_turn"), "turns"
     )
     members = turns.where(is_member)
+    # A queue only reaches for numbers if it has a second member, or if its own name might go to another queue.
+    reaching = members.where((F.col("_turn") == 2) | F.col("_queue").rlike(numbered_form))
 
     wishes = (
         turns.where(~is_member)
@@ -67,7 +69,7 @@ def names_by_counting(rows: DataFrame, scope: Sequence[str], order: Sequence[str
         .agg(
             F.min(F.struct(*order)).alias("_first"), F.min("_turn").alias("_turn"), F.col("_queue").alias("wanted_name")
         )
-        .join(members.select(*scope, "_queue").distinct(), [*scope, "_queue"], "left_semi")
+        .join(reaching.select(*scope, "_queue").distinct(), [*scope, "_queue"], "left_semi")
     )
     # By then the queue has used a number per turn, skipped those kept by others, and skipped 1 if it lost its stem.
     decision = f"""struct(this._queue, this._number, this._queue || '{separator}' || this._number,

@@ -125,6 +125,7 @@ def test_conversion_of_folders_with_full_vocabulary_iris(spark, tmp_path):
     assert [
         (row["name"], row["relationships"], row["skipped"]) for row in report if row["exit_code"] == 0
     ] == [("Fleet", 1, 1)]
+    assert sorted(row["name"] for row in report) == ["Fleet", "Fleet", "cut", "latin"]
     refusals = sorted(row["refusal"] for row in report if row["exit_code"] == 1)
     assert refusals[0].startswith("line 11: expected")
     assert refusals[1:] == ["the file can't be read as UTF-8 text", "the lakehouse has no catalog export"]
