@@ -11,6 +11,7 @@ from ontoloom.functions.names import alphanumerics
 from ontoloom.functions.text import folded, non_empty
 from ontoloom.functions.types import logical_type
 from ontoloom.operators.joins import skew_join
+from ontoloom.operators.tables import first_per_key
 
 _STATUS = """
     case when table is null then null
@@ -59,8 +60,11 @@ def _first_attempt(candidates: Sequence[Column], column: Column) -> Column:
 
 
 def column_index(catalog: DataFrame) -> DataFrame:
-    """The catalog's distinct columns by ``table``, with their types and ``spelling``, once per join ``key``."""
-    columns = catalog.where("column_name is not null").select(*TABLE, "ordinal", "column_name", "data_type").distinct()
+    """The catalog's distinct columns by ``table``, with their types and ``spelling``, once per join ``key``.
+
+    Of a name that a table lists twice, the first counts.
+    """
+    columns = first_per_key(catalog.where("column_name is not null"), [*TABLE, "column_name"], ["ordinal", "data_type"])
     described = columns.select(
         F.struct(*TABLE).alias("table"),
         "ordinal",

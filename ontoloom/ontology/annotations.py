@@ -63,7 +63,7 @@ def cleaned(annotations: DataFrame, requests: DataFrame) -> DataFrame:
         F.transform(F.array_compact("annotation_exclude"), folded).alias("unwanted"),
     )
     kept = (
-        annotations.where("value is not null")
+        annotations.where(trimmed("value") != "")
         .transform(skew_join, wishes, "ontology_id")
         .where(F.expr("kind = 'class' or property_annotations") & ~F.array_contains("unwanted", folded("name")))
     )

@@ -7,19 +7,19 @@ from ontoloom.ontology.options import BindOptions
 
 NAMESPACE = "urn:terms/"
 
-_CLASSES = ["Depot", "depot", "Parcel", "Route", "Van", "9Lives", "Склад", "倉庫", "Has_Depot", "HasDepot"]
+_CLASSES = ["Depot", "depot", "Parcel", "Route", "Van", "9Lives", "Склад", "倉庫", "Has_Depot", "HasDepot", ""]
 _TABLES = ["depot", "DEPOT", "parcel", "route", "straße", "STRASSE", "van"]
 _SCHEMAS = ["gold", "Gold", "raw", None]
-_LABELS = ["Owner Id", "owner id", "Owner Id 2", "SLA Tier", "Straße", "Depot", "Größe", "区分", "Rate's"]
+_LABELS = ["Owner Id", "owner id", "Owner Id 2", "SLA Tier", "Straße", "Depot", "Größe", "区分", "Rate's", "ΟΔΟΣ"]
 _COLUMNS = [
     *_LABELS,
     *["ownerId", "OWNER_ID", "Owner_Id", "owner.id", "owner.id.2", "slaTier", "sla tier", "STRASSE", "Strae"],
-    *["備考", "ownrId", "SLA/Tier", "x%y*~+", "Size", "ID"],
+    *["備考", "ownrId", "SLA/Tier", "x%y*~+", "Size", "ID", "οδος", "_2", "摘要"],
 ]
 _FOREIGN_KEYS = ["ownerId", "OWNERID", "owner_id", "ownerId2", "slaTier", "straße", "区分", "Id", "size"]
 _TYPES = ["string"] * 6 + ["long", " BigInt ", None, "decimal(9,2)", "decimal (9,2)", "binary", "date", "BOOL"]
 _TEXTS = ["plain", "  padded ", "two\r\n  lines", "", " ", 'say "hi" \\ 𠮷', "tab\there"]
-_LINKS = ["Has", "has", "Has-2", "Has_2", "Has-2-2", "Has-3", "Has_Depot", "_Depot", "связь", "7up", "Depot"]
+_LINKS = ["Has", "has", "Has-2", "Has_2", "Has-2-2", "Has-3", "Has_Depot", "_Depot", "связь", "7up", "Depot", "", "2"]
 
 
 def request(ontology_id: int, **changes) -> dict:
