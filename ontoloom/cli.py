@@ -74,6 +74,9 @@ def _convert_files(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.exports:
         return _worst_exit_code(convert_files.convert_folders(spark, args.ontologies, args.exports, *job))
     files = folders.read_ontology_files(spark, args.ontologies)
+    if args.snapshots:
+        catalog = harvest.read_harvest(spark, args.snapshots)
+        return _worst_exit_code(convert_files.convert_with_catalog(files, catalog, *job))
     if args.storage:
         lakehouses, storage = args.storage
         lake = spark.read.parquet(lakehouses), folders.read_lake_files(spark, storage)
@@ -95,7 +98,7 @@ def _harvest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Read the catalogs of the LAKEHOUSES, a Parquet table, from the Delta logs in STORAGE/LAKEHOUSE_ID/."""
     lake = spark.read.parquet(args.lakehouses), folders.read_lake_files(spark, args.storage)
     catalog = harvest.harvest(*lake, args.output, args.schemas, args.tables)
-    _tally(catalog.selectExpr("coalesce(error, 'column') as rows"), "rows")
+    _tally(catalog.selectExpr("coalesce(error, 'read') as columns"), "columns")
     return convert.EXIT_OK
 
 
@@ -153,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     from_files = command("convert-files", _convert_files, "ontologies", "output")
     catalog = from_files.add_mutually_exclusive_group()
     catalog.add_argument("--exports", help="check against the catalog exports in EXPORTS/LAKEHOUSE_ID/")
+    catalog.add_argument("--snapshots", help="check against the output of a harvest")
     catalog.add_argument("--storage", nargs=2, metavar=("LAKEHOUSES", "STORAGE"), help="check against Delta logs")
     _add_bind_options(from_files)
     for converting in (from_tables, from_files):

@@ -369,3 +369,21 @@ def test_rendered_builds_deploy_unless_they_were_edited(spark, tmp_path, capsys)
         model.write("ref table Lorry")
     assert main(deploy) == 1
     assert capsys.readouterr().out == "outcome created: 1\noutcome refused: 1\n"
+
+
+def test_command_line_conversion_against_a_harvest(spark, tmp_path, capsys):
+    contents = {"in/1/fleet.ttl": "PREFIX : <urn:t#> PREFIX owl: <owl:> PREFIX rdfs: <rdfs:>" + _FLEET}
+    for name in ("depots", "vans"):
+        fields = [dict(name=column, type=kind) for owner, column, kind in _COLUMNS if owner == name]
+        action = dict(metaData=dict(schemaString=json.dumps(dict(fields=fields))))
+        contents[f"storage/1/Tables/{name}/_delta_log/{0:020d}.json"] = json.dumps(action)
+    for path, content in contents.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text(content)
+    write_tables(tmp_path, lakehouses=[_LAKEHOUSE])
+
+    assert main(["harvest", f"{tmp_path}/lakehouses.parquet", f"{tmp_path}/storage", f"{tmp_path}/catalogs"]) == 0
+    assert main(["convert-files", f"{tmp_path}/in", f"{tmp_path}/out", "--snapshots", f"{tmp_path}/catalogs"]) == 2
+    assert capsys.readouterr().out == "columns read: 3\nexit_code 2: 1\n"
+    (report,) = map(json.loads, _lines(tmp_path, "out/v000001/report"))
+    assert (report["entities"], report["relationships"], report["unresolved"]) == (2, 1, 1)
