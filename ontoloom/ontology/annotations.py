@@ -88,12 +88,12 @@ def element_annotations(
     lists = enumerations.where("value_list != ''").selectExpr(
         *element, "'enumerationValues' as name", "value_list as value"
     )
+    of_classes = stated.where("name != 'synonyms'").join(class_labels, element, "left_semi")
+    of_properties = stated.join(data_properties, element, "left_semi")
     offers = union_all(
         class_labels.selectExpr("*", "'class' as kind", "0 as weight"),
-        stated.where("name != 'synonyms'")
-        .join(class_labels, element, "left_semi")
-        .selectExpr("*", "'class' as kind", "1 as weight"),
-        stated.join(data_properties, element, "left_semi").selectExpr("*", "'property' as kind", "1 as weight"),
+        of_classes.selectExpr("*", "'class' as kind", "1 as weight"),
+        of_properties.selectExpr("*", "'property' as kind", "1 as weight"),
         lists.selectExpr("*", "'property' as kind", "2 as weight"),
     )
     return cleaned(last_per_key(offers, [*element, "kind", "name"], ["weight"]), requests).drop("weight")

@@ -25,7 +25,7 @@ def namesake_pairs(definitions: DataFrame) -> DataFrame:
 
 def for_side(rows: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
     """``rows`` of definitions, once for every pair in which their definition is the given ``side``."""
-    return rows.withColumnRenamed("definition_id", side).transform(skew_join, pairs, side)
+    return skew_join(rows.withColumnRenamed("definition_id", side), pairs, side)
 
 
 def carried_tags(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame) -> DataFrame:

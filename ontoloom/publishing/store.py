@@ -60,7 +60,9 @@ class ItemStore:
         """Add the changed items and new folders. An item replaces the one with its id, with all its files.
 
         Whatever ``live`` has that the store lacks is taken over unchanged, so the first deployment fills the store.
+        Deployments must not overlap: one that finds another to have finished in the meantime fails unseen.
         """
+        based_on = self.versions.current()
         stored = self.read() or Workspaces(live.items.limit(0), live.files.limit(0), live.folders.limit(0))
         unseen = live.items.join(stored.items, "definition_id", "left_anti")
 
@@ -84,13 +86,14 @@ class ItemStore:
                 "folders": _overlaid([stored.folders, live.folders, changes.folders], "folder_id", ["workspace_id"]),
             }
             concurrently(self.spark, *(partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items()))
+            if self.versions.current() != based_on:
+                raise RuntimeError(f"another deployment changed {self.versions.root}; run this one again")
 
 
 def _overlaid(layers: list[DataFrame], key: str, identity: list[str]) -> DataFrame:
     """Per ``key``, the row of the first layer that has one. Fails if one key stands for different ``identity``."""
     rows = union_all(*(layer.withColumn("layer", F.lit(depth)) for depth, layer in enumerate(layers)))
-    row, same = (
-        F.min_by(F.struct(*layers[0].columns), "layer"), F.min(F.struct(*identity)) == F.max(F.struct(*identity))
-    )
+    row = F.min_by(F.struct(*layers[0].columns), "layer")
+    same = F.min(F.struct(*identity)) == F.max(F.struct(*identity))
     clash = F.raise_error(F.concat(F.lit(f"two different rows have the {key} "), F.col(key).cast("string")))
     return rows.groupBy(key).agg(F.when(same, row).otherwise(clash).alias("row")).select("row.*")

@@ -12,6 +12,15 @@ from ontoloom.sources.tables import read_lines
 
 TABLES_PER_DOCUMENT = 20_000
 
+# The members of a snapshot. Those that are null, such as the columns of an unreadable table, are left out.
+_COLUMNS = """transform(
+    sort_array(collect_set(struct(ordinal, column_name, data_type)) filter (where column_name is not null)),
+    c -> struct(c.column_name as name, coalesce(c.data_type, 'string') as type))"""
+_TABLE = "struct(table_schema as schema, table_name as name, if(size(columns) > 0, columns, null) as columns)"
+_LAKEHOUSE_ID = "string(lakehouse_id) as lakehouseId"
+_LAKEHOUSE_DETAILS = """lakehouse_name as lakehouseName, string(workspace_id) as workspaceId,
+    sql_endpoint as sqlEndpoint, schema_enabled as schemaEnabled"""
+
 
 def restricted(catalog: DataFrame, schemas: Sequence[str] = (), tables: Sequence[str] = ()) -> DataFrame:
     """Keep the listed ``schemas``, and the columns of the listed ``tables``, ignoring case. An empty list keeps all."""
@@ -34,30 +43,20 @@ def write_snapshots(catalog: DataFrame, path: str, lakehouses: DataFrame | None
     A snapshot is one JSON document. Only a lakehouse with more than ``TABLES_PER_DOCUMENT`` tables is spread over
     several, one per line and each valid by itself, so that no task has to hold it whole.
     """
-    column = (
-        "if(column_name is null, null, struct(ordinal, column_name as name, coalesce(data_type, 'string') as type))"
-    )
-    tables = catalog.groupBy("lakehouse_id", "table_schema", "table_name").agg(
-        F.expr(f"transform(sort_array(collect_set({column})), c -> struct(c.name, c.type)) as columns")
-    )
+    tables = catalog.groupBy("lakehouse_id", "table_schema", "table_name").agg(F.expr(_COLUMNS).alias("columns"))
     headers = tables.groupBy("lakehouse_id").agg(F.ceil(F.count("*") / TABLES_PER_DOCUMENT).alias("documents"))
-    identity = "string(lakehouse_id) as lakehouseId"
+    identity = _LAKEHOUSE_ID
     if lakehouses is not None:
         headers = headers.join(lakehouses, "lakehouse_id", "left")
-        identity += """, lakehouse_name as lakehouseName, string(workspace_id) as workspaceId,
-            sql_endpoint as sqlEndpoint, schema_enabled as schemaEnabled"""
-    entry = "struct(table_schema as schema, table_name as name, if(size(columns) > 0, columns, null) as columns)"
+        identity = f"{_LAKEHOUSE_ID}, {_LAKEHOUSE_DETAILS}"
+    document = F.pmod(F.xxhash64("table_schema", "table_name"), "documents")
     documents = (
         skew_join(tables, headers, "lakehouse_id")
-        .withColumn(
-            "document", F.expr("struct(lakehouse_id, pmod(xxhash64(table_schema, table_name), documents) as part)")
-        )
-        .groupBy("document", F.expr(f"struct({identity}) as lakehouse"))
-        .agg(F.expr(f"sort_array(collect_list({entry})) as tables"))
+        .groupBy("lakehouse_id", document, F.expr(f"struct({identity}) as lakehouse"))
+        .agg(F.expr(f"sort_array(collect_list({_TABLE})) as tables"))
+        .selectExpr("lakehouse_id", "to_json(struct(lakehouse, tables))")
     )
-    documents.selectExpr(
-        "document.lakehouse_id", "to_json(struct(lakehouse, tables))"
-    ).write.partitionBy("lakehouse_id").text(path)
+    documents.write.partitionBy("lakehouse_id").text(path)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
