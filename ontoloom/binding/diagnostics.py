@@ -175,6 +175,17 @@ def unresolved_counts(model: BoundModel) -> DataFrame:
     return lookup_findings(model).where(blocks_publication()).groupBy(RUN).agg(F.count("*").alias("unresolved"))
 
 
+def tally_logs(skip_log: DataFrame, finding_log: DataFrame) -> DataFrame:
+    """Per ontology, the maps ``skipped_by_reason`` and ``findings_by_code``. Each has a few dozen entries at most."""
+    entries = union_all(
+        skip_log.selectExpr("ontology_id", "'skipped_by_reason' as tally", "kind || ':' || reason as key"),
+        finding_log.selectExpr("ontology_id", "'findings_by_code' as tally", "code as key"),
+    )
+    as_map = "map_from_entries(sort_array(collect_list(struct(key, count)) filter (where tally = '{0}'))) as {0}"
+    tallies = (F.expr(as_map.format(name)) for name in ("skipped_by_reason", "findings_by_code"))
+    return entries.groupBy(entries.columns).count().groupBy("ontology_id").agg(*tallies)
+
+
 def summarise_skips(log: DataFrame) -> DataFrame:
     """Each ontology's skips counted by reason, by kind and in total, with the reasons ranked by frequency."""
     levels = [["ontology_id", "kind", "reason"], ["ontology_id", "kind"], ["ontology_id"]]

@@ -198,6 +198,7 @@ class Conversion:
             F.struct("namespace", *OPTION_NAMES).alias("options"),
             *COUNTS,
         )
+        report = report.join(diagnostics.tally_logs(self.skips, self.findings), "ontology_id", "left")
         if fingerprints is not None:
             report = report.join(fingerprints, "ontology_id", "left")
         return write_json_lines(report, f"{folder}/report")

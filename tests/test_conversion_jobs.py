@@ -80,6 +80,8 @@ def test_conversion_writes_every_output_and_a_rerun_replaces_it(spark, tmp_path)
     assert (refused["exit_code"], refused["refusal"], refused["classes"]) == (
         1, "validation switches need a lakehouse", None
     )
+    assert good["skipped_by_reason"] == [("property:COLUMN_NOT_FOUND", 1)]
+    assert good["findings_by_code"] == [("FK_PROPERTY_ADDED", 1), ("TYPE_FROM_TABLE", 1)]
     relationship = (
         1, "urn:m#Van_ParksAt_Depot", "VanParksAt", "Van_ParksAt_Depot", "Van", "Depot", "Home Id", "Depot Id"
     )
