@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions.types import KEY_TYPES, SPARK_TYPES, logical_type_of
 from ontoloom.instances.bindings import Entity, TableSource
-from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import column, union_all
 from ontoloom.storage.scratch import materialize
 
@@ -76,7 +75,8 @@ def foreign_key_candidates(tables: TableSource, source: Entity, targets: Sequenc
         logical = _key_like_columns(tables[target.table])[target.key]
         names = [name for name in types if types[name] == logical]
         keys = tables[target.table].select(_hashed(target.key, logical).alias("hash"), F.lit(1).alias("found"))
-        contained = skew_join(keys, sample, "hash", "left_semi").distinct()
+        # Spark finds the sample small enough to broadcast, and then applies it before shuffling any keys.
+        contained = keys.distinct().join(sample, "hash", "left_semi")
         values = sample.where(F.col("source_column").isin(names)).join(contained, "hash", "left").fillna({"found": 0})
         listed = F.explode(F.lit(names).cast("array<string>")).alias("source_column")
         return (
