@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontoloom.llm import credentials, personal_data, sharding, spans
+from ontoloom.llm import credentials, decontamination, packing, personal_data, sharding, spans, token_files
+from ontoloom.llm.tokenization import tokenizer_file
 from ontoloom.sources.tables import Tables
 from ontoloom.storage.scratch import fresh_path
 
 SHARDS = 40
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -52,3 +54,23 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it contains benchmark items, and which one most."""
+    tables = Tables(spark, data_dir)
+    return decontamination.contamination(tables["documents"], tables["benchmark"])
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as compressed token files, read those back, and give each one's place, size and checksum."""
+    folder = fresh_path(spark, "tokens")
+    token_files.write_token_files(Tables(spark, data_dir)["documents"], folder, tokenizer_file(WORD_TOKENIZER), end_id=1)
+    read_back = token_files.read_token_files(spark, folder)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence and the offset of every piece of every document, when they are packed for training."""
+    pieces = packing.cut_pieces(Tables(spark, data_dir)["documents"], tokenizer_file(WORD_TOKENIZER), end_id=0)
+    return packing.place_pieces(pieces.drop("ids"))
