@@ -1,8 +1,7 @@
 """Small whole-table helpers."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 << 20
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -44,15 +44,38 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def _size(value: object) -> int:
+    """About how many bytes a value takes in a batch."""
+    if isinstance(value, str | bytes):
+        return len(value)
+    return sum(map(_size, value)) if isinstance(value, list | tuple) else getattr(value, "nbytes", 8)
+
+
+def _batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += _size(row)
+        if size >= _BYTES_PER_BATCH or len(batch) == _ROWS_PER_BATCH:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    step = max(len(batch) * _BYTES_PER_BATCH // max(batch.nbytes, 1), 1)
+    for first in range(0, len(batch), step):
+        yield from zip(*(values.to_pylist() for values in batch.slice(first, step).columns))
+
+
 def expand_rows(rows: DataFrame, expand: Callable[[Iterable[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition's rows through ``expand``, as tuples, moving them in Arrow batches."""
+    """Stream each partition's rows through ``expand``, as tuples, moving them in Arrow batches of a few megabytes."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches):
-        given = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
-        produced = iter(expand(given))
-        while chunk := list(islice(produced, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        for produced in _batches(expand(row for batch in batches for row in _tuples(batch))):
+            yield pa.record_batch(list(zip(*produced)), schema=arrow_schema)
 
     return rows.mapInArrow(run, fields)
