@@ -42,11 +42,6 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def sums_of(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of the integers or booleans in each piece."""
-    return np.diff(bounds_of(values)[bounds])
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit values with their bits well mixed, by the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -59,7 +54,8 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
 
-def _flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``texts`` end to end, and the bounds of each text among those."""
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -72,10 +68,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Words are runs of letters and digits, compared in lower case. In scripts without spaces each character is a word.
     """
     lowered = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " ")
-    data, bounds = _flat_bytes(lowered)
+    data, bounds = flat_bytes(lowered)
     if _RARE_LEAD_BYTES[data[data > 0xC1]].any():
         lowered = pc.replace_substring_regex(lowered, r"[^\x00-\x7f\pL\pM\pN]+", " ")
-        data, bounds = _flat_bytes(pc.replace_substring_regex(lowered, _UNSPACED_SCRIPTS, r" \0 "))
+        data, bounds = flat_bytes(pc.replace_substring_regex(lowered, _UNSPACED_SCRIPTS, r" \0 "))
     edges = np.flatnonzero(np.diff(_WORD_BYTES[data], prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
 
@@ -102,3 +98,31 @@ def gram_hashes(units: np.ndarray, width: int) -> np.ndarray:
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
     """The hashed runs of ``width`` words of one text. A shorter text is one shingle, unless it has no words."""
     return gram_hashes(words, min(width, max(len(words), 1)))
+
+
+def windows(texts: Iterable[np.ndarray], lead: np.ndarray, size: int = RUN_BYTES) -> Iterator[tuple]:
+    """``texts`` as flat windows of about ``size`` units, for models that look ``len(lead)`` units back.
+
+    A window is ``(rows, units, own, bounds)``. It holds stretches of the texts numbered ``rows``, each after the units
+    that precede it, or after ``lead`` where a text begins. Of the grams that start at each of these ``units``, the mask
+    ``own`` picks those that end inside a stretch, and ``bounds`` divides the picked ones among the stretches.
+    """
+
+    def window(stretches: list[tuple[int, np.ndarray]]) -> tuple:
+        rows, pieces = zip(*stretches)
+        lengths = np.array([len(piece) for piece in pieces])
+        own = np.ones(lengths.sum(), bool)
+        own[np.cumsum(lengths)[:, None] - 1 - np.arange(len(lead))] = False
+        return np.array(rows), np.concatenate(pieces), own, bounds_of(lengths - len(lead))
+
+    pending, filled = [], 0
+    for row, text in enumerate(texts):
+        led = np.concatenate([lead, text])
+        for start in range(0, len(text), size):
+            pending.append((row, led[start : start + len(lead) + size]))
+            filled += len(pending[-1][1])
+            if filled >= size:
+                yield window(pending)
+                pending, filled = [], 0
+    if pending:
+        yield window(pending)

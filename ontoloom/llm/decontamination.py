@@ -15,11 +15,11 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.llm.batches import bounds_of, runs, shingles, whole_text, word_hashes
+from ontoloom.llm.bloom import BloomFilter
 from ontoloom.operators.joins import skew_join
 from ontoloom.storage.scratch import materialize
 
@@ -30,9 +30,6 @@ MISS_PROBABILITY = 1e-6
 _SKETCH_HITS = 2
 # Partition p has the items of more than 2**(p - 1) and up to 2**p shingles. The last takes all larger ones too.
 _PARTITIONS = 10
-# 32 MB. A larger benchmark makes the filter pass more shingles in vain, but changes no result.
-_MAX_FILTER_WORDS = 1 << 22
-_FILTER_SHIFTS = (34, 40, 46, 52, 58)
 
 
 def sketch_size(partition: int, min_containment: float) -> int:
@@ -54,32 +51,7 @@ def sketch_size(partition: int, min_containment: float) -> int:
     return sample
 
 
-def _passing(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    words = bloom[hashes.view(np.int64) & (len(bloom) - 1)]
-    for shift in _FILTER_SHIFTS:
-        if not len(hashes):
-            break
-        present = np.flatnonzero(words >> (hashes >> shift & 63) & 1)
-        hashes, words = hashes[present], words[present]
-    return hashes
-
-
-def _bloom_filter(items: DataFrame) -> np.ndarray:
-    """A blocked Bloom filter of the items' shingles: the low bits of a hash pick a word, the high ones its bits."""
-    total = items.select(F.zeroifnull(F.sum(F.size("shingles")))).first()[0]
-    bloom = np.zeros(min(1 << (4 * total).bit_length(), _MAX_FILTER_WORDS), np.uint64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(shingle, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    words = (
-        items.select(F.explode("shingles").alias("shingle"))
-        .groupBy(F.expr(f"shingle & {len(bloom) - 1} as word"))
-        .agg(F.expr(f"bit_or({bits}) as bits"))
-        .toArrow()
-    )
-    bloom[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return bloom
-
-
-def _shingle_sets(texts: DataFrame, key: str, width: int, bloom: Broadcast | None = None) -> DataFrame:
+def _shingle_sets(texts: DataFrame, key: str, width: int, bloom: BloomFilter | None = None) -> DataFrame:
     """The distinct, ascending ``shingles`` of each row that has any, or any that pass ``bloom``, and a ``row`` number."""
 
     def shingle(batches):
@@ -87,7 +59,7 @@ def _shingle_sets(texts: DataFrame, key: str, width: int, bloom: Broadcast | Non
             words, bounds = word_hashes(run["text"])
             found = (shingles(words[start:end], width) for start, end in pairwise(bounds))
             if bloom is not None:
-                found = (_passing(hashes, bloom.value) for hashes in found)
+                found = (hashes[bloom.passing(hashes)] for hashes in found)
             sets = {row: np.unique(hashes.view(np.int64)) for row, hashes in enumerate(found) if len(hashes)}
             if sets:
                 offsets = bounds_of([len(hashes) for hashes in sets.values()])
@@ -110,7 +82,7 @@ def contained_items(
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
     items = _shingle_sets(benchmark, "item_id", width)
-    bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(items))
+    bloom = BloomFilter(items, F.explode("shingles"))
     suspects = _shingle_sets(documents, "doc_id", width, bloom).selectExpr("row as document", "doc_id", "shingles as held")
     items = items.selectExpr("row as item", "item_id", "shingles", "size(shingles) as size")
 

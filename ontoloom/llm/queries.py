@@ -8,7 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontoloom.llm import credentials, decontamination, packing, personal_data, sharding, spans, token_files
+from ontoloom.llm import (
+    credentials,
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    spans,
+    token_files,
+)
 from ontoloom.llm.tokenization import tokenizer_file
 from ontoloom.sources.tables import Tables
 from ontoloom.storage.scratch import fresh_path
@@ -74,3 +85,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and the offset of every piece of every document, when they are packed for training."""
     pieces = packing.cut_pieces(Tables(spark, data_dir)["documents"], tokenizer_file(WORD_TOKENIZER), end_id=0)
     return packing.place_pieces(pieces.drop("ids"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics and whether it is kept, by a model learned from the labelled ones."""
+    tables = Tables(spark, data_dir)
+    return quality.assess_quality(tables["documents"], quality.fit_quality_model(tables["documents"], tables["labels"]))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third is ``held_out`` from training, so that accuracy can be measured."""
+    documents = Tables(spark, data_dir)["documents"]
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    predicted = language.identify_language(documents, language.fit_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(Tables(spark, data_dir)["documents"])
