@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+TOLERANCES = (0, 2, 8)
+
 
 class Pattern(NamedTuple):
     """``copies`` sequences that each hold pieces of these ``lengths``."""
@@ -65,19 +67,20 @@ class _Stock:
                 yield from self.complements(gap - first, pieces - 1, more, first) if pieces > 1 else [more]
 
 
-def _exact_fill(stock: _Stock, opener: int, capacity: int) -> Counter | None:
-    """Lengths that fill a sequence exactly: ``opener``, further long ones while the gap is too wide, and a complement."""
+def _fill(stock: _Stock, opener: int, capacity: int, most_pieces: int, tolerance: int) -> Counter | None:
+    """The lengths for one sequence, or None if they would leave more than ``tolerance`` of it empty.
+
+    They are the ``opener``, further long ones while no complement fits, and a complement of at most ``most_pieces``.
+    """
     chosen, gap = Counter(), capacity
     while opener:
         chosen[opener] += 1
         gap -= opener
-        if not gap:
-            return chosen
-        for pieces, ways in stock.ways.items():
-            if ways[gap] and (filled := next(stock.complements(gap, pieces, chosen), None)):
+        for pieces in range(1, most_pieces + 1):
+            if stock.ways[pieces][gap] and (filled := next(stock.complements(gap, pieces, chosen), None)):
                 return filled
         opener = stock.longest(gap, chosen)
-    return None
+    return chosen if gap <= tolerance else None
 
 
 def _best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -97,15 +100,10 @@ def _best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return [pattern for gap in sorted(by_gap) for pattern in by_gap[gap] if pattern.lengths]
 
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that together hold exactly ``histogram[n]`` pieces of each length n from 1 to ``capacity``.
-
-    The longest length in stock opens a sequence, and the index supplies lengths that fill it exactly. Lengths for
-    which there are none are set aside, and packed by best fit in the end.
-    """
+def _plan(histogram: Mapping[int, int], capacity: int, tolerance: int) -> list[Pattern]:
     stock, patterns, residue = _Stock(histogram, capacity), [], {}
     while opener := stock.longest(capacity, Counter()):
-        if filled := _exact_fill(stock, opener, capacity):
+        if filled := _fill(stock, opener, capacity, 1, tolerance) or _fill(stock, opener, capacity, 3, 0):
             copies = min(int(stock.counts[length]) // each for length, each in filled.items())
             patterns.append(Pattern(tuple(sorted(filled.elements(), reverse=True)), copies))
             for length, each in filled.items():
@@ -114,3 +112,14 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
             residue[opener] = int(stock.counts[opener])
             stock.take(opener, residue[opener])
     return patterns + _best_fit(residue, capacity)
+
+
+def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Patterns that together hold exactly ``histogram[n]`` pieces of each length n from 1 to ``capacity``.
+
+    The longest length in stock opens a sequence, and the index supplies lengths that fill it exactly. Lengths for
+    which there are none are set aside, and packed by best fit in the end. Where short pieces are scarce, spending two
+    or three on a gap that one nearly fills costs sequences later, so each of the ``TOLERANCES`` is tried.
+    """
+    plans = (_plan(histogram, capacity, tolerance) for tolerance in TOLERANCES)
+    return min(plans, key=lambda patterns: sum(pattern.copies for pattern in patterns))
