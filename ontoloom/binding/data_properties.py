@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS
-from ontoloom.binding.matching import match_columns
+from ontoloom.binding.matching import best_hits
 from ontoloom.functions.text import folded
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.sequential import Rule, decide_in_order, decide_in_passes
+from ontoloom.operators.sequential import Rule, decide_in_order, first_come_pairs
+from ontoloom.storage.scratch import materialize
 
 PROPERTY_ORDER = ["label", "iri"]
 
+_CLAIMED = {"claimed_label": "array(this.label_key)", "claimed_column": "array(this.wanted_column)"}
 _CLAIM_LABEL_AND_COLUMN = Rule(
     fields="claimed_label: string, claimed_column: string, reason: string",
-    wants={"claimed_label": "array(this.label_key)", "claimed_column": "array(this.wanted_column)"},
+    wants=_CLAIMED,
+    may_hold=_CLAIMED,
     decision="""struct(this.label_key, this.wanted_column,
         case when holder.claimed_label is not null then 'DUPLICATE_PROPERTY_NAME'
              when this.obstacle is not null then this.obstacle
@@ -32,14 +35,28 @@ def property_wishes(data_properties: DataFrame, classes: DataFrame) -> DataFrame
     return skew_join(properties, context, ["ontology_id", "class_iri"]).withColumn("candidates", candidates)
 
 
-def match_properties(wishes: DataFrame, wide: bool, index: DataFrame) -> DataFrame:
-    """Add the outcome of matching each property's two candidates against its table."""
-    return match_columns(wishes, ["iri"], 2, index, wide)
+def property_hits(wishes: DataFrame, wide: bool, index: DataFrame) -> DataFrame:
+    """Add the best hits of each property's two candidates in its table."""
+    return best_hits(wishes, ["iri"], 2, index, wide)
+
+
+def _with_matched_claims(proposals: DataFrame) -> DataFrame:
+    """The rule for wide classes. Its winners are a greedy matching of labels and columns, and explain all others."""
+    turns = materialize(proposals.withColumn("turn", F.struct(*PROPERTY_ORDER)), "proposals")
+    claims = turns.where("obstacle is null").select(*CLASS, "label_key", "wanted_column", "turn")
+    winners = first_come_pairs(claims, CLASS, "label_key", "wanted_column", "turn")
+    holders = []
+    for field, value in (("claimed_label", "label_key"), ("claimed_column", "wanted_column")):
+        turns = skew_join(turns, winners.selectExpr(*CLASS, value, f"turn as {field}"), [*CLASS, value], "left")
+        holders.append(f"if({field} < turn, true, null) as {field}")
+    rule = _CLAIM_LABEL_AND_COLUMN
+    seen = turns.select(F.struct(*proposals.columns).alias("this"), F.expr(f"struct({', '.join(holders)}) as holder"))
+    return seen.selectExpr("this.*", f"inline(array(cast({rule.decision} as struct<{rule.fields}>)))")
 
 
 def _with_claims(proposals: DataFrame, wide: bool) -> DataFrame:
     if wide:
-        return decide_in_passes(proposals, CLASS, PROPERTY_ORDER, _CLAIM_LABEL_AND_COLUMN)
+        return _with_matched_claims(proposals)
     shares_label, shares_column = (
         F.count("*").over(Window.partitionBy(*CLASS, claim)) > 1 for claim in ("label_key", "wanted_column")
     )

@@ -176,13 +176,14 @@ def unresolved_counts(model: BoundModel) -> DataFrame:
 
 
 def tally_logs(skip_log: DataFrame, finding_log: DataFrame) -> DataFrame:
-    """Per ontology, the maps ``skipped_by_reason`` and ``findings_by_code``. Each has a few dozen entries at most."""
+    """Per ontology, maps of a few dozen counts: ``skipped_by_kind``, ``skipped_by_reason`` and ``findings_by_code``."""
+    of_skips = "stack(2, 'skipped_by_kind', kind, 'skipped_by_reason', kind || ':' || reason) as (tally, key)"
     entries = union_all(
-        skip_log.selectExpr("ontology_id", "'skipped_by_reason' as tally", "kind || ':' || reason as key"),
+        skip_log.selectExpr("ontology_id", of_skips),
         finding_log.selectExpr("ontology_id", "'findings_by_code' as tally", "code as key"),
     )
     as_map = "map_from_entries(sort_array(collect_list(struct(key, count)) filter (where tally = '{0}'))) as {0}"
-    tallies = (F.expr(as_map.format(name)) for name in ("skipped_by_reason", "findings_by_code"))
+    tallies = (F.expr(as_map.format(name)) for name in ("skipped_by_kind", "skipped_by_reason", "findings_by_code"))
     return entries.groupBy(entries.columns).count().groupBy("ontology_id").agg(*tallies)
 
 

@@ -16,7 +16,8 @@ from ontoloom.operators.tables import first_per_key
 _STATUS = """
     case when table is null then null
          when attempt is null or attempt.tier = 'fuzzy' and not fuzzy_columns then 'not_found'
-         when attempt.wrong_case and (attempt.tier = 'fuzzy' or first_hit = last_hit) then 'case_mismatch'
+         when attempt.wrong_case then 'case_mismatch'
+         when attempt.tier = 'case' and case_sensitive and first_hit = last_hit then 'case_mismatch'
          when first_hit != last_hit then 'ambiguous'
          else attempt.tier end"""
 
@@ -38,16 +39,18 @@ def _join_keys(spellings: Sequence[Column]) -> Column:
 
 
 def _first_attempt(candidates: Sequence[Column], column: Column) -> Column:
-    """The first attempt that hits ``column``: its ``turn``, its ``tier``, and whether in the ``wrong_case``."""
-    picky = F.col("case_sensitive")
+    """The first attempt that hits ``column``: its ``turn``, its ``tier``, and whether in the ``wrong_case``.
+
+    Only a request that is both fuzzy and case-sensitive tells hits of one attempt apart by their case.
+    """
     attempts = [
         *(("exact", name["exact"] == column["exact"], F.lit(False)) for name in candidates),
-        *(("case", name["caseless"] == column["caseless"], picky) for name in candidates),
+        *(("case", name["caseless"] == column["caseless"], F.lit(False)) for name in candidates),
         *(
             (
                 "fuzzy",
                 (F.lower(name["bare"]) == F.lower(column["bare"])) & (name["bare"] != ""),
-                picky & F.col("fuzzy_columns") & (name["bare"] != column["bare"]),
+                F.col("case_sensitive") & F.col("fuzzy_columns") & (name["bare"] != column["bare"]),
             )
             for name in candidates
         ),
@@ -59,12 +62,16 @@ def _first_attempt(candidates: Sequence[Column], column: Column) -> Column:
     return F.coalesce(*outcomes)
 
 
-def column_index(catalog: DataFrame) -> DataFrame:
+def column_index(catalog: DataFrame, named: DataFrame) -> DataFrame:
     """The catalog's distinct columns by ``table``, with their types and ``spelling``, once per join ``key``.
 
-    Of a name that a table lists twice, the first counts.
+    Only the tables that are ``named`` as a ``physical_table`` of their lakehouse, in any case, are indexed. Of a name
+    that a table lists twice, the first counts.
     """
-    columns = first_per_key(catalog.where("column_name is not null"), [*TABLE, "column_name"], ["ordinal", "data_type"])
+    wanted = named.select("lakehouse_id", folded("physical_table").alias("table_key"))
+    listed = catalog.where("column_name is not null").withColumn("table_key", folded("table_name"))
+    needed = skew_join(listed, wanted, wanted.columns, "left_semi").drop("table_key")
+    columns = first_per_key(needed, [*TABLE, "column_name"], ["ordinal", "data_type"])
     described = columns.select(
         F.struct(*TABLE).alias("table"),
         "ordinal",
@@ -76,11 +83,11 @@ def column_index(catalog: DataFrame) -> DataFrame:
     return described.withColumn("key", _join_keys([F.col("spelling")]))
 
 
-def match_columns(wishes: DataFrame, identity: Sequence[str], most: int, index: DataFrame, wide: bool) -> DataFrame:
-    """Match the ``candidates``, at ``most`` so many, of each wish against its ``table``.
+def best_hits(wishes: DataFrame, identity: Sequence[str], most: int, index: DataFrame, wide: bool) -> DataFrame:
+    """Try the ``candidates``, at ``most`` so many, of each wish against its ``table``.
 
-    ``identity`` tells the wishes of a class apart. They gain ``match_status``, the ``matched_column`` with its
-    ``matched_type`` and ``physical_type``, and for a miss the ``closest`` name; all are null without a table.
+    ``identity`` tells the wishes of a class apart. They gain the deciding ``attempt`` with its ``first_hit`` and
+    ``last_hit``.
 
     The tiers are: identical, equal but for case, and equal but for case and punctuation. The first tier with hits
     decides, through its first candidate with hits. One equi-join fetches the few columns that could match in any
@@ -102,13 +109,24 @@ def match_columns(wishes: DataFrame, identity: Sequence[str], most: int, index:
         gathered(pairs, wide)
         .withColumns({name: value.over(deciding) for name, value in summary.items()})
         .where("place = 1")
-        .withColumn("match_status", F.expr(_STATUS))
-        .selectExpr(
-            *wishes.columns,
-            "match_status",
-            "if(match_status = attempt.tier, first_hit.column_name, null) as matched_column",
-            "if(match_status = attempt.tier, first_hit.data_type, null) as matched_type",
-            "if(match_status = attempt.tier, first_hit.physical_type, null) as physical_type",
-            "if(match_status not in (attempt.tier, 'ambiguous'), first_hit.column_name, null) as closest",
-        )
+        .drop("place", "hit")
     )
+
+
+def judged(hits: DataFrame) -> DataFrame:
+    """Turn :func:`best_hits` into a ``match_status`` under each wish's switches; it is null without a table.
+
+    A match has the ``matched_column`` with its ``matched_type`` and ``physical_type``, and a miss the ``closest`` name.
+    """
+    return hits.withColumn("match_status", F.expr(_STATUS)).selectExpr(
+        "* except (attempt, first_hit, last_hit)",
+        "if(match_status = attempt.tier, first_hit.column_name, null) as matched_column",
+        "if(match_status = attempt.tier, first_hit.data_type, null) as matched_type",
+        "if(match_status = attempt.tier, first_hit.physical_type, null) as physical_type",
+        "if(match_status not in (attempt.tier, 'ambiguous'), first_hit.column_name, null) as closest",
+    )
+
+
+def match_columns(wishes: DataFrame, identity: Sequence[str], most: int, index: DataFrame, wide: bool) -> DataFrame:
+    """The :func:`judged` outcome of :func:`best_hits`."""
+    return judged(best_hits(wishes, identity, most, index, wide))

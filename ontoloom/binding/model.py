@@ -11,6 +11,7 @@ from ontoloom.binding.keys import RUN
 from ontoloom.binding.widths import ClassWidths
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import OPTION_NAMES
+from ontoloom.operators.joins import skew_join
 from ontoloom.session import concurrently
 from ontoloom.storage.stages import stage, stored_stage
 
@@ -37,8 +38,8 @@ class BoundModel:
 
     @stored_stage
     def column_index(self) -> DataFrame:
-        """The catalog's columns, prepared for matching."""
-        return matching.column_index(self.catalog)
+        """The columns of the tables that classes name, prepared for matching."""
+        return matching.column_index(self.catalog, skew_join(self.source.classes, self.runs, "ontology_id"))
 
     @stored_stage
     def classes(self) -> DataFrame:
@@ -51,16 +52,17 @@ class BoundModel:
         classes, properties = concurrently(self.spark, lambda: self.classes, lambda: self.source.data_properties)
         return ClassWidths(classes, properties, self.source.resources)
 
+    def property_hits(self, policy: str | None = None) -> DataFrame:
+        """Every data property of every run, or of those under one ``policy``, with the columns that its names hit."""
+        widths, index = concurrently(self.spark, lambda: self.widths, lambda: self.column_index)
+        classes = self.classes.where(F.col("policy") == policy) if policy else self.classes
+        wishes = data_properties.property_wishes(self.source.data_properties, classes)
+        return widths.apply(partial(data_properties.property_hits, index=index), wishes)
+
     @stage
     def matches(self) -> DataFrame:
         """Every data property with the column that its names match."""
-        widths, index, wishes = concurrently(
-            self.spark,
-            lambda: self.widths,
-            lambda: self.column_index,
-            lambda: data_properties.property_wishes(self.source.data_properties, self.classes),
-        )
-        return widths.apply(partial(data_properties.match_properties, index=index), wishes)
+        return matching.judged(self.property_hits())
 
     @stored_stage
     def data_properties(self) -> DataFrame:

@@ -25,6 +25,10 @@ _WISH = ["iri", "is_spare"]
 _SHARE_OR_OWN = Rule(
     fields="column_name: string, data_type: string, match_status: string, linked_iri: string, reason: string",
     wants={"column_name": "this.sharable", "linked_iri": "array(this.range_iri)"},
+    may_hold={
+        "column_name": "array_append(this.sharable, this.own.column_name)",
+        "linked_iri": "array(this.range_iri)",
+    },
     decision="""struct(
         coalesce(holder.column_name.column_name, this.own.column_name),
         coalesce(holder.column_name.data_type, this.own.data_type),
@@ -103,7 +107,10 @@ def _with_owner(wishes: DataFrame, properties: DataFrame, wide: bool) -> DataFra
     probes = wishes.selectExpr(
         "*", "posexplode(concat(array(physical_key), array_union(candidates, array(matched_column)))) as (place, probe)"
     )
-    found = probes.withColumn("by_column", F.col("place") > 0).join(known_as, [*CLASS, "by_column", "probe"], "left")
+    probe = [*CLASS, "by_column", "probe"]
+    if wide:
+        known_as = known_as.groupBy(probe).agg(F.min("property").alias("property"))
+    found = skew_join(probes.withColumn("by_column", F.col("place") > 0), known_as, probe, "left")
     of_wish = Window.partitionBy(*CLASS, *_WISH).orderBy("place")
     whole = of_wish.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     owns = "not is_spare and property is not null and place <= size(candidates)"

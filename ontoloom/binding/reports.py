@@ -1,11 +1,13 @@
 """Counts, comparisons and advice drawn from bound models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.binding import diagnostics
 from ontoloom.binding.keys import CLASS, RUN, TABLE
+from ontoloom.binding.matching import judged
 from ontoloom.binding.model import BoundModel
+from ontoloom.binding.widths import gathered
 from ontoloom.functions.names import normal_form
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import POLICIES, VALIDATION_SWITCHES
@@ -13,9 +15,11 @@ from ontoloom.operators.graphs import shortest_paths
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
+from ontoloom.storage.stages import stage
 
 COUNTS = """classes classes_with_table data_properties object_properties entities properties foreign_key_properties
     unmapped_properties relationships skipped findings unresolved""".split()
+FORMS_PER_SLICE = 256
 
 
 def run_counts(model: BoundModel, skips: DataFrame, findings: DataFrame) -> DataFrame:
@@ -41,6 +45,17 @@ def run_counts(model: BoundModel, skips: DataFrame, findings: DataFrame) -> Data
     return items.groupBy(*RUN).agg(*(F.count_if(name).alias(name) for name in COUNTS))
 
 
+class _PolicyModel(BoundModel):
+    """A model with a run under each of the ``POLICIES``. They all have the same hits, so those are found only once."""
+
+    @stage
+    def matches(self) -> DataFrame:
+        own = ["policy", "table", "case_sensitive", "fuzzy_columns", "skip_missing_columns"]
+        hits, source_class = self.property_hits("default").drop(*own), ["ontology_id", "class_iri"]
+        under_each = skew_join(hits, self.classes.select(*source_class, *own), source_class)
+        return self.widths.apply(gathered, judged(under_each))
+
+
 def compare_policies(source: SourceModel, catalog: DataFrame) -> DataFrame:
     """What every verifiable ontology keeps and loses under each policy. The triples are extracted only once."""
     policy = F.col("policy")
@@ -50,7 +65,7 @@ def compare_policies(source: SourceModel, catalog: DataFrame) -> DataFrame:
     }
     verifiable = source.requests.where("lakehouse_id is not null and namespace is not null")
     runs = verifiable.withColumn("policy", F.explode(F.lit(list(POLICIES)))).withColumns(switches)
-    model = BoundModel(source, catalog, runs)
+    model = _PolicyModel(source, catalog, runs)
     counts = run_counts(model, diagnostics.skips(model), diagnostics.lookup_findings(model))
     return counts.select(*RUN, "entities", "properties", "relationships", "skipped", "unresolved")
 
@@ -102,34 +117,61 @@ def version_changes(model: BoundModel) -> DataFrame:
     )
 
 
+def _letters(form: str) -> Column:
+    """One bit for each different character of a normal form."""
+    return F.expr(f"aggregate(split({form}, ''), 0L, (bits, c) -> bits | shiftleft(1L, (ascii(c) - 48) % 39))")
+
+
+def _nearest_columns(wanted: DataFrame, free: DataFrame) -> DataFrame:
+    """The ``nearest`` free column of its class for each distinct ``form`` and ``tolerance`` that has one in reach.
+
+    An edit changes the length by one at most, and brings in and takes out at most one letter. Only the forms that pass
+    both tests are compared. Those of a wide class are dealt into slices, each of which meets the columns on its own.
+    """
+    forms = wanted.select(*CLASS, "form", "tolerance").distinct()
+    slices = forms.groupBy(CLASS).agg(F.ceil(F.count("*") / FORMS_PER_SLICE).alias("slices"))
+    probes = skew_join(forms, slices, CLASS).select(
+        *forms.columns,
+        _letters("form").alias("letters"),
+        F.expr("pmod(xxhash64(form), slices) + 1 as slice"),
+        F.expr("explode(sequence(greatest(length(form) - tolerance, 1), length(form) + tolerance)) as size"),
+    )
+    columns = (
+        free.groupBy(*CLASS, normal_form("column_name").alias("column_form"))
+        .agg(F.min(F.struct("ordinal", "column_name")).alias("first"))
+        .transform(skew_join, slices, CLASS)
+        .withColumns({"size": F.length("column_form"), "column_letters": _letters("column_form")})
+        .withColumn("slice", F.expr("explode(sequence(1, slices))"))
+    )
+    return (
+        skew_join(probes, columns, [*CLASS, "slice", "size"])
+        .where("greatest(bit_count(letters & ~column_letters), bit_count(column_letters & ~letters)) <= tolerance")
+        .withColumn("distance", F.expr("levenshtein(form, column_form, tolerance)"))
+        .groupBy(forms.columns)
+        .agg(F.expr("min(if(distance >= 0, struct(distance, first.ordinal, first.column_name), null)) as nearest"))
+    )
+
+
 def suggest_columns(model: BoundModel) -> DataFrame:
     """For each property that no tier could place, the free column of its table with the smallest edit distance.
 
-    The distance may be half the label's length at most. Only the leftovers of one class meet, and only those whose
-    lengths are close enough.
+    The distance may be half the label's length at most.
     """
     matches = materialize(model.matches.where("table is not null"), "matches")
     unplaced = matches.where("match_status = 'not_found' and closest is null")
     forms = F.array_distinct(F.array(normal_form("label"), normal_form("physical_name")))
-    wanted = unplaced.select(
-        *CLASS, "iri", F.floor(F.length(normal_form("label")) / 2).alias("tolerance"), F.explode(forms).alias("form")
-    ).where("form != ''")
+    tolerance = F.floor(F.length(normal_form("label")) / 2).cast("int").alias("tolerance")
+    wanted = unplaced.select(*CLASS, "iri", tolerance, F.explode(forms).alias("form")).where("form != ''")
     free = (
         unplaced.select(*CLASS, "table")
         .distinct()
         .transform(skew_join, model.column_index, "table")
         .join(matches.selectExpr(*CLASS, "matched_column as column_name"), [*CLASS, "column_name"], "left_anti")
-        .select(*CLASS, "ordinal", "column_name", normal_form("column_name").alias("column_form"))
-        .withColumn("size", F.length("column_form"))
     )
-    sizes = F.expr("explode(sequence(greatest(length(form) - tolerance, 1), length(form) + tolerance)) as size")
     best = (
-        wanted.select("*", sizes)
-        .join(free, [*CLASS, "size"])
-        .withColumn("distance", F.levenshtein("form", "column_form"))
-        .where("distance <= tolerance")
+        skew_join(wanted, _nearest_columns(wanted, free), [*CLASS, "form", "tolerance"])
         .groupBy(*CLASS, "iri")
-        .agg(F.min(F.struct("distance", "ordinal", "column_name")).alias("best"))
+        .agg(F.min("nearest").alias("best"))
     )
     return unplaced.join(best, [*CLASS, "iri"], "left").selectExpr(
         *CLASS, "iri", "best.column_name as suggestion", "best.distance"

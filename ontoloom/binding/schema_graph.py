@@ -1,12 +1,14 @@
 """A bound model as RDF: its classes, properties and relationships, without tables and keys."""
 
+from uuid import NAMESPACE_URL
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.binding import metadata
 from ontoloom.binding.keys import RUN
 from ontoloom.binding.model import BoundModel
-from ontoloom.functions.identifiers import percent_encoded
+from ontoloom.functions.identifiers import percent_encoded, stable_id
 from ontoloom.functions.text import Text
 from ontoloom.functions.types import literal_type
 from ontoloom.operators.joins import skew_join
@@ -16,14 +18,21 @@ from ontoloom.storage.scratch import materialize
 
 # The predicates whose objects are IRIs. All others have literals.
 _LINKING_PREDICATES = ("rdf:type", "rdfs:domain", "rdfs:range")
+_BASE_PREFIX = "urn:ontology:"
+
+
+def base_by_id() -> Column:
+    """A base IRI made of the ontology's id."""
+    return F.concat(F.lit(_BASE_PREFIX), F.col("ontology_id").cast("string"))
 
 
-def _base() -> Column:
-    return F.concat(F.lit("urn:ontology:"), F.col("ontology_id").cast("string"))
+def base_by_name() -> Column:
+    """A base IRI made of the ontology's ``name``, which stays the same when its file moves."""
+    return F.concat(F.lit(_BASE_PREFIX), stable_id("name", namespace=NAMESPACE_URL))
 
 
 def _iri(name: Text) -> Column:
-    return F.concat(_base(), F.lit("#"), percent_encoded(name))
+    return F.concat(F.lit("#"), percent_encoded(name))
 
 
 def with_export_name(properties: DataFrame, model: BoundModel) -> DataFrame:
@@ -60,8 +69,11 @@ def _annotation_statements(annotations: DataFrame, subject: Column) -> DataFrame
     return annotations.select(*RUN, subject.alias("s"), F.expr("'urn:custom:' || name as p"), F.col("value").alias("o"))
 
 
-def schema_triples(model: BoundModel) -> DataFrame:
-    """The distinct triples that describe each run with at least one entity."""
+def schema_triples(model: BoundModel, base_iri: Column | None = None) -> DataFrame:
+    """The distinct triples that describe each run with at least one entity.
+
+    Their IRIs start with ``base_iri``, an expression over the request and its ``name``; by default :func:`base_by_id`.
+    """
     source = model.source
     properties, *_ = concurrently(
         model.spark,
@@ -76,7 +88,7 @@ def schema_triples(model: BoundModel) -> DataFrame:
     )
 
     triples = union_all(
-        _statements(ontologies, _base(), {"rdf:type": F.lit("owl:Ontology"), "rdfs:label": "model_name"}),
+        _statements(ontologies, F.lit(""), {"rdf:type": F.lit("owl:Ontology"), "rdfs:label": "model_name"}),
         _statements(
             entities,
             _iri("entity"),
@@ -111,8 +123,18 @@ def schema_triples(model: BoundModel) -> DataFrame:
         _annotation_statements(metadata.entity_annotations(model), _iri("entity")),
         _annotation_statements(annotated, _iri("export_name")),
     )
-    kind = F.when(F.col("p").isin(*_LINKING_PREDICATES), "iri").otherwise("literal")
-    return triples.where("o is not null").distinct().withColumn("o_kind", kind)
+    relative, base = triples.where("o is not null").distinct(), base_by_id()
+    if base_iri is not None:
+        bases = source.headers.select("ontology_id", base_iri.alias("base"))
+        relative, base = skew_join(relative, bases, "ontology_id"), F.col("base")
+    is_link = F.col("p").isin(*_LINKING_PREDICATES)
+    return relative.select(
+        *RUN,
+        F.concat(base, "s").alias("s"),
+        "p",
+        F.when(is_link & F.col("o").startswith("#"), F.concat(base, "o")).otherwise(F.col("o")).alias("o"),
+        F.when(is_link, "iri").otherwise("literal").alias("o_kind"),
+    )
 
 
 def graph_sizes(triples: DataFrame) -> DataFrame:

@@ -1,21 +1,24 @@
 """The command line: one command per job."""
 
 import argparse
+import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ontoloom.ontology.options import POLICIES, BindOptions
-from ontoloom.plans import convert, convert_files, deploy, harvest
-from ontoloom.publishing.rendering import DEFAULT_SOURCE
+from ontoloom.plans import convert, convert_files, deploy, harvest, republish
+from ontoloom.publishing.rendering import LAKE_SOURCE, DataSource
 from ontoloom.publishing.store import ItemStore, Workspaces
 from ontoloom.queries import all_queries
+from ontoloom.queries.conversions import identities, model_tables
 from ontoloom.session import build_session
-from ontoloom.sources import folders
+from ontoloom.sources import catalog_exports, folders
 from ontoloom.sources.tables import Tables
 
-_MODEL_TABLES = ("ontologies", "triples", "catalog_columns")
+_SUCCESSES = ("created", "updated", "superseded", "restored")
 
 
 def _tally(report: DataFrame, column: str) -> dict:
@@ -32,25 +35,39 @@ def _worst_exit_code(report: DataFrame) -> int:
 
 
 def _publication_exit_code(outcomes: DataFrame) -> int:
-    held_back = _tally(outcomes, "outcome").keys() - {"created", "updated", "superseded"}
+    held_back = _tally(outcomes, "outcome").keys() - set(_SUCCESSES)
+    if "refused" in held_back:
+        for build in outcomes.where("outcome = 'refused'").toLocalIterator():
+            print(f"build {build.build_id} is refused as {build.refusal}", file=sys.stderr)
     return convert.EXIT_FAILED if held_back else convert.EXIT_OK
 
 
-def _outputs(spark: SparkSession, args: argparse.Namespace) -> convert.Outputs:
+def _pairs(settings: Sequence[str]) -> dict[str, str]:
+    return dict(setting.partition("=")[::2] for setting in settings)
+
+
+def _source(args: argparse.Namespace) -> DataSource | None:
+    return DataSource(args.storage_url, args.pinned_at, args.source_formula) if args.storage_url else None
+
+
+def _outputs(args: argparse.Namespace, tables: Tables | None) -> convert.Outputs:
     return convert.Outputs(
         bindings=args.only != "schema",
         schema=args.only != "bindings",
         full_iris=args.full_iris,
-        lakehouses=spark.read.parquet(args.definitions) if args.definitions else None,
-        source_formula=args.source,
+        turtle=args.turtle,
+        base_iri=F.lit(args.base_iri) if args.base_iri else None,
+        full_reports=args.full_reports,
+        source=_source(args),
+        identities=identities(tables) if tables and args.storage_url else None,
     )
 
 
 def _builds(tables: Tables, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     if args.builds is None:
         return tables["definitions"].where("stage = 'build'"), tables["definition_files"]
-    wishes = {name: getattr(args, name) for name in ("folder", "create_folder", "update_existing", "force")}
-    return deploy.read_builds(tables.spark, args.builds, **wishes)
+    wishes = ("name", "description", "folder", "folder_id", "create_folder", "update_existing", "force")
+    return deploy.read_builds(tables.spark, args.builds, **{name: getattr(args, name) for name in wishes})
 
 
 def _live(tables: Tables) -> Workspaces:
@@ -62,42 +79,40 @@ def _live(tables: Tables) -> Workspaces:
 def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
     """Convert the ontologies in a folder of tables, each under its own options."""
     tables = Tables(spark, args.tables)
-    return _worst_exit_code(
-        convert.convert(*(tables[name] for name in _MODEL_TABLES), args.output, _outputs(spark, args))
-    )
+    return _worst_exit_code(convert.convert(*model_tables(tables), args.output, _outputs(args, tables)))
 
 
 def _convert_files(spark: SparkSession, args: argparse.Namespace) -> int:
     """Convert the ontology files in ONTOLOGIES/LAKEHOUSE_ID/, all under the same options."""
     given = {option.name: getattr(args, option.name) for option in fields(BindOptions)}
-    job = BindOptions(**given | dict.fromkeys(POLICIES[args.policy], True)), args.output, _outputs(spark, args)
+    options = BindOptions(**given | dict.fromkeys(POLICIES[args.policy], True))
+    outputs = _outputs(args, Tables(spark, args.tables) if args.tables else None)
+    job, against, stated = convert_files.convert_unchecked, [], None
     if args.exports:
-        return _worst_exit_code(convert_files.convert_folders(spark, args.ontologies, args.exports, *job))
+        job, against = convert_files.convert_with_exports, [folders.read_catalog_files(spark, args.exports)]
+        stated = catalog_exports.newest_identities(*against)
+    elif args.snapshots:
+        catalog, stated = harvest.read_harvest(spark, args.snapshots)
+        job, against = convert_files.convert_with_catalog, [catalog]
+    elif args.storage:
+        job, against = convert_files.convert_with_storage, [spark.read.parquet(args.storage[0]), args.storage[1]]
+    if outputs.identities is None and stated is not None:
+        outputs = replace(outputs, identities=convert_files.deployable_identities(stated, _pairs(args.identity)))
     files = folders.read_ontology_files(spark, args.ontologies)
-    if args.snapshots:
-        catalog = harvest.read_harvest(spark, args.snapshots)
-        return _worst_exit_code(convert_files.convert_with_catalog(files, catalog, *job))
-    if args.storage:
-        lakehouses, storage = args.storage
-        lake = spark.read.parquet(lakehouses), folders.read_lake_files(spark, storage)
-        return _worst_exit_code(convert_files.convert_with_storage(files, *lake, *job))
-    return _worst_exit_code(convert_files.convert_unchecked(files, *job))
+    return _worst_exit_code(job(files, *against, options, args.output, outputs))
 
 
 def _render(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write each bound ontology as a folder of definition files."""
     tables = Tables(spark, args.tables)
-    written = convert.render_definitions(
-        *(tables[name] for name in _MODEL_TABLES), tables["lakehouses"], args.output, args.source
-    )
+    written = convert.render_definitions(*model_tables(tables), identities(tables), _source(args), args.output)
     print(f"files: {written.count()}")
     return convert.EXIT_OK
 
 
 def _harvest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Read the catalogs of the LAKEHOUSES, a Parquet table, from the Delta logs in STORAGE/LAKEHOUSE_ID/."""
-    lake = spark.read.parquet(args.lakehouses), folders.read_lake_files(spark, args.storage)
-    catalog = harvest.harvest(*lake, args.output, args.schemas, args.tables)
+    catalog = harvest.harvest(spark.read.parquet(args.lakehouses), args.storage, args.output, args.schemas, args.tables)
     _tally(catalog.selectExpr("coalesce(error, 'read') as columns"), "columns")
     return convert.EXIT_OK
 
@@ -118,8 +133,19 @@ def _deploy(spark: SparkSession, args: argparse.Namespace) -> int:
 def _release(spark: SparkSession, args: argparse.Namespace) -> int:
     """Convert the ontologies and publish those without unresolved bindings to a store."""
     tables = Tables(spark, args.tables)
-    inputs = *(tables[name] for name in _MODEL_TABLES), tables["lakehouses"], _live(tables)
-    return _publication_exit_code(deploy.convert_and_publish(*inputs, ItemStore(spark, args.store), args.source))
+    inputs = *model_tables(tables), identities(tables), _source(args), _live(tables)
+    return _publication_exit_code(deploy.convert_and_publish(*inputs, ItemStore(spark, args.store)))
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish definitions again as new items, with the names, descriptions and folder ids in the table REQUESTS."""
+    live, requests = _live(Tables(spark, args.tables)), spark.read.parquet(args.requests)
+    return _publication_exit_code(republish.promote(requests, live.files, live, ItemStore(spark, args.store)))
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Restore the items that the deployment VERSION, such as v000002, replaced."""
+    return _publication_exit_code(republish.roll_back(ItemStore(spark, args.store), args.version))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -158,11 +184,15 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--exports", help="check against the catalog exports in EXPORTS/LAKEHOUSE_ID/")
     catalog.add_argument("--snapshots", help="check against the output of a harvest")
     catalog.add_argument("--storage", nargs=2, metavar=("LAKEHOUSES", "STORAGE"), help="check against Delta logs")
+    from_files.add_argument("--tables", help="take the lakehouses and workspaces from here and not from snapshots")
+    from_files.add_argument("--identity", action="append", default=[], metavar="PART=VALUE", help="overrides snapshots")
     _add_bind_options(from_files)
     for converting in (from_tables, from_files):
         converting.add_argument("--only", choices=("bindings", "schema"), help="write just one of the two")
         converting.add_argument("--full-iris", action="store_true", help="spell out rdf:type and the like")
-        converting.add_argument("--definitions", metavar="LAKEHOUSES", help="also write deployable definitions")
+        converting.add_argument("--turtle", action="store_true", help="write the schema as Turtle")
+        converting.add_argument("--base-iri", help="what the IRIs in the schema start with")
+        converting.add_argument("--full-reports", action=argparse.BooleanOptionalAction, default=True)
 
     harvesting = command("harvest", _harvest, "lakehouses", "storage", "output")
     harvesting.add_argument("--schemas", nargs="+", default=(), metavar="NAME", help="leave out other schemas")
@@ -174,14 +204,24 @@ def _parser() -> argparse.ArgumentParser:
     for publishing in (previewing, deploying):
         built = publishing.add_argument_group("to take the builds from a conversion's output instead of TABLES")
         built.add_argument("--builds", help="that output")
-        built.add_argument("--folder", help="the workspace folder to put the items in")
+        built.add_argument("--name", help="the name to publish under")
+        built.add_argument("--description", help="the description of the items")
+        built.add_argument("--folder", help="the path of the workspace folder to put the items in")
+        built.add_argument("--folder-id", type=int, help="or its id")
         built.add_argument("--create-folder", action="store_true", help="create its missing levels")
         built.add_argument("--update-existing", action="store_true", help="replace items of the same name")
         built.add_argument("--force", action="store_true", help="accept unresolved bindings and edited files")
 
     writing, releasing = command("render", _render, "tables", "output"), command("release", _release, "tables", "store")
     for rendering in (from_tables, from_files, writing, releasing):
-        rendering.add_argument("--source", default=DEFAULT_SOURCE, help="the formula that opens a lakehouse")
+        source = rendering.add_argument_group("the data source of definitions; a conversion writes them if it has one")
+        required = rendering in (writing, releasing)
+        source.add_argument("--storage-url", required=required, help="for workspaces that don't have their own")
+        source.add_argument("--pinned-at", help="the time to note for the bindings")
+        source.add_argument("--source-formula", default=LAKE_SOURCE, help="the formula that opens a lakehouse")
+
+    command("promote", _promote, "tables", "requests", "store")
+    command("rollback", _roll_back, "store", "version")
 
     querying = command("query", _query, "tables")
     querying.add_argument("name", metavar="NAME", choices=all_queries(), help="one of: %(choices)s")
@@ -192,5 +232,4 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
-    settings = dict(setting.partition("=")[::2] for setting in args.conf)
-    return args.run(SparkSession.getActiveSession() or build_session("ontoloom", settings), args)
+    return args.run(SparkSession.getActiveSession() or build_session("ontoloom", _pairs(args.conf)), args)

@@ -12,9 +12,9 @@ ID_NAMESPACE = uuid.UUID("6f1d7c62-6a3e-4e8e-9a43-0b1c5b7e2f10")
 ID_SEPARATOR = "\x1f"
 
 
-def stable_id(*parts: Text) -> Column:
+def stable_id(*parts: Text, namespace: uuid.UUID = ID_NAMESPACE) -> Column:
     """The version 5 UUID (RFC 9562) of the given texts."""
-    digest = F.sha1(F.concat(F.lit(ID_NAMESPACE.bytes), F.concat_ws(ID_SEPARATOR, *parts).cast("binary")))
+    digest = F.sha1(F.concat(F.lit(namespace.bytes), F.concat_ws(ID_SEPARATOR, *parts).cast("binary")))
     variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab" * 4)
     return F.regexp_replace(F.overlay(digest, variant, 17, 1), "(.{8})(.{4}).(.{3})(.{4})(.{12}).*", "$1-$2-5$3-$4-$5")
 

@@ -20,6 +20,7 @@ class Entity:
     """An entity bound to a ``table``. ``properties`` maps each property's name to its column.
 
     If the table is a feed of row versions, ``version_order`` names the columns by which the newest is found.
+    ``types`` has the logical type of each column, for jobs that can't look at the table.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Entity:
     key: str
     properties: Mapping[str, str] = field(default_factory=dict)
     version_order: tuple[str, ...] = ()
+    types: Mapping[str, str] = field(default_factory=dict)
 
     def current_rows(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The key and the given ``columns`` of each instance, from its newest row. Rows without a key are left out."""

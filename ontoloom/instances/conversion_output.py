@@ -29,9 +29,11 @@ class ConversionOutput:
         found = self._entities.where(F.col("entity") == name).first()
         if found is None:
             raise KeyError(f"no entity {name} was bound")
-        properties = self._properties.where((F.col("entity") == name) & F.col("exposed")).select("name", "column_name")
+        columns = self._properties.where(F.col("entity") == name).collect()
+        properties = dict(sorted((each.name, each.column_name) for each in columns if each.exposed))
         table = f"{quoted(found.table_schema)}.{quoted(found.table_name)}"
-        return Entity(name, table, found.key_column, dict(sorted(properties.collect())))
+        types = {each.column_name: each.data_type for each in columns}
+        return Entity(name, table, found.key_column, properties, types=types)
 
     def relationship(self, name: str) -> Relationship:
         """The relationship with both its entities. Raises ``KeyError`` if there is none."""

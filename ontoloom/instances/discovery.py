@@ -1,4 +1,4 @@
-"""Estimates that propose the keys and foreign keys that an ontology doesn't declare, without shuffling the tables."""
+"""Measures that propose the keys and foreign keys that an ontology doesn't declare."""
 
 from collections.abc import Sequence
 
@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from ontoloom.functions.types import KEY_TYPES, SPARK_TYPES, logical_type_of
 from ontoloom.instances.bindings import Entity, TableSource
 from ontoloom.operators.tables import column, union_all
-from ontoloom.storage.scratch import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
-# A share measured on this many values has a standard error of 0.005 at most.
-SAMPLE_SIZE = 10_000
 MIN_CONTAINMENT = 0.8
 
 
@@ -47,43 +44,36 @@ def key_candidates(tables: TableSource, names: Sequence[str]) -> DataFrame:
     return statistics.withColumn("uniqueness", F.expr("try_divide(least(distinct_estimate, row_count), row_count)"))
 
 
-def _sample_of_values(rows: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Per ``source_column``, a sample of its distinct values: about ``SAMPLE_SIZE`` with the smallest ``hash``."""
-    # One row per column of the table.
-    estimates = dict(_column_statistics(rows).select("column_name", "distinct_estimate").collect())
+def _containment(rows: DataFrame, names: list[str], keys: DataFrame, key: str, logical: str) -> DataFrame:
+    """Per ``source_column`` in ``names``, the share of its distinct values that are among the ``keys``."""
 
-    def sampled(name: str) -> Column:
-        share = SAMPLE_SIZE / max(estimates[name], 1)
-        value = _hashed(name, types[name])
-        return F.struct(F.lit(name).alias("source_column"), F.when(value / 2.0**64 + 0.5 <= share, value).alias("hash"))
+    def values(table: DataFrame, columns: dict[str, int]) -> DataFrame:
+        pairs = (F.struct(column(name).cast(SPARK_TYPES[logical]), F.lit(place)) for name, place in columns.items())
+        return table.select(F.inline(F.array(*pairs)).alias("value", "place")).where("value is not null")
 
-    return materialize(rows.select(F.inline(F.array(*map(sampled, types)))).dropna().distinct(), "value-sample")
+    places = {name: place for place, name in enumerate(names)}
+    found_in = [F.bool_or(F.col("place") == place).alias(f"in_{place}") for place in range(len(names) + 1)]
+    distinct = values(rows, places).union(values(keys, {key: len(names)})).groupBy("value").agg(*found_in)
+    shares = (
+        F.struct(F.lit(name), F.lit(key), F.expr(f"avg(int(in_{len(names)})) filter (where in_{place})"))
+        for name, place in places.items()
+    )
+    return distinct.agg(F.array(*shares).alias("shares")).select(
+        F.inline("shares").alias("source_column", "target_column", "containment")
+    )
 
 
 def foreign_key_candidates(tables: TableSource, source: Entity, targets: Sequence[Entity]) -> DataFrame:
     """For each column of ``source`` and each target key of its type, the share of its values that the key contains.
 
-    The share is measured on a sample of the column's distinct values, which is looked up in the whole key. Unlike
-    intersecting two sketches, this stays accurate when a column has far fewer values than the key; a column with few
-    values is measured exactly.
+    The share is exact. All columns of a type are measured in one shuffle, which each task enters with distinct values.
     """
     rows = tables[source.table]
     types = {name: logical for name, logical in _key_like_columns(rows).items() if name != source.key}
-    sample = _sample_of_values(rows, types)
-
-    def containment(target: Entity) -> DataFrame:
+    measured = [rows.sparkSession.sql("select '' as source_column, '' as target_column, 0d as containment limit 0")]
+    for target in targets:
         logical = _key_like_columns(tables[target.table])[target.key]
-        names = [name for name in types if types[name] == logical]
-        keys = tables[target.table].select(_hashed(target.key, logical).alias("hash"), F.lit(1).alias("found"))
-        # Spark finds the sample small enough to broadcast, and then applies it before shuffling any keys.
-        contained = keys.distinct().join(sample, "hash", "left_semi")
-        values = sample.where(F.col("source_column").isin(names)).join(contained, "hash", "left").fillna({"found": 0})
-        listed = F.explode(F.lit(names).cast("array<string>")).alias("source_column")
-        return (
-            union_all(values, rows.sparkSession.range(1).select(listed))
-            .groupBy("source_column")
-            .agg(F.lit(target.key).alias("target_column"), F.avg("found").alias("containment"))
-        )
-
+        if names := [name for name in types if types[name] == logical]:
+            measured.append(_containment(rows, names, tables[target.table], target.key, logical))
     proposed = F.coalesce(F.col("containment") >= MIN_CONTAINMENT, F.lit(False))
-    return union_all(*map(containment, targets)).withColumn("proposed", proposed)
+    return union_all(*measured).withColumn("proposed", proposed)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.functions.identifiers import percent_decoded
-from ontoloom.functions.types import LITERAL_TYPES, SPARK_TYPES, logical_type_of
+from ontoloom.functions.text import message
+from ontoloom.functions.types import LITERAL_TYPES, SPARK_TYPES
 from ontoloom.instances.bindings import Entity, Relationship, TableSource
 from ontoloom.instances.entities import instance_iri, namespace_of, property_types
 from ontoloom.operators.joins import skew_join
@@ -24,10 +25,6 @@ def _lexical_form(value: Column, logical: str) -> Column:
     return value.cast("string")
 
 
-def _key_in(iri: Column) -> Column:
-    return percent_decoded(F.substring_index(iri, "/", -1))
-
-
 @dataclass(frozen=True)
 class InstanceGraph:
     """The mapping between the rows of an ``entity`` of a ``model``, with its ``relationships``, and triples."""
@@ -75,20 +72,33 @@ class InstanceGraph:
         )
         return union_all(own.where("o is not null"), *map(links, self.relationships))
 
-    def to_rows(self, triples: DataFrame, like: DataFrame) -> DataFrame:
-        """The instances in ``triples``, with the column names and logical types of the bound table ``like``."""
+    def to_rows(self, triples: DataFrame) -> DataFrame:
+        """The instances in ``triples`` alone, with the columns that the entity has ``types`` for.
+
+        A literal is read as its datatype says, and fails the job if that isn't the datatype of its column. Keys are
+        taken from IRIs, which have no datatype, so they get the type of their entity's key.
+        """
+        entity = self.entity
 
-        def stated(name: str) -> Column:
-            return F.min(F.when(F.col("p") == self._iri(name), F.col("o")))
+        def stated(name: str, value: Column) -> Column:
+            return F.min(F.when(F.col("p") == self._iri(name), value))
 
-        texts = {
-            self.entity.key: _key_in(F.col("s")),
-            **{source: stated(name) for name, source in self.entity.properties.items()},
-            **{each.from_column: _key_in(stated(each.name)) for each in self.relationships},
+        def key_of(owner: Entity, iri: str) -> Column:
+            return percent_decoded(F.substring_index(iri, "/", -1)).cast(SPARK_TYPES[owner.types[owner.key]])
+
+        def literal(logical: str) -> Column:
+            wrong = message(f"{{}} has {{}} as {{}} instead of {LITERAL_TYPES[logical]}", "s", "p", "datatype")
+            typed = F.when(F.col("datatype") == LITERAL_TYPES[logical], F.col("o").cast(SPARK_TYPES[logical]))
+            return typed.otherwise(F.raise_error(wrong))
+
+        typed_properties = {name: source for name, source in entity.properties.items() if source in entity.types}
+        values = {
+            entity.key: F.min(F.when(F.col("is_typing"), key_of(entity, "s"))),
+            **{source: stated(name, literal(entity.types[source])) for name, source in typed_properties.items()},
+            **{each.from_column: stated(each.name, key_of(each.target, "o")) for each in self.relationships},
         }
-        types = {name: logical_type_of(like.schema[name].dataType) for name in texts}
-        is_instance = F.bool_or((F.col("p") == "rdf:type") & (F.col("o") == self._iri(self.entity.name)))
-        row = F.struct(
-            *(text.cast(SPARK_TYPES[types[name]]).alias(name) for name, text in texts.items() if types[name])
-        )
-        return triples.groupBy("s").agg(F.when(is_instance, row).alias("row")).where("row is not null").select("row.*")
+        own = triples.where(F.col("s").startswith(f"{self._iri(entity.name)}/"))
+        subjects = own.withColumn("is_typing", (F.col("p") == "rdf:type") & (F.col("o") == self._iri(entity.name)))
+        row = F.struct(*(value.alias(name) for name, value in values.items()))
+        instances = subjects.groupBy("s").agg(F.when(F.bool_or("is_typing"), row).alias("row"))
+        return instances.where("row is not null").select("row.*")

@@ -1,17 +1,38 @@
 """SHA-256 digests of groups of rows."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
-from itertools import groupby, repeat
-from operator import add
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontoloom.operators.tables import expand_rows
+from ontoloom.operators.tables import expand_batches, sorted_by_group
 
 EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
+_ROWS_AT_ONCE = 10_000
+
+
+def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each key of a sorted batch with its rows."""
+    changes = reduce(pc.or_, (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys))
+    for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+        yield tuple(batch[key][start].as_py() for key in keys), batch[start:end]
+
+
+def _buffers(contents: pa.Array, copies: np.ndarray) -> Iterator[pa.Buffer]:
+    """The ``contents`` end to end, each as often as its ``copies``, in buffers of a bounded number of rows."""
+    ends = np.cumsum(copies)
+    for first in range(0, ends[-1], _ROWS_AT_ONCE):
+        rows = contents.take(np.searchsorted(ends, np.arange(first, min(first + _ROWS_AT_ONCE, ends[-1])), "right"))
+        yield rows.buffers()[2][: rows.total_values_length]
+
 
 def ordered_digest(
     rows: DataFrame,
@@ -21,20 +42,20 @@ def ordered_digest(
     totals: Mapping[str, Column],
     copies: Column | int = 1,
 ) -> DataFrame:
-    """Per key: the ``sha256`` of all ``content`` in ``order``, each taken ``copies`` times, and the given ``totals``.
+    """Per non-null key: the ``sha256`` of all ``content`` in ``order``, each ``copies`` times, and the ``totals``.
 
     SHA-256 can't be split, but it can be streamed: Spark sorts each group, spilling if it must, and the digest reads
-    it row by row in constant memory.
+    it one Arrow buffer at a time.
     """
-    width = len(keys)
-
-    def digest_groups(sorted_rows):
-        for key, members in groupby(sorted_rows, key=lambda row: row[:width]):
-            digest, sums = hashlib.sha256(), repeat(0)
-            for data, times, *amounts in (row[width:] for row in members):
-                sums = list(map(add, sums, amounts))
-                for copy in repeat(data, times):
-                    digest.update(copy)
+    summed = list(totals)
+
+    def digest_groups(batches):
+        for key, runs in groupby((run for batch in batches for run in _runs(batch, keys)), itemgetter(0)):
+            digest, sums = hashlib.sha256(), np.zeros(len(summed), np.int64)
+            for _, run in runs:
+                sums += np.array([run[name].to_numpy().sum() for name in summed], np.int64)
+                for buffer in _buffers(run["_content"], run["_copies"].to_numpy()):
+                    digest.update(buffer)
             yield *key, digest.hexdigest(), *sums
 
     pieces = rows.select(
@@ -44,9 +65,9 @@ def ordered_digest(
         F.lit(copies).alias("_copies"),
         *(amount.alias(name) for name, amount in totals.items()),
     )
-    in_order = pieces.repartition(*keys).sortWithinPartitions(*keys, "_order").drop("_order")
+    in_order = sorted_by_group(pieces, keys, "_order").drop("_order")
     fields = [rows.select(*keys).schema.toDDL(), "sha256 string", *(f"{name} long" for name in totals)]
-    return expand_rows(in_order, digest_groups, ", ".join(fields))
+    return expand_batches(in_order, digest_groups, ", ".join(fields))
 
 
 def unordered_digest(rows: DataFrame, keys: Sequence[str], content: Column) -> DataFrame:

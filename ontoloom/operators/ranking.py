@@ -11,6 +11,8 @@ from ontoloom.storage.scratch import materialize
 def running_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str], counted: Column, name: str) -> DataFrame:
     """Add column ``name``: how many rows of the group, up to and including this one, satisfy ``counted``.
 
+    If ``counted`` is a number, a row counts that many times.
+
     A window over ``keys`` would give each group to a single task. Here the rows are cut into ranges of similar
     size, each range counts its own rows, and the totals of the group's earlier ranges are added.
     """

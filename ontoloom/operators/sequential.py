@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontoloom.operators.graphs import connected_components
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.tables import first_per_key, union_all
+from ontoloom.operators.tables import expand_rows, first_per_key, sorted_by_group, union_all
 from ontoloom.storage.scratch import materialize
 
 
@@ -18,11 +21,12 @@ class Rule:
     A decision is a struct of ``fields``. One of them is ``reason``; while that is null, the decision holds the values
     in its other fields. ``wants`` gives for some fields the SQL array of the values that the row ``this`` is after.
     The SQL ``decision`` sees ``this`` and ``holder``, which has for each such field the first earlier decision that
-    holds one of those values, or null.
+    holds one of those values, or null. ``may_hold`` gives for the same fields the values that the row can come to hold.
     """
 
     fields: str
     wants: Mapping[str, str]
+    may_hold: Mapping[str, str]
     decision: str
 
 
@@ -57,59 +61,78 @@ def decide_in_order(rows: DataFrame, rivals: Sequence[str], order: Sequence[str]
 def decide_in_passes(rows: DataFrame, rivals: Sequence[str], order: Sequence[str], rule: Rule) -> DataFrame:
     """The same as :func:`decide_in_order`, for groups of any size.
 
-    Each pass decides on all rows at once, looking up the holders among the decisions of the pass before. A row is
-    right once the earlier rows it depends on are, so the decisions stop changing, after as many passes as the longest
-    chain of dependent rows is long.
+    A row can be decided once no undecided row is the first in line for a value that it wants. Each pass decides all
+    such rows and sets them aside, so it works only on those that are still contested.
     """
-    decide = f"cast({rule.decision} as struct<{rule.fields}>)"
-    wanted = ", ".join(f"'{field}', {values}" for field, values in rule.wants.items())
-    held = ", ".join(f"'{field}', decision.{field}" for field in rule.wants)
+    claim = [*rivals, "field", "value"]
+
+    def claims(state: DataFrame, values: Mapping[str, str], *columns: str) -> DataFrame:
+        arrays = ", ".join(f"'{field}', {array}" for field, array in values.items())
+        by_field = state.selectExpr(*rivals, *columns, f"explode(map({arrays})) as (field, value)")
+        return by_field.withColumn("value", F.explode_outer("value"))
+
     holders = ", ".join(
         f"min(if(field = '{field}' and first.turn < turn, first, null)).decision as {field}" for field in rule.wants
     )
-    undecided = f"cast(null as struct<{rule.fields}>) as decision"
-    state = rows.selectExpr(*rivals, f"struct({', '.join(order)}) as turn", "struct(*) as this", undecided)
-    state = materialize(state, "decisions")
+    held = {field: f"array(decision.{field})" for field in rule.wants}
+    undecided, in_line = f"cast(null as struct<{rule.fields}>) as decision", "struct(turn, decision) as first"
+    waiting = rows.selectExpr(*rivals, f"struct({', '.join(order)}) as turn", "struct(*) as this", undecided)
+    waiting, settled, holdings = materialize(waiting, "decisions"), [], []
     while True:
-        first_holders = (
-            state.where("decision.reason is null")
-            .selectExpr(*rivals, "struct(turn, decision) as holding", f"explode(map({held})) as (field, value)")
-            .groupBy(*rivals, "field", "value")
-            .agg(F.min("holding").alias("first"))
-        )
+        queues = union_all(claims(waiting, rule.may_hold, in_line), *holdings)
+        firsts = queues.groupBy(claim).agg(F.min("first").alias("first"))
         found = (
-            state.selectExpr(*rivals, "turn", f"explode(map({wanted})) as (field, wanted)")
-            .withColumn("value", F.explode_outer("wanted"))
-            .transform(skew_join, first_holders, [*rivals, "field", "value"], "left")
+            skew_join(claims(waiting, rule.wants, "turn"), firsts, claim, "left")
             .groupBy(*rivals, "turn")
-            .agg(F.expr(f"struct({holders}) as holder"))
+            .agg(
+                F.expr(f"struct({holders}) as holder"),
+                F.expr("bool_or(first.turn < turn and first.decision is null) as waits"),
+            )
         )
-        revised = state.join(found, [*rivals, "turn"]).selectExpr(
-            *rivals, "turn", "this", "decision as former", f"{decide} as decision"
-        )
-        state = materialize(revised, "decisions")
-        if state.where("decision is distinct from former").isEmpty():
-            return state.select("this.*", "decision.*")
+        decision = f"if(waits, null, cast({rule.decision} as struct<{rule.fields}>)) as decision"
+        state = waiting.join(found, [*rivals, "turn"]).selectExpr(*rivals, "turn", "this", decision)
+        state = materialize(state, "decisions")
+        settled.append(state.where("decision is not null"))
+        holdings.append(claims(settled[-1].where("decision.reason is null"), held, in_line))
+        waiting = state.where("decision is null")
+        if waiting.isEmpty():
+            return union_all(*settled).select("this.*", "decision.*")
+
+
+def _settled_by_component(claims: DataFrame, scope: Sequence[str], left: str, right: str, turn: str) -> DataFrame:
+    """Greedy matching within each group of claims that conflict, directly or through others, in one sorted pass."""
+
+    def settle(sorted_claims):
+        for _, conflicting in groupby(sorted_claims, itemgetter(0)):
+            taken = set()
+            for _, *values in conflicting:
+                if taken.isdisjoint(values):
+                    taken.update(values)
+                    yield tuple(values)
+
+    ends = {"node": F.to_json(F.struct(*scope, left)), "neighbour": F.to_json(F.struct(*scope, right))}
+    links = claims.withColumns(ends)
+    grouped = skew_join(links, connected_components(links.select("node").distinct(), links, []), "node")
+    in_order = sorted_by_group(grouped, ["component"], turn).select("component", *ends)
+    granted = expand_rows(in_order, settle, "node string, neighbour string")
+    return materialize(links.join(granted, list(ends), "left_semi").drop(*ends), "granted-claims")
 
 
 def first_come_pairs(claims: DataFrame, scope: Sequence[str], left: str, right: str, turn: str) -> DataFrame:
     """The claims that succeed when, in order of ``turn``, each takes its two values unless one is taken already.
 
-    This is the greedy matching, computed in parallel (Blelloch, Fineman and Shun, 2012): a claim that is first in
-    line for both its values succeeds whatever happens elsewhere, and defeats all others for either value. Each
-    pass settles those claims in every scope at once; few passes are needed unless conflicts form long chains.
+    A claim that is first in line for both its values succeeds whatever happens elsewhere, and defeats all others for
+    either value (Blelloch, Fineman and Shun, 2012). That settles nearly all in parallel, hot values included. What is
+    left are chains of conflicts, each of which is walked once, however long it is.
     """
-    open_claims = materialize(first_per_key(claims, [*scope, left, right], [turn]), "claims")
-    granted = []
-    while True:
-        winners = open_claims
-        for side in (left, right):
-            first_in_line = open_claims.groupBy(*scope, side).agg(F.min(turn).alias(turn))
-            winners = winners.join(first_in_line, [*scope, side, turn], "left_semi")
-        winners = materialize(winners, "granted-claims")
-        granted.append(winners)
-        for side in (left, right):
-            open_claims = skew_join(open_claims, winners, [*scope, side], "left_anti")
-        open_claims = materialize(open_claims, "claims")
-        if open_claims.isEmpty():
-            return union_all(*granted).select(*claims.columns)
+    winners = open_claims = materialize(first_per_key(claims, [*scope, left, right], [turn]), "claims")
+    for side in (left, right):
+        first_in_line = open_claims.groupBy(*scope, side).agg(F.min(turn).alias(turn))
+        winners = winners.join(first_in_line, [*scope, side, turn], "left_semi")
+    winners = materialize(winners, "granted-claims")
+    for side in (left, right):
+        open_claims = skew_join(open_claims, winners, [*scope, side], "left_anti")
+    open_claims = materialize(open_claims, "claims")
+    if not open_claims.isEmpty():
+        winners = union_all(winners, _settled_by_component(open_claims, scope, left, right, turn))
+    return winners.select(*claims.columns)

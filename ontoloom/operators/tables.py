@@ -18,6 +18,12 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def with_defaults(rows: DataFrame, **optional: str) -> DataFrame:
+    """``rows`` with a null column of the given type for each of the ``optional`` columns that it lacks."""
+    present = rows.columns
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in present})
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = pick(F.struct(*map(column, others)), F.struct(*order)).alias("_chosen")
@@ -44,6 +50,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def sorted_by_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """``rows`` with each group in one partition and in ``order``, for a function that streams through the groups.
+
+    Spark drops a repartition by the plain keys after a join on them. If it then turns that join into a broadcast, the
+    groups end up scattered, since it can't know that the function needs them whole. A hash of the keys prevents that.
+    """
+    return rows.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
+
+
 def _size(value: object) -> int:
     """About how many bytes a value takes in a batch."""
     if isinstance(value, str | bytes):
@@ -69,13 +84,20 @@ def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield from zip(*(values.to_pylist() for values in batch.slice(first, step).columns))
 
 
-def expand_rows(rows: DataFrame, expand: Callable[[Iterable[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition's rows through ``expand``, as tuples, moving them in Arrow batches of a few megabytes."""
+def expand_batches(
+    rows: DataFrame, expand: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition's Arrow batches through ``expand``. Its tuples return in batches of a few megabytes."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches):
-        for produced in _batches(expand(row for batch in batches for row in _tuples(batch))):
+        for produced in _batches(expand(batches)):
             yield pa.record_batch(list(zip(*produced)), schema=arrow_schema)
 
     return rows.mapInArrow(run, fields)
+
+
+def expand_rows(rows: DataFrame, expand: Callable[[Iterable[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """:func:`expand_batches` for a function that takes the rows as tuples."""
+    return expand_batches(rows, lambda batches: expand(row for batch in batches for row in _tuples(batch)), schema)

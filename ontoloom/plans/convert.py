@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoloom.binding import diagnostics
 from ontoloom.binding.columns import check_entity_columns
+from ontoloom.binding.full_report import write_full_reports
 from ontoloom.binding.model import BoundModel, as_requested
 from ontoloom.binding.reports import COUNTS, run_counts
 from ontoloom.binding.schema_graph import schema_triples
@@ -17,14 +18,16 @@ from ontoloom.ontology.options import OPTION_NAMES, VALIDATION_SWITCHES
 from ontoloom.ontology.standard_terms import with_full_terms
 from ontoloom.operators.digests import unordered_digest
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.tables import union_all
+from ontoloom.operators.tables import union_all, with_defaults
 from ontoloom.publishing import rendering
 from ontoloom.publishing.gate import with_fingerprint
+from ontoloom.publishing.rendering import DataSource
 from ontoloom.session import concurrently
 from ontoloom.sinks.catalog_snapshots import write_snapshots
 from ontoloom.sinks.ntriples import write_ntriples
 from ontoloom.sinks.tables import write_csv, write_json_lines, write_sorted_table, write_table
 from ontoloom.sinks.text_files import write_text_files
+from ontoloom.sinks.turtle import write_turtle
 from ontoloom.sources.tables import empty_table
 from ontoloom.storage.scratch import materialize
 from ontoloom.storage.stages import stage, stored_stage
@@ -48,9 +51,15 @@ class Outputs:
     schema: bool = True
     # Spell out standard terms such as ``rdf:type`` in the schema triples, as other RDF tools expect.
     full_iris: bool = False
-    # With the table of lakehouses, deployable definitions are written too. The formula is their data source.
-    lakehouses: DataFrame | None = None
-    source_formula: str = rendering.DEFAULT_SOURCE
+    # Write the schema as one Turtle file per ontology, and not as a folder of N-Triples.
+    turtle: bool = False
+    # What the IRIs in the schema start with, as an expression over the request and its ``name``.
+    base_iri: Column | None = None
+    # A JSON document per ontology that also lists its entities and what was left behind.
+    full_reports: bool = False
+    # With a data source, deployable definitions are written for the lakehouses that have ``identities``.
+    source: DataSource | None = None
+    identities: DataFrame | None = None
 
 
 def write_binding_table(model: BoundModel, name: str, folder: str) -> DataFrame:
@@ -65,8 +74,8 @@ def write_binding_table(model: BoundModel, name: str, folder: str) -> DataFrame:
 
 
 def read_binding_table(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """One of the ``BINDING_TABLES`` of the last complete conversion that wrote bindings to ``output``."""
-    return spark.read.parquet(f"{VersionedFolder(spark, output).newest_with('bindings')}/bindings/{name}")
+    """One of the ``BINDING_TABLES`` of the last complete conversion into ``output``."""
+    return spark.read.parquet(f"{VersionedFolder(spark, output).current_with('bindings')}/bindings/{name}")
 
 
 def write_skip_log(skips: DataFrame, folder: str) -> None:
@@ -97,9 +106,7 @@ class Conversion:
     def __init__(self, ontologies: DataFrame, triples: DataFrame, catalog: DataFrame | None):
         self.spark = triples.sparkSession
         self.catalog = catalog
-        if "refusal" not in ontologies.columns:
-            ontologies = ontologies.withColumn("refusal", F.lit(None).cast("string"))
-        self.source = SourceModel(ontologies, triples)
+        self.source = SourceModel(with_defaults(ontologies, refusal="string"), triples)
 
     @stage
     def requests(self) -> DataFrame:
@@ -123,35 +130,46 @@ class Conversion:
 
     def write(self, folder: str, outputs: Outputs) -> DataFrame:
         """Write the conversion to an unused ``folder`` and return its report, which has a row per request."""
-        writers = [
-            lambda: self._write_report(folder, outputs.bindings),
-            lambda: write_skip_log(self.skips.drop("policy"), folder),
-            lambda: write_csv(self.findings.drop("policy"), f"{folder}/findings_csv"),
-        ]
+        parts = {
+            "skips_csv": lambda path: write_csv(self.skips.drop("policy"), path),
+            "skips_jsonl": lambda path: write_json_lines(self.skips.drop("policy"), path),
+            "findings_csv": lambda path: write_csv(self.findings.drop("policy"), path),
+        }
+        if outputs.bindings:
+            parts["bindings"] = self._write_bindings
         if outputs.schema:
-            writers.append(lambda: self._write_schema(f"{folder}/schema", outputs.full_iris))
-        if outputs.lakehouses is not None:
-            writers.append(lambda: self.write_definitions(folder, outputs.lakehouses, outputs.source_formula))
+            parts["schema"] = partial(self._write_schema, outputs)
+        if outputs.source:
+            parts["definitions"] = lambda _: self.write_definitions(folder, outputs.identities, outputs.source)[1]
         if self.catalog is not None:
-            writers.append(lambda: self._write_catalog(f"{folder}/catalog"))
-        report, *_ = concurrently(self.spark, *writers)
+            parts["catalog"] = self._write_catalog
+        writers = (partial(write, f"{folder}/{name}") for name, write in parts.items())
+        report, *results = concurrently(self.spark, partial(self._counts, outputs.bindings), *writers)
+        for name, fingerprints in zip(parts, results):
+            if name in ("bindings", "definitions"):
+                report = report.join(fingerprints, "ontology_id", "left")
+        report = write_json_lines(report, f"{folder}/report")
+        if outputs.full_reports:
+            write_full_reports(self.model, report.where("refusal is null"), list(parts), f"{folder}/full_reports")
         return report
 
-    def renderable_items(self, lakehouses: DataFrame) -> DataFrame:
+    def renderable_items(self, identities: DataFrame, source: DataSource) -> DataFrame:
         """The ontologies that can be rendered. Everything else that rendering reads is computed meanwhile."""
-        model = self.model
-        steps = partial(rendering.renderable_items, model, lakehouses), model.complete, lambda: self.source.annotations
-        return concurrently(self.spark, *steps)[0]
+        items = partial(rendering.renderable_items, self.model, identities, source)
+        return concurrently(self.spark, items, self.model.complete, lambda: self.source.annotations)[0]
 
-    def write_definitions(self, folder: str, lakehouses: DataFrame, source_formula: str) -> DataFrame:
-        """Write a folder ``definitions/ONTOLOGY_ID`` per bound ontology, and return the list of the files.
+    def write_definitions(
+        self, folder: str, identities: DataFrame | None, source: DataSource
+    ) -> tuple[DataFrame, DataFrame]:
+        """Write a folder ``definitions/ONTOLOGY_ID`` per bound ontology; return the files and each one's fingerprint.
 
         The table ``builds`` gets what the gate checks before they are published: the number of unresolved bindings
         and the fingerprint of the files.
         """
-        items = self.renderable_items(lakehouses)
-        fragments = rendering.render_fragments(self.model, items, source_formula)
-        files = materialize(rendering.as_definition_files(fragments), "definition-files")
+        if identities is None:
+            raise ValueError("definitions need the identities of the lakehouses")
+        items = self.renderable_items(identities, source)
+        files = materialize(rendering.render_files(self.model, items), "definition-files")
         builds = items.join(diagnostics.unresolved_counts(self.model), "ontology_id", "left").selectExpr(
             "ontology_id as definition_id",
             "workspace_id",
@@ -160,20 +178,26 @@ class Conversion:
             "int(zeroifnull(unresolved)) as report_unresolved",
         )
         signed = with_fingerprint(builds, files).withColumnRenamed("sha256", "report_sha256")
-        listing, _ = concurrently(
+        listing, written = concurrently(
             self.spark,
             lambda: write_text_files(files, "definition_id", f"{folder}/definitions"),
             lambda: write_table(signed, f"{folder}/builds"),
         )
-        return listing.withColumnRenamed("definition_id", "ontology_id")
+        fingerprints = written.selectExpr(
+            "definition_id as ontology_id", "file_count as definition_files", "report_sha256 as definition_sha256"
+        )
+        return listing.withColumnRenamed("definition_id", "ontology_id"), fingerprints
 
     def _write_catalog(self, folder: str) -> None:
         used = self.model.runs.select("lakehouse_id").distinct()
         write_snapshots(skew_join(self.catalog, used, "lakehouse_id", "left_semi"), folder)
 
-    def _write_schema(self, folder: str, full_iris: bool) -> None:
-        triples = schema_triples(self.model)
-        write_ntriples(with_full_terms(triples) if full_iris else triples, folder, "ontology_id")
+    def _write_schema(self, outputs: Outputs, folder: str) -> None:
+        triples = schema_triples(self.model, outputs.base_iri)
+        if outputs.turtle:
+            write_turtle(triples, self.model.bound_entities.select("ontology_id").distinct(), folder, "schema.ttl")
+        else:
+            write_ntriples(with_full_terms(triples) if outputs.full_iris else triples, folder, "ontology_id")
 
     def _write_bindings(self, folder: str) -> DataFrame:
         """Write the binding tables and return each ontology's fingerprint of what was written."""
@@ -183,12 +207,12 @@ class Conversion:
         rows = union_all(*(table.selectExpr("ontology_id", "to_json(struct(*)) as row") for table in tables))
         return unordered_digest(rows, ["ontology_id"], F.col("row")).withColumnRenamed("sha256", "bindings_sha256")
 
-    def _write_report(self, folder: str, bindings: bool) -> DataFrame:
-        fingerprints = self._write_bindings(f"{folder}/bindings") if bindings else None
+    def _counts(self, bindings: bool) -> DataFrame:
+        skips, findings = concurrently(self.spark, lambda: self.skips, lambda: self.findings)
         # Without bindings, a conversion that leaves no entity has produced nothing.
         failed = F.isnotnull("refusal") | (F.lit(not bindings) & (F.col("entities") == 0))
         exit_code = F.when(failed, EXIT_FAILED).when(F.col("unresolved") > 0, EXIT_UNRESOLVED).otherwise(EXIT_OK)
-        report = self.requests.join(run_counts(self.model, self.skips, self.findings), "ontology_id", "left").select(
+        report = self.requests.join(run_counts(self.model, skips, findings), "ontology_id", "left").select(
             "ontology_id",
             "name",
             exit_code.alias("exit_code"),
@@ -198,10 +222,7 @@ class Conversion:
             F.struct("namespace", *OPTION_NAMES).alias("options"),
             *COUNTS,
         )
-        report = report.join(diagnostics.tally_logs(self.skips, self.findings), "ontology_id", "left")
-        if fingerprints is not None:
-            report = report.join(fingerprints, "ontology_id", "left")
-        return write_json_lines(report, f"{folder}/report")
+        return materialize(report.join(diagnostics.tally_logs(skips, findings), "ontology_id", "left"), "counts")
 
 
 def convert(
@@ -227,10 +248,10 @@ def render_definitions(
     ontologies: DataFrame,
     triples: DataFrame,
     catalog: DataFrame,
-    lakehouses: DataFrame,
+    identities: DataFrame,
+    source: DataSource,
     output: str,
-    source_formula: str = rendering.DEFAULT_SOURCE,
 ) -> DataFrame:
     """Write only the deployable definitions to a new version of ``output``, and return the list of their files."""
     with VersionedFolder(triples.sparkSession, output).new_version() as folder:
-        return Conversion(ontologies, triples, catalog).write_definitions(folder, lakehouses, source_formula)
+        return Conversion(ontologies, triples, catalog).write_definitions(folder, identities, source)[0]

@@ -5,32 +5,41 @@ from pyspark.sql import functions as F
 
 from ontoloom.binding.diagnostics import unresolved_counts
 from ontoloom.operators.joins import skew_join
+from ontoloom.operators.tables import with_defaults
 from ontoloom.plans.convert import Conversion
 from ontoloom.publishing import envelopes, folders
 from ontoloom.publishing.carryover import PAIR, carried_tags, with_carried_tags
 from ontoloom.publishing.changes import entity_changes
 from ontoloom.publishing.gate import with_verdict
-from ontoloom.publishing.rendering import DEFAULT_SOURCE, as_definition_files, render_fragments
-from ontoloom.publishing.store import ItemStore, Workspaces
+from ontoloom.publishing.rendering import DataSource, render_files
+from ontoloom.publishing.store import Deployment, ItemStore, Workspaces
 from ontoloom.session import concurrently
 from ontoloom.sources.folders import read_definition_files
 from ontoloom.storage.scratch import materialize
 from ontoloom.storage.versions import VersionedFolder
 
-_NAME = ["workspace_id", "display_name"]
+# What tells items apart for those who publish them.
+NAME = ["workspace_id", "display_name"]
+
+_ITEM = "struct(definition_id, folder_id, description)"
 _PUBLISHED = "outcome in ('created', 'updated')"
 
 
+def new_item_id() -> Column:
+    """The id of an item that is created under the row's ``NAME``; the same in every run."""
+    return F.xxhash64(*NAME)
+
+
 def _namesakes(items: DataFrame) -> DataFrame:
     """Per workspace and name, how many ``candidates`` for an update there are, and the ``first`` of them."""
-    return items.groupBy(_NAME).agg(
-        F.count("*").alias("candidates"), F.min(F.struct("definition_id", "folder_id")).alias("first")
+    return items.groupBy(NAME).agg(
+        F.count("*").alias("candidates"), F.min(F.expr(_ITEM)).alias("first")
     )
 
 
 def _with_outcome(builds: DataFrame, turn: Column) -> DataFrame:
     """Add the ``outcome``: the ``obstacle``, if any. Of other builds for one item, the last in ``turn`` wins."""
-    aimed = materialize(builds.withColumns({"aim": F.struct(*_NAME, "live_id"), "turn": turn}), "judged-builds")
+    aimed = materialize(builds.withColumns({"aim": F.struct(*NAME, "live_id"), "turn": turn}), "judged-builds")
     winners = aimed.where("obstacle is null").groupBy("aim").agg(F.max("turn").alias("last_turn"))
     decided = skew_join(aimed, winners, "aim", "left").selectExpr(
         *builds.columns,
@@ -42,41 +51,37 @@ def _with_outcome(builds: DataFrame, turn: Column) -> DataFrame:
     return materialize(decided, "outcomes")
 
 
-def _publish(
-    builds: DataFrame, files: DataFrame, new_folders: DataFrame, live: Workspaces, store: ItemStore
-) -> DataFrame:
-    """Put the ``builds`` into the store, each in place of its ``live_id`` if it has one. Returns the carried tags.
-
-    A new item's id is a hash of its workspace and name, so a rerun publishes the same item and not a second one.
-    """
-    carried = carried_tags(builds.where("live_id is not null").select(PAIR), files, live.files)
-    items = builds.withColumn("definition_id", F.coalesce("live_id", F.xxhash64(*_NAME)))
+def _publish(builds: DataFrame, files: DataFrame, new_folders: DataFrame, deployment: Deployment) -> DataFrame:
+    """Put the ``builds`` into the store, each in place of its ``live_id`` if it has one. Returns the carried tags."""
+    carried = carried_tags(builds.where("live_id is not null").select(PAIR), files, deployment.before.files)
+    items = builds.withColumn("definition_id", F.coalesce("live_id", new_item_id()))
     own_files = files.withColumnRenamed("definition_id", "build_id").transform(
         skew_join, items.select(*PAIR, "definition_id", "display_name"), "build_id"
     )
-    published = envelopes.with_display_name(with_carried_tags(own_files, carried))
-    store.upsert(Workspaces(items, published, new_folders), live)
+    published = with_carried_tags(envelopes.with_display_name(own_files), carried)
+    deployment.commit(Workspaces(items, published, new_folders))
     return carried
 
 
 def _judge_builds(builds: DataFrame, files: DataFrame, live: Workspaces) -> DataFrame:
     """Each build with its ``obstacle``, the item it would replace, and the folder it would end up in."""
+    described = with_defaults(builds.drop("folder_id"), description="string")
     gated, resolved = concurrently(
         builds.sparkSession,
-        lambda: materialize(with_verdict(builds.drop("folder_id"), files), "verdicts"),
-        lambda: folders.resolve_folders(builds, live.folders).withColumnRenamed("folder_id", "found_folder_id"),
+        lambda: materialize(with_verdict(described, files), "verdicts"),
+        lambda: folders.chosen_folders(builds, live.folders).withColumnRenamed("folder_id", "found_folder_id"),
     )
     alone_in_folder = (
-        live.items.groupBy(F.struct(*_NAME, F.col("folder_id").alias("found_folder_id")).alias("place"))
-        .agg(F.expr("if(count(*) = 1, min(struct(definition_id, folder_id)), null) as alone"))
+        live.items.groupBy(F.struct(*NAME, F.col("folder_id").alias("found_folder_id")).alias("place"))
+        .agg(F.expr(f"if(count(*) = 1, min({_ITEM}), null) as alone"))
     )
     asked_folder = F.when(
         F.col("status") == "create", folders.planned_folder_id(F.col("found_folder_id"), F.col("remaining"))
     ).otherwise(F.col("found_folder_id"))
     return (
         gated.join(resolved, "definition_id", "left")
-        .transform(skew_join, _namesakes(live.items), _NAME, "left")
-        .withColumn("place", F.struct(*_NAME, "found_folder_id"))
+        .transform(skew_join, _namesakes(live.items), NAME, "left")
+        .withColumn("place", F.struct(*NAME, "found_folder_id"))
         .transform(skew_join, alone_in_folder, "place", "left")
         .withColumn(
             "target", F.expr("case when candidates = 1 then first when status in ('root', 'found') then alone end")
@@ -84,14 +89,16 @@ def _judge_builds(builds: DataFrame, files: DataFrame, live: Workspaces) -> Data
         .withColumn("asked_folder_id", asked_folder)
         .selectExpr(
             "definition_id as build_id",
-            *_NAME,
+            *NAME,
             "lakehouse_id",
             "saved_at",
             """case when verdict != 'ok' then 'refused'
                     when status in ('missing', 'ambiguous') then 'folder_error'
                     when candidates > 0 and not update_existing then 'exists'
                     when candidates > 1 and target is null then 'ambiguous' end as obstacle""",
+            "if(verdict = 'ok', null, concat_ws(': ', verdict, unreadable_file)) as refusal",
             "target.definition_id as live_id",
+            "coalesce(nullif(description, ''), target.description) as description",
             "if(status is null, target.folder_id, asked_folder_id) as folder_id",
             "status is not null and asked_folder_id is distinct from target.folder_id as moves",
             "found_folder_id",
@@ -104,14 +111,26 @@ def read_builds(
     spark: SparkSession,
     output: str,
     *,
+    name: str | None = None,
+    description: str | None = None,
     folder: str | None = None,
+    folder_id: int | None = None,
     create_folder: bool = False,
     update_existing: bool = False,
     force: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """The builds that the last conversion left in ``output``, and their files as they are now, edits included."""
-    version = VersionedFolder(spark, output).newest_with("builds")
+    """The builds of the last conversion into ``output``, and their files as they are now, edits included.
+
+    They may be given another ``name`` and a ``description``, and a workspace folder by its path or by its id. If that
+    conversion wrote no definitions, this raises ``FileNotFoundError`` rather than offer older ones.
+    """
+    if folder is not None and folder_id is not None:
+        raise ValueError("choose the folder either by its path or by its id")
+    version = VersionedFolder(spark, output).current_with("builds")
     wishes = {
+        "display_name": F.lit(name) if name else F.col("display_name"),
+        "description": F.lit(description).cast("string"),
+        "wanted_folder_id": F.lit(folder_id).cast("long"),
         "folder_spec": F.lit(folder).cast("string"),
         "create_folder": F.lit(create_folder),
         "update_existing": F.lit(update_existing),
@@ -119,24 +138,26 @@ def read_builds(
         "saved_at": F.lit(None).cast("timestamp_ntz"),
     }
     builds = spark.read.parquet(f"{version}/builds").drop("file_count", "byte_count").withColumns(wishes)
-    return builds, read_definition_files(spark, f"{version}/definitions").where("body is not null")
+    return builds, read_definition_files(spark, f"{version}/definitions")
 
 
 def deploy(builds: DataFrame, files: DataFrame, live: Workspaces, store: ItemStore) -> DataFrame:
     """Publish the ``builds``, whose files are among ``files``, and return what became of each.
 
-    All are judged against ``live`` before anything is written. An updated item keeps its id and the tags of the
-    objects that it still has; its old files are backed up.
+    All are judged, before anything is written, against what the store holds and those of the ``live`` items that it
+    doesn't. An updated item keeps its id and the tags of the objects that it still has; its old files are backed up.
     """
-    decided = _with_outcome(_judge_builds(builds, files, live), F.struct("saved_at", "build_id"))
+    deployment = Deployment(store, live, builds, files)
+    decided = _with_outcome(_judge_builds(builds, files, deployment.before), F.struct("saved_at", "build_id"))
     published = decided.where(_PUBLISHED)
-    carried = _publish(published, files, folders.folders_to_create(published), live, store)
+    carried = _publish(published, files, folders.folders_to_create(published), deployment)
     return decided.join(carried.groupBy("build_id").count(), "build_id", "left").selectExpr(
         "build_id",
         "outcome",
         "if(outcome = 'updated', live_id, null) as target_id",
         "if(outcome = 'updated', zeroifnull(count), null) as tags_kept",
         "if(outcome = 'updated', moves, null) as moved",
+        "refusal",
     )
 
 
@@ -149,16 +170,15 @@ def dry_run(builds: DataFrame, files: DataFrame, output: str) -> DataFrame:
     return parts
 
 
-def _judge_conversions(conversion: Conversion, items: DataFrame, live: Workspaces) -> DataFrame:
+def _judge_conversions(requests: DataFrame, items: DataFrame, live: Workspaces) -> DataFrame:
     """Each ontology as a build, with its ``obstacle`` and the item it would replace."""
     return (
-        conversion.requests.selectExpr("ontology_id", "name as display_name", "lakehouse_id", "refusal")
-        .join(items.select("ontology_id", "workspace_id"), "ontology_id", "left")
-        .join(unresolved_counts(conversion.model), "ontology_id", "left")
-        .transform(skew_join, _namesakes(live.items), _NAME, "left")
+        requests.selectExpr("ontology_id", "name as display_name", "lakehouse_id", "refusal")
+        .join(items.select("ontology_id", "workspace_id", "unresolved"), "ontology_id", "left")
+        .transform(skew_join, _namesakes(live.items), NAME, "left")
         .selectExpr(
             "ontology_id as build_id",
-            *_NAME,
+            *NAME,
             "lakehouse_id",
             """case when refusal is not null then 'failed'
                     when workspace_id is null then 'nothing_to_deploy'
@@ -166,6 +186,7 @@ def _judge_conversions(conversion: Conversion, items: DataFrame, live: Workspace
                     when candidates > 1 then 'ambiguous' end as obstacle""",
             "first.definition_id as live_id",
             "first.folder_id",
+            "first.description",
         )
     )
 
@@ -174,25 +195,27 @@ def convert_and_publish(
     ontologies: DataFrame,
     triples: DataFrame,
     catalog: DataFrame,
-    lakehouses: DataFrame,
+    identities: DataFrame,
+    source: DataSource,
     live: Workspaces,
     store: ItemStore,
-    source_formula: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Bind each ontology and publish it in its lakehouse's workspace, unless it has unresolved bindings.
 
     Returns each ontology's ``outcome`` and how many entities its item gained, kept and lost.
     """
     conversion = Conversion(ontologies, triples, catalog)
-    items = conversion.renderable_items(lakehouses)
-    decided = _with_outcome(_judge_conversions(conversion, items, live), F.col("build_id"))
+    items = conversion.renderable_items(identities, source)
+    unresolved = materialize(unresolved_counts(conversion.model), "unresolved")
+    resolved = items.join(unresolved, "ontology_id", "left_anti")
+    files = materialize(render_files(conversion.model, resolved), "definition-files")
+    deployment = Deployment(store, live, resolved, files)
+    judged = _judge_conversions(conversion.requests, items.join(unresolved, "ontology_id", "left"), deployment.before)
+    decided = _with_outcome(judged, F.col("build_id"))
     published = decided.where(_PUBLISHED)
-    wanted = items.join(published.selectExpr("build_id as ontology_id"), "ontology_id", "left_semi")
-    files = as_definition_files(render_fragments(conversion.model, wanted, source_formula))
-    files = materialize(files, "definition-files")
-    _publish(published, files, live.folders.limit(0), live, store)
+    _publish(published, files, live.folders.limit(0), deployment)
 
-    fates = entity_changes(published.select(PAIR), files, live.files)
+    fates = entity_changes(published.select(PAIR), files, deployment.before.files)
     counts = {f"entities_{fate}": F.count_if(F.col("fate") == fate) for fate in ("added", "kept", "removed")}
     totals = fates.groupBy("build_id").agg(*(count.alias(name) for name, count in counts.items()))
     return decided.join(totals, "build_id", "left").selectExpr(

@@ -46,28 +46,40 @@ def carried_tags(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame
     return first_come_pairs(claims, PAIR, "new_tag", "old_tag", "turn").drop("turn")
 
 
+def _mark(tag: str, seed: int) -> str:
+    """SQL for the one bit in 64 that a text hashes to."""
+    return f"shiftleft(1L, hash({tag}, {seed}) & 63)"
+
+
 def _swaps_by_line(files: DataFrame, carried: DataFrame) -> DataFrame:
     """Per file, ``swaps``: for each line up to the last that mentions a carried tag, the mapping of those it does.
 
-    A large item has too many tags to hand to each of its files. Instead a join looks up every stretch of a word that
-    could be one: it has the length of some of the pair's tags, and sorts between the first and the last of those.
+    A large item has too many tags to hand to each of its files. Instead a file gets, per length of tag, the first and
+    the last tag and a tiny Bloom filter. Only the distinct stretches of a word that pass these leave their row, to be
+    looked up by a join. So a few short hand-made tags don't make a candidate of every position in the text.
     """
+    seeds = range(2)
+    marks = ", ".join(f"bit_or({_mark('new_tag', seed)})" for seed in seeds)
     shapes = (
         carried.groupBy(*PAIR, F.length("new_tag").alias("size"))
-        .agg(F.min("new_tag").alias("first_tag"), F.max("new_tag").alias("last_tag"))
+        .agg(F.min("new_tag").alias("low"), F.max("new_tag").alias("high"), F.expr(f"array({marks}) as marks"))
+        .withColumn("shape", F.struct("size", "low", "high", "marks"))
         .groupBy(PAIR)
-        .agg(F.collect_list(F.struct("size", "first_tag", "last_tag")).alias("shapes"), F.min("size").alias("shortest"))
+        .agg(F.collect_list("shape").alias("shapes"), F.min("size").alias("shortest"))
     )
+    marked = " and ".join(f"shape.marks[{seed}] & {_mark('stretch', seed)} != 0" for seed in seeds)
+    candidates = f"""array_distinct(flatten(transform(
+        filter(shapes, shape -> shape.size <= length(word)),
+        shape -> filter(
+            transform(sequence(1, length(word) - shape.size + 1), start -> substr(word, start, shape.size)),
+            stretch -> stretch >= shape.low and stretch <= shape.high and {marked}))))"""
     stretches = (
         skew_join(files, shapes, PAIR)
         .select(*_TEXT, "shapes", "shortest", F.posexplode(F.split("body", "\n")).alias("line_index", "line"))
         .where("octet_length(line) >= shortest")
         .withColumn("word", F.explode(F.split("line", r"\s")))
-        .select("*", F.inline("shapes"))
-        .where("length(word) >= size")
-        .withColumn("start", F.expr("explode(sequence(1, length(word) - size + 1))"))
-        .withColumn("new_tag", F.expr("substr(word, start, size)"))
-        .where("new_tag between first_tag and last_tag")
+        .where("octet_length(word) >= shortest")
+        .withColumn("new_tag", F.explode(F.expr(candidates)))
     )
     lines = (
         skew_join(stretches, carried.select(*PAIR, "new_tag", "old_tag"), [*PAIR, "new_tag"])

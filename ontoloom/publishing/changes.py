@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ontoloom.binding.entities import DEFAULT_SCHEMA
 from ontoloom.binding.keys import TABLE
 from ontoloom.functions.types import logical_type
+from ontoloom.operators.digests import ordered_digest
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.publishing.carryover import PAIR, carried_tags, for_side, with_carried_tags
-from ontoloom.sources.definition_text import column_bindings, name_in_folder
+from ontoloom.sources.definition_text import column_bindings, in_pieces, name_in_folder
 
 PREVIEW_LENGTH = 15
 
@@ -28,6 +29,22 @@ def file_changes(pairs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def exact_changes(old_files: DataFrame, new_files: DataFrame) -> DataFrame:
+    """Per definition, how many files were ``removed``, ``added`` and ``changed`` in any byte."""
+    file = ["definition_id", "file_path"]
+    both = union_all(
+        in_pieces(old_files).selectExpr("*", "false as is_new"), in_pieces(new_files).selectExpr("*", "true as is_new")
+    )
+    sides = (
+        ordered_digest(both, [*file, "is_new"], ["piece"], F.col("body"), {})
+        .groupBy(file)
+        .agg(F.expr("min(sha256) filter (where not is_new) as old"), F.expr("min(sha256) filter (where is_new) as new"))
+    )
+    changes = {"removed": "new is null", "added": "old is null", "changed": "old != new"}
+    counts = (F.count_if(F.expr(test)).alias(name) for name, test in changes.items())
+    return sides.groupBy("definition_id").agg(*counts)
+
+
 def entity_changes(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame) -> DataFrame:
     """Per pair and ``entity``, whether the update would leave it ``added``, ``removed`` or ``kept``."""
 
@@ -35,11 +52,11 @@ def entity_changes(pairs: DataFrame, build_files: DataFrame, live_files: DataFra
         named = files.select("definition_id", name_in_folder("entities").alias("entity"), F.lit(side).alias("side"))
         return for_side(named.where("entity is not null"), pairs, side)
 
-    fate = "case when count(*) = 2 then 'kept' when min(side) = 'build_id' then 'added' else 'removed' end as fate"
+    fate = "case when max(side) = 'build_id' then 'added' when min(side) = 'live_id' then 'removed' else 'kept' end"
     return (
         union_all(entities(build_files, "build_id"), entities(live_files, "live_id"))
         .groupBy(*PAIR, "entity")
-        .agg(F.expr(fate))
+        .agg(F.expr(fate).alias("fate"))
     )
 
 

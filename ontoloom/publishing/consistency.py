@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ontoloom.functions.rules import first_match
 from ontoloom.functions.text import replaced
 from ontoloom.operators.joins import skew_join
-from ontoloom.sources.definition_text import PIECE, in_pieces
+from ontoloom.sources.definition_text import PIECE, numbered_lines
 from ontoloom.storage.scratch import materialize
 
 # Kind of object -> how the lines that point to such an object begin.
@@ -35,11 +35,10 @@ def dangling_pointers(files: DataFrame) -> DataFrame:
 
     ``kind`` and ``name`` describe the missing object; ``owner`` is the table of a column or the entity of a property.
     """
-    lines = in_pieces(files).select(*PIECE, F.posexplode(F.split("body", "\n")).alias("index", "line"))
     opener, first, second = (F.regexp_extract("line", _LINE, group) for group in (1, 2, 3))
-    mentions = lines.where(F.col("line").rlike(_LINE)).select(
+    mentions = numbered_lines(files).where(F.col("line").rlike(_LINE)).select(
         *PIECE,
-        (F.col("index") + 1).alias("line_no"),
+        "line_no",
         opener.alias("opener"),
         _unquoted(first).alias("first"),
         _unquoted(second).alias("second"),

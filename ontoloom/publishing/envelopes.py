@@ -3,13 +3,15 @@
 import json
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ontoloom.functions.text import replaced
+from ontoloom.functions.text import non_empty, replaced
 from ontoloom.operators.joins import skew_join
-from ontoloom.sources.definition_text import path_order
+from ontoloom.operators.tables import with_defaults
+from ontoloom.sinks.json_documents import write_documents
+from ontoloom.sources.definition_text import joined_pieces, path_order
 
 
 def _renamed(platform: str | None, display_name: str) -> str | None:
@@ -33,30 +35,24 @@ def with_display_name(files: DataFrame) -> DataFrame:
 
 
 def request_parts(builds: DataFrame, files: DataFrame) -> DataFrame:
-    """Each file of the ``builds`` as the ``payload`` that a publish request carries."""
-    named = with_display_name(skew_join(files, builds.select("definition_id", "display_name"), "definition_id"))
+    """Each file of the ``builds`` as the ``payload`` that a publish request carries, with their ``description``."""
+    described = with_defaults(builds, description="string").select("definition_id", "display_name", "description")
+    own_files = skew_join(files, described, "definition_id")
+    named = with_display_name(joined_pieces(own_files) if "piece" in files.columns else own_files)
     return named.select(
         F.col("definition_id").alias("build_id"),
         "file_path",
         "display_name",
         replaced(F.base64(F.col("body").cast("binary")), {"\r\n": ""}).alias("payload"),
         F.lit("InlineBase64").alias("payload_type"),
+        non_empty("description").alias("description"),
     )
 
 
 def write_envelopes(parts: DataFrame, path: str) -> None:
-    """Write each build's request as one JSON file in the folder ``build_id=ID``.
-
-    Each part is a line of its own, with the first opening the document and the last closing it. So a request is
-    streamed from a sort and never held in memory.
-    """
-    in_build = Window.partitionBy("build_id").orderBy("place")
-    members = F.expr("trim(trailing '}' from to_json(struct(display_name as displayName, 'Ontology' as type)))")
-    head = F.concat(members, F.lit(',"definition":{"parts":['))
-    line = F.concat(
-        F.when(F.lag("build_id").over(in_build).isNull(), head).otherwise(""),
-        F.expr("to_json(struct(file_path as path, payload, payload_type as payloadType))"),
-        F.when(F.lead("build_id").over(in_build).isNull(), "]}}").otherwise(","),
-    )
-    lines = parts.withColumn("place", path_order()).withColumn("line", line).sortWithinPartitions("build_id", "place")
-    lines.select("build_id", "line").write.partitionBy("build_id").option("maxRecordsPerFile", 0).text(path)
+    """Write each build's request as one JSON file in the folder ``build_id=ID``, with its parts in path order."""
+    head = "to_json(struct(display_name as displayName, 'Ontology' as type, description)) as json"
+    part = F.expr("to_json(struct(file_path as path, payload, payload_type as payloadType)) as json")
+    heads = parts.select("build_id", "display_name", "description").distinct().selectExpr("build_id", head)
+    listed = parts.select("build_id", part, path_order().alias("place"))
+    write_documents(heads, listed, "build_id", ["definition", "parts"], path)

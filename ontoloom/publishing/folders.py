@@ -115,6 +115,19 @@ def resolve_folders(builds: DataFrame, folders: DataFrame) -> DataFrame:
             return union_all(*finished).selectExpr("definition_id", "status", "folder_id", remaining)
 
 
+def chosen_folders(builds: DataFrame, folders: DataFrame) -> DataFrame:
+    """:func:`resolve_folders`, but a build with a ``wanted_folder_id`` gets that folder if its workspace has it."""
+    if "wanted_folder_id" not in builds.columns:
+        return resolve_folders(builds, folders)
+    existing = folders.selectExpr("workspace_id", "folder_id as wanted_folder_id", "folder_id")
+    wanted = ["workspace_id", "wanted_folder_id"]
+    by_id = skew_join(builds.select("definition_id", *wanted).dropna(subset=wanted[1:]), existing, wanted, "left")
+    return union_all(
+        resolve_folders(builds.where("wanted_folder_id is null"), folders),
+        by_id.selectExpr("definition_id", "if(folder_id is null, 'missing', 'found') as status", "folder_id"),
+    )
+
+
 def planned_folder_id(parent: Column, segments: Column) -> Column:
     """The id of the folder to be created at ``segments`` below ``parent``; the same for all who ask for it."""
     return F.xxhash64(

@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.operators.digests import EMPTY_SHA256, ordered_digest
-from ontoloom.sources.definition_text import in_pieces, path_order
+from ontoloom.operators.tables import union_all
+from ontoloom.sources.definition_text import path_order
 
 
-def _with_file_ends(files: DataFrame) -> DataFrame:
-    """Add whether each row ``opens`` and ``closes`` its file. A whole file does both."""
+def _framed(files: DataFrame) -> DataFrame:
+    """What the fingerprint reads of each file in order of ``place``: its path, a zero, its body and another zero."""
+    file = ["definition_id", "file_path"]
     if "piece" not in files.columns:
-        return files.selectExpr("*", "true as opens", "true as closes")
-    in_file = "over (partition by definition_id, file_path order by piece)"
-    return files.selectExpr("*", f"lag(piece) {in_file} is null as opens", f"lead(piece) {in_file} is null as closes")
+        whole = "file_path || chr(0) || body || chr(0) as content"
+        return files.selectExpr(*file, "0 as place", whole, "1 as opens", "body")
+    frames = files.select(file).distinct().selectExpr(
+        *file, "stack(2, 0, file_path || chr(0), 2, chr(0)) as (phase, content)", "'' as piece", "'' as body"
+    )
+    return union_all(frames, files.selectExpr(*file, "1 as phase", "body as content", "piece", "body")).selectExpr(
+        *file, "struct(phase, piece) as place", "content", "int(phase = 0) as opens", "body"
+    )
 
 
 def with_fingerprint(definitions: DataFrame, files: DataFrame) -> DataFrame:
     """Add the ``sha256`` of the definition's paths and bodies in path order, ``file_count`` and ``byte_count``."""
-    own_files = _with_file_ends(files).join(definitions, "definition_id", "left_semi")
-    content = F.expr("if(opens, file_path || chr(0), '') || body || if(closes, chr(0), '')")
-    totals = {"file_count": F.col("opens").cast("int"), "byte_count": F.octet_length("body")}
-    digests = ordered_digest(in_pieces(own_files), ["definition_id"], [path_order(), "piece"], content, totals)
+    framed = _framed(files).join(definitions, "definition_id", "left_semi")
+    totals = {"file_count": F.col("opens"), "byte_count": F.octet_length("body")}
+    digests = ordered_digest(framed, ["definition_id"], [path_order(), "place"], F.col("content"), totals)
     without_files = {"sha256": EMPTY_SHA256, "file_count": 0, "byte_count": 0}
     return definitions.join(digests, "definition_id", "left").fillna(without_files)
 
@@ -28,15 +34,25 @@ def with_fingerprint(definitions: DataFrame, files: DataFrame) -> DataFrame:
 def with_verdict(builds: DataFrame, files: DataFrame) -> DataFrame:
     """Add whether the files still are what the report saw (``matches_report``), and the gate's ``verdict``.
 
-    Forcing a build overrides what its report says, but not a missing model or contradictory options.
+    Forcing a build overrides what its report says, but not a missing model, contradictory options, or a file with a
+    null body, which couldn't be read. The first of those is named in ``unreadable_file``.
     """
-    models = files.where("file_path = 'model.tmdl'").selectExpr("definition_id", "true as has_model")
-    checked = with_fingerprint(builds, files).join(models, "definition_id", "left")
+    contents = (
+        files.where("file_path = 'model.tmdl' or body is null")
+        .groupBy("definition_id")
+        .agg(
+            F.expr("bool_or(file_path = 'model.tmdl') as has_model"),
+            F.expr("min(file_path) filter (where body is null) as unreadable_file"),
+        )
+    )
+    checked = with_fingerprint(builds, files.where("body is not null")).join(contents, "definition_id", "left")
     matches = F.expr("if(report_unresolved is null, null, report_sha256 <=> sha256)")
     return checked.withColumn("matches_report", matches).selectExpr(
         *builds.columns,
         "matches_report",
-        """case when has_model is null then 'no_definition'
+        "unreadable_file",
+        """case when has_model is not true then 'no_definition'
+                when unreadable_file is not null then 'unreadable'
                 when create_folder and folder_spec is null then 'bad_options'
                 when report_unresolved != 0 and not forced then 'unresolved'
                 when not matches_report and not forced then 'changed'

@@ -1,17 +1,21 @@
 """The store of published items."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontoloom.operators.digests import unordered_digest
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.tables import union_all
+from ontoloom.operators.tables import union_all, with_defaults
 from ontoloom.session import concurrently
 from ontoloom.sinks.tables import write_table
-from ontoloom.sources.definition_text import PIECE, in_pieces, joined_pieces
+from ontoloom.sources.definition_text import PIECE, in_pieces
 from ontoloom.sources.tables import SCHEMAS
+from ontoloom.storage import filesystem
+from ontoloom.storage.stages import stage
 from ontoloom.storage.versions import VersionedFolder
 
 ITEM_COLUMNS = ["definition_id", "workspace_id", "display_name", "lakehouse_id", "folder_id"]
@@ -22,72 +26,142 @@ _FILE_SCHEMA = f"{SCHEMAS['definition_files']}, piece string, version string"
 
 @dataclass(frozen=True)
 class Workspaces:
-    """Live items with their files, and the folders that they lie in."""
+    """Live items with their files, and the folders that they lie in. Items may have a ``description``."""
 
     items: DataFrame
     files: DataFrame
     folders: DataFrame
 
+    def files_of(self, items: DataFrame) -> DataFrame:
+        """The pieces of the files of some ``items``."""
+        return skew_join(in_pieces(self.files), items, "definition_id", "left_semi").select(_FILE_COLUMNS)
+
+
+def _item_rows(items: DataFrame) -> DataFrame:
+    return with_defaults(items, description="string", version="string").select(*ITEM_COLUMNS, "description", "version")
+
+
+def _with_checksum(items: DataFrame, files: DataFrame, name: str) -> DataFrame:
+    checksums = unordered_digest(files, ["definition_id"], F.to_json(F.struct(*_FILE_COLUMNS)))
+    return items.join(checksums.withColumnRenamed("sha256", name), "definition_id", "left")
+
 
 class ItemStore:
     """Published items, their files and their folders, in a folder of versions.
 
     Each deployment adds a version, which becomes visible all at once. It holds the small item and folder tables in
-    full, but only the files that it changed, next to a backup of those it replaced.
+    full, but only the files that it changed, next to a backup of the items that it replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.versions = VersionedFolder(spark, root)
 
-    def read(self) -> Workspaces | None:
-        """What the store holds, or None before its first deployment. Large files may come in pieces."""
-        current = self.versions.current()
-        if current is None:
+    def deployments(self) -> list[str]:
+        """The names of the complete versions, newest first."""
+        return [path.rpartition("/")[2] for path in self.versions.history()]
+
+    def read(self, version: str | None = None) -> Workspaces | None:
+        """What the store holds, or held after ``version``; None before its first deployment. Files may be in pieces."""
+        path = f"{self.versions.root}/{version}" if version else self.versions.current()
+        if path is None:
             return None
-        items = self.spark.read.parquet(f"{current}/items")
+        items = self.spark.read.parquet(f"{path}/items")
         files = skew_join(self._from_every_version("files"), items, ["definition_id", "version"], "left_semi")
-        return Workspaces(items, files.select(_FILE_COLUMNS), self.spark.read.parquet(f"{current}/folders"))
+        return Workspaces(items, files.select(_FILE_COLUMNS), self.spark.read.parquet(f"{path}/folders"))
 
     def backups(self) -> DataFrame:
-        """The files of every item that was ever replaced, with the ``version`` that replaced them."""
-        return joined_pieces(self._from_every_version("backups"))
+        """The pieces of the files of every item that was ever replaced, with the ``version`` that replaced them."""
+        return self._from_every_version("backups")
+
+    def backup(self, version: str) -> tuple[DataFrame, DataFrame]:
+        """The items that ``version`` replaced, each with whether its backup is ``intact``, and their files."""
+        if version not in self.deployments():
+            raise FileNotFoundError(f"{self.versions.root} has no complete deployment {version}")
+        path = f"{self.versions.root}/{version}"
+        folders = [f"{path}/backups"] if filesystem.exists(self.spark, f"{path}/backups") else []
+        files = self.spark.read.schema(_FILE_SCHEMA).option("ignoreCorruptFiles", True).parquet(*folders)
+        items = _with_checksum(self.spark.read.parquet(f"{path}/replaced"), files, "found")
+        return items.withColumn("intact", F.expr("found <=> checksum")), files
 
     def _from_every_version(self, table: str) -> DataFrame:
         return self.spark.read.schema(_FILE_SCHEMA).parquet(*(f"{path}/{table}" for path in self.versions.history()))
 
-    def upsert(self, changes: Workspaces, live: Workspaces) -> None:
-        """Add the changed items and new folders. An item replaces the one with its id, with all its files.
 
-        Whatever ``live`` has that the store lacks is taken over unchanged, so the first deployment fills the store.
-        Deployments must not overlap: one that finds another to have finished in the meantime fails unseen.
-        """
-        based_on = self.versions.current()
-        stored = self.read() or Workspaces(live.items.limit(0), live.files.limit(0), live.folders.limit(0))
-        unseen = live.items.join(stored.items, "definition_id", "left_anti")
+class Deployment:
+    """One change to a store, decided on what the store holds, laid over the ``live`` items that it doesn't know yet.
 
-        with self.versions.new_version() as path:
-            version = F.lit(path.rpartition("/")[2]).alias("version")
+    A version notes a digest of ``live`` and of the ``requests`` that made it. If the newest has this deployment's, this
+    is a rerun: it is shown the store as the first run saw it, so that it decides the same, and it writes nothing.
+    """
 
-            def files_of(items: DataFrame, files: DataFrame) -> DataFrame:
-                return skew_join(in_pieces(files), items, "definition_id", "left_semi").select(*_FILE_COLUMNS, version)
+    def __init__(self, store: ItemStore, live: Workspaces, *requests: DataFrame):
+        self.store, self.live, self.requests = store, live, requests
+        self.earlier = store.deployments()
+
+    @stage
+    def marker(self) -> str:
+        """The name of the empty file by which a version is known to be this deployment's."""
+        tables = (self.live.items, self.live.files, self.live.folders, *self.requests)
+        rows = union_all(*(each.selectExpr(f"{n} || to_json(struct(*)) as row") for n, each in enumerate(tables)))
+        return f"_MADE_BY_{unordered_digest(rows, [], F.col('row')).first().sha256}"
+
+    @stage
+    def is_rerun(self) -> bool:
+        newest = (f"{self.store.versions.root}/{name}/{self.marker}" for name in self.earlier[:1])
+        return any(filesystem.exists(self.store.spark, path) for path in newest)
+
+    @stage
+    def before(self) -> Workspaces:
+        """All items, files and folders that the deployment meets. Items from ``live`` have no ``version``."""
+        live, versions = self.live, self.earlier[self.is_rerun :]
+        unseen = _item_rows(live.items.drop("version"))
+        if not versions:
+            return Workspaces(unseen, live.files, live.folders)
+        stored = self.store.read(versions[0])
+        unseen = unseen.join(stored.items, "definition_id", "left_anti")
+        return Workspaces(
+            union_all(_item_rows(stored.items), unseen),
+            union_all(stored.files, live.files_of(unseen)),
+            _overlaid([stored.folders, live.folders], "folder_id", ["workspace_id"]),
+        )
+
+    def commit(self, changes: Workspaces, *extras: Callable[[str], None]) -> None:
+        """Add the changed items and new folders. An item replaces the one with its id, with all its files.
 
-            replaced, kept = (unseen.join(changes.items, "definition_id", how) for how in ("left_semi", "left_anti"))
+        Whatever ``live`` has that the store lacks is taken over unchanged, so the first deployment fills the store.
+        ``extras`` write further things to the new version's folder. Deployments must not overlap: one that finds
+        another to have finished in the meantime fails unseen.
+        """
+        if self.is_rerun:
+            return
+        spark, before = self.store.spark, self.before
+        with self.store.versions.new_version() as path:
+            version = F.lit(path.rpartition("/")[2])
+            replaced = before.items.join(changes.items, "definition_id", "left_semi")
+            taken_over = before.items.where("version is null").join(changes.items, "definition_id", "left_anti")
+            files = union_all(self.live.files_of(taken_over), in_pieces(changes.files).select(_FILE_COLUMNS))
+            layers = [_item_rows(changes.items.drop("version")), before.items]
+            items = _overlaid(layers, "definition_id", ["workspace_id", "display_name"])
             tables = {
-                "backups": union_all(files_of(replaced, live.files), files_of(changes.items, stored.files)),
-                "files": union_all(
-                    files_of(kept, live.files), in_pieces(changes.files).select(*_FILE_COLUMNS, version)
-                ),
-                "items": _overlaid(
-                    [changes.items.select(*ITEM_COLUMNS, version), stored.items, unseen.select(*ITEM_COLUMNS, version)],
-                    "definition_id",
-                    ["workspace_id", "display_name"],
-                ),
-                "folders": _overlaid([stored.folders, live.folders, changes.folders], "folder_id", ["workspace_id"]),
+                "files": files.withColumn("version", version),
+                "items": items.withColumn("version", F.coalesce("version", version)),
+                "folders": _overlaid([before.folders, changes.folders], "folder_id", ["workspace_id"]),
             }
-            concurrently(self.spark, *(partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items()))
-            if self.versions.current() != based_on:
-                raise RuntimeError(f"another deployment changed {self.versions.root}; run this one again")
+
+            def back_up() -> None:
+                written = write_table(before.files_of(replaced).withColumn("version", version), f"{path}/backups")
+                write_table(_with_checksum(replaced, written, "checksum"), f"{path}/replaced")
+
+            concurrently(
+                spark,
+                back_up,
+                lambda: filesystem.create_marker(spark, f"{path}/{self.marker}"),
+                *(partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items()),
+                *(partial(write, path) for write in extras),
+            )
+            if self.store.deployments() != self.earlier:
+                raise RuntimeError(f"another deployment changed {self.store.versions.root}; run this one again")
 
 
 def _overlaid(layers: list[DataFrame], key: str, identity: list[str]) -> DataFrame:

@@ -4,8 +4,19 @@ from ontoloom.instances.bindings import Entity, Enumeration, Key, Relationship
 
 NAME = "Demo"
 
-SUBSCRIBER = Entity("Subscriber", "subscribers", "subscriber_key", version_order=("updated_at", "change_id"))
-PREMISE = Entity("Premise", "premises", "premise_key")
+SUBSCRIBER_TYPES = {
+    "subscriber_key": "int64",
+    "nickname": "string",
+    "joined_on": "dateTime",
+    "credit_limit": "double",
+    "line_count": "int64",
+    "paperless": "boolean",
+}
+
+SUBSCRIBER = Entity(
+    "Subscriber", "subscribers", "subscriber_key", version_order=("updated_at", "change_id"), types=SUBSCRIBER_TYPES
+)
+PREMISE = Entity("Premise", "premises", "premise_key", types={"premise_key": "string"})
 LINE = Entity("Line", "lineitem", "l_orderkey")
 ORDER = Entity("Order", "orders", "o_orderkey")
 CUSTOMER = Entity("Customer", "customer", "c_custkey")

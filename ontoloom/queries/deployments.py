@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ontoloom.plans import deploy
+from ontoloom.operators.joins import skew_join
+from ontoloom.plans import deploy, republish
 from ontoloom.publishing import carryover, changes, consistency, folders, gate
 from ontoloom.publishing.store import ItemStore, Workspaces
+from ontoloom.queries.conversions import SAMPLE_SOURCE, identities, model_tables
+from ontoloom.session import concurrently
 from ontoloom.sources.definition_text import tagged_objects
 from ontoloom.sources.tables import Tables, empty_table
 from ontoloom.storage.scratch import fresh_path
@@ -18,6 +21,10 @@ def _live_items(tables: Tables) -> DataFrame:
     return tables["definitions"].where("stage = 'live'")
 
 
+def _live(tables: Tables) -> Workspaces:
+    return Workspaces(_live_items(tables), tables["definition_files"], tables["workspace_folders"])
+
+
 def definition_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects in every definition file, with their lineage tags."""
     return tagged_objects(Tables(spark, data_dir)["definition_files"]).drop("piece")
@@ -80,22 +87,65 @@ def live_binding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def deploy_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the publish request of every acceptable build without publishing anything; one row per file."""
     tables = Tables(spark, data_dir)
-    return deploy.dry_run(_builds(tables), tables["definition_files"], fresh_path(spark, "dry-run"))
+    return deploy.dry_run(_builds(tables), tables["definition_files"], fresh_path(spark, "dry-run")).drop("description")
 
 
 def deploy_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the builds into a store of items, and tell what became of each."""
-    tables = Tables(spark, data_dir)
-    live = Workspaces(_live_items(tables), tables["definition_files"], tables["workspace_folders"])
-    return deploy.deploy(
-        _builds(tables), tables["definition_files"], live, ItemStore(spark, fresh_path(spark, "store"))
+    tables, store = Tables(spark, data_dir), ItemStore(spark, fresh_path(spark, "store"))
+    return deploy.deploy(_builds(tables), tables["definition_files"], _live(tables), store).drop("refusal")
+
+
+def deploy_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the builds and undo that; per updated item, how its restored files differ from the deployed ones."""
+    tables, store = Tables(spark, data_dir), ItemStore(spark, fresh_path(spark, "store"))
+    outcomes = deploy.deploy(_builds(tables), tables["definition_files"], _live(tables), store)
+    deployed = store.read()
+    republish.roll_back(store, *store.deployments())
+    restored = store.read()
+
+    updated = items = outcomes.where("outcome = 'updated'").selectExpr("target_id as definition_id", "build_id")
+    for name, state in (("deployed", deployed), ("restored", restored)):
+        signed = gate.with_fingerprint(updated, state.files)
+        fingerprints = signed.selectExpr("definition_id", f"sha256 as {name}_sha256")
+        items = items.join(fingerprints, "definition_id")
+    return (
+        items.join(changes.exact_changes(deployed.files_of(updated), restored.files_of(updated)), "definition_id")
+        .join(restored.items, "definition_id")
+        .selectExpr(
+            "definition_id as target_id",
+            *items.columns[1:],
+            "removed as files_deleted",
+            "added as files_recreated",
+            "changed as files_reverted",
+            "folder_id",
+        )
+    )
+
+
+def promote_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every live item again as ``NAME_Prod`` in its own folder, and describe what the store then holds."""
+    tables, store = Tables(spark, data_dir), ItemStore(spark, fresh_path(spark, "store"))
+    live = _live(tables)
+    requests = live.items.selectExpr(
+        "*", "display_name || '_Prod' as name", "'Promoted from ' || display_name as description"
+    )
+    outcomes, paths = concurrently(
+        spark, lambda: republish.promote(requests, live.files, live, store), lambda: folders.folder_paths(live.folders)
+    )
+    stored = store.read()
+    created = stored.items.join(outcomes.selectExpr("item_id as definition_id", "source_id"), "definition_id")
+    signed = gate.with_fingerprint(created, stored.files)
+    details = skew_join(signed, paths.select("folder_id", "path"), "folder_id", "left").selectExpr(
+        "source_id", "description", "folder_id", "coalesce(path, '/') as folder_path", "sha256"
     )
+    return outcomes.drop("item_id").join(details, "source_id", "left")
 
 
 def convert_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every ontology and publish those without unresolved bindings; one row per ontology."""
     tables = Tables(spark, data_dir)
-    inputs = (tables[name] for name in ("ontologies", "triples", "catalog_columns", "lakehouses"))
+    inputs = *model_tables(tables), identities(tables), SAMPLE_SOURCE
     live = Workspaces(_live_items(tables), tables["definition_files"], empty_table(spark, "workspace_folders"))
     return deploy.convert_and_publish(*inputs, live, ItemStore(spark, fresh_path(spark, "store")))
 

@@ -120,7 +120,7 @@ def instance_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the subscribers as N-Triples and rebuild their table from that text, to show that nothing is lost."""
     tables, exported = Tables(spark, data_dir), fresh_path(spark, "instance-triples")
     write_ntriples(SUBSCRIBER_GRAPH.to_triples(tables), exported)
-    rebuilt = SUBSCRIBER_GRAPH.to_rows(read_ntriples(spark, exported), like=tables[demo.SUBSCRIBER.table])
+    rebuilt = SUBSCRIBER_GRAPH.to_rows(read_ntriples(spark, exported))
     return write_table(rebuilt, fresh_path(spark, "entity"))
 
 

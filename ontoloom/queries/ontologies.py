@@ -1,12 +1,13 @@
 """What the ontologies declare, before any of it is bound."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoloom.binding.tables import select_entities
 from ontoloom.ontology import annotations, elements, headers, reports, vocabulary
 from ontoloom.ontology.model import SourceModel
 from ontoloom.operators.joins import skew_join
+from ontoloom.operators.ranking import numbered
 from ontoloom.plans.predict import predict_subject_areas
 from ontoloom.sources.tables import Tables
 from ontoloom.storage.scratch import fresh_path
@@ -43,10 +44,10 @@ def rdf_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rdf_data_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data property, once per class, with its physical name, declared type and position."""
-    in_class = Window.partitionBy("ontology_id", "class_iri").orderBy("label", "iri")
     described = ["label", "physical_name", "sql_type", "comment", "xsd_range", "declared_type"]
     properties = source_model(Tables(spark, data_dir)).data_properties
-    return properties.select("ontology_id", "class_iri", "iri", *described, F.row_number().over(in_class).alias("pos"))
+    placed = numbered(properties, ["ontology_id", "class_iri"], ["label", "iri"], "pos")
+    return placed.select("ontology_id", "class_iri", "iri", *described, F.col("pos").cast("int"))
 
 
 def rdf_object_properties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 with settings as (
     select definition_id, lakehouse_id, file_path[8:-6] as entity, generate_subscripts(lines, 1) as line_no,
-        regexp_extract(regexp_replace(unnest(lines), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '^(\w+): (.*)', ['name', 'value'])
+        regexp_extract(regexp_replace(unnest(lines), '^[\s\pZ]+|\r', '', 'g'), '^(\w+): (.*)', ['name', 'value'])
             as setting
     from definitions join (select *, string_split(body, chr(10)) as lines from definition_files) using (definition_id)
     where stage = 'live' and file_path like 'tables/%.tmdl'
@@ -8,7 +8,8 @@ with settings as (
     select definition_id, lakehouse_id, entity, setting.value as column_name,
         arg_min(setting.value, line_no) filter (where setting.name = 'schemaName') over whole as table_schema,
         arg_min(setting.value, line_no) filter (where setting.name = 'entityName') over whole as table_name,
-        arg_max(setting.value, line_no) filter (where setting.name = 'dataType') over so_far as bound_type
+        arg_max(regexp_replace(setting.value, '[\s\pZ]+$', ''), line_no) filter (where setting.name = 'dataType')
+            over so_far as bound_type
     from settings
     window whole as (partition by definition_id, entity), so_far as (partition by definition_id, entity order by line_no)
     qualify setting.name = 'sourceColumn' and line_no = min(line_no) over (partition by definition_id, entity, setting)

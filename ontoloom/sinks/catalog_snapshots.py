@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoloom.functions.text import folded
-from ontoloom.operators.joins import skew_join
-from ontoloom.sources.catalog_exports import parse_snapshots
-from ontoloom.sources.tables import read_lines
-
-TABLES_PER_DOCUMENT = 20_000
+from ontoloom.sinks.json_documents import read_documents, write_documents
+from ontoloom.sources.catalog_exports import parse_snapshots, stated_identities
 
 # The members of a snapshot. Those that are null, such as the columns of an unreadable table, are left out.
 _COLUMNS = """transform(
     sort_array(collect_set(struct(ordinal, column_name, data_type)) filter (where column_name is not null)),
     c -> struct(c.column_name as name, coalesce(c.data_type, 'string') as type))"""
 _TABLE = "struct(table_schema as schema, table_name as name, if(size(columns) > 0, columns, null) as columns)"
-_LAKEHOUSE_ID = "string(lakehouse_id) as lakehouseId"
-_LAKEHOUSE_DETAILS = """lakehouse_name as lakehouseName, string(workspace_id) as workspaceId,
-    sql_endpoint as sqlEndpoint, schema_enabled as schemaEnabled"""
+_LAKEHOUSE = {
+    "lakehouse_id": "string(lakehouse_id) as lakehouseId",
+    "lakehouse_name": "lakehouse_name as lakehouseName",
+    "workspace_id": "string(workspace_id) as workspaceId",
+    "workspace_name": "workspace_name as workspaceName",
+    "sql_endpoint": "sql_endpoint as sqlEndpoint",
+    "schema_enabled": "schema_enabled as schemaEnabled",
+}
 
 
 def restricted(catalog: DataFrame, schemas: Sequence[str] = (), tables: Sequence[str] = ()) -> DataFrame:
@@ -40,26 +42,32 @@ def restricted(catalog: DataFrame, schemas: Sequence[str] = (), tables: Sequence
 def write_snapshots(catalog: DataFrame, path: str, lakehouses: DataFrame | None = None) -> None:
     """Write each lakehouse's tables, in order of schema and name, to the folder ``lakehouse_id=ID``.
 
-    A snapshot is one JSON document. Only a lakehouse with more than ``TABLES_PER_DOCUMENT`` tables is spread over
-    several, one per line and each valid by itself, so that no task has to hold it whole.
+    A snapshot is one JSON document of any size. It also says whatever ``lakehouses`` knows about its lakehouse.
     """
-    tables = catalog.groupBy("lakehouse_id", "table_schema", "table_name").agg(F.expr(_COLUMNS).alias("columns"))
-    headers = tables.groupBy("lakehouse_id").agg(F.ceil(F.count("*") / TABLES_PER_DOCUMENT).alias("documents"))
-    identity = _LAKEHOUSE_ID
-    if lakehouses is not None:
-        headers = headers.join(lakehouses, "lakehouse_id", "left")
-        identity = f"{_LAKEHOUSE_ID}, {_LAKEHOUSE_DETAILS}"
-    document = F.pmod(F.xxhash64("table_schema", "table_name"), "documents")
-    documents = (
-        skew_join(tables, headers, "lakehouse_id")
-        .groupBy("lakehouse_id", document, F.expr(f"struct({identity}) as lakehouse"))
-        .agg(F.expr(f"sort_array(collect_list({_TABLE})) as tables"))
-        .selectExpr("lakehouse_id", "to_json(struct(lakehouse, tables))")
+    tables = (
+        catalog.groupBy("lakehouse_id", "table_schema", "table_name")
+        .agg(F.expr(_COLUMNS).alias("columns"))
+        .selectExpr("lakehouse_id", "struct(table_schema, table_name) as place", f"to_json({_TABLE}) as json")
     )
-    documents.write.partitionBy("lakehouse_id").text(path)
+    described = catalog.select("lakehouse_id").distinct()
+    if lakehouses is not None:
+        described = described.join(lakehouses, "lakehouse_id", "left")
+    identity = ", ".join(member for name, member in _LAKEHOUSE.items() if name in described.columns)
+    heads = described.selectExpr("lakehouse_id", f"to_json(struct(struct({identity}) as lakehouse)) as json")
+    write_documents(heads, tables, "lakehouse_id", ["tables"], path)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """The catalog that :func:`write_snapshots` wrote to ``path``."""
-    rows = parse_snapshots(read_lines(spark, path, "lakehouse_id").withColumnRenamed("line", "body"), "lakehouse_id")
-    return rows.select("lakehouse_id", "table_schema", "table_name", "ordinal", "column_name", "data_type")
+    """The catalog that :func:`write_snapshots` wrote to ``path``, read table by table. A damaged line fails the job."""
+    _, tables = read_documents(spark, "lakehouse_id", path)
+    alone = tables.select("lakehouse_id", F.format_string('{"tables":[%s]}', "json").alias("body"))
+    name = "if(error is null, table_name, raise_error('the snapshot of lakehouse ' || lakehouse_id || ' is damaged'))"
+    return parse_snapshots(alone, "lakehouse_id").selectExpr(
+        "lakehouse_id", "table_schema", f"{name} as table_name", "ordinal", "column_name", "data_type"
+    )
+
+
+def read_snapshot_identities(spark: SparkSession, path: str) -> DataFrame:
+    """What the snapshots at ``path`` say about their lakehouses."""
+    heads, _ = read_documents(spark, "lakehouse_id", path)
+    return stated_identities(heads.withColumnRenamed("json", "body"))

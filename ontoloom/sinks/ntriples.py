@@ -1,5 +1,7 @@
 """Triples as N-Triples text."""
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from ontoloom.sources.rdf_terms import NOT_IN_IRI
 _LITERAL_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r"}
 
 
-def _bracketed(iri: Column) -> Column:
+def bracketed(iri: Column) -> Column:
+    """An IRI in angle brackets, with the characters escaped that may not stand there."""
     forbidden = f"[{NOT_IN_IRI}]"
     pieces = F.transform(
         F.regexp_extract_all(iri, F.lit(f"[^{NOT_IN_IRI}]+|{forbidden}"), 0),
@@ -18,23 +21,25 @@ def _bracketed(iri: Column) -> Column:
     return F.concat(F.lit("<"), F.when(iri.rlike(forbidden), F.array_join(pieces, "")).otherwise(iri), F.lit(">"))
 
 
-def _node(name: Column) -> Column:
-    return F.when(name.startswith("_:"), name).otherwise(_bracketed(name))
+def statement_line(columns: Collection[str], spelled: Callable[[Column], Column] = bracketed) -> Column:
+    """A triple as text, from ``s``, ``p``, ``o``, ``o_kind`` and, if among ``columns``, ``lang`` and ``datatype``."""
+
+    def node(name: Column) -> Column:
+        return F.when(name.startswith("_:"), name).otherwise(spelled(name))
+
+    suffixes = {"lang": F.concat(F.lit("@"), "lang"), "datatype": F.concat(F.lit("^^"), spelled(F.col("datatype")))}
+    suffix = F.coalesce(*(text for name, text in suffixes.items() if name in columns), F.lit(""))
+    literal = F.concat(F.lit('"'), replaced("o", _LITERAL_ESCAPES), F.lit('"'), suffix)
+    value = F.when(F.col("o_kind") == "literal", literal).otherwise(node(F.col("o")))
+    return F.concat_ws(" ", node(F.col("s")), spelled(F.col("p")), value, F.lit("."))
 
 
 def write_ntriples(triples: DataFrame, path: str, folder_per: str | None = None) -> None:
-    """Write the columns ``s``, ``p``, ``o``, ``o_kind`` and, where present, ``lang`` and ``datatype``.
+    """Write each row's :func:`statement_line`.
 
     With ``folder_per``, each value of that column gets a folder, which holds several files only if it is large.
     """
-    suffixes = {
-        "lang": F.concat(F.lit("@"), "lang"),
-        "datatype": F.concat(F.lit("^^"), _bracketed(F.col("datatype"))),
-    }
-    suffix = F.coalesce(*(text for name, text in suffixes.items() if name in triples.columns), F.lit(""))
-    literal = F.concat(F.lit('"'), replaced("o", _LITERAL_ESCAPES), F.lit('"'), suffix)
-    value = F.when(F.col("o_kind") == "literal", literal).otherwise(_node(F.col("o")))
-    line = F.concat_ws(" ", _node(F.col("s")), _bracketed(F.col("p")), value, F.lit(".")).alias("line")
+    line = statement_line(triples.columns).alias("line")
     if folder_per:
         triples.hint("rebalance", folder_per).select(folder_per, line).write.partitionBy(folder_per).text(path)
     else:

@@ -8,8 +8,8 @@ from itertools import groupby
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from ontoloom.operators.tables import expand_rows
-from ontoloom.storage.filesystem import as_uri
+from ontoloom.operators.tables import expand_rows, sorted_by_group
+from ontoloom.storage.filesystem import as_uri, create_marker
 from ontoloom.storage.scratch import materialize
 
 
@@ -39,6 +39,8 @@ def write_text_files(files: DataFrame, owner: str, folder: str) -> DataFrame:
             storage.move(draft, target)
             yield owner_id, file_path, line_count, byte_count, digest.hexdigest()
 
-    in_order = files.repartition(owner, "file_path").sortWithinPartitions(owner, "file_path", "piece")
+    in_order = sorted_by_group(files, [owner, "file_path"], "piece")
     schema = f"{owner} long, file_path string, line_count long, byte_count long, sha256 string"
-    return materialize(expand_rows(in_order.select(owner, "file_path", "body"), write_each, schema), "manifest")
+    manifest = materialize(expand_rows(in_order.select(owner, "file_path", "body"), write_each, schema), "manifest")
+    create_marker(files.sparkSession, f"{folder}/_SUCCESS")
+    return manifest

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontoloom.functions.text import replaced, trimmed
+from ontoloom.functions.text import WHITE_SPACE, replaced
 
-# A row of text is a whole file or, for a file that grows with its model, a ``piece`` made of whole top-level objects.
+# A row of text is a whole file or a ``piece`` of one, made of whole lines. An object's tag is in its header's piece.
 PIECE = ["definition_id", "file_path", "piece"]
 
 # The kinds of object that a line can open.
@@ -40,14 +40,25 @@ def name_in_folder(folder: str) -> Column:
     return F.when(F.col("file_path").rlike(pattern), F.regexp_extract("file_path", pattern, 1))
 
 
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` of each piece with its ``line_no``, without carriage returns.
+
+    A piece from the file of a table or an entity gets that object's header as line 0, so that it can be read alone.
+    """
+    headers = (
+        F.concat(F.lit(f"{kind} '"), replaced(name_in_folder(folder), {"'": "''"}), F.lit("'"))
+        for kind, folder in (("table", "tables"), ("entity", "entities"))
+    )
+    header = F.when(F.col("piece") != "", F.concat_ws("", *headers)).otherwise("")
+    lines = F.split(F.concat(header, F.lit("\n"), replaced("body", {"\r": ""})), "\n")
+    return in_pieces(files).select(*PIECE, F.posexplode(lines).alias("line_no", "line"))
+
+
 def _outline(files: DataFrame) -> DataFrame:
     """The ``header`` and ``tag`` lines of each file, with the ``depth`` of the object that each is about."""
     line = F.col("line")
-    lines = in_pieces(files).select(
-        *PIECE, F.posexplode(F.split(replaced("body", {"\r": ""}), "\n")).alias("index", "line")
-    )
     is_tag = line.contains("lineageTag:") & line.rlike(_TAG_LINE)
-    marked = lines.where(is_tag | line.rlike(_HEADER_LINE))
+    marked = numbered_lines(files).where(is_tag | line.rlike(_HEADER_LINE))
     tagged = marked.withColumn("tag", F.when(is_tag, F.regexp_extract(line, _TAG_LINE, 1)))
 
     is_header = F.col("tag").isNull()
@@ -55,7 +66,7 @@ def _outline(files: DataFrame) -> DataFrame:
     tabs = F.expr(r"octet_length(line) - octet_length(trim(leading '\t' from line))")
     return tagged.select(
         *PIECE,
-        (F.col("index") + 1).alias("line_no"),
+        "line_no",
         F.when(is_header, tabs).otherwise(tabs - 1).alias("depth"),
         F.when(is_header, F.concat(kind, F.lit(" "), replaced(quoted, {"''": "'"}), bare)).alias("header"),
         "tag",
@@ -95,15 +106,17 @@ def tagged_objects(files: DataFrame) -> DataFrame:
 
 def column_bindings(files: DataFrame) -> DataFrame:
     """The source columns in the files ``tables/ENTITY.tmdl``, with their table and the type they are bound as."""
-    table_files = files.withColumn("entity", name_in_folder("tables")).where("entity is not null")
-    lines = table_files.select("definition_id", "entity", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
-    settings = lines.withColumn("line", trimmed("line")).where(
-        F.col("line").rlike(r"\A(entityName|schemaName|dataType|sourceColumn): ")
+    settings = (
+        numbered_lines(files.where(name_in_folder("tables").isNotNull()))
+        .withColumn("line", F.ltrim("line", F.lit(WHITE_SPACE)))
+        .where(F.col("line").rlike(r"\A(entityName|schemaName|dataType|sourceColumn): "))
+        .withColumns({"entity": name_in_folder("tables"), "line_no": F.struct("piece", "line_no")})
     )
 
     def setting(name: str) -> Column:
         return F.when(F.col("line").startswith(f"{name}: "), F.substr("line", F.lit(len(name) + 3)))
 
+    data_type = F.rtrim(setting("dataType"), F.lit(WHITE_SPACE))
     in_file = Window.partitionBy("definition_id", "entity").orderBy("line_no")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     described = settings.withColumns(
@@ -111,7 +124,7 @@ def column_bindings(files: DataFrame) -> DataFrame:
             "column_name": setting("sourceColumn"),
             "table_schema": F.first(setting("schemaName"), ignorenulls=True).over(whole_file),
             "table_name": F.first(setting("entityName"), ignorenulls=True).over(whole_file),
-            "bound_type": F.last(setting("dataType"), ignorenulls=True).over(in_file.rowsBetween(*_SO_FAR)),
+            "bound_type": F.last(data_type, ignorenulls=True).over(in_file.rowsBetween(*_SO_FAR)),
         }
     )
     return (

@@ -1,11 +1,11 @@
 """Folders of files as tables of the shapes that the jobs take.
 
-Spark's file sources hide names that start with a dot or an underscore, such as ``_delta_log`` and ``.platform``.
+Spark's file sources hide names that start with a dot or an underscore, such as ``.platform``.
 So folders are listed here level by level, with each level and finally the reading spread over the cluster.
 """
 
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoloom.operators.tables import expand_rows, union_all
@@ -31,18 +31,18 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
     return union_all(*levels)
 
 
-def read_folder(spark: SparkSession, folder: str, owner: str, worth_reading: Column | None = None) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, owner: str) -> DataFrame:
     """The files ``FOLDER/ID/PATH``: the number ``ID`` in column ``owner``, ``file_path``, ``body``, ``modified_at``.
 
-    The binary ``body`` is null for a file that can't be read or whose ``file_path`` isn't ``worth_reading``.
+    The binary ``body`` is null for a file that can't be read.
     """
     uri = as_uri(spark, folder)
 
     def read_each(files):
         storage, root = FileSystem.from_uri(uri)
-        for *described, path, wanted in files:
+        for *described, path in files:
             try:
-                body = storage.open_input_file(f"{root}/{path}").readall() if wanted else None
+                body = storage.open_input_file(f"{root}/{path}").readall()
             except OSError:
                 body = None
             yield *described, body
@@ -54,9 +54,7 @@ def read_folder(spark: SparkSession, folder: str, owner: str, worth_reading: Col
         "path",
     )
     owned = files.where(f"{owner} is not null and path != file_path")
-    spread = owned.withColumn("wanted", F.lit(True) if worth_reading is None else worth_reading).repartition(
-        spark.sparkContext.defaultParallelism
-    )
+    spread = owned.repartition(spark.sparkContext.defaultParallelism)
     return expand_rows(spread, read_each, f"{owner} long, file_path string, modified_at timestamp_ntz, body binary")
 
 
@@ -80,8 +78,3 @@ def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_definition_files(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``definition_files``, from the files in ``FOLDER/DEFINITION_ID/``."""
     return _text_files(spark, folder, "definition_id").drop("modified_at")
-
-
-def read_lake_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``lake_files``, from the storage in ``FOLDER/LAKEHOUSE_ID/``. Data files are listed but not read."""
-    return read_folder(spark, folder, "lakehouse_id", F.col("file_path").contains("/_delta_log/"))

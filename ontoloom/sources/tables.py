@@ -31,6 +31,7 @@ SCHEMAS = {
         report_sha256 string, saved_at timestamp_ntz""",
     "definition_files": "definition_id long, file_path string, body string",
     "workspace_folders": "folder_id long, workspace_id long, parent_id long, folder_name string",
+    "workspaces": "workspace_id long, workspace_name string, storage_url string",
 }
 
 # A row of these tables is a whole file, so a few megabytes of them already hold much work.

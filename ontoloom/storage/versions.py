@@ -35,12 +35,12 @@ class VersionedFolder:
         """The path of the newest complete version, if any."""
         return next(self.history(), None)
 
-    def newest_with(self, name: str) -> str:
-        """The path of the newest complete version that holds ``name``. Raises ``FileNotFoundError`` if none does."""
-        for path in self.history():
-            if filesystem.exists(self.spark, f"{path}/{name}"):
-                return path
-        raise FileNotFoundError(f"no complete run in {self.root} wrote {name}")
+    def current_with(self, name: str) -> str:
+        """The path of the newest complete version, which must hold ``name``: what earlier ones hold is out of date."""
+        path = self.current()
+        if path is None or not filesystem.exists(self.spark, f"{path}/{name}"):
+            raise FileNotFoundError(f"the last complete run in {self.root} wrote no {name}")
+        return path
 
     @contextmanager
     def new_version(self) -> Iterator[str]:

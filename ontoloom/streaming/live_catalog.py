@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ontoloom.operators.tables import last_per_key
+from ontoloom.operators.tables import last_per_key, union_all
 from ontoloom.sources.delta_log import combine_evidence, current_schemas, log_evidence
-from ontoloom.streaming.merged_table import MergedTable, for_each_batch
+from ontoloom.streaming.merged_table import MergedTable, cached, for_each_batch
+
+EVIDENCE_BUCKETS = 32
 
 
 def _as_of(evidence: DataFrame, batch_id: int) -> DataFrame:
@@ -19,7 +21,7 @@ class LiveCatalog:
     """Keeps what the files seen so far say about each table, and from it the table's current schema.
 
     Log versions decide and not the order of arrival, so late and repeated files do no harm. Each batch works out the
-    schemas of only those tables that it has files for.
+    schemas of only those tables that it has files for, and reads only their buckets of the stored evidence.
     """
 
     def __init__(self, lake_files: DataFrame, lakehouses: DataFrame, folder: str):
@@ -27,14 +29,15 @@ class LiveCatalog:
         self.stream, self.lakehouses, self.folder = lake_files, lakehouses, folder
         evidence = log_evidence(lake_files, lakehouses)
         newest = partial(last_per_key, keys=["table"], order=["batch_id"])
-        self.evidence = MergedTable(spark, f"{folder}/evidence", combine_evidence, evidence)
+        bucket = F.pmod(F.xxhash64("table"), F.lit(EVIDENCE_BUCKETS))
+        self.evidence = MergedTable(spark, f"{folder}/evidence", combine_evidence, evidence, bucket)
         self.schemas = MergedTable(spark, f"{folder}/schemas", newest, _as_of(evidence, 0))
 
     def _refresh(self, files: DataFrame, batch_id: int) -> None:
-        arrived = log_evidence(files, self.lakehouses)
-        self.evidence.merge(arrived, batch_id)
-        affected = self.evidence.unmerged(batch_id).join(arrived.select("table").distinct(), "table", "left_semi")
-        self.schemas.merge(_as_of(affected, batch_id), batch_id)
+        with cached(combine_evidence(log_evidence(files, self.lakehouses))) as arrived:
+            self.evidence.merge(arrived, batch_id)
+            earlier = self.evidence.earlier_rows(arrived, batch_id).join(arrived, "table", "left_semi")
+            self.schemas.merge(_as_of(union_all(arrived, earlier), batch_id), batch_id)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream. It stops once it has caught up, unless it is to run ``every`` so often."""

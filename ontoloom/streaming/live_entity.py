@@ -11,7 +11,9 @@ from ontoloom.instances.bindings import Entity, Enumeration, Relationship, Table
 from ontoloom.instances.entities import property_types, typed_rows
 from ontoloom.operators.tables import column, last_per_key
 from ontoloom.session import concurrently
-from ontoloom.streaming.merged_table import MergedTable, for_each_batch
+from ontoloom.streaming.merged_table import MergedTable, cached, for_each_batch
+
+_SEEN = ["_change", "day_start"]
 
 
 class LiveEntity:
@@ -46,8 +48,9 @@ class LiveEntity:
 class IntegrityMonitor:
     """Counts per day the ``changes`` of a feed, those with ``null_keys``, and those that break each of the ``rules``.
 
-    A rule is a relationship whose target must exist, or an enumeration; its name is that of its counter. Streaming
-    state remembers each change's id, without a watermark, so a change counts once however late it is repeated.
+    A rule is a relationship whose target must exist, or an enumeration; its name is that of its counter. A change
+    counts once however late it is repeated. The ids seen so far are a stored table and not streaming state; a repeat
+    has the time of its original, so a batch looks only at the months that it has changes for.
     """
 
     def __init__(
@@ -61,12 +64,21 @@ class IntegrityMonitor:
         self.entity, self.rules, self.tables, self.folder = entity, rules, tables, folder
         changed_at, change_id = entity.version_order
         checked = [rule.from_column if isinstance(rule, Relationship) else rule.column for rule in rules.values()]
-        self.stream = changes.dropDuplicates([change_id]).select(
+        self.stream = changes.select(
+            column(change_id).alias("_change"),
             column(changed_at).cast("date").cast("timestamp_ntz").alias("day_start"),
             column(entity.key).isNull().alias("null_keys"),
             *map(column, dict.fromkeys(checked)),
         )
-        self.days = MergedTable(changes.sparkSession, f"{folder}/days", self._totals, self._counters(self.stream))
+        spark, month = changes.sparkSession, F.expr("zeroifnull(year(day_start) * 100 + month(day_start))")
+        self.seen = MergedTable(spark, f"{folder}/seen", lambda ids: ids, self.stream.select(_SEEN), month)
+        self.days = MergedTable(spark, f"{folder}/days", self._totals, self._counters(self.stream.drop("_change")))
+
+    def _count(self, changes: DataFrame, batch_id: int) -> None:
+        earlier = self.seen.earlier_rows(changes, batch_id)
+        with cached(changes.dropDuplicates(["_change"]).join(earlier, "_change", "left_anti")) as new:
+            self.seen.merge(new.select(_SEEN), batch_id)
+            self.days.merge(self._counters(new.drop("_change")), batch_id)
 
     def _counters(self, changes: DataFrame) -> DataFrame:
         # Equal changes are counted first, so a frequent foreign key reaches the join once per day.
@@ -90,6 +102,4 @@ class IntegrityMonitor:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream. It stops once it has caught up, unless it is to run ``every`` so often."""
-        return for_each_batch(
-            self.stream, self.folder, lambda batch, batch_id: self.days.merge(self._counters(batch), batch_id), every
-        )
+        return for_each_batch(self.stream, self.folder, self._count, every)

@@ -1,8 +1,9 @@
 """A stored table that micro-batches are merged into."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ontoloom.operators.tables import union_all
@@ -24,31 +25,51 @@ class MergedTable:
 
     A segment depends only on its batch and on earlier segments. So a batch that is replayed after a stop simply
     writes a newer version of its segment, and no row is lost or counted twice.
+
+    With a ``bucket``, an integer expression with few values, a segment has a folder per value. A batch that looks up
+    its own keys then reads only the buckets that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame], like: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        combine: Callable[[DataFrame], DataFrame],
+        like: DataFrame,
+        bucket: Column | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.combine = combine
         self.schema = like.schema
+        self.bucket = bucket
 
     def _segment(self, number: int) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/{number:012d}")
 
-    def _scan(self, segments: list[int]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(
-            *(f"{self._segment(each).current()}/rows" for each in segments)
-        )
+    def _scan(self, segments: list[int], buckets: list[int] | None = None) -> DataFrame:
+        paths = [f"{self._segment(each).current()}/rows" for each in segments]
+        if buckets is not None:
+            wanted = {f"bucket={bucket}" for bucket in buckets}
+            present = ((path, name) for path in paths for name in filesystem.child_names(self.spark, path))
+            paths = [f"{path}/{name}" for path, name in present if name in wanted]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. Batches must come in order, and only the latest may be repeated."""
         absorbed = [segment for segment in _segments(batch_id) if segment not in _segments(batch_id + 1)]
+        merged = self.combine(union_all(rows, self._scan(absorbed)) if absorbed else rows)
+        writer = merged.write
+        if self.bucket is not None:
+            writer = merged.withColumn("bucket", self.bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
         with self._segment(batch_id + 1).new_version() as path:
-            self.combine(union_all(rows, self._scan(absorbed)) if absorbed else rows).write.parquet(f"{path}/rows")
+            writer.parquet(f"{path}/rows")
 
-    def unmerged(self, batch_id: int) -> DataFrame:
-        """The rows up to and including a batch, in which a key may still occur once per segment."""
-        return self._scan(_segments(batch_id + 1))
+    def earlier_rows(self, near: DataFrame, batch_id: int) -> DataFrame:
+        """What the batches before this one stored in the buckets of the rows ``near``, still once per segment."""
+        segments = _segments(batch_id)
+        touched = near.select(self.bucket).distinct().collect() if segments else []
+        return self._scan(segments, [bucket for (bucket,) in touched])
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
@@ -57,6 +78,15 @@ class MergedTable:
         return self._scan(segments) if len(segments) == 1 else self.combine(self._scan(segments))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for the uses inside the block. Their lineage stays, so a lost executor does no harm."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:

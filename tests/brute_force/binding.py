@@ -5,8 +5,6 @@ from collections import Counter, defaultdict
 from types import SimpleNamespace
 from urllib.parse import quote
 
-from ontoloom.functions.identifiers import ID_NAMESPACE
-from ontoloom.ontology.options import VALIDATION_SWITCHES
 from tests.brute_force.ontology import Ontology
 from tests.brute_force.text import (
     bare,
@@ -20,6 +18,7 @@ from tests.brute_force.text import (
     normal,
     readable,
 )
+from tests.brute_force.values import ID_NAMESPACE, VALIDATION_SWITCHES
 
 _MISSES = ("case_mismatch", "not_found")
 _NO_MATCH = SimpleNamespace(status=None, column=None, type=None, closest=None)

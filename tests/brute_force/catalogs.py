@@ -9,8 +9,8 @@ from contextlib import suppress
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ontoloom.functions.types import SQL_TYPES
 from tests.brute_force.text import logical, trim
+from tests.brute_force.values import DELTA_TYPE_OF
 
 # A catalog here is {(schema, table): {column: type}}, with the columns in order.
 
@@ -36,16 +36,16 @@ def json_rows(export: dict) -> list[tuple]:
 
     snapshot, rows = _loads(export["body"].removeprefix("\ufeff")), []
     try:
-        lakehouse = (optional(snapshot, "lakehouse", dict) or {}).get("lakehouseName")
+        lakehouse = _member(optional(snapshot, "lakehouse", dict), "lakehouseName", str)
         for table_pos, table in enumerate(optional(snapshot, "tables", list) or [], 1):
             columns = optional(table, "columns", list) or []
             assert all(optional(each, "name", str) is not None for each in [table, *columns])
             listed = [
-                (at, each["name"], "string" if each.get("type") is None else each["type"])
+                (at, each["name"], "string" if optional(each, "type", str) is None else each["type"])
                 for at, each in enumerate(columns, 1)
             ]
             rows += [
-                (table_pos, at, lakehouse, table.get("schema"), table["name"], *rest, False)
+                (table_pos, at, lakehouse, optional(table, "schema", str), table["name"], *rest, False)
                 for at, *rest in listed or [(0, None, None)]
             ]
     except AssertionError:
@@ -60,7 +60,6 @@ def csv_rows(export: dict) -> list[tuple]:
     names = [name.lower() for name in header]
     if not {"table_name", "column_name"} <= set(names):
         return [(0, *[None] * 5, True)]
-    renamed = {sql: delta for delta, listed in SQL_TYPES.items() for sql in listed.split()}
     rows, seen = [], Counter()
     for row_no, record in enumerate(records, 1):
         field = defaultdict(str, zip(names, record + [""] * len(names)))
@@ -74,7 +73,7 @@ def csv_rows(export: dict) -> list[tuple]:
                 *table,
                 seen[table],
                 field["column_name"],
-                renamed.get(data_type.partition("(")[0], data_type),
+                DELTA_TYPE_OF.get(data_type.partition("(")[0], data_type),
                 False,
             )
         )

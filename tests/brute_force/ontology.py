@@ -3,9 +3,8 @@
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
-from ontoloom.functions.types import XSD_RANGES
-from ontoloom.ontology.annotations import LEADING_ANNOTATIONS
 from tests.brute_force.text import collapse, first_true, identifier, is_plain, readable, tail, trim
+from tests.brute_force.values import DECLARED_TYPE_OF, LEADING_ANNOTATIONS
 
 
 def _items(text: str | None, separator: str) -> list[str]:
@@ -115,7 +114,7 @@ class Ontology:
     def _property(self, s: str, class_iri: str) -> SimpleNamespace:
         stated = self.value(s, "rdfs:range")
         xsd = stated and tail(stated).removeprefix("xsd:")
-        declared = next((name for name, ranges in XSD_RANGES.items() if xsd in ranges.split()), "string")
+        declared = DECLARED_TYPE_OF.get(xsd, "string")
         physical, sql = self.value(s, ":physicalDataPropertyName"), self.value(s, ":sqlDataType")
         return self._element(s, class_iri=class_iri, physical=physical, sql=sql, xsd=xsd, declared=declared)
 

@@ -5,8 +5,8 @@ import hashlib
 import json
 from collections import defaultdict
 
-from ontoloom.sources.definition_text import OBJECT_KINDS
 from tests.brute_force.text import first_true, trim
+from tests.brute_force.values import OBJECT_KINDS
 from tests.helpers import grouped
 
 
@@ -65,6 +65,8 @@ class Publishing:
         self.builds = [row for row in definitions if row["stage"] == "build"]
         self.live = grouped([row for row in definitions if row["stage"] == "live"], "workspace_id", "display_name")
         self.children = grouped(folders, "workspace_id", "parent_id")
+        self.folders = {(row["workspace_id"], row["folder_id"]): row for row in folders}
+        self.by_id = {row["definition_id"]: row for row in definitions}
         self.files = defaultdict(dict)
         for row in files:
             self.files[row["definition_id"]][row["file_path"]] = row["body"]
@@ -101,6 +103,10 @@ class Publishing:
         swaps = {row[0]: row[1] for row in self.carried(build_id, live_id)}
         return {path: retagged(body, swaps) for path, body in self.files[build_id].items()}
 
+    def deployed_files(self, build_id: int, live_id: int | None) -> dict[str, str]:
+        swaps, name = {row[0]: row[1] for row in self.carried(build_id, live_id)}, self.by_id[build_id]["display_name"]
+        return {path: retagged(named(path, body, name), swaps) for path, body in self.files[build_id].items()}
+
     def folder(self, build: dict) -> tuple:
         spec = build["folder_spec"]
         if spec is None:
@@ -170,3 +176,35 @@ class Publishing:
                     target, len(self.carried(build["definition_id"], target)), status is not None and not in_place
                 ]
             yield build["definition_id"], outcome, *update
+
+    def deploy_rollback_rows(self):
+        for build_id, _, target, *_ in self.deploy_definitions_rows():
+            if target is not None:
+                new, old = self.deployed_files(build_id, target), self.files[target]
+                reverted = sum(old[path] != new[path] for path in old.keys() & new)
+                counts = len(new.keys() - old), len(old.keys() - new), reverted
+                yield target, build_id, fingerprint(new), fingerprint(old), *counts, self.by_id[target]["folder_id"]
+
+    def path(self, workspace_id: int, folder_id: int | None) -> str:
+        visited = {}
+        while (workspace_id, folder_id) in self.folders and folder_id not in visited:
+            visited[folder_id] = self.folders[workspace_id, folder_id]["folder_name"]
+            folder_id = self.folders[workspace_id, folder_id]["parent_id"]
+        return "/".join(reversed(visited.values())) if visited else "/"
+
+    def promote_items_rows(self):
+        taken = {key for key, namesakes in self.live.items() if namesakes}
+        for source_id, item in sorted(entry for entry in self.by_id.items() if entry[1]["stage"] == "live"):
+            place, name = (item["workspace_id"], item["folder_id"]), item["display_name"] + "_Prod"
+            outcome = first_true(
+                no_definition="model.tmdl" not in self.files[source_id],
+                folder_missing=place[1] is not None and place not in self.folders,
+                exists=(place[0], name) in taken,
+                created=True,
+            )
+            stored = [None] * 4
+            if outcome == "created":
+                taken.add((place[0], name))
+                files = {path: named(path, body, name) for path, body in self.files[source_id].items()}
+                stored = f"Promoted from {item['display_name']}", place[1], self.path(*place), fingerprint(files)
+            yield source_id, name, outcome, *stored

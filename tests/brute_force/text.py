@@ -3,8 +3,7 @@
 import string
 from itertools import count, groupby
 
-from ontoloom.functions.text import WHITE_SPACE
-from ontoloom.functions.types import PHYSICAL_TYPES
+from tests.brute_force.values import LOGICAL_TYPE_OF, WHITE_SPACE
 
 ALPHANUMERIC = set(string.ascii_letters + string.digits)
 
@@ -64,7 +63,7 @@ def claim_name(wanted: str, separator: str, used: set[str]) -> str:
 
 def logical(data_type: str | None) -> str | None:
     base = trim("string" if data_type is None else data_type).lower().partition("(")[0]
-    return next((name for name, members in PHYSICAL_TYPES.items() if base in members.split()), None)
+    return LOGICAL_TYPE_OF.get(base)
 
 
 def edit_distance(left: str, right: str) -> int:

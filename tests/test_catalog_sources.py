@@ -4,15 +4,19 @@ import io
 import json
 import random
 from datetime import datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from ontoloom.catalog import changes
-from ontoloom.plans.harvest import export_snapshots, harvest
+from ontoloom.plans.harvest import current_columns, export_snapshots, harvest
 from ontoloom.queries import catalogs, files, streams
-from ontoloom.sinks import catalog_snapshots
+from ontoloom.sinks.catalog_snapshots import restricted
+from ontoloom.sources.catalog_exports import parse_snapshots
+from ontoloom.sources.lake_storage import list_tables, read_log
 from ontoloom.sources.tables import Tables
 from tests.brute_force import catalogs as brute_force
 from tests.helpers import assert_same_rows, read_rows, table, tuples, write_tables
@@ -41,6 +45,10 @@ _SNAPSHOTS = [
         '{"tables": [{"name": "t"}]} x',
     ],
     *['{"lakehouse": 3, "tables": [{"name": "t"}]}', "{'tables': []}"],
+    *['{"tables":[{"name":"t"}]},"x":1', '{"tables":[{"name":"t"}]},"complete":true} junk', '{"tables":[]},0] junk'],
+    *['{"tables":[{"name":{"a":1},"columns":[{"name":["c"]}]}]}', '{"tables":[{"name":7}]}'],
+    *['{"tables":[{"name":"t","schema":1}]}', '{"tables":[{"name":"t","columns":[{"name":"c","type":{}}]}]}'],
+    '{"lakehouse":{"lakehouseName":5},"tables":[{"schema":null,"name":"7"}]}',
 ]
 _COLUMN_LISTS = [
     '\ufeff"Column_Name",extra,TABLE_NAME,data_type\r\n"a,""b""\r\nc",,t0, VarChar(9) \r\n\r\n'
@@ -185,8 +193,7 @@ def test_harvest_writes_a_snapshot_or_a_refusal_for_every_lakehouse(spark, data_
     assert refused == {row["lakehouse_id"] for row in read_rows(data_dir, "lakehouses")} - expected.keys()
 
 
-def test_snapshot_lists_unwanted_tables_without_columns_and_splits_large_lakehouses(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(catalog_snapshots, "TABLES_PER_DOCUMENT", 2)
+def test_snapshot_lists_unwanted_tables_without_columns(spark, tmp_path):
     names = ["Straße", *(f"t{number}" for number in range(9))]
     rows = [
         dict(lakehouse_id=1, table_schema=schema, table_name=name, ordinal=5, column_name="a")
@@ -197,10 +204,55 @@ def test_snapshot_lists_unwanted_tables_without_columns_and_splits_large_lakehou
     assert_same_rows(
         held, [(1, "Gold", "Straße", 1, "a", "string"), *((1, "Gold", name, 0, None, None) for name in names[1:])]
     )
-    documents = [
-        line for file in tmp_path.glob("*/snapshots/*/part-*") for line in file.read_text("utf-8").splitlines()
-    ]
-    assert len(documents) > 1 and "".join(documents).count('"columns"') == 1
+    (file,) = tmp_path.glob("*/snapshots/*/part-*")
+    assert file.read_text("utf-8").count('"columns"') == 1
+
+
+def test_the_snapshot_of_a_huge_lakehouse_is_one_document(spark, tmp_path):
+    catalog = spark.range(25_000).selectExpr(
+        "1L as lakehouse_id",
+        "string(null) as table_schema",
+        "format_string('t%05d', id) as table_name",
+        "1 as ordinal",
+        "'a,[' as column_name",
+        "'int' as data_type",
+    )
+    assert_same_rows(export_snapshots(catalog, str(tmp_path)), tuples(catalog))
+    (file,) = tmp_path.glob("*/snapshots/*/part-*")
+    assert [each["name"] for each in json.loads(file.read_bytes())["tables"]] == [f"t{n:05d}" for n in range(25_000)]
+    whole = spark.read.text(str(file), wholetext=True).toDF("body")
+    assert parse_snapshots(whole).where("error is null").count() == 25_000
+
+
+@pytest.mark.parametrize("lists", [{}, dict(schemas=["S", "CURATED"], tables=["T1", "t3"])])
+def test_real_storage_gives_the_catalog_of_its_files(spark, data_dir, tmp_path, lists):
+    for row in read_rows(data_dir, "lake_files"):
+        file = tmp_path / str(row["lakehouse_id"]) / row["file_path"]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(row["body"] or b"")
+    lakehouses, files = (Tables(spark, data_dir)[name] for name in ("lakehouses", "lake_files"))
+    expected = tuples(restricted(current_columns(lakehouses, files), **lists))
+    assert_same_rows(current_columns(lakehouses, str(tmp_path), **lists), expected)
+    assert_same_rows(current_columns(lakehouses, files, **lists), expected)
+
+
+def test_data_folders_and_unlisted_schemas_are_not_entered(tmp_path):
+    for folder in ("gold/vans/day=1", "raw/trips"):
+        (tmp_path / folder).mkdir(parents=True)
+    storage = Mock(wraps=LocalFileSystem())
+    assert list(list_tables(storage, str(tmp_path), True, ["Gold"])) == [("gold", "vans", f"{tmp_path}/gold/vans")]
+    listed = [call.args[0].base_dir for call in storage.get_file_info.call_args_list]
+    assert listed == [str(tmp_path), f"{tmp_path}/gold"]
+
+
+def test_a_log_is_opened_only_back_to_its_newest_schema(tmp_path):
+    names = [f"{version:020d}{ending}.json" for version in range(4) for ending in ("", ".checkpoint")][:-1]
+    for name in names:
+        (tmp_path / name).write_text(json.dumps({"metaData": {"schemaString": name * (name != names[-1])}}))
+    storage = Mock(wraps=LocalFileSystem())
+    assert read_log(storage, str(tmp_path)) == (True, names[-2])
+    opened = [call.args[0].rpartition("/")[2] for call in storage.open_input_file.call_args_list]
+    assert opened == ["_last_checkpoint", names[-1], names[-2]] and storage.get_file_info.call_count == 1
 
 
 def test_schema_history_does_not_depend_on_how_a_log_is_cut_into_blocks(spark, data_dir, monkeypatch):

@@ -2,7 +2,6 @@
 
 import csv
 import json
-from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -11,59 +10,33 @@ from ontoloom.cli import main
 from ontoloom.instances.conversion_output import ConversionOutput
 from ontoloom.instances.entities import typed_rows
 from ontoloom.instances.relationships import edges
-from ontoloom.ontology.options import STRICT, BindOptions, policy_switches
+from ontoloom.ontology.options import STRICT, BindOptions
 from ontoloom.plans.convert import Outputs, convert, read_binding_table, render_definitions
 from ontoloom.plans.convert_files import convert_folders
-from ontoloom.plans.deploy import convert_and_publish
+from ontoloom.plans.deploy import convert_and_publish, read_builds
 from ontoloom.publishing.changes import audit_bindings
 from ontoloom.publishing.consistency import dangling_pointers
 from ontoloom.publishing.folders import folder_paths
 from ontoloom.publishing.store import ItemStore, Workspaces
 from ontoloom.queries import conversions, deployments
+from ontoloom.queries.conversions import SAMPLE_SOURCE
 from ontoloom.sources.definition_text import joined_pieces
 from ontoloom.sources.folders import read_definition_files
-from ontoloom.sources.rdf_terms import TRIPLE_COLUMNS
 from ontoloom.sources.tables import SCHEMAS, Tables
-from ontoloom.sources.turtle import read_turtle
 from tests.brute_force import catalogs
-from tests.brute_force.binding import Binding
 from tests.brute_force.publishing import objects
 from tests.brute_force.text import first_true
 from tests.helpers import assert_same_rows, dicts, grouped, read_rows, table, tuples, write_tables
-from tests.made_up_ontologies import NAMESPACE, request
-
-# A made-up ontology and the catalog of its lakehouse.
-_FLEET = """
-<urn:fleet> a owl:Ontology ; rdfs:label "Fleet" .
-<urn:m#Depot> a owl:Class ; :physicalClassName "depots" ; :primaryKey "Depot Id" ; :synonyms "Hub; Van's Home" ;
-    rdfs:comment "Where vans sleep.\\n\\n  Mostly." .
-<urn:m#Van> a owl:Class ; :physicalClassName "vans" ; :primaryKey "Plate" .
-<urn:m#id> a owl:DatatypeProperty ; rdfs:domain <urn:m#Depot> ; rdfs:label "Depot Id" ;
-    :unit "none" ; :sqlDataType "INT" .
-<urn:m#Plate> a owl:DatatypeProperty ; rdfs:domain <urn:m#Van> .
-<urn:m#paint> a owl:DatatypeProperty ; rdfs:domain <urn:m#Van> ; rdfs:label "Paint, \\"RAL\\"" .
-<urn:m#Van_ParksAt_Depot> a owl:ObjectProperty ; rdfs:domain <urn:m#Van> ; rdfs:range <urn:m#Depot> ;
-    :joinCondition "vans.homeId = depots.depotId" .
-"""
-_COLUMNS = [("depots", "Depot Id", "int"), ("vans", "Plate", "varchar(8)"), ("vans", "Home Id", "bigint")]
-_LAKEHOUSE = dict(lakehouse_id=1, workspace_id=9, lakehouse_name="Yard", schema_enabled=False)
-
-
-def _triples(text: str) -> list[dict]:
-    return [dict(zip(TRIPLE_COLUMNS, triple), ontology_id=1) for triple in read_turtle(text).triples]
-
-
-def _fleet(spark, **options) -> list:
-    prefixes = f"PREFIX : <{NAMESPACE}> PREFIX owl: <owl:> PREFIX rdfs: <rdfs:>"
-    columns = [
-        dict(lakehouse_id=1, table_name=name, ordinal=1, column_name=column, data_type=kind)
-        for name, column, kind in _COLUMNS
-    ]
-    return [
-        table(spark, "ontologies", [request(1, lakehouse_id=1, **options), request(2, fuzzy_columns=True)]),
-        table(spark, "triples", _triples(prefixes + _FLEET)),
-        table(spark, "catalog_columns", columns),
-    ]
+from tests.made_up_fleet import (
+    FLEET,
+    FLEET_COLUMNS,
+    LAKEHOUSE,
+    STATEMENTS,
+    file_models,
+    fleet_identities,
+    fleet_tables,
+    sample_models,
+)
 
 
 def _lines(folder: Path, pattern: str) -> list[str]:
@@ -72,7 +45,8 @@ def _lines(folder: Path, pattern: str) -> list[str]:
 
 def test_conversion_writes_every_output_and_a_rerun_replaces_it(spark, tmp_path):
     good, refused = sorted(
-        dicts(convert(*_fleet(spark, skip_missing_columns=True), str(tmp_path))), key=lambda row: row["ontology_id"]
+        dicts(convert(*fleet_tables(spark, skip_missing_columns=True), str(tmp_path))),
+        key=lambda row: row["ontology_id"],
     )
     assert (
         good["exit_code"], good["entities"], good["properties"], good["options"]["skip_missing_columns"]
@@ -95,15 +69,14 @@ def test_conversion_writes_every_output_and_a_rerun_replaces_it(spark, tmp_path)
         row["code"] for row in csv.DictReader(_lines(folder, "findings_csv"))
     }
     assert "<urn:ontology:1#Home%20Id> <rdfs:range> <xsd:integer> ." in _lines(folder, "schema/ontology_id=1")
-    assert (
-        [each["name"] for each in json.loads(*_lines(folder, "catalog/lakehouse_id=1"))["tables"]] == ["depots", "vans"]
-    )
+    snapshot = json.loads("".join(_lines(folder, "catalog/lakehouse_id=1")))
+    assert [each["name"] for each in snapshot["tables"]] == ["depots", "vans"]
 
-    ontologies, triples, catalog = _fleet(spark, skip_missing_columns=True)
+    ontologies, triples, catalog = fleet_tables(spark, skip_missing_columns=True)
     assert good in dicts(
         convert(ontologies, triples.union(triples).repartition(3), catalog.union(catalog), str(tmp_path))
     )
-    smaller = convert(*_fleet(spark, exclude_entities=["van"]), str(tmp_path))
+    smaller = convert(*fleet_tables(spark, exclude_entities=["van"]), str(tmp_path))
     assert good["bindings_sha256"] not in [row["bindings_sha256"] for row in dicts(smaller)]
     assert tuples(read_binding_table(spark, str(tmp_path), "entities"), "entity") == [("Depot",)]
 
@@ -112,12 +85,12 @@ def test_conversion_of_folders_with_full_vocabulary_iris(spark, tmp_path):
     prefixes = "PREFIX : <urn:t#> PREFIX owl: <http://www.w3.org/2002/07/owl#>"
     prefixes += " PREFIX rdfs: <http://www.w3.org/2000/01/rdf-schema#>"
     contents = {
-        "ontologies/1/fleet.ttl": (prefixes + _FLEET).encode(),
-        "ontologies/1/cut.ttl": (prefixes + _FLEET[:-9]).encode(),
+        "ontologies/1/fleet.ttl": (prefixes + STATEMENTS).encode(),
+        "ontologies/1/cut.ttl": (prefixes + STATEMENTS[:-9]).encode(),
         "ontologies/1/latin.ttl": b"# \xe9",
-        "ontologies/2/fleet.ttl": (prefixes + _FLEET).encode(),
+        "ontologies/2/fleet.ttl": (prefixes + STATEMENTS).encode(),
         "catalogs/1/columns.CSV": "\n".join(
-            map(",".join, [("TABLE_NAME", "COLUMN_NAME", "DATA_TYPE"), *_COLUMNS])
+            map(",".join, [("TABLE_NAME", "COLUMN_NAME", "DATA_TYPE"), *FLEET_COLUMNS])
         ).encode(),
     }
     for name, content in contents.items():
@@ -134,18 +107,9 @@ def test_conversion_of_folders_with_full_vocabulary_iris(spark, tmp_path):
 
 
 def _expected_per_file(data_dir: str, catalog_of: dict, policy: str):
-    for file in read_rows(data_dir, "ontology_files"):
-        if file["file_path"].lower().endswith((".ttl", ".nt")):
-            report = defaultdict(lambda: None, exit_code=1)
-            try:
-                namespace, triples = read_turtle(file["body"]).default_namespace, _triples(file["body"])
-            except ValueError:
-                triples = None
-            if triples is not None and (catalog := catalog_of.get(file["lakehouse_id"])) is not None:
-                asked = request(1, lakehouse_id=1, vocab_ns=namespace, **policy_switches(policy))
-                report = Binding(asked, triples, catalogs.catalog_rows(catalog)).report()
-            counts = "exit_code classes entities properties relationships skipped findings unresolved".split()
-            yield file["file_id"], *(report[name] for name in counts)
+    counts = "exit_code classes entities properties relationships skipped findings unresolved".split()
+    for file, model in file_models(data_dir, catalog_of, policy):
+        yield file["file_id"], *map((model.report() if model else {"exit_code": 1}).get, counts)
 
 
 def test_files_against_their_newest_export(spark, data_root):
@@ -165,21 +129,11 @@ def test_files_against_lakehouse_storage(spark, data_root):
     )
 
 
-def _sample_models(data_dir: str) -> list[Binding]:
-    triples = grouped(read_rows(data_dir, "triples"), "ontology_id")
-    columns = grouped(read_rows(data_dir, "catalog_columns"), "lakehouse_id")
-    return [
-        Binding(row, triples[row["ontology_id"]], columns[row["lakehouse_id"]])
-        for row in read_rows(data_dir, "ontologies")
-    ]
-
-
 def test_rendered_definitions_read_back_as_the_bound_model(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     tables = Tables(spark, data_dir)
-    manifest = render_definitions(
-        *(tables[name] for name in ("ontologies", "triples", "catalog_columns", "lakehouses")), str(tmp_path)
-    )
+    inputs = *conversions.model_tables(tables), conversions.identities(tables), SAMPLE_SOURCE
+    manifest = render_definitions(*inputs, str(tmp_path))
     files = read_definition_files(spark, f"{tmp_path}/v000001/definitions")
     assert_same_rows(
         files.selectExpr("definition_id", "file_path", "sha2(body, 256)"),
@@ -189,7 +143,7 @@ def test_rendered_definitions_read_back_as_the_bound_model(spark, data_root, tmp
     assert_same_rows(dangling_pointers(files), [])
 
     known = {row["lakehouse_id"] for row in read_rows(data_dir, "lakehouses")}
-    models = [each for each in _sample_models(data_dir) if each.options.lakehouse_id in known]
+    models = [each for each in sample_models(data_dir) if each.options.lakehouse_id in known]
     places = {
         "table": "table {0}",
         "entity": "entity {0}",
@@ -208,21 +162,12 @@ def test_rendered_definitions_read_back_as_the_bound_model(spark, data_root, tmp
     resolved = [each for each in models if each.report()["exit_code"] == 0]
     items = [dict(definition_id=each.id, lakehouse_id=each.options.lakehouse_id) for each in resolved]
     audit = audit_bindings(table(spark, "definitions", items), files, tables["catalog_columns"])
-    # The audit trims lines, so it can't find a column whose name ends in a space.
-    bindings = {
-        (
-            each.id,
-            entity.entity,
-            name.rstrip(),
-            *each.table_of(entity),
-            column.type,
-            "column_missing" if name.endswith(" ") else "ok",
-        )
+    bindings = [
+        (each.id, entity.entity, name, *each.table_of(entity), column.type, "ok")
         for each in resolved
         for entity in each.entities
         for name, column in entity.columns.items()
-        if name == name.rstrip() or name.rstrip() not in entity.columns
-    }
+    ]
     assert_same_rows(audit, bindings)
 
 
@@ -241,9 +186,8 @@ def test_publishing_a_conversion_keeps_the_item_and_its_tags(spark, tmp_path):
         table(spark, "workspace_folders", []),
     )
     store = ItemStore(spark, str(tmp_path))
-    outcomes = convert_and_publish(
-        *_fleet(spark, skip_missing_columns=True), table(spark, "lakehouses", [_LAKEHOUSE]), live, store
-    )
+    target = fleet_identities(spark), SAMPLE_SOURCE, live, store
+    outcomes = convert_and_publish(*fleet_tables(spark, skip_missing_columns=True), *target)
     assert_same_rows(outcomes, [(1, "Fleet", "updated", 1, 1, 1), (2, "Ontology", "failed", None, None, None)])
     assert tuples(store.read().items, "definition_id", "folder_id") == [(1, 4)]
     assert dict(tuples(store.backups(), "file_path", "body")) == old_files
@@ -273,6 +217,13 @@ def test_publishing_a_conversion_keeps_the_item_and_its_tags(spark, tmp_path):
         "\tannotation primaryKey = Depot Id",
         "\tannotation physicalClassName = depots",
     ]
+    assert_same_rows(dangling_pointers(store.read().files), [])
+
+    again = convert_and_publish(*fleet_tables(spark, exclude_entities=["van"]), *target)
+    assert (1, "Fleet", "updated", 0, 1, 1) in tuples(again)
+    assert tuples(store.read().items, "definition_id", "folder_id") == [(1, 4)]
+    files_now = dict(tuples(joined_pieces(store.read().files), "file_path", "body"))
+    assert files_now["entities/Depot.tmdl"] == files["entities/Depot.tmdl"]
 
 
 def test_outcomes_of_converting_and_publishing_the_samples(spark, data_root):
@@ -283,7 +234,7 @@ def test_outcomes_of_converting_and_publishing_the_samples(spark, data_root):
     )
     files = grouped(read_rows(data_dir, "definition_files"), "definition_id")
     expected, taken = [], set()
-    for each in sorted(_sample_models(data_dir), key=lambda model: -model.id):
+    for each in sorted(sample_models(data_dir), key=lambda model: -model.id):
         aim, exit_code = (workspaces.get(each.options.lakehouse_id), each.name), each.report()["exit_code"]
         outcome = first_true(
             failed=exit_code == 1,
@@ -316,6 +267,10 @@ def test_outcomes_of_converting_and_publishing_the_samples(spark, data_root):
         conversions.convert_with_live_lakehouse,
         deployments.convert_and_deploy,
         deployments.deploy_definitions,
+        deployments.deploy_rollback,
+        deployments.promote_items,
+        conversions.conversion_report,
+        conversions.offline_build,
     ],
 )
 def test_empty_input_gives_an_empty_result(spark, tmp_path, query):
@@ -328,7 +283,7 @@ def test_unknown_naming_options_are_refused():
 
 
 def test_written_bindings_run_on_the_bound_tables(spark, tmp_path):
-    convert(*_fleet(spark, skip_missing_columns=True), str(tmp_path))
+    convert(*fleet_tables(spark, skip_missing_columns=True), str(tmp_path))
     fleet = ConversionOutput(spark, str(tmp_path), ontology_id=1)
     van, parks_at = fleet.entity("Van"), fleet.relationship("VanParksAt")
     tables = {
@@ -345,7 +300,7 @@ def test_written_bindings_run_on_the_bound_tables(spark, tmp_path):
 
 def test_command_line_conversion_of_files(spark, tmp_path, capsys):
     (tmp_path / "in/1").mkdir(parents=True)
-    (tmp_path / "in/1/fleet.ttl").write_text("PREFIX : <urn:t#> PREFIX owl: <owl:> PREFIX rdfs: <rdfs:>" + _FLEET)
+    (tmp_path / "in/1/fleet.ttl").write_text(FLEET)
     flags = ["--only", "schema", "--full-iris", "--display-name", "Yard", "--exclude-entities", "vans"]
     assert main(["convert-files", f"{tmp_path}/in", f"{tmp_path}/out", *flags]) == 0
     assert capsys.readouterr().out == "exit_code 0: 1\n"
@@ -354,38 +309,48 @@ def test_command_line_conversion_of_files(spark, tmp_path, capsys):
     assert not any("#Van>" in line for line in lines) and not (tmp_path / "out/v000001/bindings").exists()
 
 
-def test_rendered_builds_deploy_unless_they_were_edited(spark, tmp_path, capsys):
+def test_rendered_builds_deploy_unless_they_are_edited_unreadable_or_stale(spark, tmp_path, capsys):
     tables = write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))
-    outputs = Outputs(bindings=False, schema=False, lakehouses=table(spark, "lakehouses", [_LAKEHOUSE]))
-    convert(*_fleet(spark, skip_missing_columns=True), f"{tmp_path}/out", outputs)
+    outputs = Outputs(bindings=False, schema=False, source=SAMPLE_SOURCE, identities=fleet_identities(spark))
+    convert(*fleet_tables(spark, skip_missing_columns=True), f"{tmp_path}/out", outputs)
     deploy = [
         "deploy", tables, f"{tmp_path}/store", "--builds", f"{tmp_path}/out", "--folder", "a/b", "--create-folder"
     ]
-    assert main(deploy) == 0
+    assert main([*deploy, "--name", "Vans", "--description", "All vans"]) == 0
     stored = ItemStore(spark, f"{tmp_path}/store").read()
-    assert tuples(
-        stored.items.join(folder_paths(stored.folders), "folder_id"), "display_name", "path"
-    ) == [("Fleet", "a/b")]
+    placed = stored.items.join(folder_paths(stored.folders), "folder_id")
+    assert tuples(placed, "display_name", "description", "path") == [("Vans", "All vans", "a/b")]
 
     with open(tmp_path / "out/v000001/definitions/1/model.tmdl", "a") as model:
         model.write("ref table Lorry")
     assert main(deploy) == 1
     assert capsys.readouterr().out == "outcome created: 1\noutcome refused: 1\n"
 
+    with open(tmp_path / "out/v000001/definitions/1/entities/Van.tmdl", "ab") as entity:
+        entity.write(b"\xe9")
+    assert main([*deploy, "--force"]) == 1
+    assert "build 1 is refused as unreadable: entities/Van.tmdl" in capsys.readouterr().err
+
+    convert(*fleet_tables(spark, exclude_entities=["van"]), f"{tmp_path}/out", Outputs(schema=False))
+    with pytest.raises(FileNotFoundError, match="wrote no builds"):
+        read_builds(spark, f"{tmp_path}/out")
+
 
 def test_command_line_conversion_against_a_harvest(spark, tmp_path, capsys):
-    contents = {"in/1/fleet.ttl": "PREFIX : <urn:t#> PREFIX owl: <owl:> PREFIX rdfs: <rdfs:>" + _FLEET}
+    contents = {"in/1/fleet.ttl": FLEET}
     for name in ("depots", "vans"):
-        fields = [dict(name=column, type=kind) for owner, column, kind in _COLUMNS if owner == name]
+        fields = [dict(name=column, type=kind) for owner, column, kind in FLEET_COLUMNS if owner == name]
         action = dict(metaData=dict(schemaString=json.dumps(dict(fields=fields))))
         contents[f"storage/1/Tables/{name}/_delta_log/{0:020d}.json"] = json.dumps(action)
     for path, content in contents.items():
         (tmp_path / path).parent.mkdir(parents=True)
         (tmp_path / path).write_text(content)
-    write_tables(tmp_path, lakehouses=[_LAKEHOUSE])
+    write_tables(tmp_path, lakehouses=[LAKEHOUSE])
 
     assert main(["harvest", f"{tmp_path}/lakehouses.parquet", f"{tmp_path}/storage", f"{tmp_path}/catalogs"]) == 0
-    assert main(["convert-files", f"{tmp_path}/in", f"{tmp_path}/out", "--snapshots", f"{tmp_path}/catalogs"]) == 2
+    against = ["--snapshots", f"{tmp_path}/catalogs", "--storage-url", "https://a.example"]
+    assert main(["convert-files", f"{tmp_path}/in", f"{tmp_path}/out", *against]) == 2
+    assert '"https://a.example/9/1"' in next(tmp_path.glob("out/*/definitions/*/expressions.tmdl")).read_text()
     assert capsys.readouterr().out == "columns read: 3\nexit_code 2: 1\n"
     (report,) = map(json.loads, _lines(tmp_path, "out/v000001/report"))
     assert (report["entities"], report["relationships"], report["unresolved"]) == (2, 1, 1)

@@ -35,7 +35,7 @@ def test_containment_estimates(lopsided):
     entity = Entity("Row", "rows", "id")
     found = dicts(foreign_key_candidates(lopsided, entity, [entity]))
     shares = {row["source_column"]: row["containment"] for row in found}
-    assert shares == pytest.approx(dict(half=0.5, nearly_all=1, few=0.75, none=None), abs=0.05)
+    assert shares == pytest.approx(dict(half=0.5, nearly_all=133_333 / 133_334, few=0.75, none=None))
     assert [row["source_column"] for row in found if row["proposed"] is not False] == ["nearly_all"]
 
 
@@ -52,7 +52,7 @@ def test_estimates_on_the_sample_tables(spark, data_root):
     shares = tuples(instances.approx_fk_discovery(spark, data_dir))
     assert len(shares) == 8
     for source, target, share, _ in shares:
-        assert share == pytest.approx(len(values(source) & values(target)) / len(values(source)), abs=0.05)
+        assert share == pytest.approx(len(values(source) & values(target)) / len(values(source)))
 
 
 def _assert_beats_guessing(rows: list[dict], known: str, predicted: str, output) -> None:

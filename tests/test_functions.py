@@ -7,10 +7,14 @@ from urllib.parse import quote
 import pytest
 from pyspark.sql import functions as F
 
+from ontoloom.binding.metadata import FOREIGN_KEY_ANNOTATIONS
 from ontoloom.functions import identifiers, names, text, types
 from ontoloom.functions.json import parsed_json
+from ontoloom.ontology.annotations import LEADING_ANNOTATIONS
 from ontoloom.ontology.vocabulary import with_human_name
+from ontoloom.sources.definition_text import OBJECT_KINDS
 from tests.brute_force import text as brute_force
+from tests.brute_force import values as written_out
 from tests.helpers import assert_same_rows
 
 _SAMPLES = [
@@ -82,3 +86,24 @@ def test_human_names_use_only_their_own_ontologys_acronyms(spark):
     rows = spark.createDataFrame([row[:2] for row in expected], "ontology_id long, name string")
     acronyms = spark.createDataFrame([(1, "SLA")], "ontology_id long, acronym string")
     assert_same_rows(with_human_name(rows, F.col("name"), acronyms), expected)
+
+
+@pytest.mark.parametrize(
+    ("function", "expected", "otherwise"),
+    [
+        (types.logical_type, written_out.LOGICAL_TYPE_OF, lambda name: None),
+        (types.declared_type, written_out.DECLARED_TYPE_OF, lambda name: "string"),
+        (types.delta_type, written_out.DELTA_TYPE_OF, str.lower),
+    ],
+)
+def test_every_type_name(spark, function, expected, otherwise):
+    known = (types.PHYSICAL_TYPES, types.XSD_RANGES, types.SQL_TYPES)
+    names = {*expected, "timestamp_ltz", "array", *(name for each in known for name in " ".join(each.values()).split())}
+    spelled = str if function is types.declared_type else str.lower
+    found = spark.createDataFrame(names, "string").select("value", function(F.col("value")))
+    assert dict(found.collect()) == {name: expected.get(spelled(name), otherwise(name)) for name in names}
+
+
+def test_the_order_of_annotations_and_the_kinds_of_objects():
+    assert LEADING_ANNOTATIONS | {"fk": list(FOREIGN_KEY_ANNOTATIONS)} == written_out.LEADING_ANNOTATIONS
+    assert OBJECT_KINDS == written_out.OBJECT_KINDS

@@ -5,11 +5,12 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from ontoloom.operators import naming
+from ontoloom.operators import graphs, naming
 from ontoloom.operators.digests import ordered_digest, unordered_digest
 from ontoloom.operators.graphs import connected_components, shortest_paths
 from ontoloom.operators.ranking import numbered
@@ -57,12 +58,13 @@ def test_unique_names(spark, chance, many_partitions, method):
     assert_same_rows(method(rows, ["scope"], ["turn"], "_").select(*rows.columns, "name"), expected)
 
 
-def test_first_come_pairs(spark, chance):
+def test_first_come_pairs_walks_a_long_chain_in_few_passes(spark, chance, monkeypatch):
+    monkeypatch.setattr(graphs, "materialize", passes := Mock(wraps=graphs.materialize))
     claims = [
         (chance.randrange(5), chance.choice([0, chance.randrange(30)]), chance.randrange(30), turn)
         for turn in range(300)
     ]
-    claims += [(9, (turn + 1) // 2, turn // 2, turn) for turn in range(12)]
+    claims += [(9, (turn + 1) // 2, turn // 2, turn) for turn in range(2000)]
     taken, expected = set(), []
     for scope, left, right, turn in claims:
         if taken.isdisjoint(needed := {(scope, "left", left), (scope, "right", right)}):
@@ -70,6 +72,7 @@ def test_first_come_pairs(spark, chance):
             expected.append((scope, left, right, turn))
     rows = spark.createDataFrame(claims, "scope int, a int, b int, turn int")
     assert_same_rows(first_come_pairs(rows, ["scope"], "a", "b", "turn"), expected)
+    assert passes.call_count < 25
 
 
 def _graphs(chance) -> list[tuple]:

@@ -1,6 +1,8 @@
 """The readers and the writer of RDF files. All texts are made up, and some are deliberately broken."""
 
 import json
+import re
+from contextlib import suppress
 from xml.sax.saxutils import escape, quoteattr
 
 import pytest
@@ -10,7 +12,7 @@ from ontoloom.queries import files
 from ontoloom.sinks.ntriples import write_ntriples
 from ontoloom.sources.jsonld import read_jsonld
 from ontoloom.sources.ntriples import read_ntriples
-from ontoloom.sources.rdf_terms import TRIPLE_COLUMNS, resolved
+from ontoloom.sources.rdf_terms import TRIPLE_COLUMNS, Document, resolved
 from ontoloom.sources.rdfxml import read_rdfxml
 from ontoloom.sources.turtle import read_turtle
 from tests.helpers import assert_same_rows, dicts, grouped, read_rows, table, tuples, write_tables
@@ -124,6 +126,21 @@ def test_relative_iris():
     assert resolved("urn:model", "#c") == "urn:model#c"
 
 
+@pytest.mark.parametrize(
+    "node",
+    [
+        {"@context": {"p": {"@id": "urn:p", "@container": "@index"}}, "p": {"first": "value"}},
+        {"@context": {"text": "@value"}, "urn:p": {"text": "value"}},
+        {"@context": {"items": "@list"}, "urn:p": {"items": ["value"]}},
+        {"@context": {"p": {"@id": "urn:p", "@context": {"q": "urn:q"}}}, "p": {"q": "value"}},
+        {"@nest": {"urn:p": "value"}},
+    ],
+)
+def test_json_ld_is_rejected_rather_than_read_in_part(node):
+    with pytest.raises(ValueError, match="unsupported"):
+        read_jsonld(json.dumps(node))
+
+
 def test_a_broken_document_is_quarantined_without_stopping_the_others(spark, tmp_path):
     bodies = dict(
         txt="\ufeff" + _TURTLE, OWL=_RDFXML[:-9], jsonld='{"@context": "urn:remote"}', json='{"@id": "\\ud800"}'
@@ -205,6 +222,23 @@ def test_every_sample_document_is_scanned_by_one_query(spark, data_root):
     assert sum(rows[0]["rejected"] for rows in scanned.values()) < len(documents) / 5
 
 
+def test_no_triple_of_the_sample_turtle_files_is_lost(data_root, monkeypatch):
+    """Outside strings, IRIs and comments, each object ends in a comma, a semicolon, a full stop or a bracket."""
+    opaque = r'''(?s)"""(?:\\.|[^\\])*?"""|"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|<[^>]*>|(#[^\n]*)|\\.|\d\.\d'''
+    counted = 0
+    monkeypatch.setattr(Document, "add", lambda document, *_: document.triples.setdefault(len(document.triples)))
+    for file in read_rows(data_root / "sf0.1", "ontology_files"):
+        with suppress(ValueError):
+            if file["file_path"].lower().endswith(".ttl"):
+                triples = read_turtle(file["body"]).triples
+                skeleton = re.sub(opaque, lambda match: "" if match[1] else "x", file["body"])
+                endings = re.findall(r"[^\s,;.\[](?=\s*[,;.\]])", skeleton)
+                objects = len(endings) - len(re.findall("@prefix|@base", skeleton))
+                assert len(triples) == objects, file["file_path"]
+                counted += 1
+    assert counted > 100
+
+
 def test_odd_literals_survive_every_document_format(spark, tmp_path):
     texts = ["", "  ", 'a "b" \\n\\', "line\r\nbreak\ttab", "é𠮷 <&> ]]> # ; .", "'''", "007", "x" * 20_000]
     terms = [(text, *tags) for text in texts for tags in ((None, None), ("urn:type", None), (None, "de-CH"))]
