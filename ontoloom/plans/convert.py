@@ -29,7 +29,7 @@ from ontoloom.sinks.tables import write_csv, write_json_lines, write_sorted_tabl
 from ontoloom.sinks.text_files import write_text_files
 from ontoloom.sinks.turtle import write_turtle
 from ontoloom.sources.tables import empty_table
-from ontoloom.storage.scratch import materialize
+from ontoloom.storage.scratch import materialize, scratch_scope
 from ontoloom.storage.stages import stage, stored_stage
 from ontoloom.storage.versions import VersionedFolder
 
@@ -229,7 +229,7 @@ def convert(
     ontologies: DataFrame, triples: DataFrame, catalog: DataFrame | None, output: str, outputs: Outputs = Outputs()
 ) -> DataFrame:
     """Convert every ontology under its own options into a new version of ``output``, and return the report."""
-    with VersionedFolder(triples.sparkSession, output).new_version() as folder:
+    with scratch_scope(triples.sparkSession), VersionedFolder(triples.sparkSession, output).new_version() as folder:
         return Conversion(ontologies, triples, catalog).write(folder, outputs)
 
 

@@ -1,5 +1,8 @@
 """The few folder operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +48,14 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create a folder that lasts until the block ends, failing if it exists."""
+    create_temporary_folder(spark, path)
+    try:
+        yield
+    finally:
+        files, location = _open(spark, path)
+        files.delete(location, True)

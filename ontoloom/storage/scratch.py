@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ontoloom.storage import filesystem
 
+# A property of the submitting thread, which the threads of ``concurrently`` inherit.
+_SCOPE = "ontoloom.scratchFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -25,14 +30,28 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/ontoloom/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that are materialised inside the block in a new folder, and remove that folder afterwards."""
+    context, folder = spark.sparkContext, fresh_path(spark, "scratch")
+    outer = context.getLocalProperty(_SCOPE)
+    with filesystem.temporary_folder(spark, folder):
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, which lasts until the application ends.
+    """Compute ``rows`` once and return a scan of the result, which lasts until its scope or the application ends.
 
     Like ``checkpoint()`` this cuts the lineage. Parquet is used instead because later steps then read only
     the columns they need, and Spark chooses their joins by the table's real size.
     """
     spark = rows.sparkSession
-    path = fresh_path(spark, label)
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = f"{scope}/{label}-{uuid.uuid4().hex}" if scope else fresh_path(spark, label)
     filesystem.create_temporary_folder(spark, path)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
