@@ -12,7 +12,7 @@ from ontoloom.llm import decontamination, near_duplicates, packing, personal_dat
 from ontoloom.llm.tokenization import tokenizer_file
 from ontoloom.sinks.tables import write_table
 from ontoloom.sources.tables import Tables
-from ontoloom.storage.scratch import fresh_path
+from ontoloom.storage.scratch import fresh_path, scratch_scope
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
@@ -61,5 +61,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or fresh_path(spark, "corpus")
     docs = Tables(spark, sf_dir)["documents"]
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
