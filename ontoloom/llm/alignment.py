@@ -37,7 +37,7 @@ def banded_distance(shorter: np.ndarray, longer: np.ndarray, slack: int, limit:
 def within_distance(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn one sequence of non-zeros into the other.
 
-    Most near copies align in a narrow band, so the band is widened only as needed, up to what ``limit`` edits can reach.
+    Most near copies align in a narrow band, so it is widened only as needed, up to what ``limit`` edits can reach.
     """
     shorter, longer = sorted((left, right), key=len)
     reachable, slack = (limit - len(longer) + len(shorter)) // 2, _FIRST_SLACK

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
-    rf"""(?:(?<![\w-])--|\#define[ \t]++|^ENV[ \t]++)({_NAME})(?:=|[ \t]++(?!-))
+    rf"""(?:(?<![\w.-])--|\#define[ \t]++|^ENV[ \t]++)({_NAME})(?:=|[ \t]++(?!-))
        | <({_NAME})>(?=[^<\n]++</)
        | \([ \t]*+["']({_NAME})["'][ \t]*+,
        | (?<![\w.-])({_NAME})(?:["']\]?)?[ \t]*+(?::[ \t]*+[\w.\[\]]++[ \t]++=|:=|=>|=|:(?!//))(?!=)""",

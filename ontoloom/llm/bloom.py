@@ -17,7 +17,8 @@ class BloomFilter:
         hashes = rows.select(hashed.alias("hash"))
         words = np.zeros(min(1 << (4 * hashes.count()).bit_length(), MAX_WORDS), np.uint64)
         bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(hash, {shift}) & 63))" for shift in _SHIFTS)
-        used = hashes.groupBy(F.expr(f"hash & {len(words) - 1} as word")).agg(F.expr(f"bit_or({bits}) as bits")).toArrow()
+        by_word = hashes.groupBy(F.expr(f"hash & {len(words) - 1} as word"))
+        used = by_word.agg(F.expr(f"bit_or({bits}) as bits")).toArrow()
         words[used["word"].to_numpy()] = used["bits"].to_numpy().view(np.uint64)
         self._words = rows.sparkSession.sparkContext.broadcast(words)
 

@@ -51,7 +51,8 @@ def grow_tree(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
         totals = np.add.reduceat(own_counts, firsts) + kinds
         if levels:
             ruled_out = np.add.reduceat(shorter_counts[np.searchsorted(levels[-1].grams, suffix(own, order))], firsts)
-            share_left = 1 - ruled_out / shorter_totals[np.searchsorted(levels[-1].contexts, suffix(contexts, order - 1))]
+            parents = np.searchsorted(levels[-1].contexts, suffix(contexts, order - 1))
+            share_left = 1 - ruled_out / shorter_totals[parents]
         else:
             share_left = np.maximum(256 - kinds, 1) / 256
         gram_bits = np.log2(np.repeat(totals, kinds) / own_counts)

@@ -52,7 +52,7 @@ def sketch_size(partition: int, min_containment: float) -> int:
 
 
 def _shingle_sets(texts: DataFrame, key: str, width: int, bloom: BloomFilter | None = None) -> DataFrame:
-    """The distinct, ascending ``shingles`` of each row that has any, or any that pass ``bloom``, and a ``row`` number."""
+    """The distinct, ascending ``shingles`` of each numbered ``row`` that has any, or any that pass ``bloom``."""
 
     def shingle(batches):
         for run in runs(batches):
@@ -83,7 +83,7 @@ def contained_items(
         raise ValueError("min_containment must be above 0 and at most 1")
     items = _shingle_sets(benchmark, "item_id", width)
     bloom = BloomFilter(items, F.explode("shingles"))
-    suspects = _shingle_sets(documents, "doc_id", width, bloom).selectExpr("row as document", "doc_id", "shingles as held")
+    suspects = _shingle_sets(documents, "doc_id", width, bloom).toDF("doc_id", "held", "document")
     items = items.selectExpr("row as item", "item_id", "shingles", "size(shingles) as size")
 
     partition = F.least(F.ceil(F.log2("size") - 1e-9), F.lit(_PARTITIONS - 1)).cast("int")
@@ -123,7 +123,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, min_containment: f
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT
+) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` contains no item."""
     found = contained_items(documents, benchmark, min_containment).select("doc_id").alias("found")
     return documents.alias("given").join(found, F.expr("given.doc_id <=> found.doc_id"), "left_anti")

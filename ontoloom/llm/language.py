@@ -84,12 +84,12 @@ def fit_language_model(examples: DataFrame, order: int = ORDER, max_grams: int =
     ranked = numbered(counts, ["lang"], ["rarity", "gram"], "rank")
     share = max_grams // max(ranked.select("lang").distinct().count(), 1)
     kept = ranked.where(F.col("rank") <= share).select("lang", "gram", "count").toArrow()
-    languages = kept.group_by("lang", use_threads=False).aggregate([("gram", "list"), ("count", "list")]).sort_by("lang")
+    languages = kept.group_by("lang", use_threads=False).aggregate([("gram", "list"), ("count", "list")])
     trees = {
         language.as_py(): grow_tree(grams.values.to_numpy(), counts.values.to_numpy())
-        for language, grams, counts in zip(*languages.select(["lang", "gram_list", "count_list"]).columns)
+        for language, grams, counts in zip(languages["lang"], languages["gram_list"], languages["count_list"])
     }
-    return LanguageModel(order, trees)
+    return LanguageModel(order, {language: trees[language] for language in sorted(trees)})
 
 
 def text_bits(texts: pa.Array, trees: list[list[Level]], order: int) -> np.ndarray:
@@ -101,7 +101,8 @@ def text_bits(texts: pa.Array, trees: list[list[Level]], order: int) -> np.ndarr
         ascending = np.argsort(distinct)
         uses = np.argsort(ascending)[uses]
         for number, tree in enumerate(trees):
-            np.add.at(bits[:, number], rows, np.add.reduceat(code_lengths(tree, distinct[ascending])[uses], bounds[:-1]))
+            by_byte = code_lengths(tree, distinct[ascending])[uses]
+            np.add.at(bits[:, number], rows, np.add.reduceat(by_byte, bounds[:-1]))
     return bits
 
 

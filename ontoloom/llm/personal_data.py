@@ -141,7 +141,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?<![\w+.-])(?<![0-9] )(?:\([0-9]{3}\) ?[0-9]{3}|[0-9]{3}[.-][0-9]{3}|0[0-9]{2,4} [0-9]{3,4})[ .-]?[0-9]{4}\b",
+        r"(?<![\w+.-])(?<!\d )(?:\(\d{3}\) ?\d{3}|\d{3}[.-]\d{3}|0\d{2,4} \d{3,4})[ .-]?\d{4}\b",
         0.3,
         _PHONE_CUES,
     ),

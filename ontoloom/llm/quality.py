@@ -125,21 +125,25 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int = M
     """Learn from the ``quality`` (0 or 1) that ``labels`` gives to a ``doc_id``.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id; a fifth of them calibrates. Null
-    labels and labels of absent documents are ignored, and of several labels for one id the lowest counts. Unless both
-    good and bad examples pass the rules there is nothing to learn, and the model leaves the verdict to the rules.
+    labels and labels of absent documents are ignored. A repeated id counts once, with its lowest label and greatest
+    text. Unless both good and bad examples pass the rules, the model leaves the verdict to the rules.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     sample = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    labelled = documents.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
+    labelled = (
+        documents.select("doc_id", whole_text())
+        .join(F.broadcast(sample), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
+    )
     tasks = -(-max_rows // _ROWS_PER_FITTING_TASK)
     examples = materialize(_examples(labelled.repartition(tasks)), "quality-examples")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_SHARE)) == 0
     if examples.where(~held_out).select(F.max("label") > F.min("label")).first()[0] is not True:
         return QualityModel()
 
-    fitted = LogisticRegression(maxIter=_ITERATIONS, regParam=_PENALTY, elasticNetParam=_LASSO_SHARE).fit(
-        examples.where(~held_out)
-    )
+    regression = LogisticRegression(maxIter=_ITERATIONS, regParam=_PENALTY, elasticNetParam=_LASSO_SHARE)
+    fitted = regression.fit(examples.where(~held_out))
     scored = fitted.transform(examples.where(held_out)).select(vector_to_array("rawPrediction")[1], "label")
     margins, good = np.array(sorted(scored.collect())).reshape(-1, 2).T
     slope, offset = platt_scaling(margins, good == 1) if 0 < good.sum() < len(good) else (1.0, 0.0)
@@ -155,9 +159,11 @@ def _verdict(documents: DataFrame, model: QualityModel) -> Column:
         for run in runs([pa.record_batch({"text": texts})], _WINDOW):
             statistics = text_statistics(run["text"])
             chances = QualityModel(*shared.value).probabilities(run["text"]).round(6)
-            verdicts.append(pa.record_batch({**statistics, "base_failed": _fails_rules(statistics), "probability": chances}))
+            columns = {**statistics, "base_failed": _fails_rules(statistics), "probability": chances}
+            verdicts.append(pa.record_batch(columns))
         return pa.concat_batches(verdicts).to_struct_array()
 
+    # Only so marked that Spark doesn't evaluate it once more for each field that a filter reads.
     return judge.asNondeterministic()(whole_text())
 
 

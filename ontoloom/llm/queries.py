@@ -75,8 +75,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as compressed token files, read those back, and give each one's place, size and checksum."""
-    folder = fresh_path(spark, "tokens")
-    token_files.write_token_files(Tables(spark, data_dir)["documents"], folder, tokenizer_file(WORD_TOKENIZER), end_id=1)
+    documents, folder = Tables(spark, data_dir)["documents"], fresh_path(spark, "tokens")
+    token_files.write_token_files(documents, folder, tokenizer_file(WORD_TOKENIZER), end_id=1)
     read_back = token_files.read_token_files(spark, folder)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

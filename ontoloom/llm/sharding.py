@@ -57,7 +57,9 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def shuffle_into_shards(
+    documents: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """The rows with their ``shard`` and their ``slot`` in it, both from 0. Row counts of shards differ by at most one.
 
     The order depends on the seed and on each row's ``doc_id`` and ``text``, never on how the input is partitioned.

@@ -16,7 +16,7 @@ def _benchmark(spark, items):
 
 def _brute_force(rows: list[tuple], items: list[tuple], least: float = 0.5) -> list[tuple]:
     held, wanted = ([(key, set(word_shingles(text))) for key, text in table] for table in (rows, items))
-    shares = [(doc_id, item_id, len(item & own) / len(item)) for doc_id, own in held for item_id, item in wanted if item]
+    shares = [(doc_id, key, len(item & own) / len(item)) for doc_id, own in held for key, item in wanted if item]
     return [row for row in shares if row[2] >= least]
 
 
@@ -24,7 +24,7 @@ def _brute_force(rows: list[tuple], items: list[tuple], least: float = 0.5) -> l
 def test_items_of_all_sizes_are_found_whole_in_part_and_scattered(spark, monkeypatch, least, filter_words):
     monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
     chance = random.Random(5)
-    items = [(number, prose(10_000 + number, size)) for number, size in enumerate([5, 6, 7, 9, 14, 20, 37, 70, 200, 900])]
+    items = [(size, prose(10_000 + size, size)) for size in (5, 6, 7, 9, 14, 20, 37, 70, 200, 900)]
     rows = []
     for doc_id in range(300):
         own, leaked = words(doc_id, chance.choice([10, 300, 3000])), chance.choice(items)[1].split()
@@ -60,7 +60,8 @@ def test_empty_tables(spark):
 
 
 def test_contamination_of_the_samples(spark, data_root):
-    rows, items = ([tuple(row.values())[:2] for row in read_rows(data_root / "sf0.01", name)] for name in ("documents", "benchmark"))
+    tables = (read_rows(data_root / "sf0.01", name) for name in ("documents", "benchmark"))
+    rows, items = ([tuple(row.values())[:2] for row in table] for table in tables)
     leaking = {doc_id for doc_id, _, _ in _brute_force(rows, items)}
     judged = queries.benchmark_contamination(spark, str(data_root / "sf0.01"))
     assert leaking

@@ -27,7 +27,8 @@ def _model(spark, examples, **options):
 def _textbook_bits(training: list[str], text: str, order: int) -> float:
     def events(each: str):
         data = b"\xff" * order + each.encode()
-        return [([data[start:end] for start in range(end - order, end + 1)], data[end]) for end in range(order, len(data))]
+        for end in range(order, len(data)):
+            yield [data[start:end] for start in range(end - order, end + 1)], data[end]
 
     seen, bits = defaultdict(Counter), 0.0
     for contexts, byte in (event for each in training for event in events(each)):

@@ -120,7 +120,8 @@ def test_odd_rows(spark):
     assert_same_rows(
         near_duplicate_classes(given), [(key, together.get(key, key), 1 + (key in together)) for key, _ in rows]
     )
-    assert_same_rows(drop_near_duplicates(given), {row for row in tuples(given) if together.get(row[0], row[0]) == row[0]})
+    firsts = {row for row in tuples(given) if together.get(row[0], row[0]) == row[0]}
+    assert_same_rows(drop_near_duplicates(given), firsts)
 
 
 def test_no_rows(spark):

@@ -54,7 +54,8 @@ def test_held_out_rows_are_judged_well_and_with_honest_probabilities(spark, data
 def test_filtering_learns_from_odd_labels_and_keeps_all_columns(spark):
     # Every fourth text is made-up junk.
     rows = [(key, prose(key).replace(" ", " | ") if key % 4 == 0 else prose(key)) for key in range(120)] + odd_rows()
-    labels = [(key, int(key % 4 > 0)) for key in range(80)] + [(0, 1), (1, 1), (90, None), (None, 0), (777, 0), (9000, 0)]
+    labels = [(key, int(key % 4 > 0)) for key in range(80)]
+    labels += [(0, 1), (1, 1), (90, None), (None, 0), (777, 0), (9000, 0)]
     given = documents(spark, rows)
     model = fit_quality_model(given, spark.createDataFrame(labels, "doc_id long, quality int"))
     clean = [row for row in tuples(given) if not _counted(row[1])[-1] and "|" not in row[1]]

@@ -30,7 +30,7 @@ def test_following_each_record_equals_swapping(spark):
     decks = [list(range(size)) for size in sizes]
     for bucket, step, drawn in draws:
         decks[bucket][step], decks[bucket][drawn] = decks[bucket][drawn], decks[bucket][step]
-    assert dict(tuples(fisher_yates(buckets, 7))) == {bucket: list(np.argsort(deck)) for bucket, deck in enumerate(decks)}
+    assert sorted(tuples(fisher_yates(buckets, 7))) == list(enumerate(np.argsort(deck).tolist() for deck in decks))
 
 
 def test_every_order_is_equally_likely(spark):
