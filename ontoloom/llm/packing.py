@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from ontoloom.llm.batches import runs, whole_text
 from ontoloom.llm.packing_plan import Pattern, plan_patterns
 from ontoloom.llm.token_format import ids_crc32
-from ontoloom.llm.tokenization import Encoder
+from ontoloom.llm.tokenization import ENCODING_RUN_BYTES, Encoder
 from ontoloom.operators.tables import column
 from ontoloom.storage.scratch import materialize
 
@@ -40,15 +40,15 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     def cut(batches):
         encode = encoder.for_documents(end_id)
-        for run in runs(batches):
+        for run in runs(batches, ENCODING_RUN_BYTES):
             rows = []
-            for doc_id, ids in zip(run["doc_id"].to_pylist(), map(encode, run["text"].to_pylist())):
+            for doc_id, ids in zip(run["doc_id"].to_pylist(), encode(run["text"])):
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append((doc_id, start // capacity, start, len(piece), ids_crc32(piece), piece.tobytes()))
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     return texts.mapInArrow(cut, _PIECE_COLUMNS)
 
 

@@ -7,7 +7,7 @@ writes under names of its own, so whatever a lost or repeated task leaves behind
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ontoloom.llm.batches import runs, whole_text
 from ontoloom.llm.offsets import with_start
 from ontoloom.llm.token_format import DOCUMENT, TokenFile, write_file
-from ontoloom.llm.tokenization import Encoder
+from ontoloom.llm.tokenization import ENCODING_RUN_BYTES, Encoder
 from ontoloom.storage import filesystem
 from ontoloom.storage.scratch import materialize
 
@@ -60,17 +60,17 @@ def write_token_files(
 
     def write_range(batches):
         encode, number = encoder.for_documents(end_id), TaskContext.get().partitionId()
-        rows = (row for run in runs(batches) for row in zip(run["doc_id"].to_pylist(), run["text"].to_pylist()))
+        encoded = (zip(run["doc_id"].to_pylist(), encode(run["text"])) for run in runs(batches, ENCODING_RUN_BYTES))
         storage, root = FileSystem.from_uri(uri)
         storage.create_dir(root)
-        for part, (index, ids) in enumerate(_file_loads(((key, encode(text)) for key, text in rows), file_tokens)):
+        for part, (index, ids) in enumerate(_file_loads(chain.from_iterable(encoded), file_tokens)):
             name = f"tokens-{number:07d}-{part:05d}-{uuid.uuid4().hex[:12]}.rans"
             with storage.open_output_stream(f"{root}/{name}") as stream:
                 write_file(stream, index, ids)
                 sizes = {"n_documents": len(index), "n_tokens": len(ids), "n_bytes": stream.tell()}
             yield pa.RecordBatch.from_pylist([{"file_name": name, "range": number, "part": part, **sizes}])
 
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = materialize(in_order.mapInArrow(write_range, _FILE_COLUMNS), "token-files")
     with_start(files, "n_tokens", "range", "part").write.parquet(f"{folder}/manifest")

@@ -3,14 +3,20 @@
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 690_000
+from ontoloom.llm.batches import flat_bytes
+
+# The more text is encoded together, the more of its words are repeats.
+ENCODING_RUN_BYTES = 16 << 20
 
 # The settings of a lower-casing word tokenizer, whose ids for a word never depend on the words around it.
 _WORD_NORMALIZERS = [
@@ -27,7 +33,8 @@ _WORD_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&()*,.:;?]*)")
+_MARKS = "!#$%&()*,.:;?"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
 # Byte-level vocabularies write the bytes that aren't printable in Latin-1 as the characters from U+0100 on.
 _PRINTABLE_BYTES = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
@@ -37,26 +44,40 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _WordIds(dict):
-    """The packed ids of words, each encoded on first sight. The cache starts afresh when it is full."""
+def _once_each(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.ListArray:
+    """The ids of each of ``texts``, encoding equal ones only once."""
+    coded = texts.dictionary_encode()
+    portions = (coded.dictionary[first : first + 20_000] for first in range(0, len(coded.dictionary) + 1, 20_000))
+    ids = [pa.array(list(map(encode, portion.to_pylist())), pa.list_(pa.int32())) for portion in portions]
+    return pa.concat_arrays(ids).take(coded.indices)
+
+
+def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+    """The ids of each word under a lower-casing word tokenizer.
+
+    Normalising and splitting take twice as long as the merges. For Latin letters with punctuation after them they only
+    lower the case and cut between the two, so such letters go straight to the library's merges.
+    """
+    merge = tokenizer.model.tokenize
 
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
-        self.tokenizer, self.split_word, self.id_type = tokenizer, tokenizer.model.tokenize, id_type
+    def merged(letters: str) -> list[int]:
+        printable = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_PRINTABLE_BYTES)
+        return [token.id for token in merge(printable)]
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        text = word.decode()
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            packed = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
-        elif (letters := plain[1].lower()) != text:
-            packed = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            # Normalising and splitting would leave these letters as they are, and take twice as long as the merges.
-            tokens = self.split_word(text if text.isascii() else word.decode("latin-1").translate(_PRINTABLE_BYTES))
-            packed = np.array([token.id for token in tokens], self.id_type).tobytes()
-        self[word] = packed
-        return packed
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    letters = pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), "")
+    data, bounds = flat_bytes(words)
+    cuts = np.column_stack([bounds[:-1], bounds[:-1] + pc.binary_length(letters)])
+    halves = pa.LargeStringArray.from_buffers(cuts.size, pa.py_buffer(np.append(cuts, bounds[-1])), pa.py_buffer(data))
+    rests = halves.take(np.arange(1, cuts.size, 2))
+    both = pa.concat_arrays(
+        [
+            _once_each(pc.utf8_lower(letters), merged),
+            _once_each(rests, lambda rest: tokenizer.encode(rest, add_special_tokens=False).ids),
+        ]
+    )
+    in_turn = both.take(np.arange(len(both)).reshape(2, -1).T.ravel())
+    return pa.ListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
 
 
 class Encoder:
@@ -83,15 +104,19 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def for_documents(self, end_id: int) -> Callable[[bytes], np.ndarray]:
-        """A function from a UTF-8 text to its ids and ``end_id``. Where that is safe, a word is encoded only once."""
-        tokenizer, end = self.load(), np.array([end_id], self.id_type).tobytes()
-        ids_of = _WordIds(tokenizer, self.id_type).__getitem__
+    def for_documents(self, end_id: int) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+        """A function from texts to each one's ids and ``end_id``. Where that is safe, a word is encoded only once."""
+        tokenizer, end = self.load(), np.array([end_id], self.id_type)
 
-        def word_by_word(text: bytes) -> np.ndarray:
-            return np.frombuffer(b"".join(map(ids_of, text.split())) + end, self.id_type)
+        def word_by_word(texts: pa.Array) -> Iterator[np.ndarray]:
+            split = pc.ascii_split_whitespace(texts)
+            words = split.flatten().dictionary_encode()
+            by_word = _word_ids(words.dictionary, tokenizer).take(words.indices)
+            ids, bounds = by_word.values.to_numpy(), by_word.offsets.take(split.offsets).to_pylist()
+            return (ids[start:stop] for start, stop in pairwise(bounds))
 
-        def at_once(text: bytes) -> np.ndarray:
-            return np.array([*tokenizer.encode(text.decode(), add_special_tokens=False).ids, end_id], self.id_type)
+        def at_once(texts: pa.Array) -> Iterator[list[int]]:
+            return (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
 
-        return word_by_word if self.by_word else at_once
+        encode = word_by_word if self.by_word else at_once
+        return lambda texts: (np.append(np.array(ids, end.dtype), end) for ids in encode(texts))

@@ -5,10 +5,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ontoloom.llm import queries, rans, tokenization
+from ontoloom.llm import queries, rans
 from ontoloom.llm.token_files import read_manifest, read_token_files, write_token_files
 from ontoloom.llm.token_format import DOCUMENT, TokenFile, write_file
 from ontoloom.llm.tokenization import Encoder, tokenizer_file
@@ -33,16 +34,16 @@ def _written(ids: np.ndarray) -> bytes:
 
 
 @pytest.mark.parametrize("name", [_WORDS, "byte_bpe_50k.json"])
-def test_ids_are_the_librarys_own(spark, monkeypatch, name):
-    monkeypatch.setattr(tokenization, "CACHED_WORDS", 50)
+def test_ids_are_the_librarys_own(spark, name):
     parts = [*map(chr, range(0x180)), *"ΣΟΔ́̈ 　K𠮷漢", *" " * 60, *"aeinrst.," * 20]
     parts += ["'s", "'ll", "<|endoftext|>", "<|EndOfText|>", "Word", "ÉTÉ"] * 5
     chance, library = random.Random(3), Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(spark, tokenizer_file(name))
     encode = encoder.for_documents(end_id=1)
     assert encoder.by_word == (name == _WORDS)
-    for text in ("".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(5000)):
-        assert encode(text.encode()).tolist() == [*library.encode(text, add_special_tokens=False).ids, 1], repr(text)
+    texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(5000)]
+    for text, ids in [*zip(texts[1:], encode(pa.array(texts)[1:]), strict=True), ("", *encode(pa.array([""])))]:
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1], repr(text)
 
 
 @pytest.mark.parametrize("count", [1, 31, 33, rans.BLOCK_IDS - 1, rans.BLOCK_IDS, 3 * rans.BLOCK_IDS + 1])
@@ -74,7 +75,7 @@ def test_damage_is_noticed_and_stays_within_its_block():
     assert np.array_equal(damaged(len(sound) - 5000).read(0, 2 * rans.BLOCK_IDS), ids[: 2 * rans.BLOCK_IDS])
 
 
-@pytest.mark.parametrize("rows", [[*((number * 7 % 101 - 50, prose(number)) for number in range(101)), *odd_rows()], []])
+@pytest.mark.parametrize("rows", [[*((key * 7 % 101 - 50, prose(key)) for key in range(101)), *odd_rows()], []])
 def test_documents_come_back_in_order_from_many_files(spark, tmp_path, rows):
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(_WORDS), end_id=5, file_tokens=2000)
     (tmp_path / "tokens-0000000-00000-left-by-a-lost-task.rans").write_bytes(b"half")
