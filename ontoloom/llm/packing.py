@@ -22,7 +22,7 @@ from ontoloom.operators.tables import column
 from ontoloom.storage.scratch import materialize
 
 CAPACITY = 2048
-PIECES_PER_SLICE = 50_000
+MAX_PIECES_PER_SLICE = 50_000
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 _SLOT_FIELDS = ("first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
@@ -64,7 +64,7 @@ def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
         sequence += copies
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, slice_size: int = PIECES_PER_SLICE) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's ``sequence_id`` (from 0) and its ``offset`` there, replacing columns of those names.
 
     ``pieces`` needs ``doc_id``, ``piece``, ``ids_crc32`` and a ``length`` from 1 to ``capacity``. Other columns are
@@ -80,11 +80,12 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, slice_size: int =
     slots = pa.Table.from_pylist(plan, pa.schema((name, pa.int64()) for name in ("length", *_SLOT_FIELDS)))
 
     # The pieces of a length are ranked in hashed slices, each of which starts where the one before it ends.
-    slice_count = max(spark.sparkContext.defaultParallelism, max(histogram.values(), default=0) // slice_size)
+    slice_size = min(MAX_PIECES_PER_SLICE, sum(histogram.values()) // capacity + 1)
+    slice_counts = ", ".join(str(histogram.get(length, 0) // slice_size + 1) for length in range(capacity + 1))
     sliced = pieces.select(
         F.struct(*map(column, pieces.columns)).alias("row"),
         "length",
-        F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(slice_count)).alias("slice"),
+        F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.expr(f"array({slice_counts})[length]")).alias("slice"),
     )
     earlier_slices = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = sliced.groupBy("length", "slice").count().withColumn("before", F.sum("count").over(earlier_slices))

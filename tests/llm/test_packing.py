@@ -88,12 +88,14 @@ def test_sequences_hold_every_piece(spark, rows):
     sequences = _sequences(dicts(placed), 64)
     for sequence_id, ids in tuples(assemble_sequences(placed), "sequence_id", "ids"):
         ids = np.frombuffer(ids, "<u2").astype("<u4")
-        assert all(zlib.crc32(ids[row["offset"] :][: row["length"]]) == row["ids_crc32"] for row in sequences[sequence_id])
+        for row in sequences[sequence_id]:
+            assert zlib.crc32(ids[row["offset"] :][: row["length"]]) == row["ids_crc32"]
 
 
 def test_a_dominant_length_is_ranked_in_slices(spark):
-    pieces = spark.range(6000).selectExpr("id as doc_id", "0 as piece", "0 as ids_crc32", "if(id % 3 = 0, 4, 3) as length")
-    assert len(_sequences(dicts(place_pieces(pieces, 10, slice_size=100)), 10)) == 2000
+    length = "if(id % 3 = 0, 4, 3) as length"
+    pieces = spark.range(6000).selectExpr("id as doc_id", "0 as piece", "0 as ids_crc32", length)
+    assert len(_sequences(dicts(place_pieces(pieces, 10)), 10)) == 2000
     with pytest.raises(ValueError, match="from 1 to 3"):
         place_pieces(pieces, 3)
 
