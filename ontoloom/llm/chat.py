@@ -4,22 +4,22 @@ import hashlib
 from collections.abc import Collection
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
-import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.llm.batches import whole_text
-from ontoloom.llm.chat_template import ChatTemplate, Turn
-from ontoloom.llm.tokenization import Encoder
+from ontoloom.llm.chat_template import MARKERS, ChatTemplate, Turn
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.ranking import numbered
-from ontoloom.operators.tables import expand_rows, union_all
+from ontoloom.operators.tables import expand_batches, expand_rows, sorted_by_group, union_all
 from ontoloom.storage.scratch import materialize
 
 TURNS_PER_PART = 256
 
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
-_LOSSLESS_PROBE = "Mixed  Case\té́\n"
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
@@ -36,9 +36,9 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     long_ones = materialize(rows.groupBy("conversation").count().where(F.col("count") > turns_per_part), "long-chats")
     gathered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
-    short = rows.join(long_ones, "conversation", "left_anti").groupBy("conversation").agg(gathered)
+    short = skew_join(rows, long_ones, "conversation", "left_anti").groupBy("conversation").agg(gathered)
     long = (
-        numbered(rows.join(long_ones, "conversation"), ["conversation"], _TURN_ORDER, "place")
+        numbered(skew_join(rows, long_ones, "conversation"), ["conversation"], _TURN_ORDER, "place")
         .groupBy("conversation", F.expr(f"int((place - 1) div {turns_per_part}) as part"))
         .agg(gathered, F.expr("bool_or(place = count) as last"))
     )
@@ -46,17 +46,13 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return parts.select("conversation.id", "part", "last", "turns.role", "turns.text")
 
 
-def _lossless_encoder(frame: DataFrame, tokenizer_path: str) -> Encoder:
-    encoder = Encoder(frame.sparkSession, tokenizer_path)
-    tokenizer = encoder.load()
-    if tokenizer.decode(tokenizer.encode(_LOSSLESS_PROBE, add_special_tokens=False).ids) != _LOSSLESS_PROBE:
-        raise ValueError(f"{tokenizer_path} changes the texts that it encodes; use a byte-level tokenizer")
-    return encoder
+def _shared_vocabulary(rows: DataFrame, path: str) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(Path(path).read_bytes())
 
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer_path: str,
+    vocabulary_path: str,
     loss_roles: Collection[str] = ("assistant",),
     loss_on_turn_end: bool = False,
     turns_per_part: int = TURNS_PER_PART,
@@ -68,10 +64,10 @@ def format_conversations(
     ``turn`` with nulls last, then by role and text, and a repeated row is a repeated turn. A null role or text is
     empty, and null ids form one conversation. Other columns are ignored.
     """
-    encoder = _lossless_encoder(turns, tokenizer_path)
+    vocabulary = _shared_vocabulary(turns, vocabulary_path)
 
     def assemble(parts):
-        template = ChatTemplate(encoder.load(), encoder.vocabulary_size)
+        template = ChatTemplate(vocabulary.value)
         for conv_id, part, last, roles, texts in parts:
             said = list(map(Turn, roles, texts))
             yield conv_id, part, *template.assemble(said, part == 0, last, loss_roles, loss_on_turn_end)
@@ -80,39 +76,52 @@ def format_conversations(
     return expand_rows(_parts(turns, turns_per_part), assemble, schema)
 
 
-def read_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
+def read_conversations(formatted: DataFrame, vocabulary_path: str) -> DataFrame:
     """What each formatted row says: its ``roles`` and ``texts``, its ``loss_text``, and all of it ``written`` out."""
-    encoder = _lossless_encoder(formatted, tokenizer_path)
+    vocabulary = _shared_vocabulary(formatted, vocabulary_path)
 
-    def parse(rows):
-        template = ChatTemplate(encoder.load(), encoder.vocabulary_size)
-        for conv_id, part, ids, mask in rows:
-            ids = np.array(ids)
+    def parse(batches):
+        template = ChatTemplate(vocabulary.value)
+        for conv_id, part, ids, mask in (row for batch in batches for row in zip(*batch.columns)):
+            ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
             written, said = template.parse(ids)
-            yield conv_id, part, *zip(*said), template.loss_text(ids, np.array(mask)), written
+            yield conv_id.as_py(), part.as_py(), *zip(*said), template.loss_text(ids, mask), written
 
     schema = "conv_id long, part int, roles array<string>, texts array<string>, loss_text string, written string"
-    return expand_rows(formatted.select("conv_id", "part", "input_ids", "loss_mask"), parse, schema)
+    return expand_batches(formatted.select("conv_id", "part", "input_ids", "loss_mask"), parse, schema)
 
 
 def conversation_digests(read_back: DataFrame) -> DataFrame:
     """Per conversation of :func:`read_conversations`: counts and SHA-256 digests to hold against the source.
 
     ``turns_sha256`` covers each role and text with a line feed after either, and ``loss_sha256`` the text under the
-    mask. The parts of a conversation are streamed through the digests in order.
+    mask. A conversation of one part is digested where it lies. The parts of others are brought together and streamed.
     """
 
     def digest(sorted_parts):
-        for conv_id, parts in groupby(sorted_parts, key=itemgetter(0)):
-            of_turns, of_loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-            for _, _, roles, texts, loss_text, written_chars in parts:
-                of_turns.update("".join(map("{}\n{}\n".format, roles, texts)).encode())
-                of_loss.update(loss_text.encode())
-                n_turns += len(roles)
-                loss_chars += len(loss_text)
-                formatted_chars += written_chars
-            yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
-
-    parts = read_back.selectExpr("conv_id", "part", "roles", "texts", "loss_text", "length(written) as written_chars")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return expand_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest, schema)
+        for (conv_id, is_whole), parts in groupby(sorted_parts, key=itemgetter(0, 1)):
+            of_turns, of_loss, totals = hashlib.sha256(), hashlib.sha256(), (0, 0, 0)
+            for _, _, said, learned, *counts in parts:
+                of_turns.update(said.encode())
+                of_loss.update(learned.encode())
+                totals = tuple(map(sum, zip(totals, counts)))
+            yield conv_id, *((said, learned) if is_whole else (of_turns.hexdigest(), of_loss.hexdigest())), *totals
+
+    is_whole = F.col("written").startswith(MARKERS[0]) & F.col("written").endswith(MARKERS[-1])
+    said = F.expr(r"array_join(zip_with(roles, texts, (role, text) -> role || '\n' || text || '\n'), '')")
+    parts = read_back.select(
+        "conv_id",
+        "part",
+        is_whole.alias("is_whole"),
+        F.when(is_whole, F.sha2(said, 256)).otherwise(said).alias("said"),
+        F.when(is_whole, F.sha2("loss_text", 256)).otherwise(F.col("loss_text")).alias("learned"),
+        F.size("roles"),
+        F.length("loss_text"),
+        F.length("written"),
+    )
+    digests = expand_rows(
+        sorted_by_group(parts, ["conv_id"], "part").drop("part"),
+        digest,
+        "conv_id long, turns_sha256 string, loss_sha256 string, n_turns long, loss_chars long, formatted_chars long",
+    )
+    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")

@@ -1,20 +1,27 @@
 """A chat template that works on token ids, so that no content can ever turn into a marker.
 
 Written out, a conversation is ``<chat>``, then ``<turn>ROLE<says>TEXT</turn>`` for each turn, then ``</chat>``. The
-markers have reserved ids above the tokenizer's own. Each role and text is escaped and encoded on its own.
+markers have reserved ids above the vocabulary's own. Each role and text is escaped and encoded on its own.
 """
 
+import base64
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
 from ontoloom.llm.batches import bounds_of
 
 MARKERS = ("<chat>", "<turn>", "<says>", "</turn>", "</chat>")
+# How GPT-2 and its descendants cut a text before merging bytes.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+_ESCAPED = re.compile(rf"\\|<(?={'|'.join(marker[1:] for marker in MARKERS)})")
+# The split pattern overflows its stack on a million spaces in a row, so a text is also cut inside runs this long.
+_LONGEST_RUN = 50_000
 
 
 class Turn(NamedTuple):
@@ -22,61 +29,60 @@ class Turn(NamedTuple):
     text: str
 
 
+def escape(content: str) -> str:
+    r"""``content`` with backslashes doubled, and one put into each marker: ``</turn>`` gives ``<\/turn>``."""
+    return _ESCAPED.sub(r"\g<0>\\", content)
+
+
+def unescape(escaped: str) -> str:
+    return re.sub(r"(?s)\\(.)", r"\1", escaped)
+
+
 class ChatTemplate:
-    """Turns to ids and back. The tokenizer must be lossless, as byte-level ones are."""
+    """Turns to ids and back, with the byte-level vocabulary in the lines of a ``.tiktoken`` file."""
 
-    def __init__(self, tokenizer: Tokenizer, first_reserved_id: int):
-        self._tokenizer, self._first_reserved = tokenizer, first_reserved_id
-        self._chat, self._turn, self._says, self._turn_end, self._chat_end = (
-            [first_reserved_id + number] for number in range(len(MARKERS))
-        )
-        controls = [*MARKERS, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
-        openings = (f"(?<={re.escape(control[0])})(?={re.escape(control[1:])})" for control in controls)
-        self._escape_places = re.compile("|".join([r"(?=\\)", *openings]))
+    def __init__(self, vocabulary: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self._tokenizer = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.first_reserved_id = self._tokenizer.n_vocab
 
-    def escape(self, content: str) -> str:
-        r"""``content`` with backslashes doubled, and one put into each control string: ``</turn>`` gives ``<\/turn>``."""
-        return self._escape_places.sub(r"\\", content)
+    def _encode(self, content: str) -> list[int]:
+        escaped = escape(content)
+        runs = re.finditer(r"\s\s+", escaped) if len(escaped) > _LONGEST_RUN else ()
+        cuts = [0, *(cut for run in runs for cut in range(*run.span(), _LONGEST_RUN)[1:]), len(escaped)]
+        return sum((self._tokenizer.encode_ordinary(escaped[start:end]) for start, end in pairwise(cuts)), [])
 
-    @staticmethod
-    def unescape(escaped: str) -> str:
-        return re.sub(r"(?s)\\(.)", r"\1", escaped)
+    def _decode(self, ids: np.ndarray) -> str:
+        return self._tokenizer.decode(ids[ids < self.first_reserved_id].tolist(), errors="strict")
 
     def assemble(
         self, turns: Sequence[Turn], opens: bool, closes: bool, loss_roles: Collection[str], loss_on_turn_end: bool
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and the loss mask of consecutive turns, which may open and close their conversation."""
-        contents = [self.escape(content) for turn in turns for content in turn]
-        encoded = [each.ids for each in self._tokenizer.encode_batch_fast(contents, add_special_tokens=False)]
-        segments, learned = [self._chat * opens], []
-        for turn, role, text in zip(turns, encoded[::2], encoded[1::2]):
-            segments += [self._turn, role, self._says]
-            if turn.role in loss_roles:
+        chat, turn, says, turn_end, chat_end = ([self.first_reserved_id + number] for number in range(len(MARKERS)))
+        segments, learned = [chat * opens], []
+        for role, text in turns:
+            segments += [turn, self._encode(role), says]
+            if role in loss_roles:
                 learned.append(len(segments))
-            segments += [text, self._turn_end]
-        segments.append(self._chat_end * closes)
+            segments += [self._encode(text), turn_end]
+        segments.append(chat_end * closes)
 
         bounds, learned = bounds_of([len(segment) for segment in segments]), np.array(learned, np.intp)
         switches = np.zeros(bounds[-1] + 1, np.int8)
         switches[bounds[learned]] += 1
         switches[bounds[learned + 1 + loss_on_turn_end]] -= 1
-        return np.fromiter(chain(*segments), np.int32), np.cumsum(switches[:-1]) > 0
-
-    def _segments(self, ids: np.ndarray) -> Iterator[tuple[str, str]]:
-        """Each marker with the escaped content after it."""
-        for start, end in pairwise([*np.flatnonzero(ids >= self._first_reserved), len(ids)]):
-            yield MARKERS[ids[start] - self._first_reserved], self._decode(ids[start:end])
-
-    def _decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids[ids < self._first_reserved].tolist(), skip_special_tokens=False)
+        return np.fromiter(chain(*segments), np.int32, bounds[-1]), np.cumsum(switches[:-1]) > 0
 
     def parse(self, ids: np.ndarray) -> tuple[str, list[Turn]]:
         """``ids`` written out, and the turns that they hold."""
-        segments = list(self._segments(ids))
-        contents = [self.unescape(content) for marker, content in segments if marker in ("<turn>", "<says>")]
+        segments = [
+            (MARKERS[ids[start] - self.first_reserved_id], self._decode(ids[start:end]))
+            for start, end in pairwise([*np.flatnonzero(ids >= self.first_reserved_id), len(ids)])
+        ]
+        contents = [unescape(content) for marker, content in segments if marker in ("<turn>", "<says>")]
         return "".join(chain(*segments)), list(map(Turn, contents[::2], contents[1::2]))
 
     def loss_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
         """All content under the mask, unescaped and end to end."""
-        edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-        return "".join(self.unescape(self._decode(ids[start:end])) for start, end in zip(edges[::2], edges[1::2]))
+        return unescape(self._decode(ids[mask]))
