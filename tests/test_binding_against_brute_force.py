@@ -5,7 +5,7 @@ from functools import cache
 
 import pytest
 
-from ontoloom.binding import widths
+from ontoloom.binding import reports, widths
 from ontoloom.binding.model import BoundModel
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import POLICIES, policy_switches
@@ -117,9 +117,11 @@ def test_made_up_ontologies_reach_every_reason_and_finding(spark, tmp_path):
 def test_wide_classes_are_bound_just_like_ordinary_ones(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path, **made_up_tables(400))
     monkeypatch.setattr(widths, "ORDINARY_WIDTH", 10)
+    monkeypatch.setattr(reports, "FORMS_PER_SLICE", 1)
     tables = Tables(spark, data_dir)
     model = BoundModel(SourceModel(tables["ontologies"], tables["triples"]), tables["catalog_columns"])
     monkeypatch.setattr(bindings, "_model", lambda *_: model)
-    for name in ("column_match", "property_binding", "foreign_key_binding", "orphan_fk_columns", "bound_properties"):
+    steps = "column_match property_binding foreign_key_binding orphan_fk_columns bound_properties column_suggestions"
+    for name in steps.split():
         expected = [(each.id, *row) for each in bound(data_dir) for row in getattr(each, f"{name}_rows")()]
         assert_same_rows(getattr(bindings, name)(spark, data_dir), expected)

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.operators.joins import skew_join
-from ontoloom.queries import catalogs, deployments, instances, ontologies
+from ontoloom.plans.convert import Conversion
+from ontoloom.publishing.gate import with_fingerprint
+from ontoloom.publishing.rendering import render_files, renderable_items
+from ontoloom.queries import catalogs, conversions, deployments, instances, ontologies
+from ontoloom.sources.tables import Tables
+from ontoloom.storage.scratch import materialize
 from tests.helpers import assert_same_rows, tuples
 
 # A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes count as a skewed partition.
@@ -90,3 +95,17 @@ def test_predicates_reach_the_scan_of_the_triples(spark, data_root, plan_of):
 def test_a_preview_is_cut_to_length_before_the_shuffle(spark, data_root, plan_of):
     plan = plan_of(deployments.change_preview(spark, str(data_root / "sf0.01")))
     assert re.search(r"row_number\(\), 15, Partial", plan)
+
+
+def test_the_properties_of_a_class_are_numbered_in_ranges(spark, data_root, plan_of):
+    plan = plan_of(ontologies.rdf_data_properties(spark, str(data_root / "sf0.001")))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    assert windows and all("_range" in window for window in windows)
+
+
+def test_no_rendered_value_grows_with_a_class(spark, data_root, plan_of):
+    tables = Tables(spark, str(data_root / "sf0.001"))
+    model = Conversion(*conversions.model_tables(tables)).model
+    files = render_files(model, renderable_items(model, conversions.identities(tables), conversions.SAMPLE_SOURCE))
+    signed = with_fingerprint(spark.range(9).toDF("definition_id"), materialize(files, "files"))
+    assert not re.search("collect_list|Window", plan_of(files) + plan_of(signed))

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ontoloom.cli import main
 from ontoloom.plans.deploy import deploy
 from ontoloom.plans.republish import promote, roll_back
 from ontoloom.publishing.store import ItemStore, Workspaces
@@ -65,11 +66,11 @@ def test_a_rollback_restores_what_it_safely_can(spark, store, tmp_path):
     spark.createDataFrame(remains).write.parquet(backups, "overwrite")
     (tmp_path / "v000002/backups/part-torn.parquet").write_bytes(b"deliberately corrupted")
 
-    for _ in range(2):
-        outcomes = roll_back(store, "v000002").join(store.read().items, "definition_id")
-        assert dict(tuples(outcomes, "display_name", "outcome")) == dict(
-            sound="restored", damaged="no_backup", later="changed_since"
-        )
+    assert main(["rollback", str(tmp_path), "v000002"]) == 1
+    again = roll_back(store, "v000002").join(store.read().items, "definition_id")
+    assert dict(tuples(again, "display_name", "outcome")) == dict(
+        sound="restored", damaged="no_backup", later="changed_since"
+    )
     assert _held(store, "body", "folder_id") == [("B", 2), ("CC", 2), ("D", 2), ("a", 1)]
     assert tuples(store.backup(store.deployments()[0])[1], "version", "body") == [("v000004", "A")]
     with pytest.raises(FileNotFoundError, match="v000009"):
