@@ -34,12 +34,19 @@ def banded_distance(shorter: np.ndarray, longer: np.ndarray, slack: int, limit:
     return distance
 
 
+def _without_equal_ends(shorter: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    for _ in ("start", "end"):
+        equal = np.append(shorter != longer[: len(shorter)], True).argmax()
+        shorter, longer = shorter[equal:][::-1], longer[equal:][::-1]
+    return shorter, longer
+
+
 def within_distance(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn one sequence of non-zeros into the other.
 
     Most near copies align in a narrow band, so it is widened only as needed, up to what ``limit`` edits can reach.
     """
-    shorter, longer = sorted((left, right), key=len)
+    shorter, longer = _without_equal_ends(*sorted((left, right), key=len))
     reachable, slack = (limit - len(longer) + len(shorter)) // 2, _FIRST_SLACK
     if reachable < 0:
         return False
