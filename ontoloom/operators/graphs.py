@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from ontoloom.storage.scratch import materialize
 _PASSES_PER_COMPACTION = 8
 # The jumps of one pass share a single shuffle of all pointers.
 _JUMPS_PER_PASS = 3
+# A contracting graph soon gets small, and then isn't worth all the tasks that the session gives to a shuffle.
+_LINKS_PER_TASK = 200_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -23,31 +26,35 @@ def connected_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str
     contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with the smallest hash, so
     the graph shrinks by a constant factor per pass, whether it is a long chain or a star.
     """
+    both_ways = F.expr("inline(array(struct(node, neighbour), struct(neighbour as node, node as neighbour)))")
     merges = []
     for seed in count():
-        both_ways = F.expr("inline(array(struct(node, neighbour), struct(neighbour as node, node as neighbour)))")
-        links = materialize(links.where("node != neighbour").select(*scope, both_ways).distinct(), "links")
-        if links.isEmpty():
+        links = materialize(links.where("node != neighbour").select(*scope, "node", "neighbour"), "links")
+        if not (tasks := ceil(links.count() / _LINKS_PER_TASK)):
             break
+        links = links.coalesce(tasks)
         own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("node", "neighbour"))
-        merge = links.groupBy(*scope, "node").agg(F.min(F.least(own, other))["id"].alias("merged"))
-        merges.append(merge)
+        smallest = F.min(F.least(own, other))["id"].alias("merged")
+        merge = links.select(*scope, both_ways).groupBy(*scope, "node").agg(smallest).coalesce(tasks)
+        merges.append((merge, tasks))
         for end in ("node", "neighbour"):
-            moved = skew_join(links, merge.withColumnRenamed("node", end), [*scope, end])
+            moved = skew_join(links, merge.withColumnRenamed("node", end), [*scope, end]).coalesce(tasks)
             links = moved.drop(end).withColumnRenamed("merged", end)
+        ends = {"node": F.least("node", "neighbour"), "neighbour": F.greatest("node", "neighbour")}
+        links = links.withColumns(ends).distinct().coalesce(tasks)
 
     # Composing from the last, smallest pass backwards touches the whole graph only once.
-    *earlier, roots = [nodes.withColumn("merged", F.col("node")), *merges]
-    for merge in reversed(earlier):
-        onward = skew_join(
-            merge, roots.selectExpr(*scope, "node as merged", "merged as root"), [*scope, "merged"], "left"
-        )
+    roots = nodes.limit(0).withColumn("merged", F.col("node"))
+    all_tasks = ceil(nodes.count() / _LINKS_PER_TASK) or 1
+    for merge, tasks in [*reversed(merges), (nodes.withColumn("merged", F.col("node")), all_tasks)]:
+        later = roots.selectExpr(*scope, "node as merged", "merged as root")
+        onward = skew_join(merge, later, [*scope, "merged"], "left").coalesce(tasks)
         roots = onward.selectExpr(*scope, "node", "coalesce(root, merged) as merged")
     roots = materialize(roots, "components")
     components = roots.groupBy(*scope, "merged").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return skew_join(roots, components, [*scope, "merged"]).drop("merged")
+    return skew_join(roots, components.coalesce(all_tasks), [*scope, "merged"]).drop("merged")
 
 
 def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
