@@ -1,43 +1,41 @@
 """Telling good documents from junk, by two fixed rules and a calibrated classifier.
 
 The rules reject texts that are too short or mostly repetition. The rest is judged by logistic regression on hashed
-word and character n-grams, which Spark fits to labelled rows and Platt scaling calibrates on rows held out from those.
-Scoring is one pass in Arrow batches, without a shuffle.
+word and character n-grams. It is fitted to a bounded sample of labelled rows, and calibrated by Platt scaling on rows
+held out from those. Scoring is one pass in Arrow batches, without a shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from ontoloom.llm.batches import gram_hashes, runs, whole_text, windows, word_hashes
 from ontoloom.llm.text_statistics import STATISTICS, text_statistics
-from ontoloom.storage.scratch import materialize
+from ontoloom.operators.tables import expand_batches, expand_rows
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 KEEP_PROBABILITY = 0.5
 HIGH_PROBABILITY = 0.9
 MAX_TRAINING_ROWS = 6_000
+MAX_TRAINING_VALUES = 16_000_000
 
 FEATURE_BITS = 17
 WORD_GRAMS = (1, 2)
 CHARACTER_GRAMS = (1, 2, 3)
 
 _WINDOW = 1 << 17
-_ITERATIONS = 20
-_PENALTY = 0.01
-_LASSO_SHARE = 0.5
+_EPOCHS = 6
+_MIN_STEPS = 5_000
+_LEARNING_RATE = 10.0
+# Keeps the steps of rare features small, which would otherwise learn single texts by heart.
+_DAMPING = 0.01
 _CALIBRATION_SHARE = 5
-_ROWS_PER_FITTING_TASK = 1_000
 _VERDICT = ", ".join([*(f"{name} long" for name in STATISTICS), "base_failed boolean", "probability double"])
 
 
@@ -102,52 +100,77 @@ def platt_scaling(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def _examples(labelled: DataFrame) -> DataFrame:
-    """The rows that pass the rules, with their ``features`` as a sparse vector in place of the text."""
-    vector = to_arrow_type(VectorUDT.sqlType())
+class _Example(NamedTuple):
+    good: bool
+    features: np.ndarray
+    values: np.ndarray
 
-    def vectorise(batches):
-        for run in runs(batches):
-            run = run.filter(~_fails_rules(text_statistics(run["text"])))
-            vectors = []
-            for row in range(len(run)):
-                sums = np.zeros(1 << FEATURE_BITS, np.float32)
-                for _, features, _, values in _features(run["text"][row : row + 1]):
-                    np.add.at(sums, features, np.float32(values[0]))
-                used = np.flatnonzero(sums > 0)
-                vectors.append((0, len(sums), used.astype(np.int32), sums[used].astype(float)))
-            yield run.drop_columns("text").append_column("features", pa.array(vectors, vector))
 
-    return labelled.mapInArrow(vectorise, StructType(labelled.drop("text").schema.fields).add("features", VectorUDT()))
+def _vector(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features that a single text has, and their values."""
+    sums = np.zeros(1 << FEATURE_BITS, np.float32)
+    for _, features, _, values in _features(text):
+        np.add.at(sums, features, np.float32(values[0]))
+    used = np.flatnonzero(sums > 0)
+    return used.astype(np.int32), sums[used]
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
+def _regression(training: list[_Example], held_out: list[_Example]) -> QualityModel:
+    """Minimise the logistic loss with AdaGrad (Duchi, Hazan and Singer, 2011), then calibrate."""
+    if len({each.good for each in training}) < 2:
+        return QualityModel()
+    weights, squares = np.zeros((1 << FEATURE_BITS) + 1), np.full((1 << FEATURE_BITS) + 1, _DAMPING)
+    steps = max(_EPOCHS * len(training), _MIN_STEPS)
+    for step in np.random.default_rng(0).permutation(steps):
+        good, features, values = training[step % len(training)]
+        # The last weight is the intercept.
+        features, values = np.append(features, -1), np.append(values, 1)
+        gradient = (_sigmoid((weights[features] * values).sum()) - good) * values
+        squares[features] += gradient**2
+        weights[features] -= _LEARNING_RATE * gradient / np.sqrt(squares[features])
+
+    margins = np.array([(weights[features] * values).sum() + weights[-1] for _, features, values in held_out])
+    good = np.array([each.good for each in held_out])
+    slope, offset = platt_scaling(margins, good) if 0 < good.sum() < len(good) else (1.0, 0.0)
+    return QualityModel(weights[:-1] * slope, weights[-1] * slope + offset)
+
+
+def fit_quality_model(
+    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_values: int = MAX_TRAINING_VALUES
+) -> QualityModel:
     """Learn from the ``quality`` (0 or 1) that ``labels`` gives to a ``doc_id``.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their id; a fifth of them calibrates. Null
+    Labelled documents are sampled in the order of a hash of their id, up to ``max_rows`` of them and ``max_values``
+    feature values, which bounds the memory of the one task that fits them. A fifth of the sample calibrates. Null
     labels and labels of absent documents are ignored. A repeated id counts once, with its lowest label and greatest
     text. Unless both good and bad examples pass the rules, the model leaves the verdict to the rules.
     """
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
+
+    def vectorise(batches):
+        for run in runs(batches):
+            for row in np.flatnonzero(~_fails_rules(text_statistics(run["text"]))):
+                features, values = _vector(run["text"][row : row + 1])
+                yield run["turn"][row].as_py(), run["good"][row].as_py(), features.tobytes(), values.tobytes()
+
+    def fit(vectors):
+        training, held_out, held_values = [], [], 0
+        for turn, good, features, values in vectors:
+            example = _Example(good, np.frombuffer(features, np.int32), np.frombuffer(values, np.float32))
+            if (held_values := held_values + len(example.values)) <= max_values:
+                (training if turn % _CALIBRATION_SHARE else held_out).append(example)
+        yield astuple(_regression(training, held_out))
+
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     sample = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     labelled = (
         documents.select("doc_id", whole_text())
         .join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "label")
+        .groupBy(F.xxhash64("doc_id").alias("turn"), "good")
         .agg(F.max("text").alias("text"))
     )
-    tasks = -(-max_rows // _ROWS_PER_FITTING_TASK)
-    examples = materialize(_examples(labelled.repartition(tasks)), "quality-examples")
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_SHARE)) == 0
-    if examples.where(~held_out).select(F.max("label") > F.min("label")).first()[0] is not True:
-        return QualityModel()
-
-    regression = LogisticRegression(maxIter=_ITERATIONS, regParam=_PENALTY, elasticNetParam=_LASSO_SHARE)
-    fitted = regression.fit(examples.where(~held_out))
-    scored = fitted.transform(examples.where(held_out)).select(vector_to_array("rawPrediction")[1], "label")
-    margins, good = np.array(sorted(scored.collect())).reshape(-1, 2).T
-    slope, offset = platt_scaling(margins, good == 1) if 0 < good.sum() < len(good) else (1.0, 0.0)
-    return QualityModel(fitted.coefficients.toArray() * slope, fitted.intercept * slope + offset)
+    vectors = expand_batches(labelled, vectorise, "turn long, good boolean, features binary, values binary")
+    fitted = expand_rows(vectors.repartition(1).sortWithinPartitions("turn"), fit, "weights array<double>, bias double")
+    return next((QualityModel(np.array(weights), bias) for weights, bias in fitted.collect()), QualityModel())
 
 
 def _verdict(documents: DataFrame, model: QualityModel) -> Column:
