@@ -30,6 +30,8 @@ from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import expand_rows
 from ontoloom.storage.scratch import materialize
 
+_DOCUMENTS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -76,125 +78,124 @@ def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(texts.mapInArrow(sketch_runs, "doc_id long, node binary, keys array<long>"), "sketches")
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """Each ``node`` in each bucket (``key``) that it shares with another, and the bucket's ``anchor``.
-
-    The anchor is the member whose buckets are fullest, which in a group of edited copies is the original.
-    """
-    placed = sketches.select("node", "keys").dropDuplicates(["node"]).select("node", F.explode("keys").alias("key"))
-    members = (
-        skew_join(placed, placed.groupBy("key").count().where("count > 1"), "key")
-        .select("key", "node", F.sum("count").over(Window.partitionBy("node")).alias("company"))
-    )
-    members = materialize(members, "members")
-    anchors = members.groupBy("key").agg(F.expr("max(struct(company, node)).node as anchor"))
-    return skew_join(members, anchors, "key").drop("company")
-
-
-def _words_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The hashed ``words`` of these nodes and of a few others. No other text leaves the task that reads it."""
-    wanted = BloomFilter(nodes, F.xxhash64("node"))
-
-    def hash_words(batches):
-        for run in runs(batch.take(wanted.passing(batch["hash"].to_numpy())) for batch in batches):
-            yield pa.record_batch({"node": run["node"], "words": pa.array(_words(run["text"]), pa.binary())})
-
-    texts = documents.select(_node(), whole_text()).withColumn("hash", F.xxhash64("node"))
-    return materialize(texts.mapInArrow(hash_words, "node binary, words binary").dropDuplicates(["node"]), "words")
-
-
-def _aligned(pairs: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those pairs of a ``node`` and a ``neighbour`` that are linked. The work is spread by node."""
-
-    def align(rows):
-        return ((node, neighbour) for node, neighbour, *both in rows if likeness.links(*both))
-
-    both = skew_join(skew_join(pairs, words.toDF("neighbour", "other_words"), "neighbour"), words, "node")
-    return expand_rows(both.select("node", "neighbour", "words", "other_words"), align, "node binary, neighbour binary")
-
-
-def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The nodes, with their ``component``, that share a bucket with a node of another class and haven't met it."""
-    others = skew_join(members.where("node != anchor"), classes, "node")
-    open_buckets = others.groupBy("key").agg(F.expr("min(component) < max(component) as open")).where("open")
-    return skew_join(others, open_buckets, "key", "left_semi").select("node", "component").distinct()
-
-
-def _rare_circles(nodes: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
-    """Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) over the k-mers that occur in more than one class.
-
-    The k-mers that the same nodes hold are taken together as a ``circle``. A node's ``room`` at a circle counts its
-    k-mers there and in all more common circles. Two nodes share no more than the room at their rarest shared circle,
-    so circles with too little room are left out. Boilerplate is, and so is any node that is mostly its class's own.
-    """
-
-    def label(rows):
-        return ((*owner, occurrence_labelled(likeness.kmers(text)).view(np.int64)) for *owner, text in rows)
-
-    texts = nodes.join(words, "node").select("node", "component", "words")
-    labelled = materialize(expand_rows(texts, label, "node binary, component binary, kmers array<long>"), "kmers")
-    kmers = labelled.selectExpr("xxhash64(node) as holder", "xxhash64(component) as class", "explode(kmers) as kmer")
-    circles = (
-        kmers.groupBy("kmer")
-        .agg(F.expr("struct(count(*), bit_xor(holder)) as circle"), F.expr("min(class) < max(class) as crossing"))
-        .where("crossing")
-    )
-    return (
-        skew_join(kmers, circles, "kmer")
-        .groupBy("holder", "circle")
-        .count()
-        .withColumn("room", F.sum("count").over(Window.partitionBy("holder").orderBy(F.desc("circle"))))
-        .join(labelled.selectExpr("xxhash64(node) as holder", "node", "component", "size(kmers) as size"), "holder")
-        .where(likeness.suffices("room", "size"))
-        .select("circle", F.struct("node", "component", "size", "room").alias("member"))
-    )
-
-
-def _pairs_across_classes(circles: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs from different classes that a circle has room for. Its largest class is never paired with itself."""
-    circles = materialize(circles, "circles")
-    largest = (
-        circles.groupBy("circle", "member.component")
-        .count()
-        .groupBy("circle")
-        .agg(F.expr("max(struct(count, component)).component as largest"))
-    )
-    outsiders = skew_join(circles, largest, "circle").where("member.component != largest")
-    return (
-        skew_join(circles, outsiders.withColumnRenamed("member", "outsider"), "circle")
-        .where("member.component = largest or member.component < outsider.component")
-        .where(likeness.suffices("least(member.room, outsider.room)", "greatest(member.size, outsider.size)"))
-        .selectExpr("member.node", "outsider.node as neighbour")
-        .distinct()
-    )
-
-
-def _components(documents: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``component`` of each ``node`` that shares a bucket."""
-    members = materialize(_bucket_members(sketches), "anchored-members")
-    nodes = materialize(members.select("node").distinct(), "nodes")
-    words = _words_of(nodes, documents)
-    to_anchors = members.where("node != anchor").selectExpr("node", "anchor as neighbour").distinct()
-    classes = connected_components(nodes, _aligned(to_anchors, words, likeness), []).select("node", "component")
-    classes = materialize(classes, "classes")
-
-    circles = _rare_circles(_undecided(members, classes), words, likeness)
-    bridges = _aligned(_pairs_across_classes(circles, likeness), words, likeness)
-    for end in ("node", "neighbour"):
-        bridges = skew_join(bridges, classes.toDF(end, "class"), end).drop(end).withColumnRenamed("class", end)
-    merged = connected_components(classes.where("node = component").select("node"), bridges, [])
-    return skew_join(classes.toDF("node", "class"), merged.selectExpr("node as class", "component"), "class")
-
-
-def _classified(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each row's ``identity`` (its id and node), the smallest one of its class (``first``) and the ``class_size``."""
-    sketches = _sketches(documents, likeness)
-    rows = skew_join(sketches, _components(documents, sketches, likeness), "node", "left").selectExpr(
-        "struct(doc_id is null as nameless, doc_id, node) as identity", "coalesce(component, node) as component"
-    )
-    rows = materialize(rows, "classified")
-    classes = rows.groupBy("component").agg(F.min("identity").alias("first"), F.count("*").alias("class_size"))
-    return skew_join(rows, classes, "component")
+class _Search:
+    """The steps of one search. They take dozens of shuffles, so each gets no more tasks than the corpus is worth."""
+
+    def __init__(self, documents: DataFrame, likeness: Likeness):
+        self.documents, self.likeness = documents, likeness
+        self.sketches = _sketches(documents, likeness)
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        self.tasks = max(cores, self.sketches.count() // _DOCUMENTS_PER_TASK)
+
+    def join(self, rows: DataFrame, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        return skew_join(rows.coalesce(self.tasks), other.coalesce(self.tasks), on, how).coalesce(self.tasks)
+
+    def stored(self, rows: DataFrame, label: str) -> DataFrame:
+        return materialize(rows.coalesce(self.tasks), label)
+
+    def bucket_members(self) -> DataFrame:
+        """Each ``node`` in each bucket (``key``) that it shares with another, and the bucket's ``anchor``.
+
+        The anchor is the member whose buckets are fullest, which in a group of edited copies is the original.
+        """
+        texts = self.sketches.select("node", "keys").dropDuplicates(["node"]).coalesce(self.tasks)
+        placed = texts.select("node", F.explode("keys").alias("key"))
+        shared = self.join(placed, placed.groupBy("key").count().where("count > 1"), "key")
+        company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+        members = self.stored(shared.select("key", "node", company), "members")
+        anchors = members.groupBy("key").agg(F.expr("max(struct(company, node)).node as anchor"))
+        return self.stored(self.join(members, anchors, "key").drop("company"), "members")
+
+    def words_of(self, nodes: DataFrame) -> DataFrame:
+        """The hashed ``words`` of these nodes and of a few others. No other text leaves the task that reads it."""
+        wanted = BloomFilter(nodes, F.xxhash64("node"))
+
+        def hash_words(batches):
+            for run in runs(batch.take(wanted.passing(batch["hash"].to_numpy())) for batch in batches):
+                yield pa.record_batch({"node": run["node"], "words": pa.array(_words(run["text"]), pa.binary())})
+
+        texts = self.documents.select(_node(), whole_text()).withColumn("hash", F.xxhash64("node"))
+        return self.stored(texts.mapInArrow(hash_words, "node binary, words binary").dropDuplicates(["node"]), "words")
+
+    def aligned(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
+        """Those pairs of a ``node`` and a ``neighbour`` that are linked. The work is spread by node."""
+        likeness = self.likeness
+
+        def align(rows):
+            return ((node, neighbour) for node, neighbour, *both in rows if likeness.links(*both))
+
+        both = self.join(self.join(pairs, words.toDF("neighbour", "other"), "neighbour"), words, "node")
+        return expand_rows(both.select("node", "neighbour", "words", "other"), align, "node binary, neighbour binary")
+
+    def undecided(self, members: DataFrame, classes: DataFrame) -> DataFrame:
+        """The nodes, with their ``component``, that share a bucket with a node of another class and haven't met it."""
+        others = self.join(members.where("node != anchor"), classes, "node")
+        open_buckets = others.groupBy("key").agg(F.expr("min(component) < max(component) as open")).where("open")
+        return self.join(others, open_buckets, "key", "left_semi").select("node", "component").distinct()
+
+    def rare_circles(self, nodes: DataFrame, words: DataFrame) -> DataFrame:
+        """Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) over the k-mers that occur in more than one class.
+
+        The k-mers that the same nodes hold are taken together as a ``circle``. A node's ``room`` at a circle counts its
+        k-mers there and in all more common circles. Two nodes share no more than the room at their rarest shared
+        circle, so circles with too little room are left out. Boilerplate is, and so is a text mostly its class's own.
+        """
+        likeness = self.likeness
+
+        def label(rows):
+            return ((*owner, occurrence_labelled(likeness.kmers(text)).view(np.int64)) for *owner, text in rows)
+
+        texts = self.join(nodes, words, "node").select("node", "component", "words")
+        labelled = self.stored(expand_rows(texts, label, "node binary, component binary, kmers array<long>"), "kmers")
+        kmers = labelled.selectExpr("xxhash64(node) holder", "xxhash64(component) class", "explode(kmers) kmer")
+        circles = (
+            kmers.groupBy("kmer")
+            .agg(F.expr("struct(count(*), bit_xor(holder)) as circle"), F.expr("min(class) < max(class) as crossing"))
+            .where("crossing")
+        )
+        shares = self.join(kmers, circles, "kmer").groupBy("holder", "circle").count().coalesce(self.tasks)
+        room = F.sum("count").over(Window.partitionBy("holder").orderBy(F.desc("circle")))
+        holders = labelled.selectExpr("xxhash64(node) as holder", "node", "component", "size(kmers) as size")
+        roomy = self.join(shares.withColumn("room", room), holders, "holder").where(likeness.suffices("room", "size"))
+        return self.stored(roomy.selectExpr("circle", "struct(node, component, size, room) as member"), "circles")
+
+    def pairs_across_classes(self, circles: DataFrame) -> DataFrame:
+        """The pairs from different classes that a circle has room for. Its largest class never meets itself."""
+        sizes = circles.groupBy("circle", "member.component").count().coalesce(self.tasks)
+        largest = sizes.groupBy("circle").agg(F.expr("max(struct(count, component)).component as largest"))
+        outsiders = self.stored(self.join(circles, largest, "circle").where("member.component != largest"), "outsiders")
+        return (
+            self.join(circles, outsiders.withColumnRenamed("member", "outsider"), "circle")
+            .where("member.component = largest or member.component < outsider.component")
+            .where(self.likeness.suffices("least(member.room, outsider.room)", "greatest(member.size, outsider.size)"))
+            .selectExpr("member.node", "outsider.node as neighbour")
+            .distinct()
+        )
+
+    def components(self) -> DataFrame:
+        """The ``component`` of each ``node`` that shares a bucket."""
+        members = self.bucket_members()
+        nodes = self.stored(members.select("node").distinct(), "nodes")
+        words = self.words_of(nodes)
+        to_anchors = members.where("node != anchor").selectExpr("node", "anchor as neighbour").distinct()
+        classes = connected_components(nodes, self.aligned(to_anchors, words), [])
+        classes = self.stored(classes.select("node", "component"), "classes")
+
+        circles = self.rare_circles(self.undecided(members, classes), words)
+        bridges = self.aligned(self.pairs_across_classes(circles), words)
+        for end in ("node", "neighbour"):
+            bridges = self.join(bridges, classes.toDF(end, "class"), end).drop(end).withColumnRenamed("class", end)
+        merged = connected_components(classes.where("node = component").select("node"), bridges, [])
+        return self.join(classes.toDF("node", "class"), merged.selectExpr("node as class", "component"), "class")
+
+    def classified(self) -> DataFrame:
+        """Each row's ``identity`` (its id and node), the smallest in its class (``first``) and the ``class_size``."""
+        rows = self.join(self.sketches, self.components(), "node", "left").selectExpr(
+            "struct(doc_id is null as nameless, doc_id, node) as identity", "coalesce(component, node) as component"
+        )
+        rows = self.stored(rows, "classified")
+        classes = rows.groupBy("component").agg(F.min("identity").alias("first"), F.count("*").alias("class_size"))
+        return self.join(rows, classes, "component")
 
 
 def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -204,12 +205,13 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     words only its exact copies; null is the empty text. Repeated rows all count. A null id names a class only if the
     class has no other. Other columns are ignored.
     """
-    return _classified(documents, likeness).selectExpr("identity.doc_id", "first.doc_id as class_id", "class_size")
+    classified = _Search(documents, likeness).classified()
+    return classified.selectExpr("identity.doc_id", "first.doc_id as class_id", "class_size")
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each class, that with the smallest ``doc_id``, with all its columns."""
-    firsts = _classified(documents, likeness).where("identity = first").select("identity")
+    firsts = _Search(documents, likeness).classified().where("identity = first").select("identity")
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     identity = F.struct(doc_id.isNull().alias("nameless"), doc_id, _node())
     rows = documents.select(F.struct("*").alias("row"), identity.alias("identity")).dropDuplicates(["identity"])

@@ -101,12 +101,15 @@ def test_links_that_no_anchor_has_are_found_through_rare_shingles(spark, monkeyp
 
 
 def test_large_groups_and_shared_passages_take_few_alignments(spark, monkeypatch):
-    chance, aligned, counts = random.Random(9), near_duplicates._aligned, []
+    chance, aligned, counts = random.Random(9), near_duplicates._Search.aligned, []
     copies = [words(1, 150)] * 600 + [_edited(words(1, 150), 3, chance) for _ in range(600)]
     quoting = [words(2, 100) + words(number, 40) for number in range(10, 610)]
-    monkeypatch.setattr(
-        near_duplicates, "_aligned", lambda pairs, *rest: counts.append(pairs.count()) or aligned(pairs, *rest)
-    )
+
+    def counted(search, pairs, hashed_words):
+        counts.append(pairs.count())
+        return aligned(search, pairs, hashed_words)
+
+    monkeypatch.setattr(near_duplicates._Search, "aligned", counted)
     classes = near_duplicate_classes(documents(spark, enumerate(map(" ".join, copies + quoting))))
     assert_same_rows(classes, [(key, 0, 1200) if key < 1200 else (key, key, 1) for key in range(1800)])
     assert sum(counts) < 10 * 1800
