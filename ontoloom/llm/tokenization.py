@@ -3,8 +3,10 @@
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ontoloom.llm.batches import flat_bytes
+from ontoloom.llm.batches import bounds_of, flat_bytes
 
 # The more text is encoded together, the more of its words are repeats.
 ENCODING_RUN_BYTES = 16 << 20
@@ -36,7 +38,9 @@ _WORD_PRE_TOKENIZERS = [
 _MARKS = "!#$%&()*,.:;?"
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
 # Byte-level vocabularies write the bytes that aren't printable in Latin-1 as the characters from U+0100 on.
-_PRINTABLE_BYTES = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = np.array([0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(256)], "<u2")
+_WORD_END = "</w>"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,40 +48,42 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _once_each(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.ListArray:
+def _once_each(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """The ids of each of ``texts``, encoding equal ones only once."""
     coded = texts.dictionary_encode()
-    portions = (coded.dictionary[first : first + 20_000] for first in range(0, len(coded.dictionary) + 1, 20_000))
-    ids = [pa.array(list(map(encode, portion.to_pylist())), pa.list_(pa.int32())) for portion in portions]
-    return pa.concat_arrays(ids).take(coded.indices)
+    return encode(coded.dictionary).take(coded.indices)
 
 
-def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    """The ids of each word under a lower-casing word tokenizer.
+class _WordEncoder:
+    """The ids of single words under a lower-casing word tokenizer.
 
     Normalising and splitting take twice as long as the merges. For Latin letters with punctuation after them they only
     lower the case and cut between the two, so such letters go straight to the library's merges.
     """
-    merge = tokenizer.model.tokenize
-
-    def merged(letters: str) -> list[int]:
-        printable = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_PRINTABLE_BYTES)
-        return [token.id for token in merge(printable)]
-
-    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
-    letters = pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), "")
-    data, bounds = flat_bytes(words)
-    cuts = np.column_stack([bounds[:-1], bounds[:-1] + pc.binary_length(letters)])
-    halves = pa.LargeStringArray.from_buffers(cuts.size, pa.py_buffer(np.append(cuts, bounds[-1])), pa.py_buffer(data))
-    rests = halves.take(np.arange(1, cuts.size, 2))
-    both = pa.concat_arrays(
-        [
-            _once_each(pc.utf8_lower(letters), merged),
-            _once_each(rests, lambda rest: tokenizer.encode(rest, add_special_tokens=False).ids),
-        ]
-    )
-    in_turn = both.take(np.arange(len(both)).reshape(2, -1).T.ravel())
-    return pa.ListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
+
+    def __init__(self, tokenizer: Tokenizer, ends_word: np.ndarray):
+        self._tokenizer, self._ends_word = tokenizer, ends_word
+
+    def _of_letters(self, words: pa.Array) -> pa.ListArray:
+        data, bounds = flat_bytes(pc.binary_join_element_wise(words.cast(pa.string()), "", " "))
+        spelled = _BYTE_LETTERS[data].tobytes().decode("utf-16-le").split(chr(_BYTE_LETTERS[ord(" ")]))
+        tokens = chain.from_iterable(map(self._tokenizer.model.tokenize, spelled))
+        ids = np.fromiter(map(attrgetter("id"), tokens), np.int32)
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return pa.ListArray.from_arrays(ends[bounds_of(np.diff(bounds) > 1)], ids)
+
+    def _of_anything(self, words: pa.Array) -> pa.ListArray:
+        ids = [array("i", self._tokenizer.encode(word.as_py(), add_special_tokens=False).ids) for word in words]
+        return pa.ListArray.from_arrays(bounds_of(list(map(len, ids))), np.frombuffer(b"".join(ids), np.intc))
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        letters = pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), pc.ascii_rtrim(words, _MARKS), "")
+        data, bounds = flat_bytes(words)
+        cuts = np.append(np.column_stack([bounds[:-1], bounds[:-1] + pc.binary_length(letters)]), bounds[-1])
+        rests = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), pa.py_buffer(data))[1::2]
+        halves = [_once_each(pc.utf8_lower(letters), self._of_letters), _once_each(rests, self._of_anything)]
+        in_turn = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
 
 
 class Encoder:
@@ -86,14 +92,18 @@ class Encoder:
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(definition)
-        self.vocabulary_size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        self.special_tokens = [token["content"] for token in settings["added_tokens"] if token["special"]]
+        model, added = settings["model"], settings["added_tokens"]
+        self.id_type = np.dtype("<u2" if len(model["vocab"]) + len(added) <= 1 << 16 else "<u4")
         self.by_word = (
             (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
-            and all(re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"])
+            and all(re.fullmatch(r"<\S+>", token["content"]) for token in added)
+            and model.get("end_of_word_suffix") == _WORD_END
+            and all(chr(letter) + _WORD_END in model["vocab"] for letter in _BYTE_LETTERS)
         )
+        if self.by_word:
+            self._ends_word = np.zeros(max(model["vocab"].values()) + 1, bool)
+            self._ends_word[[number for token, number in model["vocab"].items() if token.endswith(_WORD_END)]] = True
         self._definition = spark.sparkContext.broadcast(definition)
 
     def load(self) -> Tokenizer:
@@ -110,8 +120,7 @@ class Encoder:
 
         def word_by_word(texts: pa.Array) -> Iterator[np.ndarray]:
             split = pc.ascii_split_whitespace(texts)
-            words = split.flatten().dictionary_encode()
-            by_word = _word_ids(words.dictionary, tokenizer).take(words.indices)
+            by_word = _once_each(split.flatten(), _WordEncoder(tokenizer, self._ends_word))
             ids, bounds = by_word.values.to_numpy(), by_word.offsets.take(split.offsets).to_pylist()
             return (ids[start:stop] for start, stop in pairwise(bounds))
 
