@@ -30,6 +30,9 @@ def runs(batches: Iterable[pa.RecordBatch], size: int = RUN_BYTES) -> Iterator[p
         firsts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // size, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+        # A worker outlives its task, and its allocators would keep the most that any task ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
