@@ -10,10 +10,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from ontoloom.operators import graphs, naming
+from ontoloom.operators import graphs, naming, screens
 from ontoloom.operators.digests import ordered_digest, unordered_digest
 from ontoloom.operators.graphs import connected_components, shortest_paths
 from ontoloom.operators.ranking import numbered
+from ontoloom.operators.screens import KeyScreen
 from ontoloom.operators.sequential import first_come_pairs
 from ontoloom.operators.similarity import similar_sets
 from tests.brute_force.text import claim_name
@@ -146,3 +147,13 @@ def test_unordered_digest_ignores_order_but_not_repeats(spark):
     )
     digests = dict(tuples(unordered_digest(rows, ["key"], F.col("text"))))
     assert digests["ab"] == digests["ba"] and len(set(digests.values())) == 3
+
+
+@pytest.mark.parametrize(("words", "most_in_vain"), [(screens.SCREEN_WORDS, 0), (256, 200)])
+def test_a_screen_passes_all_its_keys_and_few_others(spark, monkeypatch, words, most_in_vain):
+    monkeypatch.setattr(screens, "SCREEN_WORDS", words)
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) as key", "id as _screen_word")
+    screen = KeyScreen(rows.where("_screen_word % 10 = 0"), "key")
+    passed, stopped = ({key for key, _ in tuples(part(rows, "key"))} for part in (screen.passing, screen.stopped))
+    assert passed >= {None, *range(10, 10_000, 10)} and len(passed) <= 1_000 + most_in_vain
+    assert len(passed | stopped) == len(passed) + len(stopped) == 10_000
