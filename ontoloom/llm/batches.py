@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,12 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name)
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z in lower case, and every other letter as it is."""
+    only_ascii = F.octet_length(text) == F.length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def runs(batches: Iterable[pa.RecordBatch], size: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in runs of whole rows, each with at most ``size`` bytes of ``text`` before its last."""
     for batch in batches:

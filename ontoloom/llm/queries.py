@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ontoloom.llm import (
     credentials,
     decontamination,
+    exact_duplicates,
     language,
+    lexical_search,
     near_duplicates,
     packing,
     personal_data,
@@ -20,6 +22,7 @@ from ontoloom.llm import (
     spans,
     token_files,
 )
+from ontoloom.llm.batches import lower_ascii, whole_text
 from ontoloom.llm.tokenization import tokenizer_file
 from ontoloom.sources.tables import Tables
 from ontoloom.storage.scratch import fresh_path
@@ -104,3 +107,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies."""
     return near_duplicates.near_duplicate_classes(Tables(spark, data_dir)["documents"])
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the twenty documents that match its words best."""
+    tables = Tables(spark, data_dir)
+    return lexical_search.rank_documents(tables["documents"], tables["benchmark"])
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for the case of A to Z, with a digest of that text."""
+    digest = F.sha2(lower_ascii(whole_text()), 256).alias("text_sha256")
+    documents = Tables(spark, data_dir)["documents"].select("doc_id", "text", digest)
+    return exact_duplicates.exact_duplicate_groups(documents, carried=["text_sha256"])
