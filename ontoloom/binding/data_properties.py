@@ -12,11 +12,9 @@ from ontoloom.storage.scratch import materialize
 
 PROPERTY_ORDER = ["label", "iri"]
 
-_CLAIMED = {"claimed_label": "array(this.label_key)", "claimed_column": "array(this.wanted_column)"}
 _CLAIM_LABEL_AND_COLUMN = Rule(
     fields="claimed_label: string, claimed_column: string, reason: string",
-    wants=_CLAIMED,
-    may_hold=_CLAIMED,
+    wants={"claimed_label": "array(this.label_key)", "claimed_column": "array(this.wanted_column)"},
     decision="""struct(this.label_key, this.wanted_column,
         case when holder.claimed_label is not null then 'DUPLICATE_PROPERTY_NAME'
              when this.obstacle is not null then this.obstacle
@@ -49,9 +47,8 @@ def _with_matched_claims(proposals: DataFrame) -> DataFrame:
     for field, value in (("claimed_label", "label_key"), ("claimed_column", "wanted_column")):
         turns = skew_join(turns, winners.selectExpr(*CLASS, value, f"turn as {field}"), [*CLASS, value], "left")
         holders.append(f"if({field} < turn, true, null) as {field}")
-    rule = _CLAIM_LABEL_AND_COLUMN
     seen = turns.select(F.struct(*proposals.columns).alias("this"), F.expr(f"struct({', '.join(holders)}) as holder"))
-    return seen.selectExpr("this.*", f"inline(array(cast({rule.decision} as struct<{rule.fields}>)))")
+    return seen.select("this.*", F.inline(F.array(_CLAIM_LABEL_AND_COLUMN.decided())))
 
 
 def _with_claims(proposals: DataFrame, wide: bool) -> DataFrame:

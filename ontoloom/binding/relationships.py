@@ -11,7 +11,7 @@ from ontoloom.functions.text import folded
 from ontoloom.ontology.vocabulary import with_foreign_key_candidates
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.naming import unique_names
-from ontoloom.operators.sequential import Rule, decide_in_order, decide_in_passes
+from ontoloom.operators.sequential import WideRule, decide_in_order, decide_in_passes
 
 LINK_ORDER = ["local_name", "iri"]
 
@@ -20,15 +20,31 @@ _SWITCHES = """column_naming case_sensitive fuzzy_columns skip_missing_columns f
     one_relationship_per_pair""".split()
 _WISH = ["iri", "is_spare"]
 
+_CLAIMED_TARGET = "if(this.one_relationship_per_pair and not this.is_spare, array(this.range_iri), array())"
+_OWN_CHOICE_FITS = "this.is_spare or this.own.fault is null and this.own.data_type = this.key_type"
+
+
+def _held_by(this: dict, holder: dict) -> dict | None:
+    """The column and the target that a foreign key takes, if it is bound."""
+    shared = holder["column_name"]
+    chosen = shared or this["own"]
+    fits = not chosen.get("fault") and chosen["data_type"] == this["key_type"] and not holder["linked_iri"]
+    is_bound = shared is None if this["is_spare"] else fits
+    taken = dict(column_name=chosen["column_name"], data_type=chosen["data_type"], linked_iri=this["range_iri"])
+    return taken if is_bound else None
+
+
 # If an earlier foreign key of the class has a column that this one could mean, a relationship shares that column
 # and a spare key is dropped. Otherwise the foreign key's own choice stands.
-_SHARE_OR_OWN = Rule(
+SHARE_OR_OWN = WideRule(
     fields="column_name: string, data_type: string, match_status: string, linked_iri: string, reason: string",
-    wants={"column_name": "this.sharable", "linked_iri": "array(this.range_iri)"},
+    wants={"column_name": "this.sharable", "linked_iri": _CLAIMED_TARGET},
     may_hold={
-        "column_name": "array_append(this.sharable, this.own.column_name)",
-        "linked_iri": "array(this.range_iri)",
+        "column_name": f"if({_OWN_CHOICE_FITS}, array(this.own.column_name), array())",
+        "linked_iri": _CLAIMED_TARGET,
     },
+    vetoes=("linked_iri",),
+    holding=_held_by,
     decision="""struct(
         coalesce(holder.column_name.column_name, this.own.column_name),
         coalesce(holder.column_name.data_type, this.own.data_type),
@@ -37,7 +53,7 @@ _SHARE_OR_OWN = Rule(
         case when this.is_spare then if(holder.column_name is null, null, 'TAKEN')
              when holder.column_name is null and this.own.fault is not null then this.own.fault
              when coalesce(holder.column_name.data_type, this.own.data_type) != this.key_type then 'FK_TYPE_MISMATCH'
-             when this.one_relationship_per_pair and holder.linked_iri is not null then 'DUPLICATE_RELATIONSHIP_PAIR'
+             when holder.linked_iri is not null then 'DUPLICATE_RELATIONSHIP_PAIR'
         end)""",
 )
 
@@ -172,7 +188,7 @@ def bind_foreign_keys(wishes: DataFrame, wide: bool, properties: DataFrame, inde
     conditions name, that exist in the table and that nothing has taken.
     """
     decide = decide_in_passes if wide else decide_in_order
-    decided = decide(_proposals(wishes, properties, index, wide), CLASS, ["is_spare", *LINK_ORDER], _SHARE_OR_OWN)
+    decided = decide(_proposals(wishes, properties, index, wide), CLASS, ["is_spare", *LINK_ORDER], SHARE_OR_OWN)
     return decided.where("not is_spare or reason is null").drop("own", "sharable", "linked_iri")
 
 

@@ -1,6 +1,6 @@
 """First come, first served: rules where a row's outcome depends on the outcomes of earlier rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -13,6 +13,9 @@ from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import expand_rows, first_per_key, sorted_by_group, union_all
 from ontoloom.storage.scratch import materialize
 
+# Enough for a queue of any length: the rows that fail anyway, the winner, the losers, and those waiting for them.
+PARALLEL_PASSES = 4
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -21,14 +24,31 @@ class Rule:
     A decision is a struct of ``fields``. One of them is ``reason``; while that is null, the decision holds the values
     in its other fields. ``wants`` gives for some fields the SQL array of the values that the row ``this`` is after.
     The SQL ``decision`` sees ``this`` and ``holder``, which has for each such field the first earlier decision that
-    holds one of those values, or null. ``may_hold`` gives for the same fields the values that the row can come to hold.
+    holds one of those values, or null.
     """
 
     fields: str
     wants: Mapping[str, str]
-    may_hold: Mapping[str, str]
     decision: str
 
+    def decided(self) -> Column:
+        """The decision, for rows that have the columns ``this`` and ``holder``."""
+        return F.expr(f"cast({self.decision} as struct<{self.fields}>)")
+
+
+@dataclass(frozen=True)
+class WideRule(Rule):
+    """A rule with what it takes to apply it to groups of any size.
+
+    ``may_hold`` gives for the fields of ``wants`` the SQL array of the values that the row could be the first to hold.
+    The holder of one of the ``vetoes`` can only turn down a row that nothing else does. ``holding`` takes ``this`` and
+    ``holder`` as dictionaries. It returns None if the decision has a reason, and else the fields that later rows read.
+    """
+
+    may_hold: Mapping[str, str]
+    vetoes: tuple[str, ...]
+    holding: Callable[[dict, dict], dict | None]
+
 
 def fold_in_order(
     rows: DataFrame, rivals: Sequence[Column | str], order: Sequence[str], decision: str, fields: str
@@ -58,45 +78,106 @@ def decide_in_order(rows: DataFrame, rivals: Sequence[str], order: Sequence[str]
     return fold_in_order(rows, rivals, order, decision, rule.fields)
 
 
-def decide_in_passes(rows: DataFrame, rivals: Sequence[str], order: Sequence[str], rule: Rule) -> DataFrame:
-    """The same as :func:`decide_in_order`, for groups of any size.
+def _holders_in_turn(rows: Iterable[tuple], rule: WideRule) -> Iterator[tuple[dict, dict]]:
+    """Go through ``(this, wanted, decision)`` in order, and give each row that has no decision yet with its holders."""
+    firsts: dict[tuple, tuple[int, dict]] = {}
+    for place, (this, wanted, decision) in enumerate(rows):
+        if decision is None:
+            holder = {}
+            for field, values in wanted.items():
+                holders = (firsts[field, value] for value in values or () if (field, value) in firsts)
+                _, holder[field] = min(holders, key=itemgetter(0), default=(None, None))
+            yield this, holder
+            decision = rule.holding(this, holder) or {}
+        for field in rule.wants:
+            if decision.get(field) is not None:
+                firsts.setdefault((field, decision[field]), (place, decision))
 
-    A row can be decided once no undecided row is the first in line for a value that it wants. Each pass decides all
-    such rows and sets them aside, so it works only on those that are still contested.
-    """
-    claim = [*rivals, "field", "value"]
 
-    def claims(state: DataFrame, values: Mapping[str, str], *columns: str) -> DataFrame:
+class _Contest:
+    """The steps of :func:`decide_in_passes`, on rows of the ``rivals``, ``turn``, ``this`` and ``decision``."""
+
+    def __init__(self, rivals: Sequence[str], rule: WideRule):
+        self.rivals, self.rule = rivals, rule
+        self.held = {field: f"array(decision.{field})" for field in rule.wants}
+
+    def _claims(self, rows: DataFrame, values: Mapping[str, str], column: str) -> DataFrame:
         arrays = ", ".join(f"'{field}', {array}" for field, array in values.items())
-        by_field = state.selectExpr(*rivals, *columns, f"explode(map({arrays})) as (field, value)")
+        by_field = rows.selectExpr(*self.rivals, column, f"explode(map({arrays})) as (field, value)")
         return by_field.withColumn("value", F.explode_outer("value"))
 
-    holders = ", ".join(
-        f"min(if(field = '{field}' and first.turn < turn, first, null)).decision as {field}" for field in rule.wants
-    )
-    held = {field: f"array(decision.{field})" for field in rule.wants}
-    undecided, in_line = f"cast(null as struct<{rule.fields}>) as decision", "struct(turn, decision) as first"
-    waiting = rows.selectExpr(*rivals, f"struct({', '.join(order)}) as turn", "struct(*) as this", undecided)
-    waiting, settled, holdings = materialize(waiting, "decisions"), [], []
-    while True:
-        queues = union_all(claims(waiting, rule.may_hold, in_line), *holdings)
+    def _nodes(self, values: Mapping[str, str]) -> Column:
+        """A hash of each of the values. Should two collide, two components are merely walked as one."""
+        scope = ", ".join(self.rivals)
+        hashes = (f"transform({array}, v -> xxhash64({scope}, '{field}', v))" for field, array in values.items())
+        return F.concat(*map(F.expr, hashes))
+
+    def after_pass(self, waiting: DataFrame, granted: DataFrame) -> DataFrame:
+        """The ``waiting`` rows, with a decision for those that no other waiting row can affect."""
+        rule, claim, in_line = self.rule, [*self.rivals, "field", "value"], "struct(turn, decision) as first"
+        queues = union_all(self._claims(waiting, rule.may_hold, in_line), self._claims(granted, self.held, in_line))
         firsts = queues.groupBy(claim).agg(F.min("first").alias("first"))
-        found = (
-            skew_join(claims(waiting, rule.wants, "turn"), firsts, claim, "left")
-            .groupBy(*rivals, "turn")
-            .agg(
-                F.expr(f"struct({holders}) as holder"),
-                F.expr("bool_or(first.turn < turn and first.decision is null) as waits"),
-            )
+        earliest = (f"min(if(field = '{field}' and first.turn < turn, first, null)) as {field}" for field in rule.wants)
+        ahead = (
+            skew_join(self._claims(waiting, rule.wants, "turn"), firsts, claim, "left")
+            .groupBy(*self.rivals, "turn")
+            .agg(F.struct(*map(F.expr, earliest)).alias("ahead"))
         )
-        decision = f"if(waits, null, cast({rule.decision} as struct<{rule.fields}>)) as decision"
-        state = waiting.join(found, [*rivals, "turn"]).selectExpr(*rivals, "turn", "this", decision)
-        state = materialize(state, "decisions")
-        settled.append(state.where("decision is not null"))
-        holdings.append(claims(settled[-1].where("decision.reason is null"), held, in_line))
-        waiting = state.where("decision is null")
+        holder = F.struct(*(F.col(f"ahead.{field}.decision").alias(field) for field in rule.wants))
+        waits = " or ".join(
+            f"ahead.{field} is not null and holder.{field} is null"
+            + (" and decision.reason is null" if field in rule.vetoes else "")
+            for field in rule.wants
+        )
+        return (
+            waiting.join(ahead, [*self.rivals, "turn"])
+            .withColumn("holder", holder)
+            .withColumn("decision", rule.decided())
+            .selectExpr(*self.rivals, "turn", "this", f"if({waits}, null, decision) as decision")
+        )
+
+    def after_walk(self, waiting: DataFrame, granted: DataFrame) -> DataFrame:
+        """The ``waiting`` rows with their decisions, from one sorted pass over each component of their conflicts."""
+        rule = self.rule
+
+        def walk(rows):
+            for _, conflicting in groupby(rows, itemgetter(0)):
+                yield from _holders_in_turn((row[1:] for row in conflicting), rule)
+
+        wanted = F.struct(*(F.expr(array).alias(field) for field, array in rule.wants.items()))
+        nodes = F.array_union(self._nodes(rule.wants), self._nodes(rule.may_hold))
+        own_node = F.coalesce(F.get("nodes", 0), F.xxhash64(*self.rivals, "turn"))
+        waiting = waiting.withColumns({"wanted": wanted, "nodes": nodes}).withColumn("node", own_node)
+        links = waiting.select("node", F.explode(F.array_append("nodes", F.col("node"))).alias("neighbour"))
+        components = connected_components(links.selectExpr("neighbour as node").distinct(), links, [])
+        holdings = granted.drop("this").withColumn("node", F.explode(self._nodes(self.held)))
+        placed = skew_join(union_all(waiting, holdings), components, "node")
+        grouped = placed.withColumn("component", F.struct("component", *self.rivals))
+        in_order = sorted_by_group(grouped, ["component"], "turn").select("component", "this", "wanted", "decision")
+        holders = ", ".join(f"{field}: struct<{rule.fields}>" for field in rule.wants)
+        seen = expand_rows(in_order, walk, f"{waiting.select('this').schema.toDDL()}, holder struct<{holders}>")
+        return seen.select("this", rule.decided().alias("decision"))
+
+
+def decide_in_passes(rows: DataFrame, rivals: Sequence[str], order: Sequence[str], rule: WideRule) -> DataFrame:
+    """The same as :func:`decide_in_order`, for groups of any size and in a bounded number of passes.
+
+    A row can be decided once no undecided row is first in line for a value that it wants, or if it fails whoever gets
+    that value. Each parallel pass decides all such rows, which settles the queues for hot values. Left after
+    ``PARALLEL_PASSES`` are chains of conflicts. Each is streamed through a task once, which keeps only what is held.
+    """
+    contest, undecided = _Contest(rivals, rule), f"cast(null as struct<{rule.fields}>) as decision"
+    waiting = rows.selectExpr(*rivals, f"struct({', '.join(order)}) as turn", "struct(*) as this", undecided)
+    waiting = materialize(waiting, "decisions")
+    settled = waiting.limit(0)
+    for _ in range(PARALLEL_PASSES):
+        state = materialize(contest.after_pass(waiting, settled.where("decision.reason is null")), "decisions")
+        settled, waiting = union_all(settled, state.where("decision is not null")), state.where("decision is null")
         if waiting.isEmpty():
-            return union_all(*settled).select("this.*", "decision.*")
+            break
+    else:
+        settled = union_all(settled, contest.after_walk(waiting, settled.where("decision.reason is null")))
+    return settled.select("this.*", "decision.*")
 
 
 def _settled_by_component(claims: DataFrame, scope: Sequence[str], left: str, right: str, turn: str) -> DataFrame:
