@@ -2,15 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ontoloom.operators.tables import last_per_key, union_all
 from ontoloom.sources.delta_log import combine_evidence, current_schemas, log_evidence
+from ontoloom.storage.key_ranges import KeyRanges
 from ontoloom.streaming.merged_table import MergedTable, cached, for_each_batch
 
-EVIDENCE_BUCKETS = 32
+# A row of evidence holds a whole schema, so this makes files of a few megabytes.
+EVIDENCE_PER_FILE = 5_000
+
+
+def _table_key() -> Column:
+    """A hash of the ``table`` under which the tables of a lakehouse stay together."""
+    return F.expr("shiftleft(xxhash64(table.lakehouse_id), 32) | shiftrightunsigned(xxhash64(table), 32)")
 
 
 def _as_of(evidence: DataFrame, batch_id: int) -> DataFrame:
@@ -21,7 +28,7 @@ class LiveCatalog:
     """Keeps what the files seen so far say about each table, and from it the table's current schema.
 
     Log versions decide and not the order of arrival, so late and repeated files do no harm. Each batch works out the
-    schemas of only those tables that it has files for, and reads only their buckets of the stored evidence.
+    schemas of only those tables that it has files for, and reads only the stored evidence around those.
     """
 
     def __init__(self, lake_files: DataFrame, lakehouses: DataFrame, folder: str):
@@ -29,8 +36,8 @@ class LiveCatalog:
         self.stream, self.lakehouses, self.folder = lake_files, lakehouses, folder
         evidence = log_evidence(lake_files, lakehouses)
         newest = partial(last_per_key, keys=["table"], order=["batch_id"])
-        bucket = F.pmod(F.xxhash64("table"), F.lit(EVIDENCE_BUCKETS))
-        self.evidence = MergedTable(spark, f"{folder}/evidence", combine_evidence, evidence, bucket)
+        ranges = KeyRanges(_table_key(), EVIDENCE_PER_FILE)
+        self.evidence = MergedTable(spark, f"{folder}/evidence", combine_evidence, evidence, ranges)
         self.schemas = MergedTable(spark, f"{folder}/schemas", newest, _as_of(evidence, 0))
 
     def _refresh(self, files: DataFrame, batch_id: int) -> None:

@@ -6,14 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegralType
 
 from ontoloom.instances.bindings import Entity, Enumeration, Relationship, TableSource
 from ontoloom.instances.entities import property_types, typed_rows
 from ontoloom.operators.tables import column, last_per_key
 from ontoloom.session import concurrently
+from ontoloom.storage.key_ranges import KeyRanges
 from ontoloom.streaming.merged_table import MergedTable, cached, for_each_batch
 
-_SEEN = ["_change", "day_start"]
+IDS_PER_FILE = 500_000
 
 
 class LiveEntity:
@@ -49,8 +51,8 @@ class IntegrityMonitor:
     """Counts per day the ``changes`` of a feed, those with ``null_keys``, and those that break each of the ``rules``.
 
     A rule is a relationship whose target must exist, or an enumeration; its name is that of its counter. A change
-    counts once however late it is repeated. The ids seen so far are a stored table and not streaming state; a repeat
-    has the time of its original, so a batch looks only at the months that it has changes for.
+    counts once however late it is repeated. The ids seen so far are a stored table and not streaming state. It is
+    sorted by id, so where ids rise with time, a batch reads only the newest files and those that its repeats lie in.
     """
 
     def __init__(
@@ -70,14 +72,15 @@ class IntegrityMonitor:
             column(entity.key).isNull().alias("null_keys"),
             *map(column, dict.fromkeys(checked)),
         )
-        spark, month = changes.sparkSession, F.expr("zeroifnull(year(day_start) * 100 + month(day_start))")
-        self.seen = MergedTable(spark, f"{folder}/seen", lambda ids: ids, self.stream.select(_SEEN), month)
+        spark, is_number = changes.sparkSession, isinstance(self.stream.schema["_change"].dataType, IntegralType)
+        ranges = KeyRanges(F.col("_change") if is_number else F.xxhash64("_change"), IDS_PER_FILE)
+        self.seen = MergedTable(spark, f"{folder}/seen", lambda ids: ids, self.stream.select("_change"), ranges)
         self.days = MergedTable(spark, f"{folder}/days", self._totals, self._counters(self.stream.drop("_change")))
 
     def _count(self, changes: DataFrame, batch_id: int) -> None:
         earlier = self.seen.earlier_rows(changes, batch_id)
         with cached(changes.dropDuplicates(["_change"]).join(earlier, "_change", "left_anti")) as new:
-            self.seen.merge(new.select(_SEEN), batch_id)
+            self.seen.merge(new.select("_change"), batch_id)
             self.days.merge(self._counters(new.drop("_change")), batch_id)
 
     def _counters(self, changes: DataFrame) -> DataFrame:

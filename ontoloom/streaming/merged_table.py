@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ontoloom.operators.tables import union_all
 from ontoloom.storage import filesystem
+from ontoloom.storage.key_ranges import KeyRanges
 from ontoloom.storage.versions import VersionedFolder
 
 
@@ -26,8 +27,8 @@ class MergedTable:
     A segment depends only on its batch and on earlier segments. So a batch that is replayed after a stop simply
     writes a newer version of its segment, and no row is lost or counted twice.
 
-    With a ``bucket``, an integer expression with few values, a segment has a folder per value. A batch that looks up
-    its own keys then reads only the buckets that it touches.
+    With ``ranges``, a segment is sorted by a key and cut into files of bounded size. A batch that looks up its own keys
+    then reads only the files that can hold them, however large the table has grown.
     """
 
     def __init__(
@@ -36,40 +37,37 @@ class MergedTable:
         folder: str,
         combine: Callable[[DataFrame], DataFrame],
         like: DataFrame,
-        bucket: Column | None = None,
+        ranges: KeyRanges | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.combine = combine
         self.schema = like.schema
-        self.bucket = bucket
+        self.ranges = ranges
 
     def _segment(self, number: int) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/{number:012d}")
 
-    def _scan(self, segments: list[int], buckets: list[int] | None = None) -> DataFrame:
-        paths = [f"{self._segment(each).current()}/rows" for each in segments]
-        if buckets is not None:
-            wanted = {f"bucket={bucket}" for bucket in buckets}
-            present = ((path, name) for path in paths for name in filesystem.child_names(self.spark, path))
-            paths = [f"{path}/{name}" for path, name in present if name in wanted]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+    def _paths(self, segments: list[int]) -> list[str]:
+        return [self._segment(each).current() for each in segments]
+
+    def _scan(self, segments: list[int]) -> DataFrame:
+        folders = (f"{path}/rows" for path in self._paths(segments))
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. Batches must come in order, and only the latest may be repeated."""
         absorbed = [segment for segment in _segments(batch_id) if segment not in _segments(batch_id + 1)]
         merged = self.combine(union_all(rows, self._scan(absorbed)) if absorbed else rows)
-        writer = merged.write
-        if self.bucket is not None:
-            writer = merged.withColumn("bucket", self.bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
         with self._segment(batch_id + 1).new_version() as path:
-            writer.parquet(f"{path}/rows")
+            if self.ranges:
+                self.ranges.write(merged, path)
+            else:
+                merged.write.parquet(f"{path}/rows")
 
     def earlier_rows(self, near: DataFrame, batch_id: int) -> DataFrame:
-        """What the batches before this one stored in the buckets of the rows ``near``, still once per segment."""
-        segments = _segments(batch_id)
-        touched = near.select(self.bucket).distinct().collect() if segments else []
-        return self._scan(segments, [bucket for (bucket,) in touched])
+        """What earlier batches stored under the keys of the rows ``near``, once per segment, and some of the rest."""
+        return self.ranges.read_near(near, self._paths(_segments(batch_id)), self.schema)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""

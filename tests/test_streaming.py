@@ -6,10 +6,14 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ontoloom.queries import demo_model as demo
 from ontoloom.queries import streams
 from ontoloom.sources.tables import Tables
+from ontoloom.storage.key_ranges import KeyRanges
+from ontoloom.streaming import live_catalog, live_entity
 from ontoloom.streaming.graph_store import GraphStore
 from ontoloom.streaming.live_catalog import LiveCatalog
 from ontoloom.streaming.live_entity import IntegrityMonitor, LiveEntity
@@ -66,7 +70,8 @@ def test_graph_store(spark, data_dir, feed, run_with_a_stop, tmp_path):
     assert_same_rows(store.sizes(), tuples(streams.stream_triple_ingest(spark, data_dir)))
 
 
-def test_live_catalog(spark, data_dir, feed, run_with_a_stop, tmp_path):
+def test_live_catalog(spark, data_dir, feed, run_with_a_stop, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_catalog, "EVIDENCE_PER_FILE", 7)
     files = feed("lake_files")
     catalog = run_with_a_stop(lambda: LiveCatalog(files, Tables(spark, data_dir)["lakehouses"], f"{tmp_path}/store"))
     assert_same_rows(catalog.tables(), tuples(streams.stream_catalog_refresh(spark, data_dir)))
@@ -81,7 +86,8 @@ def test_live_entity(spark, data_dir, feed, run_with_a_stop, tmp_path):
     assert_same_rows(entity.quarantine.read().select("change_id"), keyless)
 
 
-def test_integrity_monitor(spark, data_dir, feed, run_with_a_stop, tmp_path):
+def test_integrity_monitor(spark, data_dir, feed, run_with_a_stop, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_entity, "IDS_PER_FILE", 200)
     changes, tables = feed("subscribers", demo.SUBSCRIBER_FEED_SCHEMA), Tables(spark, data_dir)
     monitor = run_with_a_stop(
         lambda: IntegrityMonitor(demo.SUBSCRIBER, changes, streams.MONITORED_RULES, tables, f"{tmp_path}/store")
@@ -91,3 +97,17 @@ def test_integrity_monitor(spark, data_dir, feed, run_with_a_stop, tmp_path):
 
 def test_a_table_without_batches_is_empty(spark, data_dir, tmp_path):
     assert GraphStore(Tables(spark, data_dir).stream("triples"), str(tmp_path)).sizes().isEmpty()
+
+
+def test_a_lookup_opens_only_the_files_around_its_keys(spark, tmp_path):
+    batches = [spark.range(0, 4_000), spark.range(3_000, 6_000), spark.range(5_900, 7_000)]
+    stored = MergedTable(spark, str(tmp_path), DataFrame.distinct, batches[0], KeyRanges(F.col("id"), 100))
+    for batch_id, rows in enumerate(batches):
+        stored.merge(rows, batch_id)
+    assert len(list(tmp_path.glob("*[23]/*/rows/part-*"))) > 70
+
+    wanted = spark.createDataFrame([(17,), (17,), (5_950,), (9_999,)], "id long")
+    near = stored.earlier_rows(wanted, len(batches))
+    assert len(near.inputFiles()) == 3
+    assert_same_rows(near.join(wanted, "id", "left_semi"), [(17,), (5_950,), (5_950,)])
+    assert not stored.earlier_rows(spark.range(7_000, 9_000), len(batches)).inputFiles()
