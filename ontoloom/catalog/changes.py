@@ -9,6 +9,7 @@ from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.session import concurrently
 from ontoloom.sources import catalog_exports, delta_log
+from ontoloom.sources.lakes import open_lake
 from ontoloom.storage.scratch import materialize
 
 VERSIONS_PER_BLOCK = 10_000
@@ -60,10 +61,11 @@ def catalog_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def export_drift(exports: DataFrame, lakehouses: DataFrame, lake_files: DataFrame) -> DataFrame:
     """:func:`catalog_differences` from each lakehouse's newest usable export to its Delta logs."""
+    lake = open_lake(lake_files, lakehouses)
     usable, harvested = concurrently(
         exports.sparkSession,
         lambda: materialize(catalog_exports.parse_exports(exports).where("error is null"), "exports"),
-        lambda: materialize(delta_log.harvest_columns(lake_files, lakehouses), "catalog"),
+        lambda: materialize(lake.columns_of(lake.tables), "catalog"),
     )
     return catalog_differences(
         catalog_exports.as_catalog(catalog_exports.newest_only(usable)), delta_log.as_catalog(harvested)

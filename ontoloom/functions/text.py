@@ -42,6 +42,11 @@ def collapsed(text: Text) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
+def trimmed_lines(text: Text) -> Column:
+    """The lines of ``text`` that aren't blank, split at Unicode line breaks and trimmed, in linear time."""
+    return F.array_remove(F.transform(F.split(text, r"\R"), trimmed), "")
+
+
 def without_byte_order_mark(text: Text) -> Column:
     return F.regexp_replace(text, "\\A\ufeff", "")
 

@@ -25,7 +25,7 @@ from ontoloom.publishing.rendering import DataSource
 from ontoloom.session import concurrently
 from ontoloom.sinks.catalog_snapshots import write_snapshots
 from ontoloom.sinks.ntriples import write_ntriples
-from ontoloom.sinks.tables import write_csv, write_json_lines, write_sorted_table, write_table
+from ontoloom.sinks.tables import clustered, write_csv, write_json_lines, write_table
 from ontoloom.sinks.text_files import write_text_files
 from ontoloom.sinks.turtle import write_turtle
 from ontoloom.sources.tables import empty_table
@@ -70,7 +70,7 @@ def write_binding_table(model: BoundModel, name: str, folder: str) -> DataFrame:
     else:
         rows = model.bound_entities if name == "entities" else model.relationships
     columns = ["ontology_id", *BINDING_TABLES[name]]
-    return write_sorted_table(rows.select(columns), f"{folder}/{name}", *columns[:2])
+    return write_table(clustered(rows.select(columns), *columns[:2]), f"{folder}/{name}")
 
 
 def read_binding_table(spark: SparkSession, output: str, name: str) -> DataFrame:
@@ -113,12 +113,15 @@ class Conversion:
         """Every request with its item ``name`` and, if it is invalid, its ``refusal``."""
         return _with_refusal(self.source.headers)
 
+    @stage
+    def valid_requests(self) -> DataFrame:
+        return _with_refusal(self.source.requests).where("refusal is null")
+
     @stage
     def model(self) -> BoundModel:
         """The bound model of the valid requests."""
-        valid = _with_refusal(self.source.requests).where("refusal is null")
         catalog = empty_table(self.spark, "catalog_columns") if self.catalog is None else self.catalog
-        return BoundModel(self.source, catalog, as_requested(valid))
+        return BoundModel(self.source, catalog, as_requested(self.valid_requests))
 
     @stored_stage
     def skips(self) -> DataFrame:

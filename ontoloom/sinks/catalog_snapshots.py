@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoloom.functions.text import folded
+from ontoloom.operators.joins import skew_join
 from ontoloom.sinks.json_documents import read_documents, write_documents
 from ontoloom.sources.catalog_exports import parse_snapshots, stated_identities
 
@@ -39,22 +40,25 @@ def restricted(catalog: DataFrame, schemas: Sequence[str] = (), tables: Sequence
     return catalog
 
 
-def write_snapshots(catalog: DataFrame, path: str, lakehouses: DataFrame | None = None) -> None:
-    """Write each lakehouse's tables, in order of schema and name, to the folder ``lakehouse_id=ID``.
+def write_snapshots(
+    catalog: DataFrame, path: str, lakehouses: DataFrame | None = None, owner: str = "lakehouse_id"
+) -> None:
+    """Write each ``owner``'s tables, all of one lakehouse, in order of schema and name to the folder ``OWNER=ID``.
 
     A snapshot is one JSON document of any size. It also says whatever ``lakehouses`` knows about its lakehouse.
     """
+    snapshot = list(dict.fromkeys([owner, "lakehouse_id"]))
     tables = (
-        catalog.groupBy("lakehouse_id", "table_schema", "table_name")
+        catalog.groupBy(owner, "table_schema", "table_name")
         .agg(F.expr(_COLUMNS).alias("columns"))
-        .selectExpr("lakehouse_id", "struct(table_schema, table_name) as place", f"to_json({_TABLE}) as json")
+        .selectExpr(owner, "struct(table_schema, table_name) as place", f"to_json({_TABLE}) as json")
     )
-    described = catalog.select("lakehouse_id").distinct()
+    described = catalog.select(snapshot).distinct()
     if lakehouses is not None:
-        described = described.join(lakehouses, "lakehouse_id", "left")
+        described = skew_join(described, lakehouses, "lakehouse_id", "left")
     identity = ", ".join(member for name, member in _LAKEHOUSE.items() if name in described.columns)
-    heads = described.selectExpr("lakehouse_id", f"to_json(struct(struct({identity}) as lakehouse)) as json")
-    write_documents(heads, tables, "lakehouse_id", ["tables"], path)
+    heads = described.selectExpr(owner, f"to_json(struct(struct({identity}) as lakehouse)) as json")
+    write_documents(heads, tables, owner, ["tables"], path)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -14,12 +14,12 @@ def write_table(rows: DataFrame, path: str, *partitioned_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(column, rows.columns))
 
 
-def write_sorted_table(rows: DataFrame, path: str, *keys: str) -> DataFrame:
-    """:func:`write_table` in ranges of ``keys``, so that a filter on the first key reads only a few row groups.
+def clustered(rows: DataFrame, key: str, *then_by: str) -> DataFrame:
+    """``rows`` with each ``key`` together and sorted, so that once written, a filter on it reads few row groups.
 
     Unlike a folder per value, this neither leaves small values in tiny files nor a large one in a single file.
     """
-    return write_table(rows.repartitionByRange(*keys).sortWithinPartitions(*keys), path)
+    return rows.hint("rebalance", key).sortWithinPartitions(key, *then_by)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

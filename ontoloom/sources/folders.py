@@ -4,11 +4,16 @@ Spark's file sources hide names that start with a dot or an underscore, such as
 So folders are listed here level by level, with each level and finally the reading spread over the cluster.
 """
 
+from collections.abc import Callable, Iterable
+
+from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import expand_rows, union_all
+from ontoloom.sources import catalog_exports
 from ontoloom.storage.filesystem import as_uri
 from ontoloom.storage.scratch import materialize
 
@@ -31,21 +36,20 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
     return union_all(*levels)
 
 
-def read_folder(spark: SparkSession, folder: str, owner: str) -> DataFrame:
-    """The files ``FOLDER/ID/PATH``: the number ``ID`` in column ``owner``, ``file_path``, ``body``, ``modified_at``.
-
-    The binary ``body`` is null for a file that can't be read.
-    """
+def _read_files(
+    spark: SparkSession, folder: str, owner: str, read: Callable[[str, NativeFile], Iterable[tuple]], columns: list[str]
+) -> DataFrame:
+    """The rows of ``columns`` that ``read`` makes of each file. Where a file can't be read on, one of nulls follows."""
     uri = as_uri(spark, folder)
 
     def read_each(files):
         storage, root = FileSystem.from_uri(uri)
         for *described, path in files:
             try:
-                body = storage.open_input_file(f"{root}/{path}").readall()
-            except OSError:
-                body = None
-            yield *described, body
+                with storage.open_input_file(f"{root}/{path}") as file:
+                    yield from ((*described, *row) for row in read(path, file))
+            except (OSError, UnicodeError):
+                yield *described, *(None for _ in columns)
 
     files = _list_files(spark, uri).selectExpr(
         f"try_cast(substring_index(path, '/', 1) as long) as {owner}",
@@ -55,7 +59,16 @@ def read_folder(spark: SparkSession, folder: str, owner: str) -> DataFrame:
     )
     owned = files.where(f"{owner} is not null and path != file_path")
     spread = owned.repartition(spark.sparkContext.defaultParallelism)
-    return expand_rows(spread, read_each, f"{owner} long, file_path string, modified_at timestamp_ntz, body binary")
+    schema = ", ".join([f"{owner} long", "file_path string", "modified_at timestamp_ntz", *columns])
+    return expand_rows(spread, read_each, schema)
+
+
+def read_folder(spark: SparkSession, folder: str, owner: str) -> DataFrame:
+    """The files ``FOLDER/ID/PATH``: the number ``ID`` in column ``owner``, ``file_path``, ``body``, ``modified_at``.
+
+    The binary ``body`` is null for a file that can't be read.
+    """
+    return _read_files(spark, folder, owner, lambda _, file: [(file.readall(),)], ["body binary"])
 
 
 def _text_files(spark: SparkSession, folder: str, owner: str) -> DataFrame:
@@ -69,12 +82,37 @@ def read_ontology_files(spark: SparkSession, folder: str) -> DataFrame:
     return _text_files(spark, folder, "lakehouse_id").withColumn("file_id", F.xxhash64("lakehouse_id", "file_path"))
 
 
-def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``catalog_files``, from the files in ``FOLDER/LAKEHOUSE_ID/``, dated by their last change."""
-    files = _text_files(spark, folder, "lakehouse_id").withColumnRenamed("modified_at", "exported_at")
-    return files.withColumn("export_id", F.xxhash64("lakehouse_id", "file_path"))
+def read_catalog_files(spark: SparkSession, folder: str, block_chars: int = catalog_exports.BLOCK_CHARS) -> DataFrame:
+    """The table ``catalog_files``, from the files in ``FOLDER/LAKEHOUSE_ID/``, dated by their last change.
+
+    A CSV export is streamed, and gives a row for each block of its records, with the number of ``records_before`` it.
+    So it may be of any size, and is parsed all over the cluster. A file that can't be read as UTF-8 to its end gives
+    only one row, with a null ``body``.
+    """
+
+    def read(path: str, file: NativeFile) -> Iterable[tuple[int, str]]:
+        if path.lower().endswith(".csv"):
+            return catalog_exports.record_blocks(file, block_chars)
+        return [(0, file.readall().decode())]
+
+    found = _read_files(spark, folder, "lakehouse_id", read, ["records_before long", "body string"])
+    dated = found.withColumnRenamed("modified_at", "exported_at")
+    blocks = materialize(dated.withColumn("export_id", F.xxhash64("lakehouse_id", "file_path")), "files")
+    unreadable = blocks.where("records_before is null")
+    return union_all(skew_join(blocks, unreadable, "export_id", "left_anti"), unreadable.fillna({"records_before": 0}))
 
 
 def read_definition_files(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``definition_files``, from the files in ``FOLDER/DEFINITION_ID/``."""
     return _text_files(spark, folder, "definition_id").drop("modified_at")
+
+
+def read_definition_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The folders ``ROOT/WORKSPACE_ID/NAME/`` and their files. A folder's ``definition_id`` is a hash of its path."""
+    name = F.substring_index("file_path", "/", 1)
+    files = _text_files(spark, root, "workspace_id").where(F.col("file_path") != name)
+    placed = files.withColumn("definition_id", F.xxhash64("workspace_id", name))
+    return (
+        placed.groupBy("definition_id", "workspace_id").agg(F.max("modified_at").alias("saved_at")),
+        placed.selectExpr("definition_id", "substr(file_path, instr(file_path, '/') + 1) as file_path", "body"),
+    )

@@ -6,7 +6,9 @@ from pathlib import PurePosixPath
 
 from ontoloom.ontology.options import policy_switches
 from ontoloom.publishing.rendering import lakehouse_identities
-from ontoloom.sources.rdf_terms import TRIPLE_COLUMNS
+from ontoloom.sources.jsonld import read_jsonld
+from ontoloom.sources.rdf_terms import TRIPLE_COLUMNS, Document
+from ontoloom.sources.rdfxml import read_rdfxml
 from ontoloom.sources.turtle import read_turtle
 from tests.brute_force.binding import Binding
 from tests.brute_force.catalogs import catalog_rows
@@ -31,9 +33,12 @@ FLEET = f"PREFIX : <{NAMESPACE}> PREFIX owl: <owl:> PREFIX rdfs: <rdfs:>{STATEME
 FLEET_COLUMNS = [("depots", "Depot Id", "int"), ("vans", "Plate", "varchar(8)"), ("vans", "Home Id", "bigint")]
 LAKEHOUSE = dict(lakehouse_id=1, workspace_id=9, lakehouse_name="Yard", schema_enabled=False)
 
+TURTLE_READERS = {".ttl": read_turtle, ".nt": read_turtle}
+ALL_READERS = TURTLE_READERS | {".rdf": read_rdfxml, ".owl": read_rdfxml, ".jsonld": read_jsonld}
 
-def _triples(text: str) -> list[dict]:
-    return [dict(zip(TRIPLE_COLUMNS, triple), ontology_id=1) for triple in read_turtle(text).triples]
+
+def _triples(document: Document) -> list[dict]:
+    return [dict(zip(TRIPLE_COLUMNS, triple), ontology_id=1) for triple in document.triples]
 
 
 def fleet_tables(spark, **options) -> list:
@@ -43,7 +48,7 @@ def fleet_tables(spark, **options) -> list:
     ]
     return [
         table(spark, "ontologies", [request(1, lakehouse_id=1, **options), request(2, fuzzy_columns=True)]),
-        table(spark, "triples", _triples(FLEET)),
+        table(spark, "triples", _triples(read_turtle(FLEET))),
         table(spark, "catalog_columns", columns),
     ]
 
@@ -62,17 +67,24 @@ def sample_models(data_dir: str) -> list[Binding]:
     ]
 
 
-def file_models(data_dir: str, catalog_of: dict, policy: str) -> Iterator[tuple[dict, Binding | None]]:
-    """Each Turtle and N-Triples file with its model, unless it is broken or its lakehouse has no catalog."""
+def file_models(
+    data_dir: str, catalog_of: dict | None, policy: str, readers: dict = TURTLE_READERS, **options
+) -> Iterator[tuple[dict, Binding | None]]:
+    """Each file for one of the ``readers`` with its model, unless it is broken or its lakehouse has no catalog.
+
+    Without ``catalog_of``, the files are bound without one.
+    """
     for file in read_rows(data_dir, "ontology_files"):
-        if file["file_path"].lower().endswith((".ttl", ".nt")):
+        path = PurePosixPath(file["file_path"])
+        if read := readers.get(path.suffix.lower()):
+            catalog, model = {} if catalog_of is None else catalog_of.get(file["lakehouse_id"]), None
             try:
-                namespace, triples = read_turtle(file["body"]).default_namespace, _triples(file["body"])
+                document = read(file["body"])
             except ValueError:
-                triples = None
-            model = None
-            if triples is not None and (catalog := catalog_of.get(file["lakehouse_id"])) is not None:
-                asked = request(1, lakehouse_id=1, vocab_ns=namespace, **policy_switches(policy))
-                model = Binding(asked, triples, catalog_rows(catalog))
-                model.name = identifier(model.label or PurePosixPath(file["file_path"]).stem, "Ontology")
+                document = None
+            if document is not None and catalog is not None:
+                asked = request(1, vocab_ns=document.default_namespace, **policy_switches(policy), **options)
+                asked["lakehouse_id"] = None if catalog_of is None else 1
+                model = Binding(asked, _triples(document), catalog_rows(catalog))
+                model.name = identifier(model.label or path.stem, "Ontology")
             yield file, model

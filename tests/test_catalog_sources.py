@@ -3,6 +3,7 @@
 import io
 import json
 import random
+import tracemalloc
 from datetime import datetime
 from unittest.mock import Mock
 
@@ -15,7 +16,8 @@ from ontoloom.catalog import changes
 from ontoloom.plans.harvest import current_columns, export_snapshots, harvest
 from ontoloom.queries import catalogs, files, streams
 from ontoloom.sinks.catalog_snapshots import restricted
-from ontoloom.sources.catalog_exports import parse_snapshots
+from ontoloom.sources.catalog_exports import parse_column_lists, parse_snapshots, record_blocks
+from ontoloom.sources.folders import read_catalog_files
 from ontoloom.sources.lake_storage import list_tables, read_log
 from ontoloom.sources.tables import Tables
 from tests.brute_force import catalogs as brute_force
@@ -259,3 +261,39 @@ def test_schema_history_does_not_depend_on_how_a_log_is_cut_into_blocks(spark, d
     whole = tuples(catalogs.schema_history(spark, data_dir))
     monkeypatch.setattr(changes, "VERSIONS_PER_BLOCK", 2)
     assert_same_rows(catalogs.schema_history(spark, data_dir), whole)
+
+
+@pytest.mark.parametrize("block_chars", [1, 50])
+def test_csv_exports_on_storage_give_the_same_rows_however_they_are_cut(spark, tmp_path, block_chars):
+    chance, parts = random.Random(block_chars), ["t", "é𠮷", "int", ",", ",", '"', '""', "\n", "\r\n", "\r", "\ufeff"]
+    noise = ["table_name,column_name,data_type\n" + "".join(chance.choices(parts, k=200)) for _ in range(60)]
+    bodies = {f"{number}.CSV": body for number, body in enumerate(_COLUMN_LISTS + noise)}
+    (tmp_path / "1").mkdir()
+    for name, body in bodies.items():
+        (tmp_path / "1" / name).write_bytes(body.encode())
+    # Deliberately corrupted, far behind its first blocks.
+    (tmp_path / "1/latin.csv").write_bytes(b"table_name,column_name" + b"\nt,a" * 5_000 + b"\xe9")
+
+    rows = parse_column_lists(read_catalog_files(spark, str(tmp_path), block_chars), "file_path")
+    found = rows.selectExpr(
+        "file_path", "row_no", "table_schema", "table_name", "ordinal", "column_name", "data_type", "error is not null"
+    )
+    bodies["latin.csv"] = ""
+    assert_same_rows(found, [(name, *row) for name in bodies for row in brute_force.csv_rows({"body": bodies[name]})])
+
+
+def test_a_large_csv_export_is_never_held_whole(spark, tmp_path):
+    (tmp_path / "1").mkdir()
+    export, count = tmp_path / "1/columns.csv", 100_000
+    records = (b't%d,"%070d\r\n"' % (n % 999, n) for n in range(count))
+    export.write_bytes(b"\r\n".join([b"table_name,column_name", *records]))
+    tracemalloc.start()
+    with export.open("rb") as file:
+        assert sum(1 for _ in record_blocks(file)) > 500
+    _, most_held = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most_held < export.stat().st_size / 20
+
+    rows = parse_column_lists(read_catalog_files(spark, str(tmp_path)), "export_id")
+    expected = [(n + 1, f"t{n % 999}", n // 999 + 1, f"{n:070d}\r\n") for n in range(count)]
+    assert_same_rows(rows.select("row_no", "table_name", "ordinal", "column_name"), expected)
