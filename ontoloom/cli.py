@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from ontoloom.ontology.options import POLICIES, BindOptions
 from ontoloom.plans import convert, convert_files, deploy, harvest, republish
-from ontoloom.publishing.rendering import LAKE_SOURCE, DataSource
+from ontoloom.publishing.rendering import LAKE_SOURCE, DataSource, lakehouse_identities
 from ontoloom.publishing.store import ItemStore, Workspaces
 from ontoloom.queries import all_queries
 from ontoloom.queries.conversions import identities, model_tables
 from ontoloom.session import build_session
 from ontoloom.sources import catalog_exports, folders
-from ontoloom.sources.tables import Tables
+from ontoloom.sources.tables import Tables, empty_table
 
 _SUCCESSES = ("created", "updated", "superseded", "restored")
 
@@ -63,14 +63,22 @@ def _outputs(args: argparse.Namespace, tables: Tables | None) -> convert.Outputs
     )
 
 
-def _builds(tables: Tables, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    if args.builds is None:
-        return tables["definitions"].where("stage = 'build'"), tables["definition_files"]
-    wishes = ("name", "description", "folder", "folder_id", "create_folder", "update_existing", "force")
-    return deploy.read_builds(tables.spark, args.builds, **{name: getattr(args, name) for name in wishes})
+def _builds(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    wishes = deploy.Wishes(**{wish.name: getattr(args, wish.name) for wish in fields(deploy.Wishes)})
+    if args.builds:
+        return deploy.read_builds(spark, args.builds, wishes)
+    if args.plain:
+        return deploy.read_plain_builds(spark, args.plain, wishes)
+    if args.tables is None:
+        raise SystemExit("say where the builds are: TABLES, --builds or --plain")
+    tables = Tables(spark, args.tables)
+    return tables["definitions"].where("stage = 'build'"), tables["definition_files"]
 
 
-def _live(tables: Tables) -> Workspaces:
+def _live(spark: SparkSession, args: argparse.Namespace) -> Workspaces:
+    if args.tables is None:
+        return Workspaces.empty(spark)
+    tables = Tables(spark, args.tables)
     return Workspaces(
         tables["definitions"].where("stage = 'live'"), tables["definition_files"], tables["workspace_folders"]
     )
@@ -87,7 +95,9 @@ def _convert_files(spark: SparkSession, args: argparse.Namespace) -> int:
     given = {option.name: getattr(args, option.name) for option in fields(BindOptions)}
     options = BindOptions(**given | dict.fromkeys(POLICIES[args.policy], True))
     outputs = _outputs(args, Tables(spark, args.tables) if args.tables else None)
-    job, against, stated = convert_files.convert_unchecked, [], None
+    files = folders.read_ontology_files(spark, args.ontologies)
+    job, against = convert_files.convert_unchecked, []
+    stated = files.select("lakehouse_id").distinct() if args.identity else None
     if args.exports:
         job, against = convert_files.convert_with_exports, [folders.read_catalog_files(spark, args.exports)]
         stated = catalog_exports.newest_identities(*against)
@@ -96,9 +106,9 @@ def _convert_files(spark: SparkSession, args: argparse.Namespace) -> int:
         job, against = convert_files.convert_with_catalog, [catalog]
     elif args.storage:
         job, against = convert_files.convert_with_storage, [spark.read.parquet(args.storage[0]), args.storage[1]]
+        stated = lakehouse_identities(against[0], empty_table(spark, "workspaces"))
     if outputs.identities is None and stated is not None:
         outputs = replace(outputs, identities=convert_files.deployable_identities(stated, _pairs(args.identity)))
-    files = folders.read_ontology_files(spark, args.ontologies)
     return _worst_exit_code(job(files, *against, options, args.output, outputs))
 
 
@@ -119,27 +129,34 @@ def _harvest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _dry_run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write the publish request of each acceptable build, and publish nothing."""
-    parts = deploy.dry_run(*_builds(Tables(spark, args.tables), args), args.output)
+    builds = _builds(spark, args)
+    previews = deploy.preview(*builds, ItemStore(spark, args.store), _live(spark, args)) if args.store else None
+    parts = deploy.dry_run(*builds, args.output, previews)
     print(f"requests: {parts.select('build_id').distinct().count()}")
+    if previews is not None:
+        _tally(previews, "action")
+        for build in previews.where("entities_removed > 0").toLocalIterator():
+            more = f" and {build.removed_more} more" if build.removed_more else ""
+            print(f"build {build.build_id} would remove {build.removed_preview}{more}")
     return convert.EXIT_OK
 
 
 def _deploy(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the waiting builds to a store."""
-    tables = Tables(spark, args.tables)
-    return _publication_exit_code(deploy.deploy(*_builds(tables, args), _live(tables), ItemStore(spark, args.store)))
+    store = ItemStore(spark, args.store)
+    return _publication_exit_code(deploy.deploy(*_builds(spark, args), _live(spark, args), store))
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> int:
     """Convert the ontologies and publish those without unresolved bindings to a store."""
     tables = Tables(spark, args.tables)
-    inputs = *model_tables(tables), identities(tables), _source(args), _live(tables)
+    inputs = *model_tables(tables), identities(tables), _source(args), _live(spark, args)
     return _publication_exit_code(deploy.convert_and_publish(*inputs, ItemStore(spark, args.store)))
 
 
 def _promote(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish definitions again as new items, with the names, descriptions and folder ids in the table REQUESTS."""
-    live, requests = _live(Tables(spark, args.tables)), spark.read.parquet(args.requests)
+    live, requests = _live(spark, args), spark.read.parquet(args.requests)
     return _publication_exit_code(republish.promote(requests, live.files, live, ItemStore(spark, args.store)))
 
 
@@ -175,7 +192,8 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path in paths:
-            added.add_argument(path, metavar=path.upper())
+            bare = path.strip("[]")
+            added.add_argument(bare, metavar=bare.upper(), nargs=None if bare == path else "?")
         return added
 
     from_tables = command("convert", _convert, "tables", "output")
@@ -185,7 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--snapshots", help="check against the output of a harvest")
     catalog.add_argument("--storage", nargs=2, metavar=("LAKEHOUSES", "STORAGE"), help="check against Delta logs")
     from_files.add_argument("--tables", help="take the lakehouses and workspaces from here and not from snapshots")
-    from_files.add_argument("--identity", action="append", default=[], metavar="PART=VALUE", help="overrides snapshots")
+    parts = f"part of the lakehouse's identity: {', '.join(catalog_exports.IDENTITY_MEMBERS)}"
+    from_files.add_argument("--identity", action="append", default=[], metavar="PART=VALUE", help=parts)
     _add_bind_options(from_files)
     for converting in (from_tables, from_files):
         converting.add_argument("--only", choices=("bindings", "schema"), help="write just one of the two")
@@ -199,11 +218,14 @@ def _parser() -> argparse.ArgumentParser:
     harvesting.add_argument("--tables", nargs="+", default=(), metavar="NAME", help="list others without columns")
 
     previewing, deploying = (
-        command("dry-run", _dry_run, "tables", "output"), command("deploy", _deploy, "tables", "store")
+        command("dry-run", _dry_run, "[tables]", "output"), command("deploy", _deploy, "[tables]", "store")
     )
+    previewing.add_argument("--store", help="also tell what each build would create, replace or remove in this store")
     for publishing in (previewing, deploying):
-        built = publishing.add_argument_group("to take the builds from a conversion's output instead of TABLES")
-        built.add_argument("--builds", help="that output")
+        built = publishing.add_argument_group("to take the builds from elsewhere than TABLES")
+        origin = built.add_mutually_exclusive_group()
+        origin.add_argument("--builds", help="a conversion's output")
+        origin.add_argument("--plain", help="definition folders without a report, as PLAIN/WORKSPACE_ID/ANY_NAME/")
         built.add_argument("--name", help="the name to publish under")
         built.add_argument("--description", help="the description of the items")
         built.add_argument("--folder", help="the path of the workspace folder to put the items in")

@@ -1,20 +1,24 @@
 """Publication: builds, or freshly converted ontologies, become new items or replace existing ones."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoloom.binding.diagnostics import unresolved_counts
+from ontoloom.functions.text import non_empty
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.tables import with_defaults
+from ontoloom.operators.tables import union_all, with_defaults
 from ontoloom.plans.convert import Conversion
 from ontoloom.publishing import envelopes, folders
 from ontoloom.publishing.carryover import PAIR, carried_tags, with_carried_tags
-from ontoloom.publishing.changes import entity_changes
-from ontoloom.publishing.gate import with_verdict
+from ontoloom.publishing.changes import entity_changes, file_changes, preview_updates
+from ontoloom.publishing.gate import files_among, self_descriptions, with_verdict
 from ontoloom.publishing.rendering import DataSource, render_files
-from ontoloom.publishing.store import Deployment, ItemStore, Workspaces
+from ontoloom.publishing.store import Deployment, Holdings, ItemStore, Workspaces
 from ontoloom.session import concurrently
-from ontoloom.sources.folders import read_definition_files
+from ontoloom.sinks.tables import write_json_lines
+from ontoloom.sources.folders import read_definition_files, read_definition_folders
 from ontoloom.storage.scratch import materialize
 from ontoloom.storage.versions import VersionedFolder
 
@@ -23,6 +27,39 @@ NAME = ["workspace_id", "display_name"]
 
 _ITEM = "struct(definition_id, folder_id, description)"
 _PUBLISHED = "outcome in ('created', 'updated')"
+_VERDICT = "substring_index(refusal, ':', 1)"
+# The subfolder in which a plain folder may keep its definition, apart from other files.
+_DEFINITION_FOLDER = "definition/"
+
+
+@dataclass(frozen=True, kw_only=True)
+class Wishes:
+    """How to publish all builds of a job: under another ``name``, and in a workspace folder by its path or its id."""
+
+    name: str | None = None
+    description: str | None = None
+    folder: str | None = None
+    folder_id: int | None = None
+    create_folder: bool = False
+    update_existing: bool = False
+    force: bool = False
+
+    def __post_init__(self):
+        if self.folder is not None and self.folder_id is not None:
+            raise ValueError("choose the folder either by its path or by its id")
+
+    def applied(self, builds: DataFrame) -> DataFrame:
+        """``builds`` with the wishes as the columns that a deployment reads."""
+        columns = {
+            "name": F.lit(self.name or None).cast("string"),
+            "description": F.lit(self.description).cast("string"),
+            "wanted_folder_id": F.lit(self.folder_id).cast("long"),
+            "folder_spec": F.lit(self.folder).cast("string"),
+            "create_folder": F.lit(self.create_folder),
+            "update_existing": F.lit(self.update_existing),
+            "forced": F.lit(self.force),
+        }
+        return with_defaults(builds.withColumns(columns), saved_at="timestamp_ntz")
 
 
 def new_item_id() -> Column:
@@ -51,9 +88,15 @@ def _with_outcome(builds: DataFrame, turn: Column) -> DataFrame:
     return materialize(decided, "outcomes")
 
 
+def _replaced_files(builds: DataFrame, held: Holdings) -> DataFrame:
+    """The files of the items that the ``builds`` take the place of."""
+    return held.files_of(builds.selectExpr("live_id as definition_id"))
+
+
 def _publish(builds: DataFrame, files: DataFrame, new_folders: DataFrame, deployment: Deployment) -> DataFrame:
     """Put the ``builds`` into the store, each in place of its ``live_id`` if it has one. Returns the carried tags."""
-    carried = carried_tags(builds.where("live_id is not null").select(PAIR), files, deployment.before.files)
+    updates = builds.where("live_id is not null").select(PAIR)
+    carried = carried_tags(updates, files, _replaced_files(updates, deployment.before))
     items = builds.withColumn("definition_id", F.coalesce("live_id", new_item_id()))
     own_files = files.withColumnRenamed("definition_id", "build_id").transform(
         skew_join, items.select(*PAIR, "definition_id", "display_name"), "build_id"
@@ -63,7 +106,7 @@ def _publish(builds: DataFrame, files: DataFrame, new_folders: DataFrame, deploy
     return carried
 
 
-def _judge_builds(builds: DataFrame, files: DataFrame, live: Workspaces) -> DataFrame:
+def _judge_builds(builds: DataFrame, files: DataFrame, live: Holdings) -> DataFrame:
     """Each build with its ``obstacle``, the item it would replace, and the folder it would end up in."""
     described = with_defaults(builds.drop("folder_id"), description="string")
     gated, resolved = concurrently(
@@ -107,38 +150,47 @@ def _judge_builds(builds: DataFrame, files: DataFrame, live: Workspaces) -> Data
     )
 
 
-def read_builds(
-    spark: SparkSession,
-    output: str,
-    *,
-    name: str | None = None,
-    description: str | None = None,
-    folder: str | None = None,
-    folder_id: int | None = None,
-    create_folder: bool = False,
-    update_existing: bool = False,
-    force: bool = False,
-) -> tuple[DataFrame, DataFrame]:
+def read_builds(spark: SparkSession, output: str, wishes: Wishes = Wishes()) -> tuple[DataFrame, DataFrame]:
     """The builds of the last conversion into ``output``, and their files as they are now, edits included.
 
-    They may be given another ``name`` and a ``description``, and a workspace folder by its path or by its id. If that
-    conversion wrote no definitions, this raises ``FileNotFoundError`` rather than offer older ones.
+    If that conversion wrote no definitions, this raises ``FileNotFoundError`` rather than offer older ones.
     """
-    if folder is not None and folder_id is not None:
-        raise ValueError("choose the folder either by its path or by its id")
     version = VersionedFolder(spark, output).current_with("builds")
-    wishes = {
-        "display_name": F.lit(name) if name else F.col("display_name"),
-        "description": F.lit(description).cast("string"),
-        "wanted_folder_id": F.lit(folder_id).cast("long"),
-        "folder_spec": F.lit(folder).cast("string"),
-        "create_folder": F.lit(create_folder),
-        "update_existing": F.lit(update_existing),
-        "forced": F.lit(force),
-        "saved_at": F.lit(None).cast("timestamp_ntz"),
-    }
-    builds = spark.read.parquet(f"{version}/builds").drop("file_count", "byte_count").withColumns(wishes)
-    return builds, read_definition_files(spark, f"{version}/definitions")
+    builds = wishes.applied(spark.read.parquet(f"{version}/builds").drop("file_count", "byte_count"))
+    named = builds.withColumn("display_name", F.coalesce("name", "display_name")).drop("name")
+    return named, read_definition_files(spark, f"{version}/definitions")
+
+
+def plain_builds(requests: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Folders that no conversion has reported on, such as hand-made ones, as builds with their files.
+
+    A request has a folder's ``definition_id``, its ``workspace_id`` and the options of a build. Unless it has a
+    ``name``, the folder's ``.platform`` file gives that. Of a folder with ``definition/model.tmdl``, only that
+    subfolder is published.
+    """
+    nested = files.where(F.col("file_path") == f"{_DEFINITION_FOLDER}model.tmdl")
+    prefixes = requests.select("definition_id").join(
+        nested.select("definition_id", F.lit(_DEFINITION_FOLDER).alias("prefix")).distinct(), "definition_id", "left"
+    )
+    own = (
+        skew_join(files, prefixes.fillna(""), "definition_id")
+        .where("startswith(file_path, prefix)")
+        .withColumn("file_path", F.expr("substr(file_path, length(prefix) + 1)"))
+    )
+    own = materialize(own.drop("prefix"), "folder-files")
+    unreported = requests.drop("report_unresolved", "report_sha256")
+    builds = (
+        with_defaults(unreported, name="string", lakehouse_id="long", report_unresolved="int", report_sha256="string")
+        .join(self_descriptions(own), "definition_id", "left")
+        .withColumn("display_name", F.coalesce(non_empty("name"), "own_name"))
+    )
+    return materialize(builds.drop("name", "own_name", "has_model"), "builds"), own
+
+
+def read_plain_builds(spark: SparkSession, root: str, wishes: Wishes = Wishes()) -> tuple[DataFrame, DataFrame]:
+    """:func:`plain_builds` for the folders ``ROOT/WORKSPACE_ID/ANY_NAME``, each dated by its newest file."""
+    found, files = read_definition_folders(spark, root)
+    return plain_builds(wishes.applied(found), files)
 
 
 def deploy(builds: DataFrame, files: DataFrame, live: Workspaces, store: ItemStore) -> DataFrame:
@@ -146,7 +198,9 @@ def deploy(builds: DataFrame, files: DataFrame, live: Workspaces, store: ItemSto
 
     All are judged, before anything is written, against what the store holds and those of the ``live`` items that it
     doesn't. An updated item keeps its id and the tags of the objects that it still has; its old files are backed up.
+    The files of other stored items aren't read.
     """
+    files = materialize(files_among(files, builds), "build-files")
     deployment = Deployment(store, live, builds, files)
     decided = _with_outcome(_judge_builds(builds, files, deployment.before), F.struct("saved_at", "build_id"))
     published = decided.where(_PUBLISHED)
@@ -161,16 +215,71 @@ def deploy(builds: DataFrame, files: DataFrame, live: Workspaces, store: ItemSto
     )
 
 
-def dry_run(builds: DataFrame, files: DataFrame, output: str) -> DataFrame:
-    """Write the publish request of each build that passes the gate to a new version of ``output``; return its parts."""
+def deploy_folders(requests: DataFrame, files: DataFrame, live: Workspaces, store: ItemStore) -> DataFrame:
+    """:func:`deploy` for :func:`plain_builds`. A folder's outcome may also be ``no_definition`` or ``no_name``.
+
+    Returns each one's ``name`` too and, if it was published, the ``file_count`` and ``sha256`` of what was stored.
+    """
+    builds, own_files = plain_builds(requests, files)
+    outcomes = deploy(builds, own_files, live, store)
+    item_id = F.when(F.expr(_PUBLISHED), F.coalesce("target_id", new_item_id()))
+    return (
+        outcomes.join(builds.selectExpr("definition_id as build_id", *NAME), "build_id")
+        .withColumn("definition_id", item_id)
+        .transform(skew_join, store.read().items.drop(*NAME), "definition_id", "left")
+        .selectExpr(
+            "build_id",
+            "display_name as name",
+            f"if({_VERDICT} in ('no_definition', 'no_name'), {_VERDICT}, outcome) as outcome",
+            "target_id",
+            "tags_kept",
+            "file_count",
+            "sha256",
+        )
+    )
+
+
+def preview(builds: DataFrame, files: DataFrame, store: ItemStore, live: Workspaces | None = None) -> DataFrame:
+    """What publishing each of the ``builds`` alone would do to the store, which is left as it is.
+
+    The ``action`` is ``create``, ``update``, or why :func:`deploy` would hold the build back. For the first two, the
+    files that would be added, removed and changed are counted, and the model is measured before and after. Only the
+    items that would be replaced are read. ``live`` items count where the store doesn't know them yet.
+    """
+    held = store.laid_over(live or Workspaces.empty(store.spark), store.deployments())
+    files = materialize(files_among(files, builds), "build-files")
+    judged = materialize(_judge_builds(builds, files, held), "judged-builds")
+    possible = judged.where("obstacle is null")
+    pairs, names = possible.select(PAIR), possible.selectExpr("build_id as definition_id", "display_name", "live_id")
+    named = materialize(envelopes.with_display_name(skew_join(files, names, "definition_id")), "named-files")
+    new, old = named.select(files.columns), _replaced_files(pairs, held)
+
+    created = named.where("live_id is null").selectExpr("definition_id as build_id", "file_path", "'added' as change")
+    changed = union_all(file_changes(pairs.dropna(), new, old), created.distinct())
+    counts = (F.count_if(F.col("change") == kind).alias(f"files_{kind}") for kind in ("added", "removed", "changed"))
+    previews = (
+        judged.selectExpr("build_id", f"coalesce({_VERDICT}, obstacle, nvl2(live_id, 'update', 'create')) as action")
+        .join(changed.groupBy("build_id").agg(*counts), "build_id", "left")
+        .join(preview_updates(pairs, new, old).drop("live_id"), "build_id", "left")
+    )
+    return materialize(previews, "previews")
+
+
+def dry_run(builds: DataFrame, files: DataFrame, output: str, previews: DataFrame | None = None) -> DataFrame:
+    """Write the publish request of each build that passes the gate to a new version of ``output``; return its parts.
+
+    The result of a :func:`preview` is kept next to the requests, as JSON lines in ``previews``.
+    """
     accepted = materialize(with_verdict(builds, files).where("verdict = 'ok'"), "accepted-builds")
     parts = materialize(envelopes.request_parts(accepted, files), "request-parts")
     with VersionedFolder(builds.sparkSession, output).new_version() as folder:
         envelopes.write_envelopes(parts, f"{folder}/envelopes")
+        if previews is not None:
+            write_json_lines(previews, f"{folder}/previews")
     return parts
 
 
-def _judge_conversions(requests: DataFrame, items: DataFrame, live: Workspaces) -> DataFrame:
+def _judge_conversions(requests: DataFrame, items: DataFrame, live: Holdings) -> DataFrame:
     """Each ontology as a build, with its ``obstacle`` and the item it would replace."""
     return (
         requests.selectExpr("ontology_id", "name as display_name", "lakehouse_id", "refusal")
@@ -215,7 +324,7 @@ def convert_and_publish(
     published = decided.where(_PUBLISHED)
     _publish(published, files, live.folders.limit(0), deployment)
 
-    fates = entity_changes(published.select(PAIR), files, deployment.before.files)
+    fates = entity_changes(published.select(PAIR), files, _replaced_files(published, deployment.before))
     counts = {f"entities_{fate}": F.count_if(F.col("fate") == fate) for fate in ("added", "kept", "removed")}
     totals = fates.groupBy("build_id").agg(*(count.alias(name) for name, count in counts.items()))
     return decided.join(totals, "build_id", "left").selectExpr(

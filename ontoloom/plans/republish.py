@@ -3,29 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontoloom.functions.json import json_string, parsed_json
 from ontoloom.functions.text import non_empty
 from ontoloom.operators.joins import skew_join
 from ontoloom.plans.deploy import NAME, new_item_id
 from ontoloom.publishing import envelopes
+from ontoloom.publishing.gate import files_among, self_descriptions
 from ontoloom.publishing.store import Deployment, ItemStore, Workspaces
-from ontoloom.sources.tables import empty_table
 from ontoloom.storage.scratch import materialize
 
 _FOLDER = ["workspace_id", "folder_id"]
 
 
 def _judge_promotions(requests: DataFrame, files: DataFrame, live: Workspaces) -> DataFrame:
-    platform = parsed_json("body", "struct<metadata: struct<displayName: variant>>")
-    own_name = F.when(F.col("file_path") == ".platform", json_string(platform["metadata"]["displayName"]))
-    contents = (
-        files.where("file_path in ('model.tmdl', '.platform')")
-        .groupBy("definition_id")
-        .agg(F.expr("bool_or(file_path = 'model.tmdl') as has_model"), F.min(own_name).alias("own_name"))
-    )
     checked = (
-        requests.join(contents, "definition_id", "left")
-        .withColumn("display_name", F.coalesce(non_empty("name"), non_empty("own_name")))
+        requests.join(self_descriptions(files), "definition_id", "left")
+        .withColumn("display_name", F.coalesce(non_empty("name"), "own_name"))
         .transform(skew_join, live.folders.selectExpr(*_FOLDER, "true as has_folder"), _FOLDER, "left")
         .transform(skew_join, live.items.selectExpr(*NAME, "true as is_taken").distinct(), NAME, "left")
         .selectExpr(
@@ -53,6 +45,7 @@ def promote(requests: DataFrame, files: DataFrame, live: Workspaces, store: Item
     file is used. Nothing is ever replaced: a name that is taken, also by an earlier request, gives ``exists``. The
     publish requests are kept in the folder ``requests`` of the store's new version.
     """
+    files = materialize(files_among(files, requests), "source-files")
     deployment = Deployment(store, live, requests, files)
     decided = materialize(_judge_promotions(requests, files, deployment.before), "outcomes")
     created = decided.where("outcome = 'created'")
@@ -73,20 +66,18 @@ def roll_back(store: ItemStore, version: str) -> DataFrame:
     Returns the ``outcome`` per ``definition_id``: ``restored``, or that the item stays as it is because it has
     ``changed_since`` or its backup is missing or damaged (``no_backup``). Items that the deployment created stay too.
     A rollback is a deployment itself, so it backs up what it replaces and can be undone in turn.
+
+    An item counts as unchanged if it has the fingerprint, the folder and the description that the deployment gave it,
+    whatever it had in between. So several deployments can be undone one after another, the newest first.
     """
-    spark = store.spark
+    nothing, state = Workspaces.empty(store.spark), "struct(coalesce(sha256, version), folder_id, description)"
     replaced, files = store.backup(version)
-    tables = ("definitions", "definition_files", "workspace_folders")
-    nothing = Workspaces(*(empty_table(spark, name) for name in tables))
-    replaced = materialize(replaced, "replaced-items")
+    deployed = store.read(version).items.selectExpr("definition_id", f"{state} as deployed")
+    replaced = materialize(replaced.join(deployed, "definition_id"), "replaced-items")
     deployment = Deployment(store, nothing, replaced.withColumn("undone", F.lit(version)))
-    outcome = (
-        F.when(F.col("last_version") != version, "changed_since")
-        .when(F.col("intact"), "restored")
-        .otherwise("no_backup")
-    )
-    current = deployment.before.items.selectExpr("definition_id", "version as last_version")
-    judged = replaced.join(current, "definition_id").withColumn("outcome", outcome)
+    current = deployment.before.items.selectExpr("definition_id", f"{state} as current")
+    outcome = "case when current != deployed then 'changed_since' when intact then 'restored' else 'no_backup' end"
+    judged = materialize(replaced.join(current, "definition_id").withColumn("outcome", F.expr(outcome)), "outcomes")
     restored = judged.where("outcome = 'restored'")
-    deployment.commit(Workspaces(restored, skew_join(files, restored, "definition_id", "left_semi"), nothing.folders))
+    deployment.commit(Workspaces(restored, files_among(files, restored), nothing.folders))
     return judged.select("definition_id", "outcome")

@@ -15,12 +15,21 @@ from ontoloom.sources.definition_text import column_bindings, in_pieces, name_in
 PREVIEW_LENGTH = 15
 
 
-def file_changes(pairs: DataFrame, files: DataFrame) -> DataFrame:
+def _text_digests(files: DataFrame, *owner: str) -> DataFrame:
+    """Each file's ``owner`` and path with the ``sha256`` of its text without carriage returns."""
+    file, text = [*owner, "file_path"], F.expr(r"replace(body, '\r')")
+    if "piece" in files.columns:
+        return ordered_digest(files, file, ["piece"], text, {})
+    return files.select(*file, F.sha2(text, 256).alias("sha256"))
+
+
+def file_changes(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame) -> DataFrame:
     """Per pair and path, the ``change``. Line ends and tags that would be carried over make no difference."""
-    digest = F.expr(r"unhex(sha2(replace(body, '\r'), 256))")
-    retagged = with_carried_tags(for_side(files, pairs, "build_id"), carried_tags(pairs, files, files))
-    new = retagged.select(*PAIR, "file_path", digest.alias("new"))
-    old = for_side(files.select("definition_id", "file_path", digest.alias("old")), pairs, "live_id")
+    carried = carried_tags(pairs, build_files, live_files)
+    paired = for_side(build_files, pairs, "build_id")
+    retagged = with_carried_tags(paired, carried).select(paired.columns)
+    new = _text_digests(retagged, *PAIR).withColumnRenamed("sha256", "new")
+    old = for_side(_text_digests(live_files, "definition_id"), pairs, "live_id").withColumnRenamed("sha256", "old")
     return new.join(old, [*PAIR, "file_path"], "full").selectExpr(
         *PAIR,
         "file_path",
@@ -60,8 +69,11 @@ def entity_changes(pairs: DataFrame, build_files: DataFrame, live_files: DataFra
     )
 
 
-def preview_updates(pairs: DataFrame, files: DataFrame) -> DataFrame:
-    """Per pair, the size of the model before and after, and the first entities that would be removed."""
+def preview_updates(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame) -> DataFrame:
+    """Per pair, the size of the model before and after, and the first entities that would be removed.
+
+    A pair without a ``live_id`` has nothing before.
+    """
     is_entity = name_in_folder("entities").isNotNull()
     measures = {
         "entities": is_entity.cast("int"),
@@ -70,15 +82,19 @@ def preview_updates(pairs: DataFrame, files: DataFrame) -> DataFrame:
             F.col("file_path") == "entityRelationships.tmdl", F.regexp_count("body", F.lit("(?dm)^entityRelationship "))
         ),
     }
-    sizes = files.groupBy("definition_id").agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
-    fates = entity_changes(pairs, files, files)
+
+    def sizes(files: DataFrame, side: str, moment: str) -> DataFrame:
+        sums = (F.sum(measure).alias(f"{name}_{moment}") for name, measure in measures.items())
+        return for_side(files.groupBy("definition_id").agg(*sums), pairs, side)
+
+    fates = entity_changes(pairs, build_files, live_files)
     # Spark keeps only the first names of each pair in every task before it shuffles them.
     place = F.row_number().over(Window.partitionBy(PAIR).orderBy("entity"))
     first_removed = fates.where("fate = 'removed'").withColumn("place", place).where(F.col("place") <= PREVIEW_LENGTH)
     parts = union_all(
         pairs,
-        for_side(sizes, pairs, "live_id").withColumnsRenamed({name: f"{name}_before" for name in measures}),
-        for_side(sizes, pairs, "build_id").withColumnsRenamed({name: f"{name}_after" for name in measures}),
+        sizes(live_files, "live_id", "before"),
+        sizes(build_files, "build_id", "after"),
         fates.select(*PAIR, "fate"),
         first_removed.select(*PAIR, "entity"),
     )

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ontoloom.functions.json import json_string, parsed_json
+from ontoloom.functions.text import non_empty
 from ontoloom.operators.digests import EMPTY_SHA256, ordered_digest
+from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.sources.definition_text import path_order
 
+# The fingerprint of a definition without files.
+NO_FILES = {"sha256": EMPTY_SHA256, "file_count": 0, "byte_count": 0}
+
 
 def _framed(files: DataFrame) -> DataFrame:
     """What the fingerprint reads of each file in order of ``place``: its path, a zero, its body and another zero."""
@@ -22,20 +28,38 @@ def _framed(files: DataFrame) -> DataFrame:
     )
 
 
+def files_among(files: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Those ``files`` that belong to one of the ``definitions``."""
+    return skew_join(files, definitions, "definition_id", "left_semi")
+
+
+def fingerprints(files: DataFrame) -> DataFrame:
+    """Per definition: the ``sha256`` of its paths and bodies in path order, ``file_count`` and ``byte_count``."""
+    totals = {"file_count": F.col("opens"), "byte_count": F.zeroifnull(F.octet_length("body"))}
+    return ordered_digest(_framed(files), ["definition_id"], [path_order(), "place"], F.col("content"), totals)
+
+
 def with_fingerprint(definitions: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the ``sha256`` of the definition's paths and bodies in path order, ``file_count`` and ``byte_count``."""
-    framed = _framed(files).join(definitions, "definition_id", "left_semi")
-    totals = {"file_count": F.col("opens"), "byte_count": F.octet_length("body")}
-    digests = ordered_digest(framed, ["definition_id"], [path_order(), "place"], F.col("content"), totals)
-    without_files = {"sha256": EMPTY_SHA256, "file_count": 0, "byte_count": 0}
-    return definitions.join(digests, "definition_id", "left").fillna(without_files)
+    """Add the :func:`fingerprints` of the definitions' own files among ``files``."""
+    return definitions.join(fingerprints(files_among(files, definitions)), "definition_id", "left").fillna(NO_FILES)
+
+
+def self_descriptions(files: DataFrame) -> DataFrame:
+    """Per definition, whether it ``has_model``, and the ``own_name`` that its ``.platform`` file gives it, if any."""
+    platform = parsed_json("body", "struct<metadata: struct<displayName: variant>>")
+    own_name = F.when(F.col("file_path") == ".platform", json_string(platform["metadata"]["displayName"]))
+    return (
+        files.where("file_path in ('model.tmdl', '.platform')")
+        .groupBy("definition_id")
+        .agg(F.expr("bool_or(file_path = 'model.tmdl') as has_model"), non_empty(F.min(own_name)).alias("own_name"))
+    )
 
 
 def with_verdict(builds: DataFrame, files: DataFrame) -> DataFrame:
     """Add whether the files still are what the report saw (``matches_report``), and the gate's ``verdict``.
 
-    Forcing a build overrides what its report says, but not a missing model, contradictory options, or a file with a
-    null body, which couldn't be read. The first of those is named in ``unreadable_file``.
+    Forcing a build overrides what its report says, but not a missing model or name, contradictory options, or a file
+    with a null body, which couldn't be read. The first of those is named in ``unreadable_file``.
     """
     contents = (
         files.where("file_path = 'model.tmdl' or body is null")
@@ -45,13 +69,16 @@ def with_verdict(builds: DataFrame, files: DataFrame) -> DataFrame:
             F.expr("min(file_path) filter (where body is null) as unreadable_file"),
         )
     )
-    checked = with_fingerprint(builds, files.where("body is not null")).join(contents, "definition_id", "left")
+    reported = files_among(files.where("body is not null"), builds.where("report_unresolved is not null"))
+    signed = builds.join(fingerprints(reported), "definition_id", "left").fillna(NO_FILES)
+    checked = signed.join(contents, "definition_id", "left")
     matches = F.expr("if(report_unresolved is null, null, report_sha256 <=> sha256)")
     return checked.withColumn("matches_report", matches).selectExpr(
         *builds.columns,
         "matches_report",
         "unreadable_file",
         """case when has_model is not true then 'no_definition'
+                when display_name is null then 'no_name'
                 when unreadable_file is not null then 'unreadable'
                 when create_folder and folder_spec is null then 'bad_options'
                 when report_unresolved != 0 and not forced then 'unresolved'

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,19 @@ from pyspark.sql import functions as F
 from ontoloom.operators.digests import unordered_digest
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all, with_defaults
+from ontoloom.publishing.gate import NO_FILES, files_among, fingerprints
 from ontoloom.session import concurrently
-from ontoloom.sinks.tables import write_table
+from ontoloom.sinks.tables import clustered, write_table
 from ontoloom.sources.definition_text import PIECE, in_pieces
-from ontoloom.sources.tables import SCHEMAS
+from ontoloom.sources.tables import SCHEMAS, empty_table
 from ontoloom.storage import filesystem
 from ontoloom.storage.stages import stage
 from ontoloom.storage.versions import VersionedFolder
 
 ITEM_COLUMNS = ["definition_id", "workspace_id", "display_name", "lakehouse_id", "folder_id"]
 
+# What the manifest knows about an item's files: the version and Parquet parts that hold them, and their fingerprint.
+_CONTENT = dict(version="string", parts="array<string>", sha256="string", file_count="long", byte_count="long")
 _FILE_COLUMNS = [*PIECE, "body"]
 _FILE_SCHEMA = f"{SCHEMAS['definition_files']}, piece string, version string"
 
@@ -32,13 +36,14 @@ class Workspaces:
     files: DataFrame
     folders: DataFrame
 
-    def files_of(self, items: DataFrame) -> DataFrame:
-        """The pieces of the files of some ``items``."""
-        return skew_join(in_pieces(self.files), items, "definition_id", "left_semi").select(_FILE_COLUMNS)
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Self:
+        return cls(*(empty_table(spark, name) for name in ("definitions", "definition_files", "workspace_folders")))
 
 
-def _item_rows(items: DataFrame) -> DataFrame:
-    return with_defaults(items, description="string", version="string").select(*ITEM_COLUMNS, "description", "version")
+def _unstored(items: DataFrame) -> DataFrame:
+    """``items`` as rows of a manifest that doesn't hold their files yet."""
+    return with_defaults(with_defaults(items, description="string").select(*ITEM_COLUMNS, "description"), **_CONTENT)
 
 
 def _with_checksum(items: DataFrame, files: DataFrame, name: str) -> DataFrame:
@@ -46,11 +51,46 @@ def _with_checksum(items: DataFrame, files: DataFrame, name: str) -> DataFrame:
     return items.join(checksums.withColumnRenamed("sha256", name), "definition_id", "left")
 
 
+@dataclass(frozen=True)
+class Holdings:
+    """A store's manifest of ``items`` and its ``folders``. Items without a ``version`` have their files ``outside``."""
+
+    root: str
+    items: DataFrame
+    folders: DataFrame
+    outside: DataFrame | None = None
+
+    def files_of(self, items: DataFrame) -> DataFrame:
+        """The pieces of the files of some ``items``. Only the parts that the manifest names for them are opened."""
+        chosen, item_id = self.items.join(items, "definition_id", "left_semi"), F.col("definition_id")
+        # One row per Parquet file, which is no more than Spark itself lists for a scan. No parts stands for all.
+        parts = (
+            chosen.selectExpr("definition_id", "version", "explode(coalesce(parts, array(''))) as part")
+            .groupBy("version", "part")
+            .agg(F.min(item_id).alias("low"), F.max(item_id).alias("high"))
+            .collect()
+        )
+        stored = [each for each in parts if each.version]
+        paths = (f"{self.root}/{each.version}/files/{each.part}" for each in stored)
+        ids = [item for each in stored for item in (each.low, each.high)] or [0]
+        scan = items.sparkSession.read.schema(_FILE_SCHEMA).parquet(*paths).where(item_id.between(min(ids), max(ids)))
+        files = skew_join(scan, chosen, ["definition_id", "version"], "left_semi")
+        if len(stored) < len(parts):
+            files = union_all(files, in_pieces(files_among(self.outside, chosen.where("version is null"))))
+        return files.select(_FILE_COLUMNS)
+
+    @property
+    def files(self) -> DataFrame:
+        """The pieces of the files of all items."""
+        return self.files_of(self.items)
+
+
 class ItemStore:
     """Published items, their files and their folders, in a folder of versions.
 
-    Each deployment adds a version, which becomes visible all at once. It holds the small item and folder tables in
-    full, but only the files that it changed, next to a backup of the items that it replaced.
+    Each deployment adds a version, which becomes visible all at once. It holds only the files that it changed, next to
+    a backup of the items that it replaced. Its manifest lists all items, each with the fingerprint of its files and
+    with where they lie. So no job has to read the files of an item that it doesn't touch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -61,18 +101,26 @@ class ItemStore:
         """The names of the complete versions, newest first."""
         return [path.rpartition("/")[2] for path in self.versions.history()]
 
-    def read(self, version: str | None = None) -> Workspaces | None:
-        """What the store holds, or held after ``version``; None before its first deployment. Files may be in pieces."""
+    def read(self, version: str | None = None) -> Holdings | None:
+        """What the store holds, or held after ``version``; None before its first deployment."""
         path = f"{self.versions.root}/{version}" if version else self.versions.current()
         if path is None:
             return None
-        items = self.spark.read.parquet(f"{path}/items")
-        files = skew_join(self._from_every_version("files"), items, ["definition_id", "version"], "left_semi")
-        return Workspaces(items, files.select(_FILE_COLUMNS), self.spark.read.parquet(f"{path}/folders"))
+        items = with_defaults(self.spark.read.parquet(f"{path}/items"), **_CONTENT)
+        return Holdings(self.versions.root, items, self.spark.read.parquet(f"{path}/folders"))
+
+    def laid_over(self, live: Workspaces, versions: list[str]) -> Holdings:
+        """What the store held after the first of ``versions``, if any, and what ``live`` has that it didn't know."""
+        items, folders = _unstored(live.items), live.folders
+        if versions:
+            stored = self.read(versions[0])
+            items = union_all(stored.items, items.join(stored.items, "definition_id", "left_anti"))
+            folders = _overlaid([stored.folders, folders], "folder_id", ["workspace_id"])
+        return Holdings(self.versions.root, items, folders, live.files)
 
     def backups(self) -> DataFrame:
         """The pieces of the files of every item that was ever replaced, with the ``version`` that replaced them."""
-        return self._from_every_version("backups")
+        return self.spark.read.schema(_FILE_SCHEMA).parquet(*(f"{path}/backups" for path in self.versions.history()))
 
     def backup(self, version: str) -> tuple[DataFrame, DataFrame]:
         """The items that ``version`` replaced, each with whether its backup is ``intact``, and their files."""
@@ -84,15 +132,29 @@ class ItemStore:
         items = _with_checksum(self.spark.read.parquet(f"{path}/replaced"), files, "found")
         return items.withColumn("intact", F.expr("found <=> checksum")), files
 
-    def _from_every_version(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_FILE_SCHEMA).parquet(*(f"{path}/{table}" for path in self.versions.history()))
+
+def _write_items(items: DataFrame, files: DataFrame, path: str) -> None:
+    """Write ``files`` to the version at ``path``, and then the manifest, in which they go to the unstored ``items``."""
+    version = path.rpartition("/")[2]
+    written = write_table(clustered(files.withColumn("version", F.lit(version)), "definition_id"), f"{path}/files")
+    parts = written.select("definition_id", "_metadata.file_name").groupBy("definition_id")
+    contents = fingerprints(written).join(parts.agg(F.collect_set("file_name").alias("parts")), "definition_id")
+    fresh = (
+        items.where("version is null")
+        .drop(*_CONTENT)
+        .join(contents, "definition_id", "left")
+        .fillna(NO_FILES)
+        .withColumns({"version": F.lit(version), "parts": F.coalesce("parts", F.array())})
+    )
+    write_table(union_all(items.where("version is not null"), fresh), f"{path}/items")
 
 
 class Deployment:
     """One change to a store, decided on what the store holds, laid over the ``live`` items that it doesn't know yet.
 
-    A version notes a digest of ``live`` and of the ``requests`` that made it. If the newest has this deployment's, this
-    is a rerun: it is shown the store as the first run saw it, so that it decides the same, and it writes nothing.
+    A version notes a digest of the ``requests`` that made it and of the live items and folders, but not of their files.
+    If the newest has this deployment's, this is a rerun: it is shown the store as the first run saw it, so that it
+    decides the same, and it writes nothing.
     """
 
     def __init__(self, store: ItemStore, live: Workspaces, *requests: DataFrame):
@@ -102,7 +164,7 @@ class Deployment:
     @stage
     def marker(self) -> str:
         """The name of the empty file by which a version is known to be this deployment's."""
-        tables = (self.live.items, self.live.files, self.live.folders, *self.requests)
+        tables = (self.live.items, self.live.folders, *self.requests)
         rows = union_all(*(each.selectExpr(f"{n} || to_json(struct(*)) as row") for n, each in enumerate(tables)))
         return f"_MADE_BY_{unordered_digest(rows, [], F.col('row')).first().sha256}"
 
@@ -112,19 +174,9 @@ class Deployment:
         return any(filesystem.exists(self.store.spark, path) for path in newest)
 
     @stage
-    def before(self) -> Workspaces:
-        """All items, files and folders that the deployment meets. Items from ``live`` have no ``version``."""
-        live, versions = self.live, self.earlier[self.is_rerun :]
-        unseen = _item_rows(live.items.drop("version"))
-        if not versions:
-            return Workspaces(unseen, live.files, live.folders)
-        stored = self.store.read(versions[0])
-        unseen = unseen.join(stored.items, "definition_id", "left_anti")
-        return Workspaces(
-            union_all(_item_rows(stored.items), unseen),
-            union_all(stored.files, live.files_of(unseen)),
-            _overlaid([stored.folders, live.folders], "folder_id", ["workspace_id"]),
-        )
+    def before(self) -> Holdings:
+        """All items and folders that the deployment meets."""
+        return self.store.laid_over(self.live, self.earlier[self.is_rerun :])
 
     def commit(self, changes: Workspaces, *extras: Callable[[str], None]) -> None:
         """Add the changed items and new folders. An item replaces the one with its id, with all its files.
@@ -136,30 +188,26 @@ class Deployment:
         if self.is_rerun:
             return
         spark, before = self.store.spark, self.before
-        with self.store.versions.new_version() as path:
-            version = F.lit(path.rpartition("/")[2])
+
+        def back_up(path: str) -> None:
             replaced = before.items.join(changes.items, "definition_id", "left_semi")
+            files = before.files_of(replaced).withColumn("version", F.lit(path.rpartition("/")[2]))
+            write_table(_with_checksum(replaced, write_table(files, f"{path}/backups"), "checksum"), f"{path}/replaced")
+
+        def write_items(path: str) -> None:
             taken_over = before.items.where("version is null").join(changes.items, "definition_id", "left_anti")
-            files = union_all(self.live.files_of(taken_over), in_pieces(changes.files).select(_FILE_COLUMNS))
-            layers = [_item_rows(changes.items.drop("version")), before.items]
-            items = _overlaid(layers, "definition_id", ["workspace_id", "display_name"])
-            tables = {
-                "files": files.withColumn("version", version),
-                "items": items.withColumn("version", F.coalesce("version", version)),
-                "folders": _overlaid([before.folders, changes.folders], "folder_id", ["workspace_id"]),
-            }
-
-            def back_up() -> None:
-                written = write_table(before.files_of(replaced).withColumn("version", version), f"{path}/backups")
-                write_table(_with_checksum(replaced, written, "checksum"), f"{path}/replaced")
-
-            concurrently(
-                spark,
-                back_up,
-                lambda: filesystem.create_marker(spark, f"{path}/{self.marker}"),
-                *(partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items()),
-                *(partial(write, path) for write in extras),
-            )
+            files = union_all(before.files_of(taken_over), in_pieces(changes.files).select(_FILE_COLUMNS))
+            layers = [_unstored(changes.items), before.items]
+            _write_items(_overlaid(layers, "definition_id", ["workspace_id", "display_name"]), files, path)
+
+        def write_folders(path: str) -> None:
+            write_table(_overlaid([before.folders, changes.folders], "folder_id", ["workspace_id"]), f"{path}/folders")
+
+        def mark(path: str) -> None:
+            filesystem.create_marker(spark, f"{path}/{self.marker}")
+
+        with self.store.versions.new_version() as path:
+            concurrently(spark, *(partial(step, path) for step in (back_up, write_items, write_folders, mark, *extras)))
             if self.store.deployments() != self.earlier:
                 raise RuntimeError(f"another deployment changed {self.store.versions.root}; run this one again")
 

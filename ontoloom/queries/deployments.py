@@ -55,13 +55,15 @@ def id_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
 def definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each update would add, remove, change or leave the same."""
     tables = Tables(spark, data_dir)
-    return changes.file_changes(carryover.namesake_pairs(tables["definitions"]), tables["definition_files"])
+    files = tables["definition_files"]
+    return changes.file_changes(carryover.namesake_pairs(tables["definitions"]), files, files)
 
 
 def change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each model before and after its update, and the first entities that the update would remove."""
     tables = Tables(spark, data_dir)
-    return changes.preview_updates(carryover.namesake_pairs(tables["definitions"]), tables["definition_files"])
+    files = tables["definition_files"]
+    return changes.preview_updates(carryover.namesake_pairs(tables["definitions"]), files, files)
 
 
 def folder_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +98,20 @@ def deploy_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deploy.deploy(_builds(tables), tables["definition_files"], _live(tables), store).drop("refusal")
 
 
+def deploy_plain_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the builds as plain folders, which have no report and are named by their ``.platform`` files."""
+    tables, store = Tables(spark, data_dir), ItemStore(spark, fresh_path(spark, "store"))
+    return deploy.deploy_folders(_builds(tables), tables["definition_files"], _live(tables), store)
+
+
+def deploy_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the builds, then tell what forcing each one into that store would still create, replace or remove."""
+    tables, store = Tables(spark, data_dir), ItemStore(spark, fresh_path(spark, "store"))
+    deploy.deploy(_builds(tables), tables["definition_files"], _live(tables), store)
+    insisting = deploy.Wishes(update_existing=True, force=True).applied(_builds(tables))
+    return deploy.preview(insisting, tables["definition_files"], store)
+
+
 def deploy_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the builds and undo that; per updated item, how its restored files differ from the deployed ones."""
     tables, store = Tables(spark, data_dir), ItemStore(spark, fresh_path(spark, "store"))
@@ -106,9 +122,7 @@ def deploy_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     updated = items = outcomes.where("outcome = 'updated'").selectExpr("target_id as definition_id", "build_id")
     for name, state in (("deployed", deployed), ("restored", restored)):
-        signed = gate.with_fingerprint(updated, state.files)
-        fingerprints = signed.selectExpr("definition_id", f"sha256 as {name}_sha256")
-        items = items.join(fingerprints, "definition_id")
+        items = items.join(state.items.selectExpr("definition_id", f"sha256 as {name}_sha256"), "definition_id")
     return (
         items.join(changes.exact_changes(deployed.files_of(updated), restored.files_of(updated)), "definition_id")
         .join(restored.items, "definition_id")
@@ -135,8 +149,7 @@ def promote_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored = store.read()
     created = stored.items.join(outcomes.selectExpr("item_id as definition_id", "source_id"), "definition_id")
-    signed = gate.with_fingerprint(created, stored.files)
-    details = skew_join(signed, paths.select("folder_id", "path"), "folder_id", "left").selectExpr(
+    details = skew_join(created, paths.select("folder_id", "path"), "folder_id", "left").selectExpr(
         "source_id", "description", "folder_id", "coalesce(path, '/') as folder_path", "sha256"
     )
     return outcomes.drop("item_id").join(details, "source_id", "left")

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 from collections import defaultdict
+from contextlib import suppress
 
 from tests.brute_force.text import first_true, trim
 from tests.brute_force.values import OBJECT_KINDS
@@ -60,6 +61,23 @@ def named(path: str, body: str, display_name: str) -> str:
     return json.dumps(settings | {"metadata": settings.get("metadata", {}) | {"displayName": display_name}}, indent=2)
 
 
+def own_name(files: dict[str, str]) -> str | None:
+    with suppress(ValueError, LookupError, TypeError):
+        name = json.loads(files[".platform"])["metadata"]["displayName"]
+        return name if isinstance(name, str) and name else None
+
+
+def measured(files: dict[str, str]) -> tuple[set[str], int, int]:
+    """The names of the entities, and the numbers of properties and relationships."""
+    entities = [path for path in files if path.startswith("entities/") and path.endswith(".tmdl")]
+
+    def count(paths: list[str], start: str) -> int:
+        return sum(line.startswith(start) for path in paths for line in files.get(path, "").split("\n"))
+
+    names = {path.removeprefix("entities/").removesuffix(".tmdl") for path in entities}
+    return names, count(entities, "\tproperty "), count(["entityRelationships.tmdl"], "entityRelationship ")
+
+
 class Publishing:
     def __init__(self, definitions: list[dict], files: list[dict], folders: list[dict]):
         self.builds = [row for row in definitions if row["stage"] == "build"]
@@ -185,6 +203,48 @@ class Publishing:
                 counts = len(new.keys() - old), len(old.keys() - new), reverted
                 yield target, build_id, fingerprint(new), fingerprint(old), *counts, self.by_id[target]["folder_id"]
 
+    def deploy_plain_folders_rows(self):
+        plain = Publishing([row for row in self.by_id.values() if row["stage"] == "live"], [], [*self.folders.values()])
+        plain.files.update(self.files)
+        for build in self.builds:
+            key, files = build["definition_id"], self.files[build["definition_id"]]
+            if "definition/model.tmdl" in files:
+                files = {path.partition("/")[2]: body for path, body in files.items() if path.startswith("definition/")}
+            if obstacle := first_true(no_definition="model.tmdl" not in files, no_name=own_name(files) is None):
+                yield key, own_name(files), obstacle, *[None] * 4
+            else:
+                plain.files[key] = files
+                plain.by_id[key] = build | dict(display_name=own_name(files), report_unresolved=None)
+                plain.builds.append(plain.by_id[key])
+        for key, outcome, target, tags_kept, _ in plain.deploy_definitions_rows():
+            stored = plain.deployed_files(key, target) if outcome in ("created", "updated") else None
+            described = (len(stored), fingerprint(stored)) if stored else (None, None)
+            yield key, plain.by_id[key]["display_name"], outcome, target, tags_kept, *described
+
+    def deploy_preview_rows(self):
+        stored = defaultdict(dict)
+        for name, items in self.live.items():
+            stored[name] = {item["definition_id"]: self.files[item["definition_id"]] for item in items}
+        for key, outcome, target, *_ in self.deploy_definitions_rows():
+            if outcome in ("created", "updated"):
+                name = self.by_id[key]["workspace_id"], self.by_id[key]["display_name"]
+                stored[name][target] = self.deployed_files(key, target)
+        for build in self.builds:
+            key, candidates = build["definition_id"], [*stored[build["workspace_id"], build["display_name"]].values()]
+            obstacle = first_true(no_definition="model.tmdl" not in self.files[key], ambiguous=len(candidates) > 1)
+            if obstacle:
+                yield key, obstacle, *[None] * 13
+                continue
+            pair = Publishing([], [], [])
+            pair.files.update(new=self.deployed_files(key, None), old=candidates[0] if candidates else {})
+            new, old = pair.updated_files("new", "old"), pair.files["old"]
+            changed = sum(new[path].replace("\r", "") != old[path].replace("\r", "") for path in new.keys() & old)
+            files = len(new.keys() - old), len(old.keys() - new), changed
+            (before, after), properties, relationships = zip(measured(old), measured(new))
+            sizes, lost = (len(before), len(after), *properties, *relationships), sorted(before - after)
+            fates = len(after - before), len(lost), ", ".join(lost[:15]), len(lost[15:])
+            yield key, "update" if candidates else "create", *files, *sizes, *fates
+
     def path(self, workspace_id: int, folder_id: int | None) -> str:
         visited = {}
         while (workspace_id, folder_id) in self.folders and folder_id not in visited:

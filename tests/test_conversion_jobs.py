@@ -271,6 +271,10 @@ def test_outcomes_of_converting_and_publishing_the_samples(spark, data_root):
         deployments.promote_items,
         conversions.conversion_report,
         conversions.offline_build,
+        conversions.unverified_build,
+        conversions.named_table_harvest,
+        deployments.deploy_plain_folders,
+        deployments.deploy_preview,
     ],
 )
 def test_empty_input_gives_an_empty_result(spark, tmp_path, query):

@@ -26,15 +26,6 @@ def chance() -> random.Random:
     return random.Random(7)
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep Spark from merging the partitions of small tables, so that groups really are split."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 def test_numbering_continues_across_the_ranges_of_a_hot_group(spark, chance, many_partitions):
     seen, expected = Counter(), []
     for order in range(500):

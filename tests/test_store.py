@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ontoloom.cli import main
-from ontoloom.plans.deploy import deploy
+from ontoloom.plans.deploy import deploy, preview
 from ontoloom.plans.republish import promote, roll_back
 from ontoloom.publishing.store import ItemStore, Workspaces
+from tests.brute_force.publishing import fingerprint
 from tests.helpers import assert_same_rows, table, tuples
 
 _TWINS = [dict(folder_id=key, workspace_id=1, folder_name="twin") for key in (1, 2)]
@@ -29,11 +30,15 @@ def _live(spark) -> Workspaces:
     return Workspaces(table(spark, "definitions", []), _files(spark, {}), table(spark, "workspace_folders", _TWINS))
 
 
-def _deploy(store: ItemStore, bodies: dict[str, str], **wishes) -> list[str]:
-    spark, flags = store.spark, dict(create_folder=False, update_existing=False, forced=False)
+def _builds(spark, bodies: dict[str, str], **wishes):
+    flags = dict(create_folder=False, update_existing=False, forced=False)
     builds = [dict(definition_id=key, workspace_id=1, display_name=name, **flags) for key, name in enumerate(bodies)]
     wished = table(spark, "definitions", builds).withColumns({name: F.lit(value) for name, value in wishes.items()})
-    outcomes = deploy(wished, _files(spark, dict(enumerate(bodies.values()))), _live(spark), store)
+    return wished, _files(spark, dict(enumerate(bodies.values())))
+
+
+def _deploy(store: ItemStore, bodies: dict[str, str], live: Workspaces | None = None, **wishes) -> list[str]:
+    outcomes = deploy(*_builds(store.spark, bodies, **wishes), live or _live(store.spark), store)
     return [outcome for _, outcome in sorted(tuples(outcomes, "build_id", "outcome"))]
 
 
@@ -93,3 +98,75 @@ def test_promotions_are_judged_in_turn_and_against_the_store(spark, store, tmp_p
     ]
     sent = [json.loads(file.read_bytes()) for file in sorted(tmp_path.glob("*/requests/*/part-*"))]
     assert [(each["displayName"], each.get("description")) for each in sent] == [("Mine", "Own"), ("New", None)]
+
+
+def test_deployments_are_undone_newest_first(store):
+    for body in "abc":
+        _deploy(store, {"X": body}, update_existing=True)
+    steps = [("v000002", "changed_since", "c"), ("v000003", "restored", "b"), ("v000002", "restored", "a")]
+    for version, outcome, body in steps:
+        assert tuples(roll_back(store, version), "outcome") == [(outcome,)]
+        assert _held(store, "body", "sha256") == [(body, fingerprint({"model.tmdl": body}))]
+
+
+def test_jobs_read_only_the_files_of_the_items_that_they_touch(spark, store, tmp_path, many_partitions):
+    bodies = {n: f"table A\n\tlineageTag: old{n}" for n in range(40)}
+    items = table(spark, "definitions", [dict(definition_id=n, workspace_id=1, display_name=f"I{n}") for n in bodies])
+    _deploy(store, {}, Workspaces(items, _files(spark, bodies), _live(spark).folders))
+    _deploy(store, {"Other": "x"})
+    ((own_parts,),) = tuples(store.read().items.where("display_name = 'I7'"), "parts")
+    others = [file for file in tmp_path.glob("*/files/part-*") if file.name not in own_parts]
+    assert len(others) > 4
+    for file in others:
+        file.write_bytes(b"deliberately corrupted")
+    unreadable = _files(spark, bodies).withColumn("body", F.raise_error("a live file was read").cast("string"))
+
+    live, update = Workspaces(items, unreadable, _live(spark).folders), {"I7": "table A\n\tlineageTag: new\ntable B"}
+    previewed = preview(*_builds(spark, update, update_existing=True), store, live)
+    assert tuples(previewed, "action", "files_changed") == [("update", 1)]
+    assert _deploy(store, update, live, update_existing=True) == ["updated"]
+    touched = items.where("definition_id = 7")
+    assert tuples(store.read().files_of(touched), "body") == [(bodies[7] + "\ntable B",)]
+    assert tuples(roll_back(store, "v000003"), "outcome") == [("restored",)]
+    assert tuples(store.read().files_of(touched), "body") == [(bodies[7],)]
+
+
+def test_a_preview_obeys_the_options_and_sees_through_pieces(spark, store):
+    builds, files = _builds(spark, {"X": "table A\n\tlineageTag: new\ntable B\n", "Y": ""})
+    assert tuples(preview(builds, files, store), "action", "files_added") == [("create", 1)] * 2
+    pieces = [(0, "model.tmdl", "2", "table B\r\n"), (0, "model.tmdl", "1", "table A\r\n\tlineageTag: old\r\n")]
+    deploy(builds, spark.createDataFrame(pieces, ["definition_id", "file_path", "piece", "body"]), _live(spark), store)
+    for updates, expected in ((False, ("exists", None)), (True, ("update", 0))):
+        previewed = preview(builds.withColumn("update_existing", F.lit(updates)), files, store)
+        assert_same_rows(previewed.select("build_id", "action", "files_changed"), [(0, *expected), (1, "create", 0)])
+
+
+def test_plain_folders_are_previewed_and_deployed_from_the_command_line(spark, tmp_path, capsys):
+    platform, entities = '{"metadata": {"displayName": "Fleet"}}', [f"entities/E{n:02d}.tmdl" for n in range(18)]
+    contents = {
+        **{f"first/1/backup/definition/{path}": "" for path in ["model.tmdl", *entities]},
+        **{f"second/1/by hand/{path}": "" for path in ["model.tmdl", entities[0]]},
+        "first/1/backup/definition/.platform": platform,
+        "first/1/backup/notes.txt": "not part of the definition",
+        "first/1/nameless/model.tmdl": "",
+        "first/1/empty/.platform": platform,
+        "second/1/by hand/.platform": platform,
+    }
+    for path, body in contents.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(body)
+    root, second = f"{tmp_path}/store", ["--plain", f"{tmp_path}/second", "--update-existing"]
+
+    assert main(["deploy", root, "--plain", f"{tmp_path}/first"]) == 1
+    printed = capsys.readouterr()
+    assert printed.out == "outcome created: 1\noutcome refused: 2\n"
+    assert "refused as no_name" in printed.err and "refused as no_definition" in printed.err
+    assert tuples(ItemStore(spark, root).read().items, "display_name", "file_count") == [("Fleet", 20)]
+
+    listing = sorted(tmp_path.glob("store/**/*"))
+    assert main(["dry-run", f"{tmp_path}/out", "--store", root, *second]) == 0
+    first_removed = ", ".join(f"E{n:02d}" for n in range(1, 16))
+    assert capsys.readouterr().out.endswith(f"would remove {first_removed} and 2 more\n")
+    assert sorted(tmp_path.glob("store/**/*")) == listing and list(tmp_path.glob("out/v000001/previews/part-*"))
+    assert main(["deploy", root, *second]) == 0
+    assert tuples(ItemStore(spark, root).read().items, "display_name", "file_count") == [("Fleet", 3)]
