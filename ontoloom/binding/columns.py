@@ -6,12 +6,19 @@ from pyspark.sql import functions as F
 from ontoloom.binding.keys import CLASS, RUN
 from ontoloom.binding.widths import gathered
 from ontoloom.functions.names import is_plain_label
+from ontoloom.ontology.annotations import METADATA_OPTIONS
 from ontoloom.ontology.vocabulary import with_human_name
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.naming import names_by_counting, names_by_trial
 from ontoloom.operators.tables import union_all
 
 
+def table_columns(entities: DataFrame, index: DataFrame) -> DataFrame:
+    """Every column of each entity's table."""
+    columns = index.where("is_primary").select("table", "ordinal", "column_name", "physical_type", "data_type")
+    return skew_join(entities.select(*CLASS, "entity", "table", "include_unmapped_columns"), columns, "table")
+
+
 def unmapped_columns(
     foreign_keys: DataFrame, properties: DataFrame, entities: DataFrame, index: DataFrame, acronyms: DataFrame
 ) -> DataFrame:
@@ -19,13 +26,7 @@ def unmapped_columns(
     taken = union_all(
         *(rows.where("reason is null").select(*CLASS, "column_name") for rows in (properties, foreign_keys))
     )
-    left_over = (
-        entities.select(*CLASS, "entity", "table", "include_unmapped_columns")
-        .transform(skew_join, index.select("table", "ordinal", "column_name", "physical_type", "data_type"), "table")
-        .join(taken, [*CLASS, "column_name"], "left_anti")
-        .drop("table")
-        .distinct()
-    )
+    left_over = table_columns(entities, index).join(taken, [*CLASS, "column_name"], "left_anti").drop("table")
     name = F.col("column_name")
     named = with_human_name(left_over, F.when(~is_plain_label(name), name), acronyms)
     return named.withColumns(
@@ -59,6 +60,7 @@ def column_offers(foreign_keys: DataFrame, properties: DataFrame, unmapped: Data
             "fk_properties as exposed",
             "struct(1 as phase, int(is_spare) as place, local_name as text, iri) as turn",
             "fk",
+            "link",
         ),
         unmapped.where("added").selectExpr(
             *common,
@@ -72,7 +74,7 @@ def column_offers(foreign_keys: DataFrame, properties: DataFrame, unmapped: Data
 
 def entity_columns(offers: DataFrame, wide: bool, entities: DataFrame) -> DataFrame:
     """One row per entity and column, from its first offer. An ``exposed`` one has a unique ``name``."""
-    for_entities = skew_join(offers, entities.select(*CLASS, "entity", "key_column"), CLASS)
+    for_entities = skew_join(offers, entities.select(*CLASS, "entity", "key_column", *METADATA_OPTIONS), CLASS)
     first_offer = F.row_number().over(Window.partitionBy(*CLASS, "column_name").orderBy("turn")) == 1
     columns = gathered(for_entities, wide).withColumn("is_first", first_offer).where("is_first").drop("is_first")
     with_names = names_by_counting if wide else names_by_trial
@@ -85,8 +87,9 @@ def check_entity_columns(columns: DataFrame) -> None:
     """Raise ``ValueError`` unless every entity has exactly one key property and no property name twice."""
     faulty = (
         columns.where("exposed")
-        .groupBy(*RUN, "entity")
-        .agg(F.expr("count_if(is_key) = 1 and count(distinct lower(name)) = count(*) as is_sound"))
+        .selectExpr(*RUN, "entity", "stack(2, lower(name), true, null, is_key) as (claim, is_made)")
+        .groupBy(*RUN, "entity", "claim")
+        .agg(F.expr("count_if(is_made) = 1 as is_sound"))
         .where("not is_sound")
         .first()
     )

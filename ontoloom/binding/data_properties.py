@@ -24,8 +24,9 @@ _CLAIM_LABEL_AND_COLUMN = Rule(
 
 def property_wishes(data_properties: DataFrame, classes: DataFrame) -> DataFrame:
     """Each data property of each run, with its class's table and the ``candidates`` for its column."""
+    key_label = folded(F.get("primary_key", 0)).alias("key_label")
     context = classes.select(
-        *CLASS, "table", "column_naming", "case_sensitive", "fuzzy_columns", "skip_missing_columns"
+        *CLASS, "table", key_label, "column_naming", "case_sensitive", "fuzzy_columns", "skip_missing_columns"
     )
     names = F.expr("if(column_naming = 'physical', array(physical_name, label), array(label, physical_name))")
     candidates = F.array_except(names, F.lit([None]))
@@ -78,6 +79,7 @@ def bind_properties(matches: DataFrame, wide: bool) -> DataFrame:
         "physical_type",
         "closest",
         folded("label").alias("label_key"),
+        (folded("label") == F.col("key_label")).alias("names_key"),
         F.expr("coalesce(matched_column, candidates[0]) as wanted_column"),
         F.expr(
             """case when match_status = 'ambiguous' then 'COLUMN_AMBIGUOUS'

@@ -1,8 +1,9 @@
 """What binding left out and why (skips), and what it wants the user to know about the rest (findings)."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ontoloom.binding.columns import table_columns
 from ontoloom.binding.entities import KEY_REASONS
 from ontoloom.binding.keys import CLASS, RUN
 from ontoloom.binding.model import BoundModel
@@ -79,10 +80,8 @@ _COLUMN_FINDINGS = {
 _UNMAPPED_FINDINGS = {"UNMAPPED_COLUMN_UNSUPPORTED": ("data_type is null", "type {physical_type} can't be bound")}
 _NAME_FINDINGS = {"RELATIONSHIP_RENAMED": ("name != base_name", "that name was in use, so it is called {name}")}
 
-
-def blocks_publication() -> Column:
-    """Whether a finding means that a binding points at something that doesn't exist."""
-    return F.col("code").startswith("UNRESOLVED")
+# SQL for whether a finding means that a binding points at something that doesn't exist.
+BLOCKS_PUBLICATION = "startswith(code, 'UNRESOLVED')"
 
 
 def _detail(code: str, explanations: dict[str, str]) -> str:
@@ -109,11 +108,10 @@ def _skipped_properties(model: BoundModel) -> DataFrame:
     faulty = properties.withColumn(
         "cascades", F.expr(f"reason is null or class_reason is not null and class_reason not in {KEY_REASONS}")
     ).where("class_reason is not null or not cascades")
-    entries = faulty.withColumn("entry", F.struct("turn", "cascades"))
-    label = [*RUN, "entity", "label_key"]
-    first_entries = entries.groupBy(*label).agg(F.min("entry").alias("first_entry"))
-    logged = skew_join(entries, first_entries, label).where("not cascades or entry = first_entry")
-    return logged.withColumn("reason", F.expr("if(cascades, 'ENTITY_SKIPPED', reason)"))
+    # Spark keeps only the first of each label in every task before it shuffles them, so a hot label does no harm.
+    place = F.rank().over(Window.partitionBy(*RUN, "entity", "label_key").orderBy("turn", "cascades"))
+    firsts = faulty.withColumn("place", place).where("place = 1 and cascades")
+    return union_all(faulty.where("not cascades"), firsts.withColumn("reason", F.lit("ENTITY_SKIPPED")))
 
 
 def skips(model: BoundModel) -> DataFrame:
@@ -161,30 +159,19 @@ def findings(model: BoundModel) -> DataFrame:
     """One row per note about a bound entity, its properties or its relationships, with a ``code`` and a ``detail``."""
     model.complete()
     column_name = "if(code = 'FK_PROPERTY_RENAMED', wanted_name, name)"
-    left_out = model.unmapped_columns.where("include_unmapped_columns and not added")
+    # Nothing can be bound to a column of an unsupported type, so all such columns are unmapped.
+    offered = table_columns(model.bound_entities.where("include_unmapped_columns"), model.column_index)
     return union_all(
         lookup_findings(model),
         _noted(model.columns.where("exposed and origin != 'data'"), "property", column_name, _COLUMN_FINDINGS),
-        _noted(left_out, "property", "column_name", _UNMAPPED_FINDINGS),
+        _noted(offered, "property", "column_name", _UNMAPPED_FINDINGS),
         _noted(model.relationships.withColumn("entity", F.lit("")), "relationship", "base_name", _NAME_FINDINGS),
     )
 
 
 def unresolved_counts(model: BoundModel) -> DataFrame:
     """The number of ``unresolved`` bindings of each run that has any."""
-    return lookup_findings(model).where(blocks_publication()).groupBy(RUN).agg(F.count("*").alias("unresolved"))
-
-
-def tally_logs(skip_log: DataFrame, finding_log: DataFrame) -> DataFrame:
-    """Per ontology, maps of a few dozen counts: ``skipped_by_kind``, ``skipped_by_reason`` and ``findings_by_code``."""
-    of_skips = "stack(2, 'skipped_by_kind', kind, 'skipped_by_reason', kind || ':' || reason) as (tally, key)"
-    entries = union_all(
-        skip_log.selectExpr("ontology_id", of_skips),
-        finding_log.selectExpr("ontology_id", "'findings_by_code' as tally", "code as key"),
-    )
-    as_map = "map_from_entries(sort_array(collect_list(struct(key, count)) filter (where tally = '{0}'))) as {0}"
-    tallies = (F.expr(as_map.format(name)) for name in ("skipped_by_kind", "skipped_by_reason", "findings_by_code"))
-    return entries.groupBy(entries.columns).count().groupBy("ontology_id").agg(*tallies)
+    return lookup_findings(model).where(BLOCKS_PUBLICATION).groupBy(RUN).agg(F.count("*").alias("unresolved"))
 
 
 def summarise_skips(log: DataFrame) -> DataFrame:
@@ -206,9 +193,7 @@ def summarise_skips(log: DataFrame) -> DataFrame:
 def summarise_findings(log: DataFrame) -> DataFrame:
     """Findings per code and, as code ``ALL``, in total, with the ontologies that they concern and block."""
     per_ontology = (
-        log.select(
-            "ontology_id", blocks_publication().alias("blocks"), F.explode(F.array("code", F.lit("ALL"))).alias("code")
-        )
+        log.selectExpr("ontology_id", f"{BLOCKS_PUBLICATION} as blocks", "explode(array(code, 'ALL')) as code")
         .groupBy("code", "ontology_id")
         .agg(F.count("*").alias("findings"), F.bool_or("blocks").alias("blocked"))
     )

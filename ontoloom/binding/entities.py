@@ -36,9 +36,8 @@ def bind_entities(properties: DataFrame, classes: DataFrame) -> DataFrame:
     which a join condition may name the key.
     """
     bound_property = F.when(F.col("reason").isNull(), F.struct("label", "column_name", "data_type", "physical_name"))
-    declared = classes.withColumn("label_key", folded(F.get("primary_key", 0)))
     keys = (
-        properties.join(declared, [*CLASS, "label_key"], "left_semi")
+        properties.where("names_key")
         .groupBy(*CLASS)
         .agg(F.count("*").alias("key_rows"), F.min(bound_property).alias("key"))
     )

@@ -28,14 +28,14 @@ def _spelling(name: Column) -> Column:
 
 
 def _join_keys(spellings: Sequence[Column]) -> Column:
-    """One row per key of the ``spellings``. Two names that match in any tier share a key.
+    """The keys of the ``spellings``. Two names that match in any tier share a key.
 
     A name almost always has just one, its normal form. But folding can create ASCII letters, as it does for
     ``Straße``, and some names have none.
     """
     plain = [non_empty(F.lower(name["bare"])) for name in spellings]
     caseless = [F.coalesce(non_empty(alphanumerics(name["caseless"])), name["caseless"]) for name in spellings]
-    return F.explode(F.array_except(F.array(*plain, *caseless), F.lit([None])))
+    return F.array_except(F.array(*plain, *caseless), F.lit([None]))
 
 
 def _first_attempt(candidates: Sequence[Column], column: Column) -> Column:
@@ -62,25 +62,25 @@ def _first_attempt(candidates: Sequence[Column], column: Column) -> Column:
     return F.coalesce(*outcomes)
 
 
-def column_index(catalog: DataFrame, named: DataFrame) -> DataFrame:
-    """The catalog's distinct columns by ``table``, with their types and ``spelling``, once per join ``key``.
+def column_index(catalog: DataFrame, classes: DataFrame) -> DataFrame:
+    """The distinct columns of each class's ``table``, with their types and ``spelling``, once per join ``key``.
 
-    Only the tables that are ``named`` as a ``physical_table`` of their lakehouse, in any case, are indexed. Of a name
-    that a table lists twice, the first counts.
+    One row of each column ``is_primary``. Of a name that a table lists twice, the first counts.
     """
-    wanted = named.select("lakehouse_id", folded("physical_table").alias("table_key"))
-    listed = catalog.where("column_name is not null").withColumn("table_key", folded("table_name"))
-    needed = skew_join(listed, wanted, wanted.columns, "left_semi").drop("table_key")
-    columns = first_per_key(needed, [*TABLE, "column_name"], ["ordinal", "data_type"])
-    described = columns.select(
-        F.struct(*TABLE).alias("table"),
+    listed = catalog.where("column_name is not null").select(
+        F.struct(*TABLE).alias("table"), "column_name", "ordinal", "data_type"
+    )
+    needed = skew_join(listed, classes, "table", "left_semi")
+    described = first_per_key(needed, ["table", "column_name"], ["ordinal", "data_type"]).select(
+        "table",
         "ordinal",
         "column_name",
         F.col("data_type").alias("physical_type"),
         logical_type("data_type").alias("data_type"),
         _spelling(F.col("column_name")).alias("spelling"),
     )
-    return described.withColumn("key", _join_keys([F.col("spelling")]))
+    keyed = described.select("*", F.posexplode(_join_keys([F.col("spelling")])).alias("place", "key"))
+    return keyed.withColumn("is_primary", F.col("place") == 0).drop("place")
 
 
 def best_hits(wishes: DataFrame, identity: Sequence[str], most: int, index: DataFrame, wide: bool) -> DataFrame:
@@ -95,7 +95,7 @@ def best_hits(wishes: DataFrame, identity: Sequence[str], most: int, index: Data
     """
     spellings = {f"spelling_{place}": _spelling(F.get("candidates", place)) for place in range(most)}
     candidates = [F.col(name) for name in spellings]
-    keyed = wishes.withColumns(spellings).withColumn("key", _join_keys(candidates))
+    keyed = wishes.withColumns(spellings).withColumn("key", F.explode(_join_keys(candidates)))
     pairs = skew_join(keyed, index, ["table", "key"], "left").select(
         *wishes.columns,
         _first_attempt(candidates, F.col("spelling")).alias("attempt"),

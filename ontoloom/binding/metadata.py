@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ontoloom.binding.keys import RUN
 from ontoloom.binding.model import BoundModel
 from ontoloom.functions.identifiers import stable_id
-from ontoloom.functions.text import Text, collapsed
-from ontoloom.ontology.annotations import cleaned
+from ontoloom.functions.text import Text, collapsed, message
+from ontoloom.ontology.annotations import METADATA_OPTIONS, cleaned
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import last_per_key, union_all
 
@@ -15,89 +15,53 @@ from ontoloom.operators.tables import last_per_key, union_all
 FOREIGN_KEY_ANNOTATIONS = {
     "physicalDataPropertyName": "fk",
     "classification": "'Foreign Key'",
-    "references": "target_name || '.' || target_key",
-    "objectProperty": "label",
-    "joinCondition": "join_condition",
-    "cardinality": "cardinality",
+    "references": "link.target_name || '.' || link.target_key",
+    "objectProperty": "link.label",
+    "joinCondition": "link.join_condition",
+    "cardinality": "link.cardinality",
 }
 
 COLUMN = [*RUN, "entity", "column_name"]
 
 
-def _foreign_key_properties(model: BoundModel) -> DataFrame:
-    """Each exposed foreign-key column with the object property that brought it in."""
-    links = model.links.selectExpr(
-        *RUN,
-        "iri as source_iri",
-        "label",
-        "comment",
-        "join_condition",
-        "cardinality",
-        "coalesce(if(target.reason is null, target.entity, target.local_name), '?') as target_name",
-        "coalesce(target.key_property, get(target.primary_key, 0), '?') as target_key",
-    )
-    exposed = model.columns.where("exposed and origin = 'fk'").select(*COLUMN, "source_iri", "fk")
-    return exposed.join(links, [*RUN, "source_iri"])
-
-
-def foreign_key_descriptions(model: BoundModel) -> DataFrame:
-    """The ``description`` of each foreign-key property, where the request wants descriptions."""
-    text = "concat_ws(' ', 'Foreign key to ' || target_name || ' (' || target_key || ').', comment) as description"
-    wanted = model.runs.where("property_descriptions")
-    return _foreign_key_properties(model).selectExpr(*COLUMN, text).transform(skew_join, wanted, RUN, "left_semi")
-
-
-def foreign_key_annotations(model: BoundModel) -> DataFrame:
-    """The ``name`` and ``value`` of the annotations of foreign-key properties. Stated ones override standard ones."""
-    properties = _foreign_key_properties(model)
-    pairs = ", ".join(f"'{name}', {value}" for name, value in FOREIGN_KEY_ANNOTATIONS.items())
-    standard = properties.selectExpr(*COLUMN, f"explode(map({pairs})) as (name, value)", "0 as weight")
-    extras = model.source.stated_annotations.where("name not in ('joinCondition', 'cardinality')")
-    stated = properties.join(extras.withColumnRenamed("iri", "source_iri"), ["ontology_id", "source_iri"])
-    offers = union_all(standard, stated.selectExpr(*COLUMN, "name", "value", "1 as weight"))
-    chosen = last_per_key(offers, [*COLUMN, "name"], ["weight"]).withColumn("kind", F.lit("property"))
-    return cleaned(chosen, model.source.ontologies).select(*COLUMN, "name", "value")
-
-
 def described_properties(model: BoundModel) -> DataFrame:
     """The exposed columns, each with its ``description``, if any."""
-    wanted = model.source.ontologies.where("property_descriptions")
-    comments = (
-        model.source.data_properties.where("comment is not null")
-        .select("ontology_id", "class_iri", F.col("iri").alias("source_iri"), F.lit("data").alias("origin"), "comment")
-        .transform(skew_join, wanted, "ontology_id", "left_semi")
-    )
+    comments = model.source.resources.selectExpr("ontology_id", "iri as source_iri", "comment").dropna()
+    of_link = F.concat_ws(" ", message("Foreign key to {} ({}).", "link.target_name", "link.target_key"), "comment")
+    text = F.when(F.col("origin") == "fk", of_link).otherwise(collapsed("comment"))
     return (
         model.columns.where("exposed")
-        .join(comments, ["ontology_id", "class_iri", "source_iri", "origin"], "left")
-        .join(foreign_key_descriptions(model), COLUMN, "left")
-        .withColumn("description", F.coalesce("description", collapsed("comment")))
+        .transform(skew_join, comments, ["ontology_id", "source_iri"], "left")
+        .withColumn("description", F.when(F.col("property_descriptions"), text))
         .drop("comment")
     )
 
 
-def property_annotations(model: BoundModel) -> DataFrame:
-    """The ``name`` and ``value`` of the annotations of data and foreign-key properties, by entity and column."""
-    stated = model.source.annotations.where("kind = 'property'").selectExpr(
-        "ontology_id", "iri as source_iri", "name", "value"
-    )
-    data_columns = model.columns.where("origin = 'data'").select(*COLUMN, "source_iri")
-    return union_all(
-        skew_join(data_columns, stated, ["ontology_id", "source_iri"]).drop("source_iri"),
-        foreign_key_annotations(model),
-    )
+def foreign_key_annotations(model: BoundModel, properties: DataFrame, *carried: str) -> DataFrame:
+    """The ``name`` and ``value`` of the annotations of the foreign keys among the :func:`described_properties`.
+
+    Stated ones override standard ones. Each has its ``COLUMN`` and the ``carried`` columns of its property.
+    """
+    keys, owner = properties.where("origin = 'fk'").drop("name"), [*COLUMN, *carried, *METADATA_OPTIONS]
+    pairs = ", ".join(f"'{name}', {value}" for name, value in FOREIGN_KEY_ANNOTATIONS.items())
+    standard = keys.selectExpr(*owner, f"explode(map({pairs})) as (name, value)", "0 as weight")
+    extras = model.source.stated_annotations.where("name not in ('joinCondition', 'cardinality')")
+    stated = keys.join(extras.withColumnRenamed("iri", "source_iri"), ["ontology_id", "source_iri"])
+    offers = union_all(standard, stated.selectExpr(*owner, "name", "value", "1 as weight"))
+    return cleaned(last_per_key(offers, [*COLUMN, "name"], ["weight"]), of_classes=False).drop("weight")
+
+
+def property_annotations(model: BoundModel, properties: DataFrame, *carried: str) -> DataFrame:
+    """Like :func:`foreign_key_annotations`, but with those of data properties too."""
+    owners = properties.where("origin = 'data'").selectExpr(*COLUMN, *carried, *METADATA_OPTIONS, "source_iri as iri")
+    stated = skew_join(owners, model.source.property_annotations, ["ontology_id", "iri"]).drop("iri")
+    return union_all(cleaned(stated, of_classes=False), foreign_key_annotations(model, properties, *carried))
 
 
 def entity_annotations(model: BoundModel) -> DataFrame:
     """The ``name`` and ``value`` of the annotations of each entity."""
-    stated = model.source.annotations.where("kind = 'class'").selectExpr(
-        "ontology_id", "iri as class_iri", "name", "value"
-    )
-    return (
-        model.bound_entities.select(*RUN, "class_iri", "entity")
-        .join(stated, ["ontology_id", "class_iri"])
-        .drop("class_iri")
-    )
+    owners = model.bound_entities.selectExpr(*RUN, "entity", *METADATA_OPTIONS, "class_iri as iri")
+    return cleaned(owners.join(model.source.class_annotations, ["ontology_id", "iri"]).drop("iri"), of_classes=True)
 
 
 def with_model_name(rows: DataFrame, model: BoundModel) -> DataFrame:

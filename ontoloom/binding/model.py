@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ontoloom.binding import columns, data_properties, entities, matching, relationships, tables
 from ontoloom.binding.keys import RUN
 from ontoloom.binding.widths import ClassWidths
+from ontoloom.ontology.elements import with_join_parts
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import OPTION_NAMES
-from ontoloom.operators.joins import skew_join
 from ontoloom.session import concurrently
 from ontoloom.storage.stages import stage, stored_stage
 
@@ -38,8 +38,8 @@ class BoundModel:
 
     @stored_stage
     def column_index(self) -> DataFrame:
-        """The columns of the tables that classes name, prepared for matching."""
-        return matching.column_index(self.catalog, skew_join(self.source.classes, self.runs, "ontology_id"))
+        """The columns of the tables that classes use, prepared for matching."""
+        return matching.column_index(self.catalog, self.classes)
 
     @stored_stage
     def classes(self) -> DataFrame:
@@ -83,8 +83,7 @@ class BoundModel:
     @stored_stage
     def links(self) -> DataFrame:
         """Every object property with its checked ends and join condition."""
-        ends, declared = concurrently(self.spark, lambda: self.entities, lambda: self.source.object_properties)
-        return relationships.check_links(declared, self.runs, ends)
+        return relationships.check_links(with_join_parts(self.source.resources), self.runs, self.entities)
 
     @stored_stage
     def foreign_keys(self) -> DataFrame:

@@ -8,6 +8,7 @@ from ontoloom.binding.matching import match_columns
 from ontoloom.binding.widths import gathered
 from ontoloom.functions.names import normal_form, safe_identifier
 from ontoloom.functions.text import folded
+from ontoloom.ontology.elements import relationship_name
 from ontoloom.ontology.vocabulary import with_foreign_key_candidates
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.naming import unique_names
@@ -66,10 +67,11 @@ def check_links(object_properties: DataFrame, runs: DataFrame, entities: DataFra
     """
     end = F.struct(*_END_FIELDS, folded("physical_table").alias("table_key"))
     links = skew_join(object_properties, runs.select(*RUN, *_SWITCHES, "allow_self_relationships"), "ontology_id")
+    # Joining both ends under the same names lets Spark exchange the entities only once.
+    ends = entities.select(*CLASS, end.alias("end"))
     for role, iri in (("source", "domain_iri"), ("target", "range_iri")):
-        links = skew_join(
-            links, entities.select(*RUN, F.col("class_iri").alias(iri), end.alias(role)), [*RUN, iri], "left"
-        )
+        links = skew_join(links.withColumn("class_iri", F.col(iri)), ends, CLASS, "left").withColumnRenamed("end", role)
+    links = links.drop("class_iri").withColumn("base_name", relationship_name("target.local_name"))
 
     sides = {
         "left_key": folded("left_table"),
@@ -155,6 +157,9 @@ def foreign_key_wishes(links: DataFrame, names: DataFrame) -> DataFrame:
         "target.entity as to_entity",
         "target.key_column as to_column",
         "target.key_type",
+        """struct(label, join_condition, cardinality,
+            coalesce(if(target.reason is null, target.entity, target.local_name), '?') as target_name,
+            coalesce(target.key_property, get(target.primary_key, 0), '?') as target_key) as link""",
         "stack(2, false, fk, true, spare_fk) as (is_spare, fk)",
     )
     return with_foreign_key_candidates(skew_join(roles, names, ["ontology_id", "fk"]))

@@ -19,30 +19,34 @@ from ontoloom.storage.stages import stage
 
 COUNTS = """classes classes_with_table data_properties object_properties entities properties foreign_key_properties
     unmapped_properties relationships skipped findings unresolved""".split()
+TALLIES = ("skipped_by_kind", "skipped_by_reason", "findings_by_code")
 FORMS_PER_SLICE = 256
 
 
 def run_counts(model: BoundModel, skips: DataFrame, findings: DataFrame) -> DataFrame:
-    """The ``COUNTS`` of every run: what it was given, what it bound and what it logged."""
-    properties = model.columns.where("exposed")
+    """The ``COUNTS`` of what every run was given, bound and logged, and the ``TALLIES``, maps of a few dozen counts."""
+
+    def entries(rows: DataFrame, **keys: str) -> DataFrame:
+        """Per row and name, the key to count it under. That of one of the ``COUNTS`` is a condition."""
+        pairs = ", ".join(f"'{name}', string({key})" for name, key in keys.items())
+        return rows.selectExpr(*RUN, f"stack({len(keys)}, {pairs}) as (name, key)")
+
+    of_classes = dict(classes_with_table="physical_table is not null", entities="reason is null")
+    origins = dict(foreign_key_properties="origin = 'fk'", unmapped_properties="origin = 'unmapped'")
     items = union_all(
-        model.runs.select(*RUN),
-        model.entities.selectExpr(
-            *RUN, "true as classes", "physical_table is not null as classes_with_table", "reason is null as entities"
-        ),
-        model.data_properties.selectExpr(*RUN, "true as data_properties"),
-        model.links.selectExpr(*RUN, "true as object_properties"),
-        properties.selectExpr(
-            *RUN,
-            "true as properties",
-            "origin = 'fk' as foreign_key_properties",
-            "origin = 'unmapped' as unmapped_properties",
-        ),
-        model.foreign_keys.where("not is_spare and reason is null").selectExpr(*RUN, "true as relationships"),
-        skips.selectExpr(*RUN, "true as skipped"),
-        findings.select(*RUN, F.lit(True).alias("findings"), diagnostics.blocks_publication().alias("unresolved")),
+        entries(model.runs, runs="true"),
+        entries(model.entities, classes="true", **of_classes),
+        entries(model.data_properties, data_properties="true"),
+        entries(model.links, object_properties="true"),
+        entries(model.columns.where("exposed"), properties="true", **origins),
+        entries(model.foreign_keys, relationships="not is_spare and reason is null"),
+        entries(skips, skipped="true", skipped_by_kind="kind", skipped_by_reason="kind || ':' || reason"),
+        entries(findings, findings="true", unresolved=diagnostics.BLOCKS_PUBLICATION, findings_by_code="code"),
     )
-    return items.groupBy(*RUN).agg(*(F.count_if(name).alias(name) for name in COUNTS))
+    total = "zeroifnull(sum(count) filter (where name = '{0}' and key = 'true')) as {0}"
+    as_map = "map_from_entries(sort_array(collect_list(struct(key, count)) filter (where name = '{0}'))) as {0}"
+    aggregates = [*map(total.format, COUNTS), *map(as_map.format, TALLIES)]
+    return items.groupBy(items.columns).count().groupBy(*RUN).agg(*map(F.expr, aggregates))
 
 
 class _PolicyModel(BoundModel):

@@ -74,18 +74,14 @@ def schema_triples(model: BoundModel, base_iri: Column | None = None) -> DataFra
 
     Their IRIs start with ``base_iri``, an expression over the request and its ``name``; by default :func:`base_by_id`.
     """
-    source = model.source
-    properties, *_ = concurrently(
+    properties, _ = concurrently(
         model.spark,
         lambda: materialize(with_export_name(metadata.described_properties(model), model), "exported-properties"),
         model.complete,
-        lambda: source.annotations,
     )
     entities = model.bound_entities
-    ontologies = metadata.with_model_name(entities.select(*RUN).distinct(), model)
-    annotated = metadata.property_annotations(model).join(
-        properties.select(*metadata.COLUMN, "export_name"), metadata.COLUMN
-    )
+    ontologies = metadata.with_model_name(entities.select(*RUN), model)
+    annotated = metadata.property_annotations(model, properties, "export_name")
 
     triples = union_all(
         _statements(ontologies, F.lit(""), {"rdf:type": F.lit("owl:Ontology"), "rdfs:label": "model_name"}),
@@ -125,7 +121,7 @@ def schema_triples(model: BoundModel, base_iri: Column | None = None) -> DataFra
     )
     relative, base = triples.where("o is not null").distinct(), base_by_id()
     if base_iri is not None:
-        bases = source.headers.select("ontology_id", base_iri.alias("base"))
+        bases = model.source.headers.select("ontology_id", base_iri.alias("base"))
         relative, base = skew_join(relative, bases, "ontology_id"), F.col("base")
     is_link = F.col("p").isin(*_LINKING_PREDICATES)
     return relative.select(

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontoloom.functions.text import collapsed, folded, non_empty, trimmed
-from ontoloom.ontology.headers import with_term
+from ontoloom.functions.text import collapsed, folded, trimmed
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.tables import last_per_key, union_all
+from ontoloom.operators.tables import union_all, with_defaults
 
 # The annotations that are listed first, in this order. All others follow by name.
 LEADING_ANNOTATIONS = {
@@ -17,57 +16,38 @@ LEADING_ANNOTATIONS = {
         businessRule enumerationValues""".split(),
 }
 
+# The options that say which metadata is wanted.
+METADATA_OPTIONS = ["property_descriptions", "property_annotations", "annotation_exclude"]
 
-def stated_annotations(triples: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per resource, each literal-valued predicate of the namespace: its ``name``, and its ``value`` unless blank."""
-    literals = with_term(triples.where("o_kind = 'literal'"), requests).where("term is not null")
-    named = literals.withColumnsRenamed({"s": "iri", "term": "name"})
-    return named.groupBy("ontology_id", "iri", "name").agg(F.min(non_empty(trimmed("o"))).alias("value"))
+_ELEMENT = ["ontology_id", "iri"]
 
 
-def permitted_values(
-    triples: DataFrame, requests: DataFrame, resources: DataFrame, data_properties: DataFrame
-) -> DataFrame:
-    """The distinct permitted ``value`` of each enumerated property; null for members that don't name one."""
-    members = (
-        with_term(triples.where(F.col("p").endswith("hasEnumerationValue")), requests)
-        .where("term = 'hasEnumerationValue'")
-        .selectExpr("ontology_id", "s as iri", "o", "o_kind")
-        .join(data_properties, ["ontology_id", "iri"], "left_semi")
-    )
-    named = resources.selectExpr("ontology_id", "iri as o", "coalesce(enumeration_value, label) as member_name")
-    value = F.when(F.col("o_kind") == "literal", non_empty(trimmed("o"))).otherwise(F.col("member_name"))
-    return (
-        skew_join(members, named, ["ontology_id", "o"], "left")
-        .select("ontology_id", "iri", value.alias("value"))
-        .distinct()
-    )
-
+def value_lists(members: DataFrame, resources: DataFrame) -> DataFrame:
+    """Each enumeration's distinct permitted values as one text, in alphabetical order regardless of case.
 
-def value_lists(values: DataFrame) -> DataFrame:
-    """Each enumerated property's permitted values as one text, in alphabetical order regardless of case."""
-    in_order = F.sort_array(F.collect_list(F.struct(folded("value"), "value")))["value"]
-    return values.groupBy("ontology_id", "iri").agg(
-        F.count("value").alias("value_count"), F.array_join(in_order, "; ").alias("value_list")
+    If it has none, a ``stated_list`` among the ``members`` stands in.
+    """
+    named = resources.selectExpr("ontology_id", "iri as member", "coalesce(enumeration_value, label) as member_name")
+    value = F.coalesce("literal", "member_name")
+    in_order = F.sort_array(F.collect_set(F.when(value.isNotNull(), F.struct(folded(value), value.alias("value")))))
+    return (
+        skew_join(members, named, ["ontology_id", "member"], "left")
+        .transform(with_defaults, stated_list="string")
+        .groupBy(_ELEMENT)
+        .agg(in_order["value"].alias("listed"), F.min("stated_list").alias("stated_list"))
+        .selectExpr(
+            *_ELEMENT,
+            "bigint(size(listed)) as value_count",
+            "coalesce(nullif(array_join(listed, '; '), ''), stated_list, '') as value_list",
+        )
     )
 
 
-def cleaned(annotations: DataFrame, requests: DataFrame) -> DataFrame:
-    """Put each ``value`` on one line, and drop the annotations that are empty or that the request doesn't want.
-
-    The column ``kind`` tells those of a ``class`` from those of a property.
-    """
-    wishes = requests.select(
-        "ontology_id",
-        "property_annotations",
-        F.transform(F.array_compact("annotation_exclude"), folded).alias("unwanted"),
-    )
-    kept = (
-        annotations.where(trimmed("value") != "")
-        .transform(skew_join, wishes, "ontology_id")
-        .where(F.expr("kind = 'class' or property_annotations") & ~F.array_contains("unwanted", folded("name")))
-    )
-    return kept.withColumn("value", collapsed("value")).select(*annotations.columns)
+def cleaned(annotations: DataFrame, of_classes: bool) -> DataFrame:
+    """Put each ``value`` on one line, and drop the annotations that are empty or that their options don't want."""
+    unwanted = F.array_contains(F.transform(F.array_compact("annotation_exclude"), folded), folded("name"))
+    kept = annotations.where((trimmed("value") != "") & (F.col("property_annotations") | of_classes) & ~unwanted)
+    return kept.withColumn("value", collapsed("value")).drop(*METADATA_OPTIONS)
 
 
 def annotation_rank(leading: Column) -> Column:
@@ -76,27 +56,23 @@ def annotation_rank(leading: Column) -> Column:
     return F.struct(place.alias("place"), "name")
 
 
-def element_annotations(
-    stated: DataFrame, classes: DataFrame, data_properties: DataFrame, enumerations: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """The cleaned annotations of each class and data property.
+def as_classes(stated: DataFrame, labels: DataFrame) -> DataFrame:
+    """The annotations that resources have if they are classes. A class's label is one, unless it states its own."""
+    return union_all(stated.where("name != 'synonyms'"), labels.selectExpr(*_ELEMENT, "'label' name", "label value"))
 
-    A class's label is an annotation unless it states its own; a property's permitted values replace a stated list.
-    """
-    element = ["ontology_id", "iri"]
-    class_labels = classes.selectExpr("ontology_id", "class_iri as iri", "'label' as name", "label as value")
-    lists = enumerations.where("value_list != ''").selectExpr(
-        *element, "'enumerationValues' as name", "value_list as value"
-    )
-    of_classes = stated.where("name != 'synonyms'").join(class_labels, element, "left_semi")
-    of_properties = stated.join(data_properties, element, "left_semi")
-    offers = union_all(
-        class_labels.selectExpr("*", "'class' as kind", "0 as weight"),
-        of_classes.selectExpr("*", "'class' as kind", "1 as weight"),
-        of_properties.selectExpr("*", "'property' as kind", "1 as weight"),
-        lists.selectExpr("*", "'property' as kind", "2 as weight"),
-    )
-    return cleaned(last_per_key(offers, [*element, "kind", "name"], ["weight"]), requests).drop("weight")
+
+def as_data_properties(stated: DataFrame, members: DataFrame, resources: DataFrame) -> DataFrame:
+    """The annotations that resources have if they are data properties. Permitted values replace a stated list."""
+    is_list = F.col("name") == "enumerationValues"
+    offers = union_all(members, stated.where(is_list).selectExpr(*_ELEMENT, "value as stated_list"))
+    lists = value_lists(offers, resources).selectExpr(*_ELEMENT, "'enumerationValues' as name", "value_list as value")
+    return union_all(stated.where(~is_list), lists)
+
+
+def element_annotations(annotations: DataFrame, elements: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
+    """The cleaned ``annotations`` of the ``elements``, whose ``kind`` is ``class`` or ``property``."""
+    own = annotations.join(elements, _ELEMENT, "left_semi").withColumn("kind", F.lit(kind))
+    return cleaned(skew_join(own, requests.select("ontology_id", *METADATA_OPTIONS), "ontology_id"), kind == "class")
 
 
 def in_display_order(annotations: DataFrame) -> DataFrame:

@@ -1,36 +1,12 @@
-"""Classes, data properties and object properties. Where a value is stated twice, the smallest counts."""
-
-from functools import reduce
-from operator import or_
+"""Classes, data properties and object properties."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.functions.names import local_name, safe_identifier
-from ontoloom.functions.text import list_items, non_empty, replaced, trimmed
+from ontoloom.functions.text import list_items, non_empty, replaced
 from ontoloom.functions.types import declared_type
-from ontoloom.ontology.headers import with_term
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.tables import union_all
-
-# The columns of the resource table, and what fills them: the value of a standard predicate, the IRI that one leads
-# to, the value of an annotation in the ontology's namespace, or whether the resource is declared to be of a type.
-_STANDARD_VALUES = {"label": "rdfs:label", "comment": "rdfs:comment", "range": "rdfs:range"}
-_LINKS = {"domain_iri": "rdfs:domain", "range_iri": "rdfs:range"}
-_ANNOTATIONS = {
-    "physical_table": "physicalClassName",
-    "primary_key": "primaryKey",
-    "subject_area": "subjectArea",
-    "synonyms": "synonyms",
-    "physical_name": "physicalDataPropertyName",
-    "sql_type": "sqlDataType",
-    "enumeration_value": "enumerationValue",
-    "join_condition": "joinCondition",
-    "cardinality": "cardinality",
-}
-_TYPES = {
-    "is_class": "owl:Class", "is_data_property": "owl:DatatypeProperty", "is_object_property": "owl:ObjectProperty"
-}
 
 _SQL_NAME = r"[\p{L}\p{N}_$#]++"
 _SIDE = rf"\s*+(?:{_SQL_NAME}\.)*?({_SQL_NAME})\.({_SQL_NAME})\s*+"
@@ -38,50 +14,6 @@ _JOIN_CONDITION = rf"(?U)\A{_SIDE}={_SIDE}\z"
 JOIN_PARTS = ["left_table", "left_column", "right_table", "right_column"]
 
 
-def describe_resources(triples: DataFrame, requests: DataFrame) -> DataFrame:
-    """One wide row per resource (``iri``), with everything single-valued that extraction needs.
-
-    The aggregates have a fixed size and combine inside each task, so neither repeated triples nor a huge ontology or
-    subject make a group grow. Most triples have standard predicates, and are shuffled only in that combined form;
-    just the declarations and annotations have to meet their ontology's namespace first.
-    """
-    predicate = F.col("p")
-    standard_predicates = [*_STANDARD_VALUES.values(), *_LINKS.values()]
-    terms = [*_ANNOTATIONS.values(), "hasEnumerationValue"]
-    # Fields travel as small numbers, which the aggregates compare much faster than text.
-    fields = list(dict.fromkeys([*standard_predicates, "rdf:type", *_TYPES.values(), *terms]))
-
-    def facts(rows: DataFrame, iri: str, field: str) -> DataFrame:
-        return rows.select(
-            "ontology_id",
-            F.expr(iri).alias("iri"),
-            F.array_position(F.lit(fields), F.expr(field)).alias("field"),
-            F.when(~predicate.isin("rdf:type", "rdfs:domain"), non_empty(trimmed("o"))).alias("value"),
-            F.when(predicate.isin(*_LINKS.values()) & (F.col("o_kind") == "iri"), F.col("o")).alias("link"),
-        )
-
-    def smallest(column: str, columns: dict[str, str]) -> list[str]:
-        return [
-            f"min({column}) filter (where field = {fields.index(key) + 1}) as {name}" for name, key in columns.items()
-        ]
-
-    is_typing = F.expr("p = 'rdf:type' and o_kind = 'iri'")
-    is_declaration = is_typing & (F.col("s_kind") == "iri") & F.col("o").isin(*_TYPES.values())
-    standard = triples.where(predicate.isin(standard_predicates) | is_typing)
-    specific = with_term(triples.where(reduce(or_, map(predicate.endswith, terms), is_declaration)), requests)
-    all_facts = union_all(
-        facts(standard, iri="if(p = 'rdf:type', o, s)", field="p"),
-        facts(specific, iri="s", field="if(p = 'rdf:type', o, term)"),
-    )
-    flags = {**_TYPES, "has_instances": "rdf:type", "is_enumerated": "hasEnumerationValue"}
-    aggregates = [
-        *smallest("value", _STANDARD_VALUES | _ANNOTATIONS),
-        *smallest("link", _LINKS),
-        *(f"bool_or(field <=> {fields.index(key) + 1}) as {name}" for name, key in flags.items()),
-    ]
-    return all_facts.groupBy("ontology_id", "iri").agg(*map(F.expr, aggregates))
-
-
 def _label() -> Column:
     return F.coalesce("label", local_name("iri")).alias("label")
 
@@ -101,14 +33,14 @@ def extract_classes(resources: DataFrame) -> DataFrame:
     )
 
 
-def extract_data_properties(resources: DataFrame, classes: DataFrame, triples: DataFrame) -> DataFrame:
+def class_labels(resources: DataFrame) -> DataFrame:
+    """The ``label`` of each class (``iri``) that has no annotation of that name."""
+    return resources.where("is_class and not annotates_label").select("ontology_id", "iri", _label())
+
+
+def extract_data_properties(resources: DataFrame, classes: DataFrame, domains: DataFrame) -> DataFrame:
     """One row per data property and class among its domains."""
-    domains = (
-        triples.where("p = 'rdfs:domain'")
-        .selectExpr("ontology_id", "o as class_iri", "s as iri")
-        .distinct()
-        .transform(skew_join, classes, ["ontology_id", "class_iri"], "left_semi")
-    )
+    domains = skew_join(domains, classes, ["ontology_id", "class_iri"], "left_semi")
     properties = resources.where("is_data_property").select(
         "ontology_id",
         "iri",
@@ -123,18 +55,21 @@ def extract_data_properties(resources: DataFrame, classes: DataFrame, triples: D
     )
 
 
-def extract_object_properties(resources: DataFrame, classes: DataFrame) -> DataFrame:
-    """Object properties with the parts of their join condition and the ``base_name`` of their relationship.
-
-    The name drops the range's name from the end, so ``Parcel_HasOwner_Depot`` gives ``ParcelHasOwner``.
-    """
-    ranges = classes.selectExpr("ontology_id", "class_iri as range_iri", "'_' || local_name as ending")
+def relationship_name(range_name: str) -> Column:
+    """An object property's ``local_name`` without its range's at the end: ``Van_Uses_Depot`` gives ``VanUses``."""
+    ending = f"'_' || {range_name}"
     stem = F.expr(
-        """if(endswith(local_name, ending) and local_name != ending,
-              left(local_name, length(local_name) - length(ending)), local_name)"""
+        f"""if(endswith(local_name, {ending}) and local_name != {ending},
+               left(local_name, length(local_name) - length({ending})), local_name)"""
     )
+    return safe_identifier(replaced(stem, {"_": ""}), "Rel")
+
+
+def extract_object_properties(resources: DataFrame, classes: DataFrame) -> DataFrame:
+    """Object properties with the parts of their join condition and the ``base_name`` of their relationship."""
+    ranges = classes.selectExpr("ontology_id", "class_iri as range_iri", "local_name as range_name")
     named = with_join_parts(resources).transform(skew_join, ranges, ["ontology_id", "range_iri"], "left")
-    return named.withColumn("base_name", safe_identifier(replaced(stem, {"_": ""}), "Rel")).drop("ending")
+    return named.withColumn("base_name", relationship_name("range_name")).drop("range_name")
 
 
 def with_join_parts(resources: DataFrame) -> DataFrame:

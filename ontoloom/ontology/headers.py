@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions.names import local_name, safe_identifier
 from ontoloom.functions.text import non_empty, trimmed
-from ontoloom.operators.joins import skew_join
 
 # The annotation whose declaration gives the namespace away.
 _TELLTALE = "physicalClassName"
@@ -40,10 +39,11 @@ def with_namespace(ontologies: DataFrame, triples: DataFrame) -> DataFrame:
     return ontologies.join(found, "ontology_id", "left").withColumn("namespace", namespace).drop("telltale")
 
 
-def stated_labels(triples: DataFrame) -> DataFrame:
-    """Every ``label`` of every resource (``iri``)."""
-    labels = triples.where("p = 'rdfs:label'")
-    return labels.select("ontology_id", F.col("s").alias("iri"), non_empty(trimmed("o")).alias("label"))
+def header_labels(triples: DataFrame, requests: DataFrame) -> DataFrame:
+    """The smallest ``label`` of each request's own ``iri``, straight from the triples."""
+    labels = triples.where("p = 'rdfs:label'").withColumnRenamed("s", "iri")
+    own = labels.join(requests.selectExpr("ontology_id", "ontology_iri as iri"), ["ontology_id", "iri"], "left_semi")
+    return own.groupBy("ontology_id", "iri").agg(F.min(non_empty(trimmed("o"))).alias("label"))
 
 
 def with_name(requests: DataFrame, labels: DataFrame) -> DataFrame:
@@ -51,20 +51,8 @@ def with_name(requests: DataFrame, labels: DataFrame) -> DataFrame:
 
     For a request that has a ``file_path``, the file's name stands in for a missing label.
     """
-    own_labels = (
-        labels.withColumnRenamed("iri", "ontology_iri")
-        .join(requests, ["ontology_id", "ontology_iri"], "left_semi")
-        .groupBy("ontology_id")
-        .agg(F.min("label").alias("label"))
-    )
+    own_labels = labels.selectExpr("ontology_id", "iri as ontology_iri", "label")
     path = F.col("file_path") if "file_path" in requests.columns else F.lit("")
     title = F.coalesce("label", F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*\z", ""))
     name = F.coalesce(non_empty("display_name"), safe_identifier(title, "Ontology"))
-    return requests.join(own_labels, "ontology_id", "left").withColumn("name", name)
-
-
-def with_term(triples: DataFrame, requests: DataFrame) -> DataFrame:
-    """The triples of ontologies that have a namespace, with ``term``: the rest of a predicate that lies in it."""
-    namespaces = requests.where("namespace is not null").select("ontology_id", "namespace")
-    term = F.expr("case when startswith(p, namespace) then substr(p, length(namespace) + 1) end")
-    return skew_join(triples, namespaces, "ontology_id").withColumn("term", term)
+    return requests.join(own_labels, ["ontology_id", "ontology_iri"], "left").withColumn("name", name)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from ontoloom.ontology import annotations, elements, headers, vocabulary
-from ontoloom.session import concurrently
+from ontoloom.ontology import annotations, elements, facts, headers, vocabulary
+from ontoloom.operators.tables import union_all
+from ontoloom.storage.scratch import materialize
 from ontoloom.storage.stages import stage, stored_stage
 
 
@@ -23,12 +24,17 @@ class SourceModel:
     @stage
     def headers(self) -> DataFrame:
         """The requests with their ``label`` and item ``name``."""
-        return headers.with_name(self.requests, self.resources)
+        return headers.with_name(self.requests, self.resources.where("is_ontology"))
 
-    @stored_stage
+    @stage
+    def facts(self) -> DataFrame:
+        """All that later steps need of the triples, stored with a folder per role so that each reads only its own."""
+        return materialize(facts.gather_facts(self.triples, self.requests), "facts", "role")
+
+    @stage
     def resources(self) -> DataFrame:
         """One wide row for everything that the triples describe."""
-        return elements.describe_resources(self.triples, self.requests)
+        return facts.resources(self.facts)
 
     @stage
     def classes(self) -> DataFrame:
@@ -38,7 +44,7 @@ class SourceModel:
     @stored_stage
     def data_properties(self) -> DataFrame:
         """The data properties, once per class."""
-        return elements.extract_data_properties(self.resources, self.classes, self.triples)
+        return elements.extract_data_properties(self.resources, self.classes, facts.domains(self.facts))
 
     @stage
     def object_properties(self) -> DataFrame:
@@ -50,25 +56,36 @@ class SourceModel:
         """The acronyms in each ontology's labels."""
         return vocabulary.label_acronyms(self.classes, self.data_properties)
 
-    @stored_stage
+    @stage
     def foreign_key_names(self) -> DataFrame:
         """The readable names of the columns that join conditions mention."""
         links, labels = elements.with_join_parts(self.resources), vocabulary.modal_labels(self.data_properties)
         return vocabulary.foreign_key_names(links, labels, self.acronyms)
 
     @stage
-    def permitted_values(self) -> DataFrame:
-        """The values that enumerated properties permit."""
-        return annotations.permitted_values(self.triples, self.requests, self.resources, self.data_properties)
+    def value_lists(self) -> DataFrame:
+        """The values that enumerations permit."""
+        return annotations.value_lists(facts.enumeration_members(self.facts), self.resources)
 
-    @stored_stage
+    @stage
     def stated_annotations(self) -> DataFrame:
         """The annotations of all resources, before any are cleaned or left out."""
-        return annotations.stated_annotations(self.triples, self.requests)
+        return facts.stated_annotations(self.facts)
 
-    @stored_stage
+    @stage
+    def class_annotations(self) -> DataFrame:
+        return annotations.as_classes(self.stated_annotations, elements.class_labels(self.resources))
+
+    @stage
+    def property_annotations(self) -> DataFrame:
+        members = facts.enumeration_members(self.facts)
+        return annotations.as_data_properties(self.stated_annotations, members, self.resources)
+
+    @stage
     def annotations(self) -> DataFrame:
         """The cleaned annotations of classes and data properties."""
-        stated, values = concurrently(self.spark, lambda: self.stated_annotations, lambda: self.permitted_values)
-        lists = annotations.value_lists(values)
-        return annotations.element_annotations(stated, self.classes, self.data_properties, lists, self.requests)
+        classes = self.classes.withColumnRenamed("class_iri", "iri")
+        return union_all(
+            annotations.element_annotations(self.class_annotations, classes, self.requests, "class"),
+            annotations.element_annotations(self.property_annotations, self.data_properties, self.requests, "property"),
+        )

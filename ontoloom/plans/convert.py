@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from ontoloom.binding import diagnostics
 from ontoloom.binding.columns import check_entity_columns
 from ontoloom.binding.full_report import write_full_reports
 from ontoloom.binding.model import BoundModel, as_requested
-from ontoloom.binding.reports import COUNTS, run_counts
+from ontoloom.binding.reports import COUNTS, TALLIES, run_counts
 from ontoloom.binding.schema_graph import schema_triples
 from ontoloom.functions.rules import first_match
 from ontoloom.ontology.model import SourceModel
@@ -30,7 +31,7 @@ from ontoloom.sinks.text_files import write_text_files
 from ontoloom.sinks.turtle import write_turtle
 from ontoloom.sources.tables import empty_table
 from ontoloom.storage.scratch import materialize, scratch_scope
-from ontoloom.storage.stages import stage, stored_stage
+from ontoloom.storage.stages import stage
 from ontoloom.storage.versions import VersionedFolder
 
 EXIT_OK, EXIT_FAILED, EXIT_UNRESOLVED = 0, 1, 2
@@ -96,6 +97,11 @@ def _with_refusal(requests: DataFrame) -> DataFrame:
     return requests.withColumn("refusal", F.coalesce("refusal", first_match(faults)))
 
 
+class Logs(NamedTuple):
+    skips: DataFrame
+    findings: DataFrame
+
+
 class Conversion:
     """The binding of all valid requests among ``ontologies``. Invalid ones are reported and affect nothing else.
 
@@ -123,43 +129,47 @@ class Conversion:
         catalog = empty_table(self.spark, "catalog_columns") if self.catalog is None else self.catalog
         return BoundModel(self.source, catalog, as_requested(self.valid_requests))
 
-    @stored_stage
-    def skips(self) -> DataFrame:
-        return diagnostics.skips(self.model)
-
-    @stored_stage
-    def findings(self) -> DataFrame:
-        return diagnostics.findings(self.model)
+    @stage
+    def logs(self) -> Logs:
+        """Both logs, stored in one go, since each is written and counted."""
+        logs = Logs(diagnostics.skips(self.model), diagnostics.findings(self.model))._asdict()
+        stored = materialize(union_all(*(logs[name].withColumn("log", F.lit(name)) for name in logs)), "logs", "log")
+        return Logs(*(stored.where(F.col("log") == name).select(rows.columns) for name, rows in logs.items()))
 
     def write(self, folder: str, outputs: Outputs) -> DataFrame:
         """Write the conversion to an unused ``folder`` and return its report, which has a row per request."""
         parts = {
-            "skips_csv": lambda path: write_csv(self.skips.drop("policy"), path),
-            "skips_jsonl": lambda path: write_json_lines(self.skips.drop("policy"), path),
-            "findings_csv": lambda path: write_csv(self.findings.drop("policy"), path),
+            "skips_csv": lambda path: write_csv(self.logs.skips.drop("policy"), path),
+            "skips_jsonl": lambda path: write_json_lines(self.logs.skips.drop("policy"), path),
+            "findings_csv": lambda path: write_csv(self.logs.findings.drop("policy"), path),
         }
-        if outputs.bindings:
-            parts["bindings"] = self._write_bindings
         if outputs.schema:
             parts["schema"] = partial(self._write_schema, outputs)
-        if outputs.source:
-            parts["definitions"] = lambda _: self.write_definitions(folder, outputs.identities, outputs.source)[1]
         if self.catalog is not None:
             parts["catalog"] = self._write_catalog
         writers = (partial(write, f"{folder}/{name}") for name, write in parts.items())
-        report, *results = concurrently(self.spark, partial(self._counts, outputs.bindings), *writers)
-        for name, fingerprints in zip(parts, results):
-            if name in ("bindings", "definitions"):
-                report = report.join(fingerprints, "ontology_id", "left")
+        return concurrently(self.spark, partial(self._write_report, folder, outputs, list(parts)), *writers)[0]
+
+    def _write_report(self, folder: str, outputs: Outputs, other_parts: list[str]) -> DataFrame:
+        """Write the parts whose fingerprints the report has, and then the report."""
+        signed = {}
+        if outputs.bindings:
+            signed["bindings"] = lambda: self._write_bindings(f"{folder}/bindings")
+        if outputs.source:
+            signed["definitions"] = lambda: self.write_definitions(folder, outputs.identities, outputs.source)[1]
+        report, *fingerprints = concurrently(self.spark, partial(self._counts, outputs.bindings), *signed.values())
+        for each in fingerprints:
+            report = report.join(each, "ontology_id", "left")
         report = write_json_lines(report, f"{folder}/report")
         if outputs.full_reports:
-            write_full_reports(self.model, report.where("refusal is null"), list(parts), f"{folder}/full_reports")
+            written = [*signed, *other_parts]
+            write_full_reports(self.model, report.where("refusal is null"), written, f"{folder}/full_reports")
         return report
 
     def renderable_items(self, identities: DataFrame, source: DataSource) -> DataFrame:
-        """The ontologies that can be rendered. Everything else that rendering reads is computed meanwhile."""
+        """The ontologies that can be rendered. The rest of the model is computed meanwhile."""
         items = partial(rendering.renderable_items, self.model, identities, source)
-        return concurrently(self.spark, items, self.model.complete, lambda: self.source.annotations)[0]
+        return concurrently(self.spark, items, self.model.complete)[0]
 
     def write_definitions(
         self, folder: str, identities: DataFrame | None, source: DataSource
@@ -192,8 +202,7 @@ class Conversion:
         return listing.withColumnRenamed("definition_id", "ontology_id"), fingerprints
 
     def _write_catalog(self, folder: str) -> None:
-        used = self.model.runs.select("lakehouse_id").distinct()
-        write_snapshots(skew_join(self.catalog, used, "lakehouse_id", "left_semi"), folder)
+        write_snapshots(skew_join(self.catalog, self.model.runs, "lakehouse_id", "left_semi"), folder)
 
     def _write_schema(self, outputs: Outputs, folder: str) -> None:
         triples = schema_triples(self.model, outputs.base_iri)
@@ -211,11 +220,10 @@ class Conversion:
         return unordered_digest(rows, ["ontology_id"], F.col("row")).withColumnRenamed("sha256", "bindings_sha256")
 
     def _counts(self, bindings: bool) -> DataFrame:
-        skips, findings = concurrently(self.spark, lambda: self.skips, lambda: self.findings)
         # Without bindings, a conversion that leaves no entity has produced nothing.
         failed = F.isnotnull("refusal") | (F.lit(not bindings) & (F.col("entities") == 0))
         exit_code = F.when(failed, EXIT_FAILED).when(F.col("unresolved") > 0, EXIT_UNRESOLVED).otherwise(EXIT_OK)
-        report = self.requests.join(run_counts(self.model, skips, findings), "ontology_id", "left").select(
+        return self.requests.join(run_counts(self.model, *self.logs), "ontology_id", "left").select(
             "ontology_id",
             "name",
             exit_code.alias("exit_code"),
@@ -224,8 +232,8 @@ class Conversion:
             F.expr("if(refusal is null, lakehouse_id is not null, null) as verified"),
             F.struct("namespace", *OPTION_NAMES).alias("options"),
             *COUNTS,
+            *TALLIES,
         )
-        return materialize(report.join(diagnostics.tally_logs(skips, findings), "ontology_id", "left"), "counts")
 
 
 def convert(

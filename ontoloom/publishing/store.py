@@ -55,15 +55,18 @@ def _with_checksum(items: DataFrame, files: DataFrame, name: str) -> DataFrame:
 class Holdings:
     """A store's manifest of ``items`` and its ``folders``. Items without a ``version`` have their files ``outside``."""
 
-    root: str
     items: DataFrame
     folders: DataFrame
+    # None if nothing is stored yet.
+    root: str | None
     outside: DataFrame | None = None
 
     def files_of(self, items: DataFrame) -> DataFrame:
         """The pieces of the files of some ``items``. Only the parts that the manifest names for them are opened."""
         chosen, item_id = self.items.join(items, "definition_id", "left_semi"), F.col("definition_id")
-        # One row per Parquet file, which is no more than Spark itself lists for a scan. No parts stands for all.
+        if self.root is None:
+            return self._from_outside(chosen)
+        # One row per Parquet file, which is no more than Spark itself lists for a scan. Null parts stand for all.
         parts = (
             chosen.selectExpr("definition_id", "version", "explode(coalesce(parts, array(''))) as part")
             .groupBy("version", "part")
@@ -74,10 +77,11 @@ class Holdings:
         paths = (f"{self.root}/{each.version}/files/{each.part}" for each in stored)
         ids = [item for each in stored for item in (each.low, each.high)] or [0]
         scan = items.sparkSession.read.schema(_FILE_SCHEMA).parquet(*paths).where(item_id.between(min(ids), max(ids)))
-        files = skew_join(scan, chosen, ["definition_id", "version"], "left_semi")
-        if len(stored) < len(parts):
-            files = union_all(files, in_pieces(files_among(self.outside, chosen.where("version is null"))))
-        return files.select(_FILE_COLUMNS)
+        files = skew_join(scan, chosen, ["definition_id", "version"], "left_semi").select(_FILE_COLUMNS)
+        return union_all(files, self._from_outside(chosen)) if len(stored) < len(parts) else files
+
+    def _from_outside(self, items: DataFrame) -> DataFrame:
+        return in_pieces(files_among(self.outside, items.where("version is null"))).select(_FILE_COLUMNS)
 
     @property
     def files(self) -> DataFrame:
@@ -107,16 +111,16 @@ class ItemStore:
         if path is None:
             return None
         items = with_defaults(self.spark.read.parquet(f"{path}/items"), **_CONTENT)
-        return Holdings(self.versions.root, items, self.spark.read.parquet(f"{path}/folders"))
+        return Holdings(items, self.spark.read.parquet(f"{path}/folders"), self.versions.root)
 
     def laid_over(self, live: Workspaces, versions: list[str]) -> Holdings:
         """What the store held after the first of ``versions``, if any, and what ``live`` has that it didn't know."""
-        items, folders = _unstored(live.items), live.folders
-        if versions:
-            stored = self.read(versions[0])
-            items = union_all(stored.items, items.join(stored.items, "definition_id", "left_anti"))
-            folders = _overlaid([stored.folders, folders], "folder_id", ["workspace_id"])
-        return Holdings(self.versions.root, items, folders, live.files)
+        if not versions:
+            return Holdings(_unstored(live.items), live.folders, None, live.files)
+        stored = self.read(versions[0])
+        unseen = _unstored(live.items).join(stored.items, "definition_id", "left_anti")
+        folders = _overlaid([stored.folders, live.folders], "folder_id", ["workspace_id"])
+        return Holdings(union_all(stored.items, unseen), folders, stored.root, live.files)
 
     def backups(self) -> DataFrame:
         """The pieces of the files of every item that was ever replaced, with the ``version`` that replaced them."""

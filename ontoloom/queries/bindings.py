@@ -7,7 +7,6 @@ from ontoloom.binding.model import BoundModel
 from ontoloom.operators.tables import union_all
 from ontoloom.plans.convert import write_binding_table, write_skip_log
 from ontoloom.queries.ontologies import source_model
-from ontoloom.session import concurrently
 from ontoloom.sinks.tables import write_csv
 from ontoloom.sources.tables import Tables
 from ontoloom.storage.scratch import fresh_path, materialize
@@ -89,13 +88,11 @@ def bound_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def fk_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description and annotations of each foreign-key property, taken from its object property."""
     model = _model(spark, data_dir)
-    concurrently(spark, lambda: model.columns, lambda: model.source.stated_annotations)
+    keys = materialize(metadata.described_properties(model).where("origin = 'fk'"), "foreign-key-properties")
     column = ["ontology_id", "entity", "column_name"]
     return union_all(
-        metadata.foreign_key_descriptions(model).selectExpr(
-            *column, "'description' as kind", "'' as name", "description as value"
-        ),
-        metadata.foreign_key_annotations(model).selectExpr(*column, "'annotation' as kind", "name", "value"),
+        keys.selectExpr(*column, "'description' as kind", "'' as name", "description as value").dropna(),
+        metadata.foreign_key_annotations(model, keys).selectExpr(*column, "'annotation' as kind", "name", "value"),
     )
 
 

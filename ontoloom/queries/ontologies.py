@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoloom.binding.tables import select_entities
-from ontoloom.ontology import annotations, elements, headers, reports, vocabulary
+from ontoloom.ontology import annotations, elements, facts, headers, reports, vocabulary
 from ontoloom.ontology.model import SourceModel
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.ranking import numbered
@@ -21,16 +21,15 @@ def source_model(tables: Tables) -> SourceModel:
 def _resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resources as one lazy plan, for queries that read them once: Spark then computes only the columns used."""
     tables = Tables(spark, data_dir)
-    return elements.describe_resources(
-        tables["triples"], headers.with_namespace(tables["ontologies"], tables["triples"])
-    )
+    requests = headers.with_namespace(tables["ontologies"], tables["triples"])
+    return facts.resources(facts.gather_facts(tables["triples"], requests))
 
 
 def ontology_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ontology's IRI, label, annotation namespace and item name."""
     tables = Tables(spark, data_dir)
     requests = headers.with_namespace(tables["ontologies"], tables["triples"])
-    named = headers.with_name(requests, headers.stated_labels(tables["triples"]))
+    named = headers.with_name(requests, headers.header_labels(tables["triples"], requests))
     return named.selectExpr("ontology_id", "ontology_iri as iri", "label", "namespace", "name")
 
 
@@ -66,7 +65,8 @@ def join_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enumeration_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permitted values of each enumerated data property."""
-    return annotations.value_lists(source_model(Tables(spark, data_dir)).permitted_values)
+    source = source_model(Tables(spark, data_dir))
+    return source.value_lists.join(source.data_properties, ["ontology_id", "iri"], "left_semi")
 
 
 def element_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

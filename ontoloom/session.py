@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # A conversion generates several hundred classes, and the default cache would keep compiling them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
+    # Every adaptive step describes its whole plan again for listeners, and the long form of that is slow to make.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

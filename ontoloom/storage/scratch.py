@@ -43,7 +43,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE, outer)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *partitioned_by: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, which lasts until its scope or the application ends.
 
     Like ``checkpoint()`` this cuts the lineage. Parquet is used instead because later steps then read only
@@ -53,5 +53,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     scope = spark.sparkContext.getLocalProperty(_SCOPE)
     path = f"{scope}/{label}-{uuid.uuid4().hex}" if scope else fresh_path(spark, label)
     filesystem.create_temporary_folder(spark, path)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").partitionBy(*partitioned_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

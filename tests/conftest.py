@@ -11,6 +11,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with daylight saving time, so that any shift of a timestamp shows.
         "spark.sql.session.timeZone": "America/Santiago",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.operators.joins import skew_join
-from ontoloom.plans.convert import Conversion
+from ontoloom.plans.convert import Conversion, convert
 from ontoloom.publishing.gate import with_fingerprint
 from ontoloom.publishing.rendering import render_files, renderable_items
 from ontoloom.queries import catalogs, conversions, deployments, instances, ontologies
@@ -109,3 +109,21 @@ def test_no_rendered_value_grows_with_a_class(spark, data_root, plan_of):
     files = render_files(model, renderable_items(model, conversions.identities(tables), conversions.SAMPLE_SOURCE))
     signed = with_fingerprint(spark.range(9).toDF("definition_id"), materialize(files, "files"))
     assert not re.search("collect_list|Window", plan_of(files) + plan_of(signed))
+
+
+def test_a_conversion_takes_fewer_than_a_hundred_jobs(spark, data_root):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "conversion")
+    try:
+        conversions.convert_ontologies(spark, str(data_root / "sf0.001")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("conversion")) < 100
+
+
+def test_a_conversion_reads_the_triples_only_for_the_headers_and_the_facts(spark, data_root, tmp_path):
+    ontologies, triples, catalog = conversions.model_tables(Tables(spark, str(data_root / "sf0.001")))
+    read = spark.sparkContext.accumulator(0)
+    counted = triples.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), triples.schema)
+    convert(ontologies, counted, catalog, str(tmp_path))
+    assert read.value == 2 * triples.count()
