@@ -1,6 +1,6 @@
 """Language identification by compression: a text is in the language whose PPM model codes it in the fewest bits.
 
-Spark counts the byte grams of all training texts, combining them inside each task. The counts are frozen into one
+Spark counts the byte grams of the training texts, combining them inside each task. The counts are frozen into one
 :mod:`~ontoloom.llm.context_tree` per language, and every text is then scored whole, in one pass and without a shuffle.
 """
 
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from ontoloom.llm.batches import eight_bytes_at, runs, whole_text, windows
 from ontoloom.llm.context_tree import MAX_ORDER, Level, code_lengths, grow_tree
-from ontoloom.operators.ranking import numbered
+from ontoloom.operators.joins import skew_join
+from ontoloom.storage.scratch import materialize
 
 ORDER = 3
-MAX_GRAMS = 2_000_000
+TRAINING_BYTES = 64 << 20
+# Every task gets the whole model, so one with more grams than this is refused.
+LARGEST_MODEL = 10_000_000
 UNDETERMINED = "und"
 
 # Stands before the start of every text. UTF-8 never uses it.
@@ -62,8 +65,7 @@ def count_grams(examples: DataFrame, order: int) -> DataFrame:
         if held:
             yield from combined(held).to_batches()
 
-    texts = examples.where("lang is not null").select(F.col("lang").cast("string"), whole_text())
-    longest = texts.mapInArrow(count_in_task, "lang string, gram long, count long")
+    longest = examples.mapInArrow(count_in_task, "lang string, gram long, count long")
     suffixes = ", ".join(f"gram & {(1 << 8 * length) - 1} | {1 << 8 * length}" for length in range(1, order + 2))
     return (
         longest.withColumn("gram", F.explode(F.expr(f"array({suffixes})")))
@@ -72,18 +74,32 @@ def count_grams(examples: DataFrame, order: int) -> DataFrame:
     )
 
 
-def fit_language_model(examples: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of all rows that have both. A repeated row counts each time.
+def _training_sample(examples: DataFrame, training_bytes: int | None) -> DataFrame:
+    """The labelled texts. A language with more than ``training_bytes`` keeps about that much, and at least one text."""
+    texts = examples.where("lang is not null and text != ''").select(F.col("lang").cast("string"), whole_text())
+    if training_bytes is None:
+        return texts
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    share = F.greatest(training_bytes / F.sum(F.octet_length("text")), F.min(draw))
+    shares = materialize(texts.groupBy("lang").agg(share.alias("share")), "shares")
+    return skew_join(texts, shares, "lang").where(draw <= F.col("share")).drop("share")
 
-    The model has at most ``max_grams`` nodes: each language keeps an equal share, its most frequent grams.
+
+def fit_language_model(
+    examples: DataFrame, order: int = ORDER, training_bytes: int | None = TRAINING_BYTES
+) -> LanguageModel:
+    """Learn from the ``text`` and ``lang`` of the rows that have both. A repeated row counts each time.
+
+    A language with more than ``training_bytes`` of text learns from a sample of whole texts of about that size, drawn
+    by their hashes; with None, all learn from all. Every count of the sample is kept, and no language affects another.
+    Raises ``ValueError`` if that makes more than ``LARGEST_MODEL`` grams.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    # A gram is never more frequent than its suffix and is the greater number, so the suffixes of a kept gram are kept.
-    counts = count_grams(examples, order).withColumn("rarity", -F.col("count"))
-    ranked = numbered(counts, ["lang"], ["rarity", "gram"], "rank")
-    share = max_grams // max(ranked.select("lang").distinct().count(), 1)
-    kept = ranked.where(F.col("rank") <= share).select("lang", "gram", "count").toArrow()
+    counted = materialize(count_grams(_training_sample(examples, training_bytes), order), "grams")
+    if (size := counted.count()) > LARGEST_MODEL:
+        raise ValueError(f"a model of {size:,} grams is too large to share; lower training_bytes or the order")
+    kept = counted.toArrow()
     languages = kept.group_by("lang", use_threads=False).aggregate([("gram", "list"), ("count", "list")])
     trees = {
         language.as_py(): grow_tree(grams.values.to_numpy(), counts.values.to_numpy())
@@ -111,7 +127,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the language's posterior probability when all are equally likely; ties go to the first by name.
     A text that is null or has no letter is ``und`` with score 0 and null bits, as is any text if the model knows no
-    language. Rows are independent, so repeated rows and null ids come out as they went in. Other columns are ignored.
+    language. Rows are independent, so repeated rows and null ids come out as they went in, and an empty table gives no
+    rows. A text of any length is scored whole, a window at a time. Other columns are ignored.
     """
     languages, order = pa.array(list(model.trees), pa.string()), model.order
     trees = documents.sparkSession.sparkContext.broadcast([list(map(tuple, tree)) for tree in model.trees.values()])

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ontoloom.llm import queries
+from ontoloom.llm import language, queries
 from ontoloom.llm.batches import windows
 from ontoloom.llm.context_tree import code_lengths
 from ontoloom.llm.language import fit_language_model, identify_language, text_bits
@@ -57,10 +57,32 @@ def test_code_lengths_are_those_of_a_textbook_coder(spark, order):
     assert np.allclose(text_bits(pa.array(texts), list(model.trees.values()), order), expected)
 
 
-def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(spark):
-    model = _model(spark, _EXAMPLES, order=3, max_grams=300)
-    for tree in model.trees.values():
-        assert sum(len(level.grams) for level in tree) == 150
+def _arrays(tree) -> list[list]:
+    return [values.tolist() for level in tree for values in level]
+
+
+def test_stray_labels_leave_other_languages_as_they_are(spark):
+    plain, strayed = (_model(spark, _EXAMPLES + [(f"x{n}", "a") for n in range(count)]) for count in (0, 400))
+    assert len(strayed.trees) == 402
+    assert all(_arrays(strayed.trees[name]) == _arrays(tree) for name, tree in plain.trees.items())
+
+
+def test_only_a_language_with_too_much_text_is_sampled(spark):
+    examples = [*(("many", chr(0x4E00 + number)) for number in range(1_000)), ("one", prose(1, 900)), ("few", "abc")]
+    whole, sampled = (_model(spark, examples, training_bytes=limit).trees for limit in (None, 600))
+    assert all(_arrays(sampled[name]) == _arrays(whole[name]) for name in ("one", "few"))
+    texts = [sum(gram >> 20 & 0xFFF == 0xFFE for gram in trees["many"][3].grams) for trees in (whole, sampled)]
+    assert texts == [1_000, pytest.approx(200, abs=50)]
+
+
+def test_a_model_that_is_too_large_is_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(language, "LARGEST_MODEL", 300)
+    with pytest.raises(ValueError, match="lower training_bytes"):
+        _model(spark, _EXAMPLES)
+
+
+def test_every_context_gives_a_distribution(spark):
+    for tree in _model(spark, _EXAMPLES, order=3).trees.values():
         for context in (b"\x01 ka", b"\x01qqz", b"\x01???"):
             grams = int.from_bytes(context) << 8 | np.arange(256)
             assert np.exp2(-code_lengths(tree, grams)).sum() == pytest.approx(1)
