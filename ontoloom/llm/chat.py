@@ -62,7 +62,8 @@ def format_conversations(
     The mask covers the texts of the ``loss_roles``, and on request the marker that ends each. A conversation is one
     row, part 0, unless it has more than ``turns_per_part`` turns; then its parts end to end are its ids. Turns go by
     ``turn`` with nulls last, then by role and text, and a repeated row is a repeated turn. A null role or text is
-    empty, and null ids form one conversation. Other columns are ignored.
+    empty, and null ids form one conversation. A text of any length is encoded whole, to the vocabulary's own ids. An
+    empty table gives no rows, and other columns are ignored.
     """
     vocabulary = _shared_vocabulary(turns, vocabulary_path)
 

@@ -7,12 +7,14 @@ markers have reserved ids above the vocabulary's own. Each role and text is esca
 import base64
 import re
 from collections.abc import Collection, Sequence
+from functools import cached_property
 from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import tiktoken
 
+from ontoloom.functions.text import WHITE_SPACE
 from ontoloom.llm.batches import bounds_of
 
 MARKERS = ("<chat>", "<turn>", "<says>", "</turn>", "</chat>")
@@ -20,8 +22,9 @@ MARKERS = ("<chat>", "<turn>", "<says>", "</turn>", "</chat>")
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _ESCAPED = re.compile(rf"\\|<(?={'|'.join(marker[1:] for marker in MARKERS)})")
-# The split pattern overflows its stack on a million spaces in a row, so a text is also cut inside runs this long.
-_LONGEST_RUN = 50_000
+# The split pattern overflows its stack on a million spaces in a row. This finds the pieces that it would make of long
+# runs: all of a run that ends the text, and otherwise all but its last character.
+_LONG_RUN = re.compile(rf"(?<![{WHITE_SPACE}])([{WHITE_SPACE}]{{1000,}})(?![^{WHITE_SPACE}])")
 
 
 class Turn(NamedTuple):
@@ -42,15 +45,23 @@ class ChatTemplate:
     """Turns to ids and back, with the byte-level vocabulary in the lines of a ``.tiktoken`` file."""
 
     def __init__(self, vocabulary: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self._tokenizer = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self._tokenizer = self._splitting_by(SPLIT_PATTERN)
         self.first_reserved_id = self._tokenizer.n_vocab
 
+    def _splitting_by(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _run_tokenizer(self) -> tiktoken.Encoding:
+        return self._splitting_by(r"\s+")
+
     def _encode(self, content: str) -> list[int]:
-        escaped = escape(content)
-        runs = re.finditer(r"\s\s+", escaped) if len(escaped) > _LONGEST_RUN else ()
-        cuts = [0, *(cut for run in runs for cut in range(*run.span(), _LONGEST_RUN)[1:]), len(escaped)]
-        return sum((self._tokenizer.encode_ordinary(escaped[start:end]) for start, end in pairwise(cuts)), [])
+        """The vocabulary's own ids for the escaped ``content``."""
+        ids = []
+        for place, stretch in enumerate(_LONG_RUN.split(escape(content))):
+            ids += (self._run_tokenizer if place % 2 else self._tokenizer).encode_ordinary(stretch)
+        return ids
 
     def _decode(self, ids: np.ndarray) -> str:
         return self._tokenizer.decode(ids[ids < self.first_reserved_id].tolist(), errors="strict")
