@@ -33,7 +33,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (in the document), ``length``, ``ids_crc32`` and the ``ids``,
     which are little-endian and 16 bits wide if the vocabulary allows, else 32. A null or empty text gives just the
-    end id. Repeated rows and null ids are cut like any others, and other columns are ignored.
+    end id. Repeated rows and null ids are cut like any others, an empty table gives no rows, and other columns are
+    ignored.
     """
     encoder = Encoder(documents.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(_PIECE_COLUMNS))

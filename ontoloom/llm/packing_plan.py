@@ -11,6 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 TOLERANCES = (0, 2, 8)
+# Exact patterns are given back to best fit in so many steps.
+RETREATS = 8
 
 
 class Pattern(NamedTuple):
@@ -100,8 +102,9 @@ def _best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return [pattern for gap in sorted(by_gap) for pattern in by_gap[gap] if pattern.lengths]
 
 
-def _plan(histogram: Mapping[int, int], capacity: int, tolerance: int) -> list[Pattern]:
-    stock, patterns, residue = _Stock(histogram, capacity), [], {}
+def _filling_patterns(histogram: Mapping[int, int], capacity: int, tolerance: int) -> list[Pattern]:
+    """Patterns that leave at most ``tolerance`` empty, in the order found. Lengths that open none are left out."""
+    stock, patterns = _Stock(histogram, capacity), []
     while opener := stock.longest(capacity, Counter()):
         if filled := _fill(stock, opener, capacity, 1, tolerance) or _fill(stock, opener, capacity, 3, 0):
             copies = min(int(stock.counts[length]) // each for length, each in filled.items())
@@ -109,17 +112,44 @@ def _plan(histogram: Mapping[int, int], capacity: int, tolerance: int) -> list[P
             for length, each in filled.items():
                 stock.take(length, each * copies)
         else:
-            residue[opener] = int(stock.counts[opener])
-            stock.take(opener, residue[opener])
-    return patterns + _best_fit(residue, capacity)
+            stock.take(opener, stock.counts[opener])
+    return patterns
+
+
+def _completed(patterns: list[Pattern], histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """``patterns``, and best fit for the pieces that they leave."""
+    residue = Counter(histogram)
+    for lengths, copies in patterns:
+        for length in lengths:
+            residue[length] -= copies
+    return patterns + _best_fit(+residue, capacity)
+
+
+def _plans(histogram: Mapping[int, int], capacity: int) -> Iterator[list[Pattern]]:
+    """Whole plans, from those with all their exact patterns to that with none."""
+    found = []
+    for tolerance in TOLERANCES:
+        found.append(_filling_patterns(histogram, capacity, tolerance))
+        yield _completed(found[-1], histogram, capacity)
+    for kept in sorted({len(found[0]) * step // RETREATS for step in range(RETREATS)}, reverse=True):
+        yield _completed(found[0][:kept], histogram, capacity)
+
+
+def sequence_count(patterns: list[Pattern]) -> int:
+    return sum(pattern.copies for pattern in patterns)
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that together hold exactly ``histogram[n]`` pieces of each length n from 1 to ``capacity``.
 
-    The longest length in stock opens a sequence, and the index supplies lengths that fill it exactly. Lengths for
-    which there are none are set aside, and packed by best fit in the end. Where short pieces are scarce, spending two
-    or three on a gap that one nearly fills costs sequences later, so each of the ``TOLERANCES`` is tried.
+    The longest length in stock opens a sequence, and the index supplies lengths that fill it exactly. What is left is
+    packed by best fit. But an exact pattern may use up short pieces that would have ridden along in gaps for free. So
+    each of the ``TOLERANCES`` is tried, and then the patterns are given back, the last found first. The first plan with
+    the fewest sequences wins, which never has more than best fit alone.
     """
-    plans = (_plan(histogram, capacity, tolerance) for tolerance in TOLERANCES)
-    return min(plans, key=lambda patterns: sum(pattern.copies for pattern in patterns))
+    fewest_possible, best = -(-sum(length * count for length, count in histogram.items()) // capacity), None
+    for plan in _plans(histogram, capacity):
+        best = plan if best is None else min(best, plan, key=sequence_count)
+        if sequence_count(best) == fewest_possible:
+            break
+    return best

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import accumulate
 from math import ceil
 
@@ -61,7 +62,23 @@ def test_any_histogram_is_packed_whole():
     for _ in range(400):
         capacity = chance.randint(1, 60)
         lengths = chance.choices(chance.choices(range(1, capacity + 1), k=6), k=chance.randrange(50))
-        assert _sequence_count(lengths, capacity) <= 1.25 * _best_fit_decreasing(lengths, capacity) + 1
+        assert _sequence_count(lengths, capacity) <= _best_fit_decreasing(lengths, capacity)
+
+
+def test_exact_patterns_that_cost_sequences_are_given_back():
+    assert _sequence_count([1165] * 524 + [735] * 424 + [256] * 332, 2048) == 528
+
+
+def test_small_cases_are_nearly_always_packed_as_tightly_as_possible():
+    @cache
+    def fewest(lengths: tuple[int, ...], gap: int) -> int:
+        rests = ((length, lengths[:place] + lengths[place + 1 :]) for place, length in enumerate(lengths))
+        return min((fewest(rest, gap - n) if n <= gap else 1 + fewest(rest, 30 - n) for n, rest in rests), default=0)
+
+    chance = random.Random(3)
+    cases = [sorted(chance.choices(range(3, 22), k=9)) for _ in range(150)]
+    excess = Counter(_sequence_count(lengths, 30) - fewest(tuple(lengths), 0) for lengths in cases)
+    assert excess.keys() <= {0, 1} and excess[1] <= 3
 
 
 def test_exact_complements_beat_best_fit():
@@ -80,7 +97,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(plan_patterns(dict(enumerate(counts.tolist(), 1)), 2048)) < 3 * 2048
 
 
-@pytest.mark.parametrize("rows", [[*((number, prose(number, number)) for number in range(90)), *odd_rows()], []])
+@pytest.mark.parametrize("rows", [[*((size, prose(size, size)) for size in [*range(90), 100_000]), *odd_rows()], []])
 def test_sequences_hold_every_piece(spark, rows):
     pieces = cut_pieces(documents(spark, rows), tokenizer_file(_WORDS), end_id=0, capacity=64)
     placed = place_pieces(pieces.withColumn("rank", pieces["start"]).withColumn("offset", pieces["ids"]), 64)
