@@ -2,7 +2,8 @@
 
 The text needn't be a program: the lexer skips to each assignment and reads only its right-hand side. It knows
 ``name = value`` with or without a declared type, ``name: value``, ``:=``, ``=>``, quoted and subscripted names,
-``--flag value``, ``#define``, ``<name>value</name>`` and calls such as ``set("name", value)``.
+``--flag value``, ``#define``, ``<name>value</name>`` and calls such as ``set("name", value)``. A value may stand on the
+next line, or run over several in triple quotes, in backticks or as a YAML block.
 """
 
 import re
@@ -17,13 +18,25 @@ _TARGET = re.compile(
        | (?<![\w.-])({_NAME})(?:["']\]?)?[ \t]*+(?::[ \t]*+[\w.\[\]]++[ \t]++=|:=|=>|=|:(?!//))(?!=)""",
     re.VERBOSE | re.MULTILINE,
 )
+_BARE = r"""[^\s"'`,;:=<>(){}\[\]&]++"""
+# An unquoted value goes on after & or ; unless the next setting of a URL or a connection string begins there.
 _OPERAND = re.compile(
-    r"""[ \t]*+(?:
-         [bru]?(?P<quote>"{3}|'{3}|["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-       | (?:\$\{|\{\{[ ]*+|\$|%(?=\w++%))(?P<variable>[A-Za-z_][\w.]*+)(?:[ ]*+\}++|%)?
-       | (?P<bare>[^\s"'`,;:=<>(){}\[\]&]++=*+)(?![(\[]))""",
+    rf"""[ \t]*+(?:
+         [bru]?(?P<quote>"{{3}}|'{{3}}|["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+       | (?:\$\{{|\{{\{{[ ]*+|\$|%(?=\w++%))(?P<variable>[A-Za-z_][\w.]*+)(?:[ ]*+\}}++|%)?
+       | (?P<bare>{_BARE}(?:[&;]++(?![\w.-]++(?:[ ]\w++)?=){_BARE})*+=*+)(?![(\[]))""",
     re.VERBOSE,
 )
+_LINES = re.compile(
+    r"""[ \t]*+(?:
+         [bru]?(?P<quote>"{3}|'{3}|`)(?P<quoted>(?:\\.|(?!(?P=quote))[^\\])*+)(?P=quote)
+       | [|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)(?P<block>[^\r\n]++(?:[\r\n]++(?P=indent)[^\r\n]++)*+))""",
+    re.VERBOSE | re.DOTALL,
+)
+# The way to a value on the next line, which must be quoted or have that line to itself, and mustn't be a key.
+_LINE_BREAK = re.compile(
+    r"""[ \t]*+[\\(]?[ \t]*+\r?\n(?=[ \t]*+[bru]?["'`](?![\w.-]++["']:)|[ \t]++[^\s:=]++=*+[ \t\r]*+$)""", re.MULTILINE
+)
 _CONCATENATION = re.compile(r"[ \t]*+(?:\+|\|\||\.(?=[ \t]*+[\"'$]))\s*+")
 
 
@@ -41,26 +54,35 @@ class Assignment(NamedTuple):
     length: int
 
 
-def _operands(text: str, position: int) -> Iterator[re.Match]:
-    while operand := _OPERAND.match(text, position):
-        yield operand
-        joint = _CONCATENATION.match(text, operand.end())
-        if not joint:
+def _operands(text: str, position: int, may_span_lines: bool) -> Iterator[tuple[str, int, int]]:
+    """The kind, the start and the end of each operand of the value at ``position``."""
+    joint = _LINE_BREAK.match(text, position)
+    while True:
+        position = joint.end() if joint else position
+        operand = may_span_lines and _LINES.match(text, position) or _OPERAND.match(text, position)
+        if not operand:
+            return
+        yield operand.lastgroup, *operand.span(operand.lastgroup)
+        if not (joint := _CONCATENATION.match(text, operand.end())):
             return
-        position = joint.end()
 
 
 def read_assignments(text: str) -> list[Assignment]:
-    """The assignments of ``text`` in order. A name on the right stands for what was last assigned to it."""
+    """The assignments of ``text`` in order. A name on the right stands for what was last assigned to it.
+
+    Those inside a value count too, as in a script within a YAML block, but their own values end with their line.
+    """
     assignments: list[Assignment] = []
     latest: dict[str, int] = {}
+    read_up_to = 0
     for target in _TARGET.finditer(text):
         parts: list[Literal | int] = []
-        for operand in _operands(text, target.end()):
-            if (name := operand["variable"] or operand["bare"]) in latest:
-                parts.append(latest[name])
-            elif not operand["variable"]:
-                parts.append(Literal(*operand.span("bare" if name else "quoted"), quoted=not name))
+        for kind, start, end in _operands(text, target.end(), may_span_lines=target.start() >= read_up_to):
+            read_up_to = max(read_up_to, end)
+            if kind in ("variable", "bare") and text[start:end] in latest:
+                parts.append(latest[text[start:end]])
+            elif kind != "variable":
+                parts.append(Literal(start, end, quoted=kind != "bare"))
         length = sum(part.end - part.start if isinstance(part, Literal) else assignments[part].length for part in parts)
         latest[target[target.lastindex]] = len(assignments)
         assignments.append(Assignment(target[target.lastindex], parts, min(length, len(text))))

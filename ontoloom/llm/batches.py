@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN_BYTES = 1 << 20
@@ -24,6 +24,15 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name)
 
 
+def evaluated(rows: DataFrame) -> DataFrame:
+    """The same ``rows``, with their columns computed here and only once.
+
+    Spark would otherwise copy the expression behind a column, such as a masked text, into the arguments of a Python
+    function and into filters on its result. That repeats the work, and fails for expressions with lambdas.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A to Z in lower case, and every other letter as it is."""
     only_ascii = F.octet_length(text) == F.length(text)

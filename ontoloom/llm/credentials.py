@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ontoloom.llm.assignments import propagate, read_assignments
-from ontoloom.llm.spans import SPANS_TYPE, located, search
+from ontoloom.llm.batches import evaluated
+from ontoloom.llm.spans import SPANS_TYPE, located, redacted, search
 
 MIN_SCORE = 0.6
 MIN_SECRET_CHARS = 6
@@ -24,15 +25,22 @@ _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?""
 PATTERNS = {"assign": _ASSIGNED + "[A-Za-z0-9+/_.=-]+", "access": "AKIA[A-Z0-9]{16,}+", "hex": "[0-9a-f]{24,}+"}
 LITERAL_KIND = "literal"
 
-# How surely a name holds a secret, by the words that it ends with.
+# How surely a name holds a secret, by the words that it ends with, and how much less if others follow those.
+QUALIFIER_PENALTY = 0.2
 NAME_WEIGHTS = {
     "[a-z]*(?:password|passwd|passphrase|secret)|(?:access|api|auth|private|secret|signing)_?key": 0.8,
     "pass|pwd|[a-z]*token|credentials?|authorization": 0.7,
     "auth|key": 0.45,
 }
 # Every name above contains one of these, so other texts needn't be lexed.
-_NAME_STEMS = "(?i)pass|pwd|secret|key|token|credential|auth"
-_HARMLESS_NAME = re.compile("(?:^|_)(?:cache|foreign|partition|primary|public|sort)_key$")
+_NAME_STEMS = "pass|pwd|secret|key|token|credential|auth"
+# The endings of names that hold another kind of key, or only say something about a secret.
+_HARMLESS_NAME = re.compile(
+    "(?:^|_)(?:(?:cache|foreign|partition|primary|public|sort)_key|arn|count|dir|endpoint|env|error|expiry|field|file"
+    "|format|header|hint|id|label|length|message|name|path|pattern|policy|prompt|regex|ttl|type|uri|url|version)s?$"
+)
+# A text for people that is about a secret: a sentence, or several words of which one names it.
+_MESSAGE = re.compile(rf"(?i)(?=\w++(?:\S*+ ){{2}})(?:.*[.:?]$|.*?(?:{_NAME_STEMS}))")
 _PLACEHOLDER = re.compile(
     r"(?i)(.)\1*+|none|null|true|false|string|required|optional|changeme|redacted|your[_ -].*|<.*>|\$?\{.*\}|\$\w+"
 )
@@ -44,15 +52,21 @@ def name_weight(name: str) -> float:
     words = "_".join(re.findall("[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)).lower()
     if _HARMLESS_NAME.search(words):
         return 0.0
-    return next((weight for ending, weight in NAME_WEIGHTS.items() if re.search(f"(?:^|_)(?:{ending})$", words)), 0.0)
+    weights = (
+        weight - penalty
+        for penalty, follower in ((0, "$"), (QUALIFIER_PENALTY, "_"))
+        for sensitive, weight in NAME_WEIGHTS.items()
+        if re.search(f"(?:^|_)(?:{sensitive}){follower}", words)
+    )
+    return max(weights, default=0.0)
 
 
 def _literal_score(value: str, quoted: bool, weight: float) -> float:
-    """Mixed characters speak for a secret. Spaces speak for prose, and an unquoted plain word for prose or code."""
+    """Mixed characters speak for a secret. A message doesn't, nor does an unquoted plain word."""
     if not value or _PLACEHOLDER.fullmatch(value):
         return 0.0
     mixed = sum(bool(pattern.search(value)) for pattern in _CHARACTER_CLASSES) > 1
-    wordy = value.count(" ") > 1 or not (quoted or mixed)
+    wordy = bool(_MESSAGE.match(value)) or not (quoted or mixed)
     return round(weight + 0.2 * mixed - 0.45 * wordy, 2)
 
 
@@ -64,24 +78,38 @@ def _secret_literals(text: str, min_score: float) -> Iterator[tuple]:
             yield start, len(PATTERNS), end, LITERAL_KIND, score
 
 
-def _pattern_score(match: Column, before: Column, after: Column) -> Column:
-    return F.when(F.length(F.regexp_replace(match, f"^{_ASSIGNED}", "")) >= MIN_SECRET_CHARS, 1.0)
+def _length_if_secret(match: Column) -> Column:
+    return F.when(F.length(F.regexp_replace(match, f"^{_ASSIGNED}", "")) >= MIN_SECRET_CHARS, F.length(match))
 
 
-def find_secrets(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Each row's ``doc_id`` with its sorted ``spans`` (see :mod:`ontoloom.llm.spans`).
+def pattern_spans(text: Column) -> Column:
+    """The sorted spans of the ``PATTERNS`` in ``text``, found with built-in functions only."""
+    return located(*(search(text, pattern, kind, _length_if_secret) for kind, pattern in PATTERNS.items()))
 
-    A match of one of the ``PATTERNS`` is always reported, whole and with score 1. A ``literal`` span covers only the
-    value, and may lie inside such a match. A null or empty text has no spans. Rows are independent, so repeated rows
-    and null ids come out as they went in. Other columns are ignored.
-    """
+
+def _secret_spans(text: Column, min_score: float) -> Column:
     spans_type = to_arrow_type(DataType.fromDDL(SPANS_TYPE))
 
     @F.arrow_udf(SPANS_TYPE)
     def literals(texts: pa.Array) -> pa.Array:
         return pa.array([list(_secret_literals(text or "", min_score)) for text in texts.to_pylist()], spans_type)
 
-    text = F.col("text")
-    matched = located(*(search(text, pattern, kind, _pattern_score) for kind, pattern in PATTERNS.items()))
-    lexed = literals(F.when(text.rlike(_NAME_STEMS), F.make_valid_utf8(text)))
-    return documents.select("doc_id", F.sort_array(F.concat(matched, lexed)).alias("spans"))
+    lexed = literals(F.when(text.rlike(f"(?i){_NAME_STEMS}"), F.make_valid_utf8(text)))
+    return F.sort_array(F.concat(pattern_spans(text), lexed))
+
+
+def find_secrets(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Each row's ``doc_id`` with its sorted ``spans`` (see :mod:`ontoloom.llm.spans`).
+
+    A match of one of the ``PATTERNS`` is always reported, whole and with score 1. A ``literal`` span covers only the
+    value, and may lie inside such a match. A null or empty text has no spans, and one of any length is searched whole.
+    Rows are independent, so repeated rows and null ids come out as they went in, and an empty table gives no rows.
+    Other columns are ignored.
+    """
+    texts = evaluated(documents.select("doc_id", "text"))
+    return texts.select("doc_id", _secret_spans(F.col("text"), min_score).alias("spans"))
+
+
+def mask_secrets(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The same rows and columns, with each span in ``text`` replaced by a mark such as ``[HEX]``; null stays null."""
+    return evaluated(documents).withColumn("text", redacted(F.col("text"), _secret_spans(F.col("text"), min_score)))

@@ -7,12 +7,11 @@ takes linear time and no stack.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontoloom.llm.spans import let, located, redacted, search
+from ontoloom.llm.spans import let, located, redacted, rescored, search
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -59,12 +58,19 @@ def _is_card(match: Column) -> Column:
     return F.when(F.length(_digits(match)).between(14, 19), passes_luhn(_digits(match)))
 
 
+def _is_iban(match: Column) -> Column:
+    account = F.replace(match, F.lit(" "))
+    return F.when(F.length(account).between(15, 34), passes_mod_97(account))
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
 
     Texts without the ``needle`` character (a digit, if None) aren't searched. A match that is ``valid`` starts at
-    ``score`` and gains if one of the ``cues`` is near. A ``certain`` kind is reported whatever its score.
+    ``score`` and gains if one of the ``cues`` is near. A ``certain`` kind is reported whatever its score. The pattern
+    of an ``open_ended`` kind can't tell where it ends: it looks ahead with its first group, whose longest valid run of
+    words counts.
     """
 
     kind: str
@@ -74,17 +80,33 @@ class Recognizer:
     valid: Callable[[Column], Column] = lambda match: F.lit(True)
     needle: str | None = None
     certain: bool = False
+    open_ended: bool = False
+
+    def _accepted(self, proposal: Column) -> Column:
+        def length_if_valid(match: Column) -> Column:
+            return F.when(self.valid(match), F.length(match))
+
+        def first_words(count: Column) -> Column:
+            return F.call_function("substring_index", proposal, F.lit(" "), count)
 
-    def scored(self, match: Column, before: Column, after: Column, min_score: float) -> Column:
-        """The score of a match between two pieces of text, or null if it isn't to be reported."""
-        nearby = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
+        if not self.open_ended:
+            return length_if_valid(proposal)
+        beginnings = F.transform(F.sequence(F.lit(1), F.size(F.split(proposal, " "))), first_words)
+        return F.array_max(F.transform(beginnings, length_if_valid))
+
+    def matches(self, text: Column, has_digit: Column) -> Column:
+        found = search(text, self.pattern, self.kind, self._accepted, group=int(self.open_ended))
+        return F.when(text.contains(self.needle) if self.needle else has_digit, found)
+
+    def scored(self, nearby: Column, min_score: float) -> Column:
+        """The score of a valid match with this text ``nearby``, or null if it isn't to be reported."""
 
         def mentions(words: str) -> Column:
             return nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
         moved = self.score + CONTEXT_BONUS * mentions(self.cues) - CONTEXT_PENALTY * mentions(IMPERSONAL_WORDS)
-        confirmed = F.when(self.valid(match), F.round(F.least(moved, F.lit(1.0)), 2))
-        return confirmed if self.certain else let(confirmed, lambda score: F.when(score >= min_score, score))
+        rounded = F.round(F.least(moved, F.lit(1.0)), 2)
+        return rounded if self.certain else let(rounded, lambda score: F.when(score >= min_score, score))
 
 
 _PHONE_CUES = "call|cell|fax|handy|mobile|móvil|phone|tel|telefon|teléfono|telephone|téléphone"
@@ -120,10 +142,11 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}[0-9])?)\b",
+        r"\b(?=([A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?))\b)[A-Z]",
         0.8,
         "account|bank|compte|cuenta|iban|konto|transfer",
-        lambda match: passes_mod_97(F.replace(match, F.lit(" "))),
+        _is_iban,
+        open_ended=True,
     ),
     Recognizer(
         "social_security",
@@ -158,22 +181,29 @@ CERTAIN_KINDS = tuple(recognizer.kind for recognizer in RECOGNIZERS if recognize
 def personal_spans(text: Column, min_score: float = MIN_SCORE) -> Column:
     """The sorted spans of personal data in ``text``; none if it is null. Spans of different kinds may overlap."""
 
-    def matches(recognizer: Recognizer, has_digit: Column) -> Column:
-        found = search(text, recognizer.pattern, recognizer.kind, partial(recognizer.scored, min_score=min_score))
-        return F.when(text.contains(recognizer.needle) if recognizer.needle else has_digit, found)
+    def score(span: Column, nearby: Column) -> Column:
+        return F.coalesce(*(F.when(span["kind"] == each.kind, each.scored(nearby, min_score)) for each in RECOGNIZERS))
 
-    return let(text.rlike("[0-9]"), lambda has_digit: located(*(matches(each, has_digit) for each in RECOGNIZERS)))
+    valid = let(text.rlike("[0-9]"), lambda digit: located(*(each.matches(text, digit) for each in RECOGNIZERS)))
+    return rescored(text, valid, CONTEXT_CHARS, score)
 
 
 def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Each row's ``doc_id`` with its ``spans`` (see :mod:`ontoloom.llm.spans`).
 
-    A null or empty text has none. Rows are independent, so repeated rows and null ids come out as they went in.
-    Other columns are ignored.
+    A null or empty text has none, and one of any length is searched whole. Rows are independent, so repeated rows and
+    null ids come out as they went in, and an empty table gives no rows. Other columns are ignored.
     """
     return documents.select("doc_id", personal_spans(F.col("text"), min_score).alias("spans"))
 
 
-def mask_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The same rows and columns, with each span in ``text`` replaced by a mark such as ``[EMAIL]``; null stays null."""
-    return documents.withColumn("text", redacted(F.col("text"), personal_spans(F.col("text"), min_score)))
+def mask_personal_data(
+    documents: DataFrame, min_score: float = MIN_SCORE, also: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """The same rows and columns, with each span in ``text`` replaced by a mark such as ``[EMAIL]``; null stays null.
+
+    ``also`` gives further spans of a text. They are masked in the same step, so no mark can hide one from its search.
+    """
+    text = F.col("text")
+    spans = personal_spans(text, min_score)
+    return documents.withColumn("text", redacted(text, F.sort_array(F.concat(spans, also(text))) if also else spans))

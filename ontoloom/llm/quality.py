@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontoloom.llm.batches import gram_hashes, runs, whole_text, windows, word_hashes
+from ontoloom.llm.batches import evaluated, gram_hashes, runs, whole_text, windows, word_hashes
 from ontoloom.llm.text_statistics import STATISTICS, text_statistics
 from ontoloom.operators.tables import expand_batches, expand_rows
 
@@ -199,11 +199,13 @@ def assess_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     ``base_failed`` says that it breaks a rule, as a null or empty text does. It is ``kept`` if it breaks none and its
     ``probability`` reaches ``KEEP_PROBABILITY``; its ``grade`` is then ``high`` or ``medium``, and otherwise ``low``.
-    Rows are independent, so repeated rows and null ids come out as they went in. Other columns are ignored.
+    Rows are independent, so repeated rows and null ids come out as they went in, and an empty table gives no rows. A
+    text of any length is judged whole, a window at a time. Other columns are ignored.
     """
     verdict = F.col("verdict")
     grade = F.when(~_kept(verdict), "low").when(verdict["probability"] >= HIGH_PROBABILITY, "high").otherwise("medium")
-    return documents.select("doc_id", _verdict(documents, model).alias("verdict")).select(
+    texts = evaluated(documents.select("doc_id", "text"))
+    return texts.select("doc_id", _verdict(documents, model).alias("verdict")).select(
         "doc_id",
         *(verdict[name].alias(name) for name in (*STATISTICS, "base_failed")),
         _kept(verdict).alias("kept"),
@@ -214,5 +216,5 @@ def assess_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def drop_low_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns."""
-    judged = documents.select(F.struct("*").alias("row"), _verdict(documents, model).alias("verdict"))
+    judged = evaluated(documents).select(F.struct("*").alias("row"), _verdict(documents, model).alias("verdict"))
     return judged.where(_kept(F.col("verdict"))).select("row.*")

@@ -65,6 +65,7 @@ def shuffle_into_shards(
     The order depends on the seed and on each row's ``doc_id`` and ``text``, never on how the input is partitioned.
     Equal texts are scattered like any others. Null ids and texts are values like any other, and each copy of a
     repeated row gets its own slot. Columns already named ``shard`` or ``slot`` are replaced, and others are kept.
+    A row of any size is moved whole, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -6,6 +6,7 @@ is exclusive, and ``rank`` is the place of the kind in its operator's list, so s
 
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column
@@ -43,18 +44,18 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(let(values, cut), scan_blocks)
 
 
-def search(text: Column, pattern: str, kind: str, score: Callable[[Column, Column, Column], Column]) -> Column:
+def search(text: Column, pattern: str, kind: str, accepted: Callable[[Column], Column], group: int = 0) -> Column:
     """The leftmost non-overlapping matches of ``pattern`` for :func:`located`, or null if there are none.
 
-    ``score`` is given a match and the text before and after it, as far as the neighbouring matches.
+    ``accepted`` is given a ``group`` that starts where its match does. It returns the length of the span, or null.
     """
 
     def measured(matches: Column, gaps: Column) -> Column:
-        def measure(match: Column, index: Column) -> Column:
-            scored = score(match, gaps[index], gaps[index + 1])
-            return F.struct(F.lit(kind), F.length(gaps[index]), F.length(match), scored)
+        def measure(proposal: Column, index: Column) -> Column:
+            return F.struct(F.lit(kind), F.length(gaps[index]), F.length(matches[index]), accepted(proposal))
 
-        return F.transform(matches, measure).cast("array<struct<kind: string, gap: int, length: int, score: double>>")
+        proposals = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
+        return F.transform(proposals, measure).cast("array<struct<kind: string, gap: int, length: int, accepted: int>>")
 
     def any_measured(matches: Column) -> Column:
         return F.when(F.size(matches) > 0, let(F.split(text, pattern), lambda gaps: measured(matches, gaps)))
@@ -63,18 +64,51 @@ def search(text: Column, pattern: str, kind: str, score: Callable[[Column, Colum
 
 
 def located(*searches: Column) -> Column:
-    """The sorted spans of the matches whose score isn't null. Kinds rank in the order of their ``searches``."""
+    """The sorted spans of the accepted matches, with a score of 1. Kinds rank in the order of their ``searches``."""
 
     def locate(matches: Column, rank: Column) -> Column:
         def span(match: Column, passed: Column) -> Column:
             start = passed + match["gap"]
-            return F.struct(start, rank, start + match["length"], match["kind"], match["score"])
+            return F.struct(start, rank, start + match["accepted"], match["kind"], F.lit(1.0))
 
         strides = F.transform(matches, lambda match: match["gap"] + match["length"])
         return F.when(matches.isNotNull(), F.zip_with(matches, running(strides, add), span))
 
     spans = F.flatten(F.array_compact(F.transform(F.array(*searches), locate))).cast(SPANS_TYPE)
-    return F.sort_array(F.filter(spans, lambda span: span["score"].isNotNull()))
+    return F.sort_array(F.filter(spans, lambda span: span["end"].isNotNull()))
+
+
+def _sliceable(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """``body(between)``, where ``between(start, end)`` is that stretch of ``text``.
+
+    In UTF-32 a position is found at once, whereas a string is walked from its start for every substring.
+    """
+
+    def between(wide: Column, start: Column, end: Column) -> Column:
+        piece = F.substring(wide, start * 4 + 1, (end - start) * 4)
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+
+    return let(F.encode(text, "UTF-32"), lambda wide: body(partial(between, wide)))
+
+
+def rescored(text: Column, spans: Column, reach: int, score: Callable[[Column, Column], Column]) -> Column:
+    """The ``spans`` with a new ``score``, without those for which it is null.
+
+    It is given a span and the ``reach`` characters on either side of it, joined by a space.
+    """
+
+    def rescore(found: Column, between: Callable) -> Column:
+        def with_score(span: Column) -> Column:
+            start, end = span["start"], span["end"]
+            nearby = F.concat_ws(" ", between(F.greatest(start - reach, F.lit(0)), start), between(end, end + reach))
+            return span.withField("score", let(nearby, lambda context: score(span, context)))
+
+        return F.filter(F.transform(found, with_score), lambda span: span["score"].isNotNull())
+
+    def any_rescored(found: Column) -> Column:
+        return F.when(F.size(found) > 0, _sliceable(text, partial(rescore, found))).otherwise(found)
+
+    return let(spans, any_rescored)
 
 
 def of_kinds(spans: Column, *kinds: str) -> Column:
@@ -90,12 +124,7 @@ def listing(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each of the sorted ``spans`` replaced by ``[KIND]``. Spans that overlap share the first's mark."""
 
-    def rewrite(found: Column, wide: Column) -> Column:
-        # In UTF-32 a position is found at once, whereas a string is walked from its start for every substring.
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(wide, start * 4 + 1, (end - start) * 4)
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
-
+    def rewrite(found: Column, between: Callable) -> Column:
         def up_to_mark(span: Column, covered: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= covered, F.concat(between(covered, span["start"]), mark))
@@ -104,7 +133,6 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(pieces, ""), between(F.array_max(found["end"]), F.length(text)))
 
     def any_rewritten(found: Column) -> Column:
-        rewritten = let(F.encode(text, "UTF-32"), lambda wide: rewrite(found, wide))
-        return F.when(F.size(found) > 0, rewritten).otherwise(text)
+        return F.when(F.size(found) > 0, _sliceable(text, partial(rewrite, found))).otherwise(text)
 
     return let(spans, any_rewritten)

@@ -73,6 +73,37 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert [[span["kind"] for span in spans] for spans in _found(spark, cases)] == list(cases.values())
 
 
+def test_a_cue_reaches_past_neighbouring_matches(spark):
+    texts = ["phone 212-555-0147 or 212-555-0148", "212-555-0147, 212-555-0148 (fax)" + " " * 40 + "212-555-0149"]
+    assert sorted(tuples(mask_personal_data(documents(spark, enumerate(texts))), "doc_id", "text")) == [
+        (0, "phone [LOCAL_PHONE] or [LOCAL_PHONE]"),
+        (1, "[LOCAL_PHONE], [LOCAL_PHONE] (fax)" + " " * 40 + "212-555-0149"),
+    ]
+
+
+def test_accounts_are_found_whatever_follows_them(spark):
+    def remainder(account: str) -> int:
+        return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
+
+    def account() -> str:
+        body = "".join(chance.choices("0123456789AB", k=chance.randint(11, 28)))
+        return " ".join(re.findall(".{1,4}", f"ES{98 - remainder(f'ES00{body}'):02d}{body}"))
+
+    def longest_valid(text: str):
+        for head in re.finditer(r"\b[A-Z]{2}\d\d(?=( \w{4}){2}\b)", text):
+            groups = re.match(r"(?:\w{4} ){0,8}\w{1,4}\b", re.sub("[a-z]", "-", text[head.start() :]))[0].split()
+            tries = ["".join(groups[:count]) for count in range(1, len(groups) + 1)]
+            if counts := [n for n, each in enumerate(tries, 1) if 15 <= len(each) <= 34 and remainder(each) == 1]:
+                yield head.start(), head.start() + len(" ".join(groups[: counts[-1]]))
+
+    chance = random.Random(3)
+    texts = ["ES91 2100 0418 4502 0005 1332 100 EUR"]
+    texts += [" ".join(chance.choice([account(), "100", "2024", "EUR", "and"]) for _ in range(8)) for _ in range(200)]
+    found = [[(span["start"], span["end"]) for span in row if span["kind"] == "iban"] for row in _found(spark, texts)]
+    assert found[0] == [(0, 29)] and found == [list(longest_valid(text)) for text in texts]
+    assert all(len(spans) >= text.count("ES") for spans, text in zip(found, texts))
+
+
 def test_context_moves_the_score_but_never_drops_a_certain_kind(spark):
     found = _found(spark, ["host 10.0.0.1", "10.0.0.1", "version 10.0.0.1", f"host{' ' * 50}10.0.0.1"])
     assert [span["score"] for (span,) in found] == [0.95, 0.6, 0.35, 0.6]

@@ -12,7 +12,7 @@ from ontoloom.llm import queries
 from ontoloom.llm.offsets import with_start
 from ontoloom.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.helpers import assert_same_rows, dicts, grouped, read_rows, tuples
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 
 
 def _assert_even_and_gapless(rows: list[dict], shards: int) -> None:
@@ -51,7 +51,9 @@ def test_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
     assert abs(np.corrcoef(np.transpose(first))[0, 1:]).max() < 0.08
 
 
-@pytest.mark.parametrize(("rows", "shards"), [(odd_rows() * 3, 5), (odd_rows(), 20), ([], 3)])
+@pytest.mark.parametrize(
+    ("rows", "shards"), [(odd_rows() * 3, 5), ([*odd_rows(), (1, prose(1, 300_000))], 20), ([], 3)]
+)
 def test_written_shards_hold_every_row_once(spark, tmp_path, rows, shards):
     given = documents(spark, rows)
     written = write_shards(given.withColumn("slot", given["text"]), f"{tmp_path}/shards", shards)

@@ -75,7 +75,9 @@ def test_damage_is_noticed_and_stays_within_its_block():
     assert np.array_equal(damaged(len(sound) - 5000).read(0, 2 * rans.BLOCK_IDS), ids[: 2 * rans.BLOCK_IDS])
 
 
-@pytest.mark.parametrize("rows", [[*((key * 7 % 101 - 50, prose(key)) for key in range(101)), *odd_rows()], []])
+@pytest.mark.parametrize(
+    "rows", [[*((key * 7 % 101 - 50, prose(key)) for key in range(101)), *odd_rows(), (500, prose(1, 100_000))], []]
+)
 def test_documents_come_back_in_order_from_many_files(spark, tmp_path, rows):
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(_WORDS), end_id=5, file_tokens=2000)
     (tmp_path / "tokens-0000000-00000-left-by-a-lost-task.rans").write_bytes(b"half")
