@@ -6,10 +6,15 @@ hashes, and documents are probed for those values (Koslicki and Zabeti, 2019). H
 item's size, so items are partitioned by size and each partition is tuned on its own (after Zhu et al., 2016). The
 candidates are then verified by their exact containment.
 
+A stock phrase, such as the stem of a question, would pair all the documents that have it with all the items that do.
+So an item is sketched without its stock phrases, which are taken as found, and is tuned for what it then still lacks.
+
 No text is shuffled: documents are read once, through a Bloom filter of bounded size that lets only the shingles pass
 which a benchmark may have. The benchmark stays a table and may be of any size.
 """
 
+from collections.abc import Callable
+from functools import cache, partial
 from itertools import pairwise
 from math import ceil, comb
 
@@ -18,20 +23,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontoloom.llm.batches import bounds_of, runs, shingles, whole_text, word_hashes
+from ontoloom.llm.batches import bounds_of, gram_hashes, runs, shingles, whole_text, word_hashes
 from ontoloom.llm.bloom import BloomFilter
 from ontoloom.operators.joins import skew_join
+from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.5
 MISS_PROBABILITY = 1e-6
-# One shared sketch value may be a stock phrase, so a candidate needs two unless its item is too short for that.
+# One shared sketch value may be chance, so a candidate needs two unless its item is too short for that.
 _SKETCH_HITS = 2
 # Partition p has the items of more than 2**(p - 1) and up to 2**p shingles. The last takes all larger ones too.
 _PARTITIONS = 10
+# Each partition is tuned for so many fractions of the containment.
+_TUNINGS = 4
+# A shingle is a stock phrase if it would make more than so many pairs per document and item that has it.
+_MOST_PAIRS_PER_HOLDER = 4
 
 
+@cache
 def sketch_size(partition: int, min_containment: float) -> int:
     """The fewest smallest hashes with which an item of this partition is missed with at most ``MISS_PROBABILITY``.
 
@@ -51,54 +62,82 @@ def sketch_size(partition: int, min_containment: float) -> int:
     return sample
 
 
-def _shingle_sets(texts: DataFrame, key: str, width: int, bloom: BloomFilter | None = None) -> DataFrame:
-    """The distinct, ascending ``shingles`` of each numbered ``row`` that has any, or any that pass ``bloom``."""
+def _shingle_sets(texts: DataFrame, key: str, shingles_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each numbered ``row`` with its ``n_words`` and the distinct, ascending ``shingles`` of those, if it has any."""
 
     def shingle(batches):
         for run in runs(batches):
             words, bounds = word_hashes(run["text"])
-            found = (shingles(words[start:end], width) for start, end in pairwise(bounds))
-            if bloom is not None:
-                found = (hashes[bloom.passing(hashes)] for hashes in found)
+            found = (shingles_of(words[start:end]) for start, end in pairwise(bounds))
             sets = {row: np.unique(hashes.view(np.int64)) for row, hashes in enumerate(found) if len(hashes)}
-            if sets:
+            if rows := list(sets):
                 offsets = bounds_of([len(hashes) for hashes in sets.values()])
                 listed = pa.ListArray.from_arrays(offsets, np.concatenate(list(sets.values())))
-                yield pa.record_batch({key: run[key].take(list(sets)), "shingles": listed})
+                yield pa.record_batch({key: run[key].take(rows), "n_words": np.diff(bounds)[rows], "shingles": listed})
 
-    sets = texts.select(F.col(key).cast("long"), whole_text()).mapInArrow(shingle, f"{key} long, shingles array<long>")
+    schema = f"{key} long, n_words long, shingles array<long>"
+    sets = texts.select(F.col(key).cast("long"), whole_text()).mapInArrow(shingle, schema)
     return materialize(sets.withColumn("row", F.monotonically_increasing_id()), "shingles")
 
 
+def _suspects(documents: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Each numbered ``document`` with those of its shingles (``held``) that an item may have, at any width."""
+    widths = {width, *(each for (each,) in items.select(F.least("n_words", F.lit(width))).distinct().collect())}
+    bloom = BloomFilter(items, F.explode("shingles"))
+
+    def held(words: np.ndarray) -> np.ndarray:
+        hashes = np.concatenate([gram_hashes(words, each) for each in widths])
+        return hashes[bloom.passing(hashes)]
+
+    return _shingle_sets(documents, "doc_id", held).selectExpr("doc_id", "shingles as held", "row as document")
+
+
+def _candidates(suspects: DataFrame, items: DataFrame, min_containment: float) -> DataFrame:
+    """The pairs of a ``document`` and an ``item`` in which enough of the item's sketch is found."""
+    held = suspects.select("document", F.explode("held").alias("value"))
+    wanted = items.select("item", F.explode("shingles").alias("value"))
+    holders = union_all(held, wanted).groupBy("value").agg(F.expr("count(document) uses"), F.expr("count(item) n"))
+    phrases = holders.where(f"uses * n > {_MOST_PAIRS_PER_HOLDER} * (uses + n)")
+    commonest_first = F.expr("sort_array(collect_list(struct(uses, value)), false).value as stock")
+    stock = skew_join(wanted, phrases, "value").groupBy("item").agg(commonest_first)
+
+    # At least one shingle must be left to look for, so an item made of stock phrases keeps its rarest.
+    required = F.greatest(F.ceil(F.col("size") * min_containment - 1e-9).cast("int"), F.lit(1))
+    granted = F.coalesce(F.slice("stock", 1, required - 1), F.array())
+    reduced = items.join(stock, "item", "left").select(
+        "item", F.array_except("shingles", granted).alias("rest"), (required - F.size(granted)).alias("lacking")
+    )
+    sizes = [
+        [sketch_size(partition, min_containment * tuning / _TUNINGS) for partition in range(_PARTITIONS)]
+        for tuning in range(1, _TUNINGS + 1)
+    ]
+    size = F.size("rest")
+    partition = F.least(F.ceil(F.log2(size) - 1e-9), F.lit(_PARTITIONS - 1)).cast("int")
+    tuning = F.least(F.floor(F.col("lacking") / size / min_containment * _TUNINGS + 1e-9), F.lit(_TUNINGS)).cast("int")
+    tuned = F.when(tuning > 0, F.lit(sizes)[tuning - 1][partition]).otherwise(size)
+    needed = F.least("lacking", F.lit(_SKETCH_HITS)).alias("needed")
+    sketches = reduced.select("item", needed, F.explode(F.slice("rest", 1, tuned)).alias("value"))
+    hits = skew_join(held, sketches, "value").groupBy("document", "item", "needed").count()
+    return hits.where("count >= needed").select("document", "item")
+
+
 def contained_items(
     documents: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT, width: int = SHINGLE_WORDS
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose ``containment`` reaches ``min_containment``, ignoring case and punctuation.
 
-    Null texts and texts without words match nothing. An item of fewer than ``width`` words is no evidence inside a
-    longer text, so it matches only a document of just those words. Rows that share an id, null included, are searched
-    one by one and reported once, with their best containment. Other columns are ignored.
+    Null texts and texts without words match nothing, and either table being empty gives no rows. An item of fewer than
+    ``width`` words is one shingle, found wherever a document has just those words in a row. Texts of any length are
+    searched whole. Rows that share an id, null included, are searched one by one and reported once, with their best
+    containment. Other columns are ignored.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    items = _shingle_sets(benchmark, "item_id", width)
-    bloom = BloomFilter(items, F.explode("shingles"))
-    suspects = _shingle_sets(documents, "doc_id", width, bloom).toDF("doc_id", "held", "document")
+    items = _shingle_sets(benchmark, "item_id", partial(shingles, width=width))
+    suspects = _suspects(documents, items, width)
     items = items.selectExpr("row as item", "item_id", "shingles", "size(shingles) as size")
-
-    partition = F.least(F.ceil(F.log2("size") - 1e-9), F.lit(_PARTITIONS - 1)).cast("int")
-    tuned = F.lit([sketch_size(number, min_containment) for number in range(_PARTITIONS)])[partition]
-    needed = F.least(F.ceil(F.col("size") * min_containment - 1e-9), F.lit(_SKETCH_HITS))
-    sketches = items.select("item", needed.alias("needed"), F.explode(F.slice("shingles", 1, tuned)).alias("value"))
-    candidates = (
-        suspects.select("document", F.explode("held").alias("value"))
-        .transform(skew_join, sketches, "value")
-        .groupBy("document", "item", "needed")
-        .count()
-        .where("count >= needed")
-    )
     return (
-        skew_join(candidates, items, "item")
+        skew_join(_candidates(suspects, items, min_containment), items, "item")
         .transform(skew_join, suspects, "document")
         .groupBy("doc_id", "item_id")
         .agg(F.expr("max(size(array_intersect(shingles, held)) / size) as containment"))

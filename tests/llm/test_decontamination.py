@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ontoloom.llm import bloom, queries
+from ontoloom.llm import bloom, decontamination, queries
 from ontoloom.llm.decontamination import contained_items, contamination, drop_contaminated, sketch_size
 from tests.helpers import assert_same_rows, read_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, word_shingles, words
@@ -15,7 +15,9 @@ def _benchmark(spark, items):
 
 
 def _brute_force(rows: list[tuple], items: list[tuple], least: float = 0.5) -> list[tuple]:
-    held, wanted = ([(key, set(word_shingles(text))) for key, text in table] for table in (rows, items))
+    wanted = [(key, set(word_shingles(text))) for key, text in items]
+    widths = {len(shingle) for _, item in wanted for shingle in item}
+    held = [(key, {shingle for width in widths for shingle in word_shingles(text, width)}) for key, text in rows]
     shares = [(doc_id, key, len(item & own) / len(item)) for doc_id, own in held for key, item in wanted if item]
     return [row for row in shares if row[2] >= least]
 
@@ -36,6 +38,34 @@ def test_items_of_all_sizes_are_found_whole_in_part_and_scattered(spark, monkeyp
     assert_same_rows(contained_items(documents(spark, rows), _benchmark(spark, items), least), expected)
 
 
+def test_items_of_one_to_four_words_are_found_in_a_very_long_text(spark):
+    items = enumerate(["Zanzibar", "Mount Everest", "seven times eight", "capital of France? Paris", "eight times"])
+    text = f"{prose(1, 150_000)} Capital of France: Paris, zanzibar {prose(2, 150_000)} seven times eight"
+    rows = [(1, text), (2, f"mount everest {prose(3)}"), (3, "capital of France"), (4, "Everest mount")]
+    found = contained_items(documents(spark, rows), _benchmark(spark, items))
+    assert_same_rows(found, [(1, 0, 1.0), (1, 2, 1.0), (1, 3, 1.0), (2, 1, 1.0)])
+
+
+def test_stock_phrases_make_few_candidates_and_hide_nothing(spark, monkeypatch):
+    stem, rarer, candidates, counts = prose(70_001, 9), prose(70_002, 11), decontamination._candidates, []
+    items = [(key, f"{stem} {prose(5_000 + key, 12 + key % 40)}") for key in range(1_000)]
+    items += [*((key, f"{rarer} {prose(key, 30)}") for key in range(1_000, 1_020)), (2_000, f"{stem} {rarer}")]
+    rows = [(key, f"{prose(key, 40)} {stem} {prose(-10 - key, 20)}") for key in range(1_000)]
+    rows += [(key, f"{rarer} then {stem * (key % 2)}") for key in range(1_000, 1_020)]
+    rows += [(2_000 + key, " ".join(text.split()[: 12 + key])) for key, text in items[:40]]
+    rows += [(3_000 + key, " ".join(text.split()[:20])) for key, text in items[:40]]
+
+    def counted(*tables):
+        counts.append(candidates(*tables).count())
+        return candidates(*tables)
+
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    expected = _brute_force(rows, items)
+    assert sum(item_id == 2_000 for _, item_id, _ in expected) == 10
+    assert_same_rows(contained_items(documents(spark, rows), _benchmark(spark, items)), expected)
+    assert counts[0] < len(rows), counts
+
+
 def test_sketches_of_large_items_stay_small():
     assert [sketch_size(partition, 0.5) for partition in (0, 2, 4)] == [1, 4, 10] and sketch_size(9, 0.5) == 25
 
@@ -45,7 +75,7 @@ def test_odd_rows_and_items(spark):
     items = [(1, None), (2, ""), (3, "?!"), (4, "yes"), (5, prose(-1001, 20)), (6, prose(-1001, 30)), (7, "今天 天气很好")]
     items += [(None, prose(-1004, 20)), (5, prose(-1001, 20))]
     given, benchmark = documents(spark, rows), _benchmark(spark, items)
-    found = {1: (1, 4), 3: (1, 7), 8999: (2, 5), None: (1, None)}
+    found = {1: (1, 4), 2: (1, 4), 3: (1, 7), 8999: (2, 5), None: (1, None)}
     assert_same_rows(
         contamination(given, benchmark),
         [(key, True, *found[key], 1.0) if key in found else (key, False, 0, None, None) for key, _ in rows],
