@@ -3,12 +3,13 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of input tables, which also holds
 ``labels`` and ``benchmark``. All but the last return the columns that they were given. Odd rows get the result that
 each operator states; a null or empty text doesn't pass the first stage, and a repeated row passes the second once.
+Every stage takes texts of any length whole, carries or ignores other columns, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontoloom.llm import decontamination, near_duplicates, packing, personal_data, quality
+from ontoloom.llm import credentials, decontamination, near_duplicates, packing, personal_data, quality
 from ontoloom.llm.tokenization import tokenizer_file
 from ontoloom.sinks.tables import write_table
 from ontoloom.sources.tables import Tables
@@ -19,28 +20,43 @@ END_ID = 0
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules or the classifier reject."""
+    """Drop what the quality rules or the classifier reject, null and empty texts among it.
+
+    Each row is judged alone and on its whole text, however long. An empty table stays empty.
+    """
     return quality.drop_low_quality(docs, quality.fit_quality_model(docs, Tables(spark, sf_dir)["labels"]))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies, and a repeated row once.
+
+    Null counts as the empty text, and texts of any length are aligned whole. An empty table stays empty.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item anywhere in their text, however long it is.
+
+    Null and empty texts stay, and rows that share an id stay or go together. An empty table stays empty.
+    """
     return decontamination.drop_contaminated(docs, Tables(spark, sf_dir)["benchmark"])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date if there is such a column."""
-    masked = personal_data.mask_personal_data(docs)
+    """Replace personal data and the usual shapes of secrets by marks, and update ``n_chars`` if there is one.
+
+    No row is dropped, null stays null, and texts of any length are searched whole. An empty table stays empty.
+    """
+    masked = personal_data.mask_personal_data(docs, also=credentials.pattern_spans)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A long text gives as many pieces as it needs, a null or empty one just the end id, and an empty table no rows.
+    """
     return packing.place_pieces(packing.cut_pieces(docs, tokenizer_file(TOKENIZER), END_ID))
 
 
