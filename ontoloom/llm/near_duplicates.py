@@ -1,14 +1,16 @@
 """Classes of near-duplicate documents, found by Order MinHash and verified by banded alignment.
 
-A text is read as the sequence of its word shingles. Two texts are linked if their edit similarity, one minus the edit
-distance over the longer length, reaches a threshold. A class is what such links connect.
+Two texts are linked if the edit similarity of their words, one minus the edit distance over the longer length, reaches
+a threshold. A class is what such links connect. Every link is verified, but texts meet only through shared word
+shingles, so a few pairs right at the threshold are missed (see :func:`ontoloom.llm.order_minhash.sketch`).
 
 No step lists the pairs of a bucket, since a bucket may hold a third of the corpus:
 
 1. Equal texts are reduced to one, and each remaining text gets its :mod:`~ontoloom.llm.order_minhash` keys.
-2. Each member of a bucket is aligned with that bucket's most central text. This joins groups of copies in linear time.
-3. A bucket whose other members are still in different classes stays open. Such texts are paired only across classes,
-   and only if they share enough shingles and a rare one among those. That filter is exact, so no link is lost.
+2. Each member of a bucket is aligned with that bucket's most central text. This joins groups of copies in linear time,
+   and any two texts that have something of their own in common, as that gives them a bucket of their own.
+3. Texts that still share many buckets with other classes are paired across classes, if their shingles could reach the
+   threshold too, include a rare shared one, and lie in about the same places. No count limits those pairs.
 """
 
 from collections.abc import Iterator
@@ -24,18 +26,26 @@ from pyspark.sql import functions as F
 from ontoloom.llm.alignment import within_distance
 from ontoloom.llm.batches import runs, shingles, whole_text, word_hashes
 from ontoloom.llm.bloom import BloomFilter
-from ontoloom.llm.order_minhash import occurrence_labelled, sketch
+from ontoloom.llm.order_minhash import KMERS_PER_KEY, TABLES, landmarks, occurrence_labelled, sketch
+from ontoloom.llm.spans import let
 from ontoloom.operators.graphs import connected_components
 from ontoloom.operators.joins import skew_join
-from ontoloom.operators.tables import expand_rows
+from ontoloom.operators.tables import expand_rows, union_all
 from ontoloom.storage.scratch import materialize
 
 _DOCUMENTS_PER_TASK = 10_000
+# A sample rules a pair out only if it falls short by so many standard deviations: wrongly about once in 100,000 times.
+_DEVIATIONS = 4.5
+
+
+def _is_plausible(hits: Column, trials: Column | int, chance: float) -> Column:
+    """Whether so few ``hits`` can have come from ``trials`` that each succeed with at least this ``chance``."""
+    return hits >= trials * chance - _DEVIATIONS * F.sqrt(F.lit(trials) * chance * (1 - chance))
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """When two texts are linked: the edit similarity of their shingles of ``width`` words reaches ``threshold``."""
+    """Texts are linked if the edit similarity of their words reaches ``threshold``. Shingles have ``width`` words."""
 
     width: int = 5
     threshold: Fraction = Fraction(4, 5)
@@ -44,14 +54,34 @@ class Likeness:
         return shingles(np.frombuffer(words, np.uint32), self.width)
 
     def links(self, left_words: bytes, right_words: bytes) -> bool:
-        left, right = self.kmers(left_words), self.kmers(right_words)
+        left, right = (np.frombuffer(words, np.uint32) for words in (left_words, right_words))
         longest = max(len(left), len(right))
         edits = int(longest * (1 - self.threshold))
         shared = np.intersect1d(occurrence_labelled(left), occurrence_labelled(right), assume_unique=True)
         return longest - len(shared) <= edits and within_distance(left, right, edits)
 
+    def shares_enough(self, keys: Column) -> Column:
+        """Whether a text with so many shared ``keys`` may have the threshold's share of its k-mers in another."""
+        return _is_plausible(keys, TABLES, float(self.threshold / (2 - self.threshold)) ** KMERS_PER_KEY)
+
+    def in_step(self, left: Column, right: Column) -> Column:
+        """Whether enough of the ``landmarks`` that two texts share lie in the band that an alignment must keep to."""
+        surplus = left["size"] - right["size"]
+        edits = (F.greatest(left["size"], right["size"]) + self.width) * float(1 - self.threshold)
+
+        def shift(one: Column, other: Column) -> Column:
+            has_place = F.least(one % (1 << 32), other % (1 << 32)) > 0
+            is_shared = (one >= 0) & (F.shiftright(one, 32) == F.shiftright(other, 32))
+            return F.when(is_shared, F.when(has_place, one - other).otherwise(0))
+
+        def enough(shifts: Column) -> Column:
+            in_band = F.filter(shifts, lambda each: F.abs(each) + F.abs(surplus - each) <= edits)
+            return _is_plausible(F.size(in_band), F.size(shifts), float(self.threshold))
+
+        return let(F.array_compact(F.zip_with(left["landmarks"], right["landmarks"], shift)), enough)
+
     def suffices(self, shared: str, size: str) -> str:
-        """SQL for whether so many ``shared`` k-mers can link a text of this ``size``."""
+        """SQL for whether so many ``shared`` words or k-mers can link a text of this ``size``."""
         return f"{shared} * {self.threshold.denominator} >= {size} * {self.threshold.numerator}"
 
 
@@ -66,16 +96,20 @@ def _words(texts: pa.Array) -> Iterator[bytes]:
 
 
 def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each row's ``doc_id``, ``node`` and bucket ``keys``. A text without words has no keys."""
+    """Each row's ``doc_id``, ``node``, ``length`` in words and bucket ``keys``. A text without words has no keys."""
 
     def sketch_runs(batches):
         for run in runs(batches):
-            labelled = (occurrence_labelled(likeness.kmers(words)) for words in _words(run["text"]))
+            texts = list(_words(run["text"]))
+            labelled = (occurrence_labelled(likeness.kmers(words)) for words in texts)
             keys = [sketch(kmers).view(np.int64) if len(kmers) else None for kmers in labelled]
-            yield run.drop_columns("text").append_column("keys", pa.array(keys, pa.list_(pa.int64())))
+            lengths = pa.array([len(words) // np.uint32().nbytes for words in texts], pa.int64())
+            described = run.drop_columns("text").append_column("length", lengths)
+            yield described.append_column("keys", pa.array(keys, pa.list_(pa.int64())))
 
     texts = documents.select(F.col("doc_id").cast("long"), _node(), whole_text())
-    return materialize(texts.mapInArrow(sketch_runs, "doc_id long, node binary, keys array<long>"), "sketches")
+    schema = "doc_id long, node binary, length long, keys array<long>"
+    return materialize(texts.mapInArrow(sketch_runs, schema), "sketches")
 
 
 class _Search:
@@ -96,15 +130,18 @@ class _Search:
     def bucket_members(self) -> DataFrame:
         """Each ``node`` in each bucket (``key``) that it shares with another, and the bucket's ``anchor``.
 
-        The anchor is the member whose buckets are fullest, which in a group of edited copies is the original.
+        The anchor is the member whose buckets are fullest, which in a group of edited copies is the original. A member
+        ``fits`` it unless their lengths alone rule out a link.
         """
-        texts = self.sketches.select("node", "keys").dropDuplicates(["node"]).coalesce(self.tasks)
-        placed = texts.select("node", F.explode("keys").alias("key"))
+        texts = self.sketches.drop("doc_id").dropDuplicates(["node"]).coalesce(self.tasks)
+        placed = texts.select("node", "length", F.explode("keys").alias("key"))
         shared = self.join(placed, placed.groupBy("key").count().where("count > 1"), "key")
         company = F.sum("count").over(Window.partitionBy("node")).alias("company")
-        members = self.stored(shared.select("key", "node", company), "members")
-        anchors = members.groupBy("key").agg(F.expr("max(struct(company, node)).node as anchor"))
-        return self.stored(self.join(members, anchors, "key").drop("company"), "members")
+        members = self.stored(shared.select("key", "node", "length", company), "members")
+        anchors = members.groupBy("key").agg(F.expr("max(struct(company, node, length)) as central"))
+        fits = self.likeness.suffices("least(length, central.length)", "greatest(length, central.length)")
+        met = self.join(members, anchors, "key").selectExpr("key", "node", "central.node as anchor", f"{fits} as fits")
+        return self.stored(met, "members")
 
     def words_of(self, nodes: DataFrame) -> DataFrame:
         """The hashed ``words`` of these nodes and of a few others. No other text leaves the task that reads it."""
@@ -128,10 +165,11 @@ class _Search:
         return expand_rows(both.select("node", "neighbour", "words", "other"), align, "node binary, neighbour binary")
 
     def undecided(self, members: DataFrame, classes: DataFrame) -> DataFrame:
-        """The nodes, with their ``component``, that share a bucket with a node of another class and haven't met it."""
+        """The nodes, with their ``component``, that share many buckets with nodes of other classes, anchors aside."""
         others = self.join(members.where("node != anchor"), classes, "node")
         open_buckets = others.groupBy("key").agg(F.expr("min(component) < max(component) as open")).where("open")
-        return self.join(others, open_buckets, "key", "left_semi").select("node", "component").distinct()
+        counted = self.join(others, open_buckets, "key", "left_semi").groupBy("node", "component").count()
+        return counted.where(self.likeness.shares_enough(F.col("count"))).drop("count")
 
     def rare_circles(self, nodes: DataFrame, words: DataFrame) -> DataFrame:
         """Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) over the k-mers that occur in more than one class.
@@ -143,10 +181,13 @@ class _Search:
         likeness = self.likeness
 
         def label(rows):
-            return ((*owner, occurrence_labelled(likeness.kmers(text)).view(np.int64)) for *owner, text in rows)
+            for *owner, text in rows:
+                kmers = likeness.kmers(text)
+                yield *owner, occurrence_labelled(kmers).view(np.int64), landmarks(kmers)
 
         texts = self.join(nodes, words, "node").select("node", "component", "words")
-        labelled = self.stored(expand_rows(texts, label, "node binary, component binary, kmers array<long>"), "kmers")
+        schema = "node binary, component binary, kmers array<long>, landmarks array<long>"
+        labelled = self.stored(expand_rows(texts, label, schema), "kmers")
         kmers = labelled.selectExpr("xxhash64(node) holder", "xxhash64(component) class", "explode(kmers) kmer")
         circles = (
             kmers.groupBy("kmer")
@@ -155,9 +196,10 @@ class _Search:
         )
         shares = self.join(kmers, circles, "kmer").groupBy("holder", "circle").count().coalesce(self.tasks)
         room = F.sum("count").over(Window.partitionBy("holder").orderBy(F.desc("circle")))
-        holders = labelled.selectExpr("xxhash64(node) as holder", "node", "component", "size(kmers) as size")
+        holders = labelled.selectExpr("xxhash64(node) as holder", "node", "component", "size(kmers) size", "landmarks")
         roomy = self.join(shares.withColumn("room", room), holders, "holder").where(likeness.suffices("room", "size"))
-        return self.stored(roomy.selectExpr("circle", "struct(node, component, size, room) as member"), "circles")
+        member = F.struct("node", "component", "size", "room", "landmarks").alias("member")
+        return self.stored(roomy.select("circle", member), "circles")
 
     def pairs_across_classes(self, circles: DataFrame) -> DataFrame:
         """The pairs from different classes that a circle has room for. Its largest class never meets itself."""
@@ -168,16 +210,20 @@ class _Search:
             self.join(circles, outsiders.withColumnRenamed("member", "outsider"), "circle")
             .where("member.component = largest or member.component < outsider.component")
             .where(self.likeness.suffices("least(member.room, outsider.room)", "greatest(member.size, outsider.size)"))
-            .selectExpr("member.node", "outsider.node as neighbour")
+            .where(self.likeness.in_step(F.col("member"), F.col("outsider")))
+            .selectExpr("least(member.node, outsider.node) node", "greatest(member.node, outsider.node) neighbour")
             .distinct()
         )
 
     def components(self) -> DataFrame:
-        """The ``component`` of each ``node`` that shares a bucket."""
+        """The ``component`` of each ``node`` that may have a link."""
         members = self.bucket_members()
-        nodes = self.stored(members.select("node").distinct(), "nodes")
+        to_anchors = members.where("fits and node != anchor").selectExpr("node", "anchor as neighbour")
+        to_anchors = self.stored(to_anchors.distinct(), "pairs")
+        sociable = members.groupBy("node").count().where(self.likeness.shares_enough(F.col("count")))
+        involved = union_all(to_anchors.selectExpr("explode(array(node, neighbour)) as node"), sociable.select("node"))
+        nodes = self.stored(involved.distinct(), "nodes")
         words = self.words_of(nodes)
-        to_anchors = members.where("node != anchor").selectExpr("node", "anchor as neighbour").distinct()
         classes = connected_components(nodes, self.aligned(to_anchors, words), [])
         classes = self.stored(classes.select("node", "component"), "classes")
 
@@ -203,7 +249,8 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
     Case and punctuation are ignored. A text of fewer words than a shingle matches only the same words, and one without
     words only its exact copies; null is the empty text. Repeated rows all count. A null id names a class only if the
-    class has no other. Other columns are ignored.
+    class has no other. Texts of any length are sketched and aligned whole, the latter in a band that widens only as
+    needed. An empty table gives no rows, and other columns are ignored.
     """
     classified = _Search(documents, likeness).classified()
     return classified.selectExpr("identity.doc_id", "first.doc_id as class_id", "class_size")

@@ -4,8 +4,9 @@ import numpy as np
 
 from ontoloom.llm.batches import mixed
 
-TABLES = 32
-KMERS_PER_KEY = 3
+TABLES = 64
+KMERS_PER_KEY = 2
+LANDMARKS = 256
 
 _MULTIPLIERS = (mixed(np.arange(1, TABLES + 1, dtype=np.uint64)) | 1).astype(np.uint32)[:, None]
 _PLACE_WEIGHTS = mixed(np.arange(1, TABLES * KMERS_PER_KEY + 1, dtype=np.uint64) << 32).reshape(TABLES, -1) | 1
@@ -26,8 +27,8 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
     """One key per table: the hash of the k-mers that are smallest in that table's order, taken in text order.
 
     Two texts whose shared k-mers are in the same order, and make up a part J of all their k-mers, get the same key
-    with a probability of about ``J ** KMERS_PER_KEY``. An edit similarity of 0.8 implies a J of two thirds or more,
-    so such a pair shares none of its keys about once in 75,000 times, and closer pairs far more rarely.
+    with a probability of about ``J ** KMERS_PER_KEY``. Replacing a fifth of the words at random leaves five-word
+    shingles with a J of about 0.2, and 92% of such pairs share a key. After a tenth, all but one in 100,000 do.
     """
     sampled = min(KMERS_PER_KEY, len(labelled))
     places = np.empty((TABLES, sampled), np.intp)
@@ -39,3 +40,15 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
             ranks[np.arange(len(ranks)), smallest] = 0xFFFFFFFF
     places.sort(axis=1)
     return (labelled[places] * _PLACE_WEIGHTS[:, :sampled]).sum(axis=1)
+
+
+def landmarks(kmers: np.ndarray) -> np.ndarray:
+    """A sample of the k-mers with their places: the smallest of each range of hashes, or -1 where there is none.
+
+    The high half of a landmark names the k-mer. The low half is its place from 1, or 0 if the text has it repeatedly.
+    """
+    labelled = occurrence_labelled(kmers)
+    places = np.where(np.isin(kmers, kmers[labelled != kmers]), 0, np.arange(1, len(kmers) + 1)).astype(np.uint64)
+    smallest = np.full(LANDMARKS, -1, np.int64)
+    np.minimum.at(smallest.view(np.uint64), (labelled % LANDMARKS).astype(np.intp), labelled >> 33 << 32 | places)
+    return smallest

@@ -1,17 +1,18 @@
 """Near-duplicate classes, against the full edit distance of all pairs."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ontoloom.llm import near_duplicates, queries
 from ontoloom.llm.alignment import within_distance
 from ontoloom.llm.batches import mixed, word_hashes
 from ontoloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from ontoloom.llm.order_minhash import occurrence_labelled, sketch
+from ontoloom.llm.order_minhash import TABLES, occurrence_labelled, sketch
 from tests.helpers import assert_same_rows, read_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, word_shingles, words
 
@@ -26,18 +27,21 @@ def _edit_distance(left, right) -> int:
     return int(row[-1])
 
 
-def _brute_force(rows: list[tuple[int, str]]) -> list[tuple]:
-    kmers = {doc_id: word_shingles(text) or [text] for doc_id, text in rows}
-    holders, class_of = defaultdict(set), {doc_id: doc_id for doc_id in kmers}
-    for doc_id, own in kmers.items():
-        for kmer in own:
-            holders[kmer].add(doc_id)
-    counts = {doc_id: Counter(own) for doc_id, own in kmers.items()}
-    for left, right in {pair for ids in set(map(frozenset, holders.values())) for pair in combinations(sorted(ids), 2)}:
-        longest, (low, high) = max(len(kmers[left]), len(kmers[right])), sorted((class_of[left], class_of[right]))
-        possible = low != high and 2 * (counts[left] & counts[right]).total() >= longest
-        if possible and 5 * _edit_distance(kmers[left], kmers[right]) <= longest:
-            class_of = {doc_id: low if number == high else number for doc_id, number in class_of.items()}
+def _is_near(left: list[str], right: list[str]) -> bool:
+    longest = max(len(left), len(right))
+    possible = 5 * min(len(left), len(right)) >= 4 * longest <= 5 * (Counter(left) & Counter(right)).total()
+    return possible and 5 * _edit_distance(left, right) <= longest
+
+
+def _brute_force(rows: list[tuple[int, str]], width: int = 1) -> list[tuple]:
+    """The classes by the edit similarity of words or, which links fewer texts, of shingles of a larger ``width``."""
+    said = {doc_id: word_shingles(text, width) or [text] for doc_id, text in rows}
+    distinct, class_of = {doc_id: set(own) for doc_id, own in said.items()}, {doc_id: doc_id for doc_id in said}
+    for left, right in combinations(sorted(said, key=lambda doc_id: len(said[doc_id])), 2):
+        edits, (low, high) = len(said[right]) // 5, sorted((class_of[left], class_of[right]))
+        if low != high and len(said[right]) - len(said[left]) <= edits >= len(distinct[right] - distinct[left]):
+            if _is_near(said[left], said[right]):
+                class_of = {doc_id: low if number == high else number for doc_id, number in class_of.items()}
     sizes = Counter(class_of.values())
     return [(doc_id, number, sizes[number]) for doc_id, number in class_of.items()]
 
@@ -50,6 +54,19 @@ def _edited(original: list[str], edits: int, chance: random.Random) -> list[str]
     return copy
 
 
+@pytest.fixture
+def alignments(monkeypatch) -> list[int]:
+    """How many pairs each step of a search aligns."""
+    aligned, counts = near_duplicates._Search.aligned, []
+
+    def counted(search, pairs, hashed_words):
+        counts.append(pairs.count())
+        return aligned(search, pairs, hashed_words)
+
+    monkeypatch.setattr(near_duplicates._Search, "aligned", counted)
+    return counts
+
+
 def test_banded_alignment_decides_as_the_full_table_does():
     chance = np.random.default_rng(6)
     for _ in range(300):
@@ -77,13 +94,14 @@ def test_words_are_compared_without_case_and_punctuation():
     assert hashes[:4].tolist() == hashes[4:8].tolist() and len(set(hashes)) == 9
 
 
-def test_classes_near_the_threshold_agree_with_brute_force(spark):
+def test_families_of_edited_copies_agree_with_brute_force(spark):
     chance, passage, texts = random.Random(7), words(999, 70), []
     for family in range(25):
         members = [words(family, chance.choice([30, 100, 250])) + passage * (family % 2)]
         for _ in range(chance.randrange(25)):
             parent = chance.choice(members)
-            members.append(_edited(parent, round(len(parent) * chance.uniform(0, 0.11)), chance))
+            share = chance.choice([chance.uniform(0, 0.17), chance.uniform(0, 0.17), 0.8])
+            members.append(_edited(parent, round(len(parent) * share), chance))
         middle = len(members[0]) // 2
         texts += [*members, members[0][middle:] + members[0][:middle]]
     chance.shuffle(texts)
@@ -93,26 +111,45 @@ def test_classes_near_the_threshold_agree_with_brute_force(spark):
     assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected)
 
 
+def test_nearly_all_copies_up_to_the_threshold_are_found_and_none_beyond(spark):
+    chance, rows, replaced = random.Random(5), [], {}
+    for number in range(600):
+        original, replaced[number] = words(number, 200), (10, 20, 30, 36, 40, 42)[number % 6]
+        changed = set(chance.sample(range(200), replaced[number]))
+        copy = [f"w{place}" if place in changed else word for place, word in enumerate(original)]
+        assert _is_near(original, copy) == (replaced[number] <= 40)
+        rows += [(number, " ".join(original)), (1_000 + number, " ".join(copy))]
+    class_of = dict(tuples(near_duplicate_classes(documents(spark, rows)), "doc_id", "class_id"))
+    found = Counter(count for number, count in replaced.items() if class_of[1_000 + number] == number)
+    assert (found[10], found[20], found[42]) == (100, 100, 0) and found.total() / 500 >= 0.95, found
+
+
 def test_links_that_no_anchor_has_are_found_through_rare_shingles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "sketch", lambda kmers: kmers[:1] * 0)
+    monkeypatch.setattr(near_duplicates, "sketch", lambda kmers: np.arange(TABLES))
     chance = random.Random(8)
     rows = list(enumerate(" ".join(_edited(words(number % 12, 100), number % 7, chance)) for number in range(120)))
-    assert_same_rows(near_duplicate_classes(documents(spark, rows)), _brute_force(rows))
+    found = dict(tuples(near_duplicate_classes(documents(spark, rows)), "doc_id", "class_id"))
+    by_words = {doc_id: class_id for doc_id, class_id, _ in _brute_force(rows)}
+    assert all(found[doc_id] == found[class_id] for doc_id, class_id, _ in _brute_force(rows, width=5))
+    assert all(by_words[doc_id] == by_words[class_id] for doc_id, class_id in found.items())
 
 
-def test_large_groups_and_shared_passages_take_few_alignments(spark, monkeypatch):
-    chance, aligned, counts = random.Random(9), near_duplicates._Search.aligned, []
+def test_large_groups_and_shared_passages_take_few_alignments(spark, alignments):
+    chance = random.Random(9)
     copies = [words(1, 150)] * 600 + [_edited(words(1, 150), 3, chance) for _ in range(600)]
     quoting = [words(2, 100) + words(number, 40) for number in range(10, 610)]
-
-    def counted(search, pairs, hashed_words):
-        counts.append(pairs.count())
-        return aligned(search, pairs, hashed_words)
-
-    monkeypatch.setattr(near_duplicates._Search, "aligned", counted)
     classes = near_duplicate_classes(documents(spark, enumerate(map(" ".join, copies + quoting))))
     assert_same_rows(classes, [(key, 0, 1200) if key < 1200 else (key, key, 1) for key in range(1800)])
-    assert sum(counts) < 10 * 1800
+    assert sum(alignments) < 10 * 1800
+
+
+def test_the_same_paragraphs_in_other_orders_take_few_alignments(spark, alignments):
+    chance, paragraphs = random.Random(10), [words(number, 40) for number in range(12)]
+    texts = [sum(chance.sample(paragraphs, 12), []) for _ in range(300)]
+    texts += [_edited(text, 5, chance) for text in texts[:20]]
+    classes = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
+    assert_same_rows(classes, [(key, key % 300, 1 + (key % 300 < 20)) for key in range(320)])
+    assert sum(alignments) < 10 * len(texts) and alignments[-1] < len(texts), alignments
 
 
 def test_odd_rows(spark):
