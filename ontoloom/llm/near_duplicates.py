@@ -26,21 +26,23 @@ from pyspark.sql import functions as F
 from ontoloom.llm.alignment import within_distance
 from ontoloom.llm.batches import runs, shingles, whole_text, word_hashes
 from ontoloom.llm.bloom import BloomFilter
-from ontoloom.llm.order_minhash import KMERS_PER_KEY, TABLES, landmarks, occurrence_labelled, sketch
-from ontoloom.llm.spans import let
+from ontoloom.llm.order_minhash import KMERS_PER_KEY, TABLES, landmark_shifts, landmarks, occurrence_labelled, sketch
 from ontoloom.operators.graphs import connected_components
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import expand_rows, union_all
 from ontoloom.storage.scratch import materialize
 
 _DOCUMENTS_PER_TASK = 10_000
+_ROWS_AT_ONCE = 1_000
+# Landmarks round their places.
+_BAND_MARGIN = 1.001
 # A sample rules a pair out only if it falls short by so many standard deviations: wrongly about once in 100,000 times.
 _DEVIATIONS = 4.5
 
 
-def _is_plausible(hits: Column, trials: Column | int, chance: float) -> Column:
-    """Whether so few ``hits`` can have come from ``trials`` that each succeed with at least this ``chance``."""
-    return hits >= trials * chance - _DEVIATIONS * F.sqrt(F.lit(trials) * chance * (1 - chance))
+def _fewest_plausible(trials: np.ndarray | int, chance: float) -> np.ndarray | float:
+    """The fewest hits to expect of ``trials`` that each succeed with at least this ``chance``."""
+    return trials * chance - _DEVIATIONS * (trials * chance * (1 - chance)) ** 0.5
 
 
 @dataclass(frozen=True)
@@ -62,23 +64,16 @@ class Likeness:
 
     def shares_enough(self, keys: Column) -> Column:
         """Whether a text with so many shared ``keys`` may have the threshold's share of its k-mers in another."""
-        return _is_plausible(keys, TABLES, float(self.threshold / (2 - self.threshold)) ** KMERS_PER_KEY)
+        return keys >= _fewest_plausible(TABLES, float(self.threshold / (2 - self.threshold)) ** KMERS_PER_KEY)
 
-    def in_step(self, left: Column, right: Column) -> Column:
-        """Whether enough of the ``landmarks`` that two texts share lie in the band that an alignment must keep to."""
-        surplus = left["size"] - right["size"]
-        edits = (F.greatest(left["size"], right["size"]) + self.width) * float(1 - self.threshold)
-
-        def shift(one: Column, other: Column) -> Column:
-            has_place = F.least(one % (1 << 32), other % (1 << 32)) > 0
-            is_shared = (one >= 0) & (F.shiftright(one, 32) == F.shiftright(other, 32))
-            return F.when(is_shared, F.when(has_place, one - other).otherwise(0))
-
-        def enough(shifts: Column) -> Column:
-            in_band = F.filter(shifts, lambda each: F.abs(each) + F.abs(surplus - each) <= edits)
-            return _is_plausible(F.size(in_band), F.size(shifts), float(self.threshold))
-
-        return let(F.array_compact(F.zip_with(left["landmarks"], right["landmarks"], shift)), enough)
+    def in_step(self, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+        """Per pair of texts, whether enough shared ``landmarks`` lie in the band that an alignment must keep to."""
+        joined = b"".join(left.field("landmarks").to_pylist() + right.field("landmarks").to_pylist())
+        sizes = np.array([side.field("size").to_numpy() for side in (left, right)], np.float32)[..., None]
+        shifts = landmark_shifts(np.frombuffer(joined, np.uint32).reshape(2, len(left), -1), sizes)
+        edits = (sizes.max(axis=0) + self.width) * float(1 - self.threshold) * _BAND_MARGIN
+        in_band = np.abs(shifts) + np.abs(sizes[0] - sizes[1] - shifts) <= edits
+        return in_band.sum(axis=1) >= _fewest_plausible(np.isfinite(shifts).sum(axis=1), float(self.threshold))
 
     def suffices(self, shared: str, size: str) -> str:
         """SQL for whether so many ``shared`` words or k-mers can link a text of this ``size``."""
@@ -171,23 +166,26 @@ class _Search:
         counted = self.join(others, open_buckets, "key", "left_semi").groupBy("node", "component").count()
         return counted.where(self.likeness.shares_enough(F.col("count"))).drop("count")
 
-    def rare_circles(self, nodes: DataFrame, words: DataFrame) -> DataFrame:
-        """Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) over the k-mers that occur in more than one class.
-
-        The k-mers that the same nodes hold are taken together as a ``circle``. A node's ``room`` at a circle counts its
-        k-mers there and in all more common circles. Two nodes share no more than the room at their rarest shared
-        circle, so circles with too little room are left out. Boilerplate is, and so is a text mostly its class's own.
-        """
+    def labelled(self, nodes: DataFrame, words: DataFrame) -> DataFrame:
+        """The ``nodes`` with their occurrence-labelled ``kmers`` and their ``landmarks``."""
         likeness = self.likeness
 
         def label(rows):
             for *owner, text in rows:
                 kmers = likeness.kmers(text)
-                yield *owner, occurrence_labelled(kmers).view(np.int64), landmarks(kmers)
+                yield *owner, occurrence_labelled(kmers).view(np.int64), landmarks(kmers).tobytes()
 
         texts = self.join(nodes, words, "node").select("node", "component", "words")
-        schema = "node binary, component binary, kmers array<long>, landmarks array<long>"
-        labelled = self.stored(expand_rows(texts, label, schema), "kmers")
+        schema = "node binary, component binary, kmers array<long>, landmarks binary"
+        return self.stored(expand_rows(texts, label, schema), "kmers")
+
+    def rare_circles(self, labelled: DataFrame) -> DataFrame:
+        """Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) over the k-mers that occur in more than one class.
+
+        The k-mers that the same nodes hold are taken together as a ``circle``. A node's ``room`` at a circle counts its
+        k-mers there and in all more common circles. Two nodes share no more than the room at their rarest shared
+        circle, so circles with too little room are left out. Boilerplate is, and so is a text mostly its class's own.
+        """
         kmers = labelled.selectExpr("xxhash64(node) holder", "xxhash64(component) class", "explode(kmers) kmer")
         circles = (
             kmers.groupBy("kmer")
@@ -196,10 +194,10 @@ class _Search:
         )
         shares = self.join(kmers, circles, "kmer").groupBy("holder", "circle").count().coalesce(self.tasks)
         room = F.sum("count").over(Window.partitionBy("holder").orderBy(F.desc("circle")))
-        holders = labelled.selectExpr("xxhash64(node) as holder", "node", "component", "size(kmers) size", "landmarks")
-        roomy = self.join(shares.withColumn("room", room), holders, "holder").where(likeness.suffices("room", "size"))
-        member = F.struct("node", "component", "size", "room", "landmarks").alias("member")
-        return self.stored(roomy.select("circle", member), "circles")
+        holders = labelled.selectExpr("xxhash64(node) as holder", "node", "component", "size(kmers) as size")
+        measured = self.join(shares.withColumn("room", room), holders, "holder")
+        roomy = measured.where(self.likeness.suffices("room", "size"))
+        return self.stored(roomy.selectExpr("circle", "struct(node, component, size, room) as member"), "circles")
 
     def pairs_across_classes(self, circles: DataFrame) -> DataFrame:
         """The pairs from different classes that a circle has room for. Its largest class never meets itself."""
@@ -210,11 +208,23 @@ class _Search:
             self.join(circles, outsiders.withColumnRenamed("member", "outsider"), "circle")
             .where("member.component = largest or member.component < outsider.component")
             .where(self.likeness.suffices("least(member.room, outsider.room)", "greatest(member.size, outsider.size)"))
-            .where(self.likeness.in_step(F.col("member"), F.col("outsider")))
             .selectExpr("least(member.node, outsider.node) node", "greatest(member.node, outsider.node) neighbour")
             .distinct()
         )
 
+    def in_step(self, pairs: DataFrame, labelled: DataFrame) -> DataFrame:
+        """Those ``pairs`` that have their shared k-mers in about the same places, as far as their landmarks tell."""
+        likeness = self.likeness
+
+        def compare(batches):
+            for batch in filter(len, batches):
+                for some in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+                    yield some.select(["node", "neighbour"]).filter(likeness.in_step(some["own"], some["other"]))
+
+        outlines = labelled.selectExpr("node", "struct(size(kmers) as size, landmarks) as own")
+        both = self.join(self.join(pairs, outlines.toDF("neighbour", "other"), "neighbour"), outlines, "node")
+        return both.mapInArrow(compare, "node binary, neighbour binary")
+
     def components(self) -> DataFrame:
         """The ``component`` of each ``node`` that may have a link."""
         members = self.bucket_members()
@@ -227,8 +237,8 @@ class _Search:
         classes = connected_components(nodes, self.aligned(to_anchors, words), [])
         classes = self.stored(classes.select("node", "component"), "classes")
 
-        circles = self.rare_circles(self.undecided(members, classes), words)
-        bridges = self.aligned(self.pairs_across_classes(circles), words)
+        labelled = self.labelled(self.undecided(members, classes), words)
+        bridges = self.aligned(self.in_step(self.pairs_across_classes(self.rare_circles(labelled)), labelled), words)
         for end in ("node", "neighbour"):
             bridges = self.join(bridges, classes.toDF(end, "class"), end).drop(end).withColumnRenamed("class", end)
         merged = connected_components(classes.where("node = component").select("node"), bridges, [])

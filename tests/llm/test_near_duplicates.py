@@ -10,9 +10,9 @@ import pytest
 
 from ontoloom.llm import near_duplicates, queries
 from ontoloom.llm.alignment import within_distance
-from ontoloom.llm.batches import mixed, word_hashes
-from ontoloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from ontoloom.llm.order_minhash import TABLES, occurrence_labelled, sketch
+from ontoloom.llm.batches import mixed, shingles, word_hashes
+from ontoloom.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from ontoloom.llm.order_minhash import TABLES, landmarks, occurrence_labelled, sketch
 from tests.helpers import assert_same_rows, read_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, word_shingles, words
 
@@ -87,6 +87,20 @@ def test_sketches_see_order_and_repeats():
     assert agreement(kmers[:-10]) > 0.7 and agreement(kmers[::-1]) == 0 and agreement(np.tile(kmers, 4)) < 0.2
 
 
+def test_landmarks_keep_every_near_copy_and_rule_out_swapped_halves():
+    def outlines(texts: list[list[str]]) -> pa.Array:
+        kmers = [shingles(word_hashes(pa.array([" ".join(text)]))[0], 5) for text in texts]
+        return pa.array([dict(size=len(each), landmarks=landmarks(each).tobytes()) for each in kmers])
+
+    chance = random.Random(11)
+    texts = [words(size, size) for size in (100, 400, 5_000)] + [words(1, 3), words(2, 7) * 40]
+    copies = [[_edited(text, len(text) // 6, chance), text[len(text) // 5 :], text] for text in texts]
+    for variants in zip(*copies):
+        assert Likeness().in_step(outlines(texts), outlines(variants)).all()
+    swapped = [text[len(text) // 2 :] + text[: len(text) // 2] for text in texts[:3]]
+    assert not Likeness().in_step(outlines(texts[:3]), outlines(swapped)).any()
+
+
 def test_words_are_compared_without_case_and_punctuation():
     texts = ["ÉTÉ—«Straße», a_b", "", "été straße a b", "abcdefghX abcdefghY", "漢字 ok"]
     hashes, bounds = word_hashes(pa.array(["skipped", *texts])[1:])
@@ -149,7 +163,8 @@ def test_the_same_paragraphs_in_other_orders_take_few_alignments(spark, alignmen
     texts += [_edited(text, 5, chance) for text in texts[:20]]
     classes = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
     assert_same_rows(classes, [(key, key % 300, 1 + (key % 300 < 20)) for key in range(320)])
-    assert sum(alignments) < 10 * len(texts) and alignments[-1] < len(texts), alignments
+    with_anchors, across_classes = alignments
+    assert with_anchors < TABLES / 4 * len(texts) and across_classes < len(texts)
 
 
 def test_odd_rows(spark):
