@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,6 +108,20 @@ def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(texts.mapInArrow(sketch_runs, schema), "sketches")
 
 
+def _postings(labelled: DataFrame) -> DataFrame:
+    """Each ``kmer`` with its ``holders`` among a slice of texts, so that one that many have is shuffled in few rows."""
+
+    def invert(batches):
+        for batch in batches:
+            for texts in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+                holders = texts["holder"].take(pc.list_parent_indices(texts["kmers"]))
+                pairs = pa.table({"kmer": texts["kmers"].flatten(), "holder": holders})
+                listed = pairs.group_by("kmer", use_threads=False).aggregate([("holder", "list")])
+                yield from listed.rename_columns({"holder_list": "holders"}).to_batches()
+
+    return labelled.selectExpr("xxhash64(node) as holder", "kmers").mapInArrow(invert, "kmer long, holders array<long>")
+
+
 class _Search:
     """The steps of one search. They take dozens of shuffles, so each gets no more tasks than the corpus is worth."""
 
@@ -192,7 +207,8 @@ class _Search:
             .agg(F.expr("struct(count(*), bit_xor(holder)) as circle"), F.expr("min(class) < max(class) as crossing"))
             .where("crossing")
         )
-        shares = self.join(kmers, circles, "kmer").groupBy("holder", "circle").count().coalesce(self.tasks)
+        held = self.join(_postings(labelled), circles, "kmer").select(F.explode("holders").alias("holder"), "circle")
+        shares = held.groupBy("holder", "circle").count().coalesce(self.tasks)
         room = F.sum("count").over(Window.partitionBy("holder").orderBy(F.desc("circle")))
         holders = labelled.selectExpr("xxhash64(node) as holder", "node", "component", "size(kmers) as size")
         measured = self.join(shares.withColumn("room", room), holders, "holder")
