@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ontoloom.llm.batches import bounds_of, gram_hashes, runs, shingles, whole_text, word_hashes
 from ontoloom.llm.bloom import BloomFilter
 from ontoloom.operators.joins import skew_join
+from ontoloom.operators.screens import KeyScreen
 from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
 
@@ -165,6 +166,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, min_containment: f
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT
 ) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` contains no item."""
-    found = contained_items(documents, benchmark, min_containment).select("doc_id").alias("found")
-    return documents.alias("given").join(found, F.expr("given.doc_id <=> found.doc_id"), "left_anti")
+    """The rows, with all their columns, whose ``doc_id`` contains no item. Those that surely don't aren't shuffled."""
+    found = materialize(contained_items(documents, benchmark, min_containment).select("doc_id"), "contaminated")
+    screen, doc_id = KeyScreen(found, "doc_id"), F.col("doc_id").cast("long")
+    doubtful = screen.passing(documents, doc_id).alias("given")
+    cleared = doubtful.join(found.alias("found"), F.expr("given.doc_id <=> found.doc_id"), "left_anti")
+    return screen.stopped(documents, doc_id).union(cleared)

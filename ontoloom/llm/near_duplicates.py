@@ -30,6 +30,7 @@ from ontoloom.llm.bloom import BloomFilter
 from ontoloom.llm.order_minhash import KMERS_PER_KEY, TABLES, landmark_shifts, landmarks, occurrence_labelled, sketch
 from ontoloom.operators.graphs import connected_components
 from ontoloom.operators.joins import skew_join
+from ontoloom.operators.screens import KeyScreen
 from ontoloom.operators.tables import expand_rows, union_all
 from ontoloom.storage.scratch import materialize
 
@@ -283,9 +284,15 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Exactly one row of each class, that with the smallest ``doc_id``, with all its columns."""
-    firsts = _Search(documents, likeness).classified().where("identity = first").select("identity")
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    identity = F.struct(doc_id.isNull().alias("nameless"), doc_id, _node())
-    rows = documents.select(F.struct("*").alias("row"), identity.alias("identity")).dropDuplicates(["identity"])
-    return rows.join(firsts, "identity", "left_semi").select("row.*")
+    """Exactly one row of each class, that with the smallest ``doc_id``, with all its columns.
+
+    Rows that surely are alone in their class aren't shuffled.
+    """
+    classified = materialize(_Search(documents, likeness).classified(), "classes")
+    accompanied = KeyScreen(classified.where("class_size > 1"), "identity.doc_id")
+    doc_id = F.col("doc_id").cast("long")
+    identity = F.struct(doc_id.isNull().alias("nameless"), doc_id.alias("doc_id"), _node()).alias("identity")
+    rows = accompanied.passing(documents, doc_id).select(F.struct("*").alias("row"), identity)
+    firsts = classified.where("identity = first").select("identity")
+    chosen = rows.dropDuplicates(["identity"]).join(firsts, "identity", "left_semi")
+    return accompanied.stopped(documents, doc_id).union(chosen.select("row.*"))
