@@ -109,14 +109,15 @@ def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(texts.mapInArrow(sketch_runs, schema), "sketches")
 
 
-def _postings(labelled: DataFrame) -> DataFrame:
-    """Each ``kmer`` with its ``holders`` among a slice of texts, so that one that many have is shuffled in few rows."""
+def _postings(labelled: DataFrame, wanted: BloomFilter) -> DataFrame:
+    """Each ``wanted`` ``kmer`` with its ``holders`` among a slice of texts, so that even a hot one makes few rows."""
 
     def invert(batches):
         for batch in batches:
             for texts in pa.table(batch).to_batches(_ROWS_AT_ONCE):
                 holders = texts["holder"].take(pc.list_parent_indices(texts["kmers"]))
                 pairs = pa.table({"kmer": texts["kmers"].flatten(), "holder": holders})
+                pairs = pairs.take(wanted.passing(pairs["kmer"].to_numpy()))
                 listed = pairs.group_by("kmer", use_threads=False).aggregate([("holder", "list")])
                 yield from listed.rename_columns({"holder_list": "holders"}).to_batches()
 
@@ -208,7 +209,9 @@ class _Search:
             .agg(F.expr("struct(count(*), bit_xor(holder)) as circle"), F.expr("min(class) < max(class) as crossing"))
             .where("crossing")
         )
-        held = self.join(_postings(labelled), circles, "kmer").select(F.explode("holders").alias("holder"), "circle")
+        circles = self.stored(circles, "circles")
+        postings = _postings(labelled, BloomFilter(circles, F.col("kmer")))
+        held = self.join(postings, circles, "kmer").select(F.explode("holders").alias("holder"), "circle")
         shares = held.groupBy("holder", "circle").count().coalesce(self.tasks)
         room = F.sum("count").over(Window.partitionBy("holder").orderBy(F.desc("circle")))
         holders = labelled.selectExpr("xxhash64(node) as holder", "node", "component", "size(kmers) as size")
