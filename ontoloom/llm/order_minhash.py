@@ -11,6 +11,8 @@ LANDMARKS = 256
 _MULTIPLIERS = (mixed(np.arange(1, TABLES + 1, dtype=np.uint64)) | 1).astype(np.uint32)[:, None]
 _PLACE_WEIGHTS = mixed(np.arange(1, TABLES * KMERS_PER_KEY + 1, dtype=np.uint64) << 32).reshape(TABLES, -1) | 1
 _CELLS_AT_ONCE = 1 << 20
+_NO_LANDMARK = 0xFFFFFFFF
+_PLACES = 0xFFFF
 
 
 def occurrence_labelled(kmers: np.ndarray) -> np.ndarray:
@@ -43,12 +45,24 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
 
 
 def landmarks(kmers: np.ndarray) -> np.ndarray:
-    """A sample of the k-mers with their places: the smallest of each range of hashes, or -1 where there is none.
+    """A sample of the k-mers with their places: the smallest of each range of hashes, in 32 bits each.
 
-    The high half of a landmark names the k-mer. The low half is its place from 1, or 0 if the text has it repeatedly.
+    The high half of a landmark names the k-mer. The low half is its relative place, or 0 if the text has it repeatedly.
     """
     labelled = occurrence_labelled(kmers)
-    places = np.where(np.isin(kmers, kmers[labelled != kmers]), 0, np.arange(1, len(kmers) + 1)).astype(np.uint64)
-    smallest = np.full(LANDMARKS, -1, np.int64)
-    np.minimum.at(smallest.view(np.uint64), (labelled % LANDMARKS).astype(np.intp), labelled >> 33 << 32 | places)
+    places = 1 + np.arange(len(kmers), dtype=np.uint64) * (_PLACES - 1) // len(kmers)
+    places[np.isin(kmers, kmers[labelled != kmers])] = 0
+    smallest = np.full(LANDMARKS, _NO_LANDMARK, np.uint32)
+    np.minimum.at(smallest, (labelled % LANDMARKS).astype(np.intp), (labelled >> 48 << 16 | places).astype(np.uint32))
     return smallest
+
+
+def landmark_shifts(marks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many k-mers later each shared landmark lies in the first text of a pair; 0 if repeated, NaN if not shared.
+
+    The axes of the landmarks and of the texts' ``sizes`` are the two sides, the pairs and the ranges of hashes.
+    """
+    shared = (marks[0] >> 16 == marks[1] >> 16) & (marks != _NO_LANDMARK).all(axis=0)
+    places = marks & _PLACES
+    shifts = np.subtract(*(places.astype(np.float32) * (sizes / _PLACES).astype(np.float32)))
+    return np.where(shared, shifts * places.all(axis=0), np.float32("nan"))
