@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.ontology.options import POLICIES, BindOptions
 from ontoloom.plans import convert, convert_files, deploy, harvest, republish
+from ontoloom.publishing import ledger
 from ontoloom.publishing.rendering import LAKE_SOURCE, DataSource, lakehouse_identities
 from ontoloom.publishing.store import ItemStore, Workspaces
 from ontoloom.queries import all_queries
@@ -17,6 +18,7 @@ from ontoloom.queries.conversions import identities, model_tables
 from ontoloom.session import build_session
 from ontoloom.sources import catalog_exports, folders
 from ontoloom.sources.tables import Tables, empty_table
+from ontoloom.storage.scratch import materialize
 
 _SUCCESSES = ("created", "updated", "superseded", "restored")
 
@@ -42,6 +44,14 @@ def _publication_exit_code(outcomes: DataFrame) -> int:
     return convert.EXIT_FAILED if held_back else convert.EXIT_OK
 
 
+def _show_or_save(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+    return convert.EXIT_OK
+
+
 def _pairs(settings: Sequence[str]) -> dict[str, str]:
     return dict(setting.partition("=")[::2] for setting in settings)
 
@@ -165,14 +175,29 @@ def _roll_back(spark: SparkSession, args: argparse.Namespace) -> int:
     return _publication_exit_code(republish.roll_back(ItemStore(spark, args.store), args.version))
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Read all items and backups of a store again, and name those that aren't what was written."""
+    copies = materialize(ledger.audit_store(ItemStore(spark, args.store)), "audit")
+    for each in copies.where("status != 'intact'").toLocalIterator():
+        print(f"item {each.definition_id}: the {each.copy} copy in {each.deployment} is {each.status}", file=sys.stderr)
+    return convert.EXIT_FAILED if _tally(copies, "status").keys() - {"intact"} else convert.EXIT_OK
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Tell what each deployment did to the items of a store, newest first."""
+    history = ledger.item_history(ItemStore(spark, args.store))
+    chosen = history.where(F.col("definition_id").isin(args.items)) if args.items else history
+    return _show_or_save(chosen.orderBy(F.desc("deployment"), "definition_id"), args.output)
+
+
+def _usage(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Tell how much each deployment wrote to a store, and whether its files are still needed."""
+    return _show_or_save(ledger.store_usage(ItemStore(spark, args.store)).orderBy("deployment"), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made query, and show its first rows or save all of them as Parquet."""
-    result = all_queries()[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
-    return convert.EXIT_OK
+    return _show_or_save(all_queries()[args.name](spark, args.tables), args.output)
 
 
 def _add_bind_options(parser: argparse.ArgumentParser) -> None:
@@ -244,10 +269,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("promote", _promote, "tables", "requests", "store")
     command("rollback", _roll_back, "store", "version")
+    command("audit", _audit, "store")
+    tracing, measuring = command("history", _history, "store"), command("usage", _usage, "store")
+    tracing.add_argument("--items", nargs="+", type=int, metavar="ID", help="leave out other items")
 
     querying = command("query", _query, "tables")
     querying.add_argument("name", metavar="NAME", choices=all_queries(), help="one of: %(choices)s")
-    querying.add_argument("--output", help="a new folder for the result")
+    for reporting in (tracing, measuring, querying):
+        reporting.add_argument("--output", help="a new folder for the whole result")
     return parser
 
 

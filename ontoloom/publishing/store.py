@@ -1,6 +1,6 @@
 """The store of published items."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -46,9 +46,13 @@ def _unstored(items: DataFrame) -> DataFrame:
     return with_defaults(with_defaults(items, description="string").select(*ITEM_COLUMNS, "description"), **_CONTENT)
 
 
+def checksums(files: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the ``sha256`` by which a backup of these pieces of files is verified."""
+    return unordered_digest(files, keys, F.to_json(F.struct(*_FILE_COLUMNS)))
+
+
 def _with_checksum(items: DataFrame, files: DataFrame, name: str) -> DataFrame:
-    checksums = unordered_digest(files, ["definition_id"], F.to_json(F.struct(*_FILE_COLUMNS)))
-    return items.join(checksums.withColumnRenamed("sha256", name), "definition_id", "left")
+    return items.join(checksums(files, "definition_id").withColumnRenamed("sha256", name), "definition_id", "left")
 
 
 @dataclass(frozen=True)
@@ -126,14 +130,23 @@ class ItemStore:
         """The pieces of the files of every item that was ever replaced, with the ``version`` that replaced them."""
         return self.spark.read.schema(_FILE_SCHEMA).parquet(*(f"{path}/backups" for path in self.versions.history()))
 
+    def replaced(self) -> DataFrame:
+        """The manifest row that an item had each time it was replaced, and the deployment it was ``replaced_by``."""
+        rows = self.spark.read.parquet(*(f"{path}/replaced" for path in self.versions.history()))
+        return rows.withColumn("replaced_by", F.element_at(F.split("_metadata.file_path", "/"), -3))
+
+    def salvage(self, table: str, versions: Iterable[str]) -> DataFrame:
+        """What can still be read of the ``files`` or ``backups`` of some versions, even if parts are lost or torn."""
+        folders = (f"{self.versions.root}/{version}/{table}" for version in versions)
+        reader = self.spark.read.schema(_FILE_SCHEMA).option("ignoreCorruptFiles", True)
+        return reader.parquet(*(folder for folder in folders if filesystem.exists(self.spark, folder)))
+
     def backup(self, version: str) -> tuple[DataFrame, DataFrame]:
         """The items that ``version`` replaced, each with whether its backup is ``intact``, and their files."""
         if version not in self.deployments():
             raise FileNotFoundError(f"{self.versions.root} has no complete deployment {version}")
-        path = f"{self.versions.root}/{version}"
-        folders = [f"{path}/backups"] if filesystem.exists(self.spark, f"{path}/backups") else []
-        files = self.spark.read.schema(_FILE_SCHEMA).option("ignoreCorruptFiles", True).parquet(*folders)
-        items = _with_checksum(self.spark.read.parquet(f"{path}/replaced"), files, "found")
+        files = self.salvage("backups", [version])
+        items = _with_checksum(self.spark.read.parquet(f"{self.versions.root}/{version}/replaced"), files, "found")
         return items.withColumn("intact", F.expr("found <=> checksum")), files
 
 
