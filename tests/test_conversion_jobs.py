@@ -139,7 +139,8 @@ def test_rendered_definitions_read_back_as_the_bound_model(spark, data_root, tmp
         files.selectExpr("definition_id", "file_path", "sha2(body, 256)"),
         tuples(manifest, "ontology_id", "file_path", "sha256"),
     )
-    assert_same_rows(conversions.definition_render(spark, data_dir), tuples(manifest))
+    listed = tuples(manifest, "ontology_id", "file_path", "byte_count", "sha256")
+    assert_same_rows(conversions.definition_render(spark, data_dir), listed)
     assert_same_rows(dangling_pointers(files), [])
 
     known = {row["lakehouse_id"] for row in read_rows(data_dir, "lakehouses")}
