@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, RUN
-from ontoloom.binding.widths import gathered
+from ontoloom.binding.widths import ClassWidths, each_of
 from ontoloom.functions.names import is_plain_label
 from ontoloom.ontology.annotations import METADATA_OPTIONS
 from ontoloom.ontology.vocabulary import with_human_name
@@ -72,11 +72,15 @@ def column_offers(foreign_keys: DataFrame, properties: DataFrame, unmapped: Data
     )
 
 
-def entity_columns(offers: DataFrame, wide: bool, entities: DataFrame) -> DataFrame:
+def entity_columns(offers: DataFrame, wide: bool, entities: DataFrame, widths: ClassWidths) -> DataFrame:
     """One row per entity and column, from its first offer. An ``exposed`` one has a unique ``name``."""
-    for_entities = skew_join(offers, entities.select(*CLASS, "entity", "key_column", *METADATA_OPTIONS), CLASS)
+    owners = entities.select(*CLASS, "entity", "key_column", *METADATA_OPTIONS)
+    if wide:
+        for_entities = skew_join(offers, owners, CLASS)
+    else:
+        for_entities = each_of(each_of(widths.lists(CLASS, owners=owners, offers=offers), "owners"), "offers")
     first_offer = F.row_number().over(Window.partitionBy(*CLASS, "column_name").orderBy("turn")) == 1
-    columns = gathered(for_entities, wide).withColumn("is_first", first_offer).where("is_first").drop("is_first")
+    columns = for_entities.withColumn("is_first", first_offer).where("is_first").drop("is_first")
     with_names = names_by_counting if wide else names_by_trial
     return with_names(columns, [*CLASS, "exposed"], ["turn"], " ").selectExpr(
         "* except (name, turn, key_column)", "if(exposed, name, null) as name", "column_name = key_column as is_key"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontoloom.binding.keys import CLASS
-from ontoloom.binding.matching import best_hits
+from ontoloom.binding.keys import CLASS, SOURCE_CLASS
+from ontoloom.binding.matching import best_hits, best_listed_hits
+from ontoloom.binding.widths import ClassWidths, each_of
 from ontoloom.functions.text import folded
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.sequential import Rule, decide_in_order, first_come_pairs
@@ -22,8 +23,18 @@ _CLAIM_LABEL_AND_COLUMN = Rule(
 )
 
 
-def property_wishes(data_properties: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each data property of each run, with its class's table and the ``candidates`` for its column."""
+def property_hits(
+    data_properties: DataFrame,
+    wide: bool,
+    classes: DataFrame,
+    index: DataFrame,
+    columns: DataFrame,
+    widths: ClassWidths,
+) -> DataFrame:
+    """Each data property of each run, with its class's table, two ``candidates`` for its column and their best hits.
+
+    A wide class looks them up in the ``index``, and an ordinary one among its own ``columns``.
+    """
     key_label = folded(F.get("primary_key", 0)).alias("key_label")
     context = classes.select(
         *CLASS, "table", key_label, "column_naming", "case_sensitive", "fuzzy_columns", "skip_missing_columns"
@@ -31,12 +42,12 @@ def property_wishes(data_properties: DataFrame, classes: DataFrame) -> DataFrame
     names = F.expr("if(column_naming = 'physical', array(physical_name, label), array(label, physical_name))")
     candidates = F.array_except(names, F.lit([None]))
     properties = data_properties.select("ontology_id", "class_iri", "iri", "label", "physical_name", "declared_type")
-    return skew_join(properties, context, ["ontology_id", "class_iri"]).withColumn("candidates", candidates)
-
-
-def property_hits(wishes: DataFrame, wide: bool, index: DataFrame) -> DataFrame:
-    """Add the best hits of each property's two candidates in its table."""
-    return best_hits(wishes, ["iri"], 2, index, wide)
+    if wide:
+        wishes = skew_join(properties, context, SOURCE_CLASS)
+        return best_hits(wishes.withColumn("candidates", candidates), ["iri"], 2, index)
+    runs = each_of(widths.lists(SOURCE_CLASS, runs=context, properties=properties, columns=columns), "runs")
+    wishes = each_of(runs.withColumn("columns", F.expr("filter(columns, c -> c.policy = policy)")), "properties")
+    return best_listed_hits(wishes.withColumn("candidates", candidates), 2)
 
 
 def _with_matched_claims(proposals: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.binding.columns import table_columns
 from ontoloom.binding.entities import KEY_REASONS
-from ontoloom.binding.keys import CLASS, RUN
+from ontoloom.binding.keys import CLASS, RUN, SOURCE_CLASS
 from ontoloom.binding.model import BoundModel
 from ontoloom.functions.rules import all_matches
 from ontoloom.operators.joins import skew_join
@@ -104,7 +104,8 @@ def _skipped_properties(model: BoundModel) -> DataFrame:
     The latter are only logged for labels that haven't been logged under the same entity name before.
     """
     classes = model.entities.selectExpr(*CLASS, "entity", "turn", "reason as class_reason")
-    properties = skew_join(model.data_properties, classes.where("class_reason is distinct from 'FILTERED_OUT'"), CLASS)
+    selected = classes.where("class_reason is distinct from 'FILTERED_OUT'")
+    properties = skew_join(model.data_properties, selected, SOURCE_CLASS, variant="policy")
     faulty = properties.withColumn(
         "cascades", F.expr(f"reason is null or class_reason is not null and class_reason not in {KEY_REASONS}")
     ).where("class_reason is not null or not cascades")

@@ -1,9 +1,9 @@
 """Deciding which classes become entities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontoloom.binding.keys import CLASS, RUN
+from ontoloom.binding.keys import CLASS, RUN, SOURCE_CLASS
 from ontoloom.functions.names import normal_form
 from ontoloom.functions.text import folded
 from ontoloom.functions.types import KEY_TYPES
@@ -41,7 +41,7 @@ def bind_entities(properties: DataFrame, classes: DataFrame) -> DataFrame:
         .groupBy(*CLASS)
         .agg(F.count("*").alias("key_rows"), F.min(bound_property).alias("key"))
     )
-    checked = classes.join(keys, CLASS, "left").withColumns(
+    checked = skew_join(classes, keys, SOURCE_CLASS, "left", "policy").withColumns(
         {
             "declaration_fault": F.expr(_DECLARATION_FAULT),
             "binding_fault": F.expr(_BINDING_FAULT),
@@ -49,11 +49,8 @@ def bind_entities(properties: DataFrame, classes: DataFrame) -> DataFrame:
             "turn": F.struct("local_name", "class_iri"),
         }
     )
-    owners = (
-        checked.where("declaration_fault is null and binding_fault is null")
-        .groupBy(*RUN, "entity_key")
-        .agg(F.min("turn").alias("owner_turn"))
-    )
+    sound_turn = F.expr("if(declaration_fault is null and binding_fault is null, turn, null)")
+    owner_turn = F.min(sound_turn).over(Window.partitionBy(*RUN, "entity_key"))
     reason = F.expr("coalesce(declaration_fault, if(turn > owner_turn, 'DUPLICATE_ENTITY_NAME', null), binding_fault)")
     binding = {
         "key_property": F.col("key.label"),
@@ -66,7 +63,8 @@ def bind_entities(properties: DataFrame, classes: DataFrame) -> DataFrame:
         "table_name": F.expr("if(accepted, hit.table_name, physical_table)"),
     }
     is_bound = F.col("reason").isNull()
-    judged = skew_join(checked, owners, [*RUN, "entity_key"], "left").withColumn("reason", reason)
+    namesakes = checked.repartition("ontology_id", "entity_key")
+    judged = namesakes.withColumn("owner_turn", owner_turn).withColumn("reason", reason)
     return judged.select(
         *classes.columns, "turn", "reason", *(F.when(is_bound, value).alias(name) for name, value in binding.items())
     )

@@ -4,5 +4,7 @@
 RUN = ["ontology_id", "policy"]
 # One class in a run.
 CLASS = [*RUN, "class_iri"]
+# One class in all the runs of its ontology.
+SOURCE_CLASS = ["ontology_id", "class_iri"]
 # A physical table. Binding carries it as the struct column ``table``, in which null schemas compare as equal.
 TABLE = ["lakehouse_id", "table_schema", "table_name"]

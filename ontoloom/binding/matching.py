@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.binding.keys import CLASS, TABLE
-from ontoloom.binding.widths import gathered
 from ontoloom.functions.names import alphanumerics
 from ontoloom.functions.text import folded, non_empty
 from ontoloom.functions.types import logical_type
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import first_per_key
 
+_HIT = "struct(ordinal, column_name, data_type, physical_type) as hit"
 _STATUS = """
     case when table is null then null
          when attempt is null or attempt.tier = 'fuzzy' and not fuzzy_columns then 'not_found'
@@ -83,7 +83,43 @@ def column_index(catalog: DataFrame, classes: DataFrame) -> DataFrame:
     return keyed.withColumn("is_primary", F.col("place") == 0).drop("place")
 
 
-def best_hits(wishes: DataFrame, identity: Sequence[str], most: int, index: DataFrame, wide: bool) -> DataFrame:
+def class_columns(classes: DataFrame, index: DataFrame) -> DataFrame:
+    """The columns of each class's table, as a ``hit`` under each ``key``."""
+    return skew_join(index, classes.select(*CLASS, "table"), "table").selectExpr(*CLASS, "key", _HIT)
+
+
+def _candidate_spellings(most: int) -> dict[str, Column]:
+    return {f"spelling_{place}": _spelling(F.get("candidates", place)) for place in range(most)}
+
+
+def best_listed_hits(wishes: DataFrame, most: int) -> DataFrame:
+    """:func:`best_hits` without a shuffle, for wishes that list their :func:`class_columns` as ``columns``."""
+    spellings = _candidate_spellings(most)
+    candidates = [F.col(name) for name in spellings]
+
+    def spelled(column: Column) -> Column:
+        return column.withField("spelling", _spelling(column["hit"]["column_name"]))
+
+    def tried(column: Column) -> Column:
+        return F.struct(_first_attempt(candidates, column["spelling"]).alias("attempt"), column["hit"].alias("hit"))
+
+    def hits_in_order(keys: Column) -> Column:
+        near = F.filter("columns", lambda column: F.array_contains(keys, column["key"]))
+        attempts = F.transform(F.transform(near, spelled), tried)
+        return F.sort_array(F.filter(attempts, lambda each: each["attempt"].isNotNull()))
+
+    def deciding(hits: Column) -> Column:
+        first = F.get(hits, 0)
+        last = F.array_max(F.filter(hits, lambda each: each["attempt"] == first["attempt"]))
+        fields = {"attempt": first["attempt"], "first_hit": first["hit"], "last_hit": last["hit"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    # Passed on in arrays of one item, the keys and the hits are worked out once per wish and not once per column.
+    best = F.transform(F.transform(F.array(_join_keys(candidates)), hits_in_order), deciding)
+    return wishes.withColumns(spellings).select(*wishes.drop("columns").columns, F.inline(best))
+
+
+def best_hits(wishes: DataFrame, identity: Sequence[str], most: int, index: DataFrame) -> DataFrame:
     """Try the ``candidates``, at ``most`` so many, of each wish against its ``table``.
 
     ``identity`` tells the wishes of a class apart. They gain the deciding ``attempt`` with its ``first_hit`` and
@@ -93,21 +129,18 @@ def best_hits(wishes: DataFrame, identity: Sequence[str], most: int, index: Data
     decides, through its first candidate with hits. One equi-join fetches the few columns that could match in any
     tier, so the work doesn't grow with the width of the table.
     """
-    spellings = {f"spelling_{place}": _spelling(F.get("candidates", place)) for place in range(most)}
+    spellings = _candidate_spellings(most)
     candidates = [F.col(name) for name in spellings]
     keyed = wishes.withColumns(spellings).withColumn("key", F.explode(_join_keys(candidates)))
     pairs = skew_join(keyed, index, ["table", "key"], "left").select(
-        *wishes.columns,
-        _first_attempt(candidates, F.col("spelling")).alias("attempt"),
-        F.expr("struct(ordinal, column_name, data_type, physical_type) as hit"),
+        *wishes.columns, _first_attempt(candidates, F.col("spelling")).alias("attempt"), F.expr(_HIT)
     )
 
     # The window frame of a wish's first row holds exactly the hits of the attempt that decides.
     deciding = Window.partitionBy(*CLASS, *identity).orderBy(F.asc_nulls_last("attempt"))
     summary = {"place": F.row_number(), "first_hit": F.min("hit"), "last_hit": F.max("hit")}
     return (
-        gathered(pairs, wide)
-        .withColumns({name: value.over(deciding) for name, value in summary.items()})
+        pairs.withColumns({name: value.over(deciding) for name, value in summary.items()})
         .where("place = 1")
         .drop("place", "hit")
     )
@@ -125,8 +158,3 @@ def judged(hits: DataFrame) -> DataFrame:
         "if(match_status = attempt.tier, first_hit.physical_type, null) as physical_type",
         "if(match_status not in (attempt.tier, 'ambiguous'), first_hit.column_name, null) as closest",
     )
-
-
-def match_columns(wishes: DataFrame, identity: Sequence[str], most: int, index: DataFrame, wide: bool) -> DataFrame:
-    """The :func:`judged` outcome of :func:`best_hits`."""
-    return judged(best_hits(wishes, identity, most, index, wide))

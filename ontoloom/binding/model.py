@@ -52,12 +52,23 @@ class BoundModel:
         classes, properties = concurrently(self.spark, lambda: self.classes, lambda: self.source.data_properties)
         return ClassWidths(classes, properties, self.source.resources)
 
+    @stored_stage
+    def class_columns(self) -> DataFrame:
+        """The indexed columns of each ordinary class's table."""
+        widths, index = concurrently(self.spark, lambda: self.widths, lambda: self.column_index)
+        return matching.class_columns(widths.ordinary(self.classes), index)
+
     def property_hits(self, policy: str | None = None) -> DataFrame:
         """Every data property of every run, or of those under one ``policy``, with the columns that its names hit."""
-        widths, index = concurrently(self.spark, lambda: self.widths, lambda: self.column_index)
-        classes = self.classes.where(F.col("policy") == policy) if policy else self.classes
-        wishes = data_properties.property_wishes(self.source.data_properties, classes)
-        return widths.apply(partial(data_properties.property_hits, index=index), wishes)
+        wanted = F.col("policy") == policy if policy else F.lit(True)
+        find = partial(
+            data_properties.property_hits,
+            columns=self.class_columns.where(wanted),
+            classes=self.classes.where(wanted),
+            index=self.column_index,
+            widths=self.widths,
+        )
+        return self.widths.apply(find, self.source.data_properties)
 
     @stage
     def matches(self) -> DataFrame:
@@ -89,7 +100,13 @@ class BoundModel:
     def foreign_keys(self) -> DataFrame:
         """The source columns of the links that passed their checks, and the spare foreign-key columns."""
         links, names = concurrently(self.spark, lambda: self.links, lambda: self.source.foreign_key_names)
-        bind = partial(relationships.bind_foreign_keys, properties=self.data_properties, index=self.column_index)
+        bind = partial(
+            relationships.bind_foreign_keys,
+            properties=self.data_properties,
+            index=self.column_index,
+            columns=self.class_columns,
+            widths=self.widths,
+        )
         return self.widths.apply(bind, relationships.foreign_key_wishes(links, names))
 
     @stored_stage
@@ -108,7 +125,8 @@ class BoundModel:
     def columns(self) -> DataFrame:
         """Every column of every entity. Those marked ``exposed`` are the entity's properties."""
         offers = columns.column_offers(self.foreign_keys, self.data_properties, self.unmapped_columns)
-        return self.widths.apply(partial(columns.entity_columns, entities=self.bound_entities), offers)
+        choose = partial(columns.entity_columns, entities=self.bound_entities, widths=self.widths)
+        return self.widths.apply(choose, offers)
 
     def complete(self) -> Self:
         """Compute the whole model now, which is quicker than asking for its last tables one after another."""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontoloom.binding.keys import CLASS, RUN
-from ontoloom.binding.matching import match_columns
-from ontoloom.binding.widths import gathered
+from ontoloom.binding.keys import CLASS, RUN, SOURCE_CLASS
+from ontoloom.binding.matching import best_hits, best_listed_hits, judged
+from ontoloom.binding.widths import ClassWidths, each_of
 from ontoloom.functions.names import normal_form, safe_identifier
 from ontoloom.functions.text import folded
 from ontoloom.ontology.elements import relationship_name
@@ -70,7 +70,8 @@ def check_links(object_properties: DataFrame, runs: DataFrame, entities: DataFra
     # Joining both ends under the same names lets Spark exchange the entities only once.
     ends = entities.select(*CLASS, end.alias("end"))
     for role, iri in (("source", "domain_iri"), ("target", "range_iri")):
-        links = skew_join(links.withColumn("class_iri", F.col(iri)), ends, CLASS, "left").withColumnRenamed("end", role)
+        links = skew_join(links.withColumn("class_iri", F.col(iri)), ends, SOURCE_CLASS, "left", "policy")
+        links = links.withColumnRenamed("end", role)
     links = links.drop("class_iri").withColumn("base_name", relationship_name("target.local_name"))
 
     sides = {
@@ -111,28 +112,25 @@ def check_links(object_properties: DataFrame, runs: DataFrame, entities: DataFra
     )
 
 
-def _with_owner(wishes: DataFrame, properties: DataFrame, wide: bool) -> DataFrame:
+def _with_owner(wishes: DataFrame, owners: DataFrame) -> DataFrame:
     """Add the data property that is the foreign key's ``owner``, and whether one has ``taken`` a column it could use.
 
     The owner is the first bound property with ``fk`` as its physical name, else the first whose column is a candidate.
     A spare key has no owner, since it is only wanted for a column of its own.
     """
-    known_as = properties.where("reason is null").withColumn("physical_key", folded("physical_name")).selectExpr(
-        *CLASS,
-        "struct(label, iri, column_name, data_type) as property",
-        "stack(2, false, physical_key, true, column_name) as (by_column, probe)",
+    known_as = owners.selectExpr(
+        *CLASS, "property", "stack(2, false, physical_key, true, property.column_name) as (by_column, probe)"
     )
     probes = wishes.selectExpr(
         "*", "posexplode(concat(array(physical_key), array_union(candidates, array(matched_column)))) as (place, probe)"
     )
     probe = [*CLASS, "by_column", "probe"]
-    if wide:
-        known_as = known_as.groupBy(probe).agg(F.min("property").alias("property"))
+    known_as = known_as.groupBy(probe).agg(F.min("property").alias("property"))
     found = skew_join(probes.withColumn("by_column", F.col("place") > 0), known_as, probe, "left")
     of_wish = Window.partitionBy(*CLASS, *_WISH).orderBy("place")
     whole = of_wish.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     owns = "not is_spare and property is not null and place <= size(candidates)"
-    described = gathered(found, wide).withColumns(
+    described = found.withColumns(
         {
             "owner": F.expr(f"min(if({owns}, struct(by_column, property), null))").over(whole)["property"],
             "taken": F.expr("bool_or(by_column and property is not null)").over(whole),
@@ -142,6 +140,17 @@ def _with_owner(wishes: DataFrame, properties: DataFrame, wide: bool) -> DataFra
     return described.where("is_first")
 
 
+def _with_listed_owner(wishes: DataFrame) -> DataFrame:
+    """:func:`_with_owner` without a shuffle, for wishes that list the possible ``owners`` in their class."""
+    is_candidate = "array_contains(candidates, o.property.column_name)"
+    owner = f"""coalesce(
+        array_min(filter(owners, o -> o.physical_key = physical_key).property),
+        array_min(filter(owners, o -> {is_candidate}).property))"""
+    taken = f"exists(owners, o -> {is_candidate} or o.property.column_name = matched_column) is true"
+    found = f"struct(if(is_spare, null, {owner}) as owner, {taken} as taken)"
+    return wishes.selectExpr("* except (owners)", f"inline(array({found}))")
+
+
 def foreign_key_wishes(links: DataFrame, names: DataFrame) -> DataFrame:
     """Each link's foreign key, and its spare one (``is_spare``), with the ``candidates`` for its column."""
     roles = links.where("coalesce(fk, spare_fk) is not null").selectExpr(
@@ -165,9 +174,11 @@ def foreign_key_wishes(links: DataFrame, names: DataFrame) -> DataFrame:
     return with_foreign_key_candidates(skew_join(roles, names, ["ontology_id", "fk"]))
 
 
-def _proposals(wishes: DataFrame, properties: DataFrame, index: DataFrame, wide: bool) -> DataFrame:
-    """Each foreign key's ``own`` choice of column, as if its class had no others, and the columns it would share."""
-    options = _with_owner(match_columns(wishes, _WISH, 3, index, wide), properties, wide)
+def _proposals(wishes: DataFrame, options: DataFrame) -> DataFrame:
+    """Each foreign key's ``own`` choice of column, as if its class had no others, and the columns it would share.
+
+    ``options`` are the ``wishes`` with their matches and owners.
+    """
     return options.where("not is_spare or matched_type is not null and not taken").selectExpr(
         *wishes.drop("table", "physical_key", "candidates").columns,
         "physical_type",
@@ -185,15 +196,28 @@ def _proposals(wishes: DataFrame, properties: DataFrame, index: DataFrame, wide:
     )
 
 
-def bind_foreign_keys(wishes: DataFrame, wide: bool, properties: DataFrame, index: DataFrame) -> DataFrame:
+def bind_foreign_keys(
+    wishes: DataFrame, wide: bool, properties: DataFrame, index: DataFrame, columns: DataFrame, widths: ClassWidths
+) -> DataFrame:
     """The ``column_name`` and ``data_type`` of each foreign key in its source class, with a ``reason`` if it is unfit.
 
     A relationship uses the column of a data property if one fits, else that of an earlier relationship, else the
     one matched in the table, else a guess. Afterwards come the rows marked ``is_spare``: columns that join
     conditions name, that exist in the table and that nothing has taken.
     """
+    owners = properties.where("reason is null").select(
+        *CLASS,
+        folded("physical_name").alias("physical_key"),
+        # No two bound properties of a class have the same label, so that settles their order.
+        F.struct("label", "column_name", "data_type").alias("property"),
+    )
+    if wide:
+        options = _with_owner(judged(best_hits(wishes, _WISH, 3, index)), owners)
+    else:
+        listed = each_of(widths.lists(CLASS, wishes=wishes, columns=columns, owners=owners), "wishes")
+        options = _with_listed_owner(judged(best_listed_hits(listed, 3)))
     decide = decide_in_passes if wide else decide_in_order
-    decided = decide(_proposals(wishes, properties, index, wide), CLASS, ["is_spare", *LINK_ORDER], SHARE_OR_OWN)
+    decided = decide(_proposals(wishes, options), CLASS, ["is_spare", *LINK_ORDER], SHARE_OR_OWN)
     return decided.where("not is_spare or reason is null").drop("own", "sharable", "linked_iri")
 
 

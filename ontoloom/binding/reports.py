@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.binding import diagnostics
-from ontoloom.binding.keys import CLASS, RUN, TABLE
+from ontoloom.binding.keys import CLASS, RUN, SOURCE_CLASS, TABLE
 from ontoloom.binding.matching import judged
 from ontoloom.binding.model import BoundModel
-from ontoloom.binding.widths import gathered
 from ontoloom.functions.names import normal_form
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import POLICIES, VALIDATION_SWITCHES
@@ -55,9 +54,13 @@ class _PolicyModel(BoundModel):
     @stage
     def matches(self) -> DataFrame:
         own = ["policy", "table", "case_sensitive", "fuzzy_columns", "skip_missing_columns"]
-        hits, source_class = self.property_hits("default").drop(*own), ["ontology_id", "class_iri"]
-        under_each = skew_join(hits, self.classes.select(*source_class, *own), source_class)
-        return self.widths.apply(gathered, judged(under_each))
+        hits, runs = self.property_hits("default").drop(*own), self.classes.select(*SOURCE_CLASS, *own)
+
+        def under_each(rows: DataFrame, wide: bool) -> DataFrame:
+            # The hits of ordinary classes are partitioned by class already, and a plain join leaves them there.
+            return skew_join(rows, runs, SOURCE_CLASS) if wide else rows.join(runs, SOURCE_CLASS)
+
+        return judged(self.widths.apply(under_each, hits))
 
 
 def compare_policies(source: SourceModel, catalog: DataFrame) -> DataFrame:

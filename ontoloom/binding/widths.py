@@ -5,25 +5,20 @@ applies all the rules of the step. The rows of a wide class stay spread over the
 Both ways give the same result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontoloom.binding.keys import CLASS
+from ontoloom.binding.keys import SOURCE_CLASS
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.storage.scratch import materialize
 
 # The most data properties, object properties and table columns that an ordinary class has together.
 ORDINARY_WIDTH = 4_000
-
-_SOURCE_CLASS = ["ontology_id", "class_iri"]
-
-
-def gathered(rows: DataFrame, wide: bool) -> DataFrame:
-    """``rows`` with each class in one partition, so that later groupings need no shuffle; unless they are ``wide``."""
-    return rows if wide else rows.repartition(*CLASS)
+# About how many of those a task gets, so that it sorts them in memory however well their shuffle compresses.
+MEMBERS_PER_TASK = 250_000
 
 
 class ClassWidths:
@@ -31,18 +26,41 @@ class ClassWidths:
 
     def __init__(self, classes: DataFrame, data_properties: DataFrame, resources: DataFrame):
         members = union_all(
-            classes.selectExpr(*_SOURCE_CLASS, "table_width as width"),
-            data_properties.selectExpr(*_SOURCE_CLASS, "1L as width"),
+            classes.selectExpr(*SOURCE_CLASS, "zeroifnull(table_width) as width"),
+            data_properties.selectExpr(*SOURCE_CLASS, "1L as width"),
             resources.where("is_object_property").selectExpr("ontology_id", "domain_iri as class_iri", "1L as width"),
         )
-        widths = members.where("class_iri is not null").groupBy(_SOURCE_CLASS).agg(F.sum("width").alias("width"))
-        wide = widths.where(F.col("width") > ORDINARY_WIDTH)
-        self._wide = None if wide.isEmpty() else materialize(wide, "wide-classes")
+        groups = members.where("class_iri is not null").groupingSets([SOURCE_CLASS, []], *SOURCE_CLASS)
+        widths = groups.agg(F.sum("width").alias("width"))
+        total, widest, *_ = *(row.width or 0 for row in widths.orderBy(F.desc("width")).take(2)), 0, 0
+        wide = widths.where(F.isnotnull("class_iri") & (F.col("width") > ORDINARY_WIDTH))
+        self._wide = materialize(wide, "wide-classes") if widest > ORDINARY_WIDTH else None
+        self._tasks = max(classes.sparkSession.sparkContext.defaultParallelism, total // MEMBERS_PER_TASK)
+
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of ordinary classes."""
+        return rows if self._wide is None else skew_join(rows, self._wide, SOURCE_CLASS, "left_anti")
+
+    def lists(self, keys: Sequence[str], **tables: DataFrame) -> DataFrame:
+        """Per ordinary class, or per run of it if the ``keys`` say so, its rows in each of the ``tables`` as an array.
+
+        This takes one shuffle in all, and later groupings within a class need no other.
+        """
+        members = union_all(
+            *(rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(name)) for name, rows in tables.items())
+        )
+        gathered = self.ordinary(members).repartition(self._tasks, *SOURCE_CLASS)
+        return gathered.groupBy(*keys).agg(*(F.collect_list(name).alias(name) for name in tables))
 
     def apply(self, step: Callable[[DataFrame, bool], DataFrame], rows: DataFrame) -> DataFrame:
         """The result of ``step(rows, wide)`` for the rows of ordinary classes and, if there are any, of wide ones."""
         if self._wide is None:
             return step(rows, False)
         rows = materialize(rows, "members")
-        ordinary, wide = (skew_join(rows, self._wide, _SOURCE_CLASS, how) for how in ("left_anti", "left_semi"))
-        return step(ordinary, False).unionByName(step(wide, True))
+        wide = skew_join(rows, self._wide, SOURCE_CLASS, "left_semi")
+        return step(self.ordinary(rows), False).unionByName(step(wide, True))
+
+
+def each_of(lists: DataFrame, name: str) -> DataFrame:
+    """One row for each member of the array ``name``, with its fields in place of the array."""
+    return lists.selectExpr(f"* except ({name})", f"inline({name})")

@@ -39,8 +39,7 @@ def class_labels(resources: DataFrame) -> DataFrame:
 
 
 def extract_data_properties(resources: DataFrame, classes: DataFrame, domains: DataFrame) -> DataFrame:
-    """One row per data property and class among its domains."""
-    domains = skew_join(domains, classes, ["ontology_id", "class_iri"], "left_semi")
+    """One row per data property and class among its domains. Only those with several are joined to ``domains``."""
     properties = resources.where("is_data_property").select(
         "ontology_id",
         "iri",
@@ -49,10 +48,14 @@ def extract_data_properties(resources: DataFrame, classes: DataFrame, domains: D
         "sql_type",
         "comment",
         F.regexp_replace(local_name("range"), r"\Axsd:", "").alias("xsd_range"),
+        "first_domain",
+        "last_domain",
     )
-    return skew_join(
-        domains, properties.withColumn("declared_type", declared_type(F.col("xsd_range"))), ["ontology_id", "iri"]
-    )
+    with_one = properties.where("first_domain = last_domain").withColumn("class_iri", F.col("first_domain"))
+    with_several = skew_join(domains, properties.where("first_domain < last_domain"), ["ontology_id", "iri"])
+    placed = with_several.distinct().unionByName(with_one).drop("first_domain", "last_domain")
+    of_classes = skew_join(placed, classes, ["ontology_id", "class_iri"], "left_semi")
+    return of_classes.withColumn("declared_type", declared_type(F.col("xsd_range")))
 
 
 def relationship_name(range_name: str) -> Column:

@@ -2,13 +2,16 @@
 
 Each fact is about an ``iri`` of an ontology and has one of these roles:
 
-- ``resource``: a wide row with everything single-valued.
+- ``resource``: one ``field`` of the wide row that has everything single-valued.
 - ``domain``: a class (``member``) that the resource is a property of.
 - ``annotation``: the ``name`` of a literal-valued predicate in the namespace, and its ``value`` unless blank.
 - ``permitted``: a literal (``name``) that an enumeration permits, or the resource (``member``) that stands for one.
+
+Facts are kept as often as they are stated. Each role is made distinct by those who read it, so a job shuffles only the
+roles that it needs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontoloom.functions.text import non_empty, trimmed
@@ -36,12 +39,18 @@ _TYPES = {
     "is_object_property": "owl:ObjectProperty",
 }
 _ENUMERATES = "hasEnumerationValue"
-_FLAGS = {**_TYPES, "has_instances": "rdf:type", "is_enumerated": _ENUMERATES, "annotates_label": "label"}
+_FLAGS = {
+    **_TYPES,
+    "has_instances": "rdf:type",
+    "is_enumerated": _ENUMERATES,
+    "is_permitted": "permitted",
+    "annotates_label": "label",
+}
 
 _PREDICATES = list(dict.fromkeys([*_STANDARD_VALUES.values(), *_LINKS.values()]))
 _TERMS = [*_ANNOTATIONS.values(), _ENUMERATES]
 # Fields travel as small numbers, which the aggregates compare much faster than text.
-_FIELDS = [*_PREDICATES, *_TERMS, *_TYPES.values(), "rdf:type", "label"]
+_FIELDS = [*_PREDICATES, *_TERMS, *_TYPES.values(), "rdf:type", "label", "permitted"]
 
 _PARTS = dict(iri="string", name="string", member="string", field="int", value="string", link="string")
 
@@ -64,10 +73,12 @@ def _facts_of_a_triple() -> Column:
     is_declaration = is_typing & F.expr("s_kind = 'iri' and namespace is not null")
     flag = F.when(is_declaration, _field(target, [*_TYPES.values()])).when(is_literal, _field(term, ["label"]))
     described = F.coalesce(_field(predicate, _PREDICATES), _field(term, _TERMS))
+    value = F.when(predicate == "rdfs:domain", target).otherwise(text)
     return F.array(
-        _fact("resource", described.isNotNull(), field=described, value=text, link=F.when(is_iri, target)),
+        _fact("resource", described.isNotNull(), field=described, value=value, link=F.when(is_iri, target)),
         _fact("resource", flag.isNotNull(), field=flag),
         _fact("resource", is_typing, iri=target, field=F.lit(_FIELDS.index("rdf:type"))),
+        _fact("resource", (term == _ENUMERATES) & ~is_literal, iri=target, field=F.lit(_FIELDS.index("permitted"))),
         _fact("domain", predicate == "rdfs:domain", member=target),
         _fact("annotation", is_literal & term.isNotNull(), name=term, value=text),
         _fact("permitted", term == _ENUMERATES, name=F.when(is_literal, text), member=F.when(~is_literal, target)),
@@ -75,19 +86,24 @@ def _facts_of_a_triple() -> Column:
 
 
 def gather_facts(triples: DataFrame, requests: DataFrame) -> DataFrame:
-    """The distinct facts in the ``triples``, given the ``namespace`` of each of the ``requests``.
-
-    The aggregates have a fixed size and combine inside each task, so neither repeated triples nor a huge ontology or
-    subject make a group grow.
-    """
+    """The facts in the ``triples``, given the ``namespace`` of each of the ``requests``."""
     read = {
         "term": F.expr("case when startswith(p, namespace) then substr(p, length(namespace) + 1) end"),
         "text": F.when(~F.col("p").isin("rdf:type", "rdfs:domain"), non_empty(trimmed("o"))),
     }
     placed = skew_join(triples, requests.select("ontology_id", "namespace"), "ontology_id", "left").withColumns(read)
-    facts = placed.select("ontology_id", F.inline(_facts_of_a_triple())).where("role is not null")
+    return placed.select("ontology_id", F.inline(_facts_of_a_triple())).where("role is not null")
+
+
+def resources(facts: DataFrame) -> DataFrame:
+    """One wide row per resource. Its ``first_domain`` and ``last_domain`` differ if it has several.
+
+    The aggregates have a fixed size and combine inside each task, so neither repeated triples nor a huge ontology or
+    subject make a group grow.
+    """
     aggregates = [
-        "min(value) filter (where field is null) as value",
+        f"min(value) filter (where field = {_FIELDS.index('rdfs:domain')}) as first_domain",
+        f"max(value) filter (where field = {_FIELDS.index('rdfs:domain')}) as last_domain",
         *(
             f"min({part}) filter (where field = {_FIELDS.index(field)}) as {name}"
             for part, columns in (("value", _STANDARD_VALUES | _ANNOTATIONS), ("link", _LINKS))
@@ -95,11 +111,7 @@ def gather_facts(triples: DataFrame, requests: DataFrame) -> DataFrame:
         ),
         *(f"bool_or(field <=> {_FIELDS.index(field)}) as {name}" for name, field in _FLAGS.items()),
     ]
-    return facts.groupBy("role", "ontology_id", "iri", "name", "member").agg(*map(F.expr, aggregates))
-
-
-def resources(facts: DataFrame) -> DataFrame:
-    return facts.where("role = 'resource'").drop("role", "name", "member", "value")
+    return facts.where("role = 'resource'").groupBy("ontology_id", "iri").agg(*map(F.expr, aggregates))
 
 
 def domains(facts: DataFrame) -> DataFrame:
@@ -107,7 +119,11 @@ def domains(facts: DataFrame) -> DataFrame:
 
 
 def stated_annotations(facts: DataFrame) -> DataFrame:
-    return facts.where("role = 'annotation'").select("ontology_id", "iri", "name", "value")
+    """The smallest ``value`` per resource and ``name``. Joins by resource all share the one shuffle that this takes."""
+    stated = facts.where("role = 'annotation' and ontology_id is not null and iri is not null")
+    in_resource = Window.partitionBy("ontology_id", "iri").orderBy("name", F.asc_nulls_last("value"))
+    marked = stated.select("ontology_id", "iri", "name", "value", F.lag("name").over(in_resource).alias("previous"))
+    return marked.where("name is distinct from previous").drop("previous")
 
 
 def enumeration_members(facts: DataFrame) -> DataFrame:

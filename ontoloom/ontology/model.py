@@ -1,12 +1,15 @@
 """Everything that a batch of ontologies declares, as tables that are computed on first use."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ontoloom.ontology import annotations, elements, facts, headers, vocabulary
 from ontoloom.operators.tables import union_all
-from ontoloom.storage.scratch import materialize
 from ontoloom.storage.stages import stage, stored_stage
 
+# The most ontologies for which a name or a namespace each is broadcast, which then takes some tens of megabytes.
+BROADCAST_ONTOLOGIES = 500_000
+
 
 class SourceModel:
     """The classes, properties and annotations of the ``ontologies`` whose statements are in ``triples``."""
@@ -21,17 +24,26 @@ class SourceModel:
         """The ontologies with their options and ``namespace``."""
         return headers.with_namespace(self.ontologies, self.triples)
 
+    @stage
+    def request_count(self) -> int:
+        """The number of requests, for which one task reads the footers of their files."""
+        return self.requests.coalesce(1).count()
+
+    def lookup(self, per_ontology: DataFrame) -> DataFrame:
+        """A table of one short row per ontology, marked so that large tables are joined to it where they lie."""
+        return F.broadcast(per_ontology) if self.request_count <= BROADCAST_ONTOLOGIES else per_ontology
+
     @stage
     def headers(self) -> DataFrame:
         """The requests with their ``label`` and item ``name``."""
         return headers.with_name(self.requests, self.resources.where("is_ontology"))
 
-    @stage
+    @stored_stage
     def facts(self) -> DataFrame:
-        """All that later steps need of the triples, stored with a folder per role so that each reads only its own."""
-        return materialize(facts.gather_facts(self.triples, self.requests), "facts", "role")
+        """All that later steps need of the triples, stored as it comes, without a shuffle or a sort."""
+        return facts.gather_facts(self.triples, self.lookup(self.requests.select("ontology_id", "namespace")))
 
-    @stage
+    @stored_stage
     def resources(self) -> DataFrame:
         """One wide row for everything that the triples describe."""
         return facts.resources(self.facts)
@@ -41,10 +53,15 @@ class SourceModel:
         """The domain classes."""
         return elements.extract_classes(self.resources)
 
+    @stage
+    def described_data_properties(self) -> DataFrame:
+        """The data properties, once per class, with their comments and their types as stated."""
+        return elements.extract_data_properties(self.resources, self.classes, facts.domains(self.facts))
+
     @stored_stage
     def data_properties(self) -> DataFrame:
-        """The data properties, once per class."""
-        return elements.extract_data_properties(self.resources, self.classes, facts.domains(self.facts))
+        """The data properties, once per class, with only what binding needs."""
+        return self.described_data_properties.drop("comment", "sql_type", "xsd_range")
 
     @stage
     def object_properties(self) -> DataFrame:

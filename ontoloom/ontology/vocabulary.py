@@ -28,7 +28,9 @@ def modal_labels(data_properties: DataFrame) -> DataFrame:
     """The label that an ontology gives most often to each physical name; of tied labels, the one met first."""
     per_label = (
         data_properties.where("physical_name is not null")
-        .groupBy("ontology_id", folded("physical_name").alias("physical_key"), "label")
+        .withColumn("physical_key", folded("physical_name"))
+        .repartition("ontology_id", "physical_key")
+        .groupBy("ontology_id", "physical_key", "label")
         .agg(F.count("*").alias("uses"), F.min("class_iri").alias("first_class"))
     )
     return per_label.groupBy("ontology_id", "physical_key").agg(

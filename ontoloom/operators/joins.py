@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ontoloom.operators.tables import quoted
 
 
-def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", variant: str | None = None
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which adaptive execution can always split a hot key over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies on the
@@ -16,10 +18,18 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     key, and the second when a grouping by ``ontology_id`` and more follows; the hot key then stays in one task.
     Joining on a struct of the keys, which nothing else is partitioned by, passes both. Spark still broadcasts
     ``other`` instead where it finds it small enough.
+
+    ``variant`` names a further key with just a few values. It has no say in the partition, so the variants of a row
+    stay side by side in the shuffle, where all but the first compress to almost nothing.
     """
     keys = [quoted(name) for name in ([on] if isinstance(on, str) else on)]
     listed = ", ".join(keys)
     complete = other.where(" and ".join(f"{key} is not null" for key in keys))
-    rest = [f"* except ({listed})"] if how in ("inner", "left") else []
-    keyed = complete.selectExpr(f"struct({listed}) as _join_key", *rest)
-    return rows.join(keyed, F.expr(f"struct({listed}) = _join_key"), how).drop("_join_key")
+    matched, condition = [f"struct({listed}) as _join_key"], f"struct({listed}) = _join_key"
+    if variant:
+        keys.append(quoted(variant))
+        matched.append(f"{quoted(variant)} as _variant")
+        # Written as an equality, it would become part of the partitioning.
+        condition += f" and {quoted(variant)} <= _variant and {quoted(variant)} >= _variant"
+    rest = [f"* except ({', '.join(keys)})"] if how in ("inner", "left") else []
+    return rows.join(complete.selectExpr(*matched, *rest), F.expr(condition), how).drop("_join_key", "_variant")

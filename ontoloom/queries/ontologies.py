@@ -44,7 +44,7 @@ def rdf_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rdf_data_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data property, once per class, with its physical name, declared type and position."""
     described = ["label", "physical_name", "sql_type", "comment", "xsd_range", "declared_type"]
-    properties = source_model(Tables(spark, data_dir)).data_properties
+    properties = source_model(Tables(spark, data_dir)).described_data_properties
     placed = numbered(properties, ["ontology_id", "class_iri"], ["label", "iri"], "pos")
     return placed.select("ontology_id", "class_iri", "iri", *described, F.col("pos").cast("int"))
 

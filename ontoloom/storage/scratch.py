@@ -53,5 +53,5 @@ def materialize(rows: DataFrame, label: str, *partitioned_by: str) -> DataFrame:
     scope = spark.sparkContext.getLocalProperty(_SCOPE)
     path = f"{scope}/{label}-{uuid.uuid4().hex}" if scope else fresh_path(spark, label)
     filesystem.create_temporary_folder(spark, path)
-    rows.write.mode("append").partitionBy(*partitioned_by).parquet(path)
+    rows.write.mode("append").partitionBy(*partitioned_by).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
