@@ -43,3 +43,12 @@ def test_too_many_ontologies_to_broadcast_give_the_same_resources(model, monkeyp
     monkeypatch.setattr(source_models, "BROADCAST_ONTOLOGIES", 0)
     source = source_models.SourceModel(model.source.ontologies, model.source.triples)
     assert_same_rows(source.resources, tuples(model.source.resources))
+
+
+def test_the_triples_of_a_subject_are_shuffled_together(spark):
+    triples = spark.range(0, 8_000, numPartitions=2).selectExpr(
+        "id div 800 ontology_id", "sha2(string(id div 8), 512) s", "string(id % 8) p", "'x' o", "'literal' o_kind"
+    )
+    sizes = schema_graph.graph_sizes(triples)
+    assert shuffled(spark, sizes.collect)["bytes"] < shuffled(spark, triples.distinct().collect)["bytes"] / 2
+    assert tuples(sizes, "triples", "literal_chars") == [(8_000, 8_000)]
