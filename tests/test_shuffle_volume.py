@@ -52,3 +52,11 @@ def test_the_triples_of_a_subject_are_shuffled_together(spark):
     sizes = schema_graph.graph_sizes(triples)
     assert shuffled(spark, sizes.collect)["bytes"] < shuffled(spark, triples.distinct().collect)["bytes"] / 2
     assert tuples(sizes, "triples", "literal_chars") == [(8_000, 8_000)]
+
+
+def test_columns_are_rendered_without_a_shuffle(spark, model):
+    names = "workspace_guid lakehouse_guid workspace_name lakehouse_name sql_endpoint".split()
+    identities = model.runs.selectExpr("ontology_id", *(f"'made up' as {name}" for name in names))
+    items = rendering.renderable_items(model, identities, conversions.SAMPLE_SOURCE)
+    files = rendering.render_files(model, items, ["tables"])
+    assert 0 < shuffled(spark, files.collect)["rows"] <= model.bound_entities.count() + items.count()
