@@ -66,7 +66,8 @@ def entity_annotations(model: BoundModel) -> DataFrame:
 
 def with_model_name(rows: DataFrame, model: BoundModel) -> DataFrame:
     """Add ``model_name``, the name of the row's ontology."""
-    return skew_join(rows, model.source.headers.selectExpr("ontology_id", "name as model_name"), "ontology_id")
+    names = model.source.headers.selectExpr("ontology_id", "name as model_name")
+    return skew_join(rows, model.source.lookup(names), "ontology_id")
 
 
 def lineage_id(kind: str, *names: Text) -> Column:

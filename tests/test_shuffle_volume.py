@@ -62,6 +62,11 @@ def test_columns_are_rendered_without_a_shuffle(spark, model):
     assert 0 < shuffled(spark, files.collect)["rows"] <= model.bound_entities.count() + items.count()
 
 
+def test_elements_get_their_lineage_ids_without_a_shuffle(spark, model):
+    for_the_names = shuffled(spark, model.source.headers.select("ontology_id", "name").collect)["rows"]
+    assert shuffled(spark, metadata.lineage_ids(model).collect)["rows"] <= for_the_names
+
+
 def test_only_permitted_resources_are_shuffled_for_the_value_lists(spark, model):
     members = model.source.facts.where("role = 'permitted'").count()
     unrelated = model.source.ontologies.crossJoin(spark.range(100)).selectExpr(
