@@ -67,6 +67,11 @@ def test_elements_get_their_lineage_ids_without_a_shuffle(spark, model):
     assert shuffled(spark, metadata.lineage_ids(model).collect)["rows"] <= for_the_names
 
 
+def test_properties_without_notes_are_not_shuffled_for_the_findings(spark, model):
+    needed = model.data_properties.where("size(notes) > 0").count() + model.bound_entities.count()
+    assert shuffled(spark, diagnostics.lookup_findings(model).collect)["rows"] <= needed
+
+
 def test_only_permitted_resources_are_shuffled_for_the_value_lists(spark, model):
     members = model.source.facts.where("role = 'permitted'").count()
     unrelated = model.source.ontologies.crossJoin(spark.range(100)).selectExpr(
