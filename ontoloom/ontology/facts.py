@@ -11,7 +11,7 @@ Facts are kept as often as they are stated. Each role is made distinct by those
 roles that it needs.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.functions.text import non_empty, trimmed
@@ -121,9 +121,9 @@ def domains(facts: DataFrame) -> DataFrame:
 def stated_annotations(facts: DataFrame) -> DataFrame:
     """The smallest ``value`` per resource and ``name``. Joins by resource all share the one shuffle that this takes."""
     stated = facts.where("role = 'annotation' and ontology_id is not null and iri is not null")
-    in_resource = Window.partitionBy("ontology_id", "iri").orderBy("name", F.asc_nulls_last("value"))
-    marked = stated.select("ontology_id", "iri", "name", "value", F.lag("name").over(in_resource).alias("previous"))
-    return marked.where("name is distinct from previous").drop("previous")
+    by_name = stated.repartition("ontology_id", "iri").groupBy("ontology_id", "iri", F.col("name").alias("key"))
+    # Filters on an aggregate stay above the shuffle. Below it, each reader's filter on the name would need its own.
+    return by_name.agg(F.min("name").alias("name"), F.min("value").alias("value")).drop("key")
 
 
 def enumeration_members(facts: DataFrame) -> DataFrame:
