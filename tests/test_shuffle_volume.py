@@ -51,7 +51,7 @@ def test_the_triples_of_a_subject_are_shuffled_together(spark):
     )
     sizes = schema_graph.graph_sizes(triples)
     assert shuffled(spark, sizes.collect)["bytes"] < shuffled(spark, triples.distinct().collect)["bytes"] / 2
-    assert tuples(sizes, "triples", "literal_chars") == [(8_000, 8_000)]
+    assert tuples(sizes, "triples", "literal_chars") == [(800, 800)] * 10
 
 
 def test_columns_are_rendered_without_a_shuffle(spark, model):
