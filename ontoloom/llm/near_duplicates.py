@@ -13,7 +13,7 @@ No step lists the pairs of a bucket, since a bucket may hold a third of the corp
    threshold too, include a rare shared one, and lie in about the same places. No count limits those pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -36,6 +36,7 @@ from ontoloom.storage.scratch import materialize
 
 _DOCUMENTS_PER_TASK = 10_000
 _ROWS_AT_ONCE = 1_000
+_KMERS_AT_ONCE = 500_000
 # Landmarks round their places.
 _BAND_MARGIN = 1.001
 # A sample rules a pair out only if it falls short by so many standard deviations: wrongly about once in 100,000 times.
@@ -109,19 +110,85 @@ def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(texts.mapInArrow(sketch_runs, schema), "sketches")
 
 
-def _postings(labelled: DataFrame, wanted: BloomFilter) -> DataFrame:
-    """Each ``wanted`` ``kmer`` with its ``holders`` among a slice of texts, so that even a hot one makes few rows."""
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Slices of whole texts, of a bounded size, each with a row per text and ``kmer``."""
+    for batch in filter(len, batches):
+        _, starts = np.unique(batch["kmers"].offsets.to_numpy()[:-1] // _KMERS_AT_ONCE, return_index=True)
+        for start, end in pairwise([*starts, len(batch)]):
+            texts = batch[start:end]
+            owners = texts.drop_columns("kmers").take(pc.list_parent_indices(texts["kmers"]))
+            if len(owners):
+                yield pa.table(owners.append_column("kmer", texts["kmers"].flatten()))
+
+
+def _combined(tallies: np.ndarray) -> np.ndarray:
+    """One tally per k-mer. A tally is a k-mer, the number and the hash of its holders, and their extreme classes."""
+    kmers, *fields = tallies[np.argsort(tallies[:, 0])].T
+    kmers, starts = np.unique(kmers, return_index=True)
+    merges = (np.add, np.bitwise_xor, np.minimum, np.maximum)
+    return np.column_stack([kmers, *(merge.reduceat(field, starts) for merge, field in zip(merges, fields))])
+
+
+def _crossing_kmers(texts: DataFrame) -> DataFrame:
+    """Each ``kmer`` that several classes have, with the number (``crowd``) and a hash (``mark``) of its holders.
+
+    A slice sends one tally of a k-mer, however many of its texts hold it. Those are dealt into parts of a bounded size.
+    """
+    total = texts.agg(F.sum("size")).first()[0] or 0
+    parts = max(texts.sparkSession.sparkContext.defaultParallelism, total // _KMERS_AT_ONCE)
+
+    def tally(batches):
+        for held in _slices(batches):
+            kmers, holders, classes = (held[name].to_numpy() for name in ("kmer", "holder", "class"))
+            tallies = _combined(np.column_stack([kmers, np.ones_like(kmers), holders, classes, classes]))
+            tallies = tallies[np.argsort(tallies[:, 0] % parts)]
+            numbers, starts = np.unique(tallies[:, 0] % parts, return_index=True)
+            dealt = [some.tobytes() for some in np.split(tallies, starts[1:])]
+            yield pa.record_batch({"part": numbers, "tallies": dealt})
+
+    def merge(part: pa.Table) -> pa.Table:
+        tallies = _combined(np.frombuffer(b"".join(part["tallies"].to_pylist()), np.int64).reshape(-1, 5))
+        kmers, crowds, marks, lowest, highest = tallies.T
+        return pa.table({"kmer": kmers, "crowd": crowds, "mark": marks}).filter(lowest < highest)
+
+    tallied = texts.select("holder", "class", "kmers").mapInArrow(tally, "part long, tallies binary")
+    return tallied.groupBy("part").applyInArrow(merge, "kmer long, crowd long, mark long")
+
+
+def _postings(texts: DataFrame, wanted: BloomFilter) -> DataFrame:
+    """Each ``wanted`` ``kmer`` with its ``holders`` in a ``slice`` and their ``sizes``, so a hot one makes few rows."""
 
     def invert(batches):
-        for batch in batches:
-            for texts in pa.table(batch).to_batches(_ROWS_AT_ONCE):
-                holders = texts["holder"].take(pc.list_parent_indices(texts["kmers"]))
-                pairs = pa.table({"kmer": texts["kmers"].flatten(), "holder": holders})
-                pairs = pairs.take(wanted.passing(pairs["kmer"].to_numpy()))
-                listed = pairs.group_by("kmer", use_threads=False).aggregate([("holder", "list")])
-                yield from listed.rename_columns({"holder_list": "holders"}).to_batches()
+        for held in _slices(batches):
+            kept = held.take(wanted.passing(held["kmer"].to_numpy()))
+            listed = kept.group_by("kmer", use_threads=False).aggregate([("holder", "list"), ("size", "list")])
+            listed = listed.rename_columns({"holder_list": "holders", "size_list": "sizes"})
+            yield from listed.append_column("slice", pa.repeat(held["holder"][0], len(listed))).to_batches()
+
+    schema = "kmer long, holders array<long>, sizes array<int>, slice long"
+    return texts.select("holder", "size", "kmers").mapInArrow(invert, schema)
+
+
+def _roomy_circles(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``holder`` at the circles (``crowd``, ``mark``) where its ``room`` is the ``threshold``'s share of its size.
+
+    All the postings of a text are in one slice, so its other circles are left out there and never become rows.
+    """
+
+    def measure(listed: pa.Table) -> pa.Table:
+        holders, sizes = (listed[name].combine_chunks() for name in ("holders", "sizes"))
+        circles = listed.select(["crowd", "mark"]).take(pc.list_parent_indices(holders))
+        held = circles.append_column("holder", holders.flatten()).append_column("size", sizes.flatten().cast("int64"))
+        shares = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
+        shares = shares.sort_by([(name, "descending") for name in ("holder", "crowd", "mark")])
+        counts = shares["count_all"].to_numpy()
+        _, firsts, owners = np.unique(shares["holder"].to_numpy(), return_index=True, return_inverse=True)
+        so_far = counts.cumsum()
+        room = so_far - (so_far - counts)[firsts][owners]
+        suffices = room * threshold.denominator >= shares["size"].to_numpy() * threshold.numerator
+        return shares.select(["holder", "crowd", "mark"]).append_column("room", pa.array(room)).filter(suffices)
 
-    return labelled.selectExpr("xxhash64(node) as holder", "kmers").mapInArrow(invert, "kmer long, holders array<long>")
+    return postings.groupBy("slice").applyInArrow(measure, "holder long, crowd long, mark long, room long")
 
 
 class _Search:
@@ -178,7 +245,9 @@ class _Search:
 
     def undecided(self, members: DataFrame, classes: DataFrame) -> DataFrame:
         """The nodes, with their ``component``, that share many buckets with nodes of other classes, anchors aside."""
-        others = self.join(members.where("node != anchor"), classes, "node")
+        texts = members.where("node != anchor").groupBy("node").agg(F.collect_list("key").alias("buckets"))
+        others = texts.join(classes, "node").select("node", "component", F.explode("buckets").alias("key"))
+        others = others.coalesce(self.tasks)
         open_buckets = others.groupBy("key").agg(F.expr("min(component) < max(component) as open")).where("open")
         counted = self.join(others, open_buckets, "key", "left_semi").groupBy("node", "component").count()
         return counted.where(self.likeness.shares_enough(F.col("count"))).drop("count")
@@ -203,21 +272,14 @@ class _Search:
         k-mers there and in all more common circles. Two nodes share no more than the room at their rarest shared
         circle, so circles with too little room are left out. Boilerplate is, and so is a text mostly its class's own.
         """
-        kmers = labelled.selectExpr("xxhash64(node) holder", "xxhash64(component) class", "explode(kmers) kmer")
-        circles = (
-            kmers.groupBy("kmer")
-            .agg(F.expr("struct(count(*), bit_xor(holder)) as circle"), F.expr("min(class) < max(class) as crossing"))
-            .where("crossing")
+        texts = labelled.selectExpr("*", "xxhash64(node) holder", "xxhash64(component) class", "size(kmers) size")
+        circles = self.stored(_crossing_kmers(texts), "circles")
+        postings = self.join(_postings(texts, BloomFilter(circles, F.col("kmer"))), circles, "kmer")
+        roomy = _roomy_circles(postings.drop("kmer"), self.likeness.threshold)
+        members = self.join(roomy, texts.select("holder", "node", "component", "size"), "holder").selectExpr(
+            "struct(crowd, mark) as circle", "struct(node, component, size, room) as member"
         )
-        circles = self.stored(circles, "circles")
-        postings = _postings(labelled, BloomFilter(circles, F.col("kmer")))
-        held = self.join(postings, circles, "kmer").select(F.explode("holders").alias("holder"), "circle")
-        shares = held.groupBy("holder", "circle").count().coalesce(self.tasks)
-        room = F.sum("count").over(Window.partitionBy("holder").orderBy(F.desc("circle")))
-        holders = labelled.selectExpr("xxhash64(node) as holder", "node", "component", "size(kmers) as size")
-        measured = self.join(shares.withColumn("room", room), holders, "holder")
-        roomy = measured.where(self.likeness.suffices("room", "size"))
-        return self.stored(roomy.selectExpr("circle", "struct(node, component, size, room) as member"), "circles")
+        return self.stored(members, "circles")
 
     def pairs_across_classes(self, circles: DataFrame) -> DataFrame:
         """The pairs from different classes that a circle has room for. Its largest class never meets itself."""

@@ -15,6 +15,7 @@ from ontoloom.llm.near_duplicates import Likeness, drop_near_duplicates, near_du
 from ontoloom.llm.order_minhash import TABLES, landmarks, occurrence_labelled, sketch
 from tests.helpers import assert_same_rows, read_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, word_shingles, words
+from tests.volumes import peak_rows
 
 
 def _edit_distance(left, right) -> int:
@@ -186,3 +187,15 @@ def test_no_rows(spark):
 def test_classes_of_the_samples(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(data_root / "sf0.01", "documents")]
     assert_same_rows(queries.duplicate_classes(spark, str(data_root / "sf0.01")), _brute_force(rows))
+
+
+def test_a_common_passage_makes_no_row_per_text_and_shingle(spark, monkeypatch):
+    texts = [words(2, 300) + [f"own{number}"] * 40 for number in range(200)]
+    search = near_duplicates._Search(documents(spark, enumerate(map(" ".join, texts))), Likeness())
+    nodes = search.sketches.selectExpr("node", "node as component")
+    labelled = search.labelled(nodes, search.words_of(nodes))
+    stored, most_rows = search.stored, []
+    monkeypatch.setattr(search, "stored", lambda rows, label: most_rows.append(peak_rows(rows)) or stored(rows, label))
+    circles = search.rare_circles(labelled)
+    assert tuples(circles, "member.size", "member.room") == [(336, 296)] * 200
+    assert circles.select("circle").distinct().count() == 1 and max(most_rows) < 200 * 296 / 4
