@@ -13,20 +13,22 @@ from ontoloom.operators.naming import names_by_counting, names_by_trial
 from ontoloom.operators.tables import union_all
 
 
-def table_columns(entities: DataFrame, index: DataFrame) -> DataFrame:
-    """Every column of each entity's table."""
-    columns = index.where("is_primary").select("table", "ordinal", "column_name", "physical_type", "data_type")
-    return skew_join(entities.select(*CLASS, "entity", "table", "include_unmapped_columns"), columns, "table")
+def table_columns(entities: DataFrame, wide: bool, index: DataFrame | None, columns: DataFrame) -> DataFrame:
+    """Every column of each entity's table: from the ``index`` for a wide class, and else from its own ``columns``."""
+    if wide:
+        listed = index.where("is_primary").select("table", "ordinal", "column_name", "data_type", "physical_type")
+        return skew_join(entities, listed, "table")
+    return skew_join(entities, columns.where("is_primary").select(*CLASS, "hit.*"), CLASS)
 
 
 def unmapped_columns(
-    foreign_keys: DataFrame, properties: DataFrame, entities: DataFrame, index: DataFrame, acronyms: DataFrame
+    foreign_keys: DataFrame, properties: DataFrame, columns: DataFrame, acronyms: DataFrame
 ) -> DataFrame:
-    """The columns of the entities' tables that nothing is bound to, with the ``wanted_name`` of a property for each."""
+    """The :func:`table_columns` that nothing is bound to, with the ``wanted_name`` of a property for each."""
     taken = union_all(
         *(rows.where("reason is null").select(*CLASS, "column_name") for rows in (properties, foreign_keys))
     )
-    left_over = table_columns(entities, index).join(taken, [*CLASS, "column_name"], "left_anti").drop("table")
+    left_over = columns.join(taken, [*CLASS, "column_name"], "left_anti").drop("table")
     name = F.col("column_name")
     named = with_human_name(left_over, F.when(~is_plain_label(name), name), acronyms)
     return named.withColumns(

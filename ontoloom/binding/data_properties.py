@@ -27,7 +27,7 @@ def property_hits(
     data_properties: DataFrame,
     wide: bool,
     classes: DataFrame,
-    index: DataFrame,
+    index: DataFrame | None,
     columns: DataFrame,
     widths: ClassWidths,
 ) -> DataFrame:

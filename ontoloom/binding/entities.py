@@ -8,6 +8,7 @@ from ontoloom.functions.names import normal_form
 from ontoloom.functions.text import folded
 from ontoloom.functions.types import KEY_TYPES
 from ontoloom.operators.joins import skew_join
+from ontoloom.storage.buckets import gathered
 
 DEFAULT_SCHEMA = "dbo"
 
@@ -63,7 +64,7 @@ def bind_entities(properties: DataFrame, classes: DataFrame) -> DataFrame:
         "table_name": F.expr("if(accepted, hit.table_name, physical_table)"),
     }
     is_bound = F.col("reason").isNull()
-    namesakes = checked.repartition("ontology_id", "entity_key")
+    namesakes = gathered(checked, ["ontology_id", "entity_key"])
     judged = namesakes.withColumn("owner_turn", owner_turn).withColumn("reason", reason)
     return judged.select(
         *classes.columns, "turn", "reason", *(F.when(is_bound, value).alias(name) for name, value in binding.items())

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontoloom.binding.keys import CLASS, TABLE
+from ontoloom.binding.keys import CLASS, SOURCE_CLASS, TABLE
 from ontoloom.functions.names import alphanumerics
 from ontoloom.functions.text import folded, non_empty
 from ontoloom.functions.types import logical_type
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import first_per_key
+from ontoloom.storage.buckets import gathered
 
 _HIT = "struct(ordinal, column_name, data_type, physical_type) as hit"
 _STATUS = """
@@ -62,17 +63,15 @@ def _first_attempt(candidates: Sequence[Column], column: Column) -> Column:
     return F.coalesce(*outcomes)
 
 
-def column_index(catalog: DataFrame, classes: DataFrame) -> DataFrame:
-    """The distinct columns of each class's ``table``, with their types and ``spelling``, once per join ``key``.
-
-    One row of each column ``is_primary``. Of a name that a table lists twice, the first counts.
-    """
-    listed = catalog.where("column_name is not null").select(
+def _listed(catalog: DataFrame) -> DataFrame:
+    return catalog.where("column_name is not null").select(
         F.struct(*TABLE).alias("table"), "column_name", "ordinal", "data_type"
     )
-    needed = skew_join(listed, classes, "table", "left_semi")
-    described = first_per_key(needed, ["table", "column_name"], ["ordinal", "data_type"]).select(
-        "table",
+
+
+def _indexed(columns: DataFrame, owner: Sequence[str]) -> DataFrame:
+    described = first_per_key(columns, [*owner, "column_name"], ["ordinal", "data_type"]).select(
+        *owner,
         "ordinal",
         "column_name",
         F.col("data_type").alias("physical_type"),
@@ -83,9 +82,18 @@ def column_index(catalog: DataFrame, classes: DataFrame) -> DataFrame:
     return keyed.withColumn("is_primary", F.col("place") == 0).drop("place")
 
 
-def class_columns(classes: DataFrame, index: DataFrame) -> DataFrame:
-    """The columns of each class's table, as a ``hit`` under each ``key``."""
-    return skew_join(index, classes.select(*CLASS, "table"), "table").selectExpr(*CLASS, "key", _HIT)
+def column_index(catalog: DataFrame, classes: DataFrame) -> DataFrame:
+    """The distinct columns of each class's ``table``, with their types and ``spelling``, once per join ``key``.
+
+    One row of each column ``is_primary``. Of a name that a table lists twice, the first counts.
+    """
+    return _indexed(skew_join(_listed(catalog), classes, "table", "left_semi"), ["table"])
+
+
+def class_columns(catalog: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each class's own :func:`column_index`, as a ``hit`` under each ``key``. Columns travel before they get those."""
+    own = skew_join(_listed(catalog), classes.select(*CLASS, "table"), "table").drop("table")
+    return _indexed(gathered(own, SOURCE_CLASS), CLASS).selectExpr(*CLASS, "key", _HIT, "is_primary")
 
 
 def _candidate_spellings(most: int) -> dict[str, Column]:

@@ -197,7 +197,12 @@ def _proposals(wishes: DataFrame, options: DataFrame) -> DataFrame:
 
 
 def bind_foreign_keys(
-    wishes: DataFrame, wide: bool, properties: DataFrame, index: DataFrame, columns: DataFrame, widths: ClassWidths
+    wishes: DataFrame,
+    wide: bool,
+    properties: DataFrame,
+    index: DataFrame | None,
+    columns: DataFrame,
+    widths: ClassWidths,
 ) -> DataFrame:
     """The ``column_name`` and ``data_type`` of each foreign key in its source class, with a ``reason`` if it is unfit.
 

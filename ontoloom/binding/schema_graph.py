@@ -11,9 +11,11 @@ from ontoloom.binding.model import BoundModel
 from ontoloom.functions.identifiers import percent_encoded, stable_id
 from ontoloom.functions.text import Text
 from ontoloom.functions.types import literal_type
+from ontoloom.ontology.parts import by_part
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 from ontoloom.session import concurrently
+from ontoloom.storage.buckets import gathered
 from ontoloom.storage.scratch import materialize
 
 # The predicates whose objects are IRIs. All others have literals.
@@ -74,9 +76,10 @@ def _distinct(triples: DataFrame) -> DataFrame:
 
     The few triples of a subject travel together, and compress far better than if they were scattered.
     """
-    return triples.repartition("ontology_id", "s").distinct()
+    return gathered(triples, ["ontology_id", "s"]).distinct()
 
 
+@by_part
 def schema_triples(model: BoundModel, base_iri: Column | None = None) -> DataFrame:
     """The distinct triples that describe each run with at least one entity.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ontoloom.binding.keys import SOURCE_CLASS
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
+from ontoloom.storage.buckets import gathered
 from ontoloom.storage.scratch import materialize
 
 # The most data properties, object properties and table columns that an ordinary class has together.
@@ -37,6 +38,10 @@ class ClassWidths:
         self._wide = materialize(wide, "wide-classes") if widest > ORDINARY_WIDTH else None
         self._tasks = max(classes.sparkSession.sparkContext.defaultParallelism, total // MEMBERS_PER_TASK)
 
+    @property
+    def has_wide(self) -> bool:
+        return self._wide is not None
+
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` of ordinary classes."""
         return rows if self._wide is None else skew_join(rows, self._wide, SOURCE_CLASS, "left_anti")
@@ -44,13 +49,13 @@ class ClassWidths:
     def lists(self, keys: Sequence[str], **tables: DataFrame) -> DataFrame:
         """Per ordinary class, or per run of it if the ``keys`` say so, its rows in each of the ``tables`` as an array.
 
-        This takes one shuffle in all, and later groupings within a class need no other.
+        This takes one shuffle at most, and later groupings within a class need no other.
         """
         members = union_all(
             *(rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(name)) for name, rows in tables.items())
         )
-        gathered = self.ordinary(members).repartition(self._tasks, *SOURCE_CLASS)
-        return gathered.groupBy(*keys).agg(*(F.collect_list(name).alias(name) for name in tables))
+        by_class = gathered(self.ordinary(members), SOURCE_CLASS, self._tasks)
+        return by_class.groupBy(*keys).agg(*(F.collect_list(name).alias(name) for name in tables))
 
     def apply(self, step: Callable[[DataFrame, bool], DataFrame], rows: DataFrame) -> DataFrame:
         """The result of ``step(rows, wide)`` for the rows of ordinary classes and, if there are any, of wide ones."""
@@ -58,7 +63,7 @@ class ClassWidths:
             return step(rows, False)
         rows = materialize(rows, "members")
         wide = skew_join(rows, self._wide, SOURCE_CLASS, "left_semi")
-        return step(self.ordinary(rows), False).unionByName(step(wide, True))
+        return union_all(step(self.ordinary(rows), False), step(wide, True))
 
 
 def each_of(lists: DataFrame, name: str) -> DataFrame:

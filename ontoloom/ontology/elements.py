@@ -7,6 +7,7 @@ from ontoloom.functions.names import local_name, safe_identifier
 from ontoloom.functions.text import list_items, non_empty, replaced
 from ontoloom.functions.types import declared_type
 from ontoloom.operators.joins import skew_join
+from ontoloom.operators.tables import union_all
 
 _SQL_NAME = r"[\p{L}\p{N}_$#]++"
 _SIDE = rf"\s*+(?:{_SQL_NAME}\.)*?({_SQL_NAME})\.({_SQL_NAME})\s*+"
@@ -53,7 +54,7 @@ def extract_data_properties(resources: DataFrame, classes: DataFrame, domains: D
     )
     with_one = properties.where("first_domain = last_domain").withColumn("class_iri", F.col("first_domain"))
     with_several = skew_join(domains, properties.where("first_domain < last_domain"), ["ontology_id", "iri"])
-    placed = with_several.distinct().unionByName(with_one).drop("first_domain", "last_domain")
+    placed = union_all(with_several.distinct(), with_one).drop("first_domain", "last_domain")
     of_classes = skew_join(placed, classes, ["ontology_id", "class_iri"], "left_semi")
     return of_classes.withColumn("declared_type", declared_type(F.col("xsd_range")))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions.text import non_empty, trimmed
 from ontoloom.operators.joins import skew_join
+from ontoloom.storage.buckets import gathered
 
 # The columns of a resource, and what fills them: the value of a standard predicate, the IRI that one leads to, the
 # value of an annotation in the ontology's namespace, or whether the resource is declared to be of a type.
@@ -121,7 +122,7 @@ def domains(facts: DataFrame) -> DataFrame:
 def stated_annotations(facts: DataFrame) -> DataFrame:
     """The smallest ``value`` per resource and ``name``. Joins by resource all share the one shuffle that this takes."""
     stated = facts.where("role = 'annotation' and ontology_id is not null and iri is not null")
-    by_name = stated.repartition("ontology_id", "iri").groupBy("ontology_id", "iri", F.col("name").alias("key"))
+    by_name = gathered(stated, ["ontology_id", "iri"]).groupBy("ontology_id", "iri", F.col("name").alias("key"))
     # Filters on an aggregate stay above the shuffle. Below it, each reader's filter on the name would need its own.
     return by_name.agg(F.min("name").alias("name"), F.min("value").alias("value")).drop("key")
 

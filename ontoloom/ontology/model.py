@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.ontology import annotations, elements, facts, headers, vocabulary
+from ontoloom.ontology.parts import stage_by_part
 from ontoloom.operators.tables import union_all
+from ontoloom.storage.buckets import Buckets, in_buckets
+from ontoloom.storage.scratch import materialize, materialize_in_slices
 from ontoloom.storage.stages import stage, stored_stage
 
 # The most ontologies for which a name or a namespace each is broadcast, which then takes some tens of megabytes.
 BROADCAST_ONTOLOGIES = 500_000
+# The fewest ontologies that fill buckets evenly. A batch of so many is split into parts.
+MANY_ONTOLOGIES = 1_000
+# The most facts of an ordinary ontology, and about how many a bucket of those gets.
+ORDINARY_FACTS = 100_000
+FACTS_PER_BUCKET = 250_000
+# The most facts that one task deals into the buckets, which it then does without spilling.
+FACTS_PER_SLICE = 1_000_000
 
 
 class SourceModel:
@@ -38,12 +48,33 @@ class SourceModel:
         """The requests with their ``label`` and item ``name``."""
         return headers.with_name(self.requests, self.resources.where("is_ontology"))
 
-    @stored_stage
+    @stage
     def facts(self) -> DataFrame:
         """All that later steps need of the triples, stored as it comes, without a shuffle or a sort."""
-        return facts.gather_facts(self.triples, self.lookup(self.requests.select("ontology_id", "namespace")))
+        found = facts.gather_facts(self.triples, self.lookup(self.requests.select("ontology_id", "namespace")))
+        if self.request_count < MANY_ONTOLOGIES:
+            return materialize(found, "facts")
+        return materialize_in_slices(found, "facts", FACTS_PER_SLICE)
 
-    @stored_stage
+    @stage
+    def parts(self) -> list["SourceModel"]:
+        """The models of the ordinary ontologies and, if there are any, of the large ones. A small batch has none."""
+        if self.request_count < MANY_ONTOLOGIES:
+            return []
+        sizes = materialize(self.facts.groupBy("ontology_id").count(), "ontology-sizes")
+        is_large = F.col("count") > ORDINARY_FACTS
+        ordinary_facts, has_large = sizes.agg(F.sum(F.when(~is_large, F.col("count"))), F.bool_or(is_large)).first()
+        wanted = max(self.spark.sparkContext.defaultParallelism, (ordinary_facts or 0) // FACTS_PER_BUCKET)
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = Buckets(min(wanted, allowed), "ontology_id")
+        layouts = [buckets, None] if has_large else [buckets]
+        return [_Part(self, sizes.where(is_large), layout) for layout in layouts]
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` of the whole batch that are about this model's ontologies, laid out as its tables are."""
+        return rows
+
+    @stage_by_part
     def resources(self) -> DataFrame:
         """One wide row for everything that the triples describe."""
         return facts.resources(self.facts)
@@ -58,7 +89,7 @@ class SourceModel:
         """The data properties, once per class, with their comments and their types as stated."""
         return elements.extract_data_properties(self.resources, self.classes, facts.domains(self.facts))
 
-    @stored_stage
+    @stage_by_part
     def data_properties(self) -> DataFrame:
         """The data properties, once per class, with only what binding needs."""
         return self.described_data_properties.drop("comment", "sql_type", "xsd_range")
@@ -68,7 +99,7 @@ class SourceModel:
         """The object properties with their ends and join conditions."""
         return elements.extract_object_properties(self.resources, self.classes)
 
-    @stored_stage
+    @stage_by_part
     def acronyms(self) -> DataFrame:
         """The acronyms in each ontology's labels."""
         return vocabulary.label_acronyms(self.classes, self.data_properties)
@@ -106,3 +137,31 @@ class SourceModel:
             annotations.element_annotations(self.class_annotations, classes, self.requests, "class"),
             annotations.element_annotations(self.property_annotations, self.data_properties, self.requests, "property"),
         )
+
+
+class _Part(SourceModel):
+    """The ``large`` ontologies of a ``whole`` batch or, given ``buckets`` to keep them in, all the others."""
+
+    parts = ()
+
+    def __init__(self, whole: SourceModel, large: DataFrame, buckets: Buckets | None):
+        self.whole, self.large, self.buckets = whole, large, buckets
+        super().__init__(self.own(whole.ontologies), self.own(whole.triples))
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        if self.buckets is None:
+            return rows.join(F.broadcast(self.large), "ontology_id", "left_semi")
+        return in_buckets(rows.join(F.broadcast(self.large), "ontology_id", "left_anti"), self.buckets)
+
+    @stage
+    def requests(self) -> DataFrame:
+        return self.own(self.whole.requests)
+
+    @stage
+    def request_count(self) -> int:
+        """No more than the whole batch has."""
+        return self.whole.request_count
+
+    @stage
+    def facts(self) -> DataFrame:
+        return self.own(self.whole.facts)

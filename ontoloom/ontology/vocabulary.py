@@ -7,6 +7,7 @@ from ontoloom.functions.names import capitalised, words
 from ontoloom.functions.text import folded
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
+from ontoloom.storage.buckets import gathered
 
 _ACRONYM = r"\A(?=.*\p{IsUppercase})[\p{L}&&[^\p{IsLowercase}\p{IsTitlecase}]]{2,}\z"
 
@@ -29,7 +30,7 @@ def modal_labels(data_properties: DataFrame) -> DataFrame:
     per_label = (
         data_properties.where("physical_name is not null")
         .withColumn("physical_key", folded("physical_name"))
-        .repartition("ontology_id", "physical_key")
+        .transform(gathered, ["ontology_id", "physical_key"])
         .groupBy("ontology_id", "physical_key", "label")
         .agg(F.count("*").alias("uses"), F.min("class_iri").alias("first_class"))
     )

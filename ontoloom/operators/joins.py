@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.operators.tables import quoted
+from ontoloom.storage.buckets import buckets_of
 
 
 def skew_join(
@@ -21,15 +22,22 @@ def skew_join(
 
     ``variant`` names a further key with just a few values. It has no say in the partition, so the variants of a row
     stay side by side in the shuffle, where all but the first compress to almost nothing.
+
+    If ``rows`` are kept in the buckets of one of the keys, none is hot, and they are joined where they lie.
     """
-    keys = [quoted(name) for name in ([on] if isinstance(on, str) else on)]
+    names = [on] if isinstance(on, str) else on
+    keys = [quoted(name) for name in names]
     listed = ", ".join(keys)
     complete = other.where(" and ".join(f"{key} is not null" for key in keys))
     matched, condition = [f"struct({listed}) as _join_key"], f"struct({listed}) = _join_key"
+    if buckets := buckets_of(rows, names):
+        matched.append(f"{quoted(buckets.key)} as _bucket_key")
+        condition = f"{quoted(buckets.key)} = _bucket_key and {condition}"
     if variant:
         keys.append(quoted(variant))
         matched.append(f"{quoted(variant)} as _variant")
         # Written as an equality, it would become part of the partitioning.
         condition += f" and {quoted(variant)} <= _variant and {quoted(variant)} >= _variant"
     rest = [f"* except ({', '.join(keys)})"] if how in ("inner", "left") else []
-    return rows.join(complete.selectExpr(*matched, *rest), F.expr(condition), how).drop("_join_key", "_variant")
+    joined = rows.join(complete.selectExpr(*matched, *rest), F.expr(condition), how)
+    return joined.drop("_join_key", "_bucket_key", "_variant")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ontoloom.operators.graphs import connected_components
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import expand_rows, first_per_key, sorted_by_group, union_all
+from ontoloom.storage.buckets import buckets_of
 from ontoloom.storage.scratch import materialize
 
 # Enough for a queue of any length: the rows that fail anyway, the winner, the losers, and those waiting for them.
@@ -58,13 +59,17 @@ def fold_in_order(
     ``decision`` is SQL for a struct. It sees the row as ``this`` and the array of the group's decisions so far as
     ``earlier``. A group is held in one array, so the caller must know that the groups are small.
     """
-    row = ", ".join([*order, *(name for name in rows.columns if name not in order)])
+    names = [*order, *(name for name in rows.columns if name not in order)]
+    row = ", ".join(names)
     decisions = f"""aggregate(
         _rows,
         cast(array() as array<struct<{fields}>>),
         (earlier, this) -> concat(earlier, array(cast({decision} as struct<{fields}>))))"""
     groups = rows.groupBy(*rivals).agg(F.expr(f"sort_array(collect_list(struct({row}))) as _rows"))
-    decided = groups.selectExpr(f"inline(arrays_zip(_rows, {decisions})) as (_row, _decision)")
+    decided = groups.selectExpr("*", f"inline(arrays_zip(_rows, {decisions})) as (_row, _decision)")
+    if buckets := buckets_of(rows, rivals):
+        # Spark can tell that the rows are still in their buckets only by the key of the group itself.
+        return decided.select(*(name if name == buckets.key else f"_row.{name}" for name in names), "_decision.*")
     return decided.select("_row.*", "_decision.*")
 
 

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ontoloom.storage.buckets import buckets_of, in_buckets
+
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 4 << 20
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
-    """The rows of all ``tables``, matched by column name; a column that a table lacks is null."""
+    """The rows of all ``tables``, matched by column name; a column that a table lacks is null. Shared buckets stay."""
+    buckets = buckets_of(tables[0])
+    if buckets and all(buckets_of(rows) == buckets for rows in tables):
+        tables = [in_buckets(rows, buckets) for rows in tables]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 

@@ -16,16 +16,16 @@ from ontoloom.binding.schema_graph import schema_triples
 from ontoloom.functions.rules import first_match
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import OPTION_NAMES, VALIDATION_SWITCHES
+from ontoloom.ontology.parts import for_parts, stored_by_part
 from ontoloom.ontology.standard_terms import with_full_terms
 from ontoloom.operators.digests import unordered_digest
-from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all, with_defaults
 from ontoloom.publishing import rendering
 from ontoloom.publishing.gate import with_fingerprint
 from ontoloom.publishing.rendering import DataSource
 from ontoloom.session import concurrently
 from ontoloom.sinks.catalog_snapshots import write_snapshots
-from ontoloom.sinks.ntriples import write_ntriples
+from ontoloom.sinks.ntriples import write_ntriple_folders
 from ontoloom.sinks.tables import clustered, write_csv, write_json_lines, write_table
 from ontoloom.sinks.text_files import write_text_files
 from ontoloom.sinks.turtle import write_turtle
@@ -132,9 +132,15 @@ class Conversion:
     @stage
     def logs(self) -> Logs:
         """Both logs, stored in one go, since each is written and counted."""
-        logs = Logs(diagnostics.skips(self.model), diagnostics.findings(self.model))._asdict()
-        stored = materialize(union_all(*(logs[name].withColumn("log", F.lit(name)) for name in logs)), "logs", "log")
-        return Logs(*(stored.where(F.col("log") == name).select(rows.columns) for name, rows in logs.items()))
+        columns = {}
+
+        def both(model: BoundModel) -> DataFrame:
+            logs = Logs(diagnostics.skips(model), diagnostics.findings(model))._asdict()
+            columns.update({name: rows.columns for name, rows in logs.items()})
+            return union_all(*(rows.withColumn("log", F.lit(name)) for name, rows in logs.items()))
+
+        stored = stored_by_part(self.model, both, "logs", "log")
+        return Logs(*(stored.where(F.col("log") == name).select(columns[name]) for name in Logs._fields))
 
     def write(self, folder: str, outputs: Outputs) -> DataFrame:
         """Write the conversion to an unused ``folder`` and return its report, which has a row per request."""
@@ -202,14 +208,16 @@ class Conversion:
         return listing.withColumnRenamed("definition_id", "ontology_id"), fingerprints
 
     def _write_catalog(self, folder: str) -> None:
-        write_snapshots(skew_join(self.catalog, self.model.runs, "lakehouse_id", "left_semi"), folder)
+        write_snapshots(self.model.catalog_of(self.model.runs), folder)
 
     def _write_schema(self, outputs: Outputs, folder: str) -> None:
-        triples = schema_triples(self.model, outputs.base_iri)
+        triples_of = partial(schema_triples, base_iri=outputs.base_iri)
         if outputs.turtle:
+            triples = triples_of(self.model)
             write_turtle(triples, self.model.bound_entities.select("ontology_id").distinct(), folder, "schema.ttl")
         else:
-            write_ntriples(with_full_terms(triples) if outputs.full_iris else triples, folder, "ontology_id")
+            parts = for_parts(self.model, triples_of)
+            write_ntriple_folders([*map(with_full_terms, parts)] if outputs.full_iris else parts, folder, "ontology_id")
 
     def _write_bindings(self, folder: str) -> DataFrame:
         """Write the binding tables and return each ontology's fingerprint of what was written."""

@@ -1,11 +1,12 @@
 """Triples as N-Triples text."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontoloom.functions.text import replaced
+from ontoloom.sinks.tables import balanced, side_by_side
 from ontoloom.sources.rdf_terms import NOT_IN_IRI
 
 _LITERAL_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r"}
@@ -34,13 +35,18 @@ def statement_line(columns: Collection[str], spelled: Callable[[Column], Column]
     return F.concat_ws(" ", node(F.col("s")), spelled(F.col("p")), value, F.lit("."))
 
 
+def write_ntriple_folders(parts: Sequence[DataFrame], path: str, key: str) -> None:
+    """Write the triples of all ``parts`` to a folder per ``key``."""
+    lines = [balanced(triples, key).select(key, statement_line(triples.columns).alias("line")) for triples in parts]
+    side_by_side(lines).write.partitionBy(key).text(path)
+
+
 def write_ntriples(triples: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Write each row's :func:`statement_line`.
 
     With ``folder_per``, each value of that column gets a folder, which holds several files only if it is large.
     """
-    line = statement_line(triples.columns).alias("line")
     if folder_per:
-        triples.hint("rebalance", folder_per).select(folder_per, line).write.partitionBy(folder_per).text(path)
+        write_ntriple_folders([triples], path, folder_per)
     else:
-        triples.select(line).write.text(path)
+        triples.select(statement_line(triples.columns).alias("line")).write.text(path)

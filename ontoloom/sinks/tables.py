@@ -1,8 +1,11 @@
 """Tables and logs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from ontoloom.operators.tables import column
+from ontoloom.operators.tables import column, union_all
+from ontoloom.storage.buckets import bucket_by_bucket, buckets_of, in_buckets, unbucketed
 
 # RFC 4180, and values exactly as they are: Spark would otherwise escape with backslashes and trim.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -14,12 +17,24 @@ def write_table(rows: DataFrame, path: str, *partitioned_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(column, rows.columns))
 
 
+def side_by_side(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all ``parts`` for a single write, in which those that are kept in buckets are computed there."""
+    rows = union_all(*map(unbucketed, parts))
+    return bucket_by_bucket(rows) if any(map(buckets_of, parts)) else rows
+
+
+def balanced(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with each ``key`` in one partition, or in several if it is large."""
+    buckets = buckets_of(rows, [key])
+    return in_buckets(rows, buckets) if buckets else rows.hint("rebalance", key)
+
+
 def clustered(rows: DataFrame, key: str, *then_by: str) -> DataFrame:
     """``rows`` with each ``key`` together and sorted, so that once written, a filter on it reads few row groups.
 
     Unlike a folder per value, this neither leaves small values in tiny files nor a large one in a single file.
     """
-    return rows.hint("rebalance", key).sortWithinPartitions(key, *then_by)
+    return balanced(rows, key).sortWithinPartitions(key, *then_by)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

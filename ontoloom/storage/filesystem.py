@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isDirectory()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, so that a catalog doesn't take it to lie in its warehouse."""
+    files, location = _open(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, so that PyArrow finds the same folder on every machine."""
     files, location = _open(spark, path)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ontoloom.storage import filesystem
+from ontoloom.storage.buckets import buckets_of, in_session, with_settings, write_buckets
 
 # A property of the submitting thread, which the threads of ``concurrently`` inherit.
 _SCOPE = "ontoloom.scratchFolder"
@@ -47,11 +48,21 @@ def materialize(rows: DataFrame, label: str, *partitioned_by: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, which lasts until its scope or the application ends.
 
     Like ``checkpoint()`` this cuts the lineage. Parquet is used instead because later steps then read only
-    the columns they need, and Spark chooses their joins by the table's real size.
+    the columns they need, and Spark chooses their joins by the table's real size. Rows that are kept in buckets are
+    stored in those, in place of any partitions.
     """
     spark = rows.sparkSession
     scope = spark.sparkContext.getLocalProperty(_SCOPE)
     path = f"{scope}/{label}-{uuid.uuid4().hex}" if scope else fresh_path(spark, label)
     filesystem.create_temporary_folder(spark, path)
+    if buckets := buckets_of(rows):
+        return write_buckets(rows, buckets, filesystem.qualified(spark, path))
     rows.write.mode("append").partitionBy(*partitioned_by).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_in_slices(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """:func:`materialize` with a task per file of at most ``size`` rows, however well they compress."""
+    settings = {"maxRecordsPerFile": str(size), "maxPartitionBytes": "1g", "openCostInBytes": "1g"}
+    sliced = with_settings(rows, {f"spark.sql.files.{name}": value for name, value in settings.items()})
+    return in_session(rows.sparkSession, materialize(sliced, label))

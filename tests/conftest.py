@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving time, so that any shift of a timestamp shows.
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("ontoloom-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
