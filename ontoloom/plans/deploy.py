@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from ontoloom.binding.diagnostics import unresolved_counts
 from ontoloom.functions.text import non_empty
-from ontoloom.operators.joins import skew_join
+from ontoloom.ontology.parts import stored_by_part
+from ontoloom.operators.joins import broadcast_if_few, skew_join
 from ontoloom.operators.tables import union_all, with_defaults
 from ontoloom.plans.convert import Conversion
 from ontoloom.publishing import envelopes, folders
 from ontoloom.publishing.carryover import PAIR, carried_tags, with_carried_tags
 from ontoloom.publishing.changes import entity_changes, file_changes, preview_updates
 from ontoloom.publishing.gate import files_among, self_descriptions, with_verdict
-from ontoloom.publishing.rendering import DataSource, render_files
+from ontoloom.publishing.rendering import DataSource, stored_files
 from ontoloom.publishing.store import Deployment, Holdings, ItemStore, Workspaces
 from ontoloom.session import concurrently
 from ontoloom.sinks.tables import write_json_lines
@@ -99,7 +100,7 @@ def _publish(builds: DataFrame, files: DataFrame, new_folders: DataFrame, deploy
     carried = carried_tags(updates, files, _replaced_files(updates, deployment.before))
     items = builds.withColumn("definition_id", F.coalesce("live_id", new_item_id()))
     own_files = files.withColumnRenamed("definition_id", "build_id").transform(
-        skew_join, items.select(*PAIR, "definition_id", "display_name"), "build_id"
+        skew_join, broadcast_if_few(items.select(*PAIR, "definition_id", "display_name")), "build_id"
     )
     published = with_carried_tags(envelopes.with_display_name(own_files), carried)
     deployment.commit(Workspaces(items, published, new_folders))
@@ -315,9 +316,9 @@ def convert_and_publish(
     """
     conversion = Conversion(ontologies, triples, catalog)
     items = conversion.renderable_items(identities, source)
-    unresolved = materialize(unresolved_counts(conversion.model), "unresolved")
+    unresolved = stored_by_part(conversion.model, unresolved_counts, "unresolved")
     resolved = items.join(unresolved, "ontology_id", "left_anti")
-    files = materialize(render_files(conversion.model, resolved), "definition-files")
+    files = stored_files(conversion.model, resolved)
     deployment = Deployment(store, live, resolved, files)
     judged = _judge_conversions(conversion.requests, items.join(unresolved, "ontology_id", "left"), deployment.before)
     decided = _with_outcome(judged, F.col("build_id"))

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontoloom.operators.joins import skew_join
+from ontoloom.operators.joins import broadcast_if_few, skew_join
+from ontoloom.operators.screens import KeyScreen
 from ontoloom.operators.sequential import first_come_pairs
 from ontoloom.sources.definition_text import in_pieces, path_order, tagged_objects
+from ontoloom.storage.scratch import materialize
 
 PAIR = ["build_id", "live_id"]
 
@@ -33,6 +35,7 @@ def carried_tags(pairs: DataFrame, build_files: DataFrame, live_files: DataFrame
 
     Tables go first: a property shares its column's tag, and so follows the column even if it was renamed.
     """
+    pairs = broadcast_if_few(pairs)
 
     def objects(files: DataFrame, side: str) -> DataFrame:
         involved = skew_join(files, pairs.select(F.col(side).alias("definition_id")), "definition_id", "left_semi")
@@ -74,7 +77,7 @@ def _swaps_by_line(files: DataFrame, carried: DataFrame) -> DataFrame:
             transform(sequence(1, length(word) - shape.size + 1), start -> substr(word, start, shape.size)),
             stretch -> stretch >= shape.low and stretch <= shape.high and {marked}))))"""
     stretches = (
-        skew_join(files, shapes, PAIR)
+        skew_join(files, broadcast_if_few(shapes), PAIR)
         .select(*_TEXT, "shapes", "shortest", F.posexplode(F.split("body", "\n")).alias("line_index", "line"))
         .where("octet_length(line) >= shortest")
         .withColumn("word", F.explode(F.split("line", r"\s")))
@@ -110,8 +113,14 @@ def _swapped(line: Column, tags: Column) -> Column:
 
 
 def with_carried_tags(files: DataFrame, carried: DataFrame) -> DataFrame:
-    """The build ``files`` of each pair, with every occurrence of a ``new_tag`` in the ``body`` replaced."""
+    """The build ``files`` of each pair, with every occurrence of a ``new_tag`` in the ``body`` replaced.
+
+    Few pieces mention one. A screen lets the others stay where they lie.
+    """
     rewritten = F.array_join(F.zip_with(F.split("body", "\n"), "swaps", _swapped), "\n")
     pieces = in_pieces(files)
-    with_swaps = pieces.join(_swaps_by_line(pieces, carried), _TEXT, "left")
-    return with_swaps.withColumn("body", F.coalesce(rewritten, "body")).drop("swaps")
+    swaps = materialize(_swaps_by_line(pieces, carried), "swaps")
+    screen = KeyScreen(swaps, *_TEXT)
+    with_swaps = screen.passing(pieces, *_TEXT).join(swaps, _TEXT, "left")
+    edited = with_swaps.withColumn("body", F.coalesce(rewritten, "body")).drop("swaps")
+    return edited.unionByName(screen.stopped(pieces, *_TEXT))

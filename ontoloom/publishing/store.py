@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontoloom.operators.digests import unordered_digest
-from ontoloom.operators.joins import skew_join
+from ontoloom.operators.joins import broadcast_if_few, skew_join
 from ontoloom.operators.tables import union_all, with_defaults
 from ontoloom.publishing.gate import NO_FILES, files_among, fingerprints
 from ontoloom.session import concurrently
@@ -85,7 +85,8 @@ class Holdings:
         return union_all(files, self._from_outside(chosen)) if len(stored) < len(parts) else files
 
     def _from_outside(self, items: DataFrame) -> DataFrame:
-        return in_pieces(files_among(self.outside, items.where("version is null"))).select(_FILE_COLUMNS)
+        unstored = broadcast_if_few(items.where("version is null").select("definition_id"))
+        return in_pieces(files_among(self.outside, unstored)).select(_FILE_COLUMNS)
 
     @property
     def files(self) -> DataFrame:

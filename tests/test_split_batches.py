@@ -1,14 +1,20 @@
 """A batch of many ontologies is split into parts, which give the same rows with far fewer shuffles."""
 
+from collections.abc import Callable
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame
 
 from ontoloom.binding import widths
 from ontoloom.binding.model import BoundModel
 from ontoloom.ontology import model as source_models
+from ontoloom.operators import joins
 from ontoloom.plans.convert import BINDING_TABLES, convert, read_binding_table
+from ontoloom.publishing import rendering
+from ontoloom.publishing.carryover import with_carried_tags
+from ontoloom.publishing.store import Holdings
 from ontoloom.queries import bindings, conversions
 from ontoloom.sources.tables import Tables
 from ontoloom.storage.buckets import buckets_of
@@ -107,3 +113,52 @@ def test_a_batch_without_large_ontologies_or_a_catalog_is_split_too(spark, data_
         assert len(split.parts) == 1
     columns = ["ontology_id", *BINDING_TABLES["properties"]]
     assert_same_rows(split.columns.select(columns), tuples(whole.columns, *columns))
+
+
+def _shuffled_rows(step: Callable[[BoundModel], DataFrame], *models: BoundModel) -> list[int]:
+    """How many rows ``step`` shuffles for each of two models, for which it must give the same result."""
+    results = []
+    moved = [shuffled(model.spark, lambda: results.append(tuples(step(model))))["rows"] for model in models]
+    assert results[0]
+    assert_same_rows(*results)
+    return moved
+
+
+def _assert_stays_in_buckets(step: Callable[[BoundModel], DataFrame], split: BoundModel, whole: BoundModel) -> None:
+    moved_split, moved_whole = _shuffled_rows(step, split, whole)
+    assert moved_split < moved_whole / 2
+
+
+@pytest.fixture(scope="module")
+def items(whole):
+    names = "workspace_guid lakehouse_guid workspace_name lakehouse_name sql_endpoint".split()
+    identities = whole.runs.selectExpr("ontology_id", *(f"'made up' as {name}" for name in names))
+    return rendering.renderable_items(whole, identities, conversions.SAMPLE_SOURCE)
+
+
+def test_definitions_are_rendered_in_their_buckets(split, whole, items):
+    _assert_stays_in_buckets(lambda model: rendering.stored_files(model, items), split, whole)
+
+
+@pytest.fixture
+def files(spark):
+    """Made-up files of two definitions, each with a tag of its own."""
+    return spark.range(2_000).selectExpr("id % 2 definition_id", "'f' || id file_path", "'t' || id || ';' body")
+
+
+def test_pieces_without_a_carried_tag_are_not_shuffled(spark, files):
+    builds = files.selectExpr("definition_id as build_id", "9L as live_id", "file_path", "body")
+    carried = spark.sql("select 1L as build_id, 9L as live_id, 't7;' as new_tag, 'kept' as old_tag")
+    found = []
+    assert shuffled(spark, lambda: found.extend(tuples(with_carried_tags(builds, carried), "body")))["rows"] < 100
+    assert_same_rows(found, [("kept" if number == 7 else f"t{number};",) for number in range(2_000)])
+
+
+def test_the_files_of_live_items_are_picked_without_a_shuffle_unless_the_items_are_too_many(spark, files, monkeypatch):
+    live = spark.sql("select 1L as definition_id, string(null) as version")
+    held = Holdings(live, live.limit(0), None, files)
+    assert shuffled(spark, lambda: held.files.collect())["rows"] < 100
+    expected = tuples(files.where("definition_id = 1"))
+    assert_same_rows(held.files.drop("piece"), expected)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert_same_rows(held.files.drop("piece"), expected)
