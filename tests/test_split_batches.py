@@ -162,3 +162,7 @@ def test_the_files_of_live_items_are_picked_without_a_shuffle_unless_the_items_a
     assert_same_rows(held.files.drop("piece"), expected)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert_same_rows(held.files.drop("piece"), expected)
+
+
+def test_the_lines_of_entity_files_are_numbered_in_their_buckets(split, whole, items):
+    _assert_stays_in_buckets(lambda model: rendering.rendered_lines(model, items, "entities"), split, whole)
