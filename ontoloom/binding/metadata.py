@@ -8,8 +8,10 @@ from ontoloom.binding.model import BoundModel
 from ontoloom.functions.identifiers import stable_id
 from ontoloom.functions.text import Text, collapsed, message
 from ontoloom.ontology.annotations import METADATA_OPTIONS, cleaned
+from ontoloom.ontology.parts import by_part
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import last_per_key, union_all
+from ontoloom.storage.scratch import materialize
 
 # The annotations that every foreign-key property gets, in display order, and the columns that supply them.
 FOREIGN_KEY_ANNOTATIONS = {
@@ -51,6 +53,16 @@ def foreign_key_annotations(model: BoundModel, properties: DataFrame, *carried:
     return cleaned(last_per_key(offers, [*COLUMN, "name"], ["weight"]), of_classes=False).drop("weight")
 
 
+@by_part
+def foreign_key_metadata(model: BoundModel) -> DataFrame:
+    """A row for the description and for each annotation of every foreign-key property."""
+    keys = materialize(described_properties(model).where("origin = 'fk'"), "foreign-key-properties")
+    return union_all(
+        keys.selectExpr(*COLUMN, "'description' as kind", "'' as name", "description as value").dropna(),
+        foreign_key_annotations(model, keys).selectExpr(*COLUMN, "'annotation' as kind", "name", "value"),
+    )
+
+
 def property_annotations(model: BoundModel, properties: DataFrame, *carried: str) -> DataFrame:
     """Like :func:`foreign_key_annotations`, but with those of data properties too."""
     owners = properties.where("origin = 'data'").selectExpr(*COLUMN, *carried, *METADATA_OPTIONS, "source_iri as iri")

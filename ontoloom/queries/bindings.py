@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ontoloom.binding import diagnostics, metadata, reports, schema_graph
 from ontoloom.binding.model import BoundModel
-from ontoloom.operators.tables import union_all
 from ontoloom.plans.convert import write_binding_table, write_skip_log
 from ontoloom.queries.ontologies import source_model
 from ontoloom.sinks.tables import write_csv
@@ -87,13 +86,7 @@ def bound_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fk_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description and annotations of each foreign-key property, taken from its object property."""
-    model = _model(spark, data_dir)
-    keys = materialize(metadata.described_properties(model).where("origin = 'fk'"), "foreign-key-properties")
-    column = ["ontology_id", "entity", "column_name"]
-    return union_all(
-        keys.selectExpr(*column, "'description' as kind", "'' as name", "description as value").dropna(),
-        metadata.foreign_key_annotations(model, keys).selectExpr(*column, "'annotation' as kind", "name", "value"),
-    )
+    return metadata.foreign_key_metadata(_model(spark, data_dir)).drop("policy")
 
 
 def lineage_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from ontoloom.binding import widths
+from ontoloom.binding import metadata, widths
 from ontoloom.binding.model import BoundModel
 from ontoloom.ontology import model as source_models
 from ontoloom.operators import joins
@@ -166,3 +166,9 @@ def test_the_files_of_live_items_are_picked_without_a_shuffle_unless_the_items_a
 
 def test_the_lines_of_entity_files_are_numbered_in_their_buckets(split, whole, items):
     _assert_stays_in_buckets(lambda model: rendering.rendered_lines(model, items, "entities"), split, whole)
+
+
+def test_foreign_keys_are_described_in_their_buckets(split, whole):
+    moved_split, moved_whole = _shuffled_rows(metadata.foreign_key_metadata, split, whole)
+    annotations = whole.source.facts.where("role = 'annotation'").count()
+    assert moved_split - annotations < (moved_whole - annotations) / 2
