@@ -172,3 +172,10 @@ def test_foreign_keys_are_described_in_their_buckets(split, whole):
     moved_split, moved_whole = _shuffled_rows(metadata.foreign_key_metadata, split, whole)
     annotations = whole.source.facts.where("role = 'annotation'").count()
     assert moved_split - annotations < (moved_whole - annotations) / 2
+
+
+def test_the_lines_of_table_files_in_buckets_need_no_stored_fragments(split, whole, items):
+    _assert_stays_in_buckets(lambda model: rendering.rendered_lines(model, items, "tables"), split, whole)
+    with patch.object(rendering, "materialize", wraps=rendering.materialize) as stored:
+        rendering.rendered_lines(split.parts[0], items, "tables")
+    stored.assert_not_called()
