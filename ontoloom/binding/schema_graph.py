@@ -50,6 +50,7 @@ def with_export_name(properties: DataFrame, model: BoundModel) -> DataFrame:
     )
 
 
+@by_part
 def iri_collisions(model: BoundModel) -> DataFrame:
     """The export names that several elements share, which would merge them into one resource."""
     model.complete()

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from ontoloom.binding import metadata, widths
+from ontoloom.binding import metadata, schema_graph, widths
 from ontoloom.binding.model import BoundModel
 from ontoloom.ontology import model as source_models
 from ontoloom.operators import joins
@@ -179,3 +179,7 @@ def test_the_lines_of_table_files_in_buckets_need_no_stored_fragments(split, who
     with patch.object(rendering, "materialize", wraps=rendering.materialize) as stored:
         rendering.rendered_lines(split.parts[0], items, "tables")
     stored.assert_not_called()
+
+
+def test_iri_collisions_are_found_in_their_buckets(split, whole):
+    _assert_stays_in_buckets(schema_graph.iri_collisions, split, whole)
