@@ -102,7 +102,8 @@ def table_coverage(model: BoundModel) -> DataFrame:
 def version_changes(model: BoundModel) -> DataFrame:
     """The properties that each ontology adds, removes or binds differently from the one it replaces."""
     existing = model.source.ontologies.selectExpr("ontology_id as replaces_id")
-    versions = skew_join(model.source.ontologies, existing, "replaces_id").select("ontology_id", "replaces_id")
+    successors = skew_join(model.source.ontologies, existing, "replaces_id")
+    versions = model.source.lookup(successors.select("ontology_id", "replaces_id"))
     binding = F.struct("column_name", "data_type", "is_key")
     properties = model.columns.where("exposed").select(*RUN, "entity", "name", binding.alias("new"))
     replaced = properties.withColumnsRenamed({"ontology_id": "replaces_id", "new": "old"})
