@@ -7,6 +7,7 @@ from ontoloom.binding.entities import KEY_REASONS
 from ontoloom.binding.keys import CLASS, RUN, SOURCE_CLASS
 from ontoloom.binding.model import BoundModel
 from ontoloom.functions.rules import all_matches
+from ontoloom.ontology.parts import by_part
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
 
@@ -144,6 +145,7 @@ def _noted(rows: DataFrame, kind: str, name: str, rules: dict[str, tuple[str, st
     return noted.selectExpr(*RUN, "code", f"'{kind}' as kind", "entity", f"{name} as name", detail)
 
 
+@by_part
 def lookup_findings(model: BoundModel) -> DataFrame:
     """The findings about how tables and columns were found, or weren't. Only these can block publication."""
     foreign_keys = model.foreign_keys.where("not is_spare and (reason is null or reason = 'UNSUPPORTED_COLUMN_TYPE')")
@@ -156,6 +158,7 @@ def lookup_findings(model: BoundModel) -> DataFrame:
     )
 
 
+@by_part
 def findings(model: BoundModel) -> DataFrame:
     """One row per note about a bound entity, its properties or its relationships, with a ``code`` and a ``detail``."""
     model.complete()

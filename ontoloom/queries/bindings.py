@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ontoloom.binding import diagnostics, metadata, reports, schema_graph
 from ontoloom.binding.model import BoundModel
+from ontoloom.ontology.parts import stored_by_part
 from ontoloom.plans.convert import write_binding_table, write_skip_log
 from ontoloom.queries.ontologies import source_model
 from ontoloom.sinks.tables import write_csv
@@ -113,7 +114,7 @@ def skip_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finding_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note on a bound model, including the unresolved bindings that block publication; also written as CSV."""
-    findings = materialize(diagnostics.findings(_model(spark, data_dir)).drop("policy"), "findings")
+    findings = stored_by_part(_model(spark, data_dir), diagnostics.findings, "findings").drop("policy")
     write_csv(findings, f"{fresh_path(spark, 'logs')}/findings_csv")
     return findings
 

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from ontoloom.binding import metadata, reports, schema_graph, widths
+from ontoloom.binding import diagnostics, metadata, reports, schema_graph, widths
 from ontoloom.binding.model import BoundModel
 from ontoloom.ontology import model as source_models
 from ontoloom.operators import joins
@@ -190,3 +190,7 @@ def test_only_the_properties_of_compared_versions_are_shuffled(split, whole):
     sizes = dict(tuples(whole.columns.where("exposed").groupBy("ontology_id").count()))
     compared = sum(sizes.get(new, 0) + sizes.get(old, 0) for new, old in versions.items() if old in versions)
     assert max(_shuffled_rows(reports.version_changes, split, whole)) <= compared + 4 * len(versions)
+
+
+def test_findings_are_made_in_their_buckets(split, whole):
+    _assert_stays_in_buckets(diagnostics.findings, split, whole)
