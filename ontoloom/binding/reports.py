@@ -10,6 +10,7 @@ from ontoloom.binding.model import BoundModel
 from ontoloom.functions.names import normal_form
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import POLICIES, VALIDATION_SWITCHES
+from ontoloom.ontology.parts import by_part
 from ontoloom.operators.graphs import shortest_paths
 from ontoloom.operators.joins import skew_join
 from ontoloom.operators.tables import union_all
@@ -77,14 +78,23 @@ def compare_policies(source: SourceModel, catalog: DataFrame) -> DataFrame:
     return counts.select(*RUN, "entities", "properties", "relationships", "skipped", "unresolved")
 
 
+def _table_users(model: BoundModel) -> DataFrame:
+    return model.bound_entities.where("accepted").select(*CLASS, "lakehouse_id", "hit.*")
+
+
+@by_part
+def used_columns(model: BoundModel) -> DataFrame:
+    """Each column of every entity whose table was found, with that table."""
+    columns = skew_join(model.columns.select(*CLASS, "column_name"), _table_users(model), CLASS)
+    return columns.select("ontology_id", *TABLE, "column_name")
+
+
 def table_coverage(model: BoundModel) -> DataFrame:
     """Every physical table with the ontologies and entities that use it, and how many of its columns they bind."""
-    columns = model.columns.select(*CLASS, "column_name")
-    users = model.bound_entities.where("accepted").select(*CLASS, "lakehouse_id", "hit.*")
     mentions = union_all(
         model.catalog.selectExpr(*TABLE, "column_name", "true as is_real"),
-        skew_join(columns, users, CLASS).selectExpr(*TABLE, "column_name", "true as is_bound"),
-        users.select(*TABLE, "ontology_id"),
+        used_columns(model).selectExpr(*TABLE, "column_name", "true as is_bound"),
+        _table_users(model).select(*TABLE, "ontology_id"),
     )
     distinct = mentions.groupBy(*TABLE, "column_name", "ontology_id").agg(
         F.bool_or("is_real").alias("is_real"),

@@ -194,3 +194,8 @@ def test_only_the_properties_of_compared_versions_are_shuffled(split, whole):
 
 def test_findings_are_made_in_their_buckets(split, whole):
     _assert_stays_in_buckets(diagnostics.findings, split, whole)
+
+
+def test_columns_meet_their_tables_in_their_buckets(split, whole):
+    moved_split, moved_whole = _shuffled_rows(reports.table_coverage, split, whole)
+    assert moved_split < moved_whole - whole.columns.count() / 2
