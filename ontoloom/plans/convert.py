@@ -26,10 +26,11 @@ from ontoloom.publishing.rendering import DataSource
 from ontoloom.session import concurrently
 from ontoloom.sinks.catalog_snapshots import write_snapshots
 from ontoloom.sinks.ntriples import write_ntriple_folders
-from ontoloom.sinks.tables import clustered, write_csv, write_json_lines, write_table
+from ontoloom.sinks.tables import clustered, side_by_side, write_csv, write_json_lines, write_table
 from ontoloom.sinks.text_files import write_text_files
 from ontoloom.sinks.turtle import write_turtle
 from ontoloom.sources.tables import empty_table
+from ontoloom.storage.buckets import in_session
 from ontoloom.storage.scratch import scratch_scope
 from ontoloom.storage.stages import stage
 from ontoloom.storage.versions import VersionedFolder
@@ -63,15 +64,20 @@ class Outputs:
     identities: DataFrame | None = None
 
 
-def write_binding_table(model: BoundModel, name: str, folder: str) -> DataFrame:
-    """Write one of the ``BINDING_TABLES`` to ``folder`` and return it."""
+def _binding_table(model: BoundModel, name: str) -> DataFrame:
     if name == "properties":
         rows = model.columns
         check_entity_columns(rows)
     else:
         rows = model.bound_entities if name == "entities" else model.relationships
     columns = ["ontology_id", *BINDING_TABLES[name]]
-    return write_table(clustered(rows.select(columns), *columns[:2]), f"{folder}/{name}")
+    return clustered(rows.select(columns), *columns[:2])
+
+
+def write_binding_table(model: BoundModel, name: str, folder: str) -> DataFrame:
+    """Write one of the ``BINDING_TABLES`` to ``folder`` and return it."""
+    rows = side_by_side(for_parts(model, partial(_binding_table, name=name)))
+    return in_session(model.spark, write_table(rows, f"{folder}/{name}"))
 
 
 def read_binding_table(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ontoloom.binding import diagnostics, metadata, reports, schema_graph, width
 from ontoloom.binding.model import BoundModel
 from ontoloom.ontology import model as source_models
 from ontoloom.operators import joins
-from ontoloom.plans.convert import BINDING_TABLES, convert, read_binding_table
+from ontoloom.plans.convert import BINDING_TABLES, convert, read_binding_table, write_binding_table
 from ontoloom.publishing import rendering
 from ontoloom.publishing.carryover import with_carried_tags
 from ontoloom.publishing.store import Holdings
@@ -199,3 +199,12 @@ def test_findings_are_made_in_their_buckets(split, whole):
 def test_columns_meet_their_tables_in_their_buckets(split, whole):
     moved_split, moved_whole = _shuffled_rows(reports.table_coverage, split, whole)
     assert moved_split < moved_whole - whole.columns.count() / 2
+
+
+def test_the_property_table_is_checked_and_written_in_its_buckets(spark, split, whole, tmp_path_factory):
+    def written(model: BoundModel) -> DataFrame:
+        rows = write_binding_table(model, "properties", str(tmp_path_factory.mktemp("bindings")))
+        assert rows.sparkSession is spark and not buckets_of(rows)
+        return rows
+
+    _assert_stays_in_buckets(written, split, whole)
