@@ -204,6 +204,7 @@ def reachable_entities(model: BoundModel) -> DataFrame:
     )
 
 
+@by_part
 def entity_sizes(model: BoundModel) -> DataFrame:
     """Each entity with its table and key, its properties by origin, those that were skipped, and its relationships."""
     members = union_all(
