@@ -115,6 +115,7 @@ def _skipped_properties(model: BoundModel) -> DataFrame:
     return union_all(faulty.where("not cascades"), firsts.withColumn("reason", F.lit("ENTITY_SKIPPED")))
 
 
+@by_part
 def skips(model: BoundModel) -> DataFrame:
     """One row per skipped entity, property and relationship, with its ``reason`` and a ``detail`` for people."""
     identities = {

@@ -9,7 +9,7 @@ from ontoloom.plans.convert import write_binding_table, write_skip_log
 from ontoloom.queries.ontologies import source_model
 from ontoloom.sinks.tables import write_csv
 from ontoloom.sources.tables import Tables
-from ontoloom.storage.scratch import fresh_path, materialize
+from ontoloom.storage.scratch import fresh_path
 
 
 def _model(spark: SparkSession, data_dir: str) -> BoundModel:
@@ -107,7 +107,7 @@ def schema_iri_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skipped entity, property and relationship with its reason; also written as CSV and JSON lines."""
-    skips = materialize(diagnostics.skips(_model(spark, data_dir)).drop("policy"), "skips")
+    skips = stored_by_part(_model(spark, data_dir), diagnostics.skips, "skips").drop("policy")
     write_skip_log(skips, fresh_path(spark, "logs"))
     return skips
 

@@ -212,3 +212,7 @@ def test_the_property_table_is_checked_and_written_in_its_buckets(spark, split,
 
 def test_entities_are_measured_in_their_buckets(split, whole):
     _assert_stays_in_buckets(reports.entity_sizes, split, whole)
+
+
+def test_skips_are_logged_in_their_buckets(split, whole):
+    _assert_stays_in_buckets(diagnostics.skips, split, whole)
