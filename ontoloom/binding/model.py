@@ -12,7 +12,7 @@ from ontoloom.binding.widths import ClassWidths
 from ontoloom.ontology.elements import with_join_parts
 from ontoloom.ontology.model import SourceModel
 from ontoloom.ontology.options import OPTION_NAMES
-from ontoloom.ontology.parts import stage_by_part
+from ontoloom.ontology.parts import by_part, stage_by_part
 from ontoloom.operators.joins import skew_join
 from ontoloom.session import concurrently
 from ontoloom.storage.stages import stage, stored_stage
@@ -138,6 +138,7 @@ class BoundModel:
         return self.widths.apply(find, owners)
 
     @stage
+    @by_part
     def unmapped_columns(self) -> DataFrame:
         """The columns of the entities' tables that nothing is bound to."""
         return columns.unmapped_columns(

@@ -216,3 +216,7 @@ def test_entities_are_measured_in_their_buckets(split, whole):
 
 def test_skips_are_logged_in_their_buckets(split, whole):
     _assert_stays_in_buckets(diagnostics.skips, split, whole)
+
+
+def test_unmapped_columns_are_found_in_their_buckets(split, whole):
+    _assert_stays_in_buckets(lambda model: model.unmapped_columns, split, whole)
