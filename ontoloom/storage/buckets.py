@@ -55,7 +55,11 @@ def gathered(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) ->
 
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """``rows`` as a DataFrame that runs under the settings of ``spark``."""
-    return rows if rows.sparkSession is spark else spark.createDataFrame([], rows.schema).limit(0).union(rows)
+    if rows.sparkSession is spark:
+        return rows
+    # The plan must stay exactly as it is, or its readers no longer share their shuffles.
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.queryExecution().analyzed()), spark)
 
 
 @lru_cache(maxsize=4)

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        # Shuffle volumes are read from finished stages, which Spark would otherwise forget in the middle of a test.
+        "spark.ui.retainedStages": "100000",
         # Far from UTC and with daylight saving time, so that any shift of a timestamp shows.
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
